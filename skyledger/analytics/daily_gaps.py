@@ -24,7 +24,8 @@ _AREA_MONTH = ["area_name", "month_start"]
 
 def days_between(daily: DataFrame, areas: DataFrame, first: date, last: date) -> DataFrame:
     """The stored rows of the distinct ``areas`` from ``first`` to ``last``, both included."""
-    return Lookup.of(areas, "area_name").join(daily.where(F.col("wdate").between(first, last)), "id", "left_semi")
+    in_range = daily.where(F.col("wdate").between(first, last))
+    return Lookup.of(areas, "area_name").join(in_range, "id", "left_semi").select(*daily.columns)
 
 
 def missing_days(coverage: DataFrame) -> DataFrame:

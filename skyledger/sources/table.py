@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import month_of
 from skyledger.operators.frames import union_all
-from skyledger.operators.keys import absent_from
+from skyledger.operators.keys import absent_from, keep_first
 from skyledger.schemas import TableSpec
-from skyledger.session import cached
 from skyledger.sources import filesystem
 
 # What a finished write does to the rows before it. The name is part of its marker file.
@@ -95,9 +94,9 @@ class Table:
 
         Given the ``months`` that hold all of them, only those are rewritten.
         """
-        with cached(rows):
-            merged = union_all([rows, absent_from(self.read(months), rows, self.spec.key)])
-            return self.replace_months(merged) if self.spec.time_column else self.replace(merged)
+        both = union_all([rows.withColumn("_age", F.lit(0)), self.read(months).withColumn("_age", F.lit(1))])
+        merged = keep_first(both, self.spec.key, ["_age"])
+        return self.replace_months(merged) if self.spec.time_column else self.replace(merged)
 
     def compact(self) -> Written:
         """Rewrite the table into one folder, after which no folder with a lower number is read again."""
