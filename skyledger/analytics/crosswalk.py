@@ -39,20 +39,9 @@ def names_by_feed(areas: DataFrame, daily: DataFrame, hourly: DataFrame) -> Data
 
 def reconcile_days(daily: DataFrame, hourly: DataFrame, areas: DataFrame) -> DataFrame:
     """Each daily row next to the extremes of the hourly temperatures of the same city and day."""
-    names = daily.select("area_name").union(hourly.select("area"))
-    codes = Lookup.of(city_codes(names, "area_name", areas), "area_name")
-    readings = unique_observations(hourly, "temperature").where(F.col("temperature").isNotNull())
-    observed = (
-        codes.join(readings.withColumnRenamed("area", "area_name"), "obs_time")
-        .groupBy("code", F.col("obs_time").cast("date").alias("wdate"))
-        .agg(
-            F.count("*").alias("observations"),
-            F.max("temperature").alias("hourly_max"),
-            F.min("temperature").alias("hourly_min"),
-        )
-    )
+    codes = _codes(daily, hourly, areas)
     days = codes.join(unique_days(daily, "max_temp", "min_temp"), "wdate")
-    return days.join(observed, ["code", "wdate"]).select(
+    return days.join(_observed_days(hourly, codes), ["code", "wdate"]).select(
         "area_name",
         "wdate",
         "code",
@@ -62,3 +51,38 @@ def reconcile_days(daily: DataFrame, hourly: DataFrame, areas: DataFrame) -> Dat
         F.try_subtract("max_temp", "hourly_max").alias("max_diff"),
         F.try_subtract("min_temp", "hourly_min").alias("min_diff"),
     )
+
+
+def days_from_observations(missing: DataFrame, hourly: DataFrame, areas: DataFrame, min_periods: int = 4) -> DataFrame:
+    """A maximum and minimum for the ``missing`` days (``area_name``, ``wdate``) that the hourly feeds saw.
+
+    Extremes from part of a day would mislead, so a day needs readings in ``min_periods`` of its four
+    six-hour periods.
+    """
+    codes = _codes(missing, hourly, areas)
+    observed = _observed_days(hourly, codes).where(F.col("periods") >= min_periods)
+    return (
+        codes.join(missing, "wdate")
+        .join(observed, ["code", "wdate"])
+        .selectExpr("area_name", "wdate", "code", "observations", "hourly_max as max_temp", "hourly_min as min_temp")
+    )
+
+
+def _codes(days: DataFrame, hourly: DataFrame, areas: DataFrame) -> Lookup:
+    names = days.select("area_name").union(hourly.select("area"))
+    return Lookup.of(city_codes(names, "area_name", areas), "area_name")
+
+
+def _observed_days(hourly: DataFrame, codes: Lookup) -> DataFrame:
+    """The temperatures per city code and day, under any spelling and from either feed."""
+    readings = unique_observations(hourly, "temperature").where(F.col("temperature").isNotNull())
+    return (
+        codes.join(readings.withColumnRenamed("area", "area_name"), "obs_time")
+        .groupBy("code", F.col("obs_time").cast("date").alias("wdate"))
+        .agg(
+            F.count("*").alias("observations"),
+            F.max("temperature").alias("hourly_max"),
+            F.min("temperature").alias("hourly_min"),
+            F.expr("bit_count(bit_or(shiftleft(1, hour(obs_time) div 6)))").alias("periods"),
+        )
+    )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from skyledger.analytics.first_rows import unique_areas, unique_stations
 from skyledger.feeds.places import ADCODE_PADDING
 from skyledger.operators.graph import ancestor_chains
+from skyledger.operators.keys import keep_first
+from skyledger.operators.lookup import Lookup
 from skyledger.schemas import PROVINCE_LEVEL
 
 SHORT_CODE_LENGTH = 6
@@ -23,7 +25,26 @@ def area_ancestors(areas: DataFrame) -> DataFrame:
     """Each area paired with itself and with every area above it, and the ``distance`` in steps."""
     described = unique_areas(areas, "name", "level").toDF("ancestor_code", "ancestor_name", "ancestor_level")
     steps = _chains(areas).select("code", F.posexplode("chain").alias("distance", "ancestor_code"))
-    return steps.join(described, "ancestor_code").select("code", *described.columns, "distance")
+    return Lookup.of(described, "ancestor_code").join(steps, "code").select("code", *described.columns, "distance")
+
+
+def hierarchy_changes(areas: DataFrame, nodes: DataFrame) -> DataFrame:
+    """How the stored areas differ from the flattened ``nodes`` of the present hierarchy.
+
+    Loads only add codes, so a stored area never learns that it was ``renamed``, ``moved`` to another
+    parent or ``relevelled``, or is ``unlisted`` now. A field that a node lacks is no change.
+    """
+    fields = {"renamed": "name", "moved": "pcode", "relevelled": "level"}
+    present = keep_first(nodes.where(F.col("code").isNotNull()), ["code"], ["file_id", "post_order"])
+    both = unique_areas(areas, *fields.values()).alias("stored").join(present.alias("present"), "code", "left")
+
+    def change(kind: str, applies: Column, field: str) -> Column:
+        values = (F.col(f"{side}.{field}").cast("string").alias(f"{side}_value") for side in ("stored", "present"))
+        return F.when(applies, F.struct(F.lit(kind).alias("change"), *values))
+
+    changes = [change(kind, F.col(f"stored.{name}") != F.col(f"present.{name}"), name) for kind, name in fields.items()]
+    changes.append(change("unlisted", F.col("file_id").isNull(), "name"))
+    return both.select("code", F.inline(F.array_compact(F.array(*changes))))
 
 
 def station_totals(areas: DataFrame, stations: DataFrame) -> DataFrame:
@@ -50,11 +71,9 @@ def audit_station_areas(stations: DataFrame, areas: DataFrame) -> DataFrame:
     # With the way up cut at the provinces, a chain ends at the nearest one if it meets any.
     chains = ancestor_chains(known.withColumn("pcode", F.when(~is_province, F.col("pcode"))), "code", "pcode")
     provinces = known.where(is_province).select(F.col("code").alias("top"), F.col("name").alias("province"))
-    placed = (
-        chains.select("code", F.element_at("chain", -1).alias("top"))
-        .join(provinces, "top", "left")
-        .join(known.select("code", F.col("name").alias("area_name")), "code")
-    )
+    tops = chains.select("code", F.element_at("chain", -1).alias("top"))
+    names = known.select("code", F.col("name").alias("area_name"))
+    placed = Lookup.of(provinces, "top").join(tops, "code", "left").join(names, "code")
     state = (
         F.when(F.col("adcode") == "", "no_code")
         .when(F.col("area_name").isNull(), "unknown_code")
@@ -62,7 +81,7 @@ def audit_station_areas(stations: DataFrame, areas: DataFrame) -> DataFrame:
         .when(F.col("province") != F.col("pname"), "other_province")
         .otherwise("ok")
     )
-    audited = stations.withColumn("code", station_area_code()).join(placed, "code", "left")
+    audited = Lookup.of(placed, "code").join(stations.withColumn("code", station_area_code()), "id", "left")
     return audited.select("id", "station_name", "code", "area_name", "province", state.alias("state"))
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.first_rows import unique_observations
-from skyledger.functions.times import from_micros, micros, round_down, to_micros
+from skyledger.functions.times import from_micros, micros, month_of, round_down, to_micros
 from skyledger.functions.units import HECTOPASCALS_PER_INCH_OF_MERCURY, MILLIMETRES_PER_INCH
 from skyledger.operators.keys import keep_first
+from skyledger.operators.lookup import Lookup
 from skyledger.operators.series import overlapping_slices, trailing_statistics
 from skyledger.schemas import ARCHIVE_SOURCE, CURRENT_SOURCE
 
@@ -40,20 +41,33 @@ def in_metric_units(hourly: DataFrame) -> DataFrame:
 
 def daily_summaries(hourly: DataFrame) -> DataFrame:
     """One summary per area, source and day. Sources stay apart because their units of precipitation differ."""
-    return (
+    day = ["area", "source", "wdate"]
+    # Summing up by phrase first makes the commonest phrase a plain minimum. Both steps share one shuffle.
+    phrases = (
         unique_observations(hourly, "source", "temperature", "humidity", "wind_speed", "precip", "weather")
-        .groupBy("area", "source", F.col("obs_time").cast("date").alias("wdate"))
+        .withColumn("wdate", F.col("obs_time").cast("date"))
+        .repartition(*day)
+        .groupBy(*day, "weather")
         .agg(
-            F.count("*").alias("observations"),
+            F.count("*").alias("rows"),
             F.max("temperature").alias("max_temp"),
             F.min("temperature").alias("min_temp"),
-            F.avg("temperature").alias("mean_temp"),
-            F.avg("humidity").alias("mean_humidity"),
             F.max("wind_speed").alias("max_wind_speed"),
-            F.sum("precip").alias("precip_sum"),
-            F.mode("weather", deterministic=True).alias("weather"),
+            *(F.sum(name).alias(f"{name}_sum") for name in ("temperature", "humidity", "precip")),
+            *(F.count(name).alias(f"{name}_count") for name in ("temperature", "humidity")),
         )
     )
+    rarity = F.struct(F.col("weather").isNull(), -F.col("rows"), "weather")
+    return phrases.groupBy(*day).agg(
+        F.sum("rows").alias("observations"),
+        F.max("max_temp").alias("max_temp"),
+        F.min("min_temp").alias("min_temp"),
+        F.try_divide(F.sum("temperature_sum"), F.sum("temperature_count")).alias("mean_temp"),
+        F.try_divide(F.sum("humidity_sum"), F.sum("humidity_count")).alias("mean_humidity"),
+        F.max("max_wind_speed").alias("max_wind_speed"),
+        F.sum("precip_sum").alias("precip_sum"),
+        F.min_by("weather", rarity).alias("weather"),
+    )
 
 
 def latest_per_area(hourly: DataFrame) -> DataFrame:
@@ -111,7 +125,12 @@ def rolling_day(hourly: DataFrame) -> DataFrame:
 def feed_agreement(hourly: DataFrame, tolerance: timedelta = timedelta(minutes=90)) -> DataFrame:
     """Each current-conditions row less the area's archive row nearest in time; the earlier one wins a tie."""
     measures = ("temperature", "humidity", "wind_speed")
-    both = hourly.where(F.col("source").isin(ARCHIVE_SOURCE, CURRENT_SOURCE))
+    time = F.col("obs_time")
+    # Most of the archive lies in months without a poll, and is dropped before anything is shuffled.
+    in_reach = F.explode(F.array(month_of(time - F.lit(tolerance)), month_of(time), month_of(time + F.lit(tolerance))))
+    polled = hourly.where(F.col("source") == CURRENT_SOURCE).select("area", in_reach.alias("month")).distinct()
+    feeds = hourly.where(F.col("source").isin(ARCHIVE_SOURCE, CURRENT_SOURCE)).withColumn("month", month_of(time))
+    both = Lookup.of(polled, "area", "month").join(feeds, "id", "left_semi")
     rows = keep_first(both, ["area", "source", "obs_time"], ["id"], measures)
     sliced, in_order = overlapping_slices(rows, "area", "obs_time", tolerance)
     archived = F.when(F.col("source") == ARCHIVE_SOURCE, F.struct("clock", "obs_time", *measures))

@@ -9,7 +9,7 @@ from skyledger.analytics.climate import HOT_DAY, SNOW
 from skyledger.analytics.first_rows import unique_days, unique_stations
 from skyledger.analytics.hourly import latest_per_area
 from skyledger.feeds.city_codes import city_codes
-from skyledger.feeds.places import with_candidates
+from skyledger.feeds.places import geocoded_records, search_outcomes, with_candidates
 from skyledger.functions.geo import on_earth, to_point
 from skyledger.functions.times import month_of
 from skyledger.operators.coverage import day_bit
@@ -38,6 +38,19 @@ def geocode_progress(entries: DataFrame, stations: DataFrame, rejected: DataFram
     return searches.groupBy("city_name").agg(F.count("*").alias("wanted"), *counts)
 
 
+def endless_searches(pending: DataFrame, replies: DataFrame) -> DataFrame:
+    """The pending searches that have their answer and will still be requested on every run.
+
+    A search closes when a station of exactly its name is stored or when it is rejected. Neither happens
+    if it finds a station by an ``other_name``, or a pick that cannot be stored.
+    """
+    picks = geocoded_records(search_outcomes(with_candidates(replies)).join(pending, "keywords"), "keywords")
+    cause = F.coalesce("reason", F.when(F.col("station_name") != F.col("keywords"), "other_name"))
+    return picks.select(
+        "keywords", F.col("record_id").alias("reply_id"), cause.alias("cause"), F.col("station_name").alias("found_name")
+    ).where(F.col("cause").isNotNull())
+
+
 def monthly_weather(stations: DataFrame, areas: DataFrame, daily: DataFrame) -> DataFrame:
     """For each station and month, its city's days on record and those with frost, heat or snow."""
     conditions = {
@@ -59,13 +72,15 @@ def monthly_weather(stations: DataFrame, areas: DataFrame, daily: DataFrame) ->
     )
     city_code = F.concat(F.substring("adcode", 1, CITY_PREFIX_LENGTH), F.lit(CITY_PADDING))
     placed = unique_stations(stations, "adcode").withColumn("city_code", city_code)
-    return placed.join(months, "city_code").select("station_name", "month_start", "city_code", *conditions)
+    by_station = Lookup.of(months, "city_code").join(placed, "station_name")
+    return by_station.select("station_name", "month_start", "city_code", *conditions)
 
 
 def nearest_conditions(stations: DataFrame, catalog: DataFrame, hourly: DataFrame, radius_km: float = 100) -> DataFrame:
     """At each station, the latest temperature of the nearest observed city in range, or nulls."""
     readings = hourly.where(F.col("temperature").isNotNull()).select("area", "id", "obs_time", "temperature")
-    cities = catalog.withColumnRenamed("location_name_zh", "area").join(latest_per_area(readings), "area")
+    latest = Lookup.of(latest_per_area(readings), "area")
+    cities = latest.join(catalog.withColumnRenamed("location_name_zh", "area"), "location_id")
     # A city's reading travels inside its id, behind the part that settles ties.
     sites = _points(cities, F.struct("location_id", "obs_time", "temperature"))
     unique = unique_stations(stations, "latitude", "longitude")

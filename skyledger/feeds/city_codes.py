@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.containment import containment_join
 from skyledger.operators.keys import keep_first
+from skyledger.operators.lookup import Lookup
 from skyledger.schemas import CITY_LEVEL
+from skyledger.session import checkpoint
 
 
 def areas_at_level(areas: DataFrame, level: int) -> DataFrame:
@@ -60,15 +62,10 @@ def first_containing_area(rows: DataFrame, column: str, areas: DataFrame) -> Dat
 
 def other_containing_areas(rows: DataFrame, column: str, areas: DataFrame) -> DataFrame:
     """Every area that a name could mean besides the first, next to the one that wins."""
-    matches = _containing_areas(rows, column, areas)
-    winners = keep_first(matches, [column], ["id"], ["id", "code", "matched_name"])
-    return (
-        matches.select(column, "id", "code", "matched_name")
-        .toDF(column, "other_id", "other_code", "other_name")
-        .join(winners.toDF(column, "winner_id", "winner_code", "winner_name"), column)
-        .where(F.col("other_id") != F.col("winner_id"))
-        .drop("winner_id")
-    )
+    matches = checkpoint(_containing_areas(rows, column, areas).select(column, "id", "code", "matched_name"))
+    winners = Lookup.of(keep_first(matches, [column], ["id"]).toDF(column, "winner_id", "winner_code", "winner_name"), column)
+    paired = winners.join(matches.toDF(column, "other_id", "other_code", "other_name"), "other_id")
+    return paired.where(F.col("other_id") != F.col("winner_id")).drop("winner_id")
 
 
 def _cities(areas: DataFrame) -> DataFrame:

@@ -23,12 +23,15 @@ LINK_PATH = ("div.tablebox", "table", "tr", "td", "li", "a")
 # A tag name, its raw attribute text, and its children: elements, raw text, or None for a comment.
 Element = tuple[str, str, list]
 
+_ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _TOKEN = re.compile(
-    r"""((?:[^<]+|<(?![a-z!?/]))+)
-      | <(script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\2(?=[\s/>])[^>]*>|\Z)
-      | <(/?)([a-z][^\s/>]*+)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>
-      | <!(?=--).*?(?:--!?>|\Z)
-      | <[^>]*>?""",
+    rf"""(?:
+        <(div)(?=[\s/>])({_ATTRIBUTES})>([^<]*)</div>       # a whole plain cell, by far the commonest markup
+      | <(script|style|title|textarea|noscript|template|iframe)(?=[\s/>])
+        .*?(?:</\4(?=[\s/>])[^>]*>|\Z)                      # an element whose content is not markup
+      | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>               # any other tag
+      | <!(?=--).*?(?:--!?>|\Z) | <[a-z!?/][^>]*>? | \A     # a comment, a declaration, or the start
+    )((?:[^<]+|<(?![a-z!?/]))*+)                            # the text that follows""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -107,23 +110,21 @@ def _parse(page: str) -> Element:
     """The page's body, with unclosed and stray tags mended the way browsers mend them."""
     body: Element = ("body", "", [])
     opened = [body]
-    for text, opaque_tag, slash, tag, attributes in _TOKEN.findall(page):
-        siblings = opened[-1][2]
-        if text:
-            if siblings and isinstance(siblings[-1], str):
-                siblings[-1] += text
-            else:
-                siblings.append(text)
+    for cell, cell_attributes, cell_text, opaque_tag, slash, tag, attributes, text in _TOKEN.findall(page):
+        if cell:
+            _close(opened, ("p",), _BLOCKS)
+            opened[-1][2].append(("div", cell_attributes, [cell_text] if cell_text else []))
         elif not tag:
-            siblings.append((opaque_tag.lower(), "", []) if opaque_tag else None)
+            opened[-1][2].append((opaque_tag.lower(), "", []) if opaque_tag else None)
         elif (tag := tag.lower()) in _FRAME:
-            continue
-        elif not slash:
-            _open(opened, tag, attributes)
-        elif tag == opened[-1][0]:
-            opened.pop()
+            pass
+        elif slash:
+            _close(opened, (tag,), _END_BARRIERS.get(tag, _BLOCKS))
         else:
-            _close(opened, {tag}, _END_BARRIERS.get(tag, _BLOCKS))
+            _open(opened, tag, attributes)
+        if text:
+            siblings = opened[-1][2]
+            siblings.append(siblings.pop() + text if siblings and isinstance(siblings[-1], str) else text)
     return body
 
 
@@ -182,4 +183,4 @@ def _attribute(element: Element, wanted: str) -> str | None:
 
 def _matches(element: Element, step: str) -> bool:
     tag, *classes = step.split(".")
-    return element[0] == tag and set(classes).issubset((_attribute(element, "class") or "").split())
+    return element[0] == tag and all(name in (_attribute(element, "class") or "").split() for name in classes)

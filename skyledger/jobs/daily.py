@@ -14,7 +14,7 @@ from skyledger.operators.frames import union_all
 from skyledger.operators.keys import keep_first
 from skyledger.operators.lookup import Lookup
 from skyledger.plans.daily import FULL, INCREMENTAL, months_examined, months_with_gaps
-from skyledger.schemas import WEATHER_DAILY, WEB_PAGES
+from skyledger.schemas import FINISHED_AREAS, WEATHER_DAILY, WEB_PAGES
 from skyledger.settings import RunSettings
 from skyledger.sources.database import Database
 from skyledger.sources.dataset import Dataset
@@ -42,6 +42,10 @@ def listed_areas(landed: Dataset) -> DataFrame:
     return tracked_areas(landed.pages("index"), landed.names("daily_areas", "area_name"))
 
 
+def failed_index_pages(landed: Dataset) -> DataFrame:
+    return failed_pages(landed.table(WEB_PAGES).where(F.col("kind") == "index"))
+
+
 def backfill_history(landed: Dataset, warehouse: Warehouse, settings: RunSettings) -> DailyResult:
     """Fill the whole history of the unfinished areas, then note those that are now finished."""
     result = store_missing_days(landed, warehouse, settings, FULL)
@@ -59,13 +63,12 @@ def store_missing_days(landed: Dataset, warehouse: Warehouse, settings: RunSetti
     months = months_examined(mode, settings)
     names = listed_areas(landed).select("area_name")
     if mode == FULL:
-        names = names.join(warehouse.ledger("finished_areas").names("area_name"), "area_name", "left_anti")
+        names = names.join(warehouse.ledger(FINISHED_AREAS).names("area_name"), "area_name", "left_anti")
     areas = Lookup.of(names, "area_name")
     gaps = months_with_gaps(areas.rows, warehouse.table(WEATHER_DAILY).read(months), months, settings.today)
 
     pages = areas.join(landed.pages("daily").where(F.col("month_start").isin(months)), "page_id", "left_semi")
-    failed_index = failed_pages(landed.table(WEB_PAGES).where(F.col("kind") == "index"))
-    records = union_all([daily_records(pages, settings.today), failed_index])
+    records = union_all([daily_records(pages, settings.today), failed_index_pages(landed)])
     loaded = load_records(JOB_NAMES[mode], records, WEATHER_DAILY, warehouse, settings)
 
     report = fill_report(gaps, landed.table(WEB_PAGES), loaded.rows)
@@ -80,7 +83,7 @@ def note_finished_areas(result: DailyResult, warehouse: Warehouse) -> int:
     the opposite order could lose their days for good.
     """
     outstanding = result.report.where(F.col("pages") == 0)
-    return warehouse.ledger("finished_areas").add(result.areas.join(outstanding, "area_name", "left_anti"))
+    return warehouse.ledger(FINISHED_AREAS).add(result.areas.join(outstanding, "area_name", "left_anti"))
 
 
 def sync_to_database(daily: DataFrame, database: Database) -> LoadResult:

@@ -11,14 +11,15 @@ from skyledger.feeds import hourly_csv
 from skyledger.feeds.archive import archive_records
 from skyledger.feeds.city_codes import match_cities
 from skyledger.feeds.current import current_records
-from skyledger.feeds.records import LANDING_ORDER, accepted
+from skyledger.feeds.records import LANDING_ORDER
 from skyledger.functions.times import month_of
-from skyledger.jobs.loading import LoadResult, load_records, months_in, quarantine
+from skyledger.jobs.loading import Batch, LoadResult, load_records, sort_and_store
+from skyledger.operators.coverage import months_in
 from skyledger.operators.keys import keep_first
 from skyledger.operators.lookup import Lookup
 from skyledger.plans.current import check_allowlist, poll_requests
 from skyledger.schemas import ARCHIVE_FILES, AREAS, CITY_CATALOG, CURRENT_REPLIES, HOURLY_FIELDS, WEATHER_HOURLY
-from skyledger.session import cached, checkpoint
+from skyledger.session import checkpoint
 from skyledger.settings import RunSettings
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.files import HOURLY_CSV, write_quoted_csv
@@ -58,18 +59,24 @@ def append_archive_to_csv(
     if earlier_lines is not None:
         held = held.union(hourly_csv.listed_areas(earlier_lines))
     files = Lookup.of(held.toDF("city").distinct(), "city").join(landed.bodies(ARCHIVE_FILES), "file_id", "left_anti")
-    with cached(archive_records(files, warehouse.table(AREAS).read(), settings.time_zone)) as records:
-        quarantined = quarantine("archive_append_csv", records, warehouse, settings)
-        good = accepted(records).select(*LANDING_ORDER, *HOURLY_FIELDS)
-        written = csv.append(keep_first(good, HOURLY_CSV.key, LANDING_ORDER))
-    return LoadResult(written.count, quarantined.count, written.rows)
+    records = archive_records(files, warehouse.table(AREAS).read(), settings.time_zone)
+
+    def append(batch: Batch) -> Written:
+        return csv.append(keep_first(batch.rows.select(*LANDING_ORDER, *HOURLY_FIELDS), HOURLY_CSV.key, LANDING_ORDER))
+
+    written, quarantined = sort_and_store("archive_append_csv", records, HOURLY_CSV, append, warehouse, settings)
+    return LoadResult(written.count, quarantined, written.rows)
 
 
 def export_quoted_csv(lines: DataFrame, path: str, warehouse: Warehouse, settings: RunSettings) -> DataFrame:
     """Rewrite the unquoted CSV for a bulk import into the new folder ``path``; return its lines."""
-    with cached(hourly_csv.export_records(lines)) as records:
-        quarantine("hourly_csv_quoted_export", records, warehouse, settings)
-        return write_quoted_csv(accepted(records).select(*HOURLY_FIELDS), path)
+
+    def write(batch: Batch) -> DataFrame:
+        return write_quoted_csv(batch.rows.select(*HOURLY_FIELDS), path)
+
+    records = hourly_csv.export_records(lines)
+    exported, _ = sort_and_store("hourly_csv_quoted_export", records, HOURLY_CSV, write, warehouse, settings)
+    return exported
 
 
 def deduplicate(warehouse: Warehouse) -> Written:

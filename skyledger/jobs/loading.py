@@ -1,10 +1,12 @@
-"""The step that all loads share: quarantine the bad records and append the good ones that are new."""
+"""The steps that all loads share: parse once, quarantine the bad records, append the good ones that are new."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +14,16 @@ from pyspark.sql import functions as F
 from skyledger.feeds.records import LANDING_ORDER, accepted, rejected
 from skyledger.functions.times import month_of
 from skyledger.operators.conform import conform
-from skyledger.operators.keys import keep_first
+from skyledger.operators.keys import absent_from, keep_first
+from skyledger.operators.lookup import fits_broadcast, row_bytes
 from skyledger.schemas import QUARANTINE, TableSpec
-from skyledger.session import cached
+from skyledger.session import checkpoint_and_measure, concurrently
 from skyledger.settings import RunSettings
 from skyledger.sources.table import Written
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
+Stored = TypeVar("Stored")
 
 
 class BadInputError(ValueError):
@@ -28,13 +32,22 @@ class BadInputError(ValueError):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load did: the rows it ``inserted``, the bad records new to the quarantine, and those rows."""
+    """How many rows a load ``inserted`` and how many records it newly ``quarantined``, and the inserted rows."""
 
     inserted: int
     quarantined: int
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The good records of a load, the months that they fall in, and whether their keys are few enough to broadcast."""
+
+    rows: DataFrame
+    months: list[date] | None
+    small: bool
+
+
 def load_records(
     job: str,
     records: DataFrame,
@@ -48,32 +61,53 @@ def load_records(
     Stored rows never change, so running a load again, or after a stop, adds only what is still missing.
     In tables without a time column the new ids follow ``order``.
     """
-    with cached(records):
-        quarantined = quarantine(job, records, warehouse, settings).count
-        good = accepted(records)
-        rows = conform(keep_first(good, spec.key, order, _payload(spec, order)), spec, settings.now())
-        table = warehouse.table(spec)
-        if spec.time_column:
-            written = table.insert_absent(rows, months=months_in(good, spec.time_column))
-        else:
-            written = table.insert_absent(rows, order=order)
+    table = warehouse.table(spec)
+    id_order = () if spec.time_column else order
+
+    def append(batch: Batch) -> Written:
+        stored = table.read(batch.months)
+        if batch.small:
+            # The stored keys are sifted as they are scanned, so a small batch never shuffles a large table.
+            stored = stored.join(F.broadcast(batch.rows.select(*spec.key)), list(spec.key), "left_semi")
+        values = [name for name in spec.data_columns if name not in spec.key]
+        new = absent_from(keep_first(batch.rows, spec.key, order, [*values, *id_order]), stored, spec.key)
+        return table.append(conform(new, spec, settings.now()), id_order)
+
+    written, quarantined = sort_and_store(job, records, spec, append, warehouse, settings)
     log.info("%s: inserted %d rows into %s, quarantined %d records", job, written.count, spec.name, quarantined)
     return LoadResult(written.count, quarantined, written.rows.select(*spec.data_columns))
 
 
-def quarantine(job: str, records: DataFrame, warehouse: Warehouse, settings: RunSettings) -> Written:
-    """Keep each bad record once, under the job's name. A strict run fails on the first one instead."""
-    bad = rejected(records).withColumn("job", F.lit(job)).select(*QUARANTINE.columns)
-    if settings.strict and (first := bad.drop("detail").first()):
-        raise BadInputError(f"{job}: {first.reason} in {first.feed} {first.record_id} at position {first.position}")
-    return warehouse.table(QUARANTINE).insert_absent(bad.dropDuplicates(list(QUARANTINE.key)))
+def sort_and_store(
+    job: str,
+    records: DataFrame,
+    spec: TableSpec,
+    store: Callable[[Batch], Stored],
+    warehouse: Warehouse,
+    settings: RunSettings,
+) -> tuple[Stored, int]:
+    """Hand the good records to ``store`` and quarantine the bad; return its result and their number.
+
+    The records are checkpointed first, so no body is parsed twice, not even if an executor is lost.
+    """
+    measures = {"bad": F.count("reason"), "key_bytes": F.sum(row_bytes(records.select(*spec.key)))}
+    if spec.time_column:
+        measures["months"] = F.collect_set(F.when(F.col("reason").isNull(), month_of(F.col(spec.time_column))))
+    records, measured = checkpoint_and_measure(records, **measures)
+    batch = Batch(accepted(records), measured.get("months"), fits_broadcast(warehouse.spark, measured["key_bytes"]))
+    if not measured["bad"]:
+        return store(batch), 0
+    refuse_if_strict(job, records, settings)
+    stored, kept = concurrently(warehouse.spark, lambda: store(batch), lambda: quarantine(job, records, warehouse))
+    return stored, kept.count
 
 
-def months_in(rows: DataFrame, time_column: str) -> list:
-    """The first days of the months that the rows fall in; the calendar bounds their number."""
-    return rows.agg(F.collect_set(month_of(F.col(time_column)))).first()[0]
+def refuse_if_strict(job: str, records: DataFrame, settings: RunSettings) -> None:
+    if settings.strict and (bad := rejected(records).select(*QUARANTINE.key).first()):
+        raise BadInputError(f"{job}: {bad.reason} in {bad.feed} {bad.record_id} at position {bad.position}")
 
 
-def _payload(spec: TableSpec, order: Sequence[str]) -> list[str]:
-    values = [name for name in spec.data_columns if name not in spec.key]
-    return values if spec.time_column else [*values, *order]
+def quarantine(job: str, records: DataFrame, warehouse: Warehouse) -> Written:
+    """Keep each bad record once, however often it is delivered or the job is run."""
+    bad = rejected(records).withColumn("job", F.lit(job)).select(*QUARANTINE.columns)
+    return warehouse.quarantine(job).insert_absent(bad.dropDuplicates(list(QUARANTINE.key)))

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.feeds.pages import failed_pages, location_ids
-from skyledger.jobs.daily import listed_areas
-from skyledger.jobs.loading import BadInputError, quarantine
+from skyledger.feeds.pages import location_ids
+from skyledger.jobs.daily import failed_index_pages, listed_areas
+from skyledger.jobs.loading import BadInputError, quarantine, refuse_if_strict
 from skyledger.jobs.stations import open_searches
 from skyledger.plans.archive import location_requests, month_requests
 from skyledger.plans.current import check_allowlist, poll_requests
 from skyledger.plans.daily import MODES, months_examined, page_requests
-from skyledger.schemas import ARCHIVE_FILES, CITY_CATALOG, WEATHER_DAILY, WEB_PAGES
+from skyledger.schemas import ARCHIVE_FILES, CITY_CATALOG, FINISHED_AREAS, WEATHER_DAILY, WEB_PAGES
 from skyledger.session import checkpoint
 from skyledger.settings import RunSettings
 from skyledger.sources.dataset import Dataset
@@ -25,10 +25,11 @@ def plan_daily_pages(
     landed: Dataset, warehouse: Warehouse, settings: RunSettings, modes: Sequence[str] = MODES
 ) -> DataFrame:
     """Ask for the monthly pages that could supply a missing day. Failed index pages are quarantined."""
-    index_pages = landed.table(WEB_PAGES).where(F.col("kind") == "index")
-    quarantine("daily_request_plan", failed_pages(index_pages), warehouse, settings)
+    failed = failed_index_pages(landed)
+    refuse_if_strict("daily_request_plan", failed, settings)
+    quarantine("daily_request_plan", failed, warehouse)
     months = {month for mode in modes for month in months_examined(mode, settings)}
-    finished = warehouse.ledger("finished_areas").names("area_name")
+    finished = warehouse.ledger(FINISHED_AREAS).names("area_name")
     daily = warehouse.table(WEATHER_DAILY).read(months)
     requests = page_requests(listed_areas(landed), finished, daily, modes, settings)
     return warehouse.publish("requests/daily_pages", requests).rows

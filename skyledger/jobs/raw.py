@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from skyledger.feeds.archive import is_complete, with_observations
 from skyledger.feeds.current import with_reply
 from skyledger.feeds.pages import failed_pages
 from skyledger.feeds.places import with_candidates
-from skyledger.feeds.records import accepted, as_records, failed_responses
+from skyledger.feeds.records import as_records, failed_responses
 from skyledger.functions.times import month_of
-from skyledger.jobs.loading import months_in, quarantine
+from skyledger.jobs.loading import Batch, quarantine, sort_and_store
+from skyledger.operators.coverage import months_in
 from skyledger.operators.frames import union_all
 from skyledger.operators.keys import keep_first
 from skyledger.operators.lookup import Lookup
 from skyledger.schemas import ARCHIVE_FILES, CURRENT_REPLIES, PLACE_REPLIES, WEB_PAGES, TableSpec
-from skyledger.session import cached
 from skyledger.settings import RunSettings
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.table import Written
@@ -31,38 +32,43 @@ RAW_ARCHIVE = TableSpec(
 )
 
 
-def store_payloads(landed: Dataset, warehouse: Warehouse, settings: RunSettings) -> list:
+def store_payloads(landed: Dataset, warehouse: Warehouse, settings: RunSettings) -> list[date]:
     """Merge archive files into the raw archive; return the months that changed.
 
     The archive keeps one usable payload per city and month: a complete one before any other, then the
     lowest id. The contest is held without the bodies, and only the winners' bodies are moved.
     """
-    files, store = landed.bodies(ARCHIVE_FILES), warehouse.table(RAW_ARCHIVE)
+    store = warehouse.table(RAW_ARCHIVE)
+    described = {
+        "city": F.col("city"),
+        "month_start": month_of(F.col("month_start")),
+        "file_id": F.col("file_id"),
+        "complete": is_complete(),
+        "observation_count": F.size("observations"),
+    }
     records = as_records(
-        with_observations(files),
+        with_observations(landed.bodies(ARCHIVE_FILES)),
         ARCHIVE_FILES,
-        "file_id",
-        "city",
-        month_of(F.col("month_start")).alias("month_start"),
-        is_complete().alias("complete"),
-        F.size("observations").alias("observation_count"),
+        *(value.alias(name) for name, value in described.items()),
         reason=F.coalesce("failure", F.when(F.col("month_start").isNull(), "no_month")),
         detail=F.col("body"),
     )
-    described = ["city", "month_start", "file_id", "complete", "observation_count"]
-    with cached(records):
-        quarantine("archive_store_payloads", records, warehouse, settings)
-        offered = accepted(records).select(*described, F.lit(True).alias("is_new"))
-        held = store.read(months_in(offered, "month_start")).select(*described, F.lit(False).alias("is_new"))
+
+    def merge(batch: Batch) -> list[date]:
+        offered = batch.rows.select(*described, F.lit(True).alias("is_new"))
+        held = store.read(batch.months).select(*described, F.lit(False).alias("is_new"))
         best = keep_first(held.union(offered), RAW_ARCHIVE.key, [~F.col("complete"), "file_id", "is_new"])
         winners = Lookup.of(best.where("is_new").drop("is_new"), "file_id")
-    months = months_in(winners.rows, "month_start")
-    if months:
-        store.upsert(winners.join(landed.table(ARCHIVE_FILES).select("file_id", "body", "fetched_at"), "file_id"), months)
-    return sorted(months)
+        if months := months_in(winners.rows, "month_start"):
+            payloads = landed.table(ARCHIVE_FILES).select("file_id", "body", "fetched_at")
+            store.upsert(winners.join(payloads, "file_id"), months)
+        return months
+
+    changed, _ = sort_and_store("archive_store_payloads", records, RAW_ARCHIVE, merge, warehouse, settings)
+    return changed
 
 
-def quarantine_failures(landed: Dataset, warehouse: Warehouse, settings: RunSettings) -> Written:
+def quarantine_failures(landed: Dataset, warehouse: Warehouse) -> Written:
     """Keep every failed response of the four feeds, with its body and a reason."""
     failures = [
         failed_pages(landed.table(WEB_PAGES)),
@@ -70,4 +76,4 @@ def quarantine_failures(landed: Dataset, warehouse: Warehouse, settings: RunSett
         failed_responses(with_reply(landed.bodies(CURRENT_REPLIES)), CURRENT_REPLIES),
         failed_responses(with_candidates(landed.bodies(PLACE_REPLIES)), PLACE_REPLIES),
     ]
-    return quarantine("response_quarantine", union_all(failures), warehouse, settings)
+    return quarantine("response_quarantine", union_all(failures), warehouse)

@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection
+from functools import partial
 from typing import NamedTuple
 
 from skyledger.jobs import areas, daily, hourly, stations
-from skyledger.schemas import AREAS, STATIONS, WEATHER_DAILY, WEATHER_HOURLY
+from skyledger.jobs.loading import LoadResult
+from skyledger.schemas import AREAS, STATIONS, WEATHER_DAILY, WEATHER_HOURLY, TableSpec
+from skyledger.session import concurrently
 from skyledger.settings import RunSettings
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.warehouse import Warehouse
 
+
+class Load(NamedTuple):
+    """A job, the table that it appends to, and its lane: jobs in different lanes touch nothing in common."""
+
+    run: Callable[[Dataset, Warehouse, RunSettings], LoadResult]
+    target: TableSpec
+    lane: str
+
+
 # Areas come first because the archive needs their codes. Within a table, the earlier job wins a key.
 LOADS = {
-    "area_tree_load": (areas.load_area_trees, AREAS),
-    "daily_full_backfill": (daily.backfill_history, WEATHER_DAILY),
-    "daily_incremental_update": (daily.update_recent_months, WEATHER_DAILY),
-    "archive_load_hourly": (hourly.load_archive, WEATHER_HOURLY),
-    "current_ingest": (hourly.ingest_current, WEATHER_HOURLY),
-    "station_dump_load": (stations.load_dumps, STATIONS),
-    "station_geocode": (stations.geocode_stations, STATIONS),
+    "area_tree_load": Load(areas.load_area_trees, AREAS, "hourly"),
+    "daily_full_backfill": Load(daily.backfill_history, WEATHER_DAILY, "daily"),
+    "daily_incremental_update": Load(daily.update_recent_months, WEATHER_DAILY, "daily"),
+    "archive_load_hourly": Load(hourly.load_archive, WEATHER_HOURLY, "hourly"),
+    "current_ingest": Load(hourly.ingest_current, WEATHER_HOURLY, "hourly"),
+    "station_dump_load": Load(stations.load_dumps, STATIONS, "stations"),
+    "station_geocode": Load(stations.geocode_stations, STATIONS, "stations"),
 }
 
 
@@ -36,15 +49,28 @@ class LoadSummary(NamedTuple):
 def refresh(
     landed: Dataset, warehouse: Warehouse, settings: RunSettings, jobs: Collection[str] = tuple(LOADS)
 ) -> list[LoadSummary]:
-    """Run the named loads, by default all. After a stop, running them again ends in the same tables."""
+    """Run the named loads, by default all. After a stop, running them again ends in the same tables.
+
+    Each job sees what those before it in ``LOADS`` wrote to its tables. Lanes run side by side.
+    """
     if unknown := set(jobs) - set(LOADS):
         raise ValueError(f"unknown jobs {sorted(unknown)}; expected some of {list(LOADS)}")
-    summaries, sizes = [], {}
-    for job, (load, spec) in LOADS.items():
+    lanes = defaultdict(list)
+    for job, load in LOADS.items():
         if job in jobs:
-            table = warehouse.table(spec)
-            before = sizes[spec.name] if spec.name in sizes else table.read().count()
-            load(landed, warehouse, settings)
-            after = sizes[spec.name] = table.read().count()
-            summaries.append(LoadSummary(job, spec.name, before, after, after - before))
+            lanes[load.lane].append(job)
+    done = concurrently(warehouse.spark, *(partial(_in_turn, lane, landed, warehouse, settings) for lane in lanes.values()))
+    summaries = {summary.job: summary for lane in done for summary in lane}
+    return [summaries[job] for job in LOADS if job in jobs]
+
+
+def _in_turn(jobs: list[str], landed: Dataset, warehouse: Warehouse, settings: RunSettings) -> list[LoadSummary]:
+    summaries, sizes = [], {}
+    for job in jobs:
+        run, target, _ = LOADS[job]
+        table = warehouse.table(target)
+        before = sizes[target.name] if target.name in sizes else table.read().count()
+        run(landed, warehouse, settings)
+        after = sizes[target.name] = table.read().count()
+        summaries.append(LoadSummary(job, target.name, before, after, after - before))
     return summaries

@@ -10,8 +10,8 @@ from skyledger.jobs.loading import LoadResult, load_records
 from skyledger.operators.frames import union_all
 from skyledger.operators.lookup import Lookup
 from skyledger.plans.stations import pending_searches
-from skyledger.schemas import PLACE_REPLIES, STATIONS
-from skyledger.session import cached, checkpoint
+from skyledger.schemas import PLACE_REPLIES, REJECTED_STATIONS, STATIONS
+from skyledger.session import checkpoint
 from skyledger.settings import RunSettings
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ from skyledger.sources.warehouse import Warehouse
 
 def open_searches(landed: Dataset, warehouse: Warehouse) -> DataFrame:
     """The searches on the work list that are neither stored nor rejected."""
-    rejected = warehouse.ledger("rejected_stations").names("keywords")
+    rejected = warehouse.ledger(REJECTED_STATIONS).names("keywords")
     return pending_searches(landed.entries("station_list"), warehouse.table(STATIONS).read(), rejected)
 
 
@@ -30,12 +30,12 @@ def geocode_stations(landed: Dataset, warehouse: Warehouse, settings: RunSetting
     one earlier on the work list supplies it.
     """
     searches = _searches(landed, warehouse)
-    with cached(_replies_to(searches, landed)) as replies:
-        outcomes = places.search_outcomes(replies)
-        found = places.geocoded_records(searches.join(outcomes, "keywords"), "entry_id")
-        records = union_all([found, failed_responses(replies, PLACE_REPLIES)])
-        result = load_records("station_geocode", records, STATIONS, warehouse, settings, order=["entry_id"])
-        warehouse.ledger("rejected_stations").add(places.fruitless_searches(outcomes).select("keywords"))
+    replies = checkpoint(_replies_to(searches, landed))
+    outcomes = places.search_outcomes(replies)
+    found = places.geocoded_records(searches.join(outcomes, "keywords"), "entry_id")
+    records = union_all([found, failed_responses(replies, PLACE_REPLIES)])
+    result = load_records("station_geocode", records, STATIONS, warehouse, settings, order=["entry_id"])
+    warehouse.ledger(REJECTED_STATIONS).add(places.fruitless_searches(outcomes).select("keywords"))
     return result
 
 
@@ -43,7 +43,7 @@ def reject_fruitless_searches(landed: Dataset, warehouse: Warehouse) -> DataFram
     """Update the reject ledger alone; return the newly rejected ``keywords`` with their ``reason``."""
     replies = _replies_to(_searches(landed, warehouse), landed)
     fruitless = checkpoint(places.fruitless_searches(places.search_outcomes(replies)))
-    warehouse.ledger("rejected_stations").add(fruitless.select("keywords"))
+    warehouse.ledger(REJECTED_STATIONS).add(fruitless.select("keywords"))
     return fruitless
 
 

@@ -53,7 +53,9 @@ def _hourly_phrases(hourly: DataFrame) -> DataFrame:
         hourly_feed().alias("feed"),
         F.col("weather").alias("phrase"),
     )
-    counts = observed.where(F.col("feed").isNotNull() & (strip(F.col("phrase")) != "")).groupBy(*day, "phrase").count()
+    described = observed.where(F.col("feed").isNotNull() & (strip(F.col("phrase")) != ""))
+    # This one shuffle serves the count, the window and the join with the daily terms.
+    counts = described.repartition("area_name", "wdate").groupBy(*day, "phrase").count()
     return counts.withColumn("phrase_weight", F.col("count") / F.sum("count").over(Window.partitionBy(*day)))
 
 

@@ -9,11 +9,12 @@ and only close places are paired, so the number of exact comparisons is linear i
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.models.seasonal import daily_maxima, fit_curves, normal_on
-from skyledger.operators.frames import with_column_once
 from skyledger.operators.lookup import Lookup
 from skyledger.session import checkpoint
 
@@ -85,16 +86,20 @@ def _candidate_pairs(series: DataFrame, places_ahead: int) -> DataFrame:
 
 
 def _measure(pairs: DataFrame, series: DataFrame) -> DataFrame:
-    values = series.select("area_name", "first_day", "maxima")
-    joined = pairs.join(values.toDF("a", "first_a", "maxima_a"), "a").join(values.toDF("b", "first_b", "maxima_b"), "b")
-
-    def from_common_start(side: str) -> Column:
-        skipped = F.datediff(F.greatest("first_a", "first_b"), f"first_{side}")
-        return F.slice(f"maxima_{side}", skipped + 1, F.size(f"maxima_{side}"))
-
-    differences = F.array_compact(F.zip_with(from_common_start("a"), from_common_start("b"), lambda a, b: a.cast("double") - b))
-    squares = F.aggregate("differences", F.lit(0.0), lambda total, difference: total + difference * difference)
-    shared_days = F.size("differences")
-    return with_column_once(joined, "differences", differences).select(
-        "a", "b", shared_days.alias("shared_days"), F.sqrt(F.try_divide(squares, shared_days)).alias("distance")
-    )
+    """The exact ``shared_days`` and ``distance`` of each pair; numpy does this far faster than array lambdas."""
+
+    @F.pandas_udf("shared_days int, squares double")
+    def compare(ones: pd.Series, others: pd.Series, head_starts: pd.Series) -> pd.DataFrame:
+        figures = []
+        for one, other, head_start in zip(ones, others, head_starts, strict=True):
+            one, other = one[max(head_start, 0) :], other[max(-head_start, 0) :]
+            differences = one[: len(other)].astype(float) - other[: len(one)].astype(float)
+            shared = differences[~np.isnan(differences)]
+            figures.append((len(shared), shared @ shared))
+        return pd.DataFrame(figures, columns=["shared_days", "squares"])
+
+    values = series.select("area_name", "first_day", "maxima").hint("merge")
+    for side in "ab":
+        pairs = pairs.join(values.toDF(side, f"first_{side}", f"maxima_{side}"), side)
+    compared = pairs.select("a", "b", compare("maxima_a", "maxima_b", F.datediff("first_b", "first_a")).alias("pair"))
+    return compared.selectExpr("a", "b", "pair.shared_days", "sqrt(try_divide(pair.squares, pair.shared_days)) as distance")

@@ -33,6 +33,11 @@ def month_grid(keys: DataFrame, months: Sequence[date]) -> DataFrame:
     return keys.withColumn("month_start", F.explode(starts))
 
 
+def months_in(rows: DataFrame, time: str) -> list[date]:
+    """The first days of the months that the rows fall in; the calendar bounds their number."""
+    return sorted(rows.agg(F.collect_set(month_of(F.col(time)))).first()[0])
+
+
 def days_by_month(rows: DataFrame, key: str, day: str) -> DataFrame:
     """Per key and ``month_start``: the number of ``stored_rows`` and the ``stored_set`` of days."""
     return rows.groupBy(key, month_of(F.col(day)).alias("month_start")).agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.lookup import Lookup, fits_broadcast, row_bytes
 from skyledger.session import checkpoint_and_measure
 
 
@@ -16,18 +17,15 @@ def ancestor_chains(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     """
     chains = nodes.select(key, F.array(key).alias("chain"), F.col(parent).alias("next"))
     longer = F.array_union("chain", F.coalesce("further", F.array()))
+    beyond = F.when(~F.array_contains(longer, F.col("beyond")), F.col("beyond"))
     while True:
-        onward = chains.toDF("next", "further", "beyond")
-        extended = (
-            chains.where(F.col("next").isNotNull())
-            .join(onward, "next", "left")
-            .select(key, longer.alias("chain"), F.when(~F.array_contains(longer, F.col("beyond")), F.col("beyond")))
-        )
-        chains, measured = checkpoint_and_measure(
-            chains.where(F.col("next").isNull()).union(extended), unfinished=F.count("next")
-        )
+        chains, measured = checkpoint_and_measure(chains, unfinished=F.count("next"), size=F.sum(row_bytes(chains)))
         if not measured["unfinished"]:
             return chains.drop("next")
+        small = fits_broadcast(nodes.sparkSession, measured["size"])
+        onward = Lookup(chains.toDF("next", "further", "beyond"), ("next",), small)
+        extended = onward.join(chains.where(F.col("next").isNotNull()), key, "left").select(key, longer, beyond)
+        chains = chains.where(F.col("next").isNull()).union(extended)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,17 +39,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, measured = checkpoint_and_measure(edges.select("a", "b"), remaining=F.count("*"))
     labels = edges.toDF("node", "component").limit(0)
     while measured["remaining"]:
-        leaders = _lowest_neighbours(edges, seed=len(merges))
-        merges.append(leaders)
+        leaders = Lookup.of(_lowest_neighbours(edges, seed=len(merges)), "node")
+        merges.append(leaders.rows)
+        one_end = leaders.join(edges.toDF("node", "other"), "other").selectExpr("other as node", "leader as other")
         contracted = (
-            edges.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .where(F.col("leader_a") != F.col("leader_b"))
-            .select(F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b"))
+            leaders.join(one_end, "other")
+            .where(F.col("leader") != F.col("other"))
+            .select(F.least("leader", "other").alias("a"), F.greatest("leader", "other").alias("b"))
         )
         edges, measured = checkpoint_and_measure(contracted.distinct(), remaining=F.count("*"))
-    for leaders in reversed(merges):
-        joined = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+    for merged in reversed(merges):
+        joined = merged.join(labels.toDF("leader", "component"), "leader", "left")
         labels = joined.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 

@@ -32,7 +32,8 @@ def keep_first(
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks. Repeats of a stored key collapse before they are shuffled."""
-    return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
+    # Keys compress so well that a size estimated from their files would get millions of them broadcast.
+    return rows.join(stored.select(*key).distinct().hint("merge"), list(key), "left_anti")
 
 
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:

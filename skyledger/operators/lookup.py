@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from skyledger.session import checkpoint_and_measure
+from skyledger.session import checkpoint, checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.skyledger.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-SALTS = 16
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+HOT_KEY_SETTING = "spark.skyledger.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+# Only this many keys are salted. Any other holds less than one part in this many of the rows.
+MOST_HOT_KEYS = 100_000
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """The smaller side of one or more joins, computed once.
+    """The side of one or more joins that has few rows per key, computed once and measured.
 
-    Up to the broadcast limit it is broadcast and the large side is not shuffled. Beyond the limit the
-    join is salted, which spreads a hot key over several partitions that adaptive execution can split
-    further.
+    Up to the broadcast limit it is broadcast, and the other side is not shuffled at all. Beyond the
+    limit it takes part in a ``salted_join``.
     """
 
     rows: DataFrame
@@ -29,10 +33,8 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> Lookup:
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * (len(rows.columns) + 2)
-        saved, measured = checkpoint_and_measure(rows, size=F.sum(row_bytes))
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        return cls(saved, key, (measured["size"] or 0) <= limit)
+        saved, measured = checkpoint_and_measure(rows, size=F.sum(row_bytes(rows)))
+        return cls(saved, key, fits_broadcast(rows.sparkSession, measured["size"]))
 
     def join(self, facts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Join ``facts`` (on the left) by the key; ``how`` is inner, left, left_semi or left_anti.
@@ -41,6 +43,33 @@ class Lookup:
         """
         if self.small:
             return facts.join(F.broadcast(self.rows), list(self.key), how)
-        salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies.hint("merge"), [*self.key, "_salt"], how).drop("_salt")
+        return salted_join(facts, self.rows, self.key, spread_by, how)
+
+
+def salted_join(facts: DataFrame, other: DataFrame, key: Sequence[str], spread_by: str, how: str) -> DataFrame:
+    """A shuffle join that deals each hot key of ``facts`` out to as many tasks as its size calls for.
+
+    Only the rows of ``other`` with a hot key are copied. Adaptive execution cannot be left to do this:
+    it splits no partition of a join that has an aggregation on one side.
+    """
+    key = list(key)
+    rows_per_task = int(facts.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    shares = facts.groupBy(key).agg(F.ceil(F.count("*") / rows_per_task).alias("_shares"))
+    hot = F.broadcast(checkpoint(shares.where("_shares > 1").orderBy(F.desc("_shares")).limit(MOST_HOT_KEYS)))
+    count, scatter = F.coalesce("_shares", F.lit(1)), F.xxhash64(spread_by)
+    # A null key matches nothing, so its rows may go anywhere.
+    keyless = F.array_contains(F.array(*(F.isnull(name) for name in key)), True)
+    salted = facts.join(hot, key, "left").withColumn("_salt", F.when(keyless, scatter).otherwise(F.pmod(scatter, count)))
+    copies = other.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return salted.drop("_shares").join(copies.drop("_shares").hint("merge"), [*key, "_salt"], how).drop("_salt")
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """A generous measure of what a row takes up in a broadcast."""
+    varying = (StringType, ArrayType, MapType, StructType)
+    texts = [F.col(field.name).cast("string") for field in rows.schema if isinstance(field.dataType, varying)]
+    return F.octet_length(F.concat_ws("", *texts)) + 16 * (len(rows.columns) + 1)
+
+
+def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
+    return (size or 0) <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import arc_km, chord_km
 from skyledger.operators.frames import union_all
 from skyledger.operators.graph import connected_components
+from skyledger.operators.lookup import Lookup
 from skyledger.session import checkpoint, checkpoint_and_measure
 
 SMALL_CELL = 32
@@ -34,21 +35,26 @@ def nearest_site(probes: DataFrame, sites: DataFrame, radius_km: float) -> DataF
     edge = 2 * reach
     sites = checkpoint(_distinct_points(sites))
     origin = F.col("origin")
-    around = _with_cells_around(probes.select(F.col("id").alias("probe"), F.col("point").alias("origin")), origin, reach, edge)
-    pairs = around.join(_cells(sites, edge), "cell")
+    possible = _gap(origin, origin, F.col("box.low"), F.col("box.high"))
+    certain = F.min(_distance(origin, F.col("box.sample"))).over(Window.partitionBy("probe"))
+    around = _with_cells_around(probes.selectExpr("id as probe", "point as origin"), origin, reach, edge)
+    pairs = Lookup.of(_cells(sites, edge), "cell").join(around, "probe")
     candidates = []
     while True:
-        certain = F.min(_distance(origin, F.col("box.sample"))).over(Window.partitionBy("probe"))
-        possible = _gap(origin, origin, F.col("box.low"), F.col("box.high"))
-        pairs = pairs.where(possible <= reach).withColumn("certain", certain).where(possible <= F.col("certain") + 10**-DECIMALS)
-        pairs, measured = checkpoint_and_measure(
-            pairs.select("probe", "origin", "cell", _crowded("box").alias("crowded")), crowded=F.count_if("crowded")
+        promising = (
+            pairs.withColumn("possible", possible)
+            .where(F.col("possible") <= reach)
+            .select("probe", "origin", "cell", "possible", certain.alias("certain"), _crowded("box").alias("crowded"))
+            .where(F.col("possible") <= F.col("certain") + 10**-DECIMALS)
         )
-        candidates.append(pairs.where("not crowded").join(sites.withColumn("cell", _cell(F.col("point"), edge)), "cell"))
+        pairs, measured = checkpoint_and_measure(promising, crowded=F.count_if("crowded"))
+        members = sites.withColumn("cell", _cell(F.col("point"), edge))
+        candidates.append(pairs.where("not crowded").join(members, "cell"))
         if not measured["crowded"]:
             break
         edge /= SPLIT
-        pairs = pairs.where("crowded").withColumnRenamed("cell", "parent").join(_cells(sites, edge), "parent")
+        crowded = pairs.where("crowded").withColumnRenamed("cell", "parent")
+        pairs = Lookup.of(_cells(sites, edge), "parent").join(crowded, "probe")
 
     chord = _distance(origin, F.col("point"))
     ranked = F.struct(F.rint(chord * 10**DECIMALS), "id", chord.alias("chord"))
@@ -73,7 +79,8 @@ def proximity_clusters(points: DataFrame, radius_km: float) -> DataFrame:
         .withColumn("component", F.coalesce("component", "node"))
     )
     clusters = cells.groupBy("component").agg(F.min("node").alias("cluster"), F.sum("size").alias("size"))
-    return placed.join(cells.select("cell", "component").join(clusters, "component"), "cell").select("id", "cluster", "size")
+    labelled = Lookup.of(clusters, "component").join(cells.select("cell", "component"), "cell")
+    return Lookup.of(labelled, "cell").join(placed, "id").select("id", "cluster", "size")
 
 
 def _linked_cells(points: DataFrame, reach: float, edge: float) -> DataFrame:

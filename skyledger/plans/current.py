@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.frames import union_all
+from skyledger.operators.lookup import Lookup
+
 REPLY_LANGUAGE = "en"
 
 
@@ -26,9 +29,9 @@ def check_allowlist(allowed: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def lookup_cities(names: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every catalogue entry of each ``name``, or one row without ``location_id``, with the verdict on the name."""
-    verdicts = check_allowlist(names, catalog).drop("location_id")
-    unknown = verdicts.where(F.col("matches") == 0)
-    return _entries(catalog).join(verdicts, "name").unionByName(unknown, allowMissingColumns=True)
+    verdicts = Lookup.of(check_allowlist(names, catalog).drop("location_id"), "name")
+    unknown = verdicts.rows.where(F.col("matches") == 0)
+    return union_all([verdicts.join(_entries(catalog), "location_id"), unknown])
 
 
 def poll_requests(checked: DataFrame) -> DataFrame:

@@ -10,62 +10,68 @@ from skyledger.jobs.areas import export_city_slugs, load_area_trees
 from skyledger.queries.trial import DEFAULT_SETTINGS, trial_copy
 from skyledger.schemas import ARCHIVE_FILES, AREAS, STATIONS, WEATHER_DAILY, WEATHER_HOURLY
 from skyledger.settings import RunSettings
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, Source
 
 
-def area_tree_flatten(spark: SparkSession, folder: str) -> DataFrame:
+def area_tree_flatten(spark: SparkSession, source: Source) -> DataFrame:
     """One row per node of the hierarchy files, with its depth, true parent and children-first position."""
-    return area_tree.flatten_trees(Dataset(spark, folder).saved_files("area_tree"))
+    return area_tree.flatten_trees(Dataset.of(spark, source).saved_files("area_tree"))
 
 
-def area_tree_load(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def area_tree_load(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The rows that the hierarchy files add to the area table."""
-    return load_area_trees(*trial_copy(spark, folder), settings).rows
+    return load_area_trees(*trial_copy(spark, source), settings).rows
 
 
-def city_slug_map(spark: SparkSession, folder: str) -> DataFrame:
+def area_tree_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored areas that the hierarchy files have since renamed, moved, relevelled or dropped."""
+    data = Dataset.of(spark, source)
+    return geography.hierarchy_changes(data.table(AREAS), area_tree.flatten_trees(data.saved_files("area_tree")))
+
+
+def city_slug_map(spark: SparkSession, source: Source) -> DataFrame:
     """The pinyin slug of each city in the chosen provinces, as read back from the exported JSON object."""
-    landed, warehouse = trial_copy(spark, folder)
+    landed, warehouse = trial_copy(spark, source)
     return export_city_slugs(landed, landed.names("provinces"), f"{warehouse.root}/exports/city_slugs")
 
 
-def area_ancestors(spark: SparkSession, folder: str) -> DataFrame:
+def area_ancestors(spark: SparkSession, source: Source) -> DataFrame:
     """All ancestors of every area, for filters and totals at any level."""
-    return geography.area_ancestors(Dataset(spark, folder).table(AREAS))
+    return geography.area_ancestors(Dataset.of(spark, source).table(AREAS))
 
 
-def area_station_totals(spark: SparkSession, folder: str) -> DataFrame:
+def area_station_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The number of railway stations in every area, including the areas below it."""
-    data = Dataset(spark, folder)
+    data = Dataset.of(spark, source)
     return geography.station_totals(data.table(AREAS), data.table(STATIONS))
 
 
-def city_code_match(spark: SparkSession, folder: str) -> DataFrame:
+def city_code_match(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each city name of the hourly feeds matches one official city, several or none."""
-    data = Dataset(spark, folder)
+    data = Dataset.of(spark, source)
     names = data.table(ARCHIVE_FILES).select("city").union(data.table(WEATHER_HOURLY).select("area"))
     return city_codes.match_cities(names, "city", data.table(AREAS))
 
 
-def daily_area_code_map(spark: SparkSession, folder: str) -> DataFrame:
+def daily_area_code_map(spark: SparkSession, source: Source) -> DataFrame:
     """For each name in the daily history, the first area of any level whose name contains it."""
-    data = Dataset(spark, folder)
+    data = Dataset.of(spark, source)
     return city_codes.first_containing_area(data.table(WEATHER_DAILY), "area_name", data.table(AREAS)).drop("id")
 
 
-def daily_area_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def daily_area_code_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Every further area that a name in the daily history could mean, next to the one that wins."""
-    data = Dataset(spark, folder)
+    data = Dataset.of(spark, source)
     return city_codes.other_containing_areas(data.table(WEATHER_DAILY), "area_name", data.table(AREAS))
 
 
-def area_feed_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+def area_feed_crosswalk(spark: SparkSession, source: Source) -> DataFrame:
     """Under which names the daily, archive and current feeds store each official city."""
-    data = Dataset(spark, folder)
+    data = Dataset.of(spark, source)
     return crosswalk.names_by_feed(data.table(AREAS), data.table(WEATHER_DAILY), data.table(WEATHER_HOURLY))
 
 
-def daily_hourly_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def daily_hourly_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """The daily site's maximum and minimum against the hourly observations of the same city and day."""
-    data = Dataset(spark, folder)
+    data = Dataset.of(spark, source)
     return crosswalk.reconcile_days(data.table(WEATHER_DAILY), data.table(WEATHER_HOURLY), data.table(AREAS))

@@ -35,6 +35,17 @@ AREA_TREE_LOAD = f"""
     SELECT code, name, level, coalesce(pcode, '') AS pcode
     FROM {first_rows(_COMPLETE_NODES, "code", "file_id, post_order")} offered ANTI JOIN areas USING (code)"""
 
+AREA_TREE_CHANGES = f"""
+    WITH held AS {UNIQUE_AREAS}, present AS {first_rows(f"({AREA_TREE_FLATTEN})", "code", "file_id, post_order")}
+    SELECT code, 'unlisted' AS change, name AS stored_value, NULL::VARCHAR AS present_value
+    FROM held ANTI JOIN present USING (code)
+    UNION ALL SELECT code, 'renamed', held.name, present.name
+    FROM held JOIN present USING (code) WHERE held.name <> present.name
+    UNION ALL SELECT code, 'moved', held.pcode, present.pcode
+    FROM held JOIN present USING (code) WHERE held.pcode <> present.pcode
+    UNION ALL SELECT code, 'relevelled', held.level::VARCHAR, present.level::VARCHAR
+    FROM held JOIN present USING (code) WHERE held.level <> present.level"""
+
 CITY_SLUG_MAP = f"""
     WITH roots AS (
         SELECT unnest(json_extract(doc, '$[*]')) AS node

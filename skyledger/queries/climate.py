@@ -9,77 +9,77 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.analytics import climate, sketches
 from skyledger.models import feels_like, forecast, phrases, seasonal, similar_areas, zones
 from skyledger.schemas import AREAS, WEATHER_DAILY, WEATHER_HOURLY
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, Source
 
 
-def monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_climate(spark: SparkSession, source: Source) -> DataFrame:
     """Per area and month: temperatures, days with rain or snow, and the mean maximum of a year before."""
-    return climate.monthly_climate(_daily(spark, folder))
+    return climate.monthly_climate(_daily(spark, source))
 
 
-def province_climate_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def province_climate_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly temperatures of every city, every province and the whole country."""
-    return climate.province_rollup(_daily(spark, folder), Dataset(spark, folder).table(AREAS))
+    return climate.province_rollup(_daily(spark, source), Dataset.of(spark, source).table(AREAS))
 
 
-def daily_temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def daily_temperature_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Every day's maximum scored against what is normal for its area and calendar month."""
-    return climate.temperature_anomalies(_daily(spark, folder))
+    return climate.temperature_anomalies(_daily(spark, source))
 
 
-def heat_waves(spark: SparkSession, folder: str) -> DataFrame:
+def heat_waves(spark: SparkSession, source: Source) -> DataFrame:
     """Each area's runs of three or more days that reach 35 °C."""
-    return climate.heat_waves(_daily(spark, folder))
+    return climate.heat_waves(_daily(spark, source))
 
 
-def daily_record_days(spark: SparkSession, folder: str) -> DataFrame:
+def daily_record_days(spark: SparkSession, source: Source) -> DataFrame:
     """Each area's five hottest and five coldest days."""
-    return climate.record_days(_daily(spark, folder))
+    return climate.record_days(_daily(spark, source))
 
 
-def approx_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_temperature_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated cold, median and hot percentiles of hourly temperature per area and month."""
-    return sketches.temperature_quantiles(_hourly(spark, folder))
+    return sketches.temperature_quantiles(_hourly(spark, source))
 
 
-def approx_monthly_distincts(spark: SparkSession, folder: str) -> DataFrame:
+def approx_monthly_distincts(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated numbers of areas and distinct observations, per month and overall."""
-    return sketches.monthly_distincts(_hourly(spark, folder))
+    return sketches.monthly_distincts(_hourly(spark, source))
 
 
-def approx_similar_areas(spark: SparkSession, folder: str) -> DataFrame:
+def approx_similar_areas(spark: SparkSession, source: Source) -> DataFrame:
     """For each area, three whose daily maxima follow it closely and can stand in for its long gaps."""
-    return similar_areas.similar_areas(_daily(spark, folder))
+    return similar_areas.similar_areas(_daily(spark, source))
 
 
-def seasonal_temperature_fit(spark: SparkSession, folder: str) -> DataFrame:
+def seasonal_temperature_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Each area's yearly temperature curve, which gives a smooth normal for any day."""
-    return seasonal.seasonal_curves(_daily(spark, folder))
+    return seasonal.seasonal_curves(_daily(spark, source))
 
 
-def max_temperature_forecast(spark: SparkSession, folder: str, training_end: date = date(2013, 1, 1)) -> DataFrame:
+def max_temperature_forecast(spark: SparkSession, source: Source, training_end: date = date(2013, 1, 1)) -> DataFrame:
     """Three-day forecasts of the daily maximum for the days after the training period, next to what came."""
-    return forecast.backtest_forecast(_daily(spark, folder), training_end)
+    return forecast.backtest_forecast(_daily(spark, source), training_end)
 
 
-def feels_like_imputation(spark: SparkSession, folder: str) -> DataFrame:
+def feels_like_imputation(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated felt temperature where the feed left it out, and on held-out days as a check."""
-    return feels_like.impute_feels_like(_hourly(spark, folder))
+    return feels_like.impute_feels_like(_hourly(spark, source))
 
 
-def climate_zones(spark: SparkSession, folder: str) -> DataFrame:
+def climate_zones(spark: SparkSession, source: Source) -> DataFrame:
     """The areas in four zones, by their temperatures through the year."""
-    return zones.climate_zones(_daily(spark, folder))
+    return zones.climate_zones(_daily(spark, source))
 
 
-def weather_phrase_alignment(spark: SparkSession, folder: str) -> DataFrame:
+def weather_phrase_alignment(spark: SparkSession, source: Source) -> DataFrame:
     """The Chinese daily term that each English phrase of the two hourly feeds stands for."""
-    return phrases.align_phrases(_daily(spark, folder), _hourly(spark, folder))
+    return phrases.align_phrases(_daily(spark, source), _hourly(spark, source))
 
 
-def _daily(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).table(WEATHER_DAILY)
+def _daily(spark: SparkSession, source: Source) -> DataFrame:
+    return Dataset.of(spark, source).table(WEATHER_DAILY)
 
 
-def _hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).table(WEATHER_HOURLY)
+def _hourly(spark: SparkSession, source: Source) -> DataFrame:
+    return Dataset.of(spark, source).table(WEATHER_HOURLY)

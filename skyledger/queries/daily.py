@@ -7,41 +7,41 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.analytics import daily_gaps
+from skyledger.analytics import crosswalk, daily_gaps
 from skyledger.feeds import pages
 from skyledger.functions.times import month_range
 from skyledger.jobs import daily, planning
 from skyledger.operators.keys import key_counts
 from skyledger.plans.daily import FULL, area_coverage, months_examined
 from skyledger.queries.trial import DEFAULT_SETTINGS, trial_copy
-from skyledger.schemas import WEATHER_DAILY
+from skyledger.schemas import AREAS, FINISHED_AREAS, WEATHER_DAILY, WEATHER_HOURLY
 from skyledger.settings import RunSettings
 from skyledger.sources.database import Database, in_process_options
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, Source
 
 
-def daily_request_plan(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_request_plan(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The monthly pages to fetch in a full and in an incremental run: only months with a missing day."""
-    return planning.plan_daily_pages(*trial_copy(spark, folder), settings)
+    return planning.plan_daily_pages(*trial_copy(spark, source), settings)
 
 
-def daily_full_backfill(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_full_backfill(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The rows that a full backfill appends for the unfinished areas."""
-    return daily.backfill_history(*trial_copy(spark, folder), settings).rows
+    return daily.backfill_history(*trial_copy(spark, source), settings).rows
 
 
-def daily_incremental_update(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_incremental_update(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The rows that the routine run appends for the previous and current month."""
-    return daily.update_recent_months(*trial_copy(spark, folder), settings).rows
+    return daily.update_recent_months(*trial_copy(spark, source), settings).rows
 
 
-def daily_backfill_resume(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_backfill_resume(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """A recovery drill: a backfill stops after storing its rows but before its ledger, and is run again.
 
     Returns each listed area's rows before and after, and whether it was skipped, is finished or stays open.
     """
-    landed, warehouse = trial_copy(spark, folder)
-    table, ledger = warehouse.table(WEATHER_DAILY), warehouse.ledger("finished_areas")
+    landed, warehouse = trial_copy(spark, source)
+    table, ledger = warehouse.table(WEATHER_DAILY), warehouse.ledger(FINISHED_AREAS)
     before = key_counts(table.read(), ["area_name"]).toDF("area_name", "rows_before")
     skipped = ledger.names("area_name").withColumn("state_before", F.lit("skipped"))
 
@@ -57,70 +57,77 @@ def daily_backfill_resume(spark: SparkSession, folder: str, settings: RunSetting
     return areas.select("area_name", "rows_before", "rows_after", state.alias("state")).fillna(0)
 
 
-def daily_database_sync(spark: SparkSession, folder: str, first_sync: date = date(2013, 1, 1)) -> DataFrame:
+def daily_database_sync(spark: SparkSession, source: Source, first_sync: date = date(2013, 1, 1)) -> DataFrame:
     """The database's daily table after a sync of the rows stored before ``first_sync`` and one of all rows.
 
     The database is the one in ``spark.skyledger.jdbc.*``, or else a fresh one inside a local session.
     """
     database = Database.from_session(spark, fallback=in_process_options(daily.DAILY_IN_DATABASE))
-    rows = Dataset(spark, folder).table(WEATHER_DAILY)
+    rows = Dataset.of(spark, source).table(WEATHER_DAILY)
     daily.sync_to_database(rows.where(F.col("update_time") < first_sync), database)
     return daily.sync_to_database(rows, database).rows
 
 
-def daily_page_items(spark: SparkSession, folder: str) -> DataFrame:
+def daily_page_items(spark: SparkSession, source: Source) -> DataFrame:
     """Every day listed on the landed monthly pages as a typed row, stored already or not."""
-    items = pages.page_items(Dataset(spark, folder).pages("daily"))
+    items = pages.page_items(Dataset.of(spark, source).pages("daily"))
     return items.select("page_id", "item_no", *WEATHER_DAILY.data_columns)
 
 
-def index_city_links(spark: SparkSession, folder: str) -> DataFrame:
+def index_city_links(spark: SparkSession, source: Source) -> DataFrame:
     """The area names and URL slugs on the history site's index pages."""
-    return pages.index_links(Dataset(spark, folder).pages("index"))
+    return pages.index_links(Dataset.of(spark, source).pages("index"))
 
 
-def daily_missing_days(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_missing_days(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every day up to today that the history lacks for a tracked area."""
-    return daily_gaps.missing_days(_coverage(Dataset(spark, folder), settings))
+    return daily_gaps.missing_days(_coverage(Dataset.of(spark, source), settings))
 
 
-def daily_month_coverage(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_month_coverage(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """For each tracked area and month, how many days are stored, missing or stored twice."""
-    return daily_gaps.coverage_report(_coverage(Dataset(spark, folder), settings))
+    return daily_gaps.coverage_report(_coverage(Dataset.of(spark, source), settings))
 
 
-def daily_gap_runs(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_gap_runs(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The missing days as unbroken runs, which tell short holes from outages and stalled areas."""
-    coverage = _coverage(Dataset(spark, folder), settings)
+    coverage = _coverage(Dataset.of(spark, source), settings)
     return daily_gaps.gap_runs(coverage, settings.history_start.replace(day=1), settings.today)
 
 
-def daily_fill_report(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_fill_report(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per area and month, how many missing days the landed pages supply and how many stay open."""
-    landed = Dataset(spark, folder)
+    landed = Dataset.of(spark, source)
     return daily_gaps.fill_preview(_coverage(landed, settings).where("missing_set != 0"), landed.pages("daily"))
 
 
 def daily_range_extract(
-    spark: SparkSession, folder: str, first: date = date(2012, 2, 1), last: date = date(2012, 4, 30)
+    spark: SparkSession, source: Source, first: date = date(2012, 2, 1), last: date = date(2012, 4, 30)
 ) -> DataFrame:
     """The tracked areas' rows in a range of dates, read from a copy of the history laid out by month."""
-    landed, warehouse = trial_copy(spark, folder)
+    landed, warehouse = trial_copy(spark, source)
     table = warehouse.table(WEATHER_DAILY)
     table.compact()
     rows = table.read(month_range(first, last))
     return daily_gaps.days_between(rows, landed.names("daily_areas", "area_name"), first, last).drop("flags")
 
 
-def daily_page_revisions(spark: SparkSession, folder: str) -> DataFrame:
+def daily_page_revisions(spark: SparkSession, source: Source) -> DataFrame:
     """Stored temperatures that the landed pages now contradict; loads never correct a stored day."""
-    landed = Dataset(spark, folder)
+    landed = Dataset.of(spark, source)
     return daily_gaps.page_revisions(landed.pages("daily"), landed.table(WEATHER_DAILY))
 
 
-def daily_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+def daily_gap_fill(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated temperatures for holes of up to a week, from the days on both sides."""
-    return daily_gaps.interpolate_short_gaps(Dataset(spark, folder).table(WEATHER_DAILY))
+    return daily_gaps.interpolate_short_gaps(Dataset.of(spark, source).table(WEATHER_DAILY))
+
+
+def daily_fill_from_hourly(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Temperatures for the missing days on which the hourly feeds observed the city round the clock."""
+    data = Dataset.of(spark, source)
+    missing = daily_gaps.missing_days(_coverage(data, settings))
+    return crosswalk.days_from_observations(missing, data.table(WEATHER_HOURLY), data.table(AREAS))
 
 
 def _coverage(data: Dataset, settings: RunSettings) -> DataFrame:

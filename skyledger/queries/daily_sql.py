@@ -7,6 +7,8 @@ from skyledger.queries.shared_sql import (
     PAGE_ITEMS,
     TODAY,
     UNIQUE_DAYS,
+    UNIQUE_HOURS,
+    city_codes,
     first_rows,
     month_of,
     names_on,
@@ -127,3 +129,12 @@ DAILY_GAP_FILL = f"""
         value + (next_value - value)::DOUBLE * step / (day_after - day_before) AS estimate, day_before, day_after
     FROM steps, range(1, 8) offsets(step)
     WHERE day_after - day_before <= 8 AND step < day_after - day_before"""
+
+DAILY_FILL_FROM_HOURLY = f"""
+    WITH codes AS {city_codes(f"FROM {_TRACKED} UNION SELECT area FROM weather_hourly")}
+    SELECT area_name, wdate, wanted.code, count(*) AS observations,
+        max(temperature) AS max_temp, min(temperature) AS min_temp
+    FROM ({DAILY_MISSING_DAYS}) missing JOIN codes wanted ON wanted.name = area_name
+    JOIN codes observed ON observed.code = wanted.code
+    JOIN {UNIQUE_HOURS} counted ON area = observed.name AND obs_time::DATE = wdate AND temperature IS NOT NULL
+    GROUP BY ALL HAVING count(DISTINCT hour(obs_time) // 6) = 4"""

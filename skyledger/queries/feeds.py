@@ -12,23 +12,23 @@ from skyledger.plans.current import lookup_cities
 from skyledger.queries.trial import DEFAULT_SETTINGS, trial_copy
 from skyledger.schemas import ARCHIVE_FILES, CITY_CATALOG
 from skyledger.settings import RunSettings
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, Source
 from skyledger.streaming.inbox import deliveries
 
 
-def archive_location_ids(spark: SparkSession, folder: str) -> DataFrame:
+def archive_location_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Each archive city's location id at the provider, or why its location page must be fetched again."""
-    return planning.resolve_locations(*trial_copy(spark, folder))
+    return planning.resolve_locations(*trial_copy(spark, source))
 
 
-def archive_request_plan(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def archive_request_plan(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The archive months to download per city: all that have not landed complete."""
-    return planning.plan_archive_months(*trial_copy(spark, folder), settings)
+    return planning.plan_archive_months(*trial_copy(spark, source), settings)
 
 
-def archive_store_payloads(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def archive_store_payloads(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The raw archive after the landed files were merged into it in two deliveries."""
-    landed, warehouse = trial_copy(spark, folder)
+    landed, warehouse = trial_copy(spark, source)
     for files in deliveries(landed.table(ARCHIVE_FILES), "file_id", 2):
         raw.store_payloads(landed.with_table(ARCHIVE_FILES, files), warehouse, settings)
     stored = warehouse.table(raw.RAW_ARCHIVE).read()
@@ -43,48 +43,48 @@ def archive_store_payloads(spark: SparkSession, folder: str, settings: RunSettin
     )
 
 
-def archive_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+def archive_field_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Per month and JSON field of the raw archive, how often it is filled, null or absent."""
-    return archive.field_profile(Dataset(spark, folder).bodies(ARCHIVE_FILES))
+    return archive.field_profile(Dataset.of(spark, source).bodies(ARCHIVE_FILES))
 
 
-def archive_load_hourly(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def archive_load_hourly(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The rows that loading the archive appends to the hourly table."""
-    return hourly.load_archive(*trial_copy(spark, folder), settings).rows
+    return hourly.load_archive(*trial_copy(spark, source), settings).rows
 
 
-def archive_append_csv(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def archive_append_csv(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The rows appended to the hourly CSV for the archive cities that the saved CSV files lack."""
-    landed, warehouse = trial_copy(spark, folder)
+    landed, warehouse = trial_copy(spark, source)
     return hourly.append_archive_to_csv(landed, warehouse, settings, _csv_lines(landed)).rows
 
 
-def hourly_csv_merge(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def hourly_csv_merge(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The rows that the saved CSV files add to the hourly table."""
-    landed, warehouse = trial_copy(spark, folder)
+    landed, warehouse = trial_copy(spark, source)
     return hourly.merge_csv(_csv_lines(landed), warehouse, settings).rows
 
 
-def hourly_csv_quoted_export(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def hourly_csv_quoted_export(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The lines of the saved CSV files as exported for a bulk import: text quoted and numbers bare."""
-    landed, warehouse = trial_copy(spark, folder)
+    landed, warehouse = trial_copy(spark, source)
     return hourly.export_quoted_csv(_csv_lines(landed), f"{warehouse.root}/exports/hourly_quoted", warehouse, settings)
 
 
-def city_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def city_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """The catalogue entries of each allowlisted city, and whether it has exactly one."""
-    landed = Dataset(spark, folder)
+    landed = Dataset.of(spark, source)
     return lookup_cities(landed.names("current_areas"), landed.table(CITY_CATALOG))
 
 
-def current_request_plan(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def current_request_plan(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One current-conditions request per tracked city."""
-    return planning.plan_current_polls(*trial_copy(spark, folder), settings)
+    return planning.plan_current_polls(*trial_copy(spark, source), settings)
 
 
-def current_ingest(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def current_ingest(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The rows that the polled current conditions add to the hourly table."""
-    return hourly.ingest_current(*trial_copy(spark, folder), settings).rows
+    return hourly.ingest_current(*trial_copy(spark, source), settings).rows
 
 
 def _csv_lines(landed: Dataset) -> DataFrame:

@@ -9,68 +9,68 @@ from skyledger.analytics import hourly, quality
 from skyledger.jobs.hourly import backfill_codes, deduplicate
 from skyledger.queries.trial import trial_copy
 from skyledger.schemas import WEATHER_HOURLY
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, Source
 
 
-def hourly_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_repeated_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The areas and times that are stored more than once, and whether the copies disagree."""
-    return quality.repeated_observations(_stored(spark, folder))
+    return quality.repeated_observations(_stored(spark, source))
 
 
-def hourly_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_keep_first(spark: SparkSession, source: Source) -> DataFrame:
     """The hourly table rewritten with only the first stored row of each area and time."""
-    _, warehouse = trial_copy(spark, folder)
+    _, warehouse = trial_copy(spark, source)
     return deduplicate(warehouse).rows.drop("flags")
 
 
-def hourly_code_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_code_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """The rows that had no city code, as they stand after the codes were filled in."""
-    _, warehouse = trial_copy(spark, folder)
+    _, warehouse = trial_copy(spark, source)
     table = warehouse.table(WEATHER_HOURLY)
     uncoded = table.read().where(F.col("code").isNull())
     backfill_codes(warehouse)
     return table.read().join(uncoded, "id", "left_semi").select("id", "area", "obs_time", "code")
 
 
-def hourly_quality_flags(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_quality_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Physically impossible readings and isolated temperature spikes."""
-    return quality.reading_flags(_stored(spark, folder))
+    return quality.reading_flags(_stored(spark, source))
 
 
-def hourly_outages(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_outages(spark: SparkSession, source: Source) -> DataFrame:
     """The periods of more than six hours in which an area's series fell silent."""
-    return hourly.outages(_stored(spark, folder))
+    return hourly.outages(_stored(spark, source))
 
 
-def hourly_feed_agreement(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_feed_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """How far each current-conditions observation differs from the archive's nearest in time."""
-    return hourly.feed_agreement(_stored(spark, folder))
+    return hourly.feed_agreement(_stored(spark, source))
 
 
-def hourly_metric_units(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_metric_units(spark: SparkSession, source: Source) -> DataFrame:
     """Both feeds as one series in metric units."""
-    return hourly.in_metric_units(_stored(spark, folder))
+    return hourly.in_metric_units(_stored(spark, source))
 
 
-def hourly_to_daily(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_to_daily(spark: SparkSession, source: Source) -> DataFrame:
     """One summary of the observations per area, feed and day."""
-    return hourly.daily_summaries(_stored(spark, folder))
+    return hourly.daily_summaries(_stored(spark, source))
 
 
-def hourly_regular_series(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_regular_series(spark: SparkSession, source: Source) -> DataFrame:
     """A temperature on every full hour, without bridging outages."""
-    return hourly.regular_series(_stored(spark, folder))
+    return hourly.regular_series(_stored(spark, source))
 
 
-def hourly_rolling_day(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_rolling_day(spark: SparkSession, source: Source) -> DataFrame:
     """For every observation, the range and mean of its area's temperatures in the last 24 hours."""
-    return hourly.rolling_day(_stored(spark, folder))
+    return hourly.rolling_day(_stored(spark, source))
 
 
-def wind_rose(spark: SparkSession, folder: str) -> DataFrame:
+def wind_rose(spark: SparkSession, source: Source) -> DataFrame:
     """How often and how strongly the wind blows in each area from each of eight directions."""
-    return hourly.wind_rose(_stored(spark, folder))
+    return hourly.wind_rose(_stored(spark, source))
 
 
-def _stored(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).table(WEATHER_HOURLY)
+def _stored(spark: SparkSession, source: Source) -> DataFrame:
+    return Dataset.of(spark, source).table(WEATHER_HOURLY)

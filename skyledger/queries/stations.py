@@ -9,67 +9,76 @@ from skyledger.analytics import geography, stations
 from skyledger.feeds.places import ranked_candidates
 from skyledger.jobs.planning import plan_station_searches
 from skyledger.jobs.stations import geocode_stations, load_dumps, reject_fruitless_searches
+from skyledger.plans.stations import pending_searches
 from skyledger.queries.trial import DEFAULT_SETTINGS, trial_copy
-from skyledger.schemas import AREAS, CITY_CATALOG, PLACE_REPLIES, STATIONS, WEATHER_DAILY, WEATHER_HOURLY
+from skyledger.schemas import AREAS, CITY_CATALOG, PLACE_REPLIES, REJECTED_STATIONS, STATIONS, WEATHER_DAILY, WEATHER_HOURLY
 from skyledger.settings import RunSettings
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, Source
 
 
-def station_search_plan(spark: SparkSession, folder: str) -> DataFrame:
+def station_search_plan(spark: SparkSession, source: Source) -> DataFrame:
     """The place searches still to be made: names that are neither stored nor rejected."""
-    return plan_station_searches(*trial_copy(spark, folder))
+    return plan_station_searches(*trial_copy(spark, source))
 
 
-def place_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def place_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """The ranked candidates of every search reply, and which one each of the two rules would pick."""
-    return ranked_candidates(Dataset(spark, folder).bodies(PLACE_REPLIES))
+    return ranked_candidates(Dataset.of(spark, source).bodies(PLACE_REPLIES))
 
 
-def station_geocode(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def station_geocode(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The stations that the landed search replies add."""
-    return geocode_stations(*trial_copy(spark, folder), settings).rows
+    return geocode_stations(*trial_copy(spark, source), settings).rows
 
 
-def station_dump_load(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def station_dump_load(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The stations that the saved dumps of candidates add."""
-    return load_dumps(*trial_copy(spark, folder), settings).rows
+    return load_dumps(*trial_copy(spark, source), settings).rows
 
 
-def station_reject_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def station_reject_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger of names never to be requested again, after the newly failed searches were added."""
-    landed, warehouse = trial_copy(spark, folder)
-    ledger = warehouse.ledger("rejected_stations")
+    landed, warehouse = trial_copy(spark, source)
+    ledger = warehouse.ledger(REJECTED_STATIONS)
     ledger.lines.compact()
     added = reject_fruitless_searches(landed, warehouse)
     merged = ledger.names("keywords").join(added, "keywords", "left")
     return merged.select("keywords", F.col("reason").isNotNull().alias("is_new"), "reason")
 
 
-def station_geocode_progress(spark: SparkSession, folder: str) -> DataFrame:
+def station_geocode_progress(spark: SparkSession, source: Source) -> DataFrame:
     """Per city, how far geocoding has come and how many searches are still owed."""
-    data = Dataset(spark, folder)
-    rejected = data.names("rejected_stations", "keywords")
+    data = Dataset.of(spark, source)
+    rejected = data.names(REJECTED_STATIONS, "keywords")
     return stations.geocode_progress(data.entries("station_list"), data.table(STATIONS), rejected, data.bodies(PLACE_REPLIES))
 
 
-def station_area_audit(spark: SparkSession, folder: str) -> DataFrame:
+def station_endless_searches(spark: SparkSession, source: Source) -> DataFrame:
+    """The searches that are answered but never close, and so cost a request on every run."""
+    data = Dataset.of(spark, source)
+    rejected = data.names(REJECTED_STATIONS, "keywords")
+    pending = pending_searches(data.entries("station_list"), data.table(STATIONS), rejected)
+    return stations.endless_searches(pending, data.bodies(PLACE_REPLIES))
+
+
+def station_area_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each station's code and province name agree with the hierarchy."""
-    data = Dataset(spark, folder)
+    data = Dataset.of(spark, source)
     return geography.audit_station_areas(data.table(STATIONS), data.table(AREAS))
 
 
-def station_monthly_weather(spark: SparkSession, folder: str) -> DataFrame:
+def station_monthly_weather(spark: SparkSession, source: Source) -> DataFrame:
     """Each station's monthly counts of frost, heat and snow days, from its city's daily history."""
-    data = Dataset(spark, folder)
+    data = Dataset.of(spark, source)
     return stations.monthly_weather(data.table(STATIONS), data.table(AREAS), data.table(WEATHER_DAILY))
 
 
-def station_nearest_conditions(spark: SparkSession, folder: str) -> DataFrame:
+def station_nearest_conditions(spark: SparkSession, source: Source) -> DataFrame:
     """At each station, the latest temperature of the nearest observed city within 100 km."""
-    data = Dataset(spark, folder)
+    data = Dataset.of(spark, source)
     return stations.nearest_conditions(data.table(STATIONS), data.table(CITY_CATALOG), data.table(WEATHER_HOURLY))
 
 
-def station_site_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def station_site_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """The site of each station record, where records within 500 metres of each other share one."""
-    return stations.site_clusters(Dataset(spark, folder).table(STATIONS))
+    return stations.site_clusters(Dataset.of(spark, source).table(STATIONS))

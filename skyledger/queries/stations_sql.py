@@ -91,6 +91,16 @@ STATION_GEOCODE_PROGRESS = f"""
         FROM {_WANTED})
     GROUP BY city_name"""
 
+STATION_ENDLESS_SEARCHES = rf"""
+    WITH picks AS (
+        SELECT keywords, reply_id, coalesce(pick ->> 'location', '') AS place,
+            replace(pick ->> 'name', regexp_extract(pick ->> 'name', '\(.+?\)'), '') AS found_name
+        FROM {_pending("stations")} pending JOIN {DECIDING_REPLIES} replies USING (keywords) WHERE pick IS NOT NULL)
+    SELECT keywords, reply_id, CASE WHEN found_name IS NULL THEN 'no_name'
+        WHEN NOT regexp_full_match(place, '-?[\d.]+,-?[\d.]+') THEN 'bad_location'
+        WHEN found_name <> keywords THEN 'other_name' END AS cause, found_name
+    FROM picks WHERE cause IS NOT NULL"""
+
 STATION_AREA_AUDIT = f"""
     WITH provinces AS {first_rows(f"(FROM ({AREA_ANCESTORS}) WHERE ancestor_level = 1)", "code", "distance")}
     SELECT coded.id, station_name, code, known.name AS area_name, ancestor_name AS province,

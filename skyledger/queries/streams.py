@@ -19,70 +19,70 @@ from skyledger.schemas import (
 )
 from skyledger.session import scratch_folder
 from skyledger.settings import RunSettings
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, Source
 from skyledger.streaming import loads, monitors
 from skyledger.streaming.inbox import Inbox, replay
 
 
-def stream_daily_fill(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def stream_daily_fill(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The days appended to the daily history as the monthly pages land."""
-    landed, warehouse = trial_copy(spark, folder)
+    landed, warehouse = trial_copy(spark, source)
     _replay(landed, WEB_PAGES, lambda inbox: loads.fill_daily(inbox, warehouse, settings))
     return warehouse.table(WEATHER_DAILY).appended().select(*WEATHER_DAILY.data_columns)
 
 
-def stream_archive_load(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def stream_archive_load(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The observations appended to the hourly table as the archive files land."""
-    landed, warehouse = trial_copy(spark, folder)
+    landed, warehouse = trial_copy(spark, source)
     _replay(landed, ARCHIVE_FILES, lambda inbox: loads.load_archive_files(inbox, warehouse, settings))
     return warehouse.table(WEATHER_HOURLY).appended().select(*WEATHER_HOURLY.data_columns)
 
 
-def stream_current_ingest(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def stream_current_ingest(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The observations appended to the hourly table as the polls land, late ones included."""
-    landed, warehouse = trial_copy(spark, folder)
+    landed, warehouse = trial_copy(spark, source)
     _replay(landed, CURRENT_REPLIES, lambda inbox: loads.ingest_polls(inbox, landed, warehouse, settings))
     return warehouse.table(WEATHER_HOURLY).appended().select(*WEATHER_HOURLY.data_columns)
 
 
-def stream_current_bounded_state(spark: SparkSession, folder: str) -> DataFrame:
+def stream_current_bounded_state(spark: SparkSession, source: Source) -> DataFrame:
     """Each location's polled observations once, from a stream that remembers only the last day."""
-    landed, warehouse = trial_copy(spark, folder)
+    landed, warehouse = trial_copy(spark, source)
     _replay(landed, CURRENT_REPLIES, lambda inbox: loads.deduplicate_recent_polls(inbox, warehouse))
     return warehouse.table(loads.RECENT_POLLS).read()
 
 
-def stream_archive_coverage(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def stream_archive_coverage(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The observations downloaded per city and month, refetches counting once."""
-    landed, warehouse = trial_copy(spark, folder)
+    landed, warehouse = trial_copy(spark, source)
     _replay(landed, ARCHIVE_FILES, lambda inbox: monitors.track_archive_coverage(inbox, warehouse, settings))
     return warehouse.table(monitors.ARCHIVE_COVERAGE).read()
 
 
-def stream_station_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_station_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """The outcome of each station search, which tells the fetcher the names to retry."""
-    landed, warehouse = trial_copy(spark, folder)
+    landed, warehouse = trial_copy(spark, source)
     _replay(landed, PLACE_REPLIES, lambda inbox: monitors.track_search_outcomes(inbox, warehouse))
     return warehouse.table(monitors.SEARCH_OUTCOMES).read()
 
 
-def stream_latest_conditions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_conditions(spark: SparkSession, source: Source) -> DataFrame:
     """Each area's newest observation."""
-    landed, warehouse = trial_copy(spark, folder)
+    landed, warehouse = trial_copy(spark, source)
     _replay(landed, WEATHER_HOURLY, lambda inbox: monitors.track_latest_conditions(inbox, warehouse))
     return warehouse.table(monitors.LATEST_CONDITIONS).read()
 
 
-def stream_poll_health(spark: SparkSession, folder: str) -> DataFrame:
+def stream_poll_health(spark: SparkSession, source: Source) -> DataFrame:
     """The poller's replies, failures and locations reached, hour by hour."""
-    landed, warehouse = trial_copy(spark, folder)
+    landed, warehouse = trial_copy(spark, source)
     _replay(landed, CURRENT_REPLIES, lambda inbox: monitors.track_poll_health(inbox, warehouse))
     return warehouse.table(monitors.POLL_HEALTH).read()
 
 
-def stream_failure_bursts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_failure_bursts(spark: SparkSession, source: Source) -> DataFrame:
     """Each location's bursts of three or more failed polls, such as an exhausted quota causes."""
-    landed, warehouse = trial_copy(spark, folder)
+    landed, warehouse = trial_copy(spark, source)
     _replay(landed, CURRENT_REPLIES, lambda inbox: monitors.track_failures(inbox, warehouse))
     return monitors.failure_bursts(warehouse.table(monitors.FAILURE_SLOTS).read())
 

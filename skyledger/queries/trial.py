@@ -8,14 +8,14 @@ from pyspark.sql import SparkSession
 
 from skyledger.session import scratch_folder
 from skyledger.settings import RunSettings
-from skyledger.sources.dataset import Dataset
+from skyledger.sources.dataset import Dataset, Source
 from skyledger.sources.warehouse import Warehouse
 
 # Queries that depend on the date take other settings as their third argument.
 DEFAULT_SETTINGS = RunSettings(today=date(2013, 3, 15))
 
 
-def trial_copy(spark: SparkSession, folder: str) -> tuple[Dataset, Warehouse]:
+def trial_copy(spark: SparkSession, source: Source) -> tuple[Dataset, Warehouse]:
     """The folder's landed data, and a fresh warehouse that starts as a copy of its tables and ledgers."""
-    landed = Dataset(spark, folder)
+    landed = Dataset.of(spark, source)
     return landed, Warehouse(spark, scratch_folder(spark, "warehouse"), origin=landed)

@@ -66,10 +66,22 @@ RESPONSE_QUARANTINE = f"""
             THEN 'no_observations' END AS reason, body
     FROM {with_document("responses")} WHERE reason IS NOT NULL"""
 
+UNANSWERED_REQUESTS = f"""
+    WITH responses AS (
+        SELECT 'web_pages' AS feed, page_id AS response_id, kind, area_name AS subject, month_start, fetched_at
+        FROM web_pages
+        UNION ALL SELECT 'archive_files', file_id, 'archive', city, month_start, fetched_at FROM archive_files
+        UNION ALL SELECT 'place_replies', reply_id, 'place', keywords, NULL, fetched_at FROM place_replies)
+    SELECT kind, subject, month_start, count(*) AS attempts, max(fetched_at) AS last_attempt,
+        first(reason ORDER BY fetched_at DESC NULLS LAST, response_id DESC) AS last_reason
+    FROM responses LEFT JOIN ({RESPONSE_QUARANTINE}) failed USING (feed, response_id)
+    GROUP BY ALL HAVING count(reason) = count(*)"""
+
+_STATION_VALUES = "pname, city_name, adname, address, adcode, longitude, latitude, remark"
 SURPLUS_STORED_ROWS = f"""
     {_surplus("areas", "code", "name, level, pcode")}
     UNION ALL {_surplus("weather_daily", "area_name, wdate", "max_temp, min_temp, weather, wind")}
-    UNION ALL {_surplus("stations", "station_name", "pname, city_name, adname, address, adcode, longitude, latitude, remark")}"""
+    UNION ALL {_surplus("stations", "station_name", _STATION_VALUES)}"""
 
 SCHEMA_VIOLATIONS = f"""
     {_overlong("areas", code=12, name=15, pcode=12)}

@@ -10,6 +10,10 @@ CURRENT_SOURCE = "1"
 PROVINCE_LEVEL = 1
 CITY_LEVEL = 2
 
+# The two ledgers: areas whose full backfill is done, and station names that were searched for in vain.
+FINISHED_AREAS = "finished_areas"
+REJECTED_STATIONS = "rejected_stations"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -165,7 +169,7 @@ QUARANTINE = TableSpec(
         "reason": "string",
         "detail": "string",
     },
-    key=("job", "feed", "record_id", "position", "reason"),
+    key=("feed", "record_id", "position", "reason"),
 )
 
 # Landed data: responses as fetched, whole files, and the lists that steer the jobs.

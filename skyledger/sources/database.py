@@ -74,5 +74,6 @@ def in_process_options(spec: TableSpec) -> dict[str, str]:
     filled = (name for name in spec.required if spec.columns[name] == "string")
     return {
         "url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true",
+        "numPartitions": "2",
         "createTableColumnTypes": ", ".join(f"{name} VARCHAR(32672)" for name in filled),
     }

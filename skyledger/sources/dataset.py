@@ -25,6 +25,10 @@ class Dataset:
     root: str
     swapped: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source) -> Dataset:
+        return source if isinstance(source, Dataset) else cls(spark, str(source))
+
     def path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.name}.parquet"
 
@@ -61,7 +65,7 @@ class Dataset:
         return replace(self, swapped={**self.swapped, spec.name: rows})
 
     def with_list(self, list_name: str, entries: DataFrame) -> Dataset:
-        """Swap one list for ``entries``, which have ``entry_id``, ``name`` and ``detail``."""
+        """Swap one list for ``entries``, which have a ``name``, and ``entry_id`` and ``detail`` where they matter."""
         lists = [entries.withColumn("list_name", F.lit(list_name))]
         if self.has(NAME_LISTS):
             lists.append(self.table(NAME_LISTS).where(F.col("list_name") != list_name))
@@ -69,3 +73,7 @@ class Dataset:
 
     def _list(self, list_name: str) -> DataFrame:
         return self.table(NAME_LISTS).where(F.col("list_name") == list_name)
+
+
+# A dataset, or just its folder.
+Source = str | Dataset

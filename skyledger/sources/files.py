@@ -51,7 +51,7 @@ def read_archive_folders(spark: SparkSession, root: str) -> DataFrame:
 def read_saved_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read whole UTF-8 files, such as area trees or station dumps, in the shape of ``saved_files``."""
     return spark.read.text(path, wholetext=True).select(
-        _file_id().alias("file_id"), F.lit(kind).alias("kind"), F.ltrim("value", F.lit("﻿")).alias("body")
+        _file_id().alias("file_id"), F.lit(kind).alias("kind"), F.ltrim("value", F.lit("\ufeff")).alias("body")
     )
 
 
@@ -99,7 +99,7 @@ def write_quoted_csv(rows: DataFrame, path: str) -> DataFrame:
     line = F.concat_ws(",", *(F.coalesce(_field(F.col(name), kind), F.lit('""')) for name, kind in rows.dtypes))
     headed = F.concat(F.when(_row_in_partition() == 0, header + "\n").otherwise(""), line)
     rows.select(headed).write.option("maxRecordsPerFile", 0).text(path)
-    return rows.sparkSession.read.text(path).toDF("line").where(F.col("line") != header)
+    return rows.sparkSession.read.text(path, lineSep="\n").toDF("line").where(F.col("line") != header)
 
 
 def write_json_object(pairs: DataFrame, path: str) -> DataFrame:

@@ -75,11 +75,9 @@ class Table:
             rows = rows.withColumn(self.spec.id_column, F.monotonically_increasing_id() + (self._last_id() + 1))
         return self._write(rows, ADDS_ROWS, once)
 
-    def insert_absent(
-        self, rows: DataFrame, months: Collection[date] | None = None, order: Sequence[str] = ()
-    ) -> Written:
-        """Append those of ``rows``, one per key and all within ``months``, whose key is not stored."""
-        return self.append(absent_from(rows, self.read(months), self.spec.key), order)
+    def insert_absent(self, rows: DataFrame) -> Written:
+        """Append those of ``rows``, which are one per key, whose key is not stored."""
+        return self.append(absent_from(rows, self.read(), self.spec.key))
 
     def replace(self, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
@@ -111,9 +109,11 @@ class Table:
         return rows.withColumns({"year": F.year(time), "month": F.month(time)}) if time else rows
 
     def _arranged(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-        """Partition rows into files of a good size: small months are not scattered, large ones are split."""
+        """Partition rows for writing, so that small months are not scattered and large ones are split."""
         rows = self._with_folders(rows)
-        return rows.orderBy(*order) if order else rows.hint("rebalance", *self._folders)
+        if order:
+            return rows.orderBy(*order)
+        return rows.hint("rebalance", *self._folders) if self._folders else rows
 
     def _write(self, rows: DataFrame, effect: str, once: str = "") -> Written:
         number = 1 + max((int(found[1]) for found in self._find("write=*", r"write=(\d+)")), default=0)

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.schemas import NAME_LISTS, TableSpec
+from skyledger.operators.frames import union_all
+from skyledger.schemas import FINISHED_AREAS, NAME_LISTS, QUARANTINE, REJECTED_STATIONS, STORED_TABLES, TableSpec
+from skyledger.sources import filesystem
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.ledger import Ledger
 from skyledger.sources.table import Table, Written
@@ -29,10 +31,26 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{spec.name}", spec, start)
 
     def ledger(self, name: str) -> Ledger:
-        """The ledger ``finished_areas`` or ``rejected_stations``."""
         start = self.origin.names(name) if self.origin and self.origin.has(NAME_LISTS) else None
         return Ledger(self.spark, f"{self.root}/ledgers/{name}", start)
 
+    def quarantine(self, job: str) -> Table:
+        """A job's share of the quarantine. Each has its own, so different jobs can run at the same time."""
+        return Table(self.spark, f"{self.root}/{QUARANTINE.name}/{job}", QUARANTINE)
+
+    def quarantined(self) -> DataFrame:
+        """The input that any job has rejected, with the job and the reason."""
+        jobs = [path.rpartition("/")[2] for path in filesystem.find(self.spark, self.root, f"{QUARANTINE.name}/*")]
+        return union_all(self.quarantine(job).read() for job in jobs or ["none"])
+
+    def over(self, landed: Dataset) -> Dataset:
+        """The landed data together with this warehouse's tables and ledgers as they stand, for queries."""
+        for spec in STORED_TABLES:
+            landed = landed.with_table(spec, self.table(spec).read())
+        for name in (FINISHED_AREAS, REJECTED_STATIONS):
+            landed = landed.with_list(name, self.ledger(name).names())
+        return landed
+
     def publish(self, name: str, rows: DataFrame) -> Written:
         """Write a new edition of a request table or report."""
         return Table(self.spark, f"{self.root}/{name}", TableSpec(name, dict(rows.dtypes))).replace(rows)

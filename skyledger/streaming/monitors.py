@@ -19,8 +19,7 @@ from skyledger.feeds.archive import observation_times
 from skyledger.feeds.current import with_reply
 from skyledger.feeds.places import search_outcomes, with_candidates
 from skyledger.functions.times import month_of, slot_start
-from skyledger.jobs.loading import months_in
-from skyledger.operators.coverage import day_bit
+from skyledger.operators.coverage import day_bit, months_in
 from skyledger.operators.frames import spread
 from skyledger.operators.lookup import Lookup
 from skyledger.schemas import ARCHIVE_FILES, CURRENT_REPLIES, PLACE_REPLIES, WEATHER_HOURLY, TableSpec
