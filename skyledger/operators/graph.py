@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.lookup import Lookup, fits_broadcast, row_bytes
-from skyledger.session import checkpoint_and_measure
+from skyledger.session import checkpoint_and_measure, checkpoint_as_table
 
 
 def ancestor_chains(nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -18,14 +18,14 @@ def ancestor_chains(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     chains = nodes.select(key, F.array(key).alias("chain"), F.col(parent).alias("next"))
     longer = F.array_union("chain", F.coalesce("further", F.array()))
     beyond = F.when(~F.array_contains(longer, F.col("beyond")), F.col("beyond"))
+    size = F.sum(row_bytes(chains))
     while True:
-        chains, measured = checkpoint_and_measure(chains, unfinished=F.count("next"), size=F.sum(row_bytes(chains)))
+        chains, measured = checkpoint_and_measure(chains, checkpoint_as_table, unfinished=F.count("next"), size=size)
         if not measured["unfinished"]:
             return chains.drop("next")
         small = fits_broadcast(nodes.sparkSession, measured["size"])
         onward = Lookup(chains.toDF("next", "further", "beyond"), ("next",), small)
-        extended = onward.join(chains.where(F.col("next").isNotNull()), key, "left").select(key, longer, beyond)
-        chains = chains.where(F.col("next").isNull()).union(extended)
+        chains = onward.join(chains, key, "left").select(key, longer.alias("chain"), beyond.alias("next"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where(F.col("leader") != F.col("other"))
             .select(F.least("leader", "other").alias("a"), F.greatest("leader", "other").alias("b"))
         )
-        edges, measured = checkpoint_and_measure(contracted.distinct(), remaining=F.count("*"))
+        edges, measured = checkpoint_and_measure(contracted.distinct(), checkpoint_as_table, remaining=F.count("*"))
     for merged in reversed(merges):
         joined = merged.join(labels.toDF("leader", "component"), "leader", "left")
         labels = joined.select("node", F.coalesce("component", "leader").alias("component"))

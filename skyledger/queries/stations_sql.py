@@ -128,7 +128,7 @@ STATION_NEAREST_CONDITIONS = f"""
             (FROM city_catalog JOIN latest ON area = location_name_zh WHERE {_ON_EARTH}) b
         WHERE distance_km <= 100)
     SELECT station_name, location_id, distance_km, obs_time, temperature
-    FROM counted LEFT JOIN {first_rows("in_range", "station_name", "distance_km, location_id")} nearest
+    FROM counted LEFT JOIN {first_rows("in_range", "station_name", "round(distance_km, 9), location_id")} nearest
         USING (station_name)"""
 
 STATION_SITE_CLUSTERS = f"""

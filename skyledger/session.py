@@ -60,10 +60,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for loops that join their own results.
+
+    A checkpoint keeps the size estimate of its plan. Every join multiplies those estimates, and after a
+    dozen passes planning is spent on numbers with millions of digits. A table has its real size.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint_and_measure(
+    rows: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate the aggregates over them in the same pass."""
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    saved = save(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return saved, observation.get
 
 

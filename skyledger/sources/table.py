@@ -100,6 +100,10 @@ class Table:
         """Rewrite the table into one folder, after which no folder with a lower number is read again."""
         return self.replace(self.read())
 
+    def live_folders(self) -> list[str]:
+        """The folders that reads use, oldest first. Any other is superseded, or was never finished."""
+        return [f"{self.path}/write={number}" for number in self._live_writes()]
+
     @property
     def _folders(self) -> tuple[str, ...]:
         return ("year", "month") if self.spec.time_column else ()

@@ -54,3 +54,10 @@ class Warehouse:
     def publish(self, name: str, rows: DataFrame) -> Written:
         """Write a new edition of a request table or report."""
         return Table(self.spark, f"{self.root}/{name}", TableSpec(name, dict(rows.dtypes))).replace(rows)
+
+    def published(self, name: str) -> DataFrame:
+        """The newest edition of a request table or report."""
+        folders = Table(self.spark, f"{self.root}/{name}", TableSpec(name, {})).live_folders()
+        if not folders:
+            raise FileNotFoundError(f"{name} has not been published in {self.root}")
+        return self.spark.read.parquet(filesystem.literal(folders[-1]))

@@ -1,4 +1,4 @@
-"""Helpers for building small inputs and for comparing results."""
+"""Helpers for comparing results."""
 
 from __future__ import annotations
 
@@ -8,6 +8,18 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """The result has exactly these rows, in any order."""
+    mismatch = rows_mismatch(map(tuple, result.collect()), expected)
+    assert mismatch is None, mismatch
+
+
+def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
+    mismatch = sql_mismatch(result.toArrow(), sql, folder)
+    assert mismatch is None, mismatch
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
@@ -22,9 +34,8 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
 def sql_mismatch(result: pa.Table, sql: str, folder: str | Path) -> str | None:
     """How a result differs from that of the SQL in columns, types or rows, or None if it does not."""
     expected = run_sql(sql, folder)
-    got_columns, expected_columns = ([(field.name, field.type) for field in table.schema] for table in (result, expected))
-    if got_columns != expected_columns:
-        return f"columns {got_columns}, expected {expected_columns}"
+    if _columns(result) != _columns(expected):
+        return f"columns {_columns(result)}, expected {_columns(expected)}"
     return rows_mismatch(_tuples(result), _tuples(expected))
 
 
@@ -32,11 +43,15 @@ def rows_mismatch(got: Iterable[tuple], expected: Iterable[tuple]) -> str | None
     """The first difference between two bags of rows; floats may differ by rounding."""
     got, expected = sorted(got, key=_sort_key), sorted(expected, key=_sort_key)
     for got_row, expected_row in zip(got, expected, strict=False):
-        if got_row != expected_row and not all(map(_same, got_row, expected_row)):
+        if got_row != expected_row and not all(_same(*pair) for pair in zip(got_row, expected_row, strict=True)):
             return f"{got_row}, expected {expected_row} ({len(got)} rows, expected {len(expected)})"
     return None if len(got) == len(expected) else f"{len(got)} rows, expected {len(expected)}"
 
 
+def _columns(table: pa.Table) -> list[tuple]:
+    return [(field.name, field.type) for field in table.schema]
+
+
 def _tuples(table: pa.Table) -> Iterable[tuple]:
     return zip(*(column.to_pylist() for column in table.columns), strict=True)
 
