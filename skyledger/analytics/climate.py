@@ -36,8 +36,8 @@ def monthly_climate(daily: DataFrame) -> DataFrame:
             F.count_if(F.col("snow") == 1).cast("int").alias("snow_days"),
         )
     )
-    year_before = Window.partitionBy("area_name", F.month("month_start")).orderBy(F.year("month_start")).rangeBetween(-1, -1)
-    return months.withColumn("mean_max_last_year", F.max("mean_max").over(year_before))
+    by_year = Window.partitionBy("area_name", F.month("month_start")).orderBy(F.year("month_start"))
+    return months.withColumn("mean_max_last_year", F.max("mean_max").over(by_year.rangeBetween(-1, -1)))
 
 
 def province_rollup(daily: DataFrame, areas: DataFrame) -> DataFrame:
@@ -58,9 +58,10 @@ def province_rollup(daily: DataFrame, areas: DataFrame) -> DataFrame:
     )
     coded = area_months.join(city_codes(daily, "area_name", areas).join(provinces, "code"), "area_name")
     levels = [["month_start", "code"], ["month_start", "pcode"], ["month_start"]]
+    scope = F.when(F.grouping("code") == 0, "city").when(F.grouping("pcode") == 0, "province").otherwise("all")
     totals = coded.groupingSets(levels, "month_start", "pcode", "code").agg(
-        F.when(F.grouping("code") == 0, "city").when(F.grouping("pcode") == 0, "province").otherwise("all").alias("scope"),
-        F.count_distinct(F.concat("code")).alias("cities"),
+        scope.alias("scope"),
+        F.count_distinct("code").alias("cities"),
         F.sum("days").alias("area_days"),
         F.try_divide(F.sum("max_sum"), F.sum("max_count")).alias("mean_max"),
         F.try_divide(F.sum("min_sum"), F.sum("min_count")).alias("mean_min"),
@@ -110,4 +111,5 @@ def record_days(daily: DataFrame, places: int = 5) -> DataFrame:
     )
     mildness = F.col("temperature").cast("bigint") * F.when(F.col("kind") == "hottest", -1).otherwise(1)
     place = F.row_number().over(Window.partitionBy("area_name", "kind").orderBy(mildness, "wdate"))
-    return extremes.select("area_name", "kind", place.alias("place"), "wdate", "temperature").where(F.col("place") <= places)
+    ranked = extremes.select("area_name", "kind", place.alias("place"), "wdate", "temperature")
+    return ranked.where(F.col("place") <= places)

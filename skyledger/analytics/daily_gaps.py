@@ -54,7 +54,11 @@ def gap_runs(coverage: DataFrame, first: date, last: date) -> DataFrame:
     runs = (
         with_day_runs(missing_days(coverage), "area_name", "wdate")
         .groupBy("area_name", "run")
-        .agg(F.min("wdate").alias("first_day"), F.max("wdate").alias("last_day"), F.count("*").cast("int").alias("days"))
+        .agg(
+            F.min("wdate").alias("first_day"),
+            F.max("wdate").alias("last_day"),
+            F.count("*").cast("int").alias("days"),
+        )
     )
     leading, trailing = F.col("first_day") == first, F.col("last_day") == last
     kind = F.when(leading & trailing, "all").when(leading, "leading").when(trailing, "trailing").otherwise("inner")
@@ -62,9 +66,9 @@ def gap_runs(coverage: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def fill_report(gaps: DataFrame, pages: DataFrame, supplied: DataFrame) -> DataFrame:
-    """Per month with gaps: days ``wanted``, answered ``pages``, days ``filled`` by ``supplied`` rows, and ``missed``."""
+    """Per month with gaps: its answered pages, and the days wanted, filled by ``supplied`` rows, and missed."""
     answers = pages.where((F.col("kind") == "daily") & answered()).groupBy(_AREA_MONTH).agg(F.count("*").alias("pages"))
-    supply = days_by_month(supplied, "area_name", "wdate").select(*_AREA_MONTH, F.col("stored_set").alias("supplied_set"))
+    supply = days_by_month(supplied, "area_name", "wdate").selectExpr(*_AREA_MONTH, "stored_set as supplied_set")
     wanted = F.bit_count("missing_set")
     filled = F.bit_count(F.col("missing_set").bitwiseAND(F.zeroifnull("supplied_set")))
     return (

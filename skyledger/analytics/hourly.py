@@ -154,8 +154,8 @@ def feed_agreement(hourly: DataFrame, tolerance: timedelta = timedelta(minutes=9
 def wind_rose(hourly: DataFrame) -> DataFrame:
     """How often and how strongly the wind blows in each area from eight directions, or is calm."""
     speed, direction = F.col("wind_speed"), F.col("wind_dir")
-    point = (F.rint(direction / (360 / len(COMPASS))) % len(COMPASS)).cast("int")
-    sector = F.when(speed == 0, "CALM").when((speed > 0) & direction.between(0, 360), F.get(F.lit(list(COMPASS)), point))
+    point = F.get(F.lit(list(COMPASS)), (F.rint(direction / (360 / len(COMPASS))) % len(COMPASS)).cast("int"))
+    sector = F.when(speed == 0, "CALM").when((speed > 0) & direction.between(0, 360), point)
     sectors = (
         unique_observations(hourly, "wind_speed", "wind_dir")
         .withColumn("sector", sector)

@@ -24,7 +24,8 @@ def temperature_quantiles(hourly: DataFrame) -> DataFrame:
             F.percentile_approx("temperature", list(QUANTILES.values()), RANK_ACCURACY).alias("quantiles"),
         )
     )
-    return months.withColumns({name: F.get("quantiles", index) for index, name in enumerate(QUANTILES)}).drop("quantiles")
+    named = {name: F.get("quantiles", index) for index, name in enumerate(QUANTILES)}
+    return months.withColumns(named).drop("quantiles")
 
 
 def monthly_distincts(hourly: DataFrame) -> DataFrame:

@@ -25,10 +25,11 @@ CITY_PREFIX_LENGTH, CITY_PADDING = 4, "00000000"
 def geocode_progress(entries: DataFrame, stations: DataFrame, rejected: DataFrame, replies: DataFrame) -> DataFrame:
     """Per city of the work list, how many of its searches have reached each stage."""
     stored, given_up, answered, failed, unrequested = map(F.lit, range(len(SEARCH_STAGES)))
+    by_reply = F.when(F.col("failure").isNull(), answered).otherwise(failed)
     reached = (
         stations.select(F.col("station_name").alias("keywords"), stored.alias("stage"))
         .union(rejected.select("keywords", given_up))
-        .union(with_candidates(replies).select("keywords", F.when(F.col("failure").isNull(), answered).otherwise(failed)))
+        .union(with_candidates(replies).select("keywords", by_reply))
         .groupBy("keywords")
         .agg(F.min("stage").alias("stage"))
     )
@@ -46,9 +47,8 @@ def endless_searches(pending: DataFrame, replies: DataFrame) -> DataFrame:
     """
     picks = geocoded_records(search_outcomes(with_candidates(replies)).join(pending, "keywords"), "keywords")
     cause = F.coalesce("reason", F.when(F.col("station_name") != F.col("keywords"), "other_name"))
-    return picks.select(
-        "keywords", F.col("record_id").alias("reply_id"), cause.alias("cause"), F.col("station_name").alias("found_name")
-    ).where(F.col("cause").isNotNull())
+    endless = picks.withColumn("cause", cause).where(F.col("cause").isNotNull())
+    return endless.selectExpr("keywords", "record_id as reply_id", "cause", "station_name as found_name")
 
 
 def monthly_weather(stations: DataFrame, areas: DataFrame, daily: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def monthly_weather(stations: DataFrame, areas: DataFrame, daily: DataFrame) ->
     def distinct_days(condition: Column) -> Column:
         return F.bit_count(F.bit_or(F.when(condition, day_bit(F.col("wdate"))).otherwise(0)))
 
-    days = unique_days(daily.withColumn("snow", F.col("weather").contains(SNOW).cast("int")), "min_temp", "max_temp", "snow")
+    marked = daily.withColumn("snow", F.col("weather").contains(SNOW).cast("int"))
+    days = unique_days(marked, "min_temp", "max_temp", "snow")
     codes = Lookup.of(city_codes(daily, "area_name", areas), "area_name")
     months = (
         codes.join(days, "wdate")
@@ -103,4 +104,5 @@ def site_clusters(stations: DataFrame, radius_km: float = 0.5) -> DataFrame:
 
 def _points(rows: DataFrame, identity: Column) -> DataFrame:
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    return rows.where(on_earth(latitude, longitude)).select(identity.alias("id"), to_point(latitude, longitude).alias("point"))
+    placed = rows.where(on_earth(latitude, longitude))
+    return placed.select(identity.alias("id"), to_point(latitude, longitude).alias("point"))

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas, settings
 from skyledger.feeds.hourly_csv import data_lines
-from skyledger.jobs import areas, daily, hourly, planning, raw
+from skyledger.jobs import areas, hourly, planning, raw
 from skyledger.jobs.refresh import LOADS, refresh
+from skyledger.jobs.sync import sync_table
 from skyledger.operators.frames import union_all
 from skyledger.plans.daily import MODES
 from skyledger.queries.catalog import QUERIES
@@ -98,18 +99,10 @@ JOBS: dict[str, tuple[str, Callable[[Run], object]]] = {
         "fill in the city codes that hourly rows lack",
         lambda run: hourly.backfill_codes(run.warehouse),
     ),
-    "sync-database": (
-        "insert the missing days into the database given by spark.skyledger.jdbc.*",
-        lambda run: daily.sync_to_database(
-            run.warehouse.table(schemas.WEATHER_DAILY).read(), Database.from_session(run.landed.spark)
-        ),
-    ),
-    "compact": (
-        "rewrite each stored table into one folder",
-        lambda run: [run.warehouse.table(spec).compact() for spec in schemas.STORED_TABLES],
-    ),
 }
 
+TABLES = {spec.name: spec for spec in schemas.STORED_TABLES}
+
 STREAMS = {
     "daily-pages": lambda inbox, run: loads.fill_daily(inbox, run.warehouse, run.settings),
     "archive-files": lambda inbox, run: loads.load_archive_files(inbox, run.warehouse, run.settings),
@@ -145,6 +138,17 @@ def _refresh(run: Run) -> None:
         print(f"{load.job}: {load.target} has {load.rows_after} rows, {load.appended} of them new")
 
 
+def _sync(run: Run) -> None:
+    spec = TABLES[run.args.table]
+    synced = sync_table(spec, run.warehouse.table(spec).read(), Database.from_session(run.landed.spark))
+    print(f"{spec.name}: {synced.count} rows inserted")
+
+
+def _compact(run: Run) -> None:
+    table = run.warehouse.table(TABLES[run.args.table])
+    print(f"{table.compact().count} rows are now in {table.live_folders()[0]}; the folders before it can go")
+
+
 def _stream(run: Run) -> None:
     progress = f"{run.warehouse.root}/progress/{run.args.name}"
     inbox = Inbox(run.landed.spark, run.args.inbox, progress, run.args.interval, run.args.files_per_batch)
@@ -197,6 +201,10 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("export-csv", "export-slugs"):
         jobs[name].add_argument("--output", required=True, help="a folder that does not exist yet")
 
+    sync = add("sync-database", "insert a table's missing rows into the database in spark.skyledger.jdbc.*", _sync)
+    sync.add_argument("table", choices=TABLES)
+    add("compact", "rewrite a table into one folder", _compact).add_argument("table", choices=TABLES)
+
     stream = add("stream", "process files as they land", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files land")

@@ -5,6 +5,8 @@ Every function reduces its input to distinct names first, so a fact table can be
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,22 +52,25 @@ def city_codes(rows: DataFrame, column: str, areas: DataFrame) -> DataFrame:
     )
 
 
-def first_containing_area(rows: DataFrame, column: str, areas: DataFrame) -> DataFrame:
-    """Per name, the first stored area of any level whose name contains it; names without one drop out.
+def first_containing_area(rows: DataFrame, column: str, areas: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Per name, the first area of any level whose name contains it; names without one drop out.
 
-    Children are stored before their parent, so a county beats the city that it is named after.
+    Areas are taken by ``order``, then as stored. Children are stored before their parent, so a county
+    beats the city that it is named after, unless ``order`` is ``["level"]``.
     """
-    namesakes_collapsed = keep_first(areas, ["name"], ["id"], ["id", "code", "level"])
+    namesakes_collapsed = keep_first(areas, ["name"], [*order, "id"], ["id", "code", "level"])
     matches = _containing_areas(rows, column, namesakes_collapsed)
-    return keep_first(matches, [column], ["id"], ["id", "code", "matched_name", "level"])
+    return keep_first(matches, [column], [*order, "id"], ["code", "matched_name", "level"])
 
 
-def other_containing_areas(rows: DataFrame, column: str, areas: DataFrame) -> DataFrame:
+def other_containing_areas(rows: DataFrame, column: str, areas: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Every area that a name could mean besides the first, next to the one that wins."""
-    matches = checkpoint(_containing_areas(rows, column, areas).select(column, "id", "code", "matched_name"))
-    winners = Lookup.of(keep_first(matches, [column], ["id"]).toDF(column, "winner_id", "winner_code", "winner_name"), column)
-    paired = winners.join(matches.toDF(column, "other_id", "other_code", "other_name"), "other_id")
-    return paired.where(F.col("other_id") != F.col("winner_id")).drop("winner_id")
+    described = ["id", "code", "matched_name"]
+    matches = checkpoint(_containing_areas(rows, column, areas))
+    first = keep_first(matches, [column], [*order, "id"], described)
+    winners = Lookup.of(first.toDF(column, "winner_id", "winner_code", "winner_name"), column)
+    others = matches.select(column, *described).toDF(column, "other_id", "other_code", "other_name")
+    return winners.join(others, "other_id").where(F.col("other_id") != F.col("winner_id")).drop("winner_id")
 
 
 def _cities(areas: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from skyledger.feeds.city_codes import match_cities
 from skyledger.feeds.current import current_records
 from skyledger.feeds.records import LANDING_ORDER
 from skyledger.functions.times import month_of
-from skyledger.jobs.loading import Batch, LoadResult, load_records, sort_and_store
+from skyledger.jobs.loading import LoadResult, admit, load_records
 from skyledger.operators.coverage import months_in
 from skyledger.operators.keys import keep_first
 from skyledger.operators.lookup import Lookup
@@ -60,23 +60,15 @@ def append_archive_to_csv(
         held = held.union(hourly_csv.listed_areas(earlier_lines))
     files = Lookup.of(held.toDF("city").distinct(), "city").join(landed.bodies(ARCHIVE_FILES), "file_id", "left_anti")
     records = archive_records(files, warehouse.table(AREAS).read(), settings.time_zone)
-
-    def append(batch: Batch) -> Written:
-        return csv.append(keep_first(batch.rows.select(*LANDING_ORDER, *HOURLY_FIELDS), HOURLY_CSV.key, LANDING_ORDER))
-
-    written, quarantined = sort_and_store("archive_append_csv", records, HOURLY_CSV, append, warehouse, settings)
-    return LoadResult(written.count, quarantined, written.rows)
+    batch = admit("archive_append_csv", records, HOURLY_CSV, warehouse, settings)
+    written = csv.append(keep_first(batch.rows.select(*LANDING_ORDER, *HOURLY_FIELDS), HOURLY_CSV.key, LANDING_ORDER))
+    return LoadResult(written.count, batch.quarantined, written.rows)
 
 
 def export_quoted_csv(lines: DataFrame, path: str, warehouse: Warehouse, settings: RunSettings) -> DataFrame:
     """Rewrite the unquoted CSV for a bulk import into the new folder ``path``; return its lines."""
-
-    def write(batch: Batch) -> DataFrame:
-        return write_quoted_csv(batch.rows.select(*HOURLY_FIELDS), path)
-
-    records = hourly_csv.export_records(lines)
-    exported, _ = sort_and_store("hourly_csv_quoted_export", records, HOURLY_CSV, write, warehouse, settings)
-    return exported
+    batch = admit("hourly_csv_quoted_export", hourly_csv.export_records(lines), HOURLY_CSV, warehouse, settings)
+    return write_quoted_csv(batch.rows.select(*HOURLY_FIELDS), path)
 
 
 def deduplicate(warehouse: Warehouse) -> Written:

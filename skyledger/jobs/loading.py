@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +16,12 @@ from skyledger.operators.conform import conform
 from skyledger.operators.keys import absent_from, keep_first
 from skyledger.operators.lookup import fits_broadcast, row_bytes
 from skyledger.schemas import QUARANTINE, TableSpec
-from skyledger.session import checkpoint_and_measure, concurrently
+from skyledger.session import checkpoint_and_measure
 from skyledger.settings import RunSettings
 from skyledger.sources.table import Written
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
-Stored = TypeVar("Stored")
 
 
 class BadInputError(ValueError):
@@ -41,11 +39,18 @@ class LoadResult:
 
 @dataclass(frozen=True)
 class Batch:
-    """The good records of a load, the months that they fall in, and whether their keys are few enough to broadcast."""
+    """The good records of a load.
+
+    Attributes:
+        months: the months that they fall in, for a table with a time column.
+        small: whether their keys fit a broadcast.
+        quarantined: how many bad records beside them were new to the quarantine.
+    """
 
     rows: DataFrame
     months: list[date] | None
     small: bool
+    quarantined: int
 
 
 def load_records(
@@ -61,45 +66,38 @@ def load_records(
     Stored rows never change, so running a load again, or after a stop, adds only what is still missing.
     In tables without a time column the new ids follow ``order``.
     """
+    batch = admit(job, records, spec, warehouse, settings)
     table = warehouse.table(spec)
-    id_order = () if spec.time_column else order
-
-    def append(batch: Batch) -> Written:
-        stored = table.read(batch.months)
-        if batch.small:
-            # The stored keys are sifted as they are scanned, so a small batch never shuffles a large table.
-            stored = stored.join(F.broadcast(batch.rows.select(*spec.key)), list(spec.key), "left_semi")
-        values = [name for name in spec.data_columns if name not in spec.key]
-        new = absent_from(keep_first(batch.rows, spec.key, order, [*values, *id_order]), stored, spec.key)
-        return table.append(conform(new, spec, settings.now()), id_order)
+    stored = table.read(batch.months)
+    if batch.small:
+        # The stored keys are sifted as they are scanned, so a small batch never shuffles a large table.
+        stored = stored.join(F.broadcast(batch.rows.select(*spec.key)), list(spec.key), "left_semi")
 
-    written, quarantined = sort_and_store(job, records, spec, append, warehouse, settings)
-    log.info("%s: inserted %d rows into %s, quarantined %d records", job, written.count, spec.name, quarantined)
-    return LoadResult(written.count, quarantined, written.rows.select(*spec.data_columns))
+    id_order = () if spec.time_column else order
+    values = [name for name in spec.data_columns if name not in spec.key]
+    new = absent_from(keep_first(batch.rows, spec.key, order, [*values, *id_order]), stored, spec.key)
+    written = table.append(conform(new, spec, settings.now()), id_order)
+    log.info("%s: inserted %d rows into %s, quarantined %d", job, written.count, spec.name, batch.quarantined)
+    return LoadResult(written.count, batch.quarantined, written.rows.select(*spec.data_columns))
 
 
-def sort_and_store(
-    job: str,
-    records: DataFrame,
-    spec: TableSpec,
-    store: Callable[[Batch], Stored],
-    warehouse: Warehouse,
-    settings: RunSettings,
-) -> tuple[Stored, int]:
-    """Hand the good records to ``store`` and quarantine the bad; return its result and their number.
+def admit(job: str, records: DataFrame, spec: TableSpec, warehouse: Warehouse, settings: RunSettings) -> Batch:
+    """Quarantine the bad records meant for a table, and return the good ones.
 
     The records are checkpointed first, so no body is parsed twice, not even if an executor is lost.
+    The quarantine is written before the table, because a restarted job may skip input whose rows it
+    finds stored.
     """
     measures = {"bad": F.count("reason"), "key_bytes": F.sum(row_bytes(records.select(*spec.key)))}
     if spec.time_column:
         measures["months"] = F.collect_set(F.when(F.col("reason").isNull(), month_of(F.col(spec.time_column))))
     records, measured = checkpoint_and_measure(records, **measures)
-    batch = Batch(accepted(records), measured.get("months"), fits_broadcast(warehouse.spark, measured["key_bytes"]))
-    if not measured["bad"]:
-        return store(batch), 0
-    refuse_if_strict(job, records, settings)
-    stored, kept = concurrently(warehouse.spark, lambda: store(batch), lambda: quarantine(job, records, warehouse))
-    return stored, kept.count
+    quarantined = 0
+    if measured["bad"]:
+        refuse_if_strict(job, records, settings)
+        quarantined = quarantine(job, records, warehouse).count
+    small = fits_broadcast(warehouse.spark, measured["key_bytes"])
+    return Batch(accepted(records), measured.get("months"), small, quarantined)
 
 
 def refuse_if_strict(job: str, records: DataFrame, settings: RunSettings) -> None:

@@ -12,7 +12,7 @@ from skyledger.feeds.pages import failed_pages
 from skyledger.feeds.places import with_candidates
 from skyledger.feeds.records import as_records, failed_responses
 from skyledger.functions.times import month_of
-from skyledger.jobs.loading import Batch, quarantine, sort_and_store
+from skyledger.jobs.loading import admit, quarantine
 from skyledger.operators.coverage import months_in
 from skyledger.operators.frames import union_all
 from skyledger.operators.keys import keep_first
@@ -53,19 +53,16 @@ def store_payloads(landed: Dataset, warehouse: Warehouse, settings: RunSettings)
         reason=F.coalesce("failure", F.when(F.col("month_start").isNull(), "no_month")),
         detail=F.col("body"),
     )
+    batch = admit("archive_store_payloads", records, RAW_ARCHIVE, warehouse, settings)
 
-    def merge(batch: Batch) -> list[date]:
-        offered = batch.rows.select(*described, F.lit(True).alias("is_new"))
-        held = store.read(batch.months).select(*described, F.lit(False).alias("is_new"))
-        best = keep_first(held.union(offered), RAW_ARCHIVE.key, [~F.col("complete"), "file_id", "is_new"])
-        winners = Lookup.of(best.where("is_new").drop("is_new"), "file_id")
-        if months := months_in(winners.rows, "month_start"):
-            payloads = landed.table(ARCHIVE_FILES).select("file_id", "body", "fetched_at")
-            store.upsert(winners.join(payloads, "file_id"), months)
-        return months
-
-    changed, _ = sort_and_store("archive_store_payloads", records, RAW_ARCHIVE, merge, warehouse, settings)
-    return changed
+    offered = batch.rows.select(*described, F.lit(True).alias("is_new"))
+    held = store.read(batch.months).select(*described, F.lit(False).alias("is_new"))
+    best = keep_first(held.union(offered), RAW_ARCHIVE.key, [~F.col("complete"), "file_id", "is_new"])
+    winners = Lookup.of(best.where("is_new").drop("is_new"), "file_id")
+    if months := months_in(winners.rows, "month_start"):
+        payloads = landed.table(ARCHIVE_FILES).select("file_id", "body", "fetched_at")
+        store.upsert(winners.join(payloads, "file_id"), months)
+    return months
 
 
 def quarantine_failures(landed: Dataset, warehouse: Warehouse) -> Written:

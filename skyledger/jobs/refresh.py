@@ -59,8 +59,8 @@ def refresh(
     for job, load in LOADS.items():
         if job in jobs:
             lanes[load.lane].append(job)
-    done = concurrently(warehouse.spark, *(partial(_in_turn, lane, landed, warehouse, settings) for lane in lanes.values()))
-    summaries = {summary.job: summary for lane in done for summary in lane}
+    steps = [partial(_in_turn, lane, landed, warehouse, settings) for lane in lanes.values()]
+    summaries = {summary.job: summary for lane in concurrently(warehouse.spark, *steps) for summary in lane}
     return [summaries[job] for job in LOADS if job in jobs]
 
 

@@ -35,9 +35,12 @@ def backtest_forecast(daily: DataFrame, training_end: date, horizon: int = 3) ->
     }
     described = daily_maxima(daily).withColumns({"baseline": baseline, **features})
     examples = checkpoint(described.where(F.col("baseline").isNotNull()))
-    change = fit_linear(
-        examples.where(F.col("wdate") < training_end), list(features), F.col("max_temp").cast("double") - F.col("baseline")
-    )
+    training = examples.where(F.col("wdate") < training_end)
+    change = fit_linear(training, list(features), F.col("max_temp").cast("double") - F.col("baseline"))
     return examples.where(F.col("wdate") >= training_end + timedelta(days=horizon - 1)).select(
-        "area_name", "wdate", F.col("max_temp").alias("actual"), "baseline", (F.col("baseline") + change).alias("predicted")
+        "area_name",
+        "wdate",
+        F.col("max_temp").alias("actual"),
+        "baseline",
+        (F.col("baseline") + change).alias("predicted"),
     )

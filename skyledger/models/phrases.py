@@ -41,7 +41,8 @@ def align_phrases(daily: DataFrame, hourly: DataFrame, min_association: float =
     scored = scored.withColumns(
         {"share": F.round(F.col("joint") / F.col("of_phrase"), 6), "association": F.round(F.zeroifnull(information), 6)}
     )
-    best = keep_first(scored, keys, [-F.col("association"), "daily_term"], ["daily_term", "shared_days", "share", "association"])
+    verdict = ["daily_term", "shared_days", "share", "association"]
+    best = keep_first(scored, keys, [-F.col("association"), "daily_term"], verdict)
     return best.withColumn("reliable", (F.col("association") >= min_association) & (F.col("shared_days") >= min_days))
 
 

@@ -102,4 +102,5 @@ def _measure(pairs: DataFrame, series: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(values.toDF(side, f"first_{side}", f"maxima_{side}"), side)
     compared = pairs.select("a", "b", compare("maxima_a", "maxima_b", F.datediff("first_b", "first_a")).alias("pair"))
-    return compared.selectExpr("a", "b", "pair.shared_days", "sqrt(try_divide(pair.squares, pair.shared_days)) as distance")
+    distance = F.sqrt(F.try_divide("pair.squares", "pair.shared_days"))
+    return compared.select("a", "b", "pair.shared_days", distance.alias("distance"))

@@ -42,7 +42,8 @@ def _profiles(daily: DataFrame) -> DataFrame:
     means = (F.avg(F.when(F.col("month") == month, F.col("max_temp"))) for month in MONTHS)
     by_area = daily_maxima(daily).withColumn("month", F.month("wdate")).groupBy("area_name")
     annual_mean = F.aggregate("profile", F.lit(0.0), lambda total, mean: total + mean) / len(MONTHS)
-    return by_area.agg(F.array(*means).alias("profile")).withColumn("annual_mean", annual_mean).dropna(subset="annual_mean")
+    profiles = by_area.agg(F.array(*means).alias("profile"))
+    return profiles.withColumn("annual_mean", annual_mean).dropna(subset="annual_mean")
 
 
 def _equal_bands(profiles: DataFrame, areas: int, zones: int) -> DataFrame:
@@ -54,11 +55,11 @@ def _equal_bands(profiles: DataFrame, areas: int, zones: int) -> DataFrame:
 
 
 def _nearest_centre(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
-    costs = F.expr("transform(centres, c -> aggregate(zip_with(profile, c, (a, b) -> (a - b) * (a - b)), 0d, (s, d) -> s + d))")
+    squared_distance = "aggregate(zip_with(profile, centre, (a, b) -> a - b), 0d, (total, d) -> total + d * d)"
     return (
         profiles.withColumn("centres", F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"))
-        .withColumn("costs", costs)
-        .selectExpr(*profiles.columns, "array_min(costs) as cost", "int(array_position(costs, array_min(costs))) as cluster")
+        .selectExpr(*profiles.columns, f"transform(centres, centre -> {squared_distance}) as costs")
+        .selectExpr("*", "array_min(costs) as cost", "int(array_position(costs, array_min(costs))) as cluster")
     )
 
 

@@ -59,7 +59,8 @@ def salted_join(facts: DataFrame, other: DataFrame, key: Sequence[str], spread_b
     count, scatter = F.coalesce("_shares", F.lit(1)), F.xxhash64(spread_by)
     # A null key matches nothing, so its rows may go anywhere.
     keyless = F.array_contains(F.array(*(F.isnull(name) for name in key)), True)
-    salted = facts.join(hot, key, "left").withColumn("_salt", F.when(keyless, scatter).otherwise(F.pmod(scatter, count)))
+    salt = F.when(keyless, scatter).otherwise(F.pmod(scatter, count))
+    salted = facts.join(hot, key, "left").withColumn("_salt", salt)
     copies = other.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
     return salted.drop("_shares").join(copies.drop("_shares").hint("merge"), [*key, "_salt"], how).drop("_salt")
 

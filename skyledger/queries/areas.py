@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.analytics import crosswalk, geography
 from skyledger.feeds import area_tree, city_codes
 from skyledger.jobs.areas import export_city_slugs, load_area_trees
-from skyledger.queries.trial import DEFAULT_SETTINGS, trial_copy
+from skyledger.queries.trial import DEFAULTS, trial_copy
 from skyledger.schemas import ARCHIVE_FILES, AREAS, STATIONS, WEATHER_DAILY, WEATHER_HOURLY
 from skyledger.settings import RunSettings
 from skyledger.sources.dataset import Dataset, Source
@@ -18,7 +18,7 @@ def area_tree_flatten(spark: SparkSession, source: Source) -> DataFrame:
     return area_tree.flatten_trees(Dataset.of(spark, source).saved_files("area_tree"))
 
 
-def area_tree_load(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def area_tree_load(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The rows that the hierarchy files add to the area table."""
     return load_area_trees(*trial_copy(spark, source), settings).rows
 
@@ -56,7 +56,7 @@ def city_code_match(spark: SparkSession, source: Source) -> DataFrame:
 def daily_area_code_map(spark: SparkSession, source: Source) -> DataFrame:
     """For each name in the daily history, the first area of any level whose name contains it."""
     data = Dataset.of(spark, source)
-    return city_codes.first_containing_area(data.table(WEATHER_DAILY), "area_name", data.table(AREAS)).drop("id")
+    return city_codes.first_containing_area(data.table(WEATHER_DAILY), "area_name", data.table(AREAS))
 
 
 def daily_area_code_conflicts(spark: SparkSession, source: Source) -> DataFrame:

@@ -23,7 +23,8 @@ AREA_TREE_FLATTEN = f"""
         FROM {with_document("(FROM saved_files WHERE kind = 'area_tree')", "ARRAY")}
         UNION ALL
         SELECT file_id, list_append(path, generate_subscripts(children, 1)), unnest(children), code
-        FROM (SELECT file_id, path, node ->> 'code' AS code, json_extract(node, '$.children[*]') AS children FROM nodes))
+        FROM (SELECT file_id, path, node ->> 'code' AS code, json_extract(node, '$.children[*]') AS children
+            FROM nodes))
     SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY list_append(path, 1000000000)) AS post_order,
         node ->> 'code' AS code, node ->> 'name' AS name, (node ->> 'level')::INT AS level, node ->> 'pcode' AS pcode,
         len(path)::INT AS depth, parent_code

@@ -11,31 +11,32 @@ from skyledger.analytics import crosswalk, daily_gaps
 from skyledger.feeds import pages
 from skyledger.functions.times import month_range
 from skyledger.jobs import daily, planning
+from skyledger.jobs.sync import sync_table
 from skyledger.operators.keys import key_counts
 from skyledger.plans.daily import FULL, area_coverage, months_examined
-from skyledger.queries.trial import DEFAULT_SETTINGS, trial_copy
+from skyledger.queries.trial import DEFAULTS, trial_copy
 from skyledger.schemas import AREAS, FINISHED_AREAS, WEATHER_DAILY, WEATHER_HOURLY
 from skyledger.settings import RunSettings
-from skyledger.sources.database import Database, in_process_options
+from skyledger.sources.database import Database
 from skyledger.sources.dataset import Dataset, Source
 
 
-def daily_request_plan(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_request_plan(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The monthly pages to fetch in a full and in an incremental run: only months with a missing day."""
     return planning.plan_daily_pages(*trial_copy(spark, source), settings)
 
 
-def daily_full_backfill(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_full_backfill(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The rows that a full backfill appends for the unfinished areas."""
     return daily.backfill_history(*trial_copy(spark, source), settings).rows
 
 
-def daily_incremental_update(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_incremental_update(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The rows that the routine run appends for the previous and current month."""
     return daily.update_recent_months(*trial_copy(spark, source), settings).rows
 
 
-def daily_backfill_resume(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_backfill_resume(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """A recovery drill: a backfill stops after storing its rows but before its ledger, and is run again.
 
     Returns each listed area's rows before and after, and whether it was skipped, is finished or stays open.
@@ -62,10 +63,9 @@ def daily_database_sync(spark: SparkSession, source: Source, first_sync: date =
 
     The database is the one in ``spark.skyledger.jdbc.*``, or else a fresh one inside a local session.
     """
-    database = Database.from_session(spark, fallback=in_process_options(daily.DAILY_IN_DATABASE))
-    rows = Dataset.of(spark, source).table(WEATHER_DAILY)
-    daily.sync_to_database(rows.where(F.col("update_time") < first_sync), database)
-    return daily.sync_to_database(rows, database).rows
+    database, rows = Database.for_trial(spark), Dataset.of(spark, source).table(WEATHER_DAILY)
+    sync_table(WEATHER_DAILY, rows.where(F.col("update_time") < first_sync), database)
+    return sync_table(WEATHER_DAILY, rows, database).rows
 
 
 def daily_page_items(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,23 +79,23 @@ def index_city_links(spark: SparkSession, source: Source) -> DataFrame:
     return pages.index_links(Dataset.of(spark, source).pages("index"))
 
 
-def daily_missing_days(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_missing_days(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Every day up to today that the history lacks for a tracked area."""
     return daily_gaps.missing_days(_coverage(Dataset.of(spark, source), settings))
 
 
-def daily_month_coverage(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_month_coverage(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """For each tracked area and month, how many days are stored, missing or stored twice."""
     return daily_gaps.coverage_report(_coverage(Dataset.of(spark, source), settings))
 
 
-def daily_gap_runs(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_gap_runs(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The missing days as unbroken runs, which tell short holes from outages and stalled areas."""
     coverage = _coverage(Dataset.of(spark, source), settings)
     return daily_gaps.gap_runs(coverage, settings.history_start.replace(day=1), settings.today)
 
 
-def daily_fill_report(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_fill_report(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Per area and month, how many missing days the landed pages supply and how many stay open."""
     landed = Dataset.of(spark, source)
     return daily_gaps.fill_preview(_coverage(landed, settings).where("missing_set != 0"), landed.pages("daily"))
@@ -123,7 +123,7 @@ def daily_gap_fill(spark: SparkSession, source: Source) -> DataFrame:
     return daily_gaps.interpolate_short_gaps(Dataset.of(spark, source).table(WEATHER_DAILY))
 
 
-def daily_fill_from_hourly(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_fill_from_hourly(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Temperatures for the missing days on which the hourly feeds observed the city round the clock."""
     data = Dataset.of(spark, source)
     missing = daily_gaps.missing_days(_coverage(data, settings))

@@ -9,7 +9,7 @@ from skyledger.feeds import archive
 from skyledger.feeds.hourly_csv import data_lines
 from skyledger.jobs import hourly, planning, raw
 from skyledger.plans.current import lookup_cities
-from skyledger.queries.trial import DEFAULT_SETTINGS, trial_copy
+from skyledger.queries.trial import DEFAULTS, trial_copy
 from skyledger.schemas import ARCHIVE_FILES, CITY_CATALOG
 from skyledger.settings import RunSettings
 from skyledger.sources.dataset import Dataset, Source
@@ -21,12 +21,12 @@ def archive_location_ids(spark: SparkSession, source: Source) -> DataFrame:
     return planning.resolve_locations(*trial_copy(spark, source))
 
 
-def archive_request_plan(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def archive_request_plan(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The archive months to download per city: all that have not landed complete."""
     return planning.plan_archive_months(*trial_copy(spark, source), settings)
 
 
-def archive_store_payloads(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def archive_store_payloads(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The raw archive after the landed files were merged into it in two deliveries."""
     landed, warehouse = trial_copy(spark, source)
     for files in deliveries(landed.table(ARCHIVE_FILES), "file_id", 2):
@@ -48,24 +48,24 @@ def archive_field_profile(spark: SparkSession, source: Source) -> DataFrame:
     return archive.field_profile(Dataset.of(spark, source).bodies(ARCHIVE_FILES))
 
 
-def archive_load_hourly(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def archive_load_hourly(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The rows that loading the archive appends to the hourly table."""
     return hourly.load_archive(*trial_copy(spark, source), settings).rows
 
 
-def archive_append_csv(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def archive_append_csv(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The rows appended to the hourly CSV for the archive cities that the saved CSV files lack."""
     landed, warehouse = trial_copy(spark, source)
     return hourly.append_archive_to_csv(landed, warehouse, settings, _csv_lines(landed)).rows
 
 
-def hourly_csv_merge(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def hourly_csv_merge(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The rows that the saved CSV files add to the hourly table."""
     landed, warehouse = trial_copy(spark, source)
     return hourly.merge_csv(_csv_lines(landed), warehouse, settings).rows
 
 
-def hourly_csv_quoted_export(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def hourly_csv_quoted_export(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The lines of the saved CSV files as exported for a bulk import: text quoted and numbers bare."""
     landed, warehouse = trial_copy(spark, source)
     return hourly.export_quoted_csv(_csv_lines(landed), f"{warehouse.root}/exports/hourly_quoted", warehouse, settings)
@@ -77,12 +77,12 @@ def city_lookup(spark: SparkSession, source: Source) -> DataFrame:
     return lookup_cities(landed.names("current_areas"), landed.table(CITY_CATALOG))
 
 
-def current_request_plan(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def current_request_plan(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """One current-conditions request per tracked city."""
     return planning.plan_current_polls(*trial_copy(spark, source), settings)
 
 
-def current_ingest(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def current_ingest(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The rows that the polled current conditions add to the hourly table."""
     return hourly.ingest_current(*trial_copy(spark, source), settings).rows
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics import hourly, quality
 from skyledger.jobs.hourly import backfill_codes, deduplicate
+from skyledger.operators.coverage import months_in
 from skyledger.queries.trial import trial_copy
 from skyledger.schemas import WEATHER_HOURLY
 from skyledger.sources.dataset import Dataset, Source
@@ -29,7 +30,8 @@ def hourly_code_backfill(spark: SparkSession, source: Source) -> DataFrame:
     table = warehouse.table(WEATHER_HOURLY)
     uncoded = table.read().where(F.col("code").isNull())
     backfill_codes(warehouse)
-    return table.read().join(uncoded, "id", "left_semi").select("id", "area", "obs_time", "code")
+    updated = table.read(months_in(uncoded, "obs_time"))
+    return updated.join(uncoded.hint("merge"), "id", "left_semi").select("id", "area", "obs_time", "code")
 
 
 def hourly_quality_flags(spark: SparkSession, source: Source) -> DataFrame:

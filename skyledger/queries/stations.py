@@ -10,8 +10,16 @@ from skyledger.feeds.places import ranked_candidates
 from skyledger.jobs.planning import plan_station_searches
 from skyledger.jobs.stations import geocode_stations, load_dumps, reject_fruitless_searches
 from skyledger.plans.stations import pending_searches
-from skyledger.queries.trial import DEFAULT_SETTINGS, trial_copy
-from skyledger.schemas import AREAS, CITY_CATALOG, PLACE_REPLIES, REJECTED_STATIONS, STATIONS, WEATHER_DAILY, WEATHER_HOURLY
+from skyledger.queries.trial import DEFAULTS, trial_copy
+from skyledger.schemas import (
+    AREAS,
+    CITY_CATALOG,
+    PLACE_REPLIES,
+    REJECTED_STATIONS,
+    STATIONS,
+    WEATHER_DAILY,
+    WEATHER_HOURLY,
+)
 from skyledger.settings import RunSettings
 from skyledger.sources.dataset import Dataset, Source
 
@@ -26,12 +34,12 @@ def place_candidates(spark: SparkSession, source: Source) -> DataFrame:
     return ranked_candidates(Dataset.of(spark, source).bodies(PLACE_REPLIES))
 
 
-def station_geocode(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def station_geocode(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The stations that the landed search replies add."""
     return geocode_stations(*trial_copy(spark, source), settings).rows
 
 
-def station_dump_load(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def station_dump_load(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The stations that the saved dumps of candidates add."""
     return load_dumps(*trial_copy(spark, source), settings).rows
 
@@ -49,15 +57,15 @@ def station_reject_ledger(spark: SparkSession, source: Source) -> DataFrame:
 def station_geocode_progress(spark: SparkSession, source: Source) -> DataFrame:
     """Per city, how far geocoding has come and how many searches are still owed."""
     data = Dataset.of(spark, source)
-    rejected = data.names(REJECTED_STATIONS, "keywords")
-    return stations.geocode_progress(data.entries("station_list"), data.table(STATIONS), rejected, data.bodies(PLACE_REPLIES))
+    entries, rejected = data.entries("station_list"), data.names(REJECTED_STATIONS, "keywords")
+    return stations.geocode_progress(entries, data.table(STATIONS), rejected, data.bodies(PLACE_REPLIES))
 
 
 def station_endless_searches(spark: SparkSession, source: Source) -> DataFrame:
     """The searches that are answered but never close, and so cost a request on every run."""
     data = Dataset.of(spark, source)
-    rejected = data.names(REJECTED_STATIONS, "keywords")
-    pending = pending_searches(data.entries("station_list"), data.table(STATIONS), rejected)
+    entries, rejected = data.entries("station_list"), data.names(REJECTED_STATIONS, "keywords")
+    pending = pending_searches(entries, data.table(STATIONS), rejected)
     return stations.endless_searches(pending, data.bodies(PLACE_REPLIES))
 
 

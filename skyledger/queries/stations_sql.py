@@ -43,7 +43,7 @@ def _new_stations(picks: str, padding: str, order: str, stations: str) -> str:
 
 
 def geocoded_stations(stations: str) -> str:
-    picks = f"(SELECT entry_id, pick FROM {_pending(stations)} pending JOIN {DECIDING_REPLIES} replies USING (keywords))"
+    picks = f"(FROM {_pending(stations)} pending JOIN {DECIDING_REPLIES} replies USING (keywords))"
     return _new_stations(picks, "000000", "entry_id", stations)
 
 
@@ -105,7 +105,8 @@ STATION_AREA_AUDIT = f"""
     WITH provinces AS {first_rows(f"(FROM ({AREA_ANCESTORS}) WHERE ancestor_level = 1)", "code", "distance")}
     SELECT coded.id, station_name, code, known.name AS area_name, ancestor_name AS province,
         CASE WHEN adcode = '' THEN 'no_code' WHEN known.id IS NULL THEN 'unknown_code'
-            WHEN province IS NULL THEN 'broken_chain' WHEN province <> pname THEN 'other_province' ELSE 'ok' END AS state
+            WHEN province IS NULL THEN 'broken_chain'
+            WHEN province <> pname THEN 'other_province' ELSE 'ok' END AS state
     FROM (SELECT *, if(length(adcode) = 6, adcode || '000000', adcode) AS code FROM stations) coded
     LEFT JOIN {UNIQUE_AREAS} known USING (code) LEFT JOIN provinces USING (code)"""
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.queries.trial import DEFAULT_SETTINGS, trial_copy
+from skyledger.queries.trial import DEFAULTS, trial_copy
 from skyledger.schemas import (
     ARCHIVE_FILES,
     CURRENT_REPLIES,
@@ -24,21 +24,21 @@ from skyledger.streaming import loads, monitors
 from skyledger.streaming.inbox import Inbox, replay
 
 
-def stream_daily_fill(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def stream_daily_fill(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The days appended to the daily history as the monthly pages land."""
     landed, warehouse = trial_copy(spark, source)
     _replay(landed, WEB_PAGES, lambda inbox: loads.fill_daily(inbox, warehouse, settings))
     return warehouse.table(WEATHER_DAILY).appended().select(*WEATHER_DAILY.data_columns)
 
 
-def stream_archive_load(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def stream_archive_load(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The observations appended to the hourly table as the archive files land."""
     landed, warehouse = trial_copy(spark, source)
     _replay(landed, ARCHIVE_FILES, lambda inbox: loads.load_archive_files(inbox, warehouse, settings))
     return warehouse.table(WEATHER_HOURLY).appended().select(*WEATHER_HOURLY.data_columns)
 
 
-def stream_current_ingest(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def stream_current_ingest(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The observations appended to the hourly table as the polls land, late ones included."""
     landed, warehouse = trial_copy(spark, source)
     _replay(landed, CURRENT_REPLIES, lambda inbox: loads.ingest_polls(inbox, landed, warehouse, settings))
@@ -52,7 +52,7 @@ def stream_current_bounded_state(spark: SparkSession, source: Source) -> DataFra
     return warehouse.table(loads.RECENT_POLLS).read()
 
 
-def stream_archive_coverage(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def stream_archive_coverage(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The observations downloaded per city and month, refetches counting once."""
     landed, warehouse = trial_copy(spark, source)
     _replay(landed, ARCHIVE_FILES, lambda inbox: monitors.track_archive_coverage(inbox, warehouse, settings))

@@ -37,8 +37,8 @@ STREAM_POLL_HEALTH = f"""
 
 STREAM_FAILURE_BURSTS = f"""
     WITH failed AS (
-        SELECT location_id, fetched_at,
-            fetched_at >= lag(fetched_at) OVER (PARTITION BY location_id ORDER BY fetched_at) + INTERVAL 90 MINUTE AS opens
+        SELECT location_id, fetched_at, lag(fetched_at) OVER (PARTITION BY location_id ORDER BY fetched_at) AS previous,
+            fetched_at >= previous + INTERVAL 90 MINUTE AS opens
         FROM {POLLS} WHERE NOT succeeded)
     SELECT location_id, min(fetched_at) AS first_failure, max(fetched_at) AS last_failure, count(*) AS failures
     FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY location_id ORDER BY fetched_at) AS burst FROM failed)

@@ -12,7 +12,7 @@ from skyledger.sources.dataset import Dataset, Source
 from skyledger.sources.warehouse import Warehouse
 
 # Queries that depend on the date take other settings as their third argument.
-DEFAULT_SETTINGS = RunSettings(today=date(2013, 3, 15))
+DEFAULTS = RunSettings(today=date(2013, 3, 15))
 
 
 def trial_copy(spark: SparkSession, source: Source) -> tuple[Dataset, Warehouse]:

@@ -1,10 +1,12 @@
-"""Copies of the stored tables in a relational database, over JDBC."""
+"""Tables in a relational database, over JDBC."""
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,67 +15,69 @@ from skyledger.operators.keys import absent_from
 from skyledger.schemas import TableSpec
 from skyledger.session import checkpoint_and_measure
 
-SETTING_PREFIX = "spark.skyledger.jdbc."
+PREFIX = "spark.skyledger.jdbc."
 _DEFAULTS = {"numPartitions": "8", "batchsize": "5000", "fetchsize": "5000", "preferTimestampNTZ": "true"}
 
+# The first and last day of a table's rows.
+Span = tuple[date, date]
+
 
 @dataclass(frozen=True)
 class Database:
-    """A database, given by the options of Spark's JDBC source. ``numPartitions`` caps the connections."""
+    """A database.
+
+    Attributes:
+        options: those of Spark's JDBC source; ``numPartitions`` caps the connections.
+        key_text_type: the type for a new table's text keys. Spark's default is a large object, which is
+            slow to compare and cannot be indexed.
+    """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
+    key_text_type: str = "VARCHAR(512)"
 
     @classmethod
-    def from_session(cls, spark: SparkSession, fallback: Mapping[str, str] | None = None) -> Database:
+    def from_session(cls, spark: SparkSession) -> Database:
         """Take ``url``, ``user``, ``password`` and any other option from ``spark.skyledger.jdbc.*``."""
-        settings = spark.conf.getAll.items()
-        options = {name.removeprefix(SETTING_PREFIX): text for name, text in settings if name.startswith(SETTING_PREFIX)}
-        if "url" not in options and fallback is None:
-            raise ValueError(f"set {SETTING_PREFIX}url to the database to use")
-        return cls(spark, options if "url" in options else fallback)
-
-    def read(self, spec: TableSpec, span: tuple | None = None) -> DataFrame:
-        """The whole table with its declared types.
+        settings = spark.conf.getAll
+        if f"{PREFIX}url" not in settings:
+            raise ValueError(f"set {PREFIX}url to the database to use")
+        return cls(spark, {name.removeprefix(PREFIX): settings[name] for name in settings if name.startswith(PREFIX)})
 
-        ``span``, the expected range of the time column, filters nothing: it lets several connections
-        read a stretch each.
-        """
+    @classmethod
+    def for_trial(cls, spark: SparkSession) -> Database:
+        """The configured database. A single-process session without one gets a new one in its own memory."""
+        if spark.conf.get(f"{PREFIX}url", None) or not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            return cls.from_session(spark)
+        embedded = {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "numPartitions": "2"}
+        return cls(spark, embedded, key_text_type="VARCHAR(32672)")
+
+    def read(self, spec: TableSpec, span: Span | None = None) -> DataFrame:
+        """The whole table with its declared types. A ``span`` lets several connections read a stretch each."""
         reader = self.spark.read.format("jdbc").options(**self._options(spec), customSchema=spec.ddl)
-        if span is not None:
+        if span and spec.columns[spec.time_column] == "date":
             reader = reader.options(partitionColumn=spec.time_column, lowerBound=span[0], upperBound=span[1])
         return reader.load().select(*spec.columns)
 
-    def insert_absent(self, spec: TableSpec, rows: DataFrame, span: tuple | None = None) -> int:
+    def insert_absent(self, spec: TableSpec, rows: DataFrame, span: Span | None = None) -> int:
         """Create the table if need be, insert the rows whose key it lacks, and count them.
 
-        ``rows`` has one row per key. Given the ``span`` of their times, only that stretch of the table
-        is compared. Each connection inserts in one transaction, so a stopped run can simply be repeated.
+        ``rows`` has one row per key. Given their ``span``, only that stretch of the table is compared.
+        Each connection inserts in one transaction, so a stopped run can simply be repeated.
         """
         rows = rows.select(*spec.columns)
-        self._save(spec, rows.limit(0), "ignore")
+        key_types = ", ".join(f"{name} {self.key_text_type}" for name in spec.key if spec.columns[name] == "string")
+        creating = {"createTableColumnTypes": key_types, **self._options(spec)}
+        rows.limit(0).write.save(format="jdbc", mode="ignore", **creating)
+
         stored = self.read(spec, span)
-        if span is not None:
-            stored = stored.where(F.col(spec.time_column).between(*map(str, span)))
+        if span:
+            stored = stored.where(F.col(spec.time_column).cast("date").between(*span))
         # The new rows are settled first: a task must not scan the table while others hold locks on it.
         new, measured = checkpoint_and_measure(absent_from(rows, stored, spec.key), count=F.count("*"))
         if measured["count"]:
-            self._save(spec, new, "append")
+            new.write.save(format="jdbc", mode="append", **self._options(spec))
         return measured["count"]
 
-    def _save(self, spec: TableSpec, rows: DataFrame, mode: str) -> None:
-        rows.write.format("jdbc").options(**self._options(spec)).mode(mode).save()
-
     def _options(self, spec: TableSpec) -> dict[str, str]:
         return {**_DEFAULTS, **self.options, "dbtable": spec.name}
-
-
-def in_process_options(spec: TableSpec) -> dict[str, str]:
-    """Options for a new, empty Derby database in this JVM's memory. Only a local session can reach it."""
-    # Derby takes Spark's nulls only for its default text type, a large object, which is slow.
-    filled = (name for name in spec.required if spec.columns[name] == "string")
-    return {
-        "url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true",
-        "numPartitions": "2",
-        "createTableColumnTypes": ", ".join(f"{name} VARCHAR(32672)" for name in filled),
-    }

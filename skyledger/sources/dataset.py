@@ -8,7 +8,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import spread, union_all
+from skyledger.operators.frames import no_rows, spread, union_all
 from skyledger.operators.keys import keep_first
 from skyledger.schemas import NAME_LISTS, SAVED_FILES, WEB_PAGES, TableSpec
 from skyledger.sources import filesystem
@@ -65,11 +65,10 @@ class Dataset:
         return replace(self, swapped={**self.swapped, spec.name: rows})
 
     def with_list(self, list_name: str, entries: DataFrame) -> Dataset:
-        """Swap one list for ``entries``, which have a ``name``, and ``entry_id`` and ``detail`` where they matter."""
-        lists = [entries.withColumn("list_name", F.lit(list_name))]
-        if self.has(NAME_LISTS):
-            lists.append(self.table(NAME_LISTS).where(F.col("list_name") != list_name))
-        return self.with_table(NAME_LISTS, union_all(lists))
+        """Swap one list for ``entries``: a ``name``, with ``entry_id`` and ``detail`` where they matter."""
+        lists = self.table(NAME_LISTS) if self.has(NAME_LISTS) else no_rows(self.spark, NAME_LISTS.columns)
+        others = lists.where(F.col("list_name") != list_name)
+        return self.with_table(NAME_LISTS, union_all([others, entries.withColumn("list_name", F.lit(list_name))]))
 
     def _list(self, list_name: str) -> DataFrame:
         return self.table(NAME_LISTS).where(F.col("list_name") == list_name)

@@ -13,11 +13,10 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import month_of
-from skyledger.operators.frames import union_all
+from skyledger.operators.frames import no_rows, union_all
 from skyledger.operators.keys import absent_from, keep_first
 from skyledger.schemas import TableSpec
 from skyledger.sources import filesystem
@@ -53,17 +52,17 @@ class Table:
         writes = self._live_writes()
         rows = self._scan(writes)
         if self.origin is not None and REPLACES_ALL not in writes.values():
-            rows = union_all([rows, self._with_folders(self.origin).withColumn("write", F.lit(0))])
+            rows = union_all([rows, self.origin.selectExpr("*", "0 as write", *self._folder_values)])
         if REPLACES_MONTHS in writes.values():
-            rows = rows.where(F.col("write") >= self._last_replacement_of_month(writes))
+            rows = rows.where(self._not_superseded(writes))
         if months is not None and self.spec.time_column:
             rows = rows.where(self._within(months))
-        return rows.select(*self.spec.columns)
+        return rows.drop("write", *self._folders)
 
     def appended(self) -> DataFrame:
         """The rows of all appends since the table was copied or last replaced."""
         appends = [number for number, effect in self._live_writes().items() if effect == ADDS_ROWS]
-        return self._scan(appends).select(*self.spec.columns)
+        return self._scan(appends).drop("write", *self._folders)
 
     def append(self, rows: DataFrame, order: Sequence[str] = (), once: str = "") -> Written:
         """Add rows. If the table has ids, they get new ones above all others, rising in ``order``.
@@ -108,45 +107,50 @@ class Table:
     def _folders(self) -> tuple[str, ...]:
         return ("year", "month") if self.spec.time_column else ()
 
-    def _with_folders(self, rows: DataFrame) -> DataFrame:
-        time = self.spec.time_column
-        return rows.withColumns({"year": F.year(time), "month": F.month(time)}) if time else rows
+    @property
+    def _folder_values(self) -> list[str]:
+        return [f"{part}(`{self.spec.time_column}`) as {part}" for part in self._folders]
 
     def _arranged(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Partition rows for writing, so that small months are not scattered and large ones are split."""
-        rows = self._with_folders(rows)
+        rows = rows.selectExpr("*", *self._folder_values)
         if order:
             return rows.orderBy(*order)
         return rows.hint("rebalance", *self._folders) if self._folders else rows
 
     def _write(self, rows: DataFrame, effect: str, once: str = "") -> Written:
-        number = 1 + max((int(found[1]) for found in self._find("write=*", r"write=(\d+)")), default=0)
-        typed = [F.col(name).cast(kind) for name, kind in self.spec.columns.items()]
-        observation = Observation()
-        writer = rows.select(*typed, *self._folders).observe(observation, F.count("*").alias("rows")).write
-        writer.format(self.spec.file_format).options(**self.spec.file_options).partitionBy(*self._folders).save(
-            f"{self.path}/write={number}"
-        )
+        number = 1 + max((taken for (taken,) in self._numbers_in("write=*")), default=0)
+        folder, observation = f"{self.path}/write={number}", Observation()
+        typed = [f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.spec.columns.items()]
+        counted = rows.selectExpr(*typed, *self._folders).observe(observation, F.expr("count(*) as rows"))
+        counted.write.save(folder, self.spec.file_format, partitionBy=self._folders, **self.spec.file_options)
+
         marker = f"_DONE_{effect}.{once}" if once else f"_DONE_{effect}"
-        count = 0 if once and filesystem.find(self.spark, self.path, f"write=*/{marker}") else observation.get["rows"]
+        repeated = once and filesystem.find(self.spark, self.path, f"write=*/{marker}")
+        count = 0 if repeated else observation.get["rows"]
         if count or effect == REPLACES_ALL:
-            filesystem.touch(self.spark, f"{self.path}/write={number}/{marker}")
-        return Written(count, self._scan([number] if count else []).select(*self.spec.columns))
+            filesystem.touch(self.spark, f"{folder}/{marker}")
+        return Written(count, self._scan([number] if count else []).drop("write", *self._folders))
 
     def _live_writes(self) -> dict[int, str]:
         """The effect of each finished write, oldest first, from the last one that replaced everything."""
-        writes = {int(found[1]): found[2] for found in self._find("write=*/_DONE_*", r"write=(\d+)/_DONE_(\w+)[^/]*")}
+        markers = self._wildcards_in("write=*/_DONE_*")
+        writes = {int(number): marker.partition(".")[0] for number, marker in markers}
         start = max((number for number, effect in writes.items() if effect == REPLACES_ALL), default=0)
         return {number: writes[number] for number in sorted(writes) if number >= start}
 
-    def _find(self, glob: str, pattern: str) -> list[re.Match]:
-        return [re.search(pattern + "$", path) for path in filesystem.find(self.spark, self.path, glob)]
+    def _wildcards_in(self, glob: str) -> list[tuple[str, ...]]:
+        """What each ``*`` stands for, in every path of the table that matches."""
+        pattern = re.compile(glob.replace("*", "([^/]*)") + "$")
+        return [pattern.search(path).groups() for path in filesystem.find(self.spark, self.path, glob)]
+
+    def _numbers_in(self, glob: str) -> list[tuple[int, ...]]:
+        return [tuple(map(int, parts)) for parts in self._wildcards_in(glob)]
 
     def _scan(self, writes: Collection[int]) -> DataFrame:
         columns = {**self.spec.columns, **dict.fromkeys(("write", *self._folders), "int")}
         if not writes:
-            nulls = [f"cast(null as {kind}) as `{name}`" for name, kind in columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).where("false")
+            return no_rows(self.spark, columns)
         return self.spark.read.load(
             [f"{filesystem.literal(self.path)}/write={number}" for number in writes],
             format=self.spec.file_format,
@@ -155,31 +159,27 @@ class Table:
             **self.spec.file_options,
         )
 
-    def _last_replacement_of_month(self, writes: dict[int, str]) -> Column:
+    def _not_superseded(self, writes: dict[int, str]) -> str:
+        """The condition that no later write replaced a row's month."""
         latest = {}
-        for number in (number for number, effect in writes.items() if effect == REPLACES_MONTHS):
-            for found in self._find(f"write={number}/year=*/month=*", r"year=(\d+)/month=(\d+)"):
-                latest[int(found[1]) * 100 + int(found[2])] = number
-        by_month = F.map_from_arrays(F.lit(list(latest)), F.lit(list(latest.values())))
-        return F.zeroifnull(F.try_element_at(by_month, _year_and_month()))
+        for number, year, month in sorted(self._numbers_in("write=*/year=*/month=*")):
+            if writes.get(number) == REPLACES_MONTHS:
+                latest[year * 100 + month] = number
+        pairs = ", ".join(f"{month}, {number}" for month, number in latest.items())
+        return f"write >= coalesce(try_element_at(map({pairs}), year * 100 + month), 0)"
 
-    def _within(self, months: Collection[date]) -> Column:
+    def _within(self, months: Collection[date]) -> str:
         """The folder condition prunes this table's files, and the time range the row groups of its origin."""
         if not months:
-            return F.lit(False)
-        time, kind = F.col(self.spec.time_column), self.spec.columns[self.spec.time_column]
-        return (
-            _year_and_month().isin([month.year * 100 + month.month for month in months])
-            & (time >= month_of(F.lit(min(months))).cast(kind))
-            & (time < F.add_months(month_of(F.lit(max(months))), 1).cast(kind))
-        )
+            return "false"
+        time, kind = self.spec.time_column, self.spec.columns[self.spec.time_column]
+        return f"""
+            year * 100 + month in ({", ".join(str(month.year * 100 + month.month) for month in sorted(months))})
+            and `{time}` >= cast(trunc(date '{min(months)}', 'month') as {kind})
+            and `{time}` < cast(last_day(date '{max(months)}') + 1 as {kind})"""
 
     def _last_id(self) -> int:
         """Appends hand out rising ids, so after one there is no need to scan the whole table."""
         number, effect = max(self._live_writes().items(), default=(0, None))
         newest = self._scan([number]) if effect == ADDS_ROWS else self.read()
         return newest.agg(F.max(self.spec.id_column)).first()[0] or 0
-
-
-def _year_and_month() -> Column:
-    return F.col("year") * 100 + F.col("month")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.frames import union_all
+from skyledger.operators.frames import no_rows, union_all
 from skyledger.schemas import FINISHED_AREAS, NAME_LISTS, QUARANTINE, REJECTED_STATIONS, STORED_TABLES, TableSpec
 from skyledger.sources import filesystem
 from skyledger.sources.dataset import Dataset
@@ -41,7 +41,7 @@ class Warehouse:
     def quarantined(self) -> DataFrame:
         """The input that any job has rejected, with the job and the reason."""
         jobs = [path.rpartition("/")[2] for path in filesystem.find(self.spark, self.root, f"{QUARANTINE.name}/*")]
-        return union_all(self.quarantine(job).read() for job in jobs or ["none"])
+        return union_all([no_rows(self.spark, QUARANTINE.columns), *(self.quarantine(job).read() for job in jobs)])
 
     def over(self, landed: Dataset) -> Dataset:
         """The landed data together with this warehouse's tables and ledgers as they stand, for queries."""

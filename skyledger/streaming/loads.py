@@ -73,8 +73,10 @@ def deduplicate_recent_polls(inbox: Inbox, warehouse: Warehouse, memory: str = "
     valid = with_observation(inbox.read(CURRENT_REPLIES)).where(F.col("failure").isNull())
     # One observation dated far ahead of its poll would move the watermark and expire all others.
     credible = valid.where(F.col("obs_time") <= F.col("fetched_at") + F.lit(CLOCK_LEAD))
+    # A watermark needs a zoned timestamp. In a stream, the current timestamp is that of the batch.
+    clock = F.timestamp_micros(to_micros(F.col("obs_time")))
     observations = (
-        credible.withColumns({"clock": F.timestamp_micros(to_micros(F.col("obs_time"))), "batch": F.current_timestamp()})
+        credible.withColumns({"clock": clock, "batch": F.current_timestamp()})
         .withWatermark("clock", memory)
         .groupBy("location_id", "clock")
         .agg(

@@ -72,6 +72,15 @@ def test_the_archive_is_converted_and_appended_once(archive, copy_of, request, a
     )
 
 
+def test_absurd_times_neither_stop_a_load_nor_come_in_twice(land, copy_of):
+    seconds = [-62_135_510_400, -1, 253_402_214_399, 1_362_000_000_000]
+    files = [archive_file("甲乙", MARCH, *({"valid_time_gmt": second} for second in seconds))]
+    landed = land(archive_files=files, areas=CITIES)
+    warehouse = copy_of(landed)
+    runs = [hourly.load_archive(landed, warehouse, SETTINGS) for _ in range(2)]
+    assert [(run.inserted, run.quarantined) for run in runs] == [(3, 1), (0, 0)]
+
+
 def test_a_strict_archive_load_writes_nothing(archive, copy_of):
     warehouse = copy_of(archive)
     with pytest.raises(BadInputError):

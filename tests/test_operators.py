@@ -77,7 +77,8 @@ def test_trailing_statistics_exclude_the_far_edge(frame):
 
 def test_conform_flags_but_keeps_values(frame):
     now = datetime(2013, 3, 10, 2, 30)
-    rows = frame("code string, name string, level int, pcode string", [("1", "𠮷" * 15, 1, None), (None, "长" * 16, 1, "0")])
+    values = [("1", "𠮷" * 15, 1, None), (None, "长" * 16, 1, "0")]
+    rows = frame("code string, name string, level int, pcode string", values)
     expected = [("1", "𠮷" * 15, 1, "", now, None), (None, "长" * 16, 1, "0", now, "null:code,too_long:name")]
     assert_rows(conform(rows, AREAS, now), expected)
 
@@ -124,7 +125,8 @@ def _points(frame, places: list[tuple]):
 def test_nearest_site_is_exact_among_crowds(frame):
     rng = random.Random(3)
     sites = _scatter(rng, 600, 30, 110, 0.3) + _scatter(rng, 40, -1, 179, 2) + [(50.0, 50.0)] * 100 + [(89.9, 0.0)]
-    probes = _scatter(rng, 150, 28.5, 108.5, 3) + _scatter(rng, 40, -1, 179, 2) + [(50.1, 50.0), (89.9, 180.0), sites[5]]
+    probes = _scatter(rng, 150, 28.5, 108.5, 3) + _scatter(rng, 40, -1, 179, 2)
+    probes += [(50.1, 50.0), (89.9, 180.0), sites[5]]
     expected = []
     for index, probe in enumerate(probes):
         distance, site = min((_distance_km(probe, place), site) for site, place in enumerate(sites))

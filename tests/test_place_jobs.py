@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from skyledger.feeds.area_tree import flatten_trees
+from skyledger.feeds.city_codes import first_containing_area, other_containing_areas
 from skyledger.jobs import areas, stations
 from skyledger.jobs.planning import plan_station_searches
 from skyledger.schemas import AREAS, REJECTED_STATIONS
@@ -87,6 +88,14 @@ def test_new_areas_are_stored_children_first(land, copy_of):
     assert_rows(warehouse.quarantined().select("record_id", "reason"), [(1, "incomplete_node"), (3, "bad_json")])
 
 
+def test_a_county_beats_its_city_unless_levels_come_first(land, frame):
+    stored = land(areas=[city("111", "长沙县", level=3), city("11", "长沙市")]).table(AREAS)
+    names = frame("name string", [("长沙",), ("长沙",), ("北京",), ("",)])
+    assert_rows(first_containing_area(names, "name", stored), [("长沙", "111", "长沙县", 3)])
+    assert_rows(first_containing_area(names, "name", stored, ["level"]), [("长沙", "11", "长沙市", 2)])
+    assert_rows(other_containing_areas(names, "name", stored), [("长沙", 2, "11", "长沙市", "111", "长沙县")])
+
+
 def test_whole_names_override_the_readings_of_their_characters(land, tmp_path):
     names = ["长沙市", "沙长沙市", "𠮷沙𠮷", "未知市", "长沙县", "市", None]
     tree = [node("1", "甲省", 1, *(node(None, name, 2) for name in names)), node("2", "乙省", 1, node("21", "沙市", 2))]

@@ -9,14 +9,16 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.jobs.daily import DAILY_IN_DATABASE, sync_to_database
-from skyledger.schemas import WEATHER_DAILY, TableSpec
+from skyledger.jobs.sync import sync_table
+from skyledger.queries.shared_sql import first_rows
+from skyledger.schemas import AREAS, STATIONS, WEATHER_DAILY, WEATHER_HOURLY, TableSpec
 from skyledger.session import checkpoint_root, scratch_folder
-from skyledger.sources.database import Database, in_process_options
+from skyledger.sources.database import Database
+from skyledger.sources.dataset import Dataset
 from skyledger.sources.ledger import Ledger, read_name_file
 from skyledger.sources.table import Table
 from tests.inputs import FEBRUARY, FETCHED, JANUARY, MARCH
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
 
 DAYS = TableSpec("days", {"day": "date", "value": "int"}, key=("day",), time_column="day")
 NUMBERED = TableSpec("numbered", {"id": "bigint", "name": "string"}, key=("name",), id_column="id")
@@ -94,10 +96,20 @@ def test_the_database_gets_each_day_once_and_unchanged(spark, land):
         {"area_name": "𠮷 ", "wdate": MARCH, "wind": "风" * 40_000},
     ]
     daily = land(weather_daily=days).table(WEATHER_DAILY)
-    database = Database(spark, in_process_options(DAILY_IN_DATABASE))
-    assert [sync_to_database(daily.where(F.col("id") < end), database).inserted for end in (0, 2, 4, 4)] == [0, 1, 1, 0]
+    database = Database.for_trial(spark)
+    runs = [sync_table(WEATHER_DAILY, daily.where(F.col("id") < end), database) for end in (0, 2, 4, 4)]
+    assert [run.count for run in runs] == [0, 1, 1, 0]
     expected = [("𠮷", JANUARY, 1, None, "", None, in_gap), ("𠮷 ", MARCH, None, None, None, "风" * 40_000, FETCHED)]
-    assert_rows(database.read(DAILY_IN_DATABASE), expected)
+    assert_rows(runs[-1].rows, expected)
+
+
+@pytest.mark.parametrize("spec", [AREAS, WEATHER_HOURLY, STATIONS], ids=lambda spec: spec.name)
+def test_the_other_tables_survive_the_database(spark, sample, spec):
+    rows, database = Dataset(spark, sample).table(spec), Database.for_trial(spark)
+    first, again = (sync_table(spec, rows, database) for _ in range(2))
+    assert first.count > 0 == again.count
+    unique = first_rows(spec.name, ", ".join(spec.key))
+    assert_matches_sql(again.rows, f"SELECT {', '.join(again.rows.columns)} FROM {unique}", sample)
 
 
 def test_the_connection_comes_from_the_session_and_is_not_shown():

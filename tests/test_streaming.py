@@ -57,7 +57,8 @@ def _failure(reply_id: int, fetched_at: datetime, location: str = "a") -> dict:
 
 def test_deliveries_hold_every_row_in_id_order(frame):
     rows = frame("id bigint", [(-(2**63),), (-1,), (0,), (0,), (2**63 - 1,)])
-    assert [[row.id for row in part.collect()] for part in deliveries(rows, "id", 2)] == [[-(2**63), -1], [0, 0, 2**63 - 1]]
+    parts = [[row.id for row in part.collect()] for part in deliveries(rows, "id", 2)]
+    assert parts == [[-(2**63), -1], [0, 0, 2**63 - 1]]
 
 
 def test_later_pages_fill_days_but_correct_none(feed, warehouse):
