@@ -15,7 +15,7 @@ from skyledger.session import checkpoint
 CHANGE = "[转~]"
 
 
-def align_phrases(daily: DataFrame, hourly: DataFrame, min_association: float = 0.1, min_days: int = 5) -> DataFrame:
+def align_phrases(daily: DataFrame, hourly: DataFrame, min_association: float = 0.15, min_days: int = 5) -> DataFrame:
     """For each ``phrase`` of each hourly ``feed``, the ``daily_term`` that it goes with most strongly.
 
     The evidence is the areas and days that both describe. Each such day has a weight of one per feed,

@@ -1,27 +1,28 @@
 """Approximate nearest neighbours among the areas' series of daily maxima.
 
 Areas that share their weather are unusually warm or cold on the same days. Each area therefore enters
-a bucket for every two of its most unusual days, a locality-sensitive hash that missing days barely
-disturb. It also enters a few wide buckets, by min-hash of the days it covers, which find it partners
-of a similar climate if none shares its weather. Within a bucket, areas are sorted by their mean level
-and only close places are paired, so the number of exact comparisons is linear in the number of areas.
+a bucket for each of its most unusual days, a locality-sensitive hash that missing days barely disturb.
+It also enters a few wide buckets, by min-hash of the days that it covers, which find it partners of a
+similar climate if none shares its weather. Buckets are cut by mean temperature into blocks of a fixed
+size, and a block reports only each member's closest partners, so the work is linear in the areas.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.models.seasonal import daily_maxima, fit_curves, normal_on
 from skyledger.operators.lookup import Lookup
 from skyledger.session import checkpoint
 
-UNUSUAL_DAYS = 12
+UNUSUAL_DAYS = 16
 WIDE_BUCKETS = 3
-PLACES_AHEAD = 4
-LARGEST_SORT = 10_000
+BLOCK_SIZE = 512
+# A larger bucket is dealt out to several tasks before it is sorted.
+LARGEST_SORT = 50_000
 
 
 def similar_areas(daily: DataFrame, count: int = 3, min_shared_days: int = 180) -> DataFrame:
@@ -29,78 +30,69 @@ def similar_areas(daily: DataFrame, count: int = 3, min_shared_days: int = 180)
 
     ``distance`` is the root mean square difference on the ``shared_days`` on which both have a maximum.
     """
-    series = checkpoint(_series(daily, min_shared_days))
-    pairs = _measure(_candidate_pairs(series, max(count, PLACES_AHEAD)), series)
-    both_ways = pairs.where(F.col("shared_days") >= min_shared_days).selectExpr(
-        "stack(2, a, b, b, a) as (area_name, other_area)", "shared_days", "distance"
-    )
+    found = _closest_in_blocks(_blocks(checkpoint(_series(daily, min_shared_days))), count, min_shared_days)
     place = F.row_number().over(Window.partitionBy("area_name").orderBy("distance", "other_area"))
-    ranked = both_ways.select("area_name", place.alias("place"), "other_area", "shared_days", "distance")
+    ranked = found.distinct().select("area_name", place.alias("place"), "other_area", "shared_days", "distance")
     return ranked.where(F.col("place") <= count)
 
 
 def _series(daily: DataFrame, min_days: int) -> DataFrame:
-    """Per area: its ``buckets``, and its maxima from ``first_day`` on as one calendar-long array with nulls."""
-    known = F.sort_array(F.collect_list(F.struct("wdate", "max_temp")))
+    """Per area: its ``level``, its ``buckets``, and its ``days`` and ``maxima``, which the calendar bounds."""
+    known = F.collect_list(F.struct("wdate", "max_temp"))
     areas = fit_curves(daily_maxima(daily), known=known).where(F.col("days") >= min_days)
 
-    def after_its_gap(day: Column, index: Column) -> Column:
-        gap = F.zeroifnull(F.datediff(day["wdate"], F.get("known", index - 1)["wdate"]) - 1)
-        return F.concat(F.array_repeat(F.lit(None).cast("int"), gap), F.array(day["max_temp"]))
-
     def by_surprise(day: Column) -> Column:
         anomaly = day["max_temp"] - normal_on(day["wdate"])
-        event = F.unix_date(day["wdate"]) * 2 + (anomaly > 0).cast("int")
-        return F.struct(F.rint(-1000 * F.abs(anomaly)), event.alias("event"))
+        return F.struct(F.rint(-1000 * F.abs(anomaly)), F.xxhash64(day["wdate"], F.signum(anomaly)).alias("bucket"))
 
-    def coverage_hash(seed: int) -> Column:
+    def by_coverage(seed: int) -> Column:
         return F.array_min(F.transform("known.wdate", lambda day: F.xxhash64(day, F.lit(seed))))
 
-    events = F.slice(F.sort_array(F.transform("known", by_surprise)), 1, UNUSUAL_DAYS)["event"]
-    event_pairs = F.expr("flatten(transform(events, a -> transform(filter(events, b -> a < b), b -> xxhash64(a, b))))")
-    return areas.withColumn("events", events).select(
+    unusual = F.slice(F.sort_array(F.transform("known", by_surprise)), 1, UNUSUAL_DAYS)["bucket"]
+    return areas.select(
         "area_name",
         F.round("base", 6).alias("level"),
-        F.get("known", 0)["wdate"].alias("first_day"),
-        F.flatten(F.transform("known", after_its_gap)).alias("maxima"),
-        F.concat(event_pairs, F.array(*map(coverage_hash, range(WIDE_BUCKETS)))).alias("buckets"),
+        F.concat(unusual, F.array(*map(by_coverage, range(WIDE_BUCKETS)))).alias("buckets"),
+        F.transform("known.wdate", F.unix_date).alias("days"),
+        F.col("known.max_temp").alias("maxima"),
     )
 
 
-def _candidate_pairs(series: DataFrame, places_ahead: int) -> DataFrame:
-    """Distinct pairs ``a < b`` of areas that sort close to each other in a bucket."""
-    members = series.select("area_name", "level", F.explode("buckets").alias("bucket"))
+def _blocks(series: DataFrame) -> GroupedData:
+    members = series.withColumn("bucket", F.explode("buckets")).drop("buckets")
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / LARGEST_SORT).alias("parts"))
     oversized = Lookup.of(sizes.where(F.col("parts") > 1), "bucket")
-    part = F.pmod(F.xxhash64("area_name", "bucket"), F.col("parts"))
-    by_level = Window.partitionBy("bucket", part).orderBy("level", "area_name")
-    ahead = F.array(*(F.lead("area_name", step).over(by_level) for step in range(1, places_ahead + 1)))
+    by_level = Window.partitionBy("bucket", "part").orderBy("level", "area_name")
     return (
         oversized.join(members, "area_name", "left")
-        .withColumn("ahead", ahead)
-        .select("area_name", F.explode("ahead").alias("other"))
-        .where(F.col("other").isNotNull())
-        .select(F.least("area_name", "other").alias("a"), F.greatest("area_name", "other").alias("b"))
-        .distinct()
+        .withColumn("part", F.pmod(F.xxhash64("area_name", "bucket"), F.col("parts")))
+        .withColumn("block", F.ceil(F.row_number().over(by_level) / BLOCK_SIZE))
+        .groupBy("bucket", "part", "block")
     )
 
 
-def _measure(pairs: DataFrame, series: DataFrame) -> DataFrame:
-    """The exact ``shared_days`` and ``distance`` of each pair; numpy does this far faster than array lambdas."""
-
-    @F.pandas_udf("shared_days int, squares double")
-    def compare(ones: pd.Series, others: pd.Series, head_starts: pd.Series) -> pd.DataFrame:
-        figures = []
-        for one, other, head_start in zip(ones, others, head_starts, strict=True):
-            one, other = one[max(head_start, 0) :], other[max(-head_start, 0) :]
-            differences = one[: len(other)].astype(float) - other[: len(one)].astype(float)
-            shared = differences[~np.isnan(differences)]
-            figures.append((len(shared), shared @ shared))
-        return pd.DataFrame(figures, columns=["shared_days", "squares"])
-
-    values = series.select("area_name", "first_day", "maxima").hint("merge")
-    for side in "ab":
-        pairs = pairs.join(values.toDF(side, f"first_{side}", f"maxima_{side}"), side)
-    compared = pairs.select("a", "b", compare("maxima_a", "maxima_b", F.datediff("first_b", "first_a")).alias("pair"))
-    distance = F.sqrt(F.try_divide("pair.squares", "pair.shared_days"))
-    return compared.select("a", "b", "pair.shared_days", distance.alias("distance"))
+def _closest_in_blocks(blocks: GroupedData, count: int, min_shared_days: int) -> DataFrame:
+    def closest(block: pd.DataFrame) -> pd.DataFrame:
+        names = block["area_name"].to_numpy()
+        rows = np.repeat(np.arange(len(names)), [len(days) for days in block["days"]])
+        calendar, columns = np.unique(np.concatenate(block["days"].tolist()), return_inverse=True)
+        values, present = np.zeros((2, len(names), len(calendar)))
+        values[rows, columns], present[rows, columns] = np.concatenate(block["maxima"].tolist()), 1
+
+        shared_days, squares = present @ present.T, values**2 @ present.T
+        distances = np.sqrt(np.maximum(squares + squares.T - 2 * values @ values.T, 0) / np.maximum(shared_days, 1))
+        distances[(shared_days < min_shared_days) | np.eye(len(names), dtype=bool)] = np.inf
+        by_name = np.argsort(names)
+        partners = by_name[np.argsort(distances[:, by_name], axis=1, kind="stable")[:, :count]]
+        ones, places = np.nonzero(np.isfinite(np.take_along_axis(distances, partners, axis=1)))
+        others = partners[ones, places]
+        return pd.DataFrame(
+            {
+                "area_name": names[ones],
+                "other_area": names[others],
+                "shared_days": shared_days[ones, others].astype("int32"),
+                "distance": distances[ones, others],
+            }
+        )
+
+    return blocks.applyInPandas(closest, "area_name string, other_area string, shared_days int, distance double")
