@@ -76,13 +76,19 @@ def _codes(days: DataFrame, hourly: DataFrame, areas: DataFrame) -> Lookup:
 def _observed_days(hourly: DataFrame, codes: Lookup) -> DataFrame:
     """The temperatures per city code and day, under any spelling and from either feed."""
     readings = unique_observations(hourly, "temperature").where(F.col("temperature").isNotNull())
+    by_name = readings.groupBy(F.col("area").alias("area_name"), F.col("obs_time").cast("date").alias("wdate")).agg(
+        F.count("*").alias("observations"),
+        F.max("temperature").alias("hourly_max"),
+        F.min("temperature").alias("hourly_min"),
+        F.expr("bit_or(shiftleft(1, hour(obs_time) div 6))").alias("period_set"),
+    )
     return (
-        codes.join(readings.withColumnRenamed("area", "area_name"), "obs_time")
-        .groupBy("code", F.col("obs_time").cast("date").alias("wdate"))
+        codes.join(by_name, "wdate")
+        .groupBy("code", "wdate")
         .agg(
-            F.count("*").alias("observations"),
-            F.max("temperature").alias("hourly_max"),
-            F.min("temperature").alias("hourly_min"),
-            F.expr("bit_count(bit_or(shiftleft(1, hour(obs_time) div 6)))").alias("periods"),
+            F.sum("observations").alias("observations"),
+            F.max("hourly_max").alias("hourly_max"),
+            F.min("hourly_min").alias("hourly_min"),
+            F.bit_count(F.bit_or("period_set")).alias("periods"),
         )
     )

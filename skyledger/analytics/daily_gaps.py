@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.first_rows import unique_days
 from skyledger.feeds.pages import page_items, within_own_month
 from skyledger.feeds.records import answered
 from skyledger.operators.coverage import days_by_month, days_of
+from skyledger.operators.frames import union_all
 from skyledger.operators.keys import keep_first
 from skyledger.operators.lookup import Lookup
 from skyledger.operators.series import with_day_runs
@@ -129,3 +130,31 @@ def interpolate_short_gaps(daily: DataFrame, longest: int = 7) -> DataFrame:
         "day_before",
         "day_after",
     )
+
+
+def borrow_days(missing: DataFrame, daily: DataFrame, stand_ins: DataFrame) -> DataFrame:
+    """Estimate the ``missing`` days of each area from its few ``stand_ins`` (``area_name``, ``other_area``).
+
+    Each stand-in that has the day offers its value, shifted by how much warmer the area is on the days
+    that both have; the estimate is the mean of the offers. Unlike interpolation, this follows the
+    weather through a hole of any length.
+    """
+    known = unique_days(daily, *MEASURES)
+    wanted = missing.select("area_name", "wdate", F.lit(True).alias("wanted"))
+    theirs = known.toDF("other_area", "wdate", *(f"other_{name}" for name in MEASURES))
+    paired = (
+        union_all([known, wanted])
+        .join(stand_ins.select("area_name", "other_area"), "area_name")
+        .join(theirs.hint("merge"), ["other_area", "wdate"])
+    )
+
+    def offer(name: str) -> Column:
+        other = F.col(f"other_{name}").cast("double")
+        return other + F.avg(F.col(name) - other).over(Window.partitionBy("area_name", "other_area"))
+
+    return (
+        paired.withColumns({name: offer(name) for name in MEASURES})
+        .where("wanted")
+        .groupBy("area_name", "wdate")
+        .agg(F.count("*").cast("int").alias("stand_ins"), *(F.avg(name).alias(name) for name in MEASURES))
+    )

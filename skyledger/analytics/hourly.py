@@ -93,7 +93,7 @@ def outages(hourly: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> Data
 def regular_series(hourly: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:
     """A temperature for every full hour, read or interpolated, but never across an outage."""
     readings = unique_observations(hourly, "temperature").where(F.col("temperature").isNotNull())
-    sliced, in_order = overlapping_slices(readings, "area", "obs_time", longest_pause)
+    sliced, in_order = overlapping_slices(readings, "area", "obs_time", longest_pause, look_back=False)
     steps = sliced.withColumns(
         {"next_clock": F.lead("clock").over(in_order), "next_temperature": F.lead("temperature").over(in_order)}
     )

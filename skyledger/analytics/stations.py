@@ -60,16 +60,18 @@ def monthly_weather(stations: DataFrame, areas: DataFrame, daily: DataFrame) ->
         "snow_days": F.col("snow") == 1,
     }
 
-    def distinct_days(condition: Column) -> Column:
-        return F.bit_count(F.bit_or(F.when(condition, day_bit(F.col("wdate"))).otherwise(0)))
+    def day_set(condition: Column) -> Column:
+        return F.bit_or(F.when(condition, day_bit(F.col("wdate"))).otherwise(0))
 
     marked = daily.withColumn("snow", F.col("weather").contains(SNOW).cast("int"))
-    days = unique_days(marked, "min_temp", "max_temp", "snow")
-    codes = Lookup.of(city_codes(daily, "area_name", areas), "area_name")
+    # Sets of days, unlike counts, can be merged over the several names of one city.
     months = (
-        codes.join(days, "wdate")
-        .groupBy(F.col("code").alias("city_code"), month_of(F.col("wdate")).alias("month_start"))
-        .agg(*(distinct_days(condition).alias(name) for name, condition in conditions.items()))
+        unique_days(marked, "min_temp", "max_temp", "snow")
+        .groupBy("area_name", month_of(F.col("wdate")).alias("month_start"))
+        .agg(*(day_set(condition).alias(name) for name, condition in conditions.items()))
+        .join(city_codes(daily, "area_name", areas), "area_name")
+        .groupBy(F.col("code").alias("city_code"), "month_start")
+        .agg(*(F.bit_count(F.bit_or(name)).alias(name) for name in conditions))
     )
     city_code = F.concat(F.substring("adcode", 1, CITY_PREFIX_LENGTH), F.lit(CITY_PADDING))
     placed = unique_stations(stations, "adcode").withColumn("city_code", city_code)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Names up to this length are their own join key. Longer ones share a key with all that begin alike
@@ -22,30 +22,23 @@ def containment_join(
     result sees those without a match. Filter on the right name for the pairs alone.
     """
     mine, theirs = F.col(left_name), F.col(right_name)
-    left_keys, right_keys = _tagged(_own_key(mine), True), _tagged(_substrings(theirs), True)
-    if either_way:
-        left_keys = F.concat(left_keys, _tagged(_substrings(mine), False))
-        right_keys = F.concat(right_keys, _tagged(_own_key(theirs), False))
-    probes = left.select("*", F.inline(left_keys).alias("_piece", "_left_inside"))
-    index = right.where(theirs != "").select("*", F.inline(right_keys).alias("_entry", "_holds_left"))
-    contained = F.when(F.col("_left_inside"), theirs.contains(mine)).otherwise(mine.contains(theirs) & (mine != theirs))
-    same_key = (F.col("_piece") == F.col("_entry")) & (F.col("_left_inside") == F.col("_holds_left"))
-    return probes.join(index, same_key & contained, "left").drop("_piece", "_left_inside", "_entry", "_holds_left")
-
-
-def _own_key(name: Column) -> Column:
-    return F.array(F.substring(name, 1, KEY_LENGTH))
-
-
-def _substrings(name: Column) -> Column:
-    tails = F.transform(_positions(name), lambda start: F.substring(name, start, KEY_LENGTH))
-    pieces = F.transform(tails, lambda tail: F.transform(_positions(tail), lambda length: F.left(tail, length)))
-    return F.array_distinct(F.flatten(pieces))
-
-
-def _positions(text: Column) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
-
-
-def _tagged(pieces: Column, direction: bool) -> Column:
-    return F.transform(pieces, lambda piece: F.struct(piece.alias("piece"), F.lit(direction).alias("direction")))
+    probes = _with_pieces(left, left_name, itself=True, substrings=either_way).alias("probe")
+    index = _with_pieces(right.where(theirs != ""), right_name, itself=either_way, substrings=True).alias("index")
+    my_start, their_start = F.col("probe._start"), F.col("index._start")
+    name_meets_substring = (F.col("probe._piece") == F.col("index._piece")) & ((my_start == 0) == (their_start > 0))
+    # Only a name's first occurrence counts, and equal names only one way, so each pair comes out once.
+    first_occurrence = F.when(my_start == 0, F.instr(theirs, mine) == their_start).otherwise(
+        (F.instr(mine, theirs) == my_start) & (mine != theirs)
+    )
+    return probes.join(index, name_meets_substring & first_occurrence, "left").drop("_start", "_piece")
+
+
+def _with_pieces(rows: DataFrame, name: str, itself: bool, substrings: bool) -> DataFrame:
+    """Repeat each row for its name ``itself``, with a ``_start`` of 0, and for each of its ``substrings``."""
+    first, last = 0 if itself else 1, f"length(`{name}`)" if substrings else 0
+    return (
+        rows.selectExpr("*", f"explode(sequence({first}, {last})) as _start")
+        .selectExpr("*", f"substring(`{name}`, greatest(_start, 1), {KEY_LENGTH}) as _tail")
+        .selectExpr("*", "explode(sequence(if(_start = 0, length(_tail), 1), length(_tail))) as _length")
+        .selectExpr("* except (_tail, _length)", "left(_tail, _length) as _piece")
+    )

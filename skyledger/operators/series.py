@@ -9,21 +9,22 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import micros, round_down, to_micros
 
-SLICE = timedelta(days=7)
+# The length of a slice, in multiples of the reach. Longer slices mean fewer copies but larger tasks.
+SLICE_LENGTH = 8
 
 
-def overlapping_slices(rows: DataFrame, key: str, time: str, reach: timedelta) -> tuple[DataFrame, WindowSpec]:
+def overlapping_slices(
+    rows: DataFrame, key: str, time: str, reach: timedelta, look_back: bool = True
+) -> tuple[DataFrame, WindowSpec]:
     """Cut each key's series into slices, and give the time-ordered window over a slice.
 
-    Rows near a border are copied across it, so that the window shows each row every neighbour within
-    ``reach``. Added are ``clock``, the time in microseconds, and ``own``, which is false for the
-    copies: filter on it once the window functions have been applied.
+    Rows near a border are copied across it, so that the window shows each row every later neighbour
+    within ``reach``, and with ``look_back`` every earlier one. Added are ``clock``, the time in
+    microseconds, and ``own``, which is false for the copies: filter on it after the window functions.
     """
-    span = max(SLICE, 4 * reach)
-    clock = F.col("clock")
-    slices = F.sequence(
-        round_down(clock - micros(reach), span), round_down(clock + micros(reach), span), F.lit(micros(span))
-    )
+    span, clock = SLICE_LENGTH * reach, F.col("clock")
+    latest_reader = clock + micros(reach) if look_back else clock
+    slices = F.sequence(round_down(clock - micros(reach), span), latest_reader, F.lit(micros(span)))
     sliced = (
         rows.withColumn("clock", to_micros(F.col(time)))
         .withColumn("_slice", F.explode(slices))

@@ -12,6 +12,7 @@ from skyledger.feeds import pages
 from skyledger.functions.times import month_range
 from skyledger.jobs import daily, planning
 from skyledger.jobs.sync import sync_table
+from skyledger.models.similar_areas import similar_areas
 from skyledger.operators.keys import key_counts
 from skyledger.plans.daily import FULL, area_coverage, months_examined
 from skyledger.queries.trial import DEFAULTS, trial_copy
@@ -130,6 +131,13 @@ def daily_fill_from_hourly(spark: SparkSession, source: Source, settings: RunSet
     return crosswalk.days_from_observations(missing, data.table(WEATHER_HOURLY), data.table(AREAS))
 
 
+def daily_fill_from_similar(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
+    """Estimated temperatures for the missing days, however long the hole, from the most similar areas."""
+    data = Dataset.of(spark, source)
+    stored = data.table(WEATHER_DAILY)
+    return daily_gaps.borrow_days(daily_gaps.missing_days(_coverage(data, settings)), stored, similar_areas(stored))
+
+
 def _coverage(data: Dataset, settings: RunSettings) -> DataFrame:
     areas = data.names("daily_areas", "area_name")
     return area_coverage(areas, data.table(WEATHER_DAILY), months_examined(FULL, settings), settings.today)

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.schemas import TableSpec
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -31,8 +33,17 @@ class Inbox:
     interval: str | None = None
     files_per_batch: int | None = None
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        reader = self.spark.readStream.schema(spec.ddl)
+    def read(self, spec: TableSpec, stateful: bool = False) -> DataFrame:
+        """The landing rows; ``stateful`` says that they will be aggregated across batches.
+
+        Adaptive execution cannot merge the partitions of a state, and every batch commits each of them.
+        So unless the session names a number of shuffle partitions, a state gets one per core.
+        """
+        session = self.spark
+        if stateful and session.conf.get(_PARTITIONS, None) is None:
+            session = session.newSession()
+            session.conf.set(_PARTITIONS, session.sparkContext.defaultParallelism)
+        reader = session.readStream.schema(spec.ddl)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)

@@ -70,7 +70,7 @@ def deduplicate_recent_polls(inbox: Inbox, warehouse: Warehouse, memory: str = "
     observation older than ``memory``, counted from the newest one of the earlier batches, is dropped
     even if it was never seen. Within a batch the lowest reply id supplies the values.
     """
-    valid = with_observation(inbox.read(CURRENT_REPLIES)).where(F.col("failure").isNull())
+    valid = with_observation(inbox.read(CURRENT_REPLIES, stateful=True)).where(F.col("failure").isNull())
     # One observation dated far ahead of its poll would move the watermark and expire all others.
     credible = valid.where(F.col("obs_time") <= F.col("fetched_at") + F.lit(CLOCK_LEAD))
     # A watermark needs a zoned timestamp. In a stream, the current timestamp is that of the batch.

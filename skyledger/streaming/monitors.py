@@ -92,13 +92,13 @@ ARCHIVE_COVERAGE = TableSpec(
 
 def track_latest_conditions(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     """Keep each area's newest hourly row in ``LATEST_CONDITIONS``."""
-    latest = latest_per_area(inbox.read(WEATHER_HOURLY).select(*LATEST_CONDITIONS.columns))
+    latest = latest_per_area(inbox.read(WEATHER_HOURLY, stateful=True).select(*LATEST_CONDITIONS.columns))
     return inbox.start(latest, lambda changed, _: warehouse.table(LATEST_CONDITIONS).upsert(changed))
 
 
 def track_search_outcomes(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     """Keep the outcome of each station search in ``SEARCH_OUTCOMES``, so that only undecided ones are retried."""
-    outcomes = search_outcomes(with_candidates(inbox.read(PLACE_REPLIES)))
+    outcomes = search_outcomes(with_candidates(inbox.read(PLACE_REPLIES, stateful=True)))
     named = outcomes.withColumn("picked_name", F.col("pick.name")).select(*SEARCH_OUTCOMES.columns)
     return inbox.start(named, lambda changed, _: warehouse.table(SEARCH_OUTCOMES).upsert(changed))
 

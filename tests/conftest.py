@@ -14,6 +14,7 @@ from skyledger.session import build_session
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.warehouse import Warehouse
 from tests.inputs import arrow_table, write_tables
+from tests.support import shuffled_joins
 
 
 @pytest.fixture(scope="session")
@@ -75,14 +76,5 @@ def copy_of(spark: SparkSession, tmp_path: Path) -> Callable[[Dataset], Warehous
 
 @pytest.fixture
 def nothing_fits_broadcast(spark: SparkSession):
-    """Make joins take the route that they take at scale, with any key of a few rows counting as hot."""
-    settings = {
-        "spark.skyledger.broadcastLimitBytes": "-1",
-        "spark.skyledger.hotKeyRows": "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with shuffled_joins(spark):
+        yield

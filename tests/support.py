@@ -1,14 +1,32 @@
-"""Helpers for comparing results."""
+"""Helpers for running queries and comparing results."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+@contextmanager
+def shuffled_joins(spark: SparkSession) -> Iterator[None]:
+    """Make joins take the route that they take at scale, with any key of a few rows counting as hot."""
+    settings = {
+        "spark.skyledger.broadcastLimitBytes": "-1",
+        "spark.skyledger.hotKeyRows": "3",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:

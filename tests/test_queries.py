@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from importlib import import_module
@@ -11,7 +12,7 @@ import pytest
 
 from skyledger.queries.catalog import QUERIES
 from tests.inputs import listed, write_tables
-from tests.support import assert_matches_sql
+from tests.support import shuffled_joins, sql_mismatch
 
 SQL = {
     name: sql
@@ -35,14 +36,35 @@ AREA_NAMES = ["甲乙市", "甲己市", "乙丙市", "丙丁市", "", "𠮷田
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_sql_on_sample(spark, sample, name):
-    assert_matches_sql(QUERIES[name](spark, sample), SQL[name], sample)
+def test_query_matches_sql_on_sample(on_sample, name):
+    assert on_sample[name].result() is None
 
 
-@pytest.mark.usefixtures("nothing_fits_broadcast")
 @pytest.mark.parametrize("name", ON_STORED_TABLES)
-def test_query_matches_sql_on_awkward_tables(spark, awkward, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), SQL[name], awkward)
+def test_query_matches_sql_on_awkward_tables(on_awkward, name):
+    assert on_awkward[name].result() is None
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample) -> dict[str, Future]:
+    return _mismatches(request, spark, sample)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward) -> dict[str, Future]:
+    with shuffled_joins(spark):
+        return _mismatches(request, spark, awkward)
+
+
+def _mismatches(request, spark, folder: str) -> dict[str, Future]:
+    """Compare the selected queries several at a time, since at this size one alone leaves most cores idle."""
+
+    def compare(name: str) -> str | None:
+        return sql_mismatch(QUERIES[name](spark, folder).toArrow(), SQL[name], folder)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as threads:
+        return {name: threads.submit(compare, name) for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +78,7 @@ def awkward(spark, tmp_path_factory) -> str:
 
     codes = [f"{number:04d}00000000" for number in range(1, 25)]
     hot_names = NAMES + ["甲乙"] * 6
-    # The times cross a daylight-saving change of the session's zone and the border of a weekly slice.
+    # The times cross a daylight-saving change of the session's zone and the borders of time slices.
     times = [datetime(2012, 3, 7) + timedelta(minutes=30 * step) for step in range(240)]
     times += [time + timedelta(microseconds=1) for time in times[::17]] + [datetime(1969, 12, 31, 23, 30)]
     days = [date(year, 2, 20) + timedelta(days=step) for year in (2011, 2012) for step in range(20)]
