@@ -145,7 +145,8 @@ def _sync(run: Run) -> None:
 
 
 def _compact(run: Run) -> None:
-    table = run.warehouse.table(TABLES[run.args.table])
+    name = run.args.table
+    table = run.warehouse.table(TABLES[name]) if name in TABLES else run.warehouse.ledger(name).lines
     print(f"{table.compact().count} rows are now in {table.live_folders()[0]}; the folders before it can go")
 
 
@@ -203,7 +204,8 @@ def _parser() -> argparse.ArgumentParser:
 
     sync = add("sync-database", "insert a table's missing rows into the database in spark.skyledger.jdbc.*", _sync)
     sync.add_argument("table", choices=TABLES)
-    add("compact", "rewrite a table into one folder", _compact).add_argument("table", choices=TABLES)
+    compact = add("compact", "rewrite a table or ledger into one folder", _compact)
+    compact.add_argument("table", choices=[*TABLES, *schemas.LEDGERS])
 
     stream = add("stream", "process files as they land", _stream)
     stream.add_argument("name", choices=STREAMS)

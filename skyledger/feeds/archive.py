@@ -14,9 +14,10 @@ from skyledger.operators.frames import with_column_once
 from skyledger.operators.lookup import Lookup
 from skyledger.schemas import ARCHIVE_FILES, ARCHIVE_SOURCE
 
+# Whole numbers are declared as doubles too, since Spark would read 75.0 as a null integer.
 OBSERVATION = """struct<
-    valid_time_gmt: bigint, temp: double, feels_like: double, dewPt: double, rh: int, wdir_cardinal: string,
-    wdir: int, wspd: double, pressure: double, precip_total: double, wx_phrase: string>"""
+    valid_time_gmt: double, temp: double, feels_like: double, dewPt: double, rh: double, wdir_cardinal: string,
+    wdir: double, wspd: double, pressure: double, precip_total: double, wx_phrase: string>"""
 
 
 def with_observations(files: DataFrame, schema: str = "struct<>") -> DataFrame:
@@ -68,9 +69,9 @@ def archive_records(files: DataFrame, areas: DataFrame, time_zone: str) -> DataF
         to_celsius(seen["temp"]).alias("temperature"),
         to_celsius(seen["feels_like"]).alias("feels_like"),
         to_celsius(seen["dewPt"]).alias("dewpoint"),
-        seen["rh"].alias("humidity"),
+        seen["rh"].try_cast("int").alias("humidity"),
         seen["wdir_cardinal"].alias("wind"),
-        seen["wdir"].alias("wind_dir"),
+        seen["wdir"].try_cast("int").alias("wind_dir"),
         to_kilometres_per_hour(seen["wspd"]).alias("wind_speed"),
         seen["pressure"].alias("pressure"),
         F.coalesce(seen["precip_total"], F.lit(0.0)).alias("precip"),
@@ -84,7 +85,7 @@ def archive_records(files: DataFrame, areas: DataFrame, time_zone: str) -> DataF
 
 def observation_times(files: DataFrame, time_zone: str) -> DataFrame:
     """``city``, ``file_id`` and ``obs_time`` of every timed observation."""
-    seconds = with_observations(files, "struct<valid_time_gmt: bigint>").select(
+    seconds = with_observations(files, "struct<valid_time_gmt: double>").select(
         "city", "file_id", F.explode("observations.valid_time_gmt").alias("second")
     )
     times = seconds.select("city", "file_id", from_epoch_seconds(F.col("second"), time_zone).alias("obs_time"))

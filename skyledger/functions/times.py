@@ -69,8 +69,8 @@ def slot_start(moment: Column, span: timedelta) -> Column:
 
 
 def from_epoch_seconds(seconds: Column, time_zone: str) -> Column:
-    """The wall clock in ``time_zone``, or null for an instant outside the calendar."""
-    in_utc = from_micros(seconds * 1_000_000)
+    """The wall clock in ``time_zone`` to the second, or null for an instant outside the calendar."""
+    in_utc = from_micros(F.floor(seconds) * 1_000_000)
     return F.when(
         seconds.between(_FIRST_EPOCH_SECOND, _LAST_EPOCH_SECOND),
         F.convert_timezone(F.lit("UTC"), F.lit(time_zone), in_utc),

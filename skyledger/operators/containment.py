@@ -30,7 +30,8 @@ def containment_join(
     first_occurrence = F.when(my_start == 0, F.instr(theirs, mine) == their_start).otherwise(
         (F.instr(mine, theirs) == my_start) & (mine != theirs)
     )
-    return probes.join(index, name_meets_substring & first_occurrence, "left").drop("_start", "_piece")
+    # Catalyst sizes the index by its names rather than their substrings, and would broadcast far too much.
+    return probes.join(index.hint("merge"), name_meets_substring & first_occurrence, "left").drop("_start", "_piece")
 
 
 def _with_pieces(rows: DataFrame, name: str, itself: bool, substrings: bool) -> DataFrame:

@@ -13,6 +13,7 @@ CITY_LEVEL = 2
 # The two ledgers: areas whose full backfill is done, and station names that were searched for in vain.
 FINISHED_AREAS = "finished_areas"
 REJECTED_STATIONS = "rejected_stations"
+LEDGERS = (FINISHED_AREAS, REJECTED_STATIONS)
 
 
 @dataclass(frozen=True)

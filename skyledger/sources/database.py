@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.keys import absent_from
 from skyledger.schemas import TableSpec
-from skyledger.session import checkpoint_and_measure
+from skyledger.session import checkpoint_and_measure, scratch_folder
 
 PREFIX = "spark.skyledger.jdbc."
 _DEFAULTS = {"numPartitions": "8", "batchsize": "5000", "fetchsize": "5000", "preferTimestampNTZ": "true"}
@@ -46,10 +45,20 @@ class Database:
 
     @classmethod
     def for_trial(cls, spark: SparkSession) -> Database:
-        """The configured database. A single-process session without one gets a new one in its own memory."""
-        if spark.conf.get(f"{PREFIX}url", None) or not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        """The configured database, or else a new embedded one in the scratch folder.
+
+        Only the process that opened an embedded database can use it, so a cluster needs a configured one.
+        """
+        folder = scratch_folder(spark, "database")
+        one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) and folder.startswith("file:")
+        if spark.conf.get(f"{PREFIX}url", None) or not one_process:
             return cls.from_session(spark)
-        embedded = {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "numPartitions": "2"}
+        embedded = {
+            "url": f"jdbc:derby:{folder.removeprefix('file:')};create=true",
+            # More connections only contend for its locks, and reads need none since they never overlap a write.
+            "numPartitions": "2",
+            "sessionInitStatement": "SET ISOLATION READ UNCOMMITTED",
+        }
         return cls(spark, embedded, key_text_type="VARCHAR(32672)")
 
     def read(self, spec: TableSpec, span: Span | None = None) -> DataFrame:

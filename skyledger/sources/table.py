@@ -11,7 +11,6 @@ import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,8 @@ REPLACES_MONTHS = "REPLACES_MONTHS"
 REPLACES_ALL = "REPLACES_ALL"
 
 
-class Written(NamedTuple):
+@dataclass(frozen=True)
+class Written:
     """How many rows a write stored, and those rows as read back from its files."""
 
     count: int

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.frames import no_rows, union_all
-from skyledger.schemas import FINISHED_AREAS, NAME_LISTS, QUARANTINE, REJECTED_STATIONS, STORED_TABLES, TableSpec
+from skyledger.schemas import LEDGERS, NAME_LISTS, QUARANTINE, STORED_TABLES, TableSpec
 from skyledger.sources import filesystem
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.ledger import Ledger
@@ -47,7 +47,7 @@ class Warehouse:
         """The landed data together with this warehouse's tables and ledgers as they stand, for queries."""
         for spec in STORED_TABLES:
             landed = landed.with_table(spec, self.table(spec).read())
-        for name in (FINISHED_AREAS, REJECTED_STATIONS):
+        for name in LEDGERS:
             landed = landed.with_list(name, self.ledger(name).names())
         return landed
 

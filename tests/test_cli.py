@@ -59,3 +59,27 @@ def test_a_refresh_that_stopped_ends_in_the_same_tables(spark, options, tmp_path
     assert_rows(warehouse.published("requests/station_searches").select("keywords", "city_name"), [("戊站", "甲市")])
     main(["query", "daily_missing_days", "--output", str(tmp_path / "missing"), *options])
     assert_rows(spark.read.parquet(str(tmp_path / "missing")), [("甲", MARCH.replace(day=3), MARCH)])
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("plan-daily --mode full", "requests/daily_pages"),
+        ("plan-archive --archive-years 2013 2013", "requests/archive_months"),
+        ("plan-current", "requests/current_polls"),
+        ("store-payloads", "raw_archive"),
+        ("quarantine-failures", "quarantine/response_quarantine"),
+        ("merge-csv", "weather_hourly"),
+        ("archive-to-csv", "hourly_csv"),
+        ("export-csv --output {warehouse}/out", "out"),
+        ("export-slugs --output {warehouse}/out", "out"),
+        ("deduplicate-hourly", "weather_hourly_deduplicated"),
+        ("backfill-codes", "weather_hourly"),
+        ("compact rejected_stations", "ledgers/rejected_stations"),
+        ("stream search-outcomes --inbox {data}/place_replies* --files-per-batch 1", "monitors/search_outcomes"),
+    ],
+)
+def test_each_command_writes_its_output(spark, sample, tmp_path, command, written):
+    arguments = [word.format(warehouse=tmp_path, data=sample) for word in command.split()]
+    main([*arguments, "--data", sample, "--warehouse", str(tmp_path), "--today", "2013-03-15"])
+    assert any(path.stat().st_size for path in (tmp_path / written).rglob("part-*"))

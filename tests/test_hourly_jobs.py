@@ -30,7 +30,7 @@ from tests.support import assert_rows
 ONE, TWO, THREE = (datetime(2013, 3, 10, hour, 30) for hour in (1, 2, 3))
 CITIES = [city("01", "甲乙市"), city("01", "甲乙市"), city("02", "甲丙市"), city("03", "甲乙县", level=3)]
 PHRASE = ' Haze, "N/A"\\\n'
-FULL = {"temp": 36.5, "feels_like": -40, "dewPt": 0, "rh": 75, "wdir_cardinal": "", "wdir": 70, "wspd": 25}
+FULL = {"temp": 36.5, "feels_like": -40, "dewPt": 0, "rh": 75.0, "wdir_cardinal": "", "wdir": 70, "wspd": 25}
 CONVERTED = ("甲乙", "01", TWO, 2, -40, -18, 75, "", 70, 40, 30.07, 0.0, PHRASE, "0")
 
 
