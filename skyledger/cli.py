@@ -214,7 +214,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
 
     query = add("query", "run a ready-made query; the warehouse is only read", _query)
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {inspect.getdoc(run).splitlines()[0]}" for name, run in QUERIES.items())
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries listed below")
     query.add_argument("--output", help="write Parquet to this new folder instead of showing the first rows")
     return parser
 

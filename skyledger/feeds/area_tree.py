@@ -9,6 +9,7 @@ from skyledger.feeds.records import as_records
 from skyledger.functions.documents import parse_fields, parse_whole
 from skyledger.functions.text import drop_last_character
 from skyledger.operators.frames import union_all, with_column_once
+from skyledger.operators.lookup import Lookup
 from skyledger.schemas import AREAS, SAVED_FILES
 from skyledger.session import checkpoint_and_measure
 
@@ -44,9 +45,10 @@ def area_records(files: DataFrame) -> DataFrame:
 
 def province_cities(files: DataFrame, provinces: DataFrame) -> DataFrame:
     """The distinct ``city`` names directly below the roots named in ``provinces``, less their last character."""
-    roots = files.select(F.explode(parse_whole(F.col("body"), "array<string>")).alias("text"))
-    chosen = with_column_once(roots, "root", parse_fields(F.col("text"), NODE)).select("root.name", "root.children")
-    children = chosen.join(provinces, "name", "left_semi").select(F.explode("children").alias("text"))
+    texts = files.select("file_id", F.explode(parse_whole(F.col("body"), "array<string>")).alias("text"))
+    roots = with_column_once(texts, "root", parse_fields(F.col("text"), NODE)).select("file_id", "root.*")
+    chosen = Lookup.of(provinces.select("name"), "name").join(roots, "file_id", "left_semi")
+    children = chosen.select(F.explode("children").alias("text"))
     named = with_column_once(children, "child", parse_fields(F.col("text"), "struct<name: string>"))
     return named.select(drop_last_character(F.col("child.name")).alias("city")).where(F.col("city") != "").distinct()
 

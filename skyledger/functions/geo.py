@@ -18,9 +18,10 @@ def on_earth(latitude: Column, longitude: Column) -> Column:
 def to_point(latitude: Column, longitude: Column) -> Column:
     """The place as x, y and z in km from the centre, where poles and the date line are nothing special."""
     north, east = F.radians(latitude), F.radians(longitude)
+    from_axis = F.when(F.abs(latitude) < 90, EARTH_RADIUS_KM * F.cos(north)).otherwise(0.0)
     return F.struct(
-        (EARTH_RADIUS_KM * F.cos(north) * F.cos(east)).alias("x"),
-        (EARTH_RADIUS_KM * F.cos(north) * F.sin(east)).alias("y"),
+        (from_axis * F.cos(east)).alias("x"),
+        (from_axis * F.sin(east)).alias("y"),
         (EARTH_RADIUS_KM * F.sin(north)).alias("z"),
     )
 

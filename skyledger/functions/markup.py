@@ -1,14 +1,15 @@
 """Pull raw text out of the history site's HTML.
 
 Spark's XML functions refuse ordinary HTML, and a pattern cannot honour an ancestor path, so this step
-runs in Python, on Arrow batches. It only finds text; trimming and typing stay in Spark.
+runs in Python, on Arrow batches. It only finds text; trimming and typing stay in Spark. One pattern
+splits a page into tags, several times faster than ``html.parser`` does.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -20,9 +21,6 @@ from pyspark.sql import functions as F
 DAY_PATH = ("div.main.clearfix", "div.main_left.inleft", "div.tian_three", "ul", "li")
 LINK_PATH = ("div.tablebox", "table", "tr", "td", "li", "a")
 
-# A tag name, its raw attribute text, and its children: elements, raw text, or None for a comment.
-Element = tuple[str, str, list]
-
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _TOKEN = re.compile(
     rf"""(?:
@@ -63,6 +61,35 @@ _END_BARRIERS = {
 }
 
 
+class Element:
+    """A tag, its unparsed attributes, and its children: elements, undecoded text, or None for a comment."""
+
+    __slots__ = ("attributes", "children", "tag")
+
+    def __init__(self, tag: str, attributes: str = "", text: str = ""):
+        self.tag, self.attributes, self.children = tag, attributes, [text] if text else []
+
+    def elements(self) -> list[Element]:
+        return [child for child in self.children if isinstance(child, Element)]
+
+    def descendants(self) -> Iterator[Element | str | None]:
+        pending = [self]
+        while pending:
+            yield (node := pending.pop())
+            if isinstance(node, Element):
+                pending.extend(reversed(node.children))
+
+    def attribute(self, wanted: str) -> str | None:
+        for name, *spellings in _ATTRIBUTE.findall(self.attributes):
+            if name.lower() == wanted:
+                return unescape("".join(spellings))
+        return None
+
+    def matches(self, step: str) -> bool:
+        tag, *classes = step.split(".")
+        return self.tag == tag and all(name in (self.attribute("class") or "").split() for name in classes)
+
+
 def day_cells(body: Column) -> Column:
     """For each day listed on a monthly page, the text of each of its cells."""
     return _per_page(find_days, body)
@@ -78,17 +105,19 @@ def _per_page(find: Callable[[str], list], body: Column) -> Column:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def find_in_batch(pages: pa.Array) -> pa.Array:
-        return pa.array([find(page.as_py() or "") for page in pages], pa.list_(pa.list_(pa.string())))
+        texts = (page.decode(errors="replace") if page else "" for page in pages.to_pylist())
+        return pa.array([find(text) for text in texts], pa.list_(pa.list_(pa.string())))
 
-    return F.arrow_udf(find_in_batch, "array<array<string>>")(body)
+    # Pages travel as bytes, since one that was cut inside a character is not valid text.
+    return F.arrow_udf(find_in_batch, "array<array<string>>")(body.cast("binary"))
 
 
 def find_days(page: str) -> list[list[str | None]]:
     """A cell is the first text directly inside a day's n-th child element, if that is a ``div``."""
     found = [_parse(page)]
     for step in DAY_PATH:
-        found = [child for parent in found for child in _elements(parent) if _matches(child, step)]
-    return [[_first_text(cell[2]) if cell[0] == "div" else None for cell in _elements(day)] for day in found]
+        found = [child for parent in found for child in parent.elements() if child.matches(step)]
+    return [[_first_text(cell.children) if cell.tag == "div" else None for cell in day.elements()] for day in found]
 
 
 def find_links(page: str) -> list[list[str | None]]:
@@ -97,25 +126,31 @@ def find_links(page: str) -> list[list[str | None]]:
     pending = [(_parse(page), 0)]
     while pending:
         element, steps = pending.pop()
-        if _matches(element, LINK_PATH[steps]):
+        if element.matches(LINK_PATH[steps]):
             if steps + 1 < len(LINK_PATH):
                 steps += 1
             else:
-                links.append([_first_text(_descendants(element)), _attribute(element, "href")])
-        pending.extend((child, steps) for child in reversed(_elements(element)))
+                links.append([_first_text(element.descendants()), element.attribute("href")])
+        pending.extend((child, steps) for child in reversed(element.elements()))
     return links
 
 
+def _first_text(nodes: Iterable) -> str | None:
+    for node in nodes:
+        if isinstance(node, str):
+            return unescape(node)
+    return None
+
+
 def _parse(page: str) -> Element:
     """The page's body, with unclosed and stray tags mended the way browsers mend them."""
-    body: Element = ("body", "", [])
-    opened = [body]
+    opened = [Element("body")]
     for cell, cell_attributes, cell_text, opaque_tag, slash, tag, attributes, text in _TOKEN.findall(page):
         if cell:
             _close(opened, ("p",), _BLOCKS)
-            opened[-1][2].append(("div", cell_attributes, [cell_text] if cell_text else []))
+            opened[-1].children.append(Element("div", cell_attributes, cell_text))
         elif not tag:
-            opened[-1][2].append((opaque_tag.lower(), "", []) if opaque_tag else None)
+            opened[-1].children.append(Element(opaque_tag.lower()) if opaque_tag else None)
         elif (tag := tag.lower()) in _FRAME:
             pass
         elif slash:
@@ -123,64 +158,32 @@ def _parse(page: str) -> Element:
         else:
             _open(opened, tag, attributes)
         if text:
-            siblings = opened[-1][2]
+            siblings = opened[-1].children
             siblings.append(siblings.pop() + text if siblings and isinstance(siblings[-1], str) else text)
-    return body
+    return opened[0]
 
 
 def _open(opened: list[Element], tag: str, attributes: str) -> None:
-    if tag in _TABLE_PARTS and not any(element[0] == "table" for element in opened):
+    if tag in _TABLE_PARTS and not any(element.tag == "table" for element in opened):
         return
     if tag in _IMPLIED_ENDS:
         _close(opened, *_IMPLIED_ENDS[tag])
     if tag in _BLOCKS:
         _close(opened, ("p",), _BLOCKS)
-    if tag in _CELLS and opened[-1][0] != "tr":
+    if tag in _CELLS and opened[-1].tag != "tr":
         _open(opened, "tr", "")
-    element: Element = (tag, attributes, [])
-    opened[-1][2].append(element)
+    element = Element(tag, attributes)
+    opened[-1].children.append(element)
     if tag not in _VOID:
         opened.append(element)
 
 
 def _close(opened: list[Element], tags: Collection[str], barriers: Collection[str]) -> None:
     """End the innermost open element among ``tags``, unless a barrier is open inside it."""
-    for depth in range(len(opened) - 1, 0, -1):
-        tag = opened[depth][0]
-        if tag in tags:
-            del opened[depth:]
-            return
-        if tag in barriers:
+    depth = len(opened) - 1
+    while depth and opened[depth].tag not in tags:
+        if opened[depth].tag in barriers:
             return
-
-
-def _elements(parent: Element) -> list[Element]:
-    return [child for child in parent[2] if isinstance(child, tuple)]
-
-
-def _descendants(parent: Element) -> Iterator:
-    pending = [parent]
-    while pending:
-        node = pending.pop()
-        yield node
-        if isinstance(node, tuple):
-            pending.extend(reversed(node[2]))
-
-
-def _first_text(nodes: Iterator | list) -> str | None:
-    for node in nodes:
-        if isinstance(node, str):
-            return unescape(node)
-    return None
-
-
-def _attribute(element: Element, wanted: str) -> str | None:
-    for name, *spellings in _ATTRIBUTE.findall(element[1]):
-        if name.lower() == wanted:
-            return unescape("".join(spellings))
-    return None
-
-
-def _matches(element: Element, step: str) -> bool:
-    tag, *classes = step.split(".")
-    return element[0] == tag and all(name in (_attribute(element, "class") or "").split() for name in classes)
+        depth -= 1
+    if depth:
+        del opened[depth:]

@@ -55,8 +55,8 @@ def _hourly_phrases(hourly: DataFrame) -> DataFrame:
         F.col("weather").alias("phrase"),
     )
     described = observed.where(F.col("feed").isNotNull() & (strip(F.col("phrase")) != ""))
-    # This one shuffle serves the count, the window and the join with the daily terms.
-    counts = described.repartition("area_name", "wdate").groupBy(*day, "phrase").count()
+    # One partitioning serves both the window and the join with the daily terms.
+    counts = described.groupBy(*day, "phrase").count().repartition("area_name", "wdate")
     return counts.withColumn("phrase_weight", F.col("count") / F.sum("count").over(Window.partitionBy(*day)))
 
 

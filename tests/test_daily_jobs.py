@@ -29,7 +29,7 @@ def landed(land):
             "甲",
             FEBRUARY,
             ("2013-02-01 星期五", "1℃"),
-            ("2013-2-2", "12", "1.5℃", "　多云 ", " "),
+            ("2013-2-2", "12", "1.5℃", "\u3000多云 ", " "),
             ("2013-02-02", "9℃"),
             ("2013-02-30", "9℃"),
             ("2013-03-01", "9℃"),

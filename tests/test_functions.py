@@ -23,7 +23,7 @@ def check(frame):
 
 
 def test_strip_removes_all_unicode_white_space(check):
-    check(text.strip, "string", {"　 多 云\xa0\t\n": "多 云", "  ": "", "​": "​", None: None})
+    check(text.strip, "string", {"\u3000 多 云\xa0\t\n": "多 云", "  ": "", "\u200b": "\u200b", None: None})
 
 
 def test_the_last_character_is_a_code_point(check):

@@ -7,9 +7,11 @@ from html import escape
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from skyledger.functions.markup import find_days, find_links
+from skyledger.functions.markup import day_cells, find_days, find_links
 from tests.inputs import day_list
+from tests.support import assert_rows
 
 
 @pytest.mark.parametrize(
@@ -53,6 +55,13 @@ def test_links_need_the_whole_ancestor_path():
     assert find_links(page) == [["甲", "/one/x"], ["乙", None], [None, "a&b"]]
 
 
+def test_a_page_cut_inside_a_character_still_gives_its_days(frame):
+    page = day_list("<li><div>2013-03-01</div><div>晴").encode()
+    bodies = frame("body binary", [(page[: page.index("晴".encode()) + 1],), (None,)])
+    cells = bodies.select(day_cells(F.col("body").cast("string")))
+    assert_rows(cells, [([["2013-03-01", "\N{REPLACEMENT CHARACTER}"]],), ([],)])
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.lists(st.text(min_size=1), max_size=5), max_size=5), st.sampled_from(["", "</li>"]))
 def test_any_cell_text_survives(days, closing):
