@@ -29,11 +29,14 @@ class Database:
         options: those of Spark's JDBC source; ``numPartitions`` caps the connections.
         key_text_type: the type for a new table's text keys. Spark's default is a large object, which is
             slow to compare and cannot be indexed.
+        times_as_text: store wall-clock times as ISO text. JDBC passes timestamps through the JVM's own
+            time zone, which moves some by an hour if that zone has daylight saving.
     """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
     key_text_type: str = "VARCHAR(512)"
+    times_as_text: bool = False
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
@@ -59,14 +62,19 @@ class Database:
             "numPartitions": "2",
             "sessionInitStatement": "SET ISOLATION READ UNCOMMITTED",
         }
-        return cls(spark, embedded, key_text_type="VARCHAR(32672)")
+        return cls(spark, embedded, key_text_type="VARCHAR(32672)", times_as_text=True)
 
     def read(self, spec: TableSpec, span: Span | None = None) -> DataFrame:
-        """The whole table with its declared types. A ``span`` lets several connections read a stretch each."""
-        reader = self.spark.read.format("jdbc").options(**self._options(spec), customSchema=spec.ddl)
+        """The whole table with its declared types.
+
+        With a ``span``, several connections read a stretch of dates each. Spark cannot split on a
+        wall-clock time, so other tables take one connection unless ``options`` names a partition column.
+        """
+        options = self._options(spec)
         if span and spec.columns[spec.time_column] == "date":
-            reader = reader.options(partitionColumn=spec.time_column, lowerBound=span[0], upperBound=span[1])
-        return reader.load().select(*spec.columns)
+            options |= {"partitionColumn": spec.time_column, "lowerBound": span[0], "upperBound": span[1]}
+        rows = self.spark.read.load(format="jdbc", **options)
+        return rows.select(*(F.col(name).cast(kind) for name, kind in spec.columns.items()))
 
     def insert_absent(self, spec: TableSpec, rows: DataFrame, span: Span | None = None) -> int:
         """Create the table if need be, insert the rows whose key it lacks, and count them.
@@ -74,19 +82,23 @@ class Database:
         ``rows`` has one row per key. Given their ``span``, only that stretch of the table is compared.
         Each connection inserts in one transaction, so a stopped run can simply be repeated.
         """
-        rows = rows.select(*spec.columns)
-        key_types = ", ".join(f"{name} {self.key_text_type}" for name in spec.key if spec.columns[name] == "string")
-        creating = {"createTableColumnTypes": key_types, **self._options(spec)}
-        rows.limit(0).write.save(format="jdbc", mode="ignore", **creating)
-
+        self._write(spec, rows.limit(0), "ignore")
         stored = self.read(spec, span)
         if span:
             stored = stored.where(F.col(spec.time_column).cast("date").between(*span))
         # The new rows are settled first: a task must not scan the table while others hold locks on it.
         new, measured = checkpoint_and_measure(absent_from(rows, stored, spec.key), count=F.count("*"))
         if measured["count"]:
-            new.write.save(format="jdbc", mode="append", **self._options(spec))
+            self._write(spec, new, "append")
         return measured["count"]
 
+    def _write(self, spec: TableSpec, rows: DataFrame, mode: str) -> None:
+        as_text = [name for name, kind in spec.columns.items() if self.times_as_text and kind == "timestamp_ntz"]
+        types = [f"{name} {self.key_text_type}" for name in spec.key if spec.columns[name] == "string"]
+        types += [f"{name} VARCHAR(26)" for name in as_text]
+        options = {"createTableColumnTypes": ", ".join(types), **self._options(spec)}
+        sent = rows.select(*(F.col(name).cast("string") if name in as_text else name for name in spec.columns))
+        sent.write.save(format="jdbc", mode=mode, **options)
+
     def _options(self, spec: TableSpec) -> dict[str, str]:
         return {**_DEFAULTS, **self.options, "dbtable": spec.name}

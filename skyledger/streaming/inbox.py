@@ -20,7 +20,7 @@ class Inbox:
     """Where one stream reads from and where it remembers how far it got.
 
     Attributes:
-        folder: the folder that is watched.
+        folder: the folder that is watched, with all folders below it.
         progress: the stream's checkpoint. A stream started with the same one resumes where it stopped.
         interval: how often to look for files, such as ``"1 minute"``. Without it, the stream processes
             what has landed and stops.
@@ -43,7 +43,7 @@ class Inbox:
         if stateful and session.conf.get(_PARTITIONS, None) is None:
             session = session.newSession()
             session.conf.set(_PARTITIONS, session.sparkContext.defaultParallelism)
-        reader = session.readStream.schema(spec.ddl)
+        reader = session.readStream.schema(spec.ddl).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -105,7 +106,7 @@ def test_the_database_gets_each_day_once_and_unchanged(spark, land):
 
 @pytest.mark.parametrize("spec", [AREAS, WEATHER_HOURLY, STATIONS], ids=lambda spec: spec.name)
 def test_the_other_tables_survive_the_database(spark, sample, spec):
-    rows, database = Dataset(spark, sample).table(spec), Database.for_trial(spark)
+    rows, database = Dataset(spark, sample).table(spec), replace(Database.for_trial(spark), times_as_text=False)
     first, again = (sync_table(spec, rows, database) for _ in range(2))
     assert first.count > 0 == again.count
     unique = first_rows(spec.name, ", ".join(spec.key))

@@ -111,6 +111,20 @@ def test_a_late_older_row_replaces_nothing(feed, warehouse):
     assert_rows(latest, [("甲", 5, None), ("乙", 1, None), ("丙", 7, None)])
 
 
+def test_a_running_stream_follows_the_stored_table(spark, land, warehouse, tmp_path):
+    stored, latest = warehouse.table(WEATHER_HOURLY), warehouse.table(monitors.LATEST_CONDITIONS)
+    Path(stored.path).mkdir(parents=True)
+    inbox = Inbox(spark, stored.path, str(tmp_path / "progress"), interval="1 second")
+    stream = monitors.track_latest_conditions(inbox, warehouse)
+    try:
+        for time in (datetime(2013, 2, 1), _at(2)):
+            stored.append(land(weather_hourly=[{"area": "甲", "obs_time": time}]).table(WEATHER_HOURLY))
+            stream.processAllAvailable()
+            assert_rows(latest.read().select("area", "obs_time"), [("甲", time)])
+    finally:
+        stream.stop()
+
+
 def test_the_lowest_conclusive_reply_decides_whenever_it_lands(feed, warehouse):
     first = [search("甲站", reply_id=5), search("乙站", status=500, reply_id=6)]
     second = [search("甲站", candidate("甲站(东)", "150202"), reply_id=2), search("甲站", body="{", reply_id=1)]
