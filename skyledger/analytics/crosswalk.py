@@ -9,6 +9,7 @@ from skyledger.analytics.first_rows import unique_areas, unique_days, unique_obs
 from skyledger.feeds.city_codes import areas_at_level, city_codes
 from skyledger.operators.lookup import Lookup
 from skyledger.schemas import ARCHIVE_SOURCE, CITY_LEVEL, CURRENT_SOURCE
+from skyledger.session import checkpoint
 
 DAILY, ARCHIVE, CURRENT = FEEDS = ("daily", "archive", "current")
 
@@ -20,7 +21,7 @@ def hourly_feed() -> Column:
 
 def names_by_feed(areas: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
     """For every city, the names under which each feed stores it, and how many ``spellings`` that makes."""
-    used = (
+    used = checkpoint(
         daily.select(F.col("area_name").alias("spelling"), F.lit(DAILY).alias("feed"))
         .union(hourly.select("area", hourly_feed()))
         .where(F.col("feed").isNotNull())

@@ -86,8 +86,10 @@ def fill_report(gaps: DataFrame, pages: DataFrame, supplied: DataFrame) -> DataF
 
 
 def fill_preview(gaps: DataFrame, pages: DataFrame) -> DataFrame:
-    """The ``fill_report`` that loading the monthly ``pages`` would give, without storing anything."""
-    return fill_report(gaps, pages, page_items(pages).where(within_own_month()))
+    """The ``fill_report`` that loading the monthly ``pages`` would give. Only those for a gap are parsed."""
+    wanted = Lookup.of(gaps, *_AREA_MONTH)
+    items = page_items(wanted.join(pages, "page_id", "left_semi"))
+    return fill_report(wanted.rows, pages, items.where(within_own_month()))
 
 
 def page_revisions(pages: DataFrame, daily: DataFrame) -> DataFrame:
