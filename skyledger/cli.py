@@ -87,6 +87,10 @@ JOBS: dict[str, tuple[str, Callable[[Run], object]]] = {
         "rewrite the hourly CSV with text quoted and numbers bare",
         lambda run: hourly.export_quoted_csv(run.required_csv_lines(), run.args.output, run.warehouse, run.settings),
     ),
+    "export-converted-csv": (
+        "rewrite the output of archive-to-csv with text quoted and numbers bare",
+        lambda run: files.write_quoted_csv(run.warehouse.table(files.HOURLY_CSV).read(), run.args.output),
+    ),
     "export-slugs": (
         "write the JSON object from city to pinyin slug",
         lambda run: areas.export_city_slugs(run.landed, run.landed.names("provinces"), run.args.output),
@@ -199,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs = {name: add(name, summary, command) for name, (summary, command) in JOBS.items()}
     jobs["plan-daily"].add_argument("--mode", action="append", choices=MODES, help="default: both")
-    for name in ("export-csv", "export-slugs"):
+    for name in ("export-csv", "export-converted-csv", "export-slugs"):
         jobs[name].add_argument("--output", required=True, help="a folder that does not exist yet")
 
     sync = add("sync-database", "insert a table's missing rows into the database in spark.skyledger.jdbc.*", _sync)

@@ -22,6 +22,8 @@ def keep_first(
     """
     if columns is None:
         columns = [name for name in rows.columns if name not in key]
+    if not columns:
+        return rows.select(*key).distinct()
     groups = rows.groupBy(*key)
     if len(order) == 1 and all(isinstance(rows.schema[name].dataType, NumericType) for name in columns):
         # Fixed-width buffers let Spark aggregate by hashing instead of sorting.

@@ -26,6 +26,10 @@ REPLACES_MONTHS = "REPLACES_MONTHS"
 REPLACES_ALL = "REPLACES_ALL"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed the table during a write. The write does not count; run its job again."""
+
+
 @dataclass(frozen=True)
 class Written:
     """How many rows a write stored, and those rows as read back from its files."""
@@ -119,11 +123,14 @@ class Table:
         return rows.hint("rebalance", *self._folders) if self._folders else rows
 
     def _write(self, rows: DataFrame, effect: str, once: str = "") -> Written:
+        before = self._live_writes()
         number = 1 + max((taken for (taken,) in self._numbers_in("write=*")), default=0)
         folder, observation = f"{self.path}/write={number}", Observation()
         typed = [f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.spec.columns.items()]
         counted = rows.selectExpr(*typed, *self._folders).observe(observation, F.expr("count(*) as rows"))
         counted.write.save(folder, self.spec.file_format, partitionBy=self._folders, **self.spec.file_options)
+        if self._live_writes() != before:
+            raise ConcurrentWriteError(f"{self.path} has a second writer")
 
         marker = f"_DONE_{effect}.{once}" if once else f"_DONE_{effect}"
         repeated = once and filesystem.find(self.spark, self.path, f"write=*/{marker}")
@@ -169,7 +176,7 @@ class Table:
         return f"write >= coalesce(try_element_at(map({pairs}), year * 100 + month), 0)"
 
     def _within(self, months: Collection[date]) -> str:
-        """The folder condition prunes this table's files, and the time range the row groups of its origin."""
+        """The folder condition prunes this table's files; the time range reaches the scan of its origin."""
         if not months:
             return "false"
         time, kind = self.spec.time_column, self.spec.columns[self.spec.time_column]

@@ -61,6 +61,26 @@ def test_a_refresh_that_stopped_ends_in_the_same_tables(spark, options, tmp_path
     assert_rows(spark.read.parquet(str(tmp_path / "missing")), [("甲", MARCH.replace(day=3), MARCH)])
 
 
+def test_archive_folders_become_a_quoted_export(options, tmp_path):
+    main(["refresh", "--job", "area_tree_load", *options])
+    main(["archive-to-csv", *options])
+    main(["export-converted-csv", "--output", str(tmp_path / "export"), *options])
+    header, line = "".join(path.read_text("utf-8") for path in (tmp_path / "export").glob("part-*")).splitlines()
+    assert header.startswith('"area","code","obs_time","temperature",')
+    assert line == '"甲","11","2013-03-01 08:00:00",10,"","","","","","","",0.0,"","0"'
+
+
+def test_a_table_is_synced_to_the_configured_database(spark, sample, tmp_path, capsys):
+    spark.conf.set("spark.skyledger.jdbc.url", f"jdbc:derby:{tmp_path}/embedded;create=true")
+    try:
+        for _ in range(2):
+            main(["sync-database", "stations", "--data", sample, "--warehouse", str(tmp_path)])
+    finally:
+        spark.conf.unset("spark.skyledger.jdbc.url")
+    names = spark.read.parquet(f"{sample}/stations.parquet").select("station_name").distinct().count()
+    assert capsys.readouterr().out.splitlines() == [f"stations: {count} rows inserted" for count in (names, 0)]
+
+
 @pytest.mark.parametrize(
     ("command", "written"),
     [

@@ -27,6 +27,7 @@ def test_keep_first_never_mixes_rows(frame):
     rows = frame("key string, id int, n int, t string", [("a", 2, 7, "x"), ("a", 1, None, None), (None, 3, 1, "y")])
     assert_rows(keep_first(rows, ["key"], ["id"]), [("a", 1, None, None), (None, 3, 1, "y")])
     assert_rows(keep_first(rows, ["key"], ["id"], ["n"]), [("a", None), (None, 1)])
+    assert_rows(keep_first(rows, ["key"], ["id"], []), [("a",), (None,)])
 
 
 @pytest.mark.usefixtures("nothing_fits_broadcast")

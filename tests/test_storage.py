@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.jobs.sync import sync_table
@@ -17,7 +18,7 @@ from skyledger.session import checkpoint_root, scratch_folder
 from skyledger.sources.database import Database
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.ledger import Ledger, read_name_file
-from skyledger.sources.table import Table
+from skyledger.sources.table import ConcurrentWriteError, Table
 from tests.inputs import FEBRUARY, FETCHED, JANUARY, MARCH
 from tests.support import assert_matches_sql, assert_rows
 
@@ -52,6 +53,21 @@ def test_an_unfinished_write_changes_nothing(spark, frame, tmp_path, monkeypatch
     assert_rows(table.read(), [(JANUARY, 1), (MARCH, 3)])
 
 
+def test_of_two_overlapping_writes_the_slower_one_fails(spark, frame, tmp_path, monkeypatch):
+    table, save = Table(spark, str(tmp_path), DAYS), DataFrameWriter.save
+    table.append(frame(DAYS.ddl, [(JANUARY, 1)]))
+
+    def save_then_interfere(*args, **options):
+        save(*args, **options)
+        monkeypatch.undo()
+        table.append(frame(DAYS.ddl, [(MARCH, 3)]))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_then_interfere)
+    with pytest.raises(ConcurrentWriteError):
+        table.compact()
+    assert_rows(table.read(), [(JANUARY, 1), (MARCH, 3)])
+
+
 def test_an_upsert_rewrites_only_its_months(spark, frame, tmp_path):
     second = date(2013, 2, 2)
     table = Table(spark, str(tmp_path), DAYS, origin=frame(DAYS.ddl, [(JANUARY, 1), (FEBRUARY, 1)]))
