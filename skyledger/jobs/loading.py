@@ -14,7 +14,7 @@ from skyledger.feeds.records import LANDING_ORDER, accepted, rejected
 from skyledger.functions.times import month_of
 from skyledger.operators.conform import conform
 from skyledger.operators.keys import absent_from, keep_first
-from skyledger.operators.lookup import fits_broadcast, row_bytes
+from skyledger.operators.lookup import Lookup, fits_broadcast, row_bytes
 from skyledger.schemas import QUARANTINE, TableSpec
 from skyledger.session import checkpoint_and_measure
 from skyledger.settings import RunSettings
@@ -68,11 +68,7 @@ def load_records(
     """
     batch = admit(job, records, spec, warehouse, settings)
     table = warehouse.table(spec)
-    stored = table.read(batch.months)
-    if batch.small:
-        # The stored keys are sifted as they are scanned, so a small batch never shuffles a large table.
-        stored = stored.join(F.broadcast(batch.rows.select(*spec.key)), list(spec.key), "left_semi")
-
+    stored = _possible_matches(table.read(batch.months), batch, spec)
     id_order = () if spec.time_column else order
     values = [name for name in spec.data_columns if name not in spec.key]
     new = absent_from(keep_first(batch.rows, spec.key, order, [*values, *id_order]), stored, spec.key)
@@ -109,3 +105,19 @@ def quarantine(job: str, records: DataFrame, warehouse: Warehouse) -> Written:
     """Keep each bad record once, however often it is delivered or the job is run."""
     bad = rejected(records).withColumn("job", F.lit(job)).select(*QUARANTINE.columns)
     return warehouse.quarantine(job).insert_absent(bad.dropDuplicates(list(QUARANTINE.key)))
+
+
+def _possible_matches(stored: DataFrame, batch: Batch, spec: TableSpec) -> DataFrame:
+    """Sift the stored rows as they are scanned, so that a load does not shuffle a table far larger than itself.
+
+    The sieve is the finest that fits a broadcast: the batch's keys, or else its areas and months.
+    """
+    if batch.small:
+        return stored.join(F.broadcast(batch.rows.select(*spec.key)), list(spec.key), "left_semi")
+    if spec.time_column:
+        month = month_of(F.col(spec.time_column)).alias("_month")
+        places = [name for name in spec.key if name != spec.time_column]
+        touched = Lookup.of(batch.rows.select(*places, month).distinct(), *places, "_month")
+        if touched.small:
+            return touched.join(stored.select("*", month), spec.time_column, "left_semi")
+    return stored

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 @contextmanager
-def shuffled_joins(spark: SparkSession) -> Iterator[None]:
+def shuffled_joins(spark: SparkSession, broadcast_limit: int = -1) -> Iterator[None]:
     """Make joins take the route that they take at scale, with any key of a few rows counting as hot."""
     settings = {
-        "spark.skyledger.broadcastLimitBytes": "-1",
+        "spark.skyledger.broadcastLimitBytes": str(broadcast_limit),
         "spark.skyledger.hotKeyRows": "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

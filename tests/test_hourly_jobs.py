@@ -25,7 +25,7 @@ from tests.inputs import (
     poll,
     saved_file,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_joins
 
 ONE, TWO, THREE = (datetime(2013, 3, 10, hour, 30) for hour in (1, 2, 3))
 CITIES = [city("01", "甲乙市"), city("01", "甲乙市"), city("02", "甲丙市"), city("03", "甲乙县", level=3)]
@@ -59,10 +59,14 @@ def archive(land):
     return land(archive_files=files, areas=CITIES, weather_hourly=[{"area": "甲乙", "obs_time": ONE, "source": "1"}])
 
 
-@pytest.mark.parametrize("at_scale", [False, True])
-def test_the_archive_is_converted_and_appended_once(archive, copy_of, request, at_scale):
-    if at_scale:
-        request.getfixturevalue("nothing_fits_broadcast")
+@pytest.fixture(params=[10_000, 150, -1], ids=["keys fit a broadcast", "only months fit", "nothing fits"])
+def any_broadcast_limit(request, spark):
+    with shuffled_joins(spark, broadcast_limit=request.param):
+        yield
+
+
+@pytest.mark.usefixtures("any_broadcast_limit")
+def test_the_archive_is_converted_and_appended_once(archive, copy_of):
     warehouse = copy_of(archive)
     assert_rows(hourly.load_archive(archive, warehouse, SETTINGS).rows, [CONVERTED, _sparse(THREE, 0.12)])
     assert hourly.load_archive(archive, warehouse, SETTINGS).inserted == 0
