@@ -30,6 +30,7 @@ def days_between(daily: DataFrame, areas: DataFrame, first: date, last: date) ->
 
 
 def missing_days(coverage: DataFrame) -> DataFrame:
+    """One row for each missing day of each area."""
     days = days_of(F.col("missing_set"), F.col("month_start"))
     return coverage.where(F.col("missing_set") != 0).select("area_name", F.explode(days).alias("wdate"), "month_start")
 

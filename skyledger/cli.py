@@ -40,6 +40,7 @@ class Run:
     settings: settings.RunSettings
 
     def csv_lines(self) -> DataFrame | None:
+        """The lines of the loose CSV files if any were given, else of the landed ones, if there are any."""
         if self.args.hourly_csv:
             return files.read_hourly_lines(self.landed.spark, self.args.hourly_csv)
         return data_lines(self.landed.saved_files("hourly_csv")) if self.landed.has(schemas.SAVED_FILES) else None

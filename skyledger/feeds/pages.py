@@ -19,6 +19,7 @@ LOCATION_SUFFIX = ":9:CN"
 
 
 def failed_pages(pages: DataFrame) -> DataFrame:
+    """A bad record for each page that came with an error status, or did not come at all."""
     return failed_responses(pages.withColumn("failure", transport_failure()), WEB_PAGES)
 
 

@@ -29,14 +29,17 @@ PICKED, EMPTY, NO_RAILWAY, RETRY = "picked", "empty", "no_railway", "retry"
 
 
 def is_railway_station(candidate: Column) -> Column:
+    """The exact rule: a railway station and nothing else."""
     return candidate["typecode"] == RAILWAY_STATION
 
 
 def is_railway(candidate: Column) -> Column:
+    """The prefix rule, which also takes the halls, exits and yards of a station."""
     return candidate["typecode"].startswith(RAILWAY_PREFIX)
 
 
 def first_candidate(candidates: Column, rule: Callable[[Column], Column]) -> Column:
+    """The best-ranked candidate that meets the rule, or null."""
     return F.get(F.filter(candidates, rule), 0)
 
 

@@ -97,6 +97,7 @@ def admit(job: str, records: DataFrame, spec: TableSpec, warehouse: Warehouse, s
 
 
 def refuse_if_strict(job: str, records: DataFrame, settings: RunSettings) -> None:
+    """In a strict run, raise ``BadInputError`` if any record is bad."""
     if settings.strict and (bad := rejected(records).select(*QUARANTINE.key).first()):
         raise BadInputError(f"{job}: {bad.reason} in {bad.feed} {bad.record_id} at position {bad.position}")
 

@@ -33,6 +33,7 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> Lookup:
+        """Compute ``rows`` now, checkpoint them and measure their size."""
         saved, measured = checkpoint_and_measure(rows, size=F.sum(row_bytes(rows)))
         return cls(saved, key, fits_broadcast(rows.sparkSession, measured["size"]))
 

@@ -31,6 +31,7 @@ def area_coverage(areas: DataFrame, daily: DataFrame, months: Sequence[date], to
 
 
 def months_with_gaps(areas: DataFrame, daily: DataFrame, months: Sequence[date], today: date) -> DataFrame:
+    """The part of ``area_coverage`` in which a day is missing."""
     return area_coverage(areas, daily, months, today).where(F.col("missing_set") != 0)
 
 

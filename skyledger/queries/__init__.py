@@ -1,6 +1,7 @@
 """Ready-made queries. Each takes a session and a folder of Parquet tables, and returns a DataFrame.
 
-Those that run a job do so on a trial copy of the folder's tables, kept under ``spark.checkpoint.dir``,
-and return what the job wrote; the folder itself is never changed. Beside each module, ``*_sql.py``
-states the same results in plain DuckDB SQL, as an independent check for the tests.
+To query a live warehouse, pass ``warehouse.over(landed)`` in place of the folder. Queries that run a
+job do so on a trial copy of the tables, kept under ``spark.checkpoint.dir``, and return what the job
+wrote; their source is never changed. Beside each module, ``*_sql.py`` states the same results in plain
+DuckDB SQL, as an independent check for the tests.
 """

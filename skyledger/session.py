@@ -24,7 +24,7 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults. Without ``master``, spark-submit chooses one."""
+    """A session with ``SESSION_DEFAULTS`` and then ``settings`` on top of what spark-submit was given."""
     builder = SparkSession.builder.appName("skyledger").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -62,6 +62,7 @@ class Dataset:
         return keep_first(self._list(list_name), ["name"], ["entry_id"], ["entry_id", "detail"])
 
     def with_table(self, spec: TableSpec, rows: DataFrame) -> Dataset:
+        """The same dataset with ``rows`` in place of one table."""
         return replace(self, swapped={**self.swapped, spec.name: rows})
 
     def with_list(self, list_name: str, entries: DataFrame) -> Dataset:

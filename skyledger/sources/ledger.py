@@ -21,6 +21,7 @@ class Ledger:
         self.lines = Table(spark, path, _LINES, None if origin is None else _to_lines(origin))
 
     def names(self, column: str = "name") -> DataFrame:
+        """The distinct names, in a column of the given name."""
         return self.lines.read().select(_to_name(F.col("line")).alias(column)).distinct()
 
     def add(self, names: DataFrame) -> int:

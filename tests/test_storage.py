@@ -145,7 +145,16 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
 
 
+def _session_without_shared_folder(master: str) -> Mock:
+    return Mock(sparkContext=Mock(master=master, getCheckpointDir=lambda: None), conf=Mock(get=lambda *_: None))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
-    session = Mock(sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None), conf=Mock(get=lambda *_: None))
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
-        checkpoint_root(session)
+        checkpoint_root(_session_without_shared_folder("yarn"))
+
+
+def test_a_local_session_without_a_shared_folder_gets_its_own():
+    session = _session_without_shared_folder("local[2]")
+    checkpoint_root(session)
+    assert Path(*session.sparkContext.setCheckpointDir.call_args.args).is_dir()
