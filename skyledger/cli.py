@@ -183,7 +183,12 @@ def _landed(spark: SparkSession, args: argparse.Namespace) -> Dataset:
     if args.rejected_names:
         landed = landed.with_list(schemas.REJECTED_STATIONS, read_name_file(spark, args.rejected_names))
     paths = {"area_tree": args.area_trees, "station_dump": args.station_dumps}
-    if saved := [files.read_saved_files(spark, path, kind) for kind, path in paths.items() if path]:
+    saved = []
+    for kind, path in paths.items():
+        if path:
+            read = files.read_saved_lines if path.endswith(".jsonl") else files.read_saved_files
+            saved.append(read(spark, path, kind))
+    if saved:
         if landed.has(schemas.SAVED_FILES):
             saved.append(landed.table(schemas.SAVED_FILES))
         landed = landed.with_table(schemas.SAVED_FILES, union_all(saved))
@@ -238,7 +243,7 @@ def _common_options() -> argparse.ArgumentParser:
     common.add_argument("--strict", action="store_true", help="fail on bad input instead of quarantining it")
     loose = common.add_argument_group("loose files")
     loose.add_argument("--archive-folders", metavar="ROOT", help="ROOT/<city>/<year>-<month>.json")
-    loose.add_argument("--area-trees", metavar="PATH", help="JSON arrays of nested areas")
+    loose.add_argument("--area-trees", metavar="PATH", help="JSON arrays of nested areas, or *.jsonl of roots")
     loose.add_argument("--station-dumps", metavar="PATH", help="JSON objects from a station name to its candidates")
     loose.add_argument("--hourly-csv", metavar="PATH", help="unquoted hourly CSV")
     loose.add_argument("--catalog-csv", metavar="PATH", help="CSV with location_id and location_name_zh")

@@ -55,6 +55,18 @@ def read_saved_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     )
 
 
+def read_saved_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Like ``read_saved_files`` for files too large for one task, with one JSON object on each line.
+
+    A line of an area tree is one root, and a line of a station dump holds some of its entries. Each
+    line counts as a file, with ids that rise through the real one.
+    """
+    body = F.concat(F.lit("["), "value", F.lit("]")) if kind == "area_tree" else F.col("value")
+    line_id = _file_id().bitwiseAND(-(2**40)) + _place_in_file()
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    return lines.select(line_id.alias("file_id"), F.lit(kind).alias("kind"), body.alias("body"))
+
+
 def read_hourly_lines(spark: SparkSession, path: str) -> DataFrame:
     """The data lines of unquoted hourly CSV files of any size, in the shape of ``hourly_csv.data_lines``.
 

@@ -32,7 +32,7 @@ def options(land, tmp_path) -> list[str]:
     }
     arguments = ["--data", landed.root, "--warehouse", str(tmp_path / "warehouse")]
     for option, content in loose.items():
-        path = tmp_path / option.strip("-")
+        path = tmp_path / (option.strip("-") + (".jsonl" if option == "--station-dumps" else ""))
         path.write_text(content, "utf-8")
         arguments += [option, str(path)]
     month = tmp_path / "archive" / "甲" / "2013-3.json"

@@ -1,4 +1,4 @@
-"""Readers and writers of loose files."""
+"""Readers and writers of loose files. The files, damaged ones included, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import AnalysisException
 
+from skyledger.feeds.area_tree import flatten_trees
 from skyledger.sources import files
+from tests.inputs import node
 from tests.support import assert_rows
 
 HEADER = "area,code,obs_time,{},feels_like,dewpoint,humidity,wind,wind_dir,wind_speed,pressure,precip,weather,source"
@@ -32,6 +34,13 @@ def test_saved_files_are_read_whole(spark, tmp_path):
     assert_rows(rows.drop("file_id"), [("area_tree", '[\n{"name": "甲"}\n]')])
 
 
+def test_a_tree_with_one_root_per_line_keeps_its_order_and_loses_only_bad_lines(spark, tmp_path):
+    roots = [json.dumps(node("2", "乙", 1, node("21", "丙", 2))), "", '{"cut": ', json.dumps(node("1", "甲", 1))]
+    (tmp_path / "tree.jsonl").write_text("\n".join(roots))
+    nodes = flatten_trees(files.read_saved_lines(spark, str(tmp_path), "area_tree"))
+    assert [row.code for row in nodes.orderBy("file_id", "post_order").collect()] == ["21", "2", "1"]
+
+
 @pytest.mark.parametrize("spelling", ["temperature", "temprature"])
 def test_hourly_csv_is_read_under_either_header(spark, tmp_path, spelling):
     (tmp_path / "hours.csv").write_text(f"{HEADER.format(spelling)}\r\n\r\n{LINE}\r\n", "utf-8")
