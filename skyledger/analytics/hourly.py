@@ -42,7 +42,7 @@ def in_metric_units(hourly: DataFrame) -> DataFrame:
 def daily_summaries(hourly: DataFrame) -> DataFrame:
     """One summary per area, source and day. Sources stay apart because their units of precipitation differ."""
     day = ["area", "source", "wdate"]
-    # Summing up by phrase first makes the commonest phrase a plain minimum, which is far cheaper than ``mode``.
+    # Summing up by phrase first makes the commonest phrase a plain minimum; ``mode`` would keep a map per group.
     phrases = (
         unique_observations(hourly, "source", "temperature", "humidity", "wind_speed", "precip", "weather")
         .withColumn("wdate", F.col("obs_time").cast("date"))
