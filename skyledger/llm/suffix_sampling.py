@@ -46,7 +46,7 @@ def sample_suffixes(documents: DataFrame, min_length: int, whole_corpus: bool =
     anchors = map_batches(documents, _anchors, ANCHORS, min_length=min_length)
     if whole_corpus:
         sharing = F.count("*").over(Window.partitionBy("head_hash"))
-        anchors = anchors.withColumn("sharing", sharing).where("repeated or sharing > 1")
+        anchors = anchors.withColumn("sharing", sharing).where("anchor is null or repeated or sharing > 1")
     places = anchors.groupBy("doc_id").agg(F.collect_list(F.struct("start", "anchor", "end")).alias("places"))
     places = checkpoint_as_table(places)
     needed = Lookup.of(places.select("doc_id"), "doc_id").join(documents, "doc_id", "left_semi")
