@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from skyledger.operators.lookup import Lookup
 
 # A run of digits, small ASCII letters and characters beyond ASCII; a run of anything but ASCII white space.
-ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+ALPHANUMERIC_WORD = r"[a-z\x{80}-\x{10FFFF}0-9]+"
+SPACED_WORD = r"\S+"
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
