@@ -94,22 +94,27 @@ def _scan(documents: DataFrame, shingles: DataFrame, widths: list[int]) -> DataF
     split = documents.select("doc_id", words("text", ALPHANUMERIC_WORD).alias("words"))
     placed = split.withColumn("width", F.explode(F.lit(widths)))
     placed = placed.withColumn("position", window_starts(F.size("words"), F.col("width")))
-    shingle = _shingle(F.col("position"), F.col("width")).alias("shingle")
-    places = placed.select("doc_id", F.size("words").alias("n_words"), "width", "position", shingle)
-
-    cells = _with_filter_bits(shingles).groupBy("cell").agg(F.bit_or("bits").alias("present"))
-    at_start = F.col("position") == 0
-    passing = _with_filter_bits(places).join(F.broadcast(cells), "cell", "left")
-    passing = passing.where(at_start | F.expr("present & bits = bits")).select(places.columns)
+    position, width = F.col("position"), F.col("width")
+
+    spelled = shingles.select(F.split("shingle", " ").alias("words")).withColumn("width", F.size("words"))
+    cells = _with_filter_bits(spelled, F.lit(0), max(widths)).groupBy("cell").agg(F.bit_or("bits").alias("present"))
+    at_start = position == 0
+    passing = (
+        _with_filter_bits(placed, position, max(widths))
+        .join(F.broadcast(cells), "cell", "left")
+        .where(at_start | F.expr("present & bits = bits"))
+        .select("doc_id", F.size("words").alias("n_words"), width, position, _shingle(position, width).alias("shingle"))
+    )
     known = Lookup.of(shingles.withColumn("known", F.lit(True)), "shingle").join(passing, "doc_id", "left")
     known = known.where(at_start | F.col("known"))
     return known.withColumn("shingle", F.when(F.col("known"), F.col("shingle"))).drop("known")
 
 
-def _with_filter_bits(shingled: DataFrame) -> DataFrame:
-    """Add the Bloom filter's ``cell`` for each shingle, and its three ``bits`` there."""
+def _with_filter_bits(rows: DataFrame, start: Column, widest: int) -> DataFrame:
+    """Add the Bloom filter's ``cell`` and three ``bits`` for the shingle at ``start``, without joining its words."""
+    members = (F.when(F.col("width") > skip, F.get("words", start + skip)) for skip in range(widest))
     bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (40, 48, 56))
-    hashed = shingled.withColumn("hash", F.xxhash64("shingle"))
+    hashed = rows.withColumn("hash", F.xxhash64(*members))
     return hashed.withColumns({"cell": F.pmod("hash", F.lit(FILTER_CELLS)), "bits": F.expr(bits)})
 
 
