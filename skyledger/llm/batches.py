@@ -64,7 +64,7 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def strings_between(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def strings_between(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     """The reverse of ``flat_bytes``, without copying the bytes."""
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 

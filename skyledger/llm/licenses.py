@@ -8,20 +8,38 @@ duplicate detection", 2008).
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import astuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.batches import (
+    Batches,
+    flat_bytes,
+    lists_between,
+    map_batches,
+    offsets_of,
+    ranges,
+    strings_between,
+    text_slices,
+)
 from skyledger.llm.corpus import ALPHANUMERIC_WORD, texts, words
 from skyledger.llm.license_templates import TEMPLATES, Template
-from skyledger.operators.frames import with_column_once
 from skyledger.session import checkpoint_as_table
 
 # The templates and their words are broadcast, so their size has a bound. All SPDX license texts would fit.
 MOST_TEMPLATE_CHARACTERS = 8 << 20
 
+# Lower-cases A to Z and blanks all other ASCII but letters and digits, which leaves the ``ALPHANUMERIC_WORD``s.
+_SEPARATORS = bytes(range(0x21)) + string.punctuation.encode() + b"\x7f"
+_TO_WORDS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)).lower()
+_BLOCKS = "doc_id long, n_words long, stride int, start int, block array<string>"
+
 
 def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """Per document: ``n_words``, its ``matches``, their sorted ``labels``, and the best containment as ``score``.
@@ -35,9 +53,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     without words matches nothing. Documents are identified by ``one_per_id``; other columns are ignored; an empty
     table gives no rows.
     """
-    split = with_column_once(texts(documents), "words", words("text", ALPHANUMERIC_WORD)).drop("text")
-    wanted = _template_table(documents.sparkSession, templates)
-    frequencies = F.broadcast(checkpoint_as_table(_frequencies(split, wanted)))
+    documents, wanted = texts(documents), checkpoint_as_table(_template_table(documents.sparkSession, templates))
+    frequencies = F.broadcast(checkpoint_as_table(_frequencies(documents, wanted)))
     ordered = _in_global_order(wanted, "phrase", ["template"], frequencies)
     ordered = checkpoint_as_table(ordered.join(wanted, "template"))
     prefixes = ordered.select(
@@ -46,11 +63,12 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
         "needed",
         F.explode(F.slice("tokens", 1, F.size("tokens") - F.col("needed") + 1)).alias("word"),
     )
-    blocks = checkpoint_as_table(_blocks(split, prefixes))
+    probes = dict(prefixes.groupBy("stride").agg(F.collect_set("word")).collect())
+    blocks = checkpoint_as_table(map_batches(documents, _blocks, _BLOCKS, probes=probes))
     matches = _verify(_candidates(blocks, frequencies, prefixes), ordered)
 
     listed = matches.groupBy("doc_id").agg(F.sort_array(F.collect_set("match")).alias("matches"))
-    sizes = blocks.groupBy("doc_id").agg(F.max("n_words").cast("long").alias("n_words"))
+    sizes = blocks.where("stride = 0").select("doc_id", "n_words")
     joined = sizes.join(listed, "doc_id", "left").withColumn("matches", F.coalesce("matches", F.array()))
     return joined.withColumns(
         {
@@ -65,7 +83,7 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
         raise ValueError(f"scan for at most {MOST_TEMPLATE_CHARACTERS} characters of templates at a time")
     rows = [(number, *astuple(template)) for number, template in enumerate(templates)]
     table = spark.createDataFrame(rows, "template int, label string, text string, share double, verbatim boolean")
-    table = table.withColumn("phrase", words("text", ALPHANUMERIC_WORD)).where(F.size("phrase") > 0)
+    table = table.coalesce(1).withColumn("phrase", words("text", ALPHANUMERIC_WORD)).where(F.size("phrase") > 0)
     return table.selectExpr(
         "template",
         "label",
@@ -76,12 +94,12 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     )
 
 
-def _frequencies(split: DataFrame, templates: DataFrame) -> DataFrame:
-    """How often the corpus and the templates have each template word. No other word can add to an overlap."""
-    in_templates = templates.select(F.explode("phrase").alias("word"))
-    in_corpus = split.select(F.explode("words").alias("word"))
-    in_corpus = in_corpus.join(F.broadcast(in_templates.distinct()), "word", "left_semi")
-    return in_corpus.union(in_templates).groupBy("word").agg(F.count("*").alias("frequency"))
+def _frequencies(documents: DataFrame, templates: DataFrame) -> DataFrame:
+    """How often the corpus has each template word. No other word can add to an overlap."""
+    unseen = templates.select(F.explode("phrase").alias("word"), F.lit(0).alias("frequency")).distinct()
+    vocabulary = [row.word for row in unseen.collect()]
+    counts = map_batches(documents, _count_words, "word string, frequency long", vocabulary=vocabulary)
+    return counts.union(unseen).groupBy("word").agg(F.sum("frequency").alias("frequency"))
 
 
 def _in_global_order(rows: DataFrame, column: str, keys: list[str], frequencies: DataFrame) -> DataFrame:
@@ -90,16 +108,6 @@ def _in_global_order(rows: DataFrame, column: str, keys: list[str], frequencies:
     return known.groupBy(keys).agg(F.sort_array(F.collect_set(F.struct("frequency", "word")))["word"].alias("tokens"))
 
 
-def _blocks(split: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The two blocks around each prefix word of a text, and for every text one row that may have no block."""
-    probes = prefixes.select("word", "stride").distinct().withColumn("back", F.explode(F.lit([0, 1])))
-    placed = split.select("doc_id", "words", F.posexplode_outer("words").alias("position", "word"))
-    hits = placed.join(F.broadcast(probes), "word", "left").where("stride is not null or coalesce(position, 0) = 0")
-    started = hits.withColumn("start", F.expr("int(greatest(position div stride - back, 0) * stride)"))
-    block = F.slice("words", F.col("start") + 1, 2 * F.col("stride")).alias("block")
-    return started.select("doc_id", F.size("words").alias("n_words"), "stride", "start", block).distinct()
-
-
 def _candidates(blocks: DataFrame, frequencies: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The pairs of block and template that pass the prefix, length and positional filters."""
     sets = _in_global_order(blocks, "block", ["doc_id", "stride", "start", "block"], frequencies)
@@ -126,3 +134,46 @@ def _verify(candidates: DataFrame, templates: DataFrame) -> DataFrame:
     containment = F.col("overlap") / F.size("members")
     match = F.struct(start.alias("start"), end.alias("end"), "label", containment.alias("containment"), "verbatim")
     return placed.select("doc_id", match.alias("match"))
+
+
+def _split(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, end to end, and the number of each word's text."""
+    data, offsets = flat_bytes(text)
+    pieces = pc.ascii_split_whitespace(strings_between(data.tobytes().translate(_TO_WORDS), offsets))
+    is_word = pc.not_equal(pieces.flatten(), "")
+    return pieces.flatten().filter(is_word), pc.list_parent_indices(pieces).filter(is_word).to_numpy()
+
+
+def _count_words(batches: Batches, vocabulary: list[str]) -> Batches:
+    known, counts = pa.array(vocabulary, pa.string()), np.zeros(len(vocabulary), np.int64)
+    for batch in text_slices(batches):
+        counts += np.bincount(pc.index_in(_split(batch["text"])[0], known).drop_null(), minlength=len(known))
+    yield pa.record_batch({"word": known, "frequency": counts})
+
+
+def _blocks(batches: Batches, probes: dict[int, list[str]]) -> Batches:
+    """The blocks that hold one of the prefix words for their stride, and for every text an empty one of stride 0."""
+    any_probe = pa.array(set().union(*probes.values()), pa.string())
+    for batch in text_slices(batches):
+        found, owners = _split(batch["text"])
+        bounds = offsets_of(np.bincount(owners, minlength=len(batch)))
+        hits = np.flatnonzero(pc.is_in(found, any_probe))
+        places = {0: np.arange(len(batch)) << 32}
+        for stride, prefix in probes.items():
+            own = hits[np.flatnonzero(pc.is_in(found.take(hits), pa.array(prefix)))]
+            start = (own - bounds[owners[own]]) // stride * stride
+            places[stride] = np.unique(owners[own] << 32 | np.stack([start, np.maximum(start - stride, 0)]))
+        for stride, packed in places.items():
+            owner, start = np.divmod(packed, 1 << 32)
+            n_words = np.diff(bounds)[owner]
+            lengths = np.minimum(2 * stride, n_words - start)
+            members = found.take(ranges(bounds[owner] + start, lengths)).cast(pa.string())
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(owner),
+                    "n_words": n_words,
+                    "stride": np.full(len(owner), stride, np.int32),
+                    "start": start.astype(np.int32),
+                    "block": lists_between(members, offsets_of(lengths)),
+                }
+            )
