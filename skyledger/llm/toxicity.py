@@ -131,16 +131,16 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The terms whose surplus in toxic examples is so unlikely that chance would let through at most one."""
     partial = map_batches(examples, _count_examples, "term string, examples long, toxic long")
     counts = partial.groupBy("term").agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
-    counts = checkpoint_as_table(counts.where(F.col("examples") >= FEWEST_EXAMPLES))
-    tested, usual = counts.agg(F.count("*"), F.sum("toxic") / F.sum("examples")).first()
-    if not usual or usual == 1:
+    counts, testable = checkpoint_as_table(counts), F.col("examples") >= FEWEST_EXAMPLES
+    tested, usual = counts.agg(F.count_if(testable), F.sum("toxic") / F.sum("examples")).first()
+    if not tested or usual in (0, 1):
         return []
 
     def log_ratio(observed: Column, share: float) -> Column:
         return F.coalesce(observed * F.log(observed / (F.col("examples") * share)), F.lit(0.0))
 
     surprise = log_ratio(F.col("toxic"), usual) + log_ratio(F.col("examples") - F.col("toxic"), 1 - usual)
-    telling = counts.where((F.col("toxic") > usual * F.col("examples")) & (surprise >= math.log(tested)))
+    telling = counts.where(testable & (F.col("toxic") > usual * F.col("examples")) & (surprise >= math.log(tested)))
     return [row.term for row in telling.orderBy(surprise.desc(), "term").limit(max_terms).collect()]
 
 
