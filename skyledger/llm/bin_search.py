@@ -33,14 +33,13 @@ def improve(bins: Sequence[Sequence[int]], lengths: Sequence[int], capacity: int
     while changed:
         changed = False
         underfull = sorted((one for one in every if 0 < one.fill < capacity), key=lambda one: one.fill)
-        while underfull:
-            taker = underfull.pop()
+        for taker in reversed(underfull):
             for giver in underfull:
-                while taker.can_gain_from(giver):
+                if taker.fill == capacity or giver.fill > taker.fill:
+                    break
+                while giver is not taker and taker.can_gain_from(giver):
                     taker.gain_from(giver)
                     changed = True
-                if taker.fill == capacity:
-                    break
     return [one.items for one in every if one.items]
 
 
@@ -52,8 +51,7 @@ class _Bin:
         self._hold(list(items))
 
     def can_gain_from(self, other: _Bin) -> bool:
-        fits = self._takes_one & other._ones or self._takes_two & other._twos
-        return bool(fits) and self.fill >= other.fill
+        return bool(self._takes_one & other._ones or self._takes_two & other._twos)
 
     def gain_from(self, other: _Bin) -> None:
         """Make the exchange with ``other`` that fills this bin most."""
