@@ -132,11 +132,12 @@ def rebalance(owners: Sequence[int | None], loads: Sequence[int], shards: int, t
 def _next_move(
     members: list[set[int]], totals: list[int], loads: Sequence[int], allowed_gap: float
 ) -> tuple[int, int, int] | None:
-    """The slot that best evens out the lightest shard and the heaviest one that has a slot to spare."""
+    """The slot that brings the lightest shard, or the heaviest one with a slot to spare, closest to the mean."""
     target, *others = sorted(range(len(totals)), key=totals.__getitem__)
+    mean = sum(totals) / len(totals)
     for source in reversed(others):
-        gap = totals[source] - totals[target]
-        fitting = [(abs(2 * loads[slot] - gap), slot) for slot in members[source] if 0 < loads[slot] < gap]
+        gap, ideal = totals[source] - totals[target], min(totals[source] - mean, mean - totals[target])
+        fitting = [(abs(loads[slot] - ideal), slot) for slot in members[source] if 0 < loads[slot] < gap]
         if gap > allowed_gap and fitting:
             return min(fitting)[1], source, target
     return None
