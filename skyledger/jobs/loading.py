@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.feeds.records import LANDING_ORDER, accepted, rejected
@@ -18,11 +19,15 @@ from skyledger.operators.lookup import Lookup, fits_broadcast, row_bytes
 from skyledger.schemas import QUARANTINE, TableSpec
 from skyledger.session import checkpoint_and_measure
 from skyledger.settings import RunSettings
-from skyledger.sources.table import Written
+from skyledger.sources.manifest import ConcurrentWriteError
+from skyledger.sources.table import Table, Written
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# How often a load compares its batch again because another job appended to the table first.
+RETRIES = 4
+
 
 class BadInputError(ValueError):
     """A strict run met input that would have been quarantined. Nothing was written."""
@@ -67,12 +72,7 @@ def load_records(
     In tables without a time column the new ids follow ``order``.
     """
     batch = admit(job, records, spec, warehouse, settings)
-    table = warehouse.table(spec)
-    stored = _possible_matches(table.read(batch.months), batch, spec)
-    id_order = () if spec.time_column else order
-    values = [name for name in spec.data_columns if name not in spec.key]
-    new = absent_from(keep_first(batch.rows, spec.key, order, [*values, *id_order]), stored, spec.key)
-    written = table.append(conform(new, spec, settings.now()), id_order)
+    written = _append_new(batch, warehouse.table(spec), order, settings)
     log.info("%s: inserted %d rows into %s, quarantined %d", job, written.count, spec.name, batch.quarantined)
     return LoadResult(written.count, batch.quarantined, written.rows.select(*spec.data_columns))
 
@@ -84,14 +84,16 @@ def admit(job: str, records: DataFrame, spec: TableSpec, warehouse: Warehouse, s
     The quarantine is written before the table, because a restarted job may skip input whose rows it
     finds stored.
     """
-    measures = {"bad": F.count("reason"), "key_bytes": F.sum(row_bytes(records.select(*spec.key)))}
+    bad_id, key_bytes = F.when(F.col("reason").isNotNull(), F.col("record_id")), row_bytes(records.select(*spec.key))
+    measures = {"first_bad": F.min(bad_id), "last_bad": F.max(bad_id), "key_bytes": F.sum(key_bytes)}
     if spec.time_column:
         measures["months"] = F.collect_set(F.when(F.col("reason").isNull(), month_of(F.col(spec.time_column))))
     records, measured = checkpoint_and_measure(records, **measures)
     quarantined = 0
-    if measured["bad"]:
+    if measured["first_bad"] is not None:
         refuse_if_strict(job, records, settings)
-        quarantined = quarantine(job, records, warehouse).count
+        among = F.col("record_id").between(measured["first_bad"], measured["last_bad"])
+        quarantined = quarantine(job, records, warehouse, among).count
     small = fits_broadcast(warehouse.spark, measured["key_bytes"])
     return Batch(accepted(records), measured.get("months"), small, quarantined)
 
@@ -102,10 +104,27 @@ def refuse_if_strict(job: str, records: DataFrame, settings: RunSettings) -> Non
         raise BadInputError(f"{job}: {bad.reason} in {bad.feed} {bad.record_id} at position {bad.position}")
 
 
-def quarantine(job: str, records: DataFrame, warehouse: Warehouse) -> Written:
+def quarantine(job: str, records: DataFrame, warehouse: Warehouse, among: Column | None = None) -> Written:
     """Keep each bad record once, however often it is delivered or the job is run."""
     bad = rejected(records).withColumn("job", F.lit(job)).select(*QUARANTINE.columns)
-    return warehouse.quarantine(job).insert_absent(bad.dropDuplicates(list(QUARANTINE.key)))
+    return warehouse.quarantine(job).insert_absent(bad.dropDuplicates(list(QUARANTINE.key)), among)
+
+
+def _append_new(batch: Batch, table: Table, order: Sequence[str], settings: RunSettings) -> Written:
+    spec = table.spec
+    id_order = () if spec.time_column else order
+    values = [name for name in spec.data_columns if name not in spec.key]
+    offered = keep_first(batch.rows, spec.key, order, [*values, *id_order])
+
+    def attempt() -> Written:
+        current = table.pinned()
+        new = absent_from(offered, _possible_matches(current.read(batch.months), batch, spec), spec.key)
+        return current.append(conform(new, spec, settings.now()), id_order)
+
+    for _ in range(RETRIES):
+        with suppress(ConcurrentWriteError):
+            return attempt()
+    return attempt()
 
 
 def _possible_matches(stored: DataFrame, batch: Batch, spec: TableSpec) -> DataFrame:

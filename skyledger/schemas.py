@@ -14,6 +14,8 @@ CITY_LEVEL = 2
 FINISHED_AREAS = "finished_areas"
 REJECTED_STATIONS = "rejected_stations"
 LEDGERS = (FINISHED_AREAS, REJECTED_STATIONS)
+# The lists of the places that the three weather feeds track.
+ALLOWLISTS = ("archive_cities", "daily_areas", "current_areas")
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,7 @@ class TableSpec:
         required: columns that must not be null.
         blank_by_default: text columns in which null is stored as ``''``.
         max_lengths: the longest text, in code points, that a relational copy of the table accepts.
+        newest_wins: whether a later row hides those with its key, so that an update need only be appended.
     """
 
     name: str
@@ -40,6 +43,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     blank_by_default: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    newest_wins: bool = False
     file_format: str = "parquet"
     file_options: Mapping[str, str] = field(default_factory=dict)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,21 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole, by renaming a draft. Returns False, and changes nothing, if the path is taken."""
+    (system, location), (_, draft) = _resolve(spark, path), _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    return not system.exists(location) and system.rename(draft, location)
+
+
 def _resolve(spark: SparkSession, path: str):
     context = spark.sparkContext
     location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -1,48 +1,80 @@
-"""A set of names that only grows, kept as UTF-8 text with one name per line."""
+"""Sets that only grow: of names, kept as UTF-8 text with one name per line, and of input that a job is done with."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.lookup import Lookup
 from skyledger.schemas import TableSpec
+from skyledger.session import checkpoint_and_measure
 from skyledger.sources import filesystem
 from skyledger.sources.table import Table
 
-_LINES = TableSpec("ledger", {"line": "string"}, key=("line",), file_format="text")
-# A line break inside a name would turn it into two names, so it is percent-encoded.
-_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+_LINES = TableSpec("ledger", {"name": "string"}, key=("name",), file_format="text")
+_SET_ASIDE = TableSpec("ledger", {"name": "string"}, key=("name",))
+_RECEIPTS = TableSpec("receipts", {"receipt": "bigint"}, key=("receipt",))
 
 
 class Ledger:
-    """The ledger in the folder ``path``, starting from the names in ``origin``, or else empty."""
+    """The ledger in the folder ``path``, starting from the names in ``origin``, or else empty.
+
+    Names are written as they are. One with a line break would read as two, so it is set aside in Parquet instead.
+    """
 
     def __init__(self, spark: SparkSession, path: str, origin: DataFrame | None = None):
-        self.lines = Table(spark, path, _LINES, None if origin is None else _to_lines(origin))
+        whole, broken = (None, None) if origin is None else _split(origin.toDF("name"))
+        self.lines = Table(spark, path, _LINES, whole)
+        self.set_aside = Table(spark, f"{path}_with_line_breaks", _SET_ASIDE, broken)
 
     def names(self, column: str = "name") -> DataFrame:
         """The distinct names, in a column of the given name."""
-        return self.lines.read().select(_to_name(F.col("line")).alias(column)).distinct()
+        return self.lines.read().union(self.set_aside.read()).toDF(column).distinct()
 
     def add(self, names: DataFrame) -> int:
         """Append those values of a one-column DataFrame that are new, and count them."""
-        return self.lines.insert_absent(_to_lines(names).distinct()).count
+        names, measured = checkpoint_and_measure(names.toDF("name").distinct(), broken=F.count_if(_has_line_break()))
+        whole, broken = _split(names)
+        set_aside = self.set_aside.insert_absent(broken).count if measured["broken"] else 0
+        return self.lines.insert_absent(whole).count + set_aside
+
+
+@dataclass(frozen=True)
+class Receipts:
+    """The landed rows that a job has dealt with, each known by a hash of the columns in ``identity``."""
+
+    spark: SparkSession
+    path: str
+    identity: tuple[str, ...]
+
+    def with_seen(self, rows: DataFrame) -> DataFrame:
+        """Add the flag ``seen`` to landed rows."""
+        table = self._table.pinned()
+        if not table.manifest.parts:
+            return rows.withColumn("seen", F.lit(False))
+        known = Lookup.of(table.read().distinct().withColumn("seen", F.lit(True)), "receipt")
+        flagged = known.join(rows.withColumn("receipt", F.xxhash64(*self.identity)), self.identity[0], "left")
+        return flagged.drop("receipt").fillna(False, "seen")
+
+    def add(self, rows: DataFrame) -> None:
+        """Note these rows. Do so only after all that they yield is stored."""
+        self._table.append(rows.select(F.xxhash64(*self.identity).alias("receipt")).hint("rebalance"))
+
+    @property
+    def _table(self) -> Table:
+        return Table(self.spark, self.path, _RECEIPTS)
 
 
 def read_name_file(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct names in a text file or a folder of them; none if the path is absent."""
-    lines = spark.read.text([path] if filesystem.exists(spark, path) else [])
-    return lines.select(_to_name(F.col("value")).alias("name")).distinct()
+    """The distinct lines of a text file or a folder of them, as ``name``; none if the path is absent."""
+    return spark.read.text([path] if filesystem.exists(spark, path) else []).toDF("name").distinct()
 
 
-def _to_lines(names: DataFrame) -> DataFrame:
-    line = F.col("name")
-    for plain, escaped in _ESCAPES:
-        line = F.replace(line, F.lit(plain), F.lit(escaped))
-    return names.toDF("name").select(line.alias("line"))
+def _split(names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return names.where(~_has_line_break()), names.where(_has_line_break())
 
 
-def _to_name(line: Column) -> Column:
-    for plain, escaped in reversed(_ESCAPES):
-        line = F.replace(line, F.lit(escaped), F.lit(plain))
-    return line
+def _has_line_break() -> Column:
+    return F.col("name").rlike("[\r\n]")

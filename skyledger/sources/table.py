@@ -1,33 +1,26 @@
 """A table kept as plain files, written so that a job may stop at any moment.
 
-Each write goes to a folder of its own, ``<table>/write=<n>/[year=<y>/month=<m>/]``, and counts only
-once a marker file says that it finished. Nothing is overwritten or deleted, so a stopped job leaves
-the table as it was and a reader never sees half a write. A table has one writer at a time.
+Each write goes to a folder of its own, ``<table>/write=<name>/[year=<y>/month=<m>/]``, and counts only once a new
+manifest lists it. Nothing is overwritten or deleted, so a stopped job leaves the table as it was and a reader never
+sees half a write. Small appends are merged as they pile up, so the table's age does not slow down its use.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import no_rows, union_all
 from skyledger.operators.keys import absent_from, keep_first
 from skyledger.schemas import TableSpec
 from skyledger.sources import filesystem
-
-# What a finished write does to the rows before it. The name is part of its marker file.
-ADDS_ROWS = "ADDS_ROWS"
-REPLACES_MONTHS = "REPLACES_MONTHS"
-REPLACES_ALL = "REPLACES_ALL"
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table during a write. The write does not count; run its job again."""
+from skyledger.sources.manifest import ConcurrentWriteError, Manifest, Part
 
 
 @dataclass(frozen=True)
@@ -50,62 +43,99 @@ class Table:
     path: str
     spec: TableSpec
     origin: DataFrame | None = None
+    manifest: Manifest | None = None
+
+    def pinned(self) -> Table:
+        """The table as it is now. A write through the result fails if any other has come in between.
+
+        Read through it whatever decides the rows of that write.
+        """
+        return self if self.manifest else replace(self, manifest=Manifest.newest(self.spark, self.path))
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The rows as of now, unaffected by later writes; with ``months``, only those months are scanned."""
-        writes = self._live_writes()
-        rows = self._scan(writes)
-        if self.origin is not None and REPLACES_ALL not in writes.values():
-            rows = union_all([rows, self.origin.selectExpr("*", "0 as write", *self._folder_values)])
-        if REPLACES_MONTHS in writes.values():
-            rows = rows.where(self._not_superseded(writes))
-        if months is not None and self.spec.time_column:
-            rows = rows.where(self._within(months))
-        return rows.drop("write", *self._folders)
+        manifest = self.pinned().manifest
+        if months is None or not self.spec.time_column:
+            return self._visible(self._with_origin(self._scan(manifest.parts), manifest))
+        wanted = set(map(_month_number, months))
+        parts = [replace(part, months=sorted(wanted.intersection(part.months))) for part in manifest.parts]
+        return self._visible(self._with_origin(self._scan(parts), manifest).where(self._within(months)))
+
+    def read_at(self, times: Collection[date]) -> DataFrame:
+        """The rows that have one of these few times. Only the parts whose span includes one are opened."""
+        manifest, texts = self.pinned().manifest, [time.isoformat() for time in times]
+        parts = [part for part in manifest.parts if any(part.span[0] <= text <= part.span[1] for text in texts)]
+        time, kind = self.spec.time_column, self.spec.columns[self.spec.time_column]
+        rows = replace(self, manifest=replace(manifest, parts=parts)).read(times)
+        return rows.where(F.col(time).isin([F.lit(text).cast(kind) for text in texts]))
 
     def appended(self) -> DataFrame:
         """The rows of all appends since the table was copied or last replaced."""
-        appends = [number for number, effect in self._live_writes().items() if effect == ADDS_ROWS]
-        return self._scan(appends).drop("write", *self._folders)
+        return self._visible(self._scan([part for part in self.pinned().manifest.parts if part.appended]))
 
     def append(self, rows: DataFrame, order: Sequence[str] = (), once: str = "") -> Written:
         """Add rows. If the table has ids, they get new ones above all others, rising in ``order``.
 
-        Of several appends with the same ``once`` label, such as a replayed batch, only the first counts.
+        An append with the same ``once`` label as the one before it, such as a replayed batch, does not count.
         """
-        rows = self._arranged(rows, order)
+        table = self.pinned()
+        manifest, rows = table.manifest, self._arranged(rows, order)
         if self.spec.id_column:
-            rows = rows.withColumn(self.spec.id_column, F.monotonically_increasing_id() + (self._last_id() + 1))
-        return self._write(rows, ADDS_ROWS, once)
-
-    def insert_absent(self, rows: DataFrame) -> Written:
-        """Append those of ``rows``, which are one per key, whose key is not stored."""
-        return self.append(absent_from(rows, self.read(), self.spec.key))
+            rows = rows.withColumn(self.spec.id_column, F.monotonically_increasing_id() + (table._last_id() + 1))
+        part, last_id = table._write(rows)
+        if not part.rows or (once and once == manifest.last_label):
+            return self._written([])
+        changes = {"last_id": last_id, "last_label": once or manifest.last_label}
+        table._commit(parts=[*manifest.parts, replace(part, appended=True)], **changes)._merge_small_parts()
+        return self._written([part])
+
+    def insert_absent(self, rows: DataFrame, among: Column | None = None) -> Written:
+        """Append those of ``rows``, which are one per key, whose key is not stored.
+
+        ``among`` is a condition on the key that all of them meet. It spares the scan the other stored rows.
+        """
+        table = self.pinned()
+        stored = table.read() if among is None else table.read().where(among)
+        return table.append(absent_from(rows, stored, self.spec.key))
 
     def replace(self, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
-        return self._write(self._arranged(rows), REPLACES_ALL)
+        table = self.pinned()
+        part, _ = table._write(self._arranged(rows))
+        table._commit(parts=[part], replaced_all=True, last_id=None)
+        return self._written([part])
 
     def replace_months(self, rows: DataFrame) -> Written:
         """Make ``rows`` the whole content of the months that they fall in."""
-        return self._write(self._arranged(rows), REPLACES_MONTHS)
+        table = self.pinned()
+        part, _ = table._write(self._arranged(rows))
+        if part.rows:
+            replaced = sorted({*table.manifest.replaced_months, *part.months})
+            parts = [*table.manifest.parts_without(part.months), part]
+            table._commit(parts=parts, replaced_months=replaced, last_id=None)
+        return self._written([part])
 
     def upsert(self, rows: DataFrame, months: Collection[date] | None = None) -> Written:
-        """Put ``rows`` in place of the stored rows with their keys.
+        """Put ``rows``, which are one per key, in place of the stored rows with their keys.
 
-        Given the ``months`` that hold all of them, only those are rewritten.
+        Where the newest row of a key wins anyway, that is an append. Otherwise, given the ``months`` that hold all
+        of them, only those are rewritten.
         """
-        both = union_all([rows.withColumn("_age", F.lit(0)), self.read(months).withColumn("_age", F.lit(1))])
+        if self.spec.newest_wins:
+            return self.append(rows)
+        table = self.pinned()
+        both = union_all([rows.withColumn("_age", F.lit(0)), table.read(months).withColumn("_age", F.lit(1))])
         merged = keep_first(both, self.spec.key, ["_age"])
-        return self.replace_months(merged) if self.spec.time_column else self.replace(merged)
+        return table.replace_months(merged) if self.spec.time_column else table.replace(merged)
 
     def compact(self) -> Written:
-        """Rewrite the table into one folder, after which no folder with a lower number is read again."""
-        return self.replace(self.read())
+        """Rewrite the table into one folder, after which neither an older folder nor the origin is read again."""
+        table = self.pinned()
+        return table.replace(table.read())
 
     def live_folders(self) -> list[str]:
         """The folders that reads use, oldest first. Any other is superseded, or was never finished."""
-        return [f"{self.path}/write={number}" for number in self._live_writes()]
+        return [f"{self.path}/write={part.name}" for part in self.pinned().manifest.parts]
 
     @property
     def _folders(self) -> tuple[str, ...]:
@@ -113,7 +143,7 @@ class Table:
 
     @property
     def _folder_values(self) -> list[str]:
-        return [f"{part}(`{self.spec.time_column}`) as {part}" for part in self._folders]
+        return [f"{unit}(`{self.spec.time_column}`) as {unit}" for unit in self._folders]
 
     def _arranged(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Partition rows for writing, so that small months are not scattered and large ones are split."""
@@ -122,58 +152,65 @@ class Table:
             return rows.orderBy(*order)
         return rows.hint("rebalance", *self._folders) if self._folders else rows
 
-    def _write(self, rows: DataFrame, effect: str, once: str = "") -> Written:
-        before = self._live_writes()
-        number = 1 + max((taken for (taken,) in self._numbers_in("write=*")), default=0)
-        folder, observation = f"{self.path}/write={number}", Observation()
-        typed = [f"cast(`{name}` as {kind}) as `{name}`" for name, kind in self.spec.columns.items()]
-        counted = rows.selectExpr(*typed, *self._folders).observe(observation, F.expr("count(*) as rows"))
-        counted.write.save(folder, self.spec.file_format, partitionBy=self._folders, **self.spec.file_options)
-        if self._live_writes() != before:
-            raise ConcurrentWriteError(f"{self.path} has a second writer")
-
-        marker = f"_DONE_{effect}.{once}" if once else f"_DONE_{effect}"
-        repeated = once and filesystem.find(self.spark, self.path, f"write=*/{marker}")
-        count = 0 if repeated else observation.get["rows"]
-        if count or effect == REPLACES_ALL:
-            filesystem.touch(self.spark, f"{folder}/{marker}")
-        return Written(count, self._scan([number] if count else []).drop("write", *self._folders))
-
-    def _live_writes(self) -> dict[int, str]:
-        """The effect of each finished write, oldest first, from the last one that replaced everything."""
-        markers = self._wildcards_in("write=*/_DONE_*")
-        writes = {int(number): marker.partition(".")[0] for number, marker in markers}
-        start = max((number for number, effect in writes.items() if effect == REPLACES_ALL), default=0)
-        return {number: writes[number] for number in sorted(writes) if number >= start}
-
-    def _wildcards_in(self, glob: str) -> list[tuple[str, ...]]:
-        """What each ``*`` stands for, in every path of the table that matches."""
-        pattern = re.compile(glob.replace("*", "([^/]*)") + "$")
-        return [pattern.search(path).groups() for path in filesystem.find(self.spark, self.path, glob)]
-
-    def _numbers_in(self, glob: str) -> list[tuple[int, ...]]:
-        return [tuple(map(int, parts)) for parts in self._wildcards_in(glob)]
-
-    def _scan(self, writes: Collection[int]) -> DataFrame:
-        columns = {**self.spec.columns, **dict.fromkeys(("write", *self._folders), "int")}
-        if not writes:
+    def _write(self, rows: DataFrame) -> tuple[Part, int | None]:
+        """Write a part, which does not count yet, and find its highest id. Names sort as versions do."""
+        name, observation = f"{self.manifest.version + 1:010d}-{uuid.uuid4().hex[:12]}", Observation()
+        measures = ["count(*) as rows"]
+        if time := self.spec.time_column:
+            measures += ["collect_set(year * 100 + month) as months"]
+            measures += [f"string({extreme}(`{time}`)) as {extreme}" for extreme in ("min", "max")]
+        if self.spec.id_column:
+            measures += [f"max(`{self.spec.id_column}`) as last_id"]
+        typed = [f"cast(`{column}` as {kind}) as `{column}`" for column, kind in self.spec.columns.items()]
+        observed = rows.selectExpr(*typed, *self._folders).observe(observation, *map(F.expr, measures))
+        folder = f"{self.path}/write={name}"
+        observed.write.save(folder, self.spec.file_format, partitionBy=self._folders, **self.spec.file_options)
+        found = observation.get
+        span = [(found.get(extreme) or "").replace(" ", "T") for extreme in ("min", "max")]
+        return Part(name, found["rows"], sorted(found.get("months", ())), span), found.get("last_id")
+
+    def _commit(self, **changes) -> Table:
+        return replace(self, manifest=self.manifest.commit(self.spark, self.path, **changes))
+
+    def _merge_small_parts(self) -> None:
+        """A merge changes no row, so one that loses to another writer is left to the next append."""
+        if small := self.manifest.parts_to_merge():
+            rows, time = self._visible(self._scan(small)), self.spec.time_column
+            rows = self._arranged(rows).sortWithinPartitions(*self._folders, time) if time else rows.hint("rebalance")
+            merged, _ = self._write(rows)
+            with suppress(ConcurrentWriteError):
+                self._commit(parts=[*self.manifest.parts[: -len(small)], replace(merged, appended=True)])
+
+    def _scan(self, parts: Collection[Part]) -> DataFrame:
+        columns = {**self.spec.columns, "write": "string", **dict.fromkeys(self._folders, "int")}
+        root = filesystem.literal(self.path)
+        if self._folders:
+            months = ((part.name, *divmod(month, 100)) for part in parts for month in part.months)
+            folders = [f"{root}/write={name}/year={year}/month={month}" for name, year, month in months]
+        else:
+            folders = [f"{root}/write={part.name}" for part in parts]
+        if not folders:
             return no_rows(self.spark, columns)
-        return self.spark.read.load(
-            [f"{filesystem.literal(self.path)}/write={number}" for number in writes],
-            format=self.spec.file_format,
-            schema=", ".join(f"`{name}` {kind}" for name, kind in columns.items()),
-            basePath=self.path,
-            **self.spec.file_options,
-        )
-
-    def _not_superseded(self, writes: dict[int, str]) -> str:
-        """The condition that no later write replaced a row's month."""
-        latest = {}
-        for number, year, month in sorted(self._numbers_in("write=*/year=*/month=*")):
-            if writes.get(number) == REPLACES_MONTHS:
-                latest[year * 100 + month] = number
-        pairs = ", ".join(f"{month}, {number}" for month, number in latest.items())
-        return f"write >= coalesce(try_element_at(map({pairs}), year * 100 + month), 0)"
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+        reader = self.spark.read.options(basePath=self.path, **self.spec.file_options)
+        return reader.load(folders, self.spec.file_format, schema)
+
+    def _with_origin(self, rows: DataFrame, manifest: Manifest) -> DataFrame:
+        if self.origin is None or manifest.replaced_all:
+            return rows
+        origin = self.origin.selectExpr("*", "'' as write", *self._folder_values)
+        if manifest.replaced_months:
+            origin = origin.where(~F.expr("year * 100 + month").isin(manifest.replaced_months))
+        return union_all([rows, origin])
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        if self.spec.newest_wins:
+            newest = F.max_by(F.struct(*self.spec.columns), "write")
+            return rows.groupBy(*self.spec.key).agg(newest.alias("_newest")).select("_newest.*")
+        return rows.drop("write", *self._folders)
+
+    def _written(self, parts: list[Part]) -> Written:
+        return Written(sum(part.rows for part in parts), self._scan(parts).drop("write", *self._folders))
 
     def _within(self, months: Collection[date]) -> str:
         """The folder condition prunes this table's files; the time range reaches the scan of its origin."""
@@ -181,12 +218,15 @@ class Table:
             return "false"
         time, kind = self.spec.time_column, self.spec.columns[self.spec.time_column]
         return f"""
-            year * 100 + month in ({", ".join(str(month.year * 100 + month.month) for month in sorted(months))})
+            year * 100 + month in ({", ".join(map(str, sorted(set(map(_month_number, months)))))})
             and `{time}` >= cast(trunc(date '{min(months)}', 'month') as {kind})
             and `{time}` < cast(last_day(date '{max(months)}') + 1 as {kind})"""
 
     def _last_id(self) -> int:
-        """Appends hand out rising ids, so after one there is no need to scan the whole table."""
-        number, effect = max(self._live_writes().items(), default=(0, None))
-        newest = self._scan([number]) if effect == ADDS_ROWS else self.read()
-        return newest.agg(F.max(self.spec.id_column)).first()[0] or 0
+        if self.manifest.last_id is not None:
+            return self.manifest.last_id
+        return self.read().agg(F.max(self.spec.id_column)).first()[0] or 0
+
+
+def _month_number(day: date) -> int:
+    return day.year * 100 + day.month

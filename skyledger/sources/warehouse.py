@@ -10,7 +10,7 @@ from skyledger.operators.frames import no_rows, union_all
 from skyledger.schemas import LEDGERS, NAME_LISTS, QUARANTINE, STORED_TABLES, TableSpec
 from skyledger.sources import filesystem
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.ledger import Ledger
+from skyledger.sources.ledger import Ledger, Receipts
 from skyledger.sources.table import Table, Written
 
 
@@ -34,6 +34,10 @@ class Warehouse:
         start = self.origin.names(name) if self.origin and self.origin.has(NAME_LISTS) else None
         return Ledger(self.spark, f"{self.root}/ledgers/{name}", start)
 
+    def receipts(self, job: str, *identity: str) -> Receipts:
+        """The landed rows, told apart by the columns in ``identity``, that a job has dealt with."""
+        return Receipts(self.spark, f"{self.root}/receipts/{job}", identity)
+
     def quarantine(self, job: str) -> Table:
         """A job's share of the quarantine. Each has its own, so different jobs can run at the same time."""
         return Table(self.spark, f"{self.root}/{QUARANTINE.name}/{job}", QUARANTINE)
