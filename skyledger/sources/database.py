@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from datetime import date
+from contextlib import closing
+from dataclasses import dataclass, field, replace
+from datetime import date, timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.frames import union_all
 from skyledger.operators.keys import absent_from
 from skyledger.schemas import TableSpec
 from skyledger.session import checkpoint_and_measure, scratch_folder
@@ -31,31 +36,38 @@ class Database:
             slow to compare and cannot be indexed.
         times_as_text: store wall-clock times as ISO text. JDBC passes timestamps through the JVM's own
             time zone, which moves some by an hour if that zone has daylight saving.
+        table_prefix: leads the name of every table.
     """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
     key_text_type: str = "VARCHAR(512)"
     times_as_text: bool = False
+    table_prefix: str = ""
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
-        """Take ``url``, ``user``, ``password`` and any other option from ``spark.skyledger.jdbc.*``."""
+        """Take ``url``, ``user``, ``password`` and any other option from ``spark.skyledger.jdbc.*``.
+
+        Times are stored as text unless the JVM's zone has a fixed offset, which keeps timestamps intact.
+        """
         settings = spark.conf.getAll
         if f"{PREFIX}url" not in settings:
             raise ValueError(f"set {PREFIX}url to the database to use")
-        return cls(spark, {name.removeprefix(PREFIX): settings[name] for name in settings if name.startswith(PREFIX)})
+        options = {name.removeprefix(PREFIX): settings[name] for name in settings if name.startswith(PREFIX)}
+        zone = spark.sparkContext._jvm.java.time.ZoneId.systemDefault()
+        return cls(spark, options, times_as_text=not zone.getRules().isFixedOffset())
 
     @classmethod
     def for_trial(cls, spark: SparkSession) -> Database:
-        """The configured database, or else a new embedded one in the scratch folder.
+        """New tables in the configured database, or else a new embedded one in the scratch folder.
 
         Only the process that opened an embedded database can use it, so a cluster needs a configured one.
         """
         folder = scratch_folder(spark, "database")
         one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) and folder.startswith("file:")
         if spark.conf.get(f"{PREFIX}url", None) or not one_process:
-            return cls.from_session(spark)
+            return replace(cls.from_session(spark), table_prefix=f"trial_{uuid.uuid4().hex[:8]}_")
         embedded = {
             "url": f"jdbc:derby:{folder.removeprefix('file:')};create=true",
             # More connections only contend for its locks, and reads need none since they never overlap a write.
@@ -65,16 +77,8 @@ class Database:
         return cls(spark, embedded, key_text_type="VARCHAR(32672)", times_as_text=True)
 
     def read(self, spec: TableSpec, span: Span | None = None) -> DataFrame:
-        """The whole table with its declared types.
-
-        With a ``span``, several connections read a stretch of dates each. Spark cannot split on a
-        wall-clock time, so other tables take one connection unless ``options`` names a partition column.
-        """
-        options = self._options(spec)
-        if span and spec.columns[spec.time_column] == "date":
-            options |= {"partitionColumn": spec.time_column, "lowerBound": span[0], "upperBound": span[1]}
-        rows = self.spark.read.load(format="jdbc", **options)
-        return rows.select(*(F.col(name).cast(kind) for name, kind in spec.columns.items()))
+        """The whole table with its declared types. With a ``span``, several connections read a stretch each."""
+        return self._read_between(spec, [None, *(self._borders(span)[1:-1] if span else ()), None])
 
     def insert_absent(self, spec: TableSpec, rows: DataFrame, span: Span | None = None) -> int:
         """Create the table if need be, insert the rows whose key it lacks, and count them.
@@ -82,16 +86,50 @@ class Database:
         ``rows`` has one row per key. Given their ``span``, only that stretch of the table is compared.
         Each connection inserts in one transaction, so a stopped run can simply be repeated.
         """
-        self._write(spec, rows.limit(0), "ignore")
-        stored = self.read(spec, span)
-        if span:
-            stored = stored.where(F.col(spec.time_column).cast("date").between(*span))
+        self._create_if_absent(spec, rows)
+        stored = self._read_between(spec, self._borders(span) if span else [None, None])
         # The new rows are settled first: a task must not scan the table while others hold locks on it.
         new, measured = checkpoint_and_measure(absent_from(rows, stored, spec.key), count=F.count("*"))
         if measured["count"]:
             self._write(spec, new, "append")
         return measured["count"]
 
+    def _borders(self, span: Span) -> list[date]:
+        """Days that cut the span into a stretch for each connection; the last one follows the span."""
+        first, last = span
+        connections, days = int({**_DEFAULTS, **self.options}["numPartitions"]), (last - first).days + 1
+        return sorted({first + timedelta(days * step // connections) for step in range(connections + 1)})
+
+    def _read_between(self, spec: TableSpec, borders: list[date | None]) -> DataFrame:
+        """Read from each border up to the next over a connection of its own. None is an open end."""
+        rows = self.spark.read.load(format="jdbc", **self._options(spec))
+
+        def before(day: date) -> Column:
+            return F.col(spec.time_column) < F.lit(str(day)).cast(rows.select(spec.time_column).schema[0].dataType)
+
+        stretches = (
+            rows.where(~before(start) if start else "true").where(before(end) if end else "true")
+            for start, end in pairwise(borders)
+        )
+        return union_all(stretches).select(*(F.col(name).cast(kind) for name, kind in spec.columns.items()))
+
+    def _create_if_absent(self, spec: TableSpec, rows: DataFrame) -> None:
+        """A new table gets an index on its time column, so that a sync reads only the stretch that it compares."""
+        try:
+            self._write(spec, rows.limit(0), "errorifexists")
+        except AnalysisException as error:
+            if "already exists" not in str(error):
+                raise
+            return
+        if spec.time_column:
+            java, options = self.spark.sparkContext._jvm, self._options(spec)
+            sql = java.org.apache.spark.sql
+            dialect = sql.jdbc.JdbcDialects.get(options["url"])
+            settings = sql.execution.datasources.jdbc.JDBCOptions(java.PythonUtils.toScalaMap(options))
+            table, column = options["dbtable"], dialect.quoteIdentifier(spec.time_column)
+            with closing(dialect.createConnectionFactory(settings).apply(-1)) as connection:
+                connection.createStatement().execute(f"CREATE INDEX {table}_by_time ON {table} ({column})")
+
     def _write(self, spec: TableSpec, rows: DataFrame, mode: str) -> None:
         as_text = [name for name, kind in spec.columns.items() if self.times_as_text and kind == "timestamp_ntz"]
         types = [f"{name} {self.key_text_type}" for name in spec.key if spec.columns[name] == "string"]
@@ -101,4 +139,4 @@ class Database:
         sent.write.save(format="jdbc", mode=mode, **options)
 
     def _options(self, spec: TableSpec) -> dict[str, str]:
-        return {**_DEFAULTS, **self.options, "dbtable": spec.name}
+        return {**_DEFAULTS, **self.options, "dbtable": self.table_prefix + spec.name}

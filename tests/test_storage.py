@@ -15,10 +15,12 @@ from skyledger.jobs.sync import sync_table
 from skyledger.queries.shared_sql import first_rows
 from skyledger.schemas import AREAS, STATIONS, WEATHER_DAILY, WEATHER_HOURLY, TableSpec
 from skyledger.session import checkpoint_root, scratch_folder
+from skyledger.sources import filesystem
 from skyledger.sources.database import Database
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.ledger import Ledger, read_name_file
-from skyledger.sources.table import ConcurrentWriteError, Table
+from skyledger.sources.manifest import MERGED_AT_ONCE, ConcurrentWriteError, Manifest, Part
+from skyledger.sources.table import Table
 from tests.inputs import FEBRUARY, FETCHED, JANUARY, MARCH
 from tests.support import assert_matches_sql, assert_rows
 
@@ -46,7 +48,7 @@ def test_an_unfinished_write_changes_nothing(spark, frame, tmp_path, monkeypatch
     table = Table(spark, str(tmp_path), DAYS)
     table.append(frame(DAYS.ddl, [(JANUARY, 1)]))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr("skyledger.sources.filesystem.touch", Mock(side_effect=OSError("stopped")))
+        patch.setattr("skyledger.sources.filesystem.publish_text", Mock(side_effect=OSError("stopped")))
         table.replace(frame(DAYS.ddl, [(FEBRUARY, 2)]))
     assert list(tmp_path.glob("*/year=2013/month=2/*.parquet"))
     table.append(frame(DAYS.ddl, [(MARCH, 3)]))
@@ -68,6 +70,56 @@ def test_of_two_overlapping_writes_the_slower_one_fails(spark, frame, tmp_path,
     assert_rows(table.read(), [(JANUARY, 1), (MARCH, 3)])
 
 
+def test_a_commit_between_read_and_write_is_refused(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path), DAYS)
+    table.append(frame(DAYS.ddl, [(JANUARY, 1)]))
+    pinned = table.pinned()
+    table.append(frame(DAYS.ddl, [(MARCH, 3)]))
+    for write in (pinned.insert_absent, pinned.upsert):
+        with pytest.raises(ConcurrentWriteError):
+            write(frame(DAYS.ddl, [(MARCH, 4)]))
+    assert_rows(table.read(), [(JANUARY, 1), (MARCH, 3)])
+
+
+def test_small_appends_are_merged_and_keep_their_ids(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path), NUMBERED)
+    rows = [table.append(frame("name string", [(str(number),)])).rows.first() for number in range(MERGED_AT_ONCE + 1)]
+    assert len(table.live_folders()) == 2 and rows == sorted(set(rows))
+    assert_rows(table.appended(), map(tuple, rows))
+
+
+def test_the_parts_and_the_cost_of_finding_them_grow_logarithmically(spark, monkeypatch):
+    stored, manifest, most_parts, rewritten = {}, Manifest(), 0, 0
+    monkeypatch.setattr(filesystem, "publish_text", lambda _, path, text: stored.setdefault(path, text))
+    monkeypatch.setattr(filesystem, "read_text", lambda _, path: stored[path])
+    monkeypatch.setattr(filesystem, "exists", Mock(side_effect=lambda _, path: path in stored))
+    for number in range(1500):
+        manifest = manifest.commit(spark, "t", parts=[*manifest.parts, Part("", 1 + number * 7 % 40, [], [], True)])
+        if small := manifest.parts_to_merge():
+            merged = Part("", sum(part.rows for part in small), [], [], True)
+            manifest = manifest.commit(spark, "t", parts=[*manifest.parts[: -len(small)], merged])
+            rewritten += merged.rows
+        most_parts = max(most_parts, len(manifest.parts))
+    assert most_parts <= 25 and rewritten <= 5 * sum(part.rows for part in manifest.parts)
+    assert Manifest.newest(spark, "t") == manifest and filesystem.exists.call_count <= 25
+
+
+def test_where_the_newest_row_wins_an_upsert_writes_only_its_own_rows(spark, frame, tmp_path):
+    table, second = Table(spark, str(tmp_path), replace(DAYS, newest_wins=True)), date(2013, 1, 2)
+    table.upsert(frame(DAYS.ddl, [(JANUARY, 0), (second, 0)]))
+    assert {table.upsert(frame(DAYS.ddl, [(second, -step)])).count for step in range(MERGED_AT_ONCE + 1)} == {1}
+    assert_rows(table.read(), [(JANUARY, 0), (second, -MERGED_AT_ONCE)])
+
+
+def test_a_read_at_one_time_opens_only_the_parts_that_span_it(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path), DAYS)
+    for days in ((1, 3), (4,), (2, 5)):
+        table.append(frame(DAYS.ddl, [(MARCH.replace(day=day), day) for day in days]))
+    rows = table.read_at([MARCH.replace(day=4)])
+    assert len(rows.inputFiles()) == 2
+    assert_rows(rows.select("value"), [(4,)])
+
+
 def test_an_upsert_rewrites_only_its_months(spark, frame, tmp_path):
     second = date(2013, 2, 2)
     table = Table(spark, str(tmp_path), DAYS, origin=frame(DAYS.ddl, [(JANUARY, 1), (FEBRUARY, 1)]))
@@ -95,14 +147,14 @@ def test_a_ledger_is_text_with_each_name_once(spark, frame, tmp_path):
     assert ledger.add(frame("name string", names)) == 3
     assert_rows(ledger.names(), names)
     lines = [line for path in tmp_path.rglob("*.txt") for line in path.read_text("utf-8").splitlines()]
-    assert len(lines) == len(names) and "甲站" in lines
+    assert sorted(lines) == ["", " 𠮷站 ", "%0A", "甲站"]
 
 
 def test_a_name_file_may_be_absent(spark, tmp_path):
     path = tmp_path / "names.txt"
     assert_rows(read_name_file(spark, str(path)), [])
-    path.write_bytes("甲站\r\n乙站\n甲站".encode())
-    assert_rows(read_name_file(spark, str(path)), [("甲站",), ("乙站",)])
+    path.write_bytes("甲站\r\n乙%25站\n甲站".encode())
+    assert_rows(read_name_file(spark, str(path)), [("甲站",), ("乙%25站",)])
 
 
 def test_the_database_gets_each_day_once_and_unchanged(spark, land):
@@ -129,6 +181,27 @@ def test_the_other_tables_survive_the_database(spark, sample, spec):
     assert_matches_sql(again.rows, f"SELECT {', '.join(again.rows.columns)} FROM {unique}", sample)
 
 
+@pytest.mark.parametrize("times_as_text", [False, True])
+def test_hourly_rows_are_read_in_stretches_of_dates(spark, land, times_as_text):
+    times = [datetime(2013, 3, day, hour) for day in (1, 9, 10, 11, 20) for hour in (0, 2, 23)]
+    hourly = land(weather_hourly=[{"area": "甲", "obs_time": time} for time in times]).table(WEATHER_HOURLY)
+    database = replace(Database.for_trial(spark), times_as_text=times_as_text)
+    sync_table(WEATHER_HOURLY, hourly, database)
+    again = sync_table(WEATHER_HOURLY, hourly.where("day(obs_time) between 9 and 10"), database)
+    assert again.count == 0 and sorted(map(len, again.rows.rdd.glom().collect())) == [6, 9]
+    assert_rows(again.rows.select("obs_time"), [(time,) for time in times])
+
+
+def test_a_trial_leaves_the_configured_table_alone(spark, land, tmp_path):
+    daily = land(weather_daily=[{"area_name": "甲", "wdate": MARCH}]).table(WEATHER_DAILY)
+    spark.conf.set("spark.skyledger.jdbc.url", f"jdbc:derby:{tmp_path}/embedded;create=true")
+    try:
+        databases = Database.for_trial(spark), Database.from_session(spark)
+    finally:
+        spark.conf.unset("spark.skyledger.jdbc.url")
+    assert [sync_table(WEATHER_DAILY, daily, database).count for database in databases] == [1, 1]
+
+
 def test_the_connection_comes_from_the_session_and_is_not_shown():
     # The address and password are made up for the test.
     options = {"url": "jdbc:mysql://db.example/weather", "password": "made-up"}
