@@ -14,11 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.feeds.current import OBSERVED_COLUMNS, with_observation
 from skyledger.feeds.pages import daily_records
+from skyledger.feeds.records import failed_responses
 from skyledger.functions.times import to_micros
 from skyledger.jobs.hourly import ingest_current, load_archive
-from skyledger.jobs.loading import load_records
-from skyledger.operators.frames import spread
+from skyledger.jobs.loading import load_records, quarantine
+from skyledger.operators.frames import spread, union_all
 from skyledger.schemas import ARCHIVE_FILES, CURRENT_REPLIES, HOURLY_FIELDS, WEATHER_DAILY, WEB_PAGES, TableSpec
+from skyledger.session import checkpoint_and_measure
 from skyledger.settings import RunSettings
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.warehouse import Warehouse
@@ -68,11 +70,13 @@ def deduplicate_recent_polls(inbox: Inbox, warehouse: Warehouse, memory: str = "
 
     No table is consulted, so a batch costs the same however much is stored. The price is that an
     observation older than ``memory``, counted from the newest one of the earlier batches, is dropped
-    even if it was never seen. Within a batch the lowest reply id supplies the values.
+    even if it was never seen. Within a batch the lowest reply id supplies the values. Failed replies
+    are quarantined, as are observations dated so far ahead of their poll that they would expire all others.
     """
-    valid = with_observation(inbox.read(CURRENT_REPLIES, stateful=True)).where(F.col("failure").isNull())
-    # One observation dated far ahead of its poll would move the watermark and expire all others.
-    credible = valid.where(F.col("obs_time") <= F.col("fetched_at") + F.lit(CLOCK_LEAD))
+    ahead = F.when(F.col("obs_time") > F.col("fetched_at") + F.lit(CLOCK_LEAD), "future_obs_time")
+    replies = with_observation(inbox.read(CURRENT_REPLIES, stateful=True))
+    replies = replies.withColumn("failure", F.coalesce("failure", ahead))
+    credible = replies.where(F.col("failure").isNull())
     # A watermark needs a zoned timestamp. In a stream, the current timestamp is that of the batch.
     clock = F.timestamp_micros(to_micros(F.col("obs_time")))
     observations = (
@@ -85,5 +89,11 @@ def deduplicate_recent_polls(inbox: Inbox, warehouse: Warehouse, memory: str = "
         )
     )
     new = observations.where("is_new").select("location_id", "first.*")
-    table = warehouse.table(RECENT_POLLS)
-    return inbox.start(new, lambda batch, number: table.append(batch, once=f"batch{number}"))
+
+    def store(batch: DataFrame, number: int) -> None:
+        rows, bad = checkpoint_and_measure(batch, first=F.min("record_id"), last=F.max("record_id"))
+        if bad["first"] is not None:
+            quarantine("stream_recent_polls", rows, warehouse, F.col("record_id").between(bad["first"], bad["last"]))
+        warehouse.table(RECENT_POLLS).append(rows.where(F.col("reason").isNull()), once=f"batch{number}")
+
+    return inbox.start(union_all([new, failed_responses(replies, CURRENT_REPLIES)]), store)

@@ -2,7 +2,8 @@
 
 Summaries with a fixed size per key live in Spark's state. Those that count distinct things would
 need state that grows for ever, since no delay is too long for a late row. They log the few columns
-they need instead, and recount from the log just the groups that a batch touches.
+they need instead, and recount from the log just the groups that a batch touches. Either kind
+appends only the summary rows that changed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from skyledger.feeds.archive import observation_times
 from skyledger.feeds.current import with_reply
 from skyledger.feeds.places import search_outcomes, with_candidates
 from skyledger.functions.times import month_of, slot_start
-from skyledger.operators.coverage import day_bit, months_in
+from skyledger.operators.coverage import day_bit
 from skyledger.operators.frames import spread
 from skyledger.operators.lookup import Lookup
 from skyledger.schemas import ARCHIVE_FILES, CURRENT_REPLIES, PLACE_REPLIES, WEATHER_HOURLY, TableSpec
@@ -37,6 +38,7 @@ LATEST_CONDITIONS = TableSpec(
         for name in ("area", "id", "obs_time", "temperature", "humidity", "wind_speed", "weather", "source")
     },
     key=("area",),
+    newest_wins=True,
 )
 SEARCH_OUTCOMES = TableSpec(
     "monitors/search_outcomes",
@@ -49,6 +51,7 @@ SEARCH_OUTCOMES = TableSpec(
         "picked_name": "string",
     },
     key=("keywords",),
+    newest_wins=True,
 )
 POLL_HEALTH = TableSpec(
     "monitors/poll_health",
@@ -61,6 +64,7 @@ POLL_HEALTH = TableSpec(
     },
     key=("hour_start",),
     time_column="hour_start",
+    newest_wins=True,
 )
 FAILURE_SLOTS = TableSpec(
     "monitors/failure_slots",
@@ -73,6 +77,7 @@ FAILURE_SLOTS = TableSpec(
     },
     key=("location_id", "slot_start"),
     time_column="slot_start",
+    newest_wins=True,
 )
 ARCHIVE_COVERAGE = TableSpec(
     "monitors/archive_coverage",
@@ -87,6 +92,7 @@ ARCHIVE_COVERAGE = TableSpec(
     },
     key=("city", "month_start"),
     time_column="month_start",
+    newest_wins=True,
 )
 
 
@@ -172,9 +178,10 @@ def _log_and_recount(
     logged = log.append(facts)
     if logged.count:
         touched = Lookup.of(logged.rows.select(*summary.key).distinct(), *summary.key)
-        months = months_in(touched.rows, summary.time_column)
+        # These are hours, slots or months, so the calendar bounds their number.
+        times = touched.rows.agg(F.collect_set(summary.time_column)).first()[0]
         varying = next(name for name in facts.columns if name not in summary.key)
-        warehouse.table(summary).upsert(summarise(touched.join(log.read(months), varying, "left_semi")), months)
+        warehouse.table(summary).upsert(summarise(touched.join(log.read_at(times), varying, "left_semi")))
 
 
 def _hourly_health(polls: DataFrame) -> DataFrame:

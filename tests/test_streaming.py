@@ -100,6 +100,7 @@ def test_bounded_state_drops_only_what_is_too_late(feed, warehouse):
     first = [*FIRST_POLLS, poll("a", "2031-01-01T00:00+08:00", reply_id=0)]
     feed(lambda inbox: loads.deduplicate_recent_polls(inbox, warehouse), CURRENT_REPLIES, first, LATER_POLLS)
     assert_rows(warehouse.table(loads.RECENT_POLLS).read().select("temperature"), [(1,), (4,)])
+    assert_rows(warehouse.quarantined().select("record_id", "reason"), [(0, "future_obs_time"), (6, "bad_obs_time")])
 
 
 def test_a_late_older_row_replaces_nothing(feed, warehouse):
@@ -140,6 +141,14 @@ def test_poll_health_counts_a_redelivered_reply_once(feed, warehouse):
     assert_rows(warehouse.table(monitors.POLL_HEALTH).read(), [(_at(2), 4, 1, 0.25, 2), (_at(3), 1, 1, 1.0, 0)])
 
 
+def test_a_batch_writes_only_the_summary_rows_that_it_touches(spark, feed, warehouse):
+    first, late = [_failure(hour, _at(hour)) for hour in range(6)], [_failure(9, _at(1, 30))]
+    feed(lambda inbox: monitors.track_poll_health(inbox, warehouse), CURRENT_REPLIES, first, late)
+    health = warehouse.table(monitors.POLL_HEALTH)
+    assert_rows(spark.read.parquet(health.live_folders()[-1]).select("hour_start", "replies"), [(_at(1), 2)])
+    assert_rows(health.read().select("hour_start", "replies"), [(_at(hour), 1 + (hour == 1)) for hour in range(6)])
+
+
 def test_a_late_failure_joins_two_bursts(feed, warehouse):
     first = [_failure(1, _at(1)), _failure(2, _at(3)), _failure(3, _at(3)), _failure(4, _at(4, 30))]
     second = [_failure(5, _at(2)), first[0], _failure(6, _at(4), "b")]
