@@ -31,7 +31,8 @@ TEXT_FIELDS = (("wind", "windDir"), ("weather", "text"))
 
 OBSERVED_COLUMNS = [column for column, *_ in REQUIRED_FIELDS + TEXT_FIELDS]
 _NOW = ", ".join(f"{field}: string" for _, field, *_ in REQUIRED_FIELDS + TEXT_FIELDS)
-REPLY = f"struct<code: string, now: struct<{_NOW}>>"
+# As a string, the number 200 could not be told from the text that means success.
+REPLY = f"struct<code: variant, now: struct<{_NOW}>>"
 
 
 def with_reply(replies: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def with_reply(replies: DataFrame) -> DataFrame:
     failure = (
         transport_failure()
         .when(F.col("reply").isNull(), "bad_json")
-        .when(~F.col("reply.code").eqNullSafe(SUCCESS_CODE), "provider_error")
+        .when(~F.to_json("reply.code").eqNullSafe(f'"{SUCCESS_CODE}"'), "provider_error")
     )
     return decoded.withColumn("failure", failure)
 

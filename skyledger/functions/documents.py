@@ -7,10 +7,14 @@ Here a body is *readable* only if all of it is one well-formed value of the expe
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LARGEST = str(2**31 - 1)
+# No body can know this name, so none can forge the elements that frame it.
+_FRAME = f"frame_{secrets.token_hex(8)}"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,12 +25,22 @@ _OPTIONS = {
 
 
 def parse_whole(body: Column, schema: str) -> Column:
-    """Decode a body that is exactly one JSON value fitting ``schema``; anything else gives null."""
-    # Inside this envelope, surplus or missing text either damages the record or loses the end mark.
-    envelope = F.concat(F.lit('{"values":['), body, F.lit('],"end":true}'))
-    decoded = F.from_json(envelope, f"values array<{schema}>, end boolean, _damaged string", _OPTIONS)
-    sound = F.filter(F.array(decoded), lambda it: it["_damaged"].isNull() & it["end"] & (F.size(it["values"]) == 1))
-    return F.get(F.get(sound, 0)["values"], 0)
+    """Decode a body that is exactly one JSON object fitting a struct or a map of strings; anything else gives null."""
+    # Only a single well-formed value leaves both ends of the frame as the first and third element of one array.
+    frame = f'{{"{_FRAME}":""}}'
+    envelope = F.concat(F.lit(f'{{"values":[{frame},'), body, F.lit(f",{frame}]}}"))
+    is_struct = schema.startswith("struct<")
+    fields = schema.removeprefix("struct<").removesuffix(">") if is_struct else ""
+    framed = f"struct<{', '.join(filter(None, [fields, f'{_FRAME}: string']))}>" if is_struct else schema
+    decoded = F.from_json(envelope, f"values array<{framed}>, _damaged string", _OPTIONS)
+
+    def content(record: Column) -> Column:
+        values = record["values"]
+        framing = F.get(values, 0)[_FRAME].isNotNull() & F.get(values, 2)[_FRAME].isNotNull()
+        value = F.get(values, 1).dropFields(_FRAME) if fields else F.get(values, 1)
+        return F.when(record["_damaged"].isNull() & framing, value)
+
+    return F.transform(F.array(decoded), content)[0]
 
 
 def parse_fields(text: Column, schema: str) -> Column:

@@ -97,7 +97,7 @@ TIMED_OBSERVATIONS = f"""(
     FROM {ARCHIVE_OBJECTS} WHERE (seen ->> 'valid_time_gmt') IS NOT NULL)"""
 
 POLLS = f"""(
-    SELECT *, coalesce(status < 400 AND (doc ->> 'code') = '200', false) AS succeeded
+    SELECT *, coalesce(status < 400 AND (doc -> 'code')::VARCHAR = '"200"', false) AS succeeded
     FROM {with_document("(SELECT DISTINCT * FROM current_replies)")})"""
 
 SEARCH_REPLIES = f"""(
