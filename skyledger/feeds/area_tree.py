@@ -2,31 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.feeds.records import as_records
-from skyledger.functions.documents import parse_fields, parse_whole
 from skyledger.functions.text import drop_last_character
-from skyledger.operators.frames import union_all, with_column_once
+from skyledger.functions.trees import nodes_and_failures
 from skyledger.operators.lookup import Lookup
 from skyledger.schemas import AREAS, SAVED_FILES
-from skyledger.session import checkpoint_and_measure
-
-# Children stay JSON text until their turn comes, so one schema serves every depth.
-NODE = "struct<code: string, name: string, level: int, pcode: string, children: array<string>>"
-# Levels opened in one pipelined stage. Deeper trees take further passes.
-LEVELS_PER_PASS = 10
-_AFTER_ALL_CHILDREN = 2**31 - 1
 
 
 def flatten_trees(files: DataFrame) -> DataFrame:
     """One row per node of each readable file, with its depth, enclosing node and children-first position."""
-    return (
-        _nodes_and_files(files)
-        .where(F.col("depth") > 0)
-        .select("file_id", "post_order", *AREAS.data_columns, "depth", "parent_code")
-    )
+    nodes = nodes_and_failures(files).where(F.col("depth") > 0)
+    return nodes.select("file_id", "post_order", *AREAS.data_columns, "depth", "parent_code")
 
 
 def area_records(files: DataFrame) -> DataFrame:
@@ -34,7 +23,7 @@ def area_records(files: DataFrame) -> DataFrame:
     is_node = F.col("depth") > 0
     incomplete = F.col("code").isNull() | F.col("name").isNull() | F.col("level").isNull()
     return as_records(
-        _nodes_and_files(files).where(is_node | F.col("failed_body").isNotNull()),
+        nodes_and_failures(files),
         SAVED_FILES,
         *AREAS.data_columns,
         position=F.when(is_node, F.col("post_order")),
@@ -45,12 +34,10 @@ def area_records(files: DataFrame) -> DataFrame:
 
 def province_cities(files: DataFrame, provinces: DataFrame) -> DataFrame:
     """The distinct ``city`` names directly below the roots named in ``provinces``, less their last character."""
-    texts = files.select("file_id", F.explode(parse_whole(F.col("body"), "array<string>")).alias("text"))
-    roots = with_column_once(texts, "root", parse_fields(F.col("text"), NODE)).select("file_id", "root.*")
-    chosen = Lookup.of(provinces.select("name"), "name").join(roots, "file_id", "left_semi")
-    children = chosen.select(F.explode("children").alias("text"))
-    named = with_column_once(children, "child", parse_fields(F.col("text"), "struct<name: string>"))
-    return named.select(drop_last_character(F.col("child.name")).alias("city")).where(F.col("city") != "").distinct()
+    children = nodes_and_failures(files).where(F.col("depth") == 2)
+    roots = Lookup.of(provinces.select(F.col("name").alias("parent_name")), "parent_name")
+    chosen = roots.join(children, "post_order", "left_semi")
+    return chosen.select(drop_last_character(F.col("name")).alias("city")).where(F.col("city") != "").distinct()
 
 
 def city_slugs(cities: DataFrame, readings: DataFrame) -> DataFrame:
@@ -68,59 +55,3 @@ def city_slugs(cities: DataFrame, readings: DataFrame) -> DataFrame:
     )
     by_character = F.aggregate(F.slice("readings", 2, F.length("city")), F.lit(""), lambda a, b: F.concat(a, b))
     return spelled.select("city", F.coalesce(F.get("readings", 0), by_character).alias("slug"))
-
-
-def _nodes_and_files(files: DataFrame) -> DataFrame:
-    """All nodes, plus a row of depth 0 for each file, which has the ``failed_body`` if it is unreadable.
-
-    A node's ``path`` lists the array positions that lead to it.
-    """
-    opened = with_column_once(files, "children", parse_whole(F.col("body"), "array<string>"))
-    pending = _open_level(
-        opened.select(
-            "file_id",
-            F.when(F.col("children").isNull(), F.col("body")).alias("failed_body"),
-            F.array().cast("array<int>").alias("path"),
-            F.lit(None).cast("string").alias("parent_code"),
-            F.lit(None).cast(NODE).alias("node"),
-            "children",
-        )
-    )
-    unopened, finished = F.size("children") > 0, []
-    while True:
-        # Subtrees are dealt out anew, so that a single large file is not left to one task.
-        rows = pending.repartition("file_id", "path")
-        for _ in range(LEVELS_PER_PASS):
-            rows = _open_level(rows)
-        rows, measured = checkpoint_and_measure(rows, unopened=F.count_if(unopened))
-        finished.append(rows.where(~unopened.eqNullSafe(True)))
-        if not measured["unopened"]:
-            break
-        pending = rows.where(unopened)
-    children_first = Window.partitionBy("file_id").orderBy(F.array_append("path", _AFTER_ALL_CHILDREN))
-    return union_all(finished).select(
-        "file_id",
-        F.row_number().over(children_first).cast("bigint").alias("post_order"),
-        *(f"node.{name}" for name in AREAS.data_columns),
-        F.size("path").alias("depth"),
-        "parent_code",
-        "failed_body",
-    )
-
-
-def _open_level(rows: DataFrame) -> DataFrame:
-    """Keep each row, now without ``children``, and add a row for each of its children."""
-    itself_then_children = "posexplode(concat(array(null), coalesce(children, array()))) as (place, text)"
-    return (
-        rows.selectExpr("file_id", "failed_body", "path", "parent_code", "node", itself_then_children)
-        .where("place = 0 or startswith(text, '{')")
-        .withColumn("child", parse_fields(F.col("text"), NODE))
-        .selectExpr(
-            "file_id",
-            "failed_body",
-            "if(place = 0, path, concat(path, array(place))) as path",
-            "if(place = 0, parent_code, node.code) as parent_code",
-            "if(place = 0, node, struct(child.code, child.name, child.level, child.pcode, null as children)) as node",
-            "child.children",
-        )
-    )

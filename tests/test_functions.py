@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skyledger.functions import documents, text, times, units
+from skyledger.functions import documents, text, times, trees, units
 
 
 @pytest.fixture
@@ -74,20 +77,42 @@ def test_units_round_half_to_even(check):
     check(units.to_kilometres_per_hour, "double", {mph: round(mph * 1.609344) for mph in tenths})
 
 
+JSON_PIECES = [*'[]{},:" \n\\0-1.e', '"a"', '"a":', "null", "true", "\\u00e9", "\\x", "{}", "[]", "é", "\x01"]
+
+
+def _standard_json(body: str) -> object:
+    return json.loads(body, parse_constant=int)
+
+
+def _loaded(decode, body: str) -> object:
+    try:
+        return decode(body)
+    except ValueError:
+        return ValueError
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.integers(0, 60), st.integers(0, 3), st.lists(st.sampled_from(JSON_PIECES), max_size=3))
+def test_the_stack_decoder_agrees_with_the_standard_one(start, removed, inserted):
+    whole = '[{"a": [1.5e3, -2, "x\\"y"], "b": {"c": null}}, [], false, {}]'
+    body = whole[:start] + "".join(inserted) + whole[start + removed :]
+    assert _loaded(trees.decode, body) == _loaded(_standard_json, body)
+
+
 def test_only_whole_json_objects_are_readable(check):
     whole = '{"a": 1, "list": [{"b": "x]}"}, {"b": null}], "z": {"end": true}}'
     damaged = [whole[:end] for end in range(len(whole))]
     damaged += [whole[:place] + whole[place + 1 :] for place in range(len(whole))]
     damaged += [whole + tail for tail in (" \n", "x", "}", "]", ",", whole, "," + whole, ',"k":1')]
     others = [f"[{whole}]", "null", "7", "{}", "{'a': 1}", '{"a": NaN}', '{"a": "text"}', '{"a": 1, "a": 2}']
-
-    def is_object(body: str) -> bool:
-        try:
-            return isinstance(json.loads(body, parse_constant=int), dict)
-        except ValueError:
-            return False
-
-    cases = {body: is_object(body) for body in [whole, *damaged, *others]}
+    others += [whole + tail for tail in ('],"x":[1', '],"end":true} junk', '],"values":[{},{}', "]}", ',{}]} "')]
+    draw = random.Random(4)
+    for _ in range(2000):
+        start = draw.randrange(len(whole) + 1)
+        inserted = "".join(draw.choices(JSON_PIECES, k=draw.randint(0, 3)))
+        damaged.append(whole[:start] + inserted + whole[start + draw.randint(0, 2) :])
+
+    cases = {body: isinstance(_loaded(_standard_json, body), dict) for body in [whole, *damaged, *others]}
     check(lambda body: documents.parse_object(body, "struct<a: int>").isNotNull(), "string", cases)
     check(lambda body: documents.parse_listing(body, "list", "struct<b: string>").isNotNull(), "string", cases)
 

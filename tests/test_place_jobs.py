@@ -76,6 +76,16 @@ def test_trees_of_any_depth_are_flattened_children_first(land):
     assert_rows(nodes, chain + [(depth + 1 + number, f"w{number}", 1, None) for number in range(12)])
 
 
+def test_a_tree_of_two_thousand_levels_is_loaded_and_gives_slugs(land, warehouse, tmp_path):
+    opening = "".join(f'{{"code": "{level}", "name": "甲{level}", "level": 1, "children": [' for level in range(2000))
+    body = f'[{opening}{"]}" * 2000}, {{"code": "flat", "name": "乙", "level": 1}}]'
+    landed = land(saved_files=[saved_file("area_tree", body)], name_lists=listed("provinces", "甲0"))
+    deepest = flatten_trees(landed.saved_files("area_tree")).where("post_order = 1")
+    assert_rows(deepest.select("code", "depth", "parent_code"), [("1999", 2000, "1998")])
+    assert areas.load_area_trees(landed, warehouse, SETTINGS).inserted == 2001
+    assert_rows(areas.export_city_slugs(landed, landed.names("provinces"), str(tmp_path / "slugs")), [("甲", None)])
+
+
 def test_new_areas_are_stored_children_first(land, copy_of):
     nameless = node("12", None, 2, node("121", "乙县", 3, pcode="wrong"))
     tree = [node("1", "甲省", 1, node("11", "新名市", 2, node("111", "甲县", 3, pcode="11")), nameless)]
