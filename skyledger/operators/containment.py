@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.frames import union_all
+from skyledger.operators.lookup import Lookup
+
 # Names up to this length are their own join key. Longer ones share a key with all that begin alike
 # and are then compared in full, which keeps the number of keys linear in the length of a name.
 KEY_LENGTH = 31
@@ -16,30 +19,33 @@ def containment_join(
     """Pair each left row with the right rows whose name contains its name, literally.
 
     With ``either_way``, it is also paired with those whose name it contains. Empty names match
-    nothing. The containing side lists its substrings, which turns the search into an equi-join.
+    nothing. The containing side lists its substrings and looks each one up among the other side's names.
+    That is an equi-join, which is salted where a suffix that most names share would make a key hot.
 
-    Left rows also appear, once or more, with nulls on the right, so that an aggregation over the
+    Each left row also appears once with nulls on the right, so that an aggregation over the
     result sees those without a match. Filter on the right name for the pairs alone.
     """
-    mine, theirs = F.col(left_name), F.col(right_name)
-    probes = _with_pieces(left, left_name, itself=True, substrings=either_way).alias("probe")
-    index = _with_pieces(right.where(theirs != ""), right_name, itself=either_way, substrings=True).alias("index")
-    my_start, their_start = F.col("probe._start"), F.col("index._start")
-    name_meets_substring = (F.col("probe._piece") == F.col("index._piece")) & ((my_start == 0) == (their_start > 0))
-    # Only a name's first occurrence counts, and equal names only one way, so each pair comes out once.
-    first_occurrence = F.when(my_start == 0, F.instr(theirs, mine) == their_start).otherwise(
-        (F.instr(mine, theirs) == my_start) & (mine != theirs)
-    )
-    # Catalyst sizes the index by its names rather than their substrings, and would broadcast far too much.
-    return probes.join(index.hint("merge"), name_meets_substring & first_occurrence, "left").drop("_start", "_piece")
-
-
-def _with_pieces(rows: DataFrame, name: str, itself: bool, substrings: bool) -> DataFrame:
-    """Repeat each row for its name ``itself``, with a ``_start`` of 0, and for each of its ``substrings``."""
-    first, last = 0 if itself else 1, f"length(`{name}`)" if substrings else 0
-    return (
-        rows.selectExpr("*", f"explode(sequence({first}, {last})) as _start")
-        .selectExpr("*", f"substring(`{name}`, greatest(_start, 1), {KEY_LENGTH}) as _tail")
-        .selectExpr("*", "explode(sequence(if(_start = 0, length(_tail), 1), length(_tail))) as _length")
+    mine = _by_name(left, left_name)
+    left = mine.rows.drop("_piece")
+    results = [left, _found_within(right, right_name, mine, left_name)]
+    if either_way:
+        contained = _found_within(left, left_name, _by_name(right, right_name), right_name)
+        results.append(contained.where(F.col(left_name) != F.col(right_name)))
+    return union_all(results)
+
+
+def _by_name(rows: DataFrame, name: str) -> Lookup:
+    return Lookup.of(rows.withColumn("_piece", F.substring(name, 1, KEY_LENGTH)), "_piece")
+
+
+def _found_within(rows: DataFrame, name: str, others: Lookup, other_name: str) -> DataFrame:
+    """Pair the rows with the ``others`` whose name occurs in theirs. Only its first occurrence counts."""
+    pieces = (
+        rows.where(F.col(name) != "")
+        .selectExpr("*", f"explode(sequence(1, length(`{name}`))) as _start", "xxhash64(*) as _row")
+        .selectExpr("*", f"substring(`{name}`, _start, {KEY_LENGTH}) as _tail")
+        .selectExpr("*", "explode(sequence(1, length(_tail))) as _length")
         .selectExpr("* except (_tail, _length)", "left(_tail, _length) as _piece")
     )
+    pairs = others.join(pieces, "_row").where(F.instr(name, F.col(other_name)) == F.col("_start"))
+    return pairs.drop("_start", "_row", "_piece")
