@@ -40,14 +40,18 @@ def is_complete() -> Column:
     return F.col("fetched_at").isNull() | (month_of(F.col("fetched_at")) > F.col("month_start"))
 
 
-def archive_records(files: DataFrame, areas: DataFrame, time_zone: str) -> DataFrame:
-    """Records for the hourly table, in metric units and with the city's code.
+def with_city_codes(files: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add the ``code`` of each file's city, or else the ``state`` that explains its absence."""
+    return Lookup.of(match_cities(files, "city", areas).drop("matches"), "city").join(files, "file_id")
+
+
+def archive_records(files: DataFrame, time_zone: str) -> DataFrame:
+    """Records for the hourly table, in metric units, from files that have been through ``with_city_codes``.
 
     Pressure and precipitation stay in inches. Files that are unusable or whose city has no single
     code, and observations without a time, are bad records.
     """
-    cities = Lookup.of(match_cities(files, "city", areas).drop("matches"), "city")
-    coded = with_observations(cities.join(files, "file_id"), OBSERVATION)
+    coded = with_observations(files, OBSERVATION)
     failure = F.coalesce("failure", F.when(F.col("code").isNull(), F.concat("state", F.lit("_city"))))
     observations = coded.select(
         "file_id",

@@ -14,6 +14,7 @@ from skyledger.operators.frames import union_all
 from skyledger.operators.lookup import Lookup
 from skyledger.plans.daily import FULL, INCREMENTAL, months_examined, months_with_gaps
 from skyledger.schemas import FINISHED_AREAS, WEATHER_DAILY, WEB_PAGES
+from skyledger.session import concurrently
 from skyledger.settings import RunSettings
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.warehouse import Warehouse
@@ -51,20 +52,31 @@ def update_recent_months(landed: Dataset, warehouse: Warehouse, settings: RunSet
 
 
 def store_missing_days(landed: Dataset, warehouse: Warehouse, settings: RunSettings, mode: str) -> DailyResult:
-    """Append the missing days that the pages supply, and publish the fill report. The ledger is not touched."""
+    """Append the missing days that the pages supply, and publish the fill report. The ledger is not touched.
+
+    A page that an earlier run has parsed is parsed again only while its month has a gap.
+    """
     months = months_examined(mode, settings)
     names = listed_areas(landed).select("area_name")
     if mode == FULL:
         names = names.join(warehouse.ledger(FINISHED_AREAS).names("area_name"), "area_name", "left_anti")
     areas = Lookup.of(names, "area_name")
-    gaps = months_with_gaps(areas.rows, warehouse.table(WEATHER_DAILY).read(months), months, settings.today)
+    stored = warehouse.table(WEATHER_DAILY).read(months)
+    gaps = Lookup.of(months_with_gaps(areas.rows, stored, months, settings.today), "area_name", "month_start")
 
+    job = JOB_NAMES[mode]
+    receipts = warehouse.receipts(job, "page_id", "area_name", "month_start", "fetched_at")
     pages = areas.join(landed.pages("daily").where(F.col("month_start").isin(months)), "page_id", "left_semi")
-    records = union_all([daily_records(pages, settings.today), failed_index_pages(landed)])
-    loaded = load_records(JOB_NAMES[mode], records, WEATHER_DAILY, warehouse, settings)
-
-    report = fill_report(gaps, landed.table(WEB_PAGES), loaded.rows)
-    published = warehouse.publish(f"reports/{JOB_NAMES[mode]}", report)
+    pages = receipts.with_seen(pages)
+    needed = gaps.join(pages, "page_id", "left").where("not seen or missing_set is not null")
+    records = union_all([daily_records(needed, settings.today), failed_index_pages(landed)])
+    loaded = load_records(job, records, WEATHER_DAILY, warehouse, settings)
+
+    published, _ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.publish(f"reports/{job}", fill_report(gaps.rows, landed.table(WEB_PAGES), loaded.rows)),
+        lambda: receipts.add(pages.where("not seen")),
+    )
     return DailyResult(loaded.inserted, loaded.quarantined, loaded.rows, areas.rows, published.rows)
 
 

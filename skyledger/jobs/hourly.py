@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.feeds import hourly_csv
-from skyledger.feeds.archive import archive_records
+from skyledger.feeds.archive import archive_records, with_city_codes
 from skyledger.feeds.city_codes import match_cities
 from skyledger.feeds.current import current_records
 from skyledger.feeds.records import LANDING_ORDER
@@ -30,9 +30,17 @@ HOURLY_DEDUPLICATED = replace(WEATHER_HOURLY, name="weather_hourly_deduplicated"
 
 
 def load_archive(landed: Dataset, warehouse: Warehouse, settings: RunSettings) -> LoadResult:
-    """Append the archive's observations that the hourly table holds from neither feed."""
-    records = archive_records(landed.bodies(ARCHIVE_FILES), warehouse.table(AREAS).read(), settings.time_zone)
-    return load_records("archive_load_hourly", records, WEATHER_HOURLY, warehouse, settings)
+    """Append the archive's observations that the hourly table holds from neither feed.
+
+    A file is decoded once, unless its city has no code yet or its body changes.
+    """
+    job = "archive_load_hourly"
+    receipts = warehouse.receipts(job, "file_id", "city", "body")
+    coded = with_city_codes(landed.bodies(ARCHIVE_FILES), warehouse.table(AREAS).read())
+    files = receipts.with_seen(coded).where("not seen")
+    result = load_records(job, archive_records(files, settings.time_zone), WEATHER_HOURLY, warehouse, settings)
+    receipts.add(files.where(F.col("code").isNotNull()))
+    return result
 
 
 def ingest_current(landed: Dataset, warehouse: Warehouse, settings: RunSettings) -> LoadResult:
@@ -59,7 +67,7 @@ def append_archive_to_csv(
     if earlier_lines is not None:
         held = held.union(hourly_csv.listed_areas(earlier_lines))
     files = Lookup.of(held.toDF("city").distinct(), "city").join(landed.bodies(ARCHIVE_FILES), "file_id", "left_anti")
-    records = archive_records(files, warehouse.table(AREAS).read(), settings.time_zone)
+    records = archive_records(with_city_codes(files, warehouse.table(AREAS).read()), settings.time_zone)
     batch = admit("archive_append_csv", records, HOURLY_CSV, warehouse, settings)
     written = csv.append(keep_first(batch.rows.select(*LANDING_ORDER, *HOURLY_FIELDS), HOURLY_CSV.key, LANDING_ORDER))
     return LoadResult(written.count, batch.quarantined, written.rows)

@@ -31,7 +31,7 @@ def geocode_stations(landed: Dataset, warehouse: Warehouse, settings: RunSetting
     """
     searches = _searches(landed, warehouse)
     replies = checkpoint(_replies_to(searches, landed))
-    outcomes = places.search_outcomes(replies)
+    outcomes = checkpoint(places.search_outcomes(replies))
     found = places.geocoded_records(searches.join(outcomes, "keywords"), "entry_id")
     records = union_all([found, failed_responses(replies, PLACE_REPLIES)])
     result = load_records("station_geocode", records, STATIONS, warehouse, settings, order=["entry_id"])
