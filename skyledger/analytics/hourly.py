@@ -46,6 +46,7 @@ def daily_summaries(hourly: DataFrame) -> DataFrame:
     phrases = (
         unique_observations(hourly, "source", "temperature", "humidity", "wind_speed", "precip", "weather")
         .withColumn("wdate", F.col("obs_time").cast("date"))
+        .repartition("area", "wdate")
         .groupBy(*day, "weather")
         .agg(
             F.count("*").alias("rows"),

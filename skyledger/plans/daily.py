@@ -27,7 +27,8 @@ def months_examined(mode: str, settings: RunSettings) -> list[date]:
 
 def area_coverage(areas: DataFrame, daily: DataFrame, months: Sequence[date], today: date) -> DataFrame:
     """The stored and missing days of each ``area_name`` in each of the months."""
-    return month_coverage(month_grid(areas, months), daily, "area_name", "wdate", today)
+    examined = (F.col("wdate") >= min(months)) & (F.col("wdate") < add_months(max(months), 1)) if months else "false"
+    return month_coverage(month_grid(areas, months), daily.where(examined), "area_name", "wdate", today)
 
 
 def months_with_gaps(areas: DataFrame, daily: DataFrame, months: Sequence[date], today: date) -> DataFrame:

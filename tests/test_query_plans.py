@@ -27,6 +27,19 @@ def test_coverage_reads_two_columns(plan):
     assert "ReadSchema: struct<area_name:string,wdate:date>" in plan("daily_month_coverage")
 
 
+def test_coverage_scans_only_the_months_examined(plan):
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(wdate,2011-01-01\), LessThan\(wdate,2013-04-01\)"
+    assert re.search(pushed, plan("daily_month_coverage"))
+
+
+def test_trees_are_numbered_without_a_sort(plan):
+    assert not re.search("Window|Sort", plan("area_tree_flatten"))
+
+
+def test_daily_summaries_take_two_shuffles(plan):
+    assert len(re.findall(r"\(\d+\) Exchange", plan("hourly_to_daily"))) == 2
+
+
 def test_a_range_prunes_folders_and_row_groups(plan):
     text = plan("daily_range_extract")
     assert re.search(r"PartitionFilters: .*201202,201203,201204", text)
