@@ -3,8 +3,8 @@
 Areas that share their weather are unusually warm or cold on the same days. Each area therefore enters
 a bucket for each of its most unusual days, a locality-sensitive hash that missing days barely disturb.
 It also enters a few wide buckets, by min-hash of the days that it covers, which find it partners of a
-similar climate if none shares its weather. Buckets are cut by mean temperature into blocks of a fixed
-size, and a block reports only each member's closest partners, so the work is linear in the areas.
+similar climate if none shares its weather. In each bucket, whatever its size, an area is compared with a
+fixed number of its neighbours by mean temperature, so the work is linear in the areas.
 """
 
 from __future__ import annotations
@@ -15,28 +15,34 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.models.seasonal import daily_maxima, fit_curves, normal_on
-from skyledger.operators.lookup import Lookup
+from skyledger.operators.numbering import with_row_numbers
 from skyledger.session import checkpoint
 
-UNUSUAL_DAYS = 16
-WIDE_BUCKETS = 3
-BLOCK_SIZE = 512
-# A larger bucket is dealt out to several tasks before it is sorted.
-LARGEST_SORT = 50_000
 
-
-def similar_areas(daily: DataFrame, count: int = 3, min_shared_days: int = 180) -> DataFrame:
+def similar_areas(
+    daily: DataFrame,
+    count: int = 3,
+    min_shared_days: int = 180,
+    unusual_days: int = 16,
+    wide_buckets: int = 3,
+    neighbours: int = 64,
+    block_rows: int = 512,
+) -> DataFrame:
     """Up to ``count`` close areas for each area. The choice is approximate; the figures are exact.
 
     ``distance`` is the root mean square difference on the ``shared_days`` on which both have a maximum.
+    An area enters the buckets of its ``unusual_days`` most unusual days and ``wide_buckets`` wide ones, and
+    meets the next ``neighbours`` warmer and colder areas in each. Raising these three buys accuracy with time.
+    ``block_rows`` is the number of memberships that one call handles, and does not change the result.
     """
-    found = _closest_in_blocks(_blocks(checkpoint(_series(daily, min_shared_days))), count, min_shared_days)
+    series = checkpoint(_series(daily, min_shared_days, unusual_days, wide_buckets))
+    found = _closest_in_blocks(_blocks(series, neighbours, block_rows), count, min_shared_days, neighbours)
     place = F.row_number().over(Window.partitionBy("area_name").orderBy("distance", "other_area"))
     ranked = found.distinct().select("area_name", place.alias("place"), "other_area", "shared_days", "distance")
     return ranked.where(F.col("place") <= count)
 
 
-def _series(daily: DataFrame, min_days: int) -> DataFrame:
+def _series(daily: DataFrame, min_days: int, unusual_days: int, wide_buckets: int) -> DataFrame:
     """Per area: its ``level``, its ``buckets``, and its ``days`` and ``maxima``, which the calendar bounds."""
     known = F.collect_list(F.struct("wdate", "max_temp"))
     areas = fit_curves(daily_maxima(daily), known=known).where(F.col("days") >= min_days)
@@ -48,30 +54,31 @@ def _series(daily: DataFrame, min_days: int) -> DataFrame:
     def by_coverage(seed: int) -> Column:
         return F.array_min(F.transform("known.wdate", lambda day: F.xxhash64(day, F.lit(seed))))
 
-    unusual = F.slice(F.sort_array(F.transform("known", by_surprise)), 1, UNUSUAL_DAYS)["bucket"]
+    unusual = F.slice(F.sort_array(F.transform("known", by_surprise)), 1, unusual_days)["bucket"]
     return areas.select(
         "area_name",
         F.round("base", 6).alias("level"),
-        F.concat(unusual, F.array(*map(by_coverage, range(WIDE_BUCKETS)))).alias("buckets"),
+        F.concat(unusual, F.array(*map(by_coverage, range(wide_buckets)))).alias("buckets"),
         F.transform("known.wdate", F.unix_date).alias("days"),
         F.col("known.max_temp").alias("maxima"),
     )
 
 
-def _blocks(series: DataFrame) -> GroupedData:
-    members = series.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / LARGEST_SORT).alias("parts"))
-    oversized = Lookup.of(sizes.where(F.col("parts") > 1), "bucket")
-    by_level = Window.partitionBy("bucket", "part").orderBy("level", "area_name")
+def _blocks(series: DataFrame, neighbours: int, block_rows: int) -> GroupedData:
+    """Cut all memberships, by bucket and level, into even blocks that overlap by the reach of their ``own`` rows."""
+    members = series.select("area_name", "level", F.explode(F.array_distinct("buckets")).alias("bucket"))
+    rank = F.col("rank")
+    within_reach = F.sequence(F.floor((rank - neighbours) / block_rows), F.floor((rank + neighbours) / block_rows))
     return (
-        oversized.join(members, "area_name", "left")
-        .withColumn("part", F.pmod(F.xxhash64("area_name", "bucket"), F.col("parts")))
-        .withColumn("block", F.ceil(F.row_number().over(by_level) / BLOCK_SIZE))
-        .groupBy("bucket", "part", "block")
+        with_row_numbers(members, "rank", "bucket", "level", "area_name")
+        .join(series.select("area_name", "days", "maxima"), "area_name")
+        .withColumn("block", F.explode(within_reach))
+        .withColumn("own", F.col("block") == F.floor(rank / block_rows))
+        .groupBy("block")
     )
 
 
-def _closest_in_blocks(blocks: GroupedData, count: int, min_shared_days: int) -> DataFrame:
+def _closest_in_blocks(blocks: GroupedData, count: int, min_shared_days: int, neighbours: int) -> DataFrame:
     def closest(block: pd.DataFrame) -> pd.DataFrame:
         names = block["area_name"].to_numpy()
         rows = np.repeat(np.arange(len(names)), [len(days) for days in block["days"]])
@@ -81,7 +88,9 @@ def _closest_in_blocks(blocks: GroupedData, count: int, min_shared_days: int) ->
 
         shared_days, squares = present @ present.T, values**2 @ present.T
         distances = np.sqrt(np.maximum(squares + squares.T - 2 * values @ values.T, 0) / np.maximum(shared_days, 1))
-        distances[(shared_days < min_shared_days) | np.eye(len(names), dtype=bool)] = np.inf
+        ranks, buckets, own = (block[name].to_numpy()[:, None] for name in ("rank", "bucket", "own"))
+        meets = own & (buckets == buckets.T) & (ranks != ranks.T) & (np.abs(ranks - ranks.T) <= neighbours)
+        distances[(shared_days < min_shared_days) | ~meets] = np.inf
         by_name = np.argsort(names)
         partners = by_name[np.argsort(distances[:, by_name], axis=1, kind="stable")[:, :count]]
         ones, places = np.nonzero(np.isfinite(np.take_along_axis(distances, partners, axis=1)))
