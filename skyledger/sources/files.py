@@ -5,12 +5,15 @@ The writers refuse a path that exists, so they never destroy anything.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.documents import parse_fields
 from skyledger.functions.text import plain_number, quoted
 from skyledger.functions.times import parse_date
+from skyledger.operators.lookup import Lookup
+from skyledger.operators.numbering import with_row_numbers
 from skyledger.schemas import CITY_CATALOG, HOURLY_FIELDS, TableSpec
 
 HOURLY_CSV = TableSpec(
@@ -29,6 +32,8 @@ HOURLY_CSV = TableSpec(
     },
 )
 _HOURLY_HEADER = r"^area,code,obs_time,tempe?rature,"
+# Loose files are numbered from here, after any landed ones, and far enough apart for an id per line.
+_FIRST_FILE_ID, _FILE_ID_STEP = 2**62, 2**40
 
 
 def read_archive_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -37,10 +42,10 @@ def read_archive_folders(spark: SparkSession, root: str) -> DataFrame:
     Ids rise with the month, so an observation that two files share is taken from the earlier one.
     """
     # The path is a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     month = parse_date(F.concat(F.regexp_extract(path, r"/([^/]*)\.json$", 1), F.lit("-1")))
-    return spark.read.text(f"{root}/*/*.json", wholetext=True).select(
-        (F.zeroifnull(F.unix_date(month)).cast("bigint") * 2**40 + F.pmod(_file_id(), F.lit(2**40))).alias("file_id"),
+    return _read_text(spark, f"{root}/*/*.json", whole=True, first_by=[month]).select(
+        "file_id",
         F.try_element_at(F.split(path, "/"), F.lit(-2)).alias("city"),
         month.alias("month_start"),
         F.col("value").alias("body"),
@@ -49,10 +54,12 @@ def read_archive_folders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_saved_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read whole UTF-8 files, such as area trees or station dumps, in the shape of ``saved_files``."""
-    return spark.read.text(path, wholetext=True).select(
-        _file_id().alias("file_id"), F.lit(kind).alias("kind"), F.ltrim("value", F.lit("\ufeff")).alias("body")
-    )
+    """Read whole UTF-8 files, such as area trees or station dumps, in the shape of ``saved_files``.
+
+    Ids rise with the path.
+    """
+    body = F.ltrim("value", F.lit("\ufeff")).alias("body")
+    return _read_text(spark, path, whole=True).select("file_id", F.lit(kind).alias("kind"), body)
 
 
 def read_saved_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -62,9 +69,8 @@ def read_saved_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
     line counts as a file, with ids that rise through the real one.
     """
     body = F.concat(F.lit("["), "value", F.lit("]")) if kind == "area_tree" else F.col("value")
-    line_id = _file_id().bitwiseAND(-(2**40)) + _place_in_file()
-    lines = spark.read.text(path).where(F.trim("value") != "")
-    return lines.select(line_id.alias("file_id"), F.lit(kind).alias("kind"), body.alias("body"))
+    lines = _read_text(spark, path).where(F.trim("value") != "")
+    return lines.select(F.expr("file_id + place as file_id"), F.lit(kind).alias("kind"), body.alias("body"))
 
 
 def read_hourly_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -72,9 +78,7 @@ def read_hourly_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``line_no`` rises through a file but is not dense, since large files are read in parallel.
     """
-    lines = spark.read.text(path).select(
-        _file_id().alias("file_id"), _place_in_file().alias("line_no"), F.col("value").alias("line")
-    )
+    lines = _read_text(spark, path).selectExpr("file_id", "place as line_no", "value as line")
     return lines.where((F.col("line") != "") & ~F.col("line").rlike(_HOURLY_HEADER))
 
 
@@ -102,6 +106,12 @@ def read_station_list_csv(spark: SparkSession, path: str) -> DataFrame:
     return entries.where(F.col("name").isNotNull())
 
 
+def read_name_list(spark: SparkSession, path: str) -> DataFrame:
+    """Read UTF-8 text with one name per line as list entries. Empty lines are skipped, and nothing is trimmed."""
+    entries = spark.read.text(path).select(_place_in_file().alias("entry_id"), F.col("value").alias("name"))
+    return entries.where(F.col("name") != "")
+
+
 def write_quoted_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV with text quoted, numbers bare and null as ``""``; return its data lines as read back.
 
@@ -126,12 +136,21 @@ def write_json_object(pairs: DataFrame, path: str) -> DataFrame:
     braces = spark.range(1, numPartitions=1).selectExpr("stack(2, 0, '{', 2, '}') as (section, text)")
     lines = pairs.select(F.lit(1).alias("section"), member.alias("text")).union(braces)
     comma = F.when((_row_in_partition() > 1) & (F.col("section") == 1), ",").otherwise("")
-    in_order = lines.repartition(1).sortWithinPartitions("section", "text")
+    in_order = lines.repartition(1).sortWithinPartitions("section")
     in_order.select(F.concat(comma, "text")).write.option("maxRecordsPerFile", 0).text(path)
+    return read_json_object(spark, path).toDF(key, value)
+
+
+def read_json_object(spark: SparkSession, path: str) -> DataFrame:
+    """The ``key`` and ``value`` pairs of a JSON object of texts, in which no line break splits a member."""
+    members = F.regexp_replace("value", r"\A[\s{,]+|[\s},]+\z", "")
+    alone = F.concat(F.lit("{"), members, F.lit("}"))
+    return spark.read.text(path).select(F.explode(F.from_json(alone, "map<string, string>", {"mode": "FAILFAST"})))
 
-    members = spark.read.text(path).where(~F.col("value").isin("{", "}"))
-    alone = F.concat(F.lit("{"), F.ltrim("value", F.lit(",")), F.lit("}"))
-    return members.select(F.explode(parse_fields(alone, "map<string, string>")).alias(key, value))
+
+def slug_entries(pairs: DataFrame) -> DataFrame:
+    """Pairs of city and slug as the entries of a list."""
+    return pairs.toDF("name", "detail").withColumn("entry_id", F.lit(0).cast("bigint"))
 
 
 def _field(value: Column, kind: str) -> Column:
@@ -140,8 +159,17 @@ def _field(value: Column, kind: str) -> Column:
     return value.cast("string") if kind in ("int", "bigint") else quoted(value.cast("string"))
 
 
-def _file_id() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1)
+def _read_text(spark: SparkSession, path: str, whole: bool = False, first_by: Sequence[Column] = ()) -> DataFrame:
+    """Each line or whole file as ``value``, with its ``file_path``, its ``place`` there, and a ``file_id``.
+
+    Files are numbered in the order of their paths, so moving their folder changes no id.
+    """
+    paths = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+    file_id = _FIRST_FILE_ID + F.col("number") * (1 if whole else _FILE_ID_STEP)
+    ids = with_row_numbers(paths, "number", *first_by, "file_path").select("file_path", file_id.alias("file_id"))
+    texts = spark.read.text(path, wholetext=whole)
+    texts = texts.select("value", "_metadata.file_path", _place_in_file().alias("place"))
+    return Lookup.of(ids, "file_path").join(texts, "place")
 
 
 def _row_in_partition() -> Column:

@@ -34,6 +34,21 @@ def test_saved_files_are_read_whole(spark, tmp_path):
     assert_rows(rows.drop("file_id"), [("area_tree", '[\n{"name": "甲"}\n]')])
 
 
+def test_files_are_numbered_by_path_wherever_their_folder_lies(spark, tmp_path):
+    names, numbered = [f"{number:02d} 甲" for number in range(40)], []
+    for folder in (tmp_path / "here", tmp_path / "there"):
+        folder.mkdir()
+        for name in names:
+            (folder / name).write_text(name, "utf-8")
+        numbered.append(sorted(files.read_saved_lines(spark, str(folder), "station_dump").collect()))
+    assert numbered[0] == numbered[1] and list({row.file_id: row.body for row in numbered[0]}.values()) == names
+
+
+def test_a_json_object_may_also_stand_on_one_line(spark, tmp_path):
+    (tmp_path / "slugs.json").write_text(json.dumps({"长沙": "changsha", "甲": None}))
+    assert_rows(files.read_json_object(spark, str(tmp_path)), [("长沙", "changsha"), ("甲", None)])
+
+
 def test_a_tree_with_one_root_per_line_keeps_its_order_and_loses_only_bad_lines(spark, tmp_path):
     roots = [json.dumps(node("2", "乙", 1, node("21", "丙", 2))), "", '{"cut": ', json.dumps(node("1", "甲", 1))]
     (tmp_path / "tree.jsonl").write_text("\n".join(roots))
