@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.first_rows import unique_areas, unique_days, unique_observations
+from skyledger.analytics.quality import with_spikes
 from skyledger.feeds.city_codes import areas_at_level, city_codes
 from skyledger.operators.lookup import Lookup
 from skyledger.schemas import ARCHIVE_SOURCE, CITY_LEVEL, CURRENT_SOURCE
 from skyledger.session import checkpoint
 
 DAILY, ARCHIVE, CURRENT = FEEDS = ("daily", "archive", "current")
+# Air temperatures in °C outside this range are sensor faults or placeholders.
+PLAUSIBLE_DEGREES = (-60, 60)
 
 
 def hourly_feed() -> Column:
@@ -40,9 +43,9 @@ def names_by_feed(areas: DataFrame, daily: DataFrame, hourly: DataFrame) -> Data
 
 def reconcile_days(daily: DataFrame, hourly: DataFrame, areas: DataFrame) -> DataFrame:
     """Each daily row next to the extremes of the hourly temperatures of the same city and day."""
-    codes = _codes(daily, hourly, areas)
+    codes = feed_codes(daily, hourly, areas)
     days = codes.join(unique_days(daily, "max_temp", "min_temp"), "wdate")
-    return days.join(_observed_days(hourly, codes), ["code", "wdate"]).select(
+    return days.join(_observed_days(unique_observations(hourly, "temperature"), codes), ["code", "wdate"]).select(
         "area_name",
         "wdate",
         "code",
@@ -58,10 +61,12 @@ def days_from_observations(missing: DataFrame, hourly: DataFrame, areas: DataFra
     """A maximum and minimum for the ``missing`` days (``area_name``, ``wdate``) that the hourly feeds saw.
 
     Extremes from part of a day would mislead, so a day needs readings in ``min_periods`` of its four
-    six-hour periods.
+    six-hour periods. Spikes and temperatures beyond ``PLAUSIBLE_DEGREES`` are no readings.
     """
-    codes = _codes(missing, hourly, areas)
-    observed = _observed_days(hourly, codes).where(F.col("periods") >= min_periods)
+    codes = feed_codes(missing, hourly, areas)
+    readings = with_spikes(unique_observations(hourly, "temperature"))
+    credible = readings.where(~F.col("is_spike") & F.col("temperature").between(*PLAUSIBLE_DEGREES))
+    observed = _observed_days(credible, codes).where(F.col("periods") >= min_periods)
     return (
         codes.join(missing, "wdate")
         .join(observed, ["code", "wdate"])
@@ -69,14 +74,15 @@ def days_from_observations(missing: DataFrame, hourly: DataFrame, areas: DataFra
     )
 
 
-def _codes(days: DataFrame, hourly: DataFrame, areas: DataFrame) -> Lookup:
+def feed_codes(days: DataFrame, hourly: DataFrame, areas: DataFrame) -> Lookup:
+    """The city ``code`` of each name, as ``area_name``, that the daily or the hourly rows use."""
     names = days.select("area_name").union(hourly.select("area"))
     return Lookup.of(city_codes(names, "area_name", areas), "area_name")
 
 
-def _observed_days(hourly: DataFrame, codes: Lookup) -> DataFrame:
+def _observed_days(observations: DataFrame, codes: Lookup) -> DataFrame:
     """The temperatures per city code and day, under any spelling and from either feed."""
-    readings = unique_observations(hourly, "temperature").where(F.col("temperature").isNotNull())
+    readings = observations.where(F.col("temperature").isNotNull())
     by_name = readings.groupBy(F.col("area").alias("area_name"), F.col("obs_time").cast("date").alias("wdate")).agg(
         F.count("*").alias("observations"),
         F.max("temperature").alias("hourly_max"),

@@ -18,6 +18,7 @@ from skyledger.operators.frames import union_all
 from skyledger.operators.keys import keep_first
 from skyledger.operators.lookup import Lookup
 from skyledger.operators.series import with_day_runs
+from skyledger.session import checkpoint
 
 MEASURES = ("max_temp", "min_temp")
 _AREA_MONTH = ["area_name", "month_start"]
@@ -138,26 +139,49 @@ def interpolate_short_gaps(daily: DataFrame, longest: int = 7) -> DataFrame:
 def borrow_days(missing: DataFrame, daily: DataFrame, stand_ins: DataFrame) -> DataFrame:
     """Estimate the ``missing`` days of each area from its few ``stand_ins`` (``area_name``, ``other_area``).
 
-    Each stand-in that has the day offers its value, shifted by how much warmer the area is on the days
-    that both have; the estimate is the mean of the offers. Unlike interpolation, this follows the
-    weather through a hole of any length.
+    A stand-in that has a sound maximum and minimum for the day offers their middle and their spread, each
+    shifted by the area's usual difference from it. The estimate is the mean of the offers, with a spread of
+    at least 0. Unlike interpolation, this follows the weather through a hole of any length.
+
+    Every missing day gets a ``state``: ``estimated`` from so many ``stand_ins``, ``no_offer`` if none of them
+    has the day, or ``no_stand_in`` if the area has none.
     """
-    known = unique_days(daily, *MEASURES)
-    wanted = missing.select("area_name", "wdate", F.lit(True).alias("wanted"))
-    theirs = known.toDF("other_area", "wdate", *(f"other_{name}" for name in MEASURES))
+    high, low = (F.col(name).cast("double") for name in MEASURES)
+    sound = unique_days(daily, *MEASURES).where(high >= low)
+    known = sound.select("area_name", "wdate", ((high + low) / 2).alias("middle"), (high - low).alias("spread"))
+    wanted, pairs = checkpoint(missing.select("area_name", "wdate")), checkpoint(stand_ins["area_name", "other_area"])
+    theirs = known.toDF("other_area", "wdate", "other_middle", "other_spread")
     paired = (
-        union_all([known, wanted])
-        .join(stand_ins.select("area_name", "other_area"), "area_name")
+        union_all([known, wanted.withColumn("wanted", F.lit(True))])
+        .join(pairs, "area_name")
         .join(theirs.hint("merge"), ["other_area", "wdate"])
     )
 
     def offer(name: str) -> Column:
-        other = F.col(f"other_{name}").cast("double")
+        other = F.col(f"other_{name}")
         return other + F.avg(F.col(name) - other).over(Window.partitionBy("area_name", "other_area"))
 
-    return (
-        paired.withColumns({name: offer(name) for name in MEASURES})
-        .where("wanted")
+    estimates = (
+        paired.withColumns({name: offer(name) for name in ("middle", "spread")})
+        .where("wanted and middle is not null")
         .groupBy("area_name", "wdate")
-        .agg(F.count("*").cast("int").alias("stand_ins"), *(F.avg(name).alias(name) for name in MEASURES))
+        .agg(
+            F.count("*").cast("int").alias("offers"),
+            F.avg("middle").alias("middle"),
+            F.greatest(F.avg("spread"), F.lit(0)).alias("spread"),
+        )
+    )
+    served = pairs.select("area_name", F.lit(True).alias("served")).distinct()
+    state = F.when(F.col("offers") > 0, "estimated").when(F.col("served"), "no_offer").otherwise("no_stand_in")
+    return (
+        wanted.join(estimates, ["area_name", "wdate"], "left")
+        .join(served, "area_name", "left")
+        .select(
+            "area_name",
+            "wdate",
+            state.alias("state"),
+            F.zeroifnull("offers").alias("stand_ins"),
+            (F.col("middle") + F.col("spread") / 2).alias("max_temp"),
+            (F.col("middle") - F.col("spread") / 2).alias("min_temp"),
+        )
     )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.analytics import crosswalk, daily_gaps
+from skyledger.analytics import crosswalk, daily_gaps, daily_text
 from skyledger.feeds import pages
 from skyledger.functions.times import month_range
 from skyledger.jobs import daily, planning
@@ -63,6 +63,7 @@ def daily_database_sync(spark: SparkSession, source: Source, first_sync: date =
     """The database's daily table after a sync of the rows stored before ``first_sync`` and one of all rows.
 
     The database is the one in ``spark.skyledger.jdbc.*``, or else a fresh one inside a local session.
+    Either way the table is a new one, apart from that which ``sync-database`` keeps.
     """
     database, rows = Database.for_trial(spark), Dataset.of(spark, source).table(WEATHER_DAILY)
     sync_table(WEATHER_DAILY, rows.where(F.col("update_time") < first_sync), database)
@@ -138,6 +139,11 @@ def daily_fill_from_similar(spark: SparkSession, source: Source, settings: RunSe
     return daily_gaps.borrow_days(daily_gaps.missing_days(_coverage(data, settings)), stored, similar_areas(stored))
 
 
+def daily_text_decode(spark: SparkSession, source: Source) -> DataFrame:
+    """Each day's free-text weather and wind as typed columns that can be filtered and aggregated."""
+    return daily_text.decode_texts(Dataset.of(spark, source).table(WEATHER_DAILY))
+
+
 def _coverage(data: Dataset, settings: RunSettings) -> DataFrame:
     areas = data.names("daily_areas", "area_name")
     return area_coverage(areas, data.table(WEATHER_DAILY), months_examined(FULL, settings), settings.today)

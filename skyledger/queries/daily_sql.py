@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of the daily queries."""
 
+from skyledger.queries.hourly_sql import HOURLY_QUALITY_FLAGS
 from skyledger.queries.shared_sql import (
     HISTORY_START,
     INDEX_LINKS,
@@ -136,5 +137,22 @@ DAILY_FILL_FROM_HOURLY = f"""
         max(temperature) AS max_temp, min(temperature) AS min_temp
     FROM ({DAILY_MISSING_DAYS}) missing JOIN codes wanted ON wanted.name = area_name
     JOIN codes observed ON observed.code = wanted.code
-    JOIN {UNIQUE_HOURS} counted ON area = observed.name AND obs_time::DATE = wdate AND temperature IS NOT NULL
+    JOIN {UNIQUE_HOURS} counted ON area = observed.name AND obs_time::DATE = wdate
+    WHERE temperature BETWEEN -60 AND 60
+        AND counted.id NOT IN (SELECT id FROM ({HOURLY_QUALITY_FLAGS}) WHERE flag = 'temperature_spike')
     GROUP BY ALL HAVING count(DISTINCT hour(obs_time) // 6) = 4"""
+
+DAILY_TEXT_DECODE = f"""
+    WITH split AS (
+        SELECT area_name, wdate,
+            if(regexp_full_match(weather, '[^转~]+([转~][^转~]+)?'), string_split_regex(weather, '[转~]'), NULL) AS kinds,
+            split_part(wind, ' ', 1) AS direction, if(contains(wind, ' '), wind[strpos(wind, ' ') + 1:], '') AS strength,
+            CASE WHEN strength IN ('微风', '<3级') THEN [0, 2]
+                WHEN regexp_full_match(strength, '[0-9][0-9]?(~[0-9][0-9]?)?级')
+                THEN regexp_extract_all(strength, '[0-9][0-9]?')::INT[] END AS forces
+        FROM {UNIQUE_DAYS})
+    SELECT area_name, wdate, kinds[1] AS weather_from, kinds[-1] AS weather_to,
+        (list_position(['北风', '东北风', '东风', '东南风', '南风', '西南风', '西风', '西北风'], direction) - 1)::INT * 45
+            AS wind_dir,
+        forces[1] AS force_min, forces[-1] AS force_max
+    FROM split"""
