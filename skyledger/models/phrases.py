@@ -2,48 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.analytics.crosswalk import hourly_feed
+from skyledger.analytics.crosswalk import feed_codes, hourly_feed
+from skyledger.analytics.daily_text import CHANGE
 from skyledger.analytics.first_rows import unique_days, unique_observations
 from skyledger.functions.text import strip
-from skyledger.operators.keys import keep_first
+from skyledger.operators.lookup import Lookup
 from skyledger.session import checkpoint
 
-# The daily site writes a change of weather as "A转B" or "A~B".
-CHANGE = "[转~]"
 
-
-def align_phrases(daily: DataFrame, hourly: DataFrame, min_association: float = 0.15, min_days: int = 5) -> DataFrame:
+def align_phrases(
+    daily: DataFrame,
+    hourly: DataFrame,
+    areas: DataFrame,
+    min_association: float = 0.15,
+    min_margin: float = 0.05,
+    min_days: int = 5,
+) -> DataFrame:
     """For each ``phrase`` of each hourly ``feed``, the ``daily_term`` that it goes with most strongly.
 
-    The evidence is the areas and days that both describe. Each such day has a weight of one per feed,
-    shared among its hourly observations and among the terms of its daily phrase, so an area that
-    reports very often does not outvote the others.
+    The evidence is the places and days that both describe. Places meet by city code, or by name if they have
+    none. Each day of an area has a weight of one per feed, shared among its hourly observations and among the
+    terms of its daily phrase, so an area that reports very often does not outvote the others.
 
     ``association`` is the normalised pointwise mutual information: 0 for independent phrases and 1 for
     those that only occur together. ``share`` is the part of the phrase's weight that falls on the term.
-    A pair is ``reliable`` with enough association and ``shared_days``; placeholders such as ``N/A``
-    occur in any weather and are not.
+    ``margin`` is the pair's lead over the phrase's next term or the term's next phrase, whichever is closer.
+    A pair is ``reliable`` with enough of both and of ``shared_days``. Placeholders such as ``N/A`` occur in any
+    weather and lack the association; fog goes with rain, but less than the phrase for rain does, and lacks the margin.
     """
-    keys = ["feed", "phrase"]
+    keys, codes = ["feed", "phrase"], feed_codes(daily, hourly, areas)
     together = checkpoint(
-        _hourly_phrases(hourly)
-        .join(_daily_terms(daily), ["area_name", "wdate"])
+        _by_place(_hourly_phrases(hourly), codes)
+        .join(_by_place(_daily_terms(daily), codes), ["place", "wdate"])
         .groupBy(*keys, "daily_term")
         .agg(F.count("*").alias("shared_days"), F.sum(F.col("phrase_weight") * F.col("term_weight")).alias("joint"))
     )
     scored = together
-    for name, margin in {"of_phrase": keys, "of_term": ["feed", "daily_term"], "of_feed": ["feed"]}.items():
-        scored = scored.join(together.groupBy(*margin).agg(F.sum("joint").alias(name)), margin)
+    for name, group in {"of_phrase": keys, "of_term": ["feed", "daily_term"], "of_feed": ["feed"]}.items():
+        scored = scored.join(together.groupBy(*group).agg(F.sum("joint").alias(name)), group)
     information = F.expr("try_divide(ln(joint * of_feed / (of_phrase * of_term)), ln(of_feed / joint))")
     scored = scored.withColumns(
         {"share": F.round(F.col("joint") / F.col("of_phrase"), 6), "association": F.round(F.zeroifnull(information), 6)}
     )
-    verdict = ["daily_term", "shared_days", "share", "association"]
-    best = keep_first(scored, keys, [-F.col("association"), "daily_term"], verdict)
-    return best.withColumn("reliable", (F.col("association") >= min_association) & (F.col("shared_days") >= min_days))
+    (place, phrase_lead), (_, term_lead) = _standing("phrase", "daily_term"), _standing("daily_term", "phrase")
+    margin = F.round(F.least(phrase_lead, term_lead), 6)
+    best = scored.withColumns({"place": place, "margin": margin}).where("place = 1")
+    limits = {"shared_days": min_days, "association": min_association, "margin": min_margin}
+    reliable = F.least(*(F.col(name) >= least for name, least in limits.items())).alias("reliable")
+    return best.select(*keys, "daily_term", "shared_days", "share", "association", "margin", reliable)
+
+
+def _standing(side: str, rivals: str) -> tuple[Column, Column]:
+    """A pair's place among the pairs that share its ``side``, and its lead over the best of the others."""
+    ranking = Window.partitionBy("feed", side).orderBy(F.desc("association"), rivals)
+    place = F.row_number().over(ranking)
+    runner_up, winner = F.lead("association", 1, 0.0).over(ranking), F.first("association").over(ranking)
+    return place, F.col("association") - F.when(place == 1, runner_up).otherwise(winner)
+
+
+def _by_place(rows: DataFrame, codes: Lookup) -> DataFrame:
+    coded = codes.join(rows, "wdate", "left")
+    return coded.withColumn("place", F.coalesce("code", "area_name")).drop("code", "area_name")
 
 
 def _hourly_phrases(hourly: DataFrame) -> DataFrame:
@@ -55,8 +77,7 @@ def _hourly_phrases(hourly: DataFrame) -> DataFrame:
         F.col("weather").alias("phrase"),
     )
     described = observed.where(F.col("feed").isNotNull() & (strip(F.col("phrase")) != ""))
-    # One partitioning serves both the window and the join with the daily terms.
-    counts = described.groupBy(*day, "phrase").count().repartition("area_name", "wdate")
+    counts = described.groupBy(*day, "phrase").count()
     return counts.withColumn("phrase_weight", F.col("count") / F.sum("count").over(Window.partitionBy(*day)))
 
 

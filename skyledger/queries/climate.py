@@ -74,7 +74,8 @@ def climate_zones(spark: SparkSession, source: Source) -> DataFrame:
 
 def weather_phrase_alignment(spark: SparkSession, source: Source) -> DataFrame:
     """The Chinese daily term that each English phrase of the two hourly feeds stands for."""
-    return phrases.align_phrases(_daily(spark, source), _hourly(spark, source))
+    data = Dataset.of(spark, source)
+    return phrases.align_phrases(data.table(WEATHER_DAILY), data.table(WEATHER_HOURLY), data.table(AREAS))
 
 
 def _daily(spark: SparkSession, source: Source) -> DataFrame:
