@@ -12,10 +12,12 @@ from skyledger.feeds.city_codes import city_codes
 from skyledger.feeds.places import geocoded_records, search_outcomes, with_candidates
 from skyledger.functions.geo import on_earth, to_point
 from skyledger.functions.times import month_of
+from skyledger.operators.cover import greedy_cover
 from skyledger.operators.coverage import day_bit
 from skyledger.operators.lookup import Lookup
-from skyledger.operators.spatial import nearest_site, proximity_clusters
+from skyledger.operators.spatial import nearest_sites, proximity_clusters, sites_in_range
 from skyledger.plans.stations import wanted_searches
+from skyledger.session import checkpoint
 
 # How far a search has come, furthest first.
 SEARCH_STAGES = ("stored", "rejected", "answered", "failed", "unrequested")
@@ -87,12 +89,61 @@ def nearest_conditions(stations: DataFrame, catalog: DataFrame, hourly: DataFram
     # A city's reading travels inside its id, behind the part that settles ties.
     sites = _points(cities, F.struct("location_id", "obs_time", "temperature"))
     unique = unique_stations(stations, "latitude", "longitude")
-    nearest = nearest_site(_points(unique, F.col("station_name")), sites, radius_km)
+    nearest = nearest_sites(_points(unique, F.col("station_name")), sites, radius_km)
     return unique.join(nearest.withColumnRenamed("probe", "station_name"), "station_name", "left").select(
         "station_name", "site.location_id", "distance_km", "site.obs_time", "site.temperature"
     )
 
 
+def poll_coverage(catalog: DataFrame, stations: DataFrame, hourly: DataFrame, radius_km: float) -> DataFrame:
+    """For each station, the nearest location in range that is observed, or that should be.
+
+    A station is ``covered`` by an observed city, or else by one of a few ``added`` catalogue locations, chosen
+    among those whose name identifies them. The other states are ``unreachable`` and ``no_coordinates``.
+    """
+    reporting = hourly.where(F.col("temperature").isNotNull()).select(F.col("area").alias("location_name_zh"))
+    observed, location = Lookup.of(reporting.distinct(), "location_name_zh"), F.col("location_id")
+    unique = checkpoint(unique_stations(stations, "latitude", "longitude"))
+    probes = _points(unique, F.col("station_name"))
+    cities = _points(observed.join(catalog, "location_id", "left_semi"), location)
+    covered = checkpoint(nearest_sites(probes, cities, radius_km))
+
+    lacking = checkpoint(probes.join(covered.select(F.col("probe").alias("id")), "id", "left_anti"))
+    candidates = checkpoint(_points(observed.join(_uniquely_named(catalog), "location_id", "left_anti"), location))
+    chosen = greedy_cover(sites_in_range(lacking, candidates, radius_km).withColumnRenamed("probe", "client"))
+    added = nearest_sites(lacking, candidates.join(chosen.toDF("id"), "id"), radius_km)
+
+    served = covered.withColumn("state", F.lit("covered")).union(added.withColumn("state", F.lit("added")))
+    unserved = F.when(on_earth(F.col("latitude"), F.col("longitude")), "unreachable").otherwise("no_coordinates")
+    return unique.join(served.withColumnRenamed("probe", "station_name"), "station_name", "left").select(
+        "station_name", F.coalesce("state", unserved).alias("state"), F.col("site").alias("location_id"), "distance_km"
+    )
+
+
+def interpolate_days(
+    stations: DataFrame, catalog: DataFrame, daily: DataFrame, neighbours: int = 3, radius_km: float = 200
+) -> DataFrame:
+    """Daily temperatures at each station: the mean of its nearest areas, weighted by inverse squared distance.
+
+    The neighbours are the same on every day. One contributes when its maximum is at least its minimum.
+    """
+    recorded = daily.select(F.col("area_name").alias("location_name_zh")).distinct()
+    located = _uniquely_named(catalog).join(recorded, "location_name_zh")
+    probes = _points(unique_stations(stations, "latitude", "longitude"), F.col("station_name"))
+    sites = _points(located, F.struct("location_id", "location_name_zh"))
+    nearest = nearest_sites(probes, sites, radius_km, neighbours)
+    nearest = nearest.selectExpr("probe as station_name", "site.location_name_zh as area_name", "distance_km")
+    days = Lookup.of(unique_days(daily, "max_temp", "min_temp").where("max_temp >= min_temp"), "area_name")
+    # Stations are dealt out before they multiply by days. Where the days are broadcast, no shuffle follows.
+    dealt = checkpoint(nearest).repartition(stations.sparkSession.sparkContext.defaultParallelism, "station_name")
+    weight = F.greatest("distance_km", F.lit(1)) ** -2
+    return days.join(dealt, "station_name").groupBy("station_name", "wdate").agg(
+        F.count("*").cast("int").alias("contributors"),
+        F.min("distance_km").alias("nearest_km"),
+        *((F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in ("max_temp", "min_temp")),
+    )
+
+
 def site_clusters(stations: DataFrame, radius_km: float = 0.5) -> DataFrame:
     """Group the station records that are chained by short distances, such as the halls of one station."""
     clusters = proximity_clusters(_points(stations, F.col("id")), radius_km)
@@ -104,6 +155,12 @@ def site_clusters(stations: DataFrame, radius_km: float = 0.5) -> DataFrame:
     )
 
 
+def _uniquely_named(catalog: DataFrame) -> DataFrame:
+    named = catalog.where(F.col("location_name_zh").isNotNull()).groupBy("location_name_zh")
+    values = (F.min(name).alias(name) for name in ("location_id", "latitude", "longitude"))
+    return named.agg(F.count("*").alias("namesakes"), *values).where("namesakes = 1").drop("namesakes")
+
+
 def _points(rows: DataFrame, identity: Column) -> DataFrame:
     latitude, longitude = F.col("latitude"), F.col("longitude")
     placed = rows.where(on_earth(latitude, longitude))

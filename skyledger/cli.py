@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas, settings
 from skyledger.feeds.hourly_csv import data_lines
-from skyledger.jobs import areas, hourly, planning, raw
+from skyledger.jobs import areas, hourly, onboarding, planning, raw
 from skyledger.jobs.refresh import LOADS, refresh
 from skyledger.jobs.sync import sync_table
 from skyledger.operators.frames import union_all
@@ -68,6 +68,14 @@ JOBS: dict[str, tuple[str, Callable[[Run], object]]] = {
         "request the station searches that are still open",
         lambda run: planning.plan_station_searches(run.landed, run.warehouse),
     ),
+    "plan-station-polls": (
+        "choose the locations to poll as well, so that every station has an observed place nearby",
+        lambda run: onboarding.plan_station_polls(run.landed, run.warehouse, run.args.radius_km),
+    ),
+    "onboard-provinces": (
+        "write the slug file of the chosen provinces and plan all weather feeds for their cities",
+        lambda run: onboarding.onboard_provinces(run.landed, run.warehouse, run.settings, run.args.output),
+    ),
     "store-payloads": (
         "merge the landed archive files into the raw archive",
         lambda run: raw.store_payloads(run.landed, run.warehouse, run.settings),
@@ -107,6 +115,8 @@ JOBS: dict[str, tuple[str, Callable[[Run], object]]] = {
 }
 
 TABLES = {spec.name: spec for spec in schemas.STORED_TABLES}
+# The lists that can be given as plain text.
+NAME_FILES = (*schemas.ALLOWLISTS, "provinces")
 
 STREAMS = {
     "daily-pages": lambda inbox, run: loads.fill_daily(inbox, run.warehouse, run.settings),
@@ -152,7 +162,7 @@ def _sync(run: Run) -> None:
 def _compact(run: Run) -> None:
     name = run.args.table
     table = run.warehouse.table(TABLES[name]) if name in TABLES else run.warehouse.ledger(name).lines
-    print(f"{table.compact().count} rows are now in {table.live_folders()[0]}; the folders before it can go")
+    print(f"{table.compact().count} rows are now in {table.live_folders()[0]}; other write= folders can go")
 
 
 def _stream(run: Run) -> None:
@@ -182,6 +192,11 @@ def _landed(spark: SparkSession, args: argparse.Namespace) -> Dataset:
         landed = landed.with_list("station_list", files.read_station_list_csv(spark, args.station_list_csv))
     if args.rejected_names:
         landed = landed.with_list(schemas.REJECTED_STATIONS, read_name_file(spark, args.rejected_names))
+    for name in NAME_FILES:
+        if path := getattr(args, name):
+            landed = landed.with_list(name, files.read_name_list(spark, path))
+    if args.city_slugs:
+        landed = landed.with_list("archive_cities", files.slug_entries(files.read_json_object(spark, args.city_slugs)))
     paths = {"area_tree": args.area_trees, "station_dump": args.station_dumps}
     saved = []
     for kind, path in paths.items():
@@ -209,7 +224,8 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs = {name: add(name, summary, command) for name, (summary, command) in JOBS.items()}
     jobs["plan-daily"].add_argument("--mode", action="append", choices=MODES, help="default: both")
-    for name in ("export-csv", "export-converted-csv", "export-slugs"):
+    jobs["plan-station-polls"].add_argument("--radius-km", type=int, default=100)
+    for name in ("export-csv", "export-converted-csv", "export-slugs", "onboard-provinces"):
         jobs[name].add_argument("--output", required=True, help="a folder that does not exist yet")
 
     sync = add("sync-database", "insert a table's missing rows into the database in spark.skyledger.jdbc.*", _sync)
@@ -249,4 +265,7 @@ def _common_options() -> argparse.ArgumentParser:
     loose.add_argument("--catalog-csv", metavar="PATH", help="CSV with location_id and location_name_zh")
     loose.add_argument("--station-list-csv", metavar="PATH", help="CSV with station_name and city_name")
     loose.add_argument("--rejected-names", metavar="PATH", help="station names not to search for, one per line")
+    for name in NAME_FILES:
+        loose.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", help=f"the list {name}, one name per line")
+    loose.add_argument("--city-slugs", metavar="PATH", help="the output of export-slugs, as the list archive_cities")
     return common

@@ -35,20 +35,25 @@ def plan_daily_pages(
     return warehouse.publish("requests/daily_pages", requests).rows
 
 
-def resolve_locations(landed: Dataset, warehouse: Warehouse) -> DataFrame:
+def resolve_locations(landed: Dataset, warehouse: Warehouse, need_slug: bool = False) -> DataFrame:
     """Find each archive city's location id, and ask again for the pages of those without one.
 
-    Unlike the other plans, this returns all cities with their state.
+    With ``need_slug``, no page is asked for a city that has none. Unlike the other plans, this returns all cities
+    with their state.
     """
     cities = landed.entries("archive_cities").select(F.col("name").alias("city"), F.col("detail").alias("slug"))
     locations = checkpoint(location_ids(cities, landed.table(WEB_PAGES).where(F.col("kind") == "location")))
-    warehouse.publish("requests/location_pages", location_requests(locations))
+    addressable = locations.where(F.col("slug").isNotNull()) if need_slug else locations
+    warehouse.publish("requests/location_pages", location_requests(addressable))
     return locations
 
 
-def plan_archive_months(landed: Dataset, warehouse: Warehouse, settings: RunSettings) -> DataFrame:
-    """Ask for the archive months that have not landed complete."""
-    requests = month_requests(resolve_locations(landed, warehouse), landed.bodies(ARCHIVE_FILES), settings)
+def plan_archive_months(
+    landed: Dataset, warehouse: Warehouse, settings: RunSettings, locations: DataFrame | None = None
+) -> DataFrame:
+    """Ask for the archive months that have not landed complete. Unless given, the ``locations`` are resolved first."""
+    locations = resolve_locations(landed, warehouse) if locations is None else locations
+    requests = month_requests(locations, landed.bodies(ARCHIVE_FILES), settings)
     return warehouse.publish("requests/archive_months", requests).rows
 
 

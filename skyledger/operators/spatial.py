@@ -26,17 +26,20 @@ SPLIT = 4
 DECIMALS = 9
 
 
-def nearest_site(probes: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
-    """For each probe with a site in range: ``probe``, the nearest ``site`` and ``distance_km``.
+def nearest_sites(probes: DataFrame, sites: DataFrame, radius_km: float, count: int = 1) -> DataFrame:
+    """For each probe, up to ``count`` of the nearest sites in range: ``probe``, ``site`` and ``distance_km``.
 
     Both inputs have ``id`` and ``point``. Ties go to the lowest site id.
     """
     reach = chord_km(radius_km)
     edge = 2 * reach
-    sites = checkpoint(_distinct_points(sites))
+    on_spot = F.row_number().over(Window.partitionBy("point").orderBy("id"))
+    sites = checkpoint(sites.withColumn("place", on_spot).where(F.col("place") <= count).drop("place"))
     origin = F.col("origin")
     possible = _gap(origin, origin, F.col("box.low"), F.col("box.high"))
-    certain = F.min(_distance(origin, F.col("box.sample"))).over(Window.partitionBy("probe"))
+    sampled = _distance(origin, F.col("box.sample"))
+    by_sample = Window.partitionBy("probe").orderBy(sampled).rowsBetween(Window.unboundedPreceding, count)
+    certain = F.coalesce(F.nth_value(sampled, count).over(by_sample), F.lit(reach))
     around = _with_cells_around(probes.selectExpr("id as probe", "point as origin"), origin, reach, edge)
     pairs = Lookup.of(_cells(sites, edge), "cell").join(around, "probe")
     candidates = []
@@ -56,10 +59,20 @@ def nearest_site(probes: DataFrame, sites: DataFrame, radius_km: float) -> DataF
         crowded = pairs.where("crowded").withColumnRenamed("cell", "parent")
         pairs = Lookup.of(_cells(sites, edge), "parent").join(crowded, "probe")
 
-    chord = _distance(origin, F.col("point"))
-    ranked = F.struct(F.rint(chord * 10**DECIMALS), "id", chord.alias("chord"))
-    best = union_all(candidates).where(chord <= reach).groupBy("probe").agg(F.min(ranked).alias("best"))
-    return best.select("probe", F.col("best.id").alias("site"), arc_km(F.col("best.chord")).alias("distance_km"))
+    chord = F.col("chord")
+    in_range = union_all(candidates).select("probe", "id", _distance(origin, F.col("point")).alias("chord"))
+    place = F.row_number().over(Window.partitionBy("probe").orderBy(F.rint(chord * 10**DECIMALS), "id"))
+    best = in_range.where(chord <= reach).withColumn("place", place).where(F.col("place") <= count)
+    return best.select("probe", F.col("id").alias("site"), arc_km(chord).alias("distance_km"))
+
+
+def sites_in_range(probes: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """Every ``probe`` and ``site`` at most the radius apart, for work that needs all of them."""
+    reach, origin = chord_km(radius_km), F.col("origin")
+    around = _with_cells_around(probes.selectExpr("id as probe", "point as origin"), origin, reach, 2 * reach)
+    placed = Lookup.of(sites.withColumn("cell", _cell(F.col("point"), 2 * reach)), "cell")
+    pairs = placed.join(around, "probe").where(_distance(origin, F.col("point")) <= reach)
+    return pairs.selectExpr("probe", "id as site")
 
 
 def proximity_clusters(points: DataFrame, radius_km: float) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics import geography, stations
 from skyledger.feeds.places import ranked_candidates
+from skyledger.jobs.onboarding import plan_station_polls
 from skyledger.jobs.planning import plan_station_searches
 from skyledger.jobs.stations import geocode_stations, load_dumps, reject_fruitless_searches
+from skyledger.operators.frames import union_all
 from skyledger.plans.stations import pending_searches
 from skyledger.queries.trial import DEFAULTS, trial_copy
 from skyledger.schemas import (
@@ -20,6 +25,7 @@ from skyledger.schemas import (
     WEATHER_DAILY,
     WEATHER_HOURLY,
 )
+from skyledger.session import concurrently
 from skyledger.settings import RunSettings
 from skyledger.sources.dataset import Dataset, Source
 
@@ -87,6 +93,18 @@ def station_nearest_conditions(spark: SparkSession, source: Source) -> DataFrame
     return stations.nearest_conditions(data.table(STATIONS), data.table(CITY_CATALOG), data.table(WEATHER_HOURLY))
 
 
+def station_catalog_conditions(spark: SparkSession, source: Source, radii_km: Sequence[int] = (100, 25)) -> DataFrame:
+    """Per radius and station, the observed place in range, or the catalogue location to add to the polls for it."""
+    plans = (partial(plan_station_polls, *trial_copy(spark, source), radius) for radius in radii_km)
+    return union_all(concurrently(spark, *plans))
+
+
+def station_daily_interpolation(spark: SparkSession, source: Source) -> DataFrame:
+    """A daily temperature history at each station's own position, from the three nearest areas within 200 km."""
+    data = Dataset.of(spark, source)
+    return stations.interpolate_days(data.table(STATIONS), data.table(CITY_CATALOG), data.table(WEATHER_DAILY))
+
+
 def station_site_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """The site of each station record, where records within 500 metres of each other share one."""
     return stations.site_clusters(Dataset.of(spark, source).table(STATIONS))

@@ -17,8 +17,8 @@ from skyledger.queries.shared_sql import (
 
 _REJECTED = names_on("rejected_stations")
 _WANTED = f"(SELECT name || '站' AS keywords, entry_id, detail AS city_name FROM {first_entries('station_list')})"
-_ON_EARTH = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
-_DISTANCE_KM = """2 * 6371 * asin(least(1, sqrt(
+ON_EARTH = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+DISTANCE_KM = """2 * 6371 * asin(least(1, sqrt(
     sin(radians(a.latitude::DOUBLE - b.latitude::DOUBLE) / 2) ^ 2 + cos(radians(a.latitude)) * cos(radians(b.latitude))
     * sin(radians(a.longitude::DOUBLE - b.longitude::DOUBLE) / 2) ^ 2)))"""
 
@@ -124,17 +124,29 @@ STATION_NEAREST_CONDITIONS = f"""
     WITH counted AS {UNIQUE_STATIONS},
     latest AS {first_rows("(FROM weather_hourly WHERE temperature IS NOT NULL)", "area", "obs_time DESC, id")},
     in_range AS (
-        SELECT station_name, location_id, {_DISTANCE_KM} AS distance_km, obs_time, temperature
-        FROM (FROM counted WHERE {_ON_EARTH}) a,
-            (FROM city_catalog JOIN latest ON area = location_name_zh WHERE {_ON_EARTH}) b
+        SELECT station_name, location_id, {DISTANCE_KM} AS distance_km, obs_time, temperature
+        FROM (FROM counted WHERE {ON_EARTH}) a,
+            (FROM city_catalog JOIN latest ON area = location_name_zh WHERE {ON_EARTH}) b
         WHERE distance_km <= 100)
     SELECT station_name, location_id, distance_km, obs_time, temperature
     FROM counted LEFT JOIN {first_rows("in_range", "station_name", "round(distance_km, 9), location_id")} nearest
         USING (station_name)"""
 
+STATION_DAILY_INTERPOLATION = f"""
+    WITH located AS (
+        FROM city_catalog WHERE location_name_zh IN (SELECT area_name FROM weather_daily)
+        QUALIFY count(*) OVER (PARTITION BY location_name_zh) = 1),
+    neighbours AS (
+        SELECT station_name, location_name_zh AS area_name, {DISTANCE_KM} AS km, 1 / greatest(km, 1) ^ 2 AS weight
+        FROM (FROM {UNIQUE_STATIONS} WHERE {ON_EARTH}) a, (FROM located WHERE {ON_EARTH}) b WHERE km <= 200
+        QUALIFY row_number() OVER (PARTITION BY station_name ORDER BY round(km, 9), location_id) <= 3)
+    SELECT station_name, wdate, count(*)::INT AS contributors, min(km) AS nearest_km,
+        sum(weight * max_temp) / sum(weight) AS max_temp, sum(weight * min_temp) / sum(weight) AS min_temp
+    FROM neighbours JOIN (FROM {UNIQUE_DAYS} WHERE max_temp >= min_temp) sound USING (area_name) GROUP BY ALL"""
+
 STATION_SITE_CLUSTERS = f"""
-    WITH RECURSIVE placed AS (FROM stations WHERE {_ON_EARTH}),
-    neighbours AS MATERIALIZED (SELECT a.id, b.id AS other FROM placed a, placed b WHERE {_DISTANCE_KM} <= 0.5),
+    WITH RECURSIVE placed AS (FROM stations WHERE {ON_EARTH}),
+    neighbours AS MATERIALIZED (SELECT a.id, b.id AS other FROM placed a, placed b WHERE {DISTANCE_KM} <= 0.5),
     reached AS (
         SELECT id, id AS other FROM stations
         UNION SELECT reached.id, neighbours.other FROM reached JOIN neighbours ON neighbours.id = reached.other)

@@ -11,7 +11,7 @@ import pytest
 from skyledger.cli import main
 from skyledger.schemas import FINISHED_AREAS, REJECTED_STATIONS, STORED_TABLES
 from skyledger.sources.warehouse import Warehouse
-from tests.inputs import MARCH, candidate, daily_page, index_page, listed, node, observation, poll, search
+from tests.inputs import MARCH, candidate, daily_page, index_page, listed, node, observation, poll, saved_file, search
 from tests.support import assert_rows
 
 
@@ -70,6 +70,33 @@ def test_archive_folders_become_a_quoted_export(options, tmp_path):
     assert line == '"甲","11","2013-03-01 08:00:00",10,"","","","","","","",0.0,"","0"'
 
 
+def test_provinces_in_a_text_file_are_onboarded_and_their_slug_file_feeds_a_plan(spark, land, tmp_path):
+    tree = [node("1", "甲省", 1, node("11", "甲市", 2), node("12", "乙市", 2), node("13", "丙市", 2))]
+    landed = land(
+        saved_files=[saved_file("area_tree", tree)],
+        readings=[{"hanzi": "甲", "reading": "jia"}, {"hanzi": "乙", "reading": "yi"}],
+        web_pages=[index_page(甲="jia"), {"kind": "location", "area_name": "甲", "body": 'class="station-id">(ZA)'}],
+        city_catalog=[{"location_id": "007", "location_name_zh": "丙"}],
+        name_lists=listed("daily_areas", "乙"),
+    )
+    (tmp_path / "provinces.txt").write_text("甲省\r\n\n甲省\n", "utf-8-sig")
+    slugs, warehouse = str(tmp_path / "slugs"), Warehouse(spark, str(tmp_path / "warehouse"))
+    places = ["--data", landed.root, "--warehouse", warehouse.root, "--today", "2012-02-10"]
+    main(["onboard-provinces", "--provinces", str(tmp_path / "provinces.txt"), "--output", slugs, *places])
+    assert_rows(
+        warehouse.published("reports/onboarded_cities"),
+        [
+            ("甲", "jia", "ZA:9:CN", None, 2, 14, True),
+            ("乙", "yi", None, None, 0, 0, False),
+            ("丙", None, None, "007", 0, 0, True),
+        ],
+    )
+    assert_rows(warehouse.published("requests/location_pages"), [("乙", "yi", "no_page")])
+    assert_rows(warehouse.published("reports/cities_without_slug"), [("丙",)])
+    main(["plan-archive", "--city-slugs", slugs, *places[:-1], "2012-01-10"])
+    assert_rows(warehouse.published("requests/archive_months").select("city", "file_name"), [("甲", "2012-1.json")])
+
+
 def test_a_table_is_synced_to_the_configured_database(spark, sample, tmp_path, capsys):
     spark.conf.set("spark.skyledger.jdbc.url", f"jdbc:derby:{tmp_path}/embedded;create=true")
     try:

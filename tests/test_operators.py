@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import to_point
 from skyledger.operators.conform import conform
 from skyledger.operators.containment import containment_join
+from skyledger.operators.cover import greedy_cover
 from skyledger.operators.coverage import days_of, month_coverage, month_grid
 from skyledger.operators.graph import ancestor_chains, connected_components
 from skyledger.operators.keys import keep_first
 from skyledger.operators.lookup import Lookup
+from skyledger.operators.numbering import with_row_numbers
 from skyledger.operators.series import trailing_statistics
-from skyledger.operators.spatial import nearest_site, proximity_clusters
+from skyledger.operators.spatial import nearest_sites, proximity_clusters
 from skyledger.schemas import AREAS
 from tests.support import assert_rows
 
@@ -52,6 +54,33 @@ def test_containment_join_finds_each_pair_once(frame, either_way):
     assert joined.select("mine").distinct().count() == len(names)
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_a_suffix_that_all_names_share_is_spread_over_tasks(spark, frame):
+    cities = frame("theirs string", [(f"{number}市",) for number in range(200)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pairs = containment_join(frame("mine string", [("市",)]), cities, "mine", "theirs").dropna()
+        per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(per_task) == 200 and max(per_task) < 70
+
+
+def test_rows_are_numbered_in_order_across_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    numbered = with_row_numbers(session.range(500).repartition(5), "number", F.desc("id"))
+    assert numbered.rdd.getNumPartitions() > 1
+    assert_rows(numbered, [(499 - number, number) for number in range(500)])
+
+
+def test_a_cover_drops_the_site_that_later_ones_make_spare(frame):
+    serves = {"a": [1, 2, 3, 4], "b": [1, 2, 5], "c": [3, 4, 6], "d": [5], "e": [7], "f": [7]}
+    links = frame("client int, site string", [(client, site) for site in serves for client in serves[site]])
+    assert_rows(greedy_cover(links), [("b",), ("c",), ("e",)])
+    assert_rows(greedy_cover(links.limit(0)), [])
+
+
 def test_missing_days_stop_at_today(frame):
     stored = frame("key string, day date", [("a", date(2024, 2, day)) for day in (1, 1, 3, 20)])
     grid = month_grid(frame("key string", [("a",)]), [date(2024, month, 1) for month in (1, 2, 3)])
@@ -133,7 +162,7 @@ def test_nearest_site_is_exact_among_crowds(frame):
         distance, site = min((_distance_km(probe, place), site) for site, place in enumerate(sites))
         if distance <= 100:
             expected.append((index, site, distance))
-    assert_rows(nearest_site(_points(frame, probes), _points(frame, sites), 100), expected)
+    assert_rows(nearest_sites(_points(frame, probes), _points(frame, sites), 100), expected)
 
 
 def test_proximity_clusters_are_exact_among_crowds(frame):
