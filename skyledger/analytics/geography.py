@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.first_rows import unique_areas, unique_stations
 from skyledger.feeds.places import ADCODE_PADDING
+from skyledger.functions.trees import nodes_and_failures
 from skyledger.operators.graph import ancestor_chains
 from skyledger.operators.keys import keep_first
 from skyledger.operators.lookup import Lookup
 from skyledger.schemas import PROVINCE_LEVEL
+from skyledger.session import checkpoint_and_measure
 
 SHORT_CODE_LENGTH = 6
 
@@ -28,14 +30,17 @@ def area_ancestors(areas: DataFrame) -> DataFrame:
     return Lookup.of(described, "ancestor_code").join(steps, "code").select("code", *described.columns, "distance")
 
 
-def hierarchy_changes(areas: DataFrame, nodes: DataFrame) -> DataFrame:
-    """How the stored areas differ from the flattened ``nodes`` of the present hierarchy.
+def hierarchy_changes(areas: DataFrame, files: DataFrame) -> DataFrame:
+    """How the stored areas differ from the hierarchy ``files``, of which the newest with a code describes it.
 
     Loads only add codes, so a stored area never learns that it was ``renamed``, ``moved`` to another
-    parent or ``relevelled``, or is ``unlisted`` now. A field that a node lacks is no change.
+    parent or ``relevelled``, or is ``unlisted`` now. A field that a node lacks is no change. While any
+    file is unreadable, the fate of an area that the others lack is ``unknown``.
     """
     fields = {"renamed": "name", "moved": "pcode", "relevelled": "level"}
-    present = keep_first(nodes.where(F.col("code").isNotNull()), ["code"], ["file_id", "post_order"])
+    flattened = nodes_and_failures(files).select("file_id", "post_order", "depth", "code", *fields.values())
+    nodes, measured = checkpoint_and_measure(flattened, unreadable=F.count_if(F.col("depth") == 0))
+    present = keep_first(nodes.where(F.col("code").isNotNull()), ["code"], [F.bitwise_not("file_id"), "post_order"])
     both = unique_areas(areas, *fields.values()).alias("stored").join(present.alias("present"), "code", "left")
 
     def change(kind: str, applies: Column, field: str) -> Column:
@@ -43,7 +48,7 @@ def hierarchy_changes(areas: DataFrame, nodes: DataFrame) -> DataFrame:
         return F.when(applies, F.struct(F.lit(kind).alias("change"), *values))
 
     changes = [change(kind, F.col(f"stored.{name}") != F.col(f"present.{name}"), name) for kind, name in fields.items()]
-    changes.append(change("unlisted", F.col("file_id").isNull(), "name"))
+    changes.append(change("unknown" if measured["unreadable"] else "unlisted", F.col("file_id").isNull(), "name"))
     return both.select("code", F.inline(F.array_compact(F.array(*changes))))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.analytics import crosswalk, geography
 from skyledger.feeds import area_tree, city_codes
 from skyledger.jobs.areas import export_city_slugs, load_area_trees
+from skyledger.jobs.onboarding import onboard_provinces
 from skyledger.queries.trial import DEFAULTS, trial_copy
 from skyledger.schemas import ARCHIVE_FILES, AREAS, STATIONS, WEATHER_DAILY, WEATHER_HOURLY
 from skyledger.settings import RunSettings
@@ -26,7 +27,7 @@ def area_tree_load(spark: SparkSession, source: Source, settings: RunSettings =
 def area_tree_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The stored areas that the hierarchy files have since renamed, moved, relevelled or dropped."""
     data = Dataset.of(spark, source)
-    return geography.hierarchy_changes(data.table(AREAS), area_tree.flatten_trees(data.saved_files("area_tree")))
+    return geography.hierarchy_changes(data.table(AREAS), data.saved_files("area_tree"))
 
 
 def city_slug_map(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,6 +36,12 @@ def city_slug_map(spark: SparkSession, source: Source) -> DataFrame:
     return export_city_slugs(landed, landed.names("provinces"), f"{warehouse.root}/exports/city_slugs")
 
 
+def province_onboarding(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
+    """For each city of the chosen provinces, how the three weather feeds know it and what they would request."""
+    landed, warehouse = trial_copy(spark, source)
+    return onboard_provinces(landed, warehouse, settings, f"{warehouse.root}/exports/city_slugs")
+
+
 def area_ancestors(spark: SparkSession, source: Source) -> DataFrame:
     """All ancestors of every area, for filters and totals at any level."""
     return geography.area_ancestors(Dataset.of(spark, source).table(AREAS))

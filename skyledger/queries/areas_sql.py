@@ -1,5 +1,7 @@
 """DuckDB SQL for the results of the queries on the hierarchy."""
 
+from skyledger.queries.daily_sql import DAILY_REQUEST_PLAN
+from skyledger.queries.feeds_sql import ARCHIVE_LOCATION_IDS, ARCHIVE_REQUEST_PLAN, CURRENT_REQUEST_PLAN
 from skyledger.queries.shared_sql import (
     UNIQUE_AREAS,
     UNIQUE_CITIES,
@@ -37,8 +39,10 @@ AREA_TREE_LOAD = f"""
     FROM {first_rows(_COMPLETE_NODES, "code", "file_id, post_order")} offered ANTI JOIN areas USING (code)"""
 
 AREA_TREE_CHANGES = f"""
-    WITH held AS {UNIQUE_AREAS}, present AS {first_rows(f"({AREA_TREE_FLATTEN})", "code", "file_id, post_order")}
-    SELECT code, 'unlisted' AS change, name AS stored_value, NULL::VARCHAR AS present_value
+    WITH held AS {UNIQUE_AREAS}, present AS {first_rows(f"({AREA_TREE_FLATTEN})", "code", "file_id DESC, post_order")},
+    unreadable AS (FROM {with_document("(FROM saved_files WHERE kind = 'area_tree')", "ARRAY")} WHERE doc IS NULL)
+    SELECT code, if(EXISTS (FROM unreadable), 'unknown', 'unlisted') AS change, name AS stored_value,
+        NULL::VARCHAR AS present_value
     FROM held ANTI JOIN present USING (code)
     UNION ALL SELECT code, 'renamed', held.name, present.name
     FROM held JOIN present USING (code) WHERE held.name <> present.name
@@ -62,6 +66,26 @@ CITY_SLUG_MAP = f"""
         LEFT JOIN readings ON hanzi = city[place] GROUP BY city)
     SELECT city, coalesce(reading, by_character) AS slug FROM spelled LEFT JOIN readings ON hanzi = city"""
 
+_ALLOWLISTS = "['archive_cities', 'daily_areas', 'current_areas']"
+
+
+def _with_new_lists(plan: str) -> str:
+    return f"({plan.replace('name_lists', 'new_lists')})"
+
+
+PROVINCE_ONBOARDING = f"""
+    WITH onboarded AS ({CITY_SLUG_MAP}),
+    new_lists AS (
+        FROM name_lists WHERE list_name NOT IN {_ALLOWLISTS}
+        UNION ALL SELECT 0, unnest({_ALLOWLISTS}), city, slug FROM onboarded),
+    months AS {_with_new_lists(ARCHIVE_REQUEST_PLAN)}, monthly_pages AS {_with_new_lists(DAILY_REQUEST_PLAN)}
+    SELECT city, onboarded.slug, located.location_id AS archive_location_id, polled.location_id AS current_location_id,
+        (SELECT count(*) FROM months WHERE months.city = onboarded.city) AS archive_requests,
+        (SELECT count(*) FROM monthly_pages WHERE area_name = onboarded.city AND mode = 'full') AS daily_requests,
+        city NOT IN (SELECT name FROM name_lists WHERE list_name IN {_ALLOWLISTS}) AS is_new
+    FROM onboarded LEFT JOIN {_with_new_lists(ARCHIVE_LOCATION_IDS)} located USING (city)
+    LEFT JOIN {_with_new_lists(CURRENT_REQUEST_PLAN)} polled ON area = city"""
+
 AREA_ANCESTORS = f"""
     WITH RECURSIVE known AS {UNIQUE_AREAS},
     walk AS (
