@@ -1,7 +1,8 @@
 """Score documents for toxicity by the votes of their nearest labelled examples, which also serve as evidence.
 
 Over all words, texts are near each other by language and topic. So the vocabulary is first narrowed to the terms
-that toxic examples have significantly more often. Within it, neighbours are exact by TF-IDF cosine.
+that toxic examples have significantly more often, and one term for everything else. Within it, neighbours are exact
+by TF-IDF cosine.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ from skyledger.llm.corpus import texts
 from skyledger.session import checkpoint_as_table
 
 SEPARATORS = r"[^\pL\pM\pN]+"
-# A word also counts towards the term made of its first letters, which its inflections share.
-STEM_LETTERS = 5
-# Every text has this term once, so that texts without any telling term are each other's neighbours.
-ANY_TEXT = "<text>"
+# A word also counts towards the terms made of its first letters, which its inflections share.
+STEM_LETTERS = (4, 5, 6, 7)
+# Every text has this term. It makes a stray telling word count for less in a long text than in a short one.
+OTHER_WORDS, OTHER_WORD_WEIGHT = "<other>", 0.5
 # A term that fewer examples have is not tested.
 FEWEST_EXAMPLES = 3
 # A neighbour at cosine distance d has the weight (1 - d) to this power.
@@ -70,7 +71,7 @@ class Examples:
 
 
 def score_toxicity(
-    documents: DataFrame, labels: DataFrame, neighbours: int = 15, max_examples: int = 50_000, max_terms: int = 2048
+    documents: DataFrame, labels: DataFrame, neighbours: int = 7, max_examples: int = 50_000, max_terms: int = 4096
 ) -> DataFrame:
     """Per document: the probability ``score``, the telling ``terms`` that it has, and its neighbours as ``evidence``.
 
@@ -85,7 +86,7 @@ def score_toxicity(
     """
     documents = texts(documents)
     chosen = F.broadcast(checkpoint_as_table(_choose_examples(documents, labels, max_examples)))
-    vocabulary = [ANY_TEXT, *_telling_terms(documents.join(chosen, "doc_id"), max_terms)]
+    vocabulary = [OTHER_WORDS, *_telling_terms(documents.join(chosen, "doc_id"), max_terms)]
     counted = checkpoint_as_table(map_batches(documents, _count_terms, _COUNTED, vocabulary=vocabulary))
     totals = (F.min("doc_id").alias("doc_id"), F.count("*").alias("size"), F.sum("toxic").alias("toxic"))
     entries = checkpoint_as_table(counted.join(chosen, "doc_id").groupBy("terms", "counts").agg(*totals))
@@ -97,9 +98,12 @@ def score_toxicity(
 
 
 def tf_idf(terms: tuple[int, ...], counts: tuple[int, ...], idf: np.ndarray) -> Vector:
-    """The unit vector with the weights ``(1 + ln count) * idf``."""
+    """The unit vector with the weights ``(1 + ln count) * idf``.
+
+    Term 0 stands for ``count`` different words, whose weights add up to a length that grows with the square root.
+    """
     terms = np.array(terms, np.int64)
-    weights = (1 + np.log(counts)) * idf[terms]
+    weights = np.where(terms == 0, OTHER_WORD_WEIGHT * np.sqrt(counts), (1 + np.log(counts)) * idf[terms])
     return terms, weights / np.linalg.norm(weights)
 
 
@@ -179,9 +183,9 @@ def _terms(text: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     split = pc.split_pattern_regex(pc.utf8_lower(chunks.dictionary), SEPARATORS)
     words, chunk_of = split.flatten(), pc.list_parent_indices(split).to_numpy()
     lengths = pc.utf8_length(words).to_numpy()
-    stems = pc.utf8_replace_slice(words.filter(lengths >= STEM_LETTERS), STEM_LETTERS, 1 << 31, "*")
-    terms = pa.concat_arrays([words.filter(lengths > 0), stems]).dictionary_encode()
-    chunk_of = np.append(chunk_of[lengths > 0], chunk_of[lengths >= STEM_LETTERS])
+    stems = (pc.utf8_replace_slice(words.filter(lengths >= size), size, 1 << 31, "*") for size in STEM_LETTERS)
+    terms = pa.concat_arrays([words.filter(lengths > 0), *stems]).dictionary_encode()
+    chunk_of = np.concatenate([chunk_of[lengths >= size] for size in (1, *STEM_LETTERS)])
     bounds = offsets_of(np.bincount(chunk_of, minlength=len(split)))
     occurring = lists_between(terms.indices.take(np.argsort(chunk_of, kind="stable")), bounds).take(chunks.indices)
     owners = pc.list_parent_indices(pieces).take(pc.list_parent_indices(occurring))
@@ -200,10 +204,13 @@ def _count_examples(batches: Batches) -> Batches:
 def _count_terms(batches: Batches, vocabulary: list[str]) -> Batches:
     for batch in text_slices(batches):
         owners, numbers, terms = _terms(batch["text"])
-        numbers = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()[numbers]
-        pairs = np.append(np.arange(len(batch)) << 32, (owners << 32 | numbers)[numbers > 0])
+        is_word = ~pc.ends_with(terms, "*").to_numpy(zero_copy_only=False)[numbers]
+        numbers = pc.index_in(terms, pa.array(vocabulary)).fill_null(0).to_numpy()[numbers]
+        pairs = np.append(np.arange(len(batch)) << 32, (owners << 32 | numbers)[is_word | (numbers > 0)])
         pairs, counts = np.unique(pairs, return_counts=True)
         bounds = offsets_of(np.bincount(pairs >> 32))
+        # Texts without a telling term all have the same unit vector, so they are searched as one.
+        counts[bounds[:-1][np.diff(bounds) == 1]] = 1
         lists = (lists_between(values.astype(np.int32), bounds) for values in (pairs % (1 << 32), counts))
         yield pa.record_batch([batch["doc_id"], *lists], ["doc_id", "terms", "counts"])
 

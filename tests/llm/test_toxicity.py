@@ -38,14 +38,16 @@ def test_unseen_and_odd_texts_are_scored_with_evidence(spark, frame):
     draw = random.Random(1)
     toxic = {doc_id: doc_id % 5 == 0 for doc_id in range(1, 401)}
     texts = [f"{prose(doc_id, 40)} {' '.join(draw.sample(INSULTS, 2 * bad))}" for doc_id, bad in toxic.items()]
-    rows = with_odd_rows([*texts, "You “Grawlixes”!", f"{prose(0, 20_000)} nittle", texts[4]])
+    long = prose(0, 6000)
+    texts += ["You “Grawlixes”!", f"{long} {'nittle jarn quimp ' * 300}", texts[4], f"{long} jarn"]
+    rows = with_odd_rows(texts)
     labels = [(doc_id, int(bad)) for doc_id, bad in toxic.items() if doc_id <= 300]
     labels += [(5, 1), (10, 0), (301, None), (None, 1), (7777, 1), (-1, 0)]
     found = per_document(score_toxicity(documents(spark, rows), frame(LABELS, labels), max_examples=250))
     assert found.keys() == by_id(rows).keys()
     assert {doc_id for doc_id, row in found.items() if row.score >= 0.7} == {*range(5, 401, 5), 401, 402, 403}
     assert found[403].score == found[5].score and found[-1].score == found[-2].score == found[1].score < 0.1
-    assert found[401].terms == ["grawl*"]
+    assert found[401].terms == ["graw*", "grawl*", "grawli*", "grawlix*"]
     assert all(toxic[neighbour.doc_id] and neighbour.doc_id <= 300 for neighbour in found[305].evidence)
 
 
