@@ -89,7 +89,7 @@ def hamming_links(distinct: DataFrame, max_distance: int, bucket_rows: int) -> D
         too_large = (F.col("count") > bucket_rows) & F.lit(depth < DEEPEST_INDEX)
         crowded = Lookup.of(sizes.where(too_large).drop("count"), "mask", "key")
         buckets = crowded.join(probes, "fingerprint", "left_anti").repartition("mask", "key")
-        buckets = buckets.sortWithinPartitions("mask", "key")
+        buckets = buckets.sortWithinPartitions("mask", "key", "fingerprint")
         links.append(map_batches(buckets, _link, "a long, b long", max_distance=max_distance))
         if crowded.rows.isEmpty():
             break

@@ -43,7 +43,8 @@ def sample_suffixes(documents: DataFrame, min_length: int, whole_corpus: bool =
     Both are null where the windows are already known to repeat. If the documents are the ``whole_corpus``, and no
     later batch will be matched against them, suffixes whose head occurs only once are left out.
     """
-    anchors = map_batches(documents, _anchors, ANCHORS, min_length=min_length)
+    # The rows depend on the order of the texts, and a task that is run again must repeat them exactly.
+    anchors = map_batches(documents.sortWithinPartitions("doc_id"), _anchors, ANCHORS, min_length=min_length)
     if whole_corpus:
         sharing = F.count("*").over(Window.partitionBy("head_hash"))
         anchors = anchors.withColumn("sharing", sharing).where("anchor is null or repeated or sharing > 1")
