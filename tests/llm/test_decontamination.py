@@ -44,15 +44,15 @@ def brute_force(rows, items, window_words=10, shingle_words=5, containment=1.0)
 
 def search(spark, frame, rows, items, **settings) -> dict[int, tuple]:
     found = per_document(find_contamination(documents(spark, rows), frame(ITEM, items), **settings))
-    return {doc_id: (row.n_words, row.n_hit, row.item_ids, list(map(tuple, row.spans))) for doc_id, row in found.items()}
+    return {key: (row.n_words, row.n_hit, row.item_ids, list(map(tuple, row.spans))) for key, row in found.items()}
 
 
 def test_windows_are_found_among_odd_rows(spark, frame):
     question, nine = prose(1, 14), " ".join(prose(1, 14).split()[:9])
     items = [(10, question), (9, question), (9, question), (3, "Red, fox!"), (None, "lonely"), (4, None), (5, "?!")]
     items.append((6, "x y " * 5))
-    texts = [f"{prose(2, 30)} {question} {prose(3, 5)}", nine, "a RED-fox, a red hen", "Lonely", "y x " * 5, "x y " * 40]
-    rows = with_odd_rows(texts)
+    texts = [f"{prose(2, 30)} {question} {prose(3, 5)}", nine, "a RED-fox, a red hen", "Lonely"]
+    rows = with_odd_rows([*texts, "y x " * 5, "x y " * 40])
     found = search(spark, frame, rows, items)
     assert found == brute_force(rows, items)
     assert found[1] == (49, 14, ["10", "9"], [(30, 44)])

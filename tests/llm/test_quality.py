@@ -24,7 +24,8 @@ def measures(text: str) -> tuple:
 def test_measures_of_odd_rows(spark):
     draw = random.Random(2)
     noisy = ["".join(draw.choices("ab#é😀\xa0\x1f  \n\r\v", k=draw.randint(0, 400))) for _ in range(40)]
-    rows = with_odd_rows([prose(1, 49), prose(2, 50), f"{prose(3, 30)} {'a ' * 30}", f"{prose(4, 29)} {'a ' * 30}", *noisy])
+    borderline = [prose(1, 49), prose(2, 50), f"{prose(3, 30)} {'a ' * 30}", f"{prose(4, 29)} {'a ' * 30}"]
+    rows = with_odd_rows(borderline + noisy)
     found = per_document(assess_quality(documents(spark, rows)))
     measured = {doc_id: (*(row[name] for name in MEASURES), row.base_failed) for doc_id, row in found.items()}
     assert measured == {doc_id: measures(text) for doc_id, text in by_id(rows).items()}

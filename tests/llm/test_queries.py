@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.llm import queries, queries_sql
+from skyledger.llm.__main__ import main
 from skyledger.llm.quality import MEASURES
 from tests.llm import test_licenses, test_packing, test_quality, test_simhash, test_suffix_dedup
 from tests.llm.corpora import per_document
@@ -89,8 +90,9 @@ def test_repeated_strings(spark, sample, corpus):
         assert tuple(found[doc_id]) == (doc_id, len(data), len(data) - len(kept), len(cuts), digest)
 
 
-def test_document_shards(spark, sample, corpus):
-    found = per_document(queries.document_shards(spark, sample))
+def test_document_shards_from_the_command_line(spark, sample, corpus, tmp_path):
+    main(["document_shards", "--data", sample, "--output", str(tmp_path / "shards")])
+    found = per_document(spark.read.parquet(str(tmp_path / "shards")))
     shards = [[row for row in found.values() if row.shard == shard] for shard in range(40)]
     sizes = [sum(row.size for row in rows) for rows in shards]
     assert sum(sizes) == sum(len(text.encode()) + 16 for text in corpus.values()) and max(sizes) <= 1.01 * min(sizes)

@@ -54,7 +54,7 @@ def test_an_empty_table_gets_an_even_map(spark, maps):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.tuples(st.none() | st.integers(0, 7), st.integers(0, 50)), min_size=1, max_size=60), st.integers(1, 6))
+@given(st.lists(st.tuples(st.none() | st.integers(0, 7), st.integers(0, 50)), min_size=1), st.integers(1, 6))
 def test_any_map_ends_within_one_slot_of_even_and_then_stays(slots, shards):
     owners, loads = zip(*slots, strict=True)
     edited = rebalance(owners, loads, shards, tolerance=0)

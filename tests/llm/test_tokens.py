@@ -55,7 +55,7 @@ def test_written_documents_are_counted_back(spark, tokenizer, tmp_path):
         doc_ids[row.path][row.ordinal]: np.fromfile(row.path, "<u2")[row.start :][: row.n_tokens].tolist()
         for row in count_tokens(files, layout, block_tokens=1000).where("terminated").collect()
     }
-    assert found == {doc_id: tokenizer.encode(text, add_special_tokens=False).ids for doc_id, text in by_id(rows).items()}
+    assert found == {key: tokenizer.encode(text, add_special_tokens=False).ids for key, text in by_id(rows).items()}
 
 
 @pytest.mark.parametrize(("width", "block_tokens"), [(2, 1), (2, 3), (4, 100)])
