@@ -146,7 +146,8 @@ DAILY_TEXT_DECODE = f"""
     WITH split AS (
         SELECT area_name, wdate,
             if(regexp_full_match(weather, '[^转~]+([转~][^转~]+)?'), string_split_regex(weather, '[转~]'), NULL) AS kinds,
-            split_part(wind, ' ', 1) AS direction, if(contains(wind, ' '), wind[strpos(wind, ' ') + 1:], '') AS strength,
+            split_part(wind, ' ', 1) AS direction,
+            if(contains(wind, ' '), wind[strpos(wind, ' ') + 1:], '') AS strength,
             CASE WHEN strength IN ('微风', '<3级') THEN [0, 2]
                 WHEN regexp_full_match(strength, '[0-9][0-9]?(~[0-9][0-9]?)?级')
                 THEN regexp_extract_all(strength, '[0-9][0-9]?')::INT[] END AS forces

@@ -10,7 +10,18 @@ from pyspark.sql import DataFrame
 from skyledger.jobs import daily, hourly
 from skyledger.schemas import AREAS, WEATHER_DAILY, WEATHER_HOURLY
 from skyledger.sources.table import Table
-from tests.inputs import FEBRUARY, MARCH, SETTINGS, archive_file, city, daily_page, index_page, listed, observation, poll
+from tests.inputs import (
+    FEBRUARY,
+    MARCH,
+    SETTINGS,
+    archive_file,
+    city,
+    daily_page,
+    index_page,
+    listed,
+    observation,
+    poll,
+)
 from tests.support import assert_rows
 
 NOON = datetime(2013, 3, 10, 12)
