@@ -50,6 +50,12 @@ class Run:
             raise SystemExit("there is no CSV to read: give --hourly-csv or land saved_files")
         return lines
 
+    def converted_csv(self) -> DataFrame:
+        """The typed rows of the loose CSV files, which must be well formed, or else of the warehouse's."""
+        if self.args.hourly_csv:
+            return files.read_hourly_csv(self.landed.spark, self.args.hourly_csv)
+        return self.warehouse.table(files.HOURLY_CSV).read()
+
 
 JOBS: dict[str, tuple[str, Callable[[Run], object]]] = {
     "plan-daily": (
@@ -97,8 +103,8 @@ JOBS: dict[str, tuple[str, Callable[[Run], object]]] = {
         lambda run: hourly.export_quoted_csv(run.required_csv_lines(), run.args.output, run.warehouse, run.settings),
     ),
     "export-converted-csv": (
-        "rewrite the output of archive-to-csv with text quoted and numbers bare",
-        lambda run: files.write_quoted_csv(run.warehouse.table(files.HOURLY_CSV).read(), run.args.output),
+        "rewrite the output of archive-to-csv, or a well-formed --hourly-csv, with text quoted and numbers bare",
+        lambda run: files.write_quoted_csv(run.converted_csv(), run.args.output),
     ),
     "export-slugs": (
         "write the JSON object from city to pinyin slug",
