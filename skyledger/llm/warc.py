@@ -143,8 +143,8 @@ def _record(page: dict, namespace: uuid.UUID, date: str) -> tuple[dict[str, obje
     }
     if page["original"] in (None, page["page_id"]):
         return headers, http_header + payload
-    reference = {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(page["original"])}
-    return headers | reference, http_header
+    revisit = {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(page["original"])}
+    return headers | revisit, http_header
 
 
 def _read(batches: Batches, largest: int) -> Batches:
