@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 # The text that one vectorised step works on. Its temporary arrays are some tens of times as large.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
+# Spark's own limit is far higher, and both the JVM and Python hold a batch more than once.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -22,8 +23,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def map_batches(rows: DataFrame, step: Callable[..., Batches], schema: str, **settings) -> DataFrame:
-    """Run ``step(batches, **settings)`` on each partition."""
-    return rows.mapInArrow(partial(step, **settings), schema)
+    """Run ``step(batches, **settings)`` on each partition.
+
+    Unless the session has a limit of its own for the bytes of an Arrow batch, it gets ``BATCH_BYTES``.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    def run(batches: Batches) -> Batches:
+        yield from step(batches, **settings)
+        # The worker outlives its task, and would keep what both allocators have freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:

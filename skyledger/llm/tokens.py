@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import os
 import string
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from skyledger.llm.batches import byte_class, flat_bytes, offsets_of, ranges, strings_between
 
-# A task forgets its words when it knows this many, which take about 70 MB.
-REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 4096
+# A task forgets its words when it knows this many, which take about 40 MB.
+REMEMBERED_WORDS = 1_000_000
+WORDS_PER_CALL = 256
 
 LETTERS = byte_class(string.ascii_letters.encode())
 STOPS = byte_class(b".,")
@@ -57,34 +58,40 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets at which each text's ids start and end."""
-        if len(self._numbers) > REMEMBERED_WORDS or not self._by_word:
+        if len(self._words) > REMEMBERED_WORDS or not self._by_word:
             self._forget()
         data, offsets = flat_bytes(texts)
         is_cut = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = strings_between(data, cuts).dictionary_encode()
-        numbers = self._learn(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        numbers = self._learn(words.dictionary)[words.indices.to_numpy()]
         lengths = self._offsets[numbers + 1] - self._offsets[numbers]
         bounds = offsets_of(lengths)[np.searchsorted(cuts, offsets)]
         ids = self._ids[ranges(self._offsets[numbers], lengths)]
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
+        self._words = pa.array([], pa.large_string())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> np.ndarray:
+    def _learn(self, words: pa.Array) -> np.ndarray:
         """The numbers under which the ids of these distinct words are kept."""
-        known = len(self._numbers)
-        numbers = np.array([self._numbers.setdefault(word, len(self._numbers)) for word in words], np.int64)
-        new, encoded = [words[place] for place in np.flatnonzero(numbers >= known)], []
-        for start in range(0, len(new), WORDS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(new[start : start + WORDS_PER_CALL], add_special_tokens=False)
-            encoded += (encoding.ids for encoding in encodings)
-        ends = len(self._ids) + np.cumsum([len(ids) for ids in encoded], dtype=np.int64)
+        places = pc.index_in(self._words, words)
+        numbers = np.full(len(words), -1)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = words.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+
+        encoded = [
+            encoding.ids
+            for some in batched(new.to_pylist(), WORDS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
+        ends = len(self._ids) + np.fromiter(map(len, encoded), np.int64).cumsum()
         self._offsets = np.append(self._offsets, ends)
         self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32))
+        self._words = pa.concat_arrays([self._words, new])
         return numbers
 
 
