@@ -43,8 +43,11 @@ def similar_areas(
 
 
 def _series(daily: DataFrame, min_days: int, unusual_days: int, wide_buckets: int) -> DataFrame:
-    """Per area: its ``level``, its ``buckets``, and its ``days`` and ``maxima``, which the calendar bounds."""
-    known = F.collect_list(F.struct("wdate", "max_temp"))
+    """Per area: its ``level``, its ``buckets``, and its ``maxima``, which the calendar bounds.
+
+    Their dates are given as ``steps`` from one to the next. Nearly all are 1, so they take no room in a shuffle.
+    """
+    known = F.sort_array(F.collect_list(F.struct("wdate", "max_temp")))
     areas = fit_curves(daily_maxima(daily), known=known).where(F.col("days") >= min_days)
 
     def by_surprise(day: Column) -> Column:
@@ -54,12 +57,15 @@ def _series(daily: DataFrame, min_days: int, unusual_days: int, wide_buckets: in
     def by_coverage(seed: int) -> Column:
         return F.array_min(F.transform("known.wdate", lambda day: F.xxhash64(day, F.lit(seed))))
 
+    def step_to(day: Column, place: Column) -> Column:
+        return F.unix_date(day["wdate"]) - F.zeroifnull(F.unix_date(F.get("known", place - 1)["wdate"]))
+
     unusual = F.slice(F.sort_array(F.transform("known", by_surprise)), 1, unusual_days)["bucket"]
     return areas.select(
         "area_name",
         F.round("base", 6).alias("level"),
         F.concat(unusual, F.array(*map(by_coverage, range(wide_buckets)))).alias("buckets"),
-        F.transform("known.wdate", F.unix_date).alias("days"),
+        F.transform("known", step_to).alias("steps"),
         F.col("known.max_temp").alias("maxima"),
     )
 
@@ -71,7 +77,7 @@ def _blocks(series: DataFrame, neighbours: int, block_rows: int) -> GroupedData:
     within_reach = F.sequence(F.floor((rank - neighbours) / block_rows), F.floor((rank + neighbours) / block_rows))
     return (
         with_row_numbers(members, "rank", "bucket", "level", "area_name")
-        .join(series.select("area_name", "days", "maxima"), "area_name")
+        .join(series.select("area_name", "steps", "maxima"), "area_name")
         .withColumn("block", F.explode(within_reach))
         .withColumn("own", F.col("block") == F.floor(rank / block_rows))
         .groupBy("block")
@@ -81,8 +87,8 @@ def _blocks(series: DataFrame, neighbours: int, block_rows: int) -> GroupedData:
 def _closest_in_blocks(blocks: GroupedData, count: int, min_shared_days: int, neighbours: int) -> DataFrame:
     def closest(block: pd.DataFrame) -> pd.DataFrame:
         names = block["area_name"].to_numpy()
-        rows = np.repeat(np.arange(len(names)), [len(days) for days in block["days"]])
-        calendar, columns = np.unique(np.concatenate(block["days"].tolist()), return_inverse=True)
+        rows = np.repeat(np.arange(len(names)), [len(steps) for steps in block["steps"]])
+        calendar, columns = np.unique(np.concatenate(list(map(np.cumsum, block["steps"]))), return_inverse=True)
         values, present = np.zeros((2, len(names), len(calendar)))
         values[rows, columns], present[rows, columns] = np.concatenate(block["maxima"].tolist()), 1
 
