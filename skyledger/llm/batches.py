@@ -49,11 +49,11 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
-    """The same rows in batches that hold ``SLICE_BYTES`` of ``column`` at most, or a single longer value."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Batches:
+    """The same rows in batches that hold ``limit`` bytes of ``column`` at most, or a single longer value."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        yield from (batch[run] for run in runs_within(sizes, SLICE_BYTES))
+        yield from (batch[run] for run in runs_within(sizes, limit))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Batches:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.batches import Batches, map_batches, offsets_of, ranges, text_slices
 from skyledger.llm.bin_search import best_fit, improve
 from skyledger.llm.corpus import texts
-from skyledger.llm.tokens import TextEncoder
+from skyledger.llm.tokens import ENCODED_BYTES, TextEncoder
 from skyledger.operators.frames import union_all
 from skyledger.session import checkpoint_as_table
 
@@ -75,7 +75,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _cut(batches: Batches, tokenizer: Broadcast[str], end_id: int, capacity: int) -> Batches:
     encoder = None
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, limit=ENCODED_BYTES):
         encoder = encoder or TextEncoder(tokenizer.value, end_id)
         ids, bounds = encoder.encode(batch["text"])
         counts = -(-np.diff(bounds) // capacity)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.batches import Batches, lists_between, map_batches, text_slices
 from skyledger.llm.corpus import texts
 from skyledger.llm.files import commit_manifest, create_file, deal_out, open_file
-from skyledger.llm.tokens import TextEncoder
+from skyledger.llm.tokens import ENCODED_BYTES, TextEncoder
 from skyledger.session import checkpoint_as_table
 
 # The manifest lists a file's documents in one row, so their number has a bound.
@@ -108,7 +108,7 @@ def _search(batches: Batches, layout: TokenFormat, block_tokens: int) -> Batches
 
 
 def _write(batches: Batches, folder: str, tokenizer: Broadcast[str], layout: TokenFormat, file_bytes: int) -> Batches:
-    slices, encoder = text_slices(batches), None
+    slices, encoder = text_slices(batches, limit=ENCODED_BYTES), None
     for opening in slices:
         encoder = encoder or TextEncoder(tokenizer.value, layout.separator, specials_as_text=True)
         (path, file), size, doc_ids = create_file(folder, ".bin"), 0, []

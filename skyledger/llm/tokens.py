@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import string
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,19 +12,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from skyledger.llm.batches import byte_class, flat_bytes, offsets_of, ranges, strings_between
 
 # A task forgets its words when it knows this many, which take about 40 MB.
 REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 256
+# The text to encode at a time. Every call goes through all known words once.
+ENCODED_BYTES = 2 << 20
 
 LETTERS = byte_class(string.ascii_letters.encode())
 STOPS = byte_class(b".,")
 PRINTABLE = byte_class(bytes(range(0x21, 0x7F)))
 # The bytes with which white space can begin in UTF-8, and the ASCII controls.
 MAY_BE_SPACE = byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
+# A space and small Latin letters, which is what most new words are.
+PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+PLAIN_WORD = f"^ [{PLAIN_LETTERS}]+$"
 # Has every kind of place at which texts are cut into words.
 TRIAL_TEXT = "One of the words, in a line.\nThe  next\nline: it's 12.5 été...\n\n  of.the,end \n x"
 
@@ -50,7 +55,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._end_id = end_id
+        self._end_id, self._plain = end_id, _PlainWords.of(self._tokenizer)
         self._forget()
         self._by_word = True
         expected = [*self._tokenizer.encode(TRIAL_TEXT, add_special_tokens=False).ids, end_id]
@@ -80,21 +85,51 @@ class TextEncoder:
         places = pc.index_in(self._words, words)
         numbers = np.full(len(words), -1)
         numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
-        new = words.filter(numbers < 0)
-        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
-
-        encoded = [
-            encoding.ids
-            for some in batched(new.to_pylist(), WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-        ends = len(self._ids) + np.fromiter(map(len, encoded), np.int64).cumsum()
-        self._offsets = np.append(self._offsets, ends)
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32))
-        self._words = pa.concat_arrays([self._words, new])
+        unknown = np.flatnonzero(numbers < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(unknown), PLAIN_WORD)) & bool(self._plain)
+
+        ids, lengths = [self._ids], [np.diff(self._offsets)]
+        for plain in (True, False):
+            new = words.take(unknown[is_plain == plain])
+            numbers[unknown[is_plain == plain]] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new])
+            for some in (new[start : start + WORDS_PER_CALL] for start in range(0, len(new), WORDS_PER_CALL)):
+                encoded = self._plain.encode(some) if plain else _encode_each(self._tokenizer, some.to_pylist())
+                ids.append(encoded[0])
+                lengths.append(encoded[1])
+        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
         return numbers
 
 
+class _PlainWords:
+    """Encodes many ``PLAIN_WORD``s in one call, with the tokenizer's model but without its costly normalising."""
+
+    def __init__(self, tokenizer: Tokenizer, suffix: str):
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._tokenizer = Tokenizer(tokenizer.model)
+        self._tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        self._ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> _PlainWords | None:
+        """None unless the ids show where a word ends, and the tokenizer itself agrees on every plain letter."""
+        suffix, trial = getattr(tokenizer.model, "end_of_word_suffix", None), f" {PLAIN_LETTERS} a"
+        plain = cls(tokenizer, suffix) if suffix else None
+        expected = tokenizer.encode(trial, add_special_tokens=False).ids
+        return plain if plain and plain._tokenizer.encode(trial).ids == expected else None
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, _ = _encode_each(self._tokenizer, [flat_bytes(words)[0].tobytes().decode()])
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, end to end, and how many each has."""
+    encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Cut before the space that leads a word, before a stop after a letter, and around a lone line break."""
     before, here, after = data[:-2], data[1:-1], data[2:]

@@ -22,7 +22,7 @@ from tests.support import assert_rows
 
 pytestmark = pytest.mark.usefixtures("tokenizer")
 
-FRAGMENTS = [*"aZ9.,'s \n\t\r\0\x1f\x85\xa0é́ΣİΩ 　中😀", " the", "\n\n", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aZ9.,'s \n\t\r\0\x1f\x85\xa0é́ΣİΩ 　中😀", " the", " été", "ß", "\n\n", "'ll", "<|endoftext|>"]
 
 
 @cache
