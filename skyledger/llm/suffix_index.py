@@ -27,6 +27,7 @@ from skyledger.sources.filesystem import find, literal, touch
 
 # Equal entries are stored once. Their place is null then, because all their places have been reported as repeats.
 LEVEL = "suffix binary, before binary, doc_id long, start int"
+_ORDER = ("suffix", "before")
 SPANS = "doc_id long, start int, end int"
 # Entries with one head are scanned by one task up to this number, some megabytes.
 HEAD_ROWS = 8192
@@ -51,14 +52,18 @@ class SuffixIndex:
         number = len(earlier) + 1
         folder = f"{self.folder}/length-{self.min_length}/batch-{number}-{uuid.uuid4().hex}"
         levels = self.levels()
-        new = self._write_level(suffixes.where(F.col("suffix").isNotNull()), folder, 1)
+        distinct = _with_only_place(suffixes.where(F.col("suffix").isNotNull()), *_ORDER)
+        new = self._write_level(distinct.orderBy(*_ORDER), folder, 1)
 
         whole = suffixes.join(new, ["doc_id", "start"], "left_anti").select("doc_id", "start", "end")
         whole.union(self._merge_scan(new, list(levels.values()))).hint("rebalance").write.parquet(f"{folder}/repeats")
 
         size = number & -number
         if size > 1:
-            self._write_level(union_all([new, *(level for held, level in levels.items() if held < size)]), folder, size)
+            # Each level has an entry at most once, so none is hot, and one shuffle both sorts and collapses them.
+            entries = union_all([new, *(level for held, level in levels.items() if held < size)])
+            merged = _with_only_place(entries.repartitionByRange(*_ORDER), *_ORDER)
+            self._write_level(merged.sortWithinPartitions(*_ORDER), folder, size)
         touch(self.spark, f"{folder}/_ADDED")
         return self._read(SPANS, f"{folder}/repeats")
 
@@ -84,8 +89,7 @@ class SuffixIndex:
     def _read(self, schema: str, *paths: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(literal, paths))
 
-    def _write_level(self, entries: DataFrame, folder: str, size: int) -> DataFrame:
-        level = _with_only_place(entries, "suffix", "before").orderBy("suffix", "before")
+    def _write_level(self, level: DataFrame, folder: str, size: int) -> DataFrame:
         level.write.parquet(f"{folder}/level-{size}", compression="zstd")
         return self._read(LEVEL, f"{folder}/level-{size}")
 
