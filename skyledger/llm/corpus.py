@@ -18,14 +18,18 @@ SPACED_WORD = r"\S+"
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Make ``key`` a key. Rows without one are left out; of rows that share one, the greatest ``content`` stays.
 
-    Only the ids are read to learn whether any repeats, so a sound table is not shuffled.
+    Only the ids are read to learn which repeat. While those fit a broadcast, no other row is shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.select(key).groupBy(key).count().where("count > 1").isEmpty():
+    shared = rows.select(key).groupBy(key).count().where("count > 1").select(key)
+    if shared.isEmpty():
         return rows
-    whole = rows.select(key, F.struct("*").alias("row"))
-    order = F.struct(F.col("row")[content], F.to_json("row"))
-    return whole.groupBy(key).agg(F.max_by("row", order).alias("row")).select("row.*")
+    repeated, whole = Lookup.of(shared, key), rows.select(key, F.struct("*").alias("row"))
+    greatest = F.max_by("row", F.struct(F.col("row")[content], F.to_json("row"))).alias("row")
+    if not repeated.small:
+        return whole.groupBy(key).agg(greatest).select("row.*")
+    settled = repeated.join(whole, key, "left_semi").groupBy(key).agg(greatest)
+    return repeated.join(whole, key, "left_anti").union(settled).select("row.*")
 
 
 def texts(documents: DataFrame, *more: Column) -> DataFrame:
