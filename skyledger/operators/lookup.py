@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from skyledger.session import checkpoint, checkpoint_and_measure
 
@@ -68,7 +68,7 @@ def salted_join(facts: DataFrame, other: DataFrame, key: Sequence[str], spread_b
 
 def row_bytes(rows: DataFrame) -> Column:
     """A generous measure of what a row takes up in a broadcast."""
-    varying = (StringType, ArrayType, MapType, StructType)
+    varying = (StringType, BinaryType, ArrayType, MapType, StructType)
     texts = [F.col(field.name).cast("string") for field in rows.schema if isinstance(field.dataType, varying)]
     return F.octet_length(F.concat_ws("", *texts)) + 16 * (len(rows.columns) + 1)
 

@@ -22,7 +22,7 @@ from skyledger.operators.numbering import with_row_numbers
 from skyledger.operators.series import trailing_statistics
 from skyledger.operators.spatial import nearest_sites, proximity_clusters
 from skyledger.schemas import AREAS
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_joins
 
 
 def test_keep_first_never_mixes_rows(frame):
@@ -42,6 +42,13 @@ def test_a_salted_lookup_equals_a_plain_join(frame, how):
     assert_rows(lookup.join(facts, "id", how), map(tuple, facts.join(other, "key", how).collect()))
 
 
+@pytest.mark.parametrize("value", ["text", "binary(text)", "array(text)", "struct(binary(text))"])
+def test_one_long_value_of_any_type_rules_out_a_broadcast(spark, value):
+    rows = spark.range(2).selectExpr("id", "repeat('x', int(id) * 2000) as text").selectExpr("id", f"{value} as value")
+    with shuffled_joins(spark, broadcast_limit=1000):
+        assert [Lookup.of(rows.where(F.col("id") == number), "id").small for number in (0, 1)] == [True, False]
+
+
 @pytest.mark.parametrize("either_way", [False, True])
 def test_containment_join_finds_each_pair_once(frame, either_way):
     rng = random.Random(1)
