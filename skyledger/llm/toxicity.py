@@ -33,6 +33,8 @@ OTHER_WORDS, OTHER_WORD_WEIGHT = "<other>", 0.5
 FEWEST_EXAMPLES = 3
 # A neighbour at cosine distance d has the weight (1 - d) to this power.
 KERNEL_POWER = 4
+# A task searches for about this many texts at most, which bounds the work that is lost with an executor.
+SEARCHES_PER_TASK = 20_000
 
 _COUNTED = "doc_id long, terms array<int>, counts array<int>"
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.float64()}))
@@ -165,9 +167,10 @@ def _index_examples(entries: DataFrame, vocabulary: list[str], idf: np.ndarray,
 
 
 def _search(counted: DataFrame, examples: Examples, step: Callable[..., Batches], schema: str) -> DataFrame:
-    """Run a step that searches the examples. Term counts are tiny beside the work, so all cores get a share."""
+    """Run a step that searches the examples. Term counts are tiny beside the work, so tasks are sized by rows."""
     context = counted.sparkSession.sparkContext
-    dealt = counted.repartition(context.defaultParallelism, "doc_id")
+    tasks = max(context.defaultParallelism, math.ceil(counted.count() / SEARCHES_PER_TASK))
+    dealt = counted.repartition(tasks, "doc_id")
     return map_batches(dealt, step, schema, pickled=context.broadcast(cloudpickle.dumps(examples)))
 
 
