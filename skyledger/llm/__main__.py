@@ -19,6 +19,9 @@ COMMANDS = (
     queries.exported_token_counts,
     queries.document_shards,
     queries.archived_pages,
+    queries.source_divergence,
+    queries.document_languages,
+    queries.conversation_prefixes,
 )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,32 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Batches:
     yield from held
 
 
+def streamed_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, Batches]]:
+    """Each key of batches that are sorted by ``keys``, none null, with its rows as a stream of any length."""
+
+    def pieces() -> Batches:
+        for batch in filter(len, batches):
+            changes = np.any([np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys], axis=0)
+            borders = [0, *(np.flatnonzero(changes) + 1), len(batch)]
+            yield from (batch[start:end] for start, end in pairwise(borders))
+
+    return groupby(pieces(), lambda piece: tuple(piece[key][0].as_py() for key in keys))
+
+
+def word_alphabet(members: str) -> bytes:
+    """A table for ``split_words`` by which words consist of these ASCII characters and all beyond ASCII."""
+    separators = bytes(value for value in range(0x80) if chr(value) not in members)
+    return bytes.maketrans(separators, b" " * len(separators)).lower()
+
+
+def split_words(texts: pa.Array, alphabet: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, end to end and with A to Z lower-cased, and the number of each word's text."""
+    data, offsets = flat_bytes(texts)
+    pieces = pc.ascii_split_whitespace(strings_between(data.tobytes().translate(alphabet), offsets))
+    is_word = pc.not_equal(pieces.flatten(), "")
+    return pieces.flatten().filter(is_word), pc.list_parent_indices(pieces).filter(is_word).to_numpy()
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a column without nulls, end to end, and the offsets at which its values start and end."""
     values = values.cast(pa.large_binary())

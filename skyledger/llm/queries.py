@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.conversation_trie import build_trie, describe_nodes
 from skyledger.llm.decontamination import find_contamination
+from skyledger.llm.divergence import audit_sources
+from skyledger.llm.language import identify_languages, train_language_model
 from skyledger.llm.licenses import scan_licenses
 from skyledger.llm.packing import cut_pieces, pack_pieces
 from skyledger.llm.quality import assess_quality
@@ -26,10 +29,13 @@ SEQUENCE_END_ID = 1
 SEQUENCE_TOKENS = 4096
 TOXIC_SCORE = 0.7
 SHARDS = 40
+# The documents whose labels are held out: the remainder of their id's CRC-32, and the divisor.
+TOXICITY_FOLD = (1, 3)
+LANGUAGE_FOLD = (2, 4)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``benchmark``, ``labels`` and ``pages``."""
+    """One of ``documents``, ``benchmark``, ``labels``, ``pages`` and ``conversations``."""
     return spark.read.parquet(literal(f"{folder}/{name}.parquet"))
 
 
@@ -85,10 +91,10 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity. A third of the labels is held out, so that the scores can be evaluated."""
-    labels = read_table(spark, folder, "labels").where(~_held_out())
+    labels = read_table(spark, folder, "labels").where(~_in_fold(*TOXICITY_FOLD))
     return score_toxicity(read_table(spark, folder, "documents"), labels).select(
         "doc_id",
-        _held_out().alias("held_out"),
+        _in_fold(*TOXICITY_FOLD).alias("held_out"),
         "score",
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
         F.array_join("terms", ",").alias("telling_terms"),
@@ -135,6 +141,23 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary is from the others of its language, and the terms that set it apart."""
+    return audit_sources(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language. A quarter of the labels is held out, so that the predictions can be evaluated."""
+    documents, held_out = read_table(spark, folder, "documents"), _in_fold(*LANGUAGE_FOLD)
+    predicted = identify_languages(documents, train_language_model(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sequence of first turns in the conversations, and the tokens that sharing it saves."""
+    return describe_nodes(build_trie(read_table(spark, folder, "conversations")))
+
+
 def sequence_layout(documents: DataFrame) -> DataFrame:
     """Tokenise and pack documents. Each piece carries the CRC-32 of its ids in place of the ids."""
     tokenizer = share_tokenizer(documents.sparkSession, TOKENIZER_FILE)
@@ -142,5 +165,5 @@ def sequence_layout(documents: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+def _in_fold(remainder: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == remainder

@@ -35,3 +35,36 @@ referring AS (
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM referring
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+uses AS (
+    SELECT doc_id, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
+kept AS (SELECT lang, term, count(*) AS uses FROM uses GROUP BY ALL HAVING count(DISTINCT doc_id) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+    SELECT lang, source, term, kept.uses AS in_language, coalesce(used.uses, 0) AS in_group
+    FROM sources JOIN kept USING (lang)
+        LEFT JOIN (SELECT lang, source, term, count(*) AS uses FROM uses GROUP BY ALL) used USING (lang, source, term)),
+shares AS (
+    SELECT *, 1 + 1000000000::HUGEINT * (in_group + 1) // sum(in_group + 1) OVER one_group AS p,
+        1 + 1000000000::HUGEINT * (in_language + 1) // sum(in_language + 1) OVER one_group AS q
+    FROM counts WINDOW one_group AS (PARTITION BY lang, source)),
+departures AS (
+    SELECT one.lang, one.source, other.source AS item, sum((one.p - other.p) * (one.p - other.p) // other.p) AS value
+    FROM shares one JOIN shares other USING (lang, term) GROUP BY ALL),
+findings AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+        LEFT JOIN departures USING (lang, source, item)
+    WHERE item <> source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE in_group > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 200
+"""

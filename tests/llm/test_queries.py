@@ -14,9 +14,9 @@ import pytest
 from skyledger.llm import queries, queries_sql
 from skyledger.llm.__main__ import main
 from skyledger.llm.quality import MEASURES
-from tests.llm import test_licenses, test_packing, test_quality, test_simhash, test_suffix_dedup
+from tests.llm import test_conversation_trie, test_licenses, test_packing, test_quality, test_simhash, test_suffix_dedup
 from tests.llm.corpora import per_document
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +97,21 @@ def test_document_shards_from_the_command_line(spark, sample, corpus, tmp_path):
     sizes = [sum(row.size for row in rows) for rows in shards]
     assert sum(sizes) == sum(len(text.encode()) + 16 for text in corpus.values()) and max(sizes) <= 1.01 * min(sizes)
     assert all(sorted(row.slot for row in rows) == list(range(len(rows))) for rows in shards)
+
+
+def test_source_divergence(spark, sample):
+    assert_matches_sql(queries.source_divergence(spark, sample), queries_sql.SOURCE_DIVERGENCE, sample)
+
+
+def test_document_languages(spark, sample):
+    found = per_document(queries.document_languages(spark, sample))
+    truth = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{sample}/documents.parquet").to_pylist()}
+    held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 4 == 2}
+    assert found.keys() == truth.keys() and {doc_id for doc_id, row in found.items() if row.held_out} == held_out
+    assert sum(found[doc_id].lang_pred == truth[doc_id] for doc_id in held_out) >= 0.97 * len(held_out)
+
+
+def test_conversation_prefixes(spark, sample):
+    rows = [tuple(row.values()) for row in pq.read_table(f"{sample}/conversations.parquet").to_pylist()]
+    expected = test_conversation_trie.brute_force(test_conversation_trie.conversations_of(rows))
+    assert_rows(queries.conversation_prefixes(spark, sample), expected)
