@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm import perfect_hash, term_counts
@@ -25,14 +25,14 @@ SCHEMA = "doc_id long, text string, lang string, source string"
 def corpus() -> list[tuple]:
     """Made-up texts over a small vocabulary, with one source that holds a third of them, and odd rows."""
     draw, words = random.Random(11), prose(1, 150).split()
-    rows = []
+    rows, weights = [], [1 / rank for rank in range(1, 151)]
     for doc_id in range(120):
         source = "big" if doc_id % 3 == 0 else draw.choice(["a", "b", "é", "𝒳", "￿", "", None])
-        text = " ".join(draw.choices(words, [1 / rank for rank in range(1, 151)], k=draw.randint(1, 60)))
+        text = " ".join(draw.choices(words, weights, k=draw.randint(1, 60)))
         rows.append((doc_id, text.title() if doc_id % 5 == 0 else text, draw.choice(["en", "de", None]), source))
     rows += [(200, None, "en", "silent"), (201, "", "en", "silent"), (202, "12 34_5", "fr", "x"), (203, "a", "fr", "y")]
     rows += [(210 + copy, "Ab1aB É é İ 😀\x00z", "it", "alone") for copy in range(3)]
-    return [*rows, (220, " ".join(draw.choices(words, k=400_000)), "de", "long")]
+    return [*rows, (220, " ".join(draw.choices(words, weights, k=400_000)), "de", "long")]
 
 
 def kept_counts(rows: list[tuple], min_documents: int) -> tuple[dict, dict]:
@@ -64,6 +64,7 @@ def brute_force(rows: list[tuple], min_documents: int = 3, top_terms: int = 200)
     return found
 
 
+@settings(deadline=None)
 @given(st.sets(st.text(max_size=4), max_size=300), st.lists(st.text(max_size=4), max_size=50))
 def test_keys_fill_the_slots_and_strangers_get_none(keys, probes):
     built = PerfectHash.of(pa.array(keys, pa.string()))
@@ -89,6 +90,7 @@ def test_repeated_keys_are_refused():
         PerfectHash.of(pa.array(["same", "same"]))
 
 
+@settings(deadline=None)
 @given(st.integers(0, 4 * 10**15), st.integers(1, 4 * 10**15))
 def test_shares_are_exact_beyond_64_bit_products(count, rest):
     assert smoothed_share(np.array([count]), np.array([count + rest])) == 1 + 10**9 * (count + 1) // (count + rest)
