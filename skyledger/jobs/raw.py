@@ -20,7 +20,7 @@ from skyledger.operators.lookup import Lookup
 from skyledger.schemas import ARCHIVE_FILES, CURRENT_REPLIES, PLACE_REPLIES, WEB_PAGES, TableSpec
 from skyledger.settings import RunSettings
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.table import Written
+from skyledger.sources.table import Table, Written
 from skyledger.sources.warehouse import Warehouse
 
 # It has all columns of ``archive_files``, so the hourly jobs can be run on it as well.
@@ -36,9 +36,9 @@ def store_payloads(landed: Dataset, warehouse: Warehouse, settings: RunSettings)
     """Merge archive files into the raw archive; return the months that changed.
 
     The archive keeps one usable payload per city and month: a complete one before any other, then the
-    lowest id. The contest is held without the bodies, and only the winners' bodies are moved.
+    lowest id. The contest is held without the bodies, and only the winners' bodies are moved. If another job
+    changes one of the same months in the meantime, it is held again.
     """
-    store = warehouse.table(RAW_ARCHIVE)
     described = {
         "city": F.col("city"),
         "month_start": month_of(F.col("month_start")),
@@ -55,14 +55,17 @@ def store_payloads(landed: Dataset, warehouse: Warehouse, settings: RunSettings)
     )
     batch = admit("archive_store_payloads", records, RAW_ARCHIVE, warehouse, settings)
 
-    offered = batch.rows.select(*described, F.lit(True).alias("is_new"))
-    held = store.read(batch.months).select(*described, F.lit(False).alias("is_new"))
-    best = keep_first(held.union(offered), RAW_ARCHIVE.key, [~F.col("complete"), "file_id", "is_new"])
-    winners = Lookup.of(best.where("is_new").drop("is_new"), "file_id")
-    if months := months_in(winners.rows, "month_start"):
-        payloads = landed.table(ARCHIVE_FILES).select("file_id", "body", "fetched_at")
-        store.upsert(winners.join(payloads, "file_id"), months)
-    return months
+    def merge(store: Table) -> list[date]:
+        offered = batch.rows.select(*described, F.lit(True).alias("is_new"))
+        held = store.read(batch.months).select(*described, F.lit(False).alias("is_new"))
+        best = keep_first(held.union(offered), RAW_ARCHIVE.key, [~F.col("complete"), "file_id", "is_new"])
+        winners = Lookup.of(best.where("is_new").drop("is_new"), "file_id")
+        if months := months_in(winners.rows, "month_start"):
+            payloads = landed.table(ARCHIVE_FILES).select("file_id", "body", "fetched_at")
+            store.upsert(winners.join(payloads, None), months)
+        return months
+
+    return warehouse.table(RAW_ARCHIVE).changing(merge)
 
 
 def quarantine_failures(landed: Dataset, warehouse: Warehouse) -> Written:

@@ -37,13 +37,16 @@ class Lookup:
         saved, measured = checkpoint_and_measure(rows, size=F.sum(row_bytes(rows)))
         return cls(saved, key, fits_broadcast(rows.sparkSession, measured["size"]))
 
-    def join(self, facts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    def join(self, facts: DataFrame, spread_by: str | None, how: str = "inner") -> DataFrame:
         """Join ``facts`` (on the left) by the key; ``how`` is inner, left, left_semi or left_anti.
 
-        ``spread_by`` is a column of ``facts`` that varies within a key, such as a row id.
+        ``spread_by`` is a column of ``facts`` that varies within a key, such as a row id. Give None if
+        ``facts`` has each key only a few times, which spares the pass that looks for hot ones.
         """
         if self.small:
             return facts.join(F.broadcast(self.rows), list(self.key), how)
+        if spread_by is None:
+            return facts.join(self.rows.hint("merge"), list(self.key), how)
         return salted_join(facts, self.rows, self.key, spread_by, how)
 
 
@@ -74,4 +77,8 @@ def row_bytes(rows: DataFrame) -> Column:
 
 
 def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
-    return (size or 0) <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return (size or 0) <= broadcast_limit(spark)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

@@ -32,6 +32,8 @@ class TableSpec:
         blank_by_default: text columns in which null is stored as ``''``.
         max_lengths: the longest text, in code points, that a relational copy of the table accepts.
         newest_wins: whether a later row hides those with its key, so that an update need only be appended.
+        clustered: whether each file is sorted by the key, so that a read of few areas can skip most row groups.
+        indexed_column: a column whose distinct values each append stores beside its rows.
     """
 
     name: str
@@ -44,6 +46,8 @@ class TableSpec:
     blank_by_default: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     newest_wins: bool = False
+    clustered: bool = False
+    indexed_column: str | None = None
     file_format: str = "parquet"
     file_options: Mapping[str, str] = field(default_factory=dict)
 
@@ -77,6 +81,9 @@ HOURLY_FIELDS = {
     "source": "string",
 }
 
+# A row group is the least that a scan can skip by its bounds, so clustered tables keep theirs small.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "100000"}
+
 # Stored tables. ``flags`` names the rules that a row broke on insertion; files without it read as null.
 
 AREAS = TableSpec(
@@ -117,6 +124,8 @@ WEATHER_DAILY = TableSpec(
     stamp_column="update_time",
     required=("area_name", "wdate"),
     max_lengths={"area_name": 31, "weather": 31, "wind": 31},
+    clustered=True,
+    file_options=SMALL_ROW_GROUPS,
 )
 
 WEATHER_HOURLY = TableSpec(
@@ -128,6 +137,8 @@ WEATHER_HOURLY = TableSpec(
     stamp_column="create_time",
     required=("area", "obs_time", "source"),
     max_lengths={"area": 31, "code": 12, "wind": 4, "weather": 31, "source": 1},
+    clustered=True,
+    file_options=SMALL_ROW_GROUPS,
 )
 
 STATIONS = TableSpec(
@@ -173,6 +184,7 @@ QUARANTINE = TableSpec(
         "position": "bigint",
         "reason": "string",
         "detail": "string",
+        "path": "string",
     },
     key=("feed", "record_id", "position", "reason"),
 )
@@ -208,3 +220,11 @@ NAME_LISTS = TableSpec(
     id_column="entry_id",
 )
 READINGS = TableSpec("readings", {"hanzi": "string", "reading": "string"})
+
+# Seeds: the catalogue and the station list as imported from CSV, record by record.
+
+CATALOG_SEED = TableSpec("seeds/city_catalog", {"record_no": "bigint", **CITY_CATALOG.columns, "repeated": "boolean"})
+STATION_SEED = TableSpec(
+    "seeds/station_list",
+    {"record_no": "bigint", "station_name": "string", "city_name": "string", "repeated": "boolean"},
+)

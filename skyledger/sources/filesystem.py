@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from contextlib import closing
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Hadoop's name for a write that an object store accepts only if the object is still absent.
+CREATE_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
@@ -25,6 +31,12 @@ def literal(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and folder that Spark would assume, so that it means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
     system, location = _resolve(spark, path)
@@ -39,11 +51,59 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a small file appear whole, by renaming a draft. Returns False, and changes nothing, if the path is taken."""
-    (system, location), (_, draft) = _resolve(spark, path), _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    """Make a small file appear whole if its path is free, and tell whether it was.
+
+    Testing and creating are one step of the storage, so of simultaneous callers exactly one succeeds.
+    """
+    system, location = _resolve(spark, path)
+    system.mkdirs(location.getParent())
+    # A mount table can hide which kind of storage a folder is on.
+    system, location = _resolve(spark, f"{system.resolvePath(location.getParent())}/{location.getName()}")
+    if system.getScheme() == "file":
+        return _publish_by_link(Path(location.toUri().getPath()), text.encode())
+    if system.hasPathCapability(location, CREATE_IF_ABSENT):
+        return _publish_by_condition(system, location, text.encode())
+    return _publish_by_rename(system, location, text.encode())
+
+
+def _publish_by_link(path: Path, content: bytes) -> bool:
+    """On a POSIX file system a rename replaces its target, but a hard link refuses one."""
+    draft = path.with_name(f"{path.name}.{uuid.uuid4().hex}.draft")
+    with draft.open("xb") as stream:
+        stream.write(content)
+        stream.flush()
+        os.fsync(stream.fileno())
+    try:
+        path.hardlink_to(draft)
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink()
+    return True
+
+
+def _publish_by_condition(system, location, content: bytes) -> bool:
+    """An object appears when its stream is closed. After an error, its content tells whose write got through."""
+    try:
+        with closing(system.createFile(location).must(CREATE_IF_ABSENT, True).build()) as stream:
+            stream.write(content)
+    except Py4JJavaError:
+        if not system.exists(location):
+            raise
+        with closing(system.open(location)) as stream:
+            return stream.readAllBytes() == content
+    return True
+
+
+def _publish_by_rename(system, location, content: bytes) -> bool:
+    """HDFS and the stores that follow its contract refuse to rename onto an existing file."""
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
-        stream.write(text.encode())
-    return not system.exists(location) and system.rename(draft, location)
+        stream.write(content)
+    if system.rename(draft, location):
+        return True
+    system.delete(draft, False)
+    return False
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -60,7 +60,8 @@ class Receipts:
 
     def add(self, rows: DataFrame) -> None:
         """Note these rows. Do so only after all that they yield is stored."""
-        self._table.append(rows.select(F.xxhash64(*self.identity).alias("receipt")).hint("rebalance"))
+        receipts = rows.select(F.xxhash64(*self.identity).alias("receipt")).hint("rebalance")
+        self._table.changing(lambda table: table.append(receipts))
 
     @property
     def _table(self) -> Table:

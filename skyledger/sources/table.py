@@ -8,7 +8,7 @@ sees half a write. Small appends are merged as they pile up, so the table's age
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import date
@@ -22,6 +22,9 @@ from skyledger.schemas import TableSpec
 from skyledger.sources import filesystem
 from skyledger.sources.manifest import ConcurrentWriteError, Manifest, Part
 
+# How often a change is made anew because another job committed first.
+RETRIES = 8
+
 
 @dataclass(frozen=True)
 class Written:
@@ -52,6 +55,14 @@ class Table:
         """
         return self if self.manifest else replace(self, manifest=Manifest.newest(self.spark, self.path))
 
+    def changing[T](self, change: Callable[[Table], T]) -> T:
+        """Call ``change``, which reads and then writes, with the ``pinned`` table, and again if it is overtaken."""
+        unpinned = replace(self, manifest=None)
+        for _ in range(RETRIES):
+            with suppress(ConcurrentWriteError):
+                return change(unpinned.pinned())
+        return change(unpinned.pinned())
+
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The rows as of now, unaffected by later writes; with ``months``, only those months are scanned."""
         manifest = self.pinned().manifest
@@ -73,6 +84,15 @@ class Table:
         """The rows of all appends since the table was copied or last replaced."""
         return self._visible(self._scan([part for part in self.pinned().manifest.parts if part.appended]))
 
+    def indexed(self) -> DataFrame:
+        """The distinct values of the ``indexed_column``. If the last write was an append, no row is read for them."""
+        table, column = self.pinned(), self.spec.indexed_column
+        parts = table.manifest.parts
+        if not parts or not parts[-1].indexed:
+            return table.read().select(column).distinct()
+        reader = self.spark.read.schema(f"`{column}` {self.spec.columns[column]}")
+        return reader.parquet(filesystem.literal(self._index_folder(parts[-1])))
+
     def append(self, rows: DataFrame, order: Sequence[str] = (), once: str = "") -> Written:
         """Add rows. If the table has ids, they get new ones above all others, rising in ``order``.
 
@@ -85,8 +105,13 @@ class Table:
         part, last_id = table._write(rows)
         if not part.rows or (once and once == manifest.last_label):
             return self._written([])
-        changes = {"last_id": last_id, "last_label": once or manifest.last_label}
-        table._commit(parts=[*manifest.parts, replace(part, appended=True)], **changes)._merge_small_parts()
+        part = replace(part, appended=True, indexed=bool(self.spec.indexed_column))
+        if part.indexed:
+            values = table.indexed().union(rows.select(self.spec.indexed_column))
+            values.distinct().write.parquet(self._index_folder(part))
+        table = table._commit(parts=[*manifest.parts, part], last_id=last_id, last_label=once or manifest.last_label)
+        if not part.indexed:
+            table._merge_small_parts()
         return self._written([part])
 
     def insert_absent(self, rows: DataFrame, among: Column | None = None) -> Written:
@@ -101,18 +126,21 @@ class Table:
     def replace(self, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
         table = self.pinned()
-        part, _ = table._write(self._arranged(rows))
+        part, _ = table._write(self._arranged(rows, whole_months=True))
         table._commit(parts=[part], replaced_all=True, last_id=None)
         return self._written([part])
 
-    def replace_months(self, rows: DataFrame) -> Written:
-        """Make ``rows`` the whole content of the months that they fall in."""
-        table = self.pinned()
-        part, _ = table._write(self._arranged(rows))
+    def replace_months(self, rows: DataFrame, beside_appends: bool = False) -> Written:
+        """Put ``rows`` in place of what this ``pinned`` table holds of the months that they fall in.
+
+        Only a write to the same months conflicts with this one. If each row was merely corrected by itself, say
+        ``beside_appends``: rows that were appended meanwhile then stay as they are, and no stream can starve the job.
+        """
+        if self.manifest is None:
+            raise ValueError("read the months through a pinned table, and replace them through the same one")
+        part, _ = self._write(self._arranged(rows, whole_months=True))
         if part.rows:
-            replaced = sorted({*table.manifest.replaced_months, *part.months})
-            parts = [*table.manifest.parts_without(part.months), part]
-            table._commit(parts=parts, replaced_months=replaced, last_id=None)
+            self.manifest.commit_months(self.spark, self.path, part, beside_appends)
         return self._written([part])
 
     def upsert(self, rows: DataFrame, months: Collection[date] | None = None) -> Written:
@@ -145,11 +173,19 @@ class Table:
     def _folder_values(self) -> list[str]:
         return [f"{unit}(`{self.spec.time_column}`) as {unit}" for unit in self._folders]
 
-    def _arranged(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-        """Partition rows for writing, so that small months are not scattered and large ones are split."""
+    def _index_folder(self, part: Part) -> str:
+        return f"{self.path}/_index/{part.name}"
+
+    def _arranged(self, rows: DataFrame, order: Sequence[str] = (), whole_months: bool = False) -> DataFrame:
+        """Partition rows for writing, so that small months are not scattered and large ones are split.
+
+        The ``whole_months`` of a clustered table are split by ranges of the key, so that their files do not overlap.
+        """
         rows = rows.selectExpr("*", *self._folder_values)
         if order:
             return rows.orderBy(*order)
+        if whole_months and self.spec.clustered:
+            return rows.repartitionByRange(*self._folders, *self.spec.key, *filter(None, [self.spec.id_column]))
         return rows.hint("rebalance", *self._folders) if self._folders else rows
 
     def _write(self, rows: DataFrame) -> tuple[Part, int | None]:
@@ -163,6 +199,8 @@ class Table:
             measures += [f"max(`{self.spec.id_column}`) as last_id"]
         typed = [f"cast(`{column}` as {kind}) as `{column}`" for column, kind in self.spec.columns.items()]
         observed = rows.selectExpr(*typed, *self._folders).observe(observation, *map(F.expr, measures))
+        if self.spec.clustered:
+            observed = observed.sortWithinPartitions(*self._folders, *self.spec.key)
         folder = f"{self.path}/write={name}"
         observed.write.save(folder, self.spec.file_format, partitionBy=self._folders, **self.spec.file_options)
         found = observation.get
@@ -176,8 +214,9 @@ class Table:
         """A merge changes no row, so one that loses to another writer is left to the next append."""
         if small := self.manifest.parts_to_merge():
             rows, time = self._visible(self._scan(small)), self.spec.time_column
-            rows = self._arranged(rows).sortWithinPartitions(*self._folders, time) if time else rows.hint("rebalance")
-            merged, _ = self._write(rows)
+            rows = self._arranged(rows) if time else rows.hint("rebalance")
+            in_time = time and not self.spec.clustered
+            merged, _ = self._write(rows.sortWithinPartitions(*self._folders, time) if in_time else rows)
             with suppress(ConcurrentWriteError):
                 self._commit(parts=[*self.manifest.parts[: -len(small)], replace(merged, appended=True)])
 
