@@ -18,6 +18,7 @@ from skyledger.operators.frames import union_all
 from skyledger.operators.keys import keep_first
 from skyledger.operators.lookup import Lookup
 from skyledger.operators.series import with_day_runs
+from skyledger.operators.sieves import within_bounds
 from skyledger.session import checkpoint
 
 MEASURES = ("max_temp", "min_temp")
@@ -25,9 +26,13 @@ _AREA_MONTH = ["area_name", "month_start"]
 
 
 def days_between(daily: DataFrame, areas: DataFrame, first: date, last: date) -> DataFrame:
-    """The stored rows of the distinct ``areas`` from ``first`` to ``last``, both included."""
-    in_range = daily.where(F.col("wdate").between(first, last))
-    return Lookup.of(areas, "area_name").join(in_range, "id", "left_semi").select(*daily.columns)
+    """The stored rows of the distinct ``areas`` from ``first`` to ``last``, both included.
+
+    The dates and the bounds of the areas reach the scan, which skips the row groups that hold none of them.
+    """
+    wanted = Lookup.of(areas, "area_name")
+    in_range = daily.where(F.col("wdate").between(first, last) & within_bounds(wanted.rows, "area_name"))
+    return wanted.join(in_range, "id", "left_semi").select(*daily.columns)
 
 
 def missing_days(coverage: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,20 +13,18 @@ from pyspark.sql import functions as F
 from skyledger.feeds.records import LANDING_ORDER, accepted, rejected
 from skyledger.functions.times import month_of
 from skyledger.operators.conform import conform
+from skyledger.operators.frames import no_rows, union_all
 from skyledger.operators.keys import absent_from, keep_first
 from skyledger.operators.lookup import Lookup, fits_broadcast, row_bytes
+from skyledger.operators.sieves import BloomSieve
 from skyledger.schemas import QUARANTINE, TableSpec
 from skyledger.session import checkpoint_and_measure
 from skyledger.settings import RunSettings
-from skyledger.sources.manifest import ConcurrentWriteError
 from skyledger.sources.table import Table, Written
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# How often a load compares its batch again because another job appended to the table first.
-RETRIES = 4
-
 
 class BadInputError(ValueError):
     """A strict run met input that would have been quarantined. Nothing was written."""
@@ -48,13 +45,17 @@ class Batch:
 
     Attributes:
         months: the months that they fall in, for a table with a time column.
+        count: how many they are.
         small: whether their keys fit a broadcast.
-        quarantined: how many bad records beside them were new to the quarantine.
+        bad: the bad records beside them.
+        quarantined: how many of those were new to the quarantine.
     """
 
     rows: DataFrame
     months: list[date] | None
+    count: int
     small: bool
+    bad: DataFrame
     quarantined: int
 
 
@@ -72,7 +73,7 @@ def load_records(
     In tables without a time column the new ids follow ``order``.
     """
     batch = admit(job, records, spec, warehouse, settings)
-    written = _append_new(batch, warehouse.table(spec), order, settings)
+    written = append_new(batch, warehouse.table(spec), order, settings)
     log.info("%s: inserted %d rows into %s, quarantined %d", job, written.count, spec.name, batch.quarantined)
     return LoadResult(written.count, batch.quarantined, written.rows.select(*spec.data_columns))
 
@@ -86,6 +87,7 @@ def admit(job: str, records: DataFrame, spec: TableSpec, warehouse: Warehouse, s
     """
     bad_id, key_bytes = F.when(F.col("reason").isNotNull(), F.col("record_id")), row_bytes(records.select(*spec.key))
     measures = {"first_bad": F.min(bad_id), "last_bad": F.max(bad_id), "key_bytes": F.sum(key_bytes)}
+    measures["count"] = F.count_if(F.col("reason").isNull())
     if spec.time_column:
         measures["months"] = F.collect_set(F.when(F.col("reason").isNull(), month_of(F.col(spec.time_column))))
     records, measured = checkpoint_and_measure(records, **measures)
@@ -95,7 +97,7 @@ def admit(job: str, records: DataFrame, spec: TableSpec, warehouse: Warehouse, s
         among = F.col("record_id").between(measured["first_bad"], measured["last_bad"])
         quarantined = quarantine(job, records, warehouse, among).count
     small = fits_broadcast(warehouse.spark, measured["key_bytes"])
-    return Batch(accepted(records), measured.get("months"), small, quarantined)
+    return Batch(accepted(records), measured.get("months"), measured["count"], small, rejected(records), quarantined)
 
 
 def refuse_if_strict(job: str, records: DataFrame, settings: RunSettings) -> None:
@@ -106,34 +108,36 @@ def refuse_if_strict(job: str, records: DataFrame, settings: RunSettings) -> Non
 
 def quarantine(job: str, records: DataFrame, warehouse: Warehouse, among: Column | None = None) -> Written:
     """Keep each bad record once, however often it is delivered or the job is run."""
-    bad = rejected(records).withColumn("job", F.lit(job)).select(*QUARANTINE.columns)
-    return warehouse.quarantine(job).insert_absent(bad.dropDuplicates(list(QUARANTINE.key)), among)
+    bad = union_all([no_rows(warehouse.spark, QUARANTINE.columns), rejected(records).withColumn("job", F.lit(job))])
+    distinct = bad.select(*QUARANTINE.columns).dropDuplicates(list(QUARANTINE.key))
+    return warehouse.quarantine(job).changing(lambda table: table.insert_absent(distinct, among))
 
 
-def _append_new(batch: Batch, table: Table, order: Sequence[str], settings: RunSettings) -> Written:
+def append_new(batch: Batch, table: Table, order: Sequence[str], settings: RunSettings) -> Written:
+    """The second half of ``load_records``. If another job appends first, the batch is compared again."""
     spec = table.spec
     id_order = () if spec.time_column else order
     values = [name for name in spec.data_columns if name not in spec.key]
     offered = keep_first(batch.rows, spec.key, order, [*values, *id_order])
 
-    def attempt() -> Written:
-        current = table.pinned()
-        new = absent_from(offered, _possible_matches(current.read(batch.months), batch, spec), spec.key)
+    def append(current: Table) -> Written:
+        new = absent_from(offered, possible_matches(current.read(batch.months), batch, spec), spec.key)
         return current.append(conform(new, spec, settings.now()), id_order)
 
-    for _ in range(RETRIES):
-        with suppress(ConcurrentWriteError):
-            return attempt()
-    return attempt()
+    return table.changing(append)
 
 
-def _possible_matches(stored: DataFrame, batch: Batch, spec: TableSpec) -> DataFrame:
+def possible_matches(stored: DataFrame, batch: Batch, spec: TableSpec) -> DataFrame:
     """Sift the stored rows as they are scanned, so that a load does not shuffle a table far larger than itself.
 
-    The sieve is the finest that fits a broadcast: the batch's keys, or else its areas and months.
+    If the batch's keys fit a broadcast, they are the sieve. Otherwise a Bloom filter of them is, and so are the
+    batch's areas and months, each as long as it fits.
     """
+    keys = batch.rows.select(*spec.key)
     if batch.small:
-        return stored.join(F.broadcast(batch.rows.select(*spec.key)), list(spec.key), "left_semi")
+        return stored.join(F.broadcast(keys), list(spec.key), "left_semi")
+    if bloom := BloomSieve.of(keys, batch.count):
+        stored = bloom.sift(stored)
     if spec.time_column:
         month = month_of(F.col(spec.time_column)).alias("_month")
         places = [name for name in spec.key if name != spec.time_column]
