@@ -1,7 +1,8 @@
 """Flatten hierarchies that are nested to any depth, in one pass over each body.
 
 Spark's JSON functions need a schema as deep as the data, and they recurse, as ``json.loads`` does. So this step
-runs in Python, on Arrow batches, with a stack of its own.
+runs in Python, on Arrow batches, with a stack of its own for what is too deep. A large body is first split between
+its roots, so that all cores share it.
 """
 
 from __future__ import annotations
@@ -14,10 +15,17 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyledger.functions.array_splits import BLOCK_BYTES, cut_blocks, split_arrays
+from skyledger.operators.frames import union_all
+from skyledger.operators.lookup import Lookup
+from skyledger.session import checkpoint
 
 _COLUMNS = {
     "file_id": ("bigint", pa.int64()),
+    "segment": ("bigint", pa.int64()),
     "post_order": ("bigint", pa.int64()),
     "code": ("string", pa.string()),
     "name": ("string", pa.string()),
@@ -41,14 +49,21 @@ _STEP = re.compile(
 _CLOSING = {list: "]", dict: "}"}
 
 
-def nodes_and_failures(files: DataFrame) -> DataFrame:
+def nodes_and_failures(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """A row for each node of ``(file_id, body)``, and one of depth 0 with the ``failed_body`` of an unreadable file.
 
-    A readable body is a JSON array of nodes. Elements that are no objects are passed over.
+    A readable body is a JSON array of nodes. Elements that are no objects are passed over. A body may also come in
+    several rows, numbered by ``block``. Such a body, and any that is longer than ``block_bytes``, is decoded in
+    segments. That gives the same nodes, but only its first damaged segment as the ``failed_body``.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    schema = ", ".join(f"{name} {kind}" for name, (kind, _) in _COLUMNS.items())
-    return files.select("file_id", "body").mapInArrow(_flatten, schema)
+    block = F.col("block") if "block" in files.columns else F.lit(None).cast("bigint")
+    is_split = block.isNotNull() | (F.zeroifnull(F.octet_length("body")) > block_bytes)
+    whole = _flatten_arrays(files.where(~is_split).withColumn("segment", F.lit(0))).drop("segment")
+    if files.where(is_split).isEmpty():
+        return whole
+    given = files.where(block.isNotNull()).select("file_id", block.alias("block"), F.expr("binary(body) as bytes"))
+    blocks = union_all([given, cut_blocks(files.where(is_split & block.isNull()), block_bytes)])
+    return union_all([whole, _join_segments(checkpoint(_flatten_arrays(split_arrays(blocks))))])
 
 
 def decode(text: str) -> object:
@@ -82,26 +97,50 @@ def _scalar(token: str) -> object:
     return token[1:-1] if token[0] == '"' and "\\" not in token else json.loads(token)
 
 
+def _flatten_arrays(arrays: DataFrame) -> DataFrame:
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    schema = ", ".join(f"{name} {kind}" for name, (kind, _) in _COLUMNS.items())
+    return arrays.select("file_id", "segment", F.make_valid_utf8("body").alias("body")).mapInArrow(_flatten, schema)
+
+
+def _join_segments(nodes: DataFrame) -> DataFrame:
+    """Number the nodes through each file's segments. Of a file with a damaged segment only that one's row is left."""
+    in_file, failed = Window.partitionBy("file_id"), F.when(F.col("depth") == 0, F.col("segment"))
+    segments = nodes.groupBy("file_id", "segment").agg(F.count("*").alias("nodes"), F.min(failed).alias("failed"))
+    earlier = F.sum("nodes").over(in_file.orderBy("segment")) - F.col("nodes")
+    facts = segments.withColumns({"earlier": earlier, "failed": F.min("failed").over(in_file)})
+    counting = facts.where("failed is null or failed = segment").select("file_id", "segment", "earlier")
+    placed = Lookup.of(counting, "file_id", "segment").join(nodes, "post_order")
+    return placed.withColumn("post_order", F.col("post_order") + F.col("earlier")).drop("segment", "earlier")
+
+
 def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({name: kind for name, (_, kind) in _COLUMNS.items()})
     for batch in batches:
-        files = zip(batch["file_id"], batch["body"], strict=True)
-        rows = (row for file_id, body in files for row in _rows(file_id.as_py(), body.as_py() or ""))
+        arrays = zip(batch.select(["file_id", "segment"]).to_pylist(), batch["body"], strict=True)
+        rows = (row for place, body in arrays for row in _rows(place, body.as_py() or ""))
         yield from (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, _ROWS_PER_BATCH))
 
 
-def _rows(file_id: int, body: str) -> Iterator[dict]:
+def _decode_quickly(text: str) -> object:
+    try:
+        return json.loads(text, parse_constant=decode)
+    except RecursionError:
+        return decode(text)
+
+
+def _rows(place: dict, body: str) -> Iterator[dict]:
     try:
-        roots = decode(body)
+        roots = _decode_quickly(body)
     except ValueError:
         roots = None
     if not isinstance(roots, list):
-        yield {"file_id": file_id, "depth": 0, "failed_body": body}
+        yield {**place, "depth": 0, "failed_body": body}
         return
     for post_order, (node, parent, depth) in enumerate(_children_first(roots), 1):
         level = node.get("level")
         yield {
-            "file_id": file_id,
+            **place,
             "post_order": post_order,
             **{field: _text(node.get(field)) for field in ("code", "name", "pcode")},
             "level": level if type(level) is int and -(2**31) <= level < 2**31 else None,
