@@ -45,11 +45,11 @@ def with_city_codes(files: DataFrame, areas: DataFrame) -> DataFrame:
     return Lookup.of(match_cities(files, "city", areas).drop("matches"), "city").join(files, "file_id")
 
 
-def archive_records(files: DataFrame, time_zone: str) -> DataFrame:
+def archive_records(files: DataFrame, time_zone: str, *carried: str) -> DataFrame:
     """Records for the hourly table, in metric units, from files that have been through ``with_city_codes``.
 
     Pressure and precipitation stay in inches. Files that are unusable or whose city has no single
-    code, and observations without a time, are bad records.
+    code, and observations without a time, are bad records. Each has the ``carried`` columns of its file.
     """
     coded = with_observations(files, OBSERVATION)
     failure = F.coalesce("failure", F.when(F.col("code").isNull(), F.concat("state", F.lit("_city"))))
@@ -57,6 +57,7 @@ def archive_records(files: DataFrame, time_zone: str) -> DataFrame:
         "file_id",
         "city",
         "code",
+        *carried,
         failure.alias("failure"),
         F.when(failure.isNotNull(), F.col("body")).alias("failed_body"),
         F.when(failure.isNull(), F.col("observations")).alias("observations"),
@@ -81,6 +82,7 @@ def archive_records(files: DataFrame, time_zone: str) -> DataFrame:
         F.coalesce(seen["precip_total"], F.lit(0.0)).alias("precip"),
         seen["wx_phrase"].alias("weather"),
         F.lit(ARCHIVE_SOURCE).alias("source"),
+        *carried,
         position=F.col("index") + 1,
         reason=F.coalesce("failure", F.when(F.col("obs_time").isNull(), "no_time")),
         detail=F.coalesce("failed_body", F.to_json(seen)),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import no_rows, spread, union_all
@@ -45,6 +45,14 @@ class Dataset:
         rows = self.table(spec)
         return spread(rows.where(F.col("kind") == kind) if kind else rows, spec.id_column)
 
+    def stamped(self, spec: TableSpec) -> DataFrame:
+        """A table of raw bodies with its ``storage_stamp``. Rows that come from no file are stamped by their body."""
+        rows = self.table(spec)
+        if spec.name not in self.swapped:
+            return rows.select("*", *storage_stamp())
+        by_body = {"stored_in": F.lit(""), "stamp": F.xxhash64("body")}
+        return rows if "stamp" in rows.columns else rows.withColumns(by_body)
+
     def pages(self, kind: str) -> DataFrame:
         """The landed HTML pages of kind ``index``, ``daily`` or ``location``."""
         return self.bodies(WEB_PAGES, kind)
@@ -75,5 +83,14 @@ class Dataset:
         return self.table(NAME_LISTS).where(F.col("list_name") == list_name)
 
 
+def storage_stamp() -> tuple[Column, Column]:
+    """For a scan: the file that a row is ``stored_in``, and a ``stamp`` that changes with that file's size or time.
+
+    Both come from the folder's listing, and a condition on ``stored_in`` keeps all other files from being opened.
+    """
+    stamp = F.xxhash64("_metadata.file_size", "_metadata.file_modification_time")
+    return F.col("_metadata.file_path").alias("stored_in"), stamp.alias("stamp")
+
+
 # A dataset, or just its folder.
 Source = str | Dataset

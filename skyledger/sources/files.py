@@ -1,25 +1,36 @@
 """Loose files: readers that give them the shape of the landed tables, and writers for exports.
 
 The writers refuse a path that exists, so they never destroy anything.
+
+Given a ``FileCatalog``, a reader gives each file an id that lasts however its folder grows, as receipts and the
+quarantine need. Files that it sees first in a later run get higher ids. Without one, ids hold for that read only.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.array_splits import BLOCK_BYTES
 from skyledger.functions.text import plain_number, quoted
 from skyledger.functions.times import parse_date
 from skyledger.operators.lookup import Lookup
 from skyledger.operators.numbering import with_row_numbers
 from skyledger.schemas import CITY_CATALOG, HOURLY_FIELDS, TableSpec
+from skyledger.sources import filesystem, folders
+from skyledger.sources.dataset import storage_stamp
+from skyledger.sources.file_catalog import FileCatalog
+from skyledger.sources.headed_csv import read_by_header
 
 HOURLY_CSV = TableSpec(
     "hourly_csv",
     HOURLY_FIELDS,
     key=("area", "obs_time"),
+    indexed_column="area",
     file_format="csv",
     file_options={
         "header": "true",
@@ -31,54 +42,71 @@ HOURLY_CSV = TableSpec(
         "ignoreTrailingWhiteSpace": "false",
     },
 )
+# The header names that the provider's city list and the list of railway stations must have.
+CATALOG_HEADER = ("Location_ID", "Location_Name_ZH")
+STATION_HEADER = ("station_name", "city_name")
 _HOURLY_HEADER = r"^area,code,obs_time,tempe?rature,"
 # Loose files are numbered from here, after any landed ones, and far enough apart for an id per line.
 _FIRST_FILE_ID, _FILE_ID_STEP = 2**62, 2**40
 
 
-def read_archive_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Read ``<root>/<city>/<year>-<month>.json`` in the shape of ``archive_files``.
+def archive_place() -> dict[str, Column]:
+    """The ``city`` and ``month_start`` of the ``path`` ``<city>/<year>-<month>.json``. Other names have no month."""
+    month = parse_date(F.concat(F.regexp_extract("path", r"/([^/]*)\.json\z", 1), F.lit("-1")))
+    return {"city": F.try_element_at(F.split("path", "/"), F.lit(-2)), "month_start": month}
+
+
+def read_archive_folders(spark: SparkSession, root: str, catalog: FileCatalog | None = None) -> DataFrame:
+    """Read ``<root>/<city>/<year>-<month>.json`` in the shape of ``archive_files``, with their ``storage_stamp``.
 
-    Ids rise with the month, so an observation that two files share is taken from the earlier one.
+    New ids rise with the month, so an observation that two new files share is taken from the earlier one.
     """
-    # The path is a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    month = parse_date(F.concat(F.regexp_extract(path, r"/([^/]*)\.json$", 1), F.lit("-1")))
-    return _read_text(spark, f"{root}/*/*.json", whole=True, first_by=[month]).select(
+    place = archive_place()
+    return _read_text(spark, f"{root}/*/*.json", catalog, whole=True, first_by=[place["month_start"]]).select(
         "file_id",
-        F.try_element_at(F.split(path, "/"), F.lit(-2)).alias("city"),
-        month.alias("month_start"),
+        *(value.alias(name) for name, value in place.items()),
         F.col("value").alias("body"),
         F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+        "stored_in",
+        "stamp",
     )
 
 
-def read_saved_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read whole UTF-8 files, such as area trees or station dumps, in the shape of ``saved_files``.
+def read_saved_files(spark: SparkSession, path: str, kind: str, catalog: FileCatalog | None = None) -> DataFrame:
+    """Read whole UTF-8 files, such as station dumps, in the shape of ``saved_files``. New ids rise with the path."""
+    body = F.ltrim("value", F.lit("\ufeff")).alias("body")
+    return _read_text(spark, path, catalog, whole=True).select("file_id", F.lit(kind).alias("kind"), body)
+
 
-    Ids rise with the path.
+def read_tree_blocks(
+    spark: SparkSession, path: str, catalog: FileCatalog | None = None, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Like ``read_saved_files`` for area trees of any size. Each row holds one numbered ``block`` of a body.
+
+    No task reads more of a file than its blocks, which may begin and end within a character.
     """
-    body = F.ltrim("value", F.lit("\ufeff")).alias("body")
-    return _read_text(spark, path, whole=True).select("file_id", F.lit(kind).alias("kind"), body)
+    blocks = folders.read_blocks(_numbered_files(spark, path, catalog).select("file_id", "uri", "size"), block_bytes)
+    body = "if(block = 0 and substring(content, 1, 3) = X'EFBBBF', substring(content, 4), content)"
+    return blocks.selectExpr("file_id", "'area_tree' as kind", f"string({body}) as body", "block")
 
 
-def read_saved_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
+def read_saved_lines(spark: SparkSession, path: str, kind: str, catalog: FileCatalog | None = None) -> DataFrame:
     """Like ``read_saved_files`` for files too large for one task, with one JSON object on each line.
 
     A line of an area tree is one root, and a line of a station dump holds some of its entries. Each
     line counts as a file, with ids that rise through the real one.
     """
     body = F.concat(F.lit("["), "value", F.lit("]")) if kind == "area_tree" else F.col("value")
-    lines = _read_text(spark, path).where(F.trim("value") != "")
+    lines = _read_text(spark, path, catalog).where(F.trim("value") != "")
     return lines.select(F.expr("file_id + place as file_id"), F.lit(kind).alias("kind"), body.alias("body"))
 
 
-def read_hourly_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_hourly_lines(spark: SparkSession, path: str, catalog: FileCatalog | None = None) -> DataFrame:
     """The data lines of unquoted hourly CSV files of any size, in the shape of ``hourly_csv.data_lines``.
 
     ``line_no`` rises through a file but is not dense, since large files are read in parallel.
     """
-    lines = _read_text(spark, path).selectExpr("file_id", "place as line_no", "value as line")
+    lines = _read_text(spark, path, catalog).selectExpr("file_id", "place as line_no", "value as line")
     return lines.where((F.col("line") != "") & ~F.col("line").rlike(_HOURLY_HEADER))
 
 
@@ -87,23 +115,20 @@ def read_hourly_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**HOURLY_CSV.file_options).csv(path, HOURLY_CSV.ddl, mode="FAILFAST")
 
 
-def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the provider's city list in the shape of ``city_catalog``.
+def read_catalog_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the provider's city list with its ``place``. Ids stay text, and coordinates are optional."""
+    records = read_by_header(spark, path, CATALOG_HEADER, ("Latitude", "Longitude"))
+    return records.select("place", *(F.col(name).try_cast(kind) for name, kind in CITY_CATALOG.columns.items()))
 
-    Columns are found by header name, in any case. Ids stay text, and coordinates are optional.
-    """
-    rows = spark.read.csv(path, header=True, escape='"')
-    present = {name.lower() for name in rows.columns}
-    rows = rows.withColumns({name: F.lit(None) for name in ("latitude", "longitude") if name not in present})
-    return rows.select(*(F.col(name).try_cast(kind).alias(name) for name, kind in CITY_CATALOG.columns.items()))
+
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the provider's city list in the shape of ``city_catalog``."""
+    return read_catalog_records(spark, path).drop("place")
 
 
 def read_station_list_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read one CSV file with the columns ``station_name`` and ``city_name`` as list entries, in file order."""
-    entries = spark.read.csv(path, header=True, escape='"').select(
-        _place_in_file().alias("entry_id"), F.col("station_name").alias("name"), F.col("city_name").alias("detail")
-    )
-    return entries.where(F.col("name").isNotNull())
+    """Read CSV with the columns ``station_name`` and ``city_name`` as list entries, in file order."""
+    return read_by_header(spark, path, STATION_HEADER).toDF("entry_id", "name", "detail").dropna(subset="name")
 
 
 def read_name_list(spark: SparkSession, path: str) -> DataFrame:
@@ -159,17 +184,32 @@ def _field(value: Column, kind: str) -> Column:
     return value.cast("string") if kind in ("int", "bigint") else quoted(value.cast("string"))
 
 
-def _read_text(spark: SparkSession, path: str, whole: bool = False, first_by: Sequence[Column] = ()) -> DataFrame:
-    """Each line or whole file as ``value``, with its ``file_path``, its ``place`` there, and a ``file_id``.
+def _read_text(
+    spark: SparkSession, path: str, catalog: FileCatalog | None, whole: bool = False, first_by: Sequence[Column] = ()
+) -> DataFrame:
+    """Each line or whole file as ``value``, with its file's id, path and stamp. A line has its ``place`` there."""
+    ids = _numbered_files(spark, path, catalog, first_by).select("stored_in", "path", "file_id")
+    texts = spark.read.text(path, wholetext=whole)
+    texts = texts.select("value", *storage_stamp(), (F.lit(0) if whole else _place_in_file()).alias("place"))
+    return Lookup.of(ids, "stored_in").join(texts, None if whole else "place")
+
+
+def _numbered_files(
+    spark: SparkSession, path: str, catalog: FileCatalog | None, first_by: Sequence[Column] = ()
+) -> DataFrame:
+    """The files that a path or pattern names. Each is known by its ``path`` below the fixed part of that pattern.
 
-    Files are numbered in the order of their paths, so moving their folder changes no id.
+    So moving their folder changes no id.
     """
-    paths = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
-    file_id = _FIRST_FILE_ID + F.col("number") * (1 if whole else _FILE_ID_STEP)
-    ids = with_row_numbers(paths, "number", *first_by, "file_path").select("file_path", file_id.alias("file_id"))
-    texts = spark.read.text(path, wholetext=whole)
-    texts = texts.select("value", "_metadata.file_path", _place_in_file().alias("place"))
-    return Lookup.of(ids, "file_path").join(texts, "place")
+    steps = filter(None, filesystem.qualified(spark, path).split("/"))
+    fixed = len(list(takewhile(lambda step: not re.search(r"[*?\[{]", step), steps)))
+    own_steps = F.array_remove(F.split("path", "/"), "")
+    below = F.slice(own_steps, F.least(F.lit(fixed + 1), F.size(own_steps)), F.size(own_steps))
+    files = spark.read.load(path, "binaryFile").select(
+        storage_stamp()[0], F.expr("path as uri"), F.expr("length as size"), F.array_join(below, "/").alias("path")
+    )
+    files = catalog.with_ids(files, *first_by) if catalog else with_row_numbers(files, "file_id", *first_by, "path")
+    return files.withColumn("file_id", _FIRST_FILE_ID + F.col("file_id") * _FILE_ID_STEP)
 
 
 def _row_in_partition() -> Column:

@@ -7,9 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.frames import no_rows, union_all
-from skyledger.schemas import LEDGERS, NAME_LISTS, QUARANTINE, STORED_TABLES, TableSpec
+from skyledger.operators.keys import keep_first
+from skyledger.schemas import (
+    CATALOG_SEED,
+    CITY_CATALOG,
+    LEDGERS,
+    NAME_LISTS,
+    QUARANTINE,
+    STATION_SEED,
+    STORED_TABLES,
+    TableSpec,
+)
 from skyledger.sources import filesystem
 from skyledger.sources.dataset import Dataset
+from skyledger.sources.file_catalog import FileCatalog
 from skyledger.sources.ledger import Ledger, Receipts
 from skyledger.sources.table import Table, Written
 
@@ -38,6 +49,10 @@ class Warehouse:
         """The landed rows, told apart by the columns in ``identity``, that a job has dealt with."""
         return Receipts(self.spark, f"{self.root}/receipts/{job}", identity)
 
+    def file_catalog(self, name: str) -> FileCatalog:
+        """The record of the loose files of one kind."""
+        return FileCatalog(self.spark, f"{self.root}/files/{name}")
+
     def quarantine(self, job: str) -> Table:
         """A job's share of the quarantine. Each has its own, so different jobs can run at the same time."""
         return Table(self.spark, f"{self.root}/{QUARANTINE.name}/{job}", QUARANTINE)
@@ -55,6 +70,17 @@ class Warehouse:
             landed = landed.with_list(name, self.ledger(name).names())
         return landed
 
+    def seeded(self, landed: Dataset) -> Dataset:
+        """The landed data with the city catalogue and the station list that were imported here, if any were."""
+        catalog, stations = self.table(CATALOG_SEED).pinned(), self.table(STATION_SEED).pinned()
+        if catalog.manifest.parts:
+            locations = keep_first(catalog.read().dropna(subset="location_id"), ["location_id"], ["record_no"])
+            landed = landed.with_table(CITY_CATALOG, locations.select(*CITY_CATALOG.columns))
+        if stations.manifest.parts:
+            entries = stations.read().selectExpr("record_no as entry_id", "station_name as name", "city_name as detail")
+            landed = landed.with_list("station_list", entries.dropna(subset="name"))
+        return landed
+
     def publish(self, name: str, rows: DataFrame) -> Written:
         """Write a new edition of a request table or report."""
         return Table(self.spark, f"{self.root}/{name}", TableSpec(name, dict(rows.dtypes))).replace(rows)
