@@ -15,15 +15,17 @@ from skyledger.feeds.records import LANDING_ORDER
 from skyledger.functions.times import month_of
 from skyledger.jobs.loading import LoadResult, admit, load_records
 from skyledger.operators.coverage import months_in
+from skyledger.operators.frames import spread
 from skyledger.operators.keys import keep_first
 from skyledger.operators.lookup import Lookup
+from skyledger.operators.sieves import within_bounds
 from skyledger.plans.current import check_allowlist, poll_requests
 from skyledger.schemas import ARCHIVE_FILES, AREAS, CITY_CATALOG, CURRENT_REPLIES, HOURLY_FIELDS, WEATHER_HOURLY
 from skyledger.session import checkpoint
 from skyledger.settings import RunSettings
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.files import HOURLY_CSV, write_quoted_csv
-from skyledger.sources.table import Written
+from skyledger.sources.table import Table, Written
 from skyledger.sources.warehouse import Warehouse
 
 HOURLY_DEDUPLICATED = replace(WEATHER_HOURLY, name="weather_hourly_deduplicated")
@@ -32,14 +34,21 @@ HOURLY_DEDUPLICATED = replace(WEATHER_HOURLY, name="weather_hourly_deduplicated"
 def load_archive(landed: Dataset, warehouse: Warehouse, settings: RunSettings) -> LoadResult:
     """Append the archive's observations that the hourly table holds from neither feed.
 
-    A file is decoded once, unless its city has no code yet or its body changes.
+    Which files are due is decided without their bodies, by their id, their fetch time and the size and time of the
+    file that they are stored in. A body is read again only if one of these changes, or when its city gets a code.
     """
     job = "archive_load_hourly"
-    receipts = warehouse.receipts(job, "file_id", "city", "body")
-    coded = with_city_codes(landed.bodies(ARCHIVE_FILES), warehouse.table(AREAS).read())
-    files = receipts.with_seen(coded).where("not seen")
+    receipts = warehouse.receipts(job, "file_id", "city", "fetched_at", "stamp", "has_code")
+    stamped = landed.stamped(ARCHIVE_FILES)
+    due = with_city_codes(stamped.drop("body"), warehouse.table(AREAS).read())
+    # A receipt for a file with a code holds for good, and one for a file without holds until it has one.
+    for has_code in (F.lit(True), F.col("code").isNotNull()):
+        due = receipts.with_seen(due.withColumn("has_code", has_code)).where("not seen").drop("seen")
+    due = Lookup.of(due, "file_id")
+    bodies = stamped.where(within_bounds(due.rows, "stored_in")).select("file_id", "body")
+    files = due.join(spread(bodies, "file_id"), None)
     result = load_records(job, archive_records(files, settings.time_zone), WEATHER_HOURLY, warehouse, settings)
-    receipts.add(files.where(F.col("code").isNotNull()))
+    receipts.add(due.rows)
     return result
 
 
@@ -60,17 +69,21 @@ def append_archive_to_csv(
 ) -> LoadResult:
     """Convert the archive to the warehouse's hourly CSV, skipping the cities in it or in ``earlier_lines``.
 
-    A city is converted once and never revisited; ``load_archive`` is the job that picks up new months.
+    A city is converted once and never revisited; ``load_archive`` is the job that picks up new months. Each part of
+    the CSV is committed together with an index of all cities so far, so no earlier part is read.
     """
-    csv = warehouse.table(HOURLY_CSV)
-    held = csv.read().select("area")
-    if earlier_lines is not None:
-        held = held.union(hourly_csv.listed_areas(earlier_lines))
-    files = Lookup.of(held.toDF("city").distinct(), "city").join(landed.bodies(ARCHIVE_FILES), "file_id", "left_anti")
-    records = archive_records(with_city_codes(files, warehouse.table(AREAS).read()), settings.time_zone)
-    batch = admit("archive_append_csv", records, HOURLY_CSV, warehouse, settings)
-    written = csv.append(keep_first(batch.rows.select(*LANDING_ORDER, *HOURLY_FIELDS), HOURLY_CSV.key, LANDING_ORDER))
-    return LoadResult(written.count, batch.quarantined, written.rows)
+
+    def append(csv: Table) -> LoadResult:
+        held = csv.indexed() if earlier_lines is None else csv.indexed().union(hourly_csv.listed_areas(earlier_lines))
+        cities = Lookup.of(held.toDF("city").distinct(), "city")
+        files = cities.join(landed.bodies(ARCHIVE_FILES), "file_id", "left_anti")
+        records = archive_records(with_city_codes(files, warehouse.table(AREAS).read()), settings.time_zone)
+        batch = admit("archive_append_csv", records, HOURLY_CSV, warehouse, settings)
+        rows = keep_first(batch.rows.select(*LANDING_ORDER, *HOURLY_FIELDS), HOURLY_CSV.key, LANDING_ORDER)
+        written = csv.append(rows)
+        return LoadResult(written.count, batch.quarantined, written.rows)
+
+    return warehouse.table(HOURLY_CSV).changing(append)
 
 
 def export_quoted_csv(lines: DataFrame, path: str, warehouse: Warehouse, settings: RunSettings) -> DataFrame:
@@ -88,16 +101,19 @@ def deduplicate(warehouse: Warehouse) -> Written:
 def backfill_codes(warehouse: Warehouse) -> DataFrame:
     """Fill in the missing city codes of the hourly table; return the names that are left without one.
 
-    Only the months in which a code changes are rewritten, and they switch over all at once.
+    Only the months in which a code changes are rewritten, and they switch over all at once. Rows that another job
+    appends in the meantime stay as they are, and get their code in the next run.
     """
-    hourly = warehouse.table(WEATHER_HOURLY)
-    uncoded = hourly.read().where(F.col("code").isNull())
-    area_months = checkpoint(uncoded.select("area", month_of(F.col("obs_time")).alias("month_start")).distinct())
-    matches = match_cities(area_months, "area", warehouse.table(AREAS).read())
-    cities = Lookup.of(matches.withColumnRenamed("code", "city_code"), "area")
-    codable = cities.join(area_months, "month_start").where(F.col("city_code").isNotNull())
-    if months := months_in(codable, "month_start"):
-        rows = cities.join(hourly.read(months), "id", "left")
-        hourly.replace_months(rows.withColumn("code", F.coalesce("code", "city_code")))
-    left_over = cities.rows.where(F.col("city_code").isNull()).drop("city_code")
-    return warehouse.publish("reports/uncoded_hourly_areas", left_over).rows
+
+    def fill(hourly: Table) -> DataFrame:
+        uncoded = hourly.read().where(F.col("code").isNull())
+        area_months = checkpoint(uncoded.select("area", month_of(F.col("obs_time")).alias("month_start")).distinct())
+        matches = match_cities(area_months, "area", warehouse.table(AREAS).read())
+        cities = Lookup.of(matches.withColumnRenamed("code", "city_code"), "area")
+        codable = cities.join(area_months, "month_start").where(F.col("city_code").isNotNull())
+        if months := months_in(codable, "month_start"):
+            rows = cities.join(hourly.read(months), "id", "left")
+            hourly.replace_months(rows.withColumn("code", F.coalesce("code", "city_code")), beside_appends=True)
+        return cities.rows.where(F.col("city_code").isNull()).drop("city_code")
+
+    return warehouse.publish("reports/uncoded_hourly_areas", warehouse.table(WEATHER_HOURLY).changing(fill)).rows

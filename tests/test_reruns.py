@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from skyledger.jobs import daily, hourly
-from skyledger.schemas import AREAS, WEATHER_DAILY, WEATHER_HOURLY
+from skyledger.jobs import daily, hourly, raw
+from skyledger.schemas import ARCHIVE_FILES, AREAS, WEATHER_DAILY, WEATHER_HOURLY
+from skyledger.sources.dataset import Dataset
+from skyledger.sources.files import HOURLY_CSV
 from skyledger.sources.table import Table
 from tests.inputs import (
     FEBRUARY,
@@ -21,6 +26,7 @@ from tests.inputs import (
     listed,
     observation,
     poll,
+    write_table,
 )
 from tests.support import assert_rows
 
@@ -44,17 +50,65 @@ def parsed_by(monkeypatch):
     return watch
 
 
-def test_an_archive_file_is_decoded_again_only_while_its_city_lacks_a_code(land, copy_of, parsed_by):
+def test_an_archive_file_is_decoded_again_only_when_its_city_gets_a_code(land, copy_of, parsed_by):
     files = [archive_file(name, MARCH, observation(NOON), {}) for name in "甲乙"] + [archive_file("甲", MARCH, body="{")]
     landed = land(archive_files=files, areas=[city("1", "甲市")])
     warehouse, decoded = copy_of(landed), parsed_by(hourly, "archive_records", "file_id")
     runs = [hourly.load_archive(landed, warehouse, SETTINGS) for _ in range(2)]
     warehouse.table(AREAS).append(land(areas=[city("2", "乙市")]).table(AREAS))
     runs += [hourly.load_archive(landed, warehouse, SETTINGS) for _ in range(2)]
-    assert decoded == [{1, 2, 3}, {2}, {2}, set()]
+    assert decoded == [{1, 2, 3}, set(), {2}, set()]
     assert [(run.inserted, run.quarantined) for run in runs] == [(1, 3), (0, 0), (1, 1), (0, 0)]
 
 
+def _spoil_bodies(path: Path) -> None:
+    """Make the column of bodies unreadable, and leave the file's size and time as they are."""
+    chunk, before = pq.read_metadata(path).row_group(0).column(list(ARCHIVE_FILES.columns).index("body")), path.stat()
+    with path.open("r+b") as file:
+        file.seek(chunk.dictionary_page_offset)
+        file.write(b"\xff" * chunk.total_compressed_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_a_rerun_reads_no_loaded_body_but_loads_new_and_changed_files(spark, land, copy_of, tmp_path):
+    warehouse, landed = copy_of(land(areas=[city("1", "甲市")])), Dataset(spark, str(tmp_path))
+
+    def load(file_id: int, hour: int) -> int:
+        path = Path(landed.path(ARCHIVE_FILES), f"{file_id}.parquet")
+        file = archive_file("甲", MARCH, observation(NOON.replace(hour=hour)), file_id=file_id)
+        write_table(path, ARCHIVE_FILES, [file])
+        inserted = hourly.load_archive(landed, warehouse, SETTINGS).inserted
+        _spoil_bodies(path)
+        return inserted
+
+    assert [load(1, 12), load(2, 13), load(1, 14)] == [1, 1, 1]
+    assert hourly.load_archive(landed, warehouse, SETTINGS).inserted == 0
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        landed.table(ARCHIVE_FILES).collect()
+
+
+def test_an_append_to_the_csv_reads_no_earlier_part(land, copy_of):
+    names = ["甲", "None", "丙"]
+    warehouse = copy_of(land(areas=[city(name, f"{name}市") for name in names]))
+    files, inserted = [archive_file(name, MARCH, observation(NOON)) for name in names], []
+    for count in (1, 2, 3, 3):
+        inserted.append(hourly.append_archive_to_csv(land(archive_files=files[:count]), warehouse, SETTINGS).inserted)
+        for part in Path(warehouse.root).rglob("*.csv"):
+            part.write_bytes(b"fails its checksum")
+    assert inserted == [1, 1, 1, 0]
+    assert_rows(warehouse.table(HOURLY_CSV).indexed(), [(name,) for name in names])
+
+
+def test_a_csv_without_an_index_gets_one_with_its_next_part(frame, warehouse):
+    csv = warehouse.table(HOURLY_CSV)
+    first, second = (frame(HOURLY_CSV.ddl, [(name, *[None] * 13)]) for name in "甲乙")
+    csv.replace(first)
+    assert_rows(csv.indexed(), [("甲",)])
+    csv.append(second)
+    assert_rows(csv.indexed(), [("甲",), ("乙",)])
+    assert all(path.endswith(".parquet") for path in csv.indexed().inputFiles())
+
+
 def test_a_page_is_parsed_again_only_while_its_month_has_a_gap(land, warehouse, parsed_by):
     february = [(str(FEBRUARY + timedelta(days=day)),) for day in range(28)]
     pages = [index_page(甲="jia"), daily_page("甲", FEBRUARY, *february, ("?",)), daily_page("甲", MARCH, (str(MARCH),))]
@@ -81,3 +135,50 @@ def test_a_load_that_is_overtaken_doubles_no_key(land, warehouse, monkeypatch):
     monkeypatch.setattr(Table, "append", append_after_another)
     assert hourly.ingest_current(landed, warehouse, SETTINGS).inserted == 1
     assert_rows(warehouse.table(WEATHER_HOURLY).read().selectExpr("hour(obs_time)", "source"), [(12, "0"), (13, "1")])
+
+
+@pytest.fixture
+def between_read_and_rewrite(monkeypatch):
+    """Let another job write once, after a job has read a table and before it rewrites months. Counts the rewrites."""
+
+    def arrange(other_job) -> list[Table]:
+        rewrite, rewrites = Table.replace_months, []
+
+        def overtaken(table: Table, *arguments, **options):
+            rewrites.append(table)
+            if len(rewrites) == 1:
+                other_job()
+            return rewrite(table, *arguments, **options)
+
+        monkeypatch.setattr(Table, "replace_months", overtaken)
+        return rewrites
+
+    return arrange
+
+
+@pytest.mark.parametrize(("compacts", "attempts", "late_code"), [(False, 1, None), (True, 2, "1")])
+def test_a_row_appended_during_the_code_backfill_survives(
+    land, copy_of, between_read_and_rewrite, compacts, attempts, late_code
+):
+    warehouse = copy_of(land(weather_hourly=[{"area": "甲", "obs_time": NOON}], areas=[city("1", "甲市")]))
+    table, late = warehouse.table(WEATHER_HOURLY), land(weather_hourly=[{"area": "甲", "obs_time": NOON.replace(day=11)}])
+
+    def other_job() -> None:
+        table.append(late.table(WEATHER_HOURLY))
+        if compacts:
+            table.compact()
+
+    rewrites = between_read_and_rewrite(other_job)
+    hourly.backfill_codes(warehouse)
+    assert len(rewrites) == attempts
+    assert_rows(table.read().selectExpr("day(obs_time)", "code"), [(10, "1"), (11, late_code)])
+    hourly.backfill_codes(warehouse)
+    assert_rows(table.read().selectExpr("id", "day(obs_time)", "code"), [(1, 10, "1"), (2, 11, "1")])
+
+
+def test_a_better_payload_stored_in_the_meantime_survives(land, warehouse, between_read_and_rewrite):
+    slower = land(archive_files=[archive_file("甲", FEBRUARY, file_id=8), archive_file("乙", FEBRUARY, file_id=9)])
+    faster = land(archive_files=[archive_file("甲", FEBRUARY, file_id=1), archive_file("丙", FEBRUARY, file_id=2)])
+    between_read_and_rewrite(lambda: raw.store_payloads(faster, warehouse, SETTINGS))
+    raw.store_payloads(slower, warehouse, SETTINGS)
+    assert_rows(warehouse.table(raw.RAW_ARCHIVE).read().select("city", "file_id"), [("甲", 1), ("乙", 9), ("丙", 2)])
