@@ -89,5 +89,5 @@ def stream_failure_bursts(spark: SparkSession, source: Source) -> DataFrame:
 
 def _replay(landed: Dataset, spec: TableSpec, start: Callable[[Inbox], StreamingQuery]) -> None:
     root = scratch_folder(landed.spark, "stream")
-    inbox = Inbox(landed.spark, f"{root}/landing", f"{root}/progress")
+    inbox = Inbox(landed.spark, f"{root}/landing", f"{root}/progress", logged=True)
     replay(landed.table(spec), spec.id_column, inbox, lambda: start(inbox))

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.schemas import TableSpec
+from skyledger.sources import filesystem
+from skyledger.streaming.delivery_log import DeliveryLog, DeliverySource
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# Without this, a run that first has to repeat a batch of a Python source would stop before the newer deliveries.
+_RUN_UNTIL_DONE = "spark.sql.streaming.triggerAvailableNowWrapper.enabled"
 
 
 @dataclass(frozen=True)
@@ -24,7 +28,9 @@ class Inbox:
         progress: the stream's checkpoint. A stream started with the same one resumes where it stopped.
         interval: how often to look for files, such as ``"1 minute"``. Without it, the stream processes
             what has landed and stops.
-        files_per_batch: splits a backlog into several batches.
+        files_per_batch: splits a backlog into several batches, unless the folder is ``logged``.
+        logged: follow the folder's ``DeliveryLog``, at a cost that does not grow with its age. Otherwise every
+            trigger lists all of it, which suits only a folder that is cleared out now and then.
     """
 
     spark: SparkSession
@@ -32,6 +38,11 @@ class Inbox:
     progress: str
     interval: str | None = None
     files_per_batch: int | None = None
+    logged: bool = False
+
+    def __post_init__(self) -> None:
+        if self.logged and self.files_per_batch:
+            raise ValueError("a logged inbox takes all announced deliveries in one batch")
 
     def read(self, spec: TableSpec, stateful: bool = False) -> DataFrame:
         """The landing rows; ``stateful`` says that they will be aggregated across batches.
@@ -39,10 +50,13 @@ class Inbox:
         Adaptive execution cannot merge the partitions of a state, and every batch commits each of them.
         So unless the session names a number of shuffle partitions, a state gets one per core.
         """
-        session = self.spark
+        session = _own_session(self.spark)
         if stateful and session.conf.get(_PARTITIONS, None) is None:
-            session = session.newSession()
             session.conf.set(_PARTITIONS, session.sparkContext.defaultParallelism)
+        if self.logged:
+            session.conf.set(_RUN_UNTIL_DONE, True)
+            session.dataSource.register(DeliverySource)
+            return session.readStream.load(filesystem.qualified(session, self.folder), DeliverySource.name(), spec.ddl)
         reader = session.readStream.schema(spec.ddl).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -68,5 +82,15 @@ def replay(rows: DataFrame, id_column: str, inbox: Inbox, start: Callable[[], St
     The stream is started for each delivery and stops after it, so it resumes from its saved progress.
     """
     for delivery in deliveries(rows, id_column, count):
-        delivery.write.mode("append").parquet(inbox.folder)
+        DeliveryLog(inbox.spark, inbox.folder).deliver(delivery)
         start().awaitTermination()
+
+
+def _own_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which a stream can change without affecting its caller."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session

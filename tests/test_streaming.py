@@ -10,6 +10,7 @@ import pytest
 
 from skyledger.schemas import ARCHIVE_FILES, CURRENT_REPLIES, PLACE_REPLIES, WEATHER_DAILY, WEATHER_HOURLY, WEB_PAGES
 from skyledger.streaming import loads, monitors
+from skyledger.streaming.delivery_log import DeliveryLog
 from skyledger.streaming.inbox import Inbox, deliveries
 from tests.inputs import (
     FEBRUARY,
@@ -28,14 +29,16 @@ from tests.inputs import (
 from tests.support import assert_rows
 
 
-@pytest.fixture
-def feed(spark, tmp_path):
+@pytest.fixture(params=[False, True], ids=["listed", "logged"])
+def feed(request, spark, tmp_path):
     """Land each delivery and run the stream on it. The last batch then runs again, as after a crash."""
-    inbox, numbers = Inbox(spark, str(tmp_path / "inbox"), str(tmp_path / "progress")), count()
+    inbox, numbers = Inbox(spark, str(tmp_path / "inbox"), str(tmp_path / "progress"), logged=request.param), count()
 
     def run(start, spec, *batches: list[dict]) -> None:
         for rows in batches:
-            write_table(Path(inbox.folder, f"{next(numbers)}.parquet"), spec, rows)
+            write_table(path := Path(inbox.folder, f"{next(numbers)}.parquet"), spec, rows)
+            if inbox.logged:
+                DeliveryLog(spark, inbox.folder).announce(path.name)
             start(inbox).awaitTermination()
         last = max(int(path.name) for path in Path(inbox.progress, "commits").glob("[0-9]*"))
         for name in (f"{last}", f".{last}.crc"):
