@@ -24,6 +24,12 @@ def _overlong(table: str, **limits: int) -> str:
     )
 
 
+def _null_counts(table: str) -> str:
+    return f"""
+        SELECT '{table}' AS table_name, id, list_sum(list_value(*COLUMNS('_is_null')))::INT AS null_values
+        FROM (SELECT id, (COLUMNS(lambda name: name <> 'flags') IS NULL)::INT AS "\\0_is_null" FROM {table})"""
+
+
 REFRESH_ALL_TABLES = f"""
     WITH new_areas AS MATERIALIZED ({AREA_TREE_LOAD}),
     all_areas AS (SELECT code, name, level FROM areas UNION ALL SELECT code, name, level FROM new_areas),
@@ -97,3 +103,10 @@ RECORD_LABELS = """
     UNION ALL SELECT 'stations', id,
         pname || '-' || city_name || '-' || adname || '-' || station_name || if(remark = '', '', '(' || remark || ')')
     FROM stations"""
+
+DATABASE_PUBLISH = f"""
+    SELECT table_name, id, label, null_values
+    FROM ({RECORD_LABELS}) labels
+    JOIN ({" UNION ALL ".join(map(_null_counts, ("areas", "weather_daily", "weather_hourly", "stations")))}) counts
+        USING (table_name, id)
+    ANTI JOIN ({SCHEMA_VIOLATIONS}) refused USING (table_name, id)"""

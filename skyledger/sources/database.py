@@ -10,6 +10,7 @@ from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from skyledger.session import checkpoint_and_measure, scratch_folder
 
 PREFIX = "spark.skyledger.jdbc."
 _DEFAULTS = {"numPartitions": "8", "batchsize": "5000", "fetchsize": "5000", "preferTimestampNTZ": "true"}
+_TIME_AS_TEXT = "VARCHAR(26)"
 
 # The first and last day of a table's rows.
 Span = tuple[date, date]
@@ -88,6 +90,35 @@ class Database:
         """
         self._create_if_absent(spec, rows)
         stored = self._read_between(spec, self._borders(span) if span else [None, None])
+        return self._insert_new(spec, rows, stored)
+
+    def create_with_constraints(self, spec: TableSpec) -> None:
+        """Unless it exists, create a table with its key as the primary key, its required columns and its lengths."""
+        columns = (
+            f"{self._quoted(name)} {self._column_type(spec, name)}{' NOT NULL' * (name in spec.required)}"
+            for name in spec.columns
+        )
+        body = ", ".join([*columns, f"PRIMARY KEY ({', '.join(map(self._quoted, spec.key))})"])
+        try:
+            self._execute(spec, f"CREATE TABLE {self._name(spec)} ({body}) {self.options.get('createTableOptions', '')}")
+        except Py4JJavaError:
+            if not self._exists(spec):
+                raise
+
+    def read_by_id(self, spec: TableSpec, ids: tuple[int, int] | None = None) -> DataFrame:
+        """A table whose key is its id, or its rows from one id to another, over several connections at once."""
+        id_column = self._quoted(spec.id_column)
+        extremes = (f"(SELECT {end}({id_column}) AS bound FROM {self._name(spec)}) bounds" for end in ("MIN", "MAX"))
+        lowest, highest = ids or (self._load(spec, dbtable=query).first()[0] or 0 for query in extremes)
+        rows = self._load(spec, partitionColumn=spec.id_column, lowerBound=str(lowest), upperBound=str(highest))
+        return _typed(rows.where(F.col(spec.id_column).between(lowest, highest)), spec)
+
+    def insert_absent_ids(self, spec: TableSpec, rows: DataFrame) -> int:
+        """Like ``insert_absent`` for a table that was created with its id as the primary key."""
+        ids = tuple(rows.agg(F.min(spec.id_column), F.max(spec.id_column)).first())
+        return 0 if None in ids else self._insert_new(spec, rows, self.read_by_id(spec, ids))
+
+    def _insert_new(self, spec: TableSpec, rows: DataFrame, stored: DataFrame) -> int:
         # The new rows are settled first: a task must not scan the table while others hold locks on it.
         new, measured = checkpoint_and_measure(absent_from(rows, stored, spec.key), count=F.count("*"))
         if measured["count"]:
@@ -102,7 +133,7 @@ class Database:
 
     def _read_between(self, spec: TableSpec, borders: list[date | None]) -> DataFrame:
         """Read from each border up to the next over a connection of its own. None is an open end."""
-        rows = self.spark.read.load(format="jdbc", **self._options(spec))
+        rows = self._load(spec)
 
         def before(day: date) -> Column:
             return F.col(spec.time_column) < F.lit(str(day)).cast(rows.select(spec.time_column).schema[0].dataType)
@@ -111,7 +142,7 @@ class Database:
             rows.where(~before(start) if start else "true").where(before(end) if end else "true")
             for start, end in pairwise(borders)
         )
-        return union_all(stretches).select(*(F.col(name).cast(kind) for name, kind in spec.columns.items()))
+        return _typed(union_all(stretches), spec)
 
     def _create_if_absent(self, spec: TableSpec, rows: DataFrame) -> None:
         """A new table gets an index on its time column, so that a sync reads only the stretch that it compares."""
@@ -122,21 +153,59 @@ class Database:
                 raise
             return
         if spec.time_column:
-            java, options = self.spark.sparkContext._jvm, self._options(spec)
-            sql = java.org.apache.spark.sql
-            dialect = sql.jdbc.JdbcDialects.get(options["url"])
-            settings = sql.execution.datasources.jdbc.JDBCOptions(java.PythonUtils.toScalaMap(options))
-            table, column = options["dbtable"], dialect.quoteIdentifier(spec.time_column)
-            with closing(dialect.createConnectionFactory(settings).apply(-1)) as connection:
-                connection.createStatement().execute(f"CREATE INDEX {table}_by_time ON {table} ({column})")
+            table = self._name(spec)
+            self._execute(spec, f"CREATE INDEX {table}_by_time ON {table} ({self._quoted(spec.time_column)})")
+
+    def _column_type(self, spec: TableSpec, name: str) -> str:
+        if spec.columns[name] == "timestamp_ntz" and self.times_as_text:
+            return _TIME_AS_TEXT
+        if name not in spec.max_lengths:
+            sql = self.spark.sparkContext._jvm.org.apache.spark.sql
+            kind = sql.types.DataType.fromDDL(spec.columns[name])
+            return sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(kind, self._dialect).databaseTypeDefinition()
+        if not self.options["url"].startswith("jdbc:derby:"):
+            return f"VARCHAR({spec.max_lengths[name]})"
+        # Derby counts UTF-16 units, and takes the null texts that Spark sends only into a large object.
+        return f"{'VARCHAR' if name in spec.required else 'CLOB'}({2 * spec.max_lengths[name]})"
+
+    def _exists(self, spec: TableSpec) -> bool:
+        try:
+            self._execute(spec, self._dialect.getTableExistsQuery(self._name(spec)))
+        except Py4JJavaError:
+            return False
+        return True
+
+    def _execute(self, spec: TableSpec, statement: str) -> None:
+        java = self.spark.sparkContext._jvm
+        options = java.PythonUtils.toScalaMap(self._options(spec))
+        settings = java.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(options)
+        with closing(self._dialect.createConnectionFactory(settings).apply(-1)) as connection:
+            connection.createStatement().execute(statement)
+
+    def _quoted(self, name: str) -> str:
+        return self._dialect.quoteIdentifier(name)
+
+    @property
+    def _dialect(self):
+        return self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+
+    def _load(self, spec: TableSpec, **options: str) -> DataFrame:
+        return self.spark.read.load(format="jdbc", **self._options(spec) | options)
 
     def _write(self, spec: TableSpec, rows: DataFrame, mode: str) -> None:
         as_text = [name for name, kind in spec.columns.items() if self.times_as_text and kind == "timestamp_ntz"]
         types = [f"{name} {self.key_text_type}" for name in spec.key if spec.columns[name] == "string"]
-        types += [f"{name} VARCHAR(26)" for name in as_text]
+        types += [f"{name} {_TIME_AS_TEXT}" for name in as_text]
         options = {"createTableColumnTypes": ", ".join(types), **self._options(spec)}
         sent = rows.select(*(F.col(name).cast("string") if name in as_text else name for name in spec.columns))
         sent.write.save(format="jdbc", mode=mode, **options)
 
     def _options(self, spec: TableSpec) -> dict[str, str]:
-        return {**_DEFAULTS, **self.options, "dbtable": self.table_prefix + spec.name}
+        return {**_DEFAULTS, **self.options, "dbtable": self._name(spec)}
+
+    def _name(self, spec: TableSpec) -> str:
+        return self.table_prefix + spec.name
+
+
+def _typed(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.select(*(F.col(name).cast(kind) for name, kind in spec.columns.items()))
