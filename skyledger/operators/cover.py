@@ -1,48 +1,114 @@
-"""Greedy set cover on a table of who can serve whom."""
+"""Greedy set cover on a table of who can serve whom.
+
+The rule takes the site with the most unserved clients, the lowest on a tie. Choices in one connected component do
+not affect another, so each component is solved by a task of its own, however long its chains are. One that is too
+large for a task is worn down by parallel passes, which make the very same choices, until it falls apart.
+"""
 
 from __future__ import annotations
 
+import heapq
+import sys
+from collections import defaultdict
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import union_all
+from skyledger.operators.graph import connected_components
 from skyledger.operators.lookup import Lookup, fits_broadcast, row_bytes
 from skyledger.session import checkpoint_and_measure, checkpoint_as_table
 
+TASK_LINKS = 1_000_000
+# Components are looked for again after this many parallel passes.
+PASSES_AT_ONCE = 8
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
-def greedy_cover(links: DataFrame) -> DataFrame:
+def greedy_cover(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """Few values of ``site`` that together serve every ``client`` of the distinct links, and of which none is spare.
 
-    The rule takes the site with the most unserved clients, the lowest on a tie. Gains only fall, so a site that
-    leads among all sites of all its clients will be taken in any case, and each pass takes all such sites at once.
+    Clients with the same sites are merged before any link is stored. ``task_links``, the most that one task
+    solves, changes only the plan.
     """
-    links = checkpoint_as_table(links.select("client", "site"))
-    waiting, taken = links, [links.limit(0)]
-    while leaders := _leaders(waiting, waiting.groupBy("site").agg(F.count("*").alias("clients"))):
-        taken.append(leaders.join(links, "client", "left_semi"))
-        served = leaders.join(waiting, "client", "left_semi").select("client")
-        waiting = checkpoint_as_table(waiting.join(served, "client", "left_anti"))
-
-    chosen = checkpoint_as_table(union_all(taken))
+    links = checkpoint_as_table(_merge_clients(links))
+    waiting, taken = links, [links.select("site").limit(0)]
+    while count := waiting.count():
+        sized = _with_components(waiting) if count > task_links else waiting.selectExpr("*", "0 component", "0 size")
+        solved = sized.where(F.col("size") <= task_links).groupBy("component").applyInArrow(_solve, taken[0].schema)
+        taken.append(solved)
+        waiting = sized.where(F.col("size") > task_links).select(*links.columns)
+        for _ in range(PASSES_AT_ONCE if count > task_links else 0):
+            gains = waiting.groupBy("site").agg((-F.sum("weight")).alias("turn"), F.count("*").alias("clients"))
+            if not (leaders := _leaders(waiting, gains)):
+                break
+            taken.append(leaders.rows)
+            served = leaders.join(waiting, "client", "left_semi").select("client")
+            waiting = checkpoint_as_table(waiting.join(served, "client", "left_anti"))
+
+    chosen = checkpoint_as_table(Lookup.of(union_all(taken), "site").join(links, "client", "left_semi"))
     while spare := _leaders(chosen, _dispensable(chosen)):
         chosen = checkpoint_as_table(spare.join(chosen, "client", "left_anti"))
     return chosen.select("site").distinct()
 
 
+def _merge_clients(links: DataFrame) -> DataFrame:
+    """The links of one client for each set of sites, known by 128 bits of hash, with the ``weight`` of them all."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "site")).alias(half) for half in ("low", "high"))
+    alike = links.groupBy("client").agg(*halves).groupBy("low", "high")
+    standing_in = alike.agg(F.min("client").alias("client"), F.count("*").alias("weight")).drop("low", "high")
+    return Lookup.of(standing_in, "client").join(links.select("client", "site"), "site")
+
+
+def _with_components(links: DataFrame) -> DataFrame:
+    """Add each link's ``component`` and that one's ``size`` in links."""
+    hubs = Lookup.of(links.groupBy("client").agg(F.min("site").alias("hub")), "client")
+    edges = hubs.join(links, "site").selectExpr("hub as a", "site as b").distinct()
+    components = Lookup.of(connected_components(edges).withColumnRenamed("node", "site"), "site")
+    labelled = components.join(links, "client")
+    sizes = Lookup.of(labelled.groupBy("component").agg(F.count("*").alias("size")), "component")
+    return checkpoint_as_table(sizes.join(labelled, "client"))
+
+
+def _solve(links: pa.Table) -> pa.Table:
+    """The greedy rule on whole components. Gains only fall, so a site is recounted only when it comes to the top."""
+    clients, unserved, taken = defaultdict(list), {}, []
+    for client, site, weight in zip(*(links[name].to_pylist() for name in ("client", "site", "weight")), strict=True):
+        clients[site].append(client)
+        unserved[client] = weight
+
+    def offer(site: object) -> tuple[int, object]:
+        return -sum(unserved.get(client, 0) for client in clients[site]), site
+
+    offers = sorted(map(offer, clients))
+    while unserved:
+        current = offer(offers[0][1])
+        if current != offers[0]:
+            heapq.heapreplace(offers, current)
+            continue
+        taken.append(heapq.heappop(offers)[1])
+        for client in clients[taken[-1]]:
+            unserved.pop(client, None)
+    return pa.table({"site": pa.array(taken, links["site"].type)})
+
+
 def _dispensable(chosen: DataFrame) -> DataFrame:
-    """The sites, with their number of ``clients``, on which no client depends alone."""
+    """The sites on which no client depends alone. Their turns are random, so that a chain of them thins out fast."""
     served = chosen.groupBy("client").agg(F.min("site").alias("site"), F.count("*").alias("sites"))
-    sizes = chosen.groupBy("site").agg(F.count("*").alias("clients"))
+    sizes = chosen.groupBy("site").agg(F.xxhash64("site").alias("turn"), F.count("*").alias("clients"))
     return sizes.join(served.where("sites = 1").select("site").distinct(), "site", "left_anti")
 
 
 def _leaders(links: DataFrame, contenders: DataFrame) -> Lookup | None:
-    """The contenders that come first for each of their clients, so that no two share one; None without contenders."""
+    """The contenders whose ``turn`` comes first for all their ``clients``, so that no two share one; None if none."""
     contenders, measured = checkpoint_and_measure(contenders, checkpoint_as_table, size=F.sum(row_bytes(contenders)))
     if not measured["size"]:
         return None
     small = fits_broadcast(links.sparkSession, measured["size"])
     offers = Lookup(contenders, ("site",), small).join(links, "client")
-    favourite = F.min(F.struct(-F.col("clients"), "site", "clients")).alias("favourite")
+    favourite = F.min(F.struct("turn", "site", "clients")).alias("favourite")
     votes = offers.groupBy("client").agg(favourite).groupBy("favourite.site", "favourite.clients").count()
     return Lookup(checkpoint_as_table(votes.where("count = clients").select("site")), ("site",), small)

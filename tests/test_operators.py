@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from statistics import mean
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import to_point
+from skyledger.operators import cover
 from skyledger.operators.conform import conform
 from skyledger.operators.containment import containment_join
 from skyledger.operators.cover import greedy_cover
@@ -88,6 +91,29 @@ def test_a_cover_drops_the_site_that_later_ones_make_spare(frame):
     assert_rows(greedy_cover(links.limit(0)), [])
 
 
+def test_a_chain_of_sites_is_covered_in_a_few_passes(frame, monkeypatch):
+    links = frame("client int, site int", [(site + reach, site) for site in range(2000) for reach in range(5)])
+    monkeypatch.setattr(cover, "_leaders", Mock(wraps=cover._leaders))
+    assert_rows(greedy_cover(links), [(site,) for site in (*range(0, 2000, 5), 1999)])
+    assert cover._leaders.call_count <= 3
+
+
+@pytest.mark.parametrize("task_links", [25, 1000])
+def test_a_cover_is_the_greedy_one_less_what_is_spare(frame, task_links):
+    rng = random.Random(4)
+    serves = {site: {site // 6 * 100 + rng.randrange(8 + site) for _ in range(site // 3 + 2)} for site in range(24)}
+    serves[3] |= {90, 91, 92}
+    unserved, greedy = set().union(*serves.values()), set()
+    while unserved:
+        greedy.add(best := max(serves, key=lambda site: (len(serves[site] & unserved), -site)))
+        unserved -= serves[best]
+    links = frame("client int, site int", [(client, site) for site in serves for client in serves[site]])
+    chosen = {row.site for row in greedy_cover(links, task_links).collect()}
+    served = Counter(client for site in chosen for client in serves[site])
+    assert chosen <= greedy and served.keys() == set().union(*serves.values())
+    assert all(any(served[client] == 1 for client in serves[site]) for site in chosen)
+
+
 def test_missing_days_stop_at_today(frame):
     stored = frame("key string, day date", [("a", date(2024, 2, day)) for day in (1, 1, 3, 20)])
     grid = month_grid(frame("key string", [("a",)]), [date(2024, month, 1) for month in (1, 2, 3)])
