@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.crosswalk import feed_codes, hourly_feed
 from skyledger.analytics.daily_text import CHANGE
 from skyledger.analytics.first_rows import unique_days, unique_observations
-from skyledger.functions.text import strip
 from skyledger.operators.lookup import Lookup
-from skyledger.session import checkpoint
+from skyledger.session import checkpoint_as_table
+
+_DAY = ["code", "wdate"]
+_PHRASE = ["feed", "phrase"]
 
 
 def align_phrases(
@@ -23,66 +25,54 @@ def align_phrases(
 ) -> DataFrame:
     """For each ``phrase`` of each hourly ``feed``, the ``daily_term`` that it goes with most strongly.
 
-    The evidence is the places and days that both describe. Places meet by city code, or by name if they have
-    none. Each day of an area has a weight of one per feed, shared among its hourly observations and among the
-    terms of its daily phrase, so an area that reports very often does not outvote the others.
+    The evidence is a feed's days: the cities, by code, and dates that both it and the daily history describe. A day
+    counts once, however often the city reports. The phrase is on ``phrase_days`` of them, and on ``shared_days``,
+    the ``share``, together with the term. ``association`` is the Pearson correlation of their presence, or 0 if either
+    is always there, and ``margin`` is the term's lead over the next. Ties go to the term that sorts first.
 
-    ``association`` is the normalised pointwise mutual information: 0 for independent phrases and 1 for
-    those that only occur together. ``share`` is the part of the phrase's weight that falls on the term.
-    ``margin`` is the pair's lead over the phrase's next term or the term's next phrase, whichever is closer.
-    A pair is ``reliable`` with enough of both and of ``shared_days``. Placeholders such as ``N/A`` occur in any
-    weather and lack the association; fog goes with rain, but less than the phrase for rain does, and lacks the margin.
+    A pair is ``reliable`` if it has enough of all three and no other phrase is a better word for the term, by
+    association times observations. Placeholders such as ``N/A`` occur in any weather and lack the association. Fog
+    goes with rain, but is reported less often on rainy days than rain is.
     """
-    keys, codes = ["feed", "phrase"], feed_codes(daily, hourly, areas)
-    together = checkpoint(
-        _by_place(_hourly_phrases(hourly), codes)
-        .join(_by_place(_daily_terms(daily), codes), ["place", "wdate"])
-        .groupBy(*keys, "daily_term")
-        .agg(F.count("*").alias("shared_days"), F.sum(F.col("phrase_weight") * F.col("term_weight")).alias("joint"))
-    )
-    scored = together
-    for name, group in {"of_phrase": keys, "of_term": ["feed", "daily_term"], "of_feed": ["feed"]}.items():
-        scored = scored.join(together.groupBy(*group).agg(F.sum("joint").alias(name)), group)
-    information = F.expr("try_divide(ln(joint * of_feed / (of_phrase * of_term)), ln(of_feed / joint))")
-    scored = scored.withColumns(
-        {"share": F.round(F.col("joint") / F.col("of_phrase"), 6), "association": F.round(F.zeroifnull(information), 6)}
-    )
-    (place, phrase_lead), (_, term_lead) = _standing("phrase", "daily_term"), _standing("daily_term", "phrase")
-    margin = F.round(F.least(phrase_lead, term_lead), 6)
-    best = scored.withColumns({"place": place, "margin": margin}).where("place = 1")
-    limits = {"shared_days": min_days, "association": min_association, "margin": min_margin}
-    reliable = F.least(*(F.col(name) >= least for name, least in limits.items())).alias("reliable")
-    return best.select(*keys, "daily_term", "shared_days", "share", "association", "margin", reliable)
+    codes = feed_codes(daily, hourly, areas)
+    terms = checkpoint_as_table(_daily_terms(daily, codes))
+    phrases = checkpoint_as_table(_hourly_phrases(hourly, codes).join(terms.hint("merge"), _DAY, "left_semi"))
+    days = phrases.select("feed", *_DAY).distinct()
+    pairs = phrases.join(terms.hint("merge"), _DAY).groupBy(*_PHRASE, "daily_term")
+    scored = pairs.agg(F.count("*").alias("shared_days"), F.sum("observations").alias("observations"))
+    for name, rows, group in (
+        ("phrase_days", phrases, _PHRASE),
+        ("term_days", days.join(terms.hint("merge"), _DAY), ["feed", "daily_term"]),
+        ("days", days, ["feed"]),
+    ):
+        scored = scored.join(rows.groupBy(group).agg(F.count("*").alias(name)), group)
 
+    both, one, other, total = (F.col(f"{whose}days").cast("double") for whose in ("shared_", "phrase_", "term_", ""))
+    correlation = F.try_divide(total * both - one * other, F.sqrt(one * (total - one) * other * (total - other)))
+    ranking = Window.partitionBy(_PHRASE).orderBy(F.desc("association"), "daily_term")
+    margin = F.col("association") - F.lead("association", 1, 0.0).over(ranking)
+    scored = scored.withColumns({"share": both / one, "association": F.zeroifnull(correlation)})
+    best = scored.withColumns({"place": F.row_number().over(ranking), "margin": margin}).where("place = 1")
 
-def _standing(side: str, rivals: str) -> tuple[Column, Column]:
-    """A pair's place among the pairs that share its ``side``, and its lead over the best of the others."""
-    ranking = Window.partitionBy("feed", side).orderBy(F.desc("association"), rivals)
-    place = F.row_number().over(ranking)
-    runner_up, winner = F.lead("association", 1, 0.0).over(ranking), F.first("association").over(ranking)
-    return place, F.col("association") - F.when(place == 1, runner_up).otherwise(winner)
-
-
-def _by_place(rows: DataFrame, codes: Lookup) -> DataFrame:
-    coded = codes.join(rows, "wdate", "left")
-    return coded.withColumn("place", F.coalesce("code", "area_name")).drop("code", "area_name")
+    limits = {"shared_days": min_days, "association": min_association, "margin": min_margin}
+    claim = F.col("association") * F.col("observations")
+    is_main_phrase = claim == F.max(claim).over(Window.partitionBy("feed", "daily_term"))
+    reliable = F.least(is_main_phrase, *(F.col(name) >= least for name, least in limits.items())).alias("reliable")
+    return best.select(*_PHRASE, "phrase_days", "daily_term", "shared_days", "share", "association", "margin", reliable)
 
 
-def _hourly_phrases(hourly: DataFrame) -> DataFrame:
-    day = ["area_name", "wdate", "feed"]
+def _hourly_phrases(hourly: DataFrame, codes: Lookup) -> DataFrame:
     observed = unique_observations(hourly, "source", "weather").select(
         F.col("area").alias("area_name"),
         F.col("obs_time").cast("date").alias("wdate"),
         hourly_feed().alias("feed"),
         F.col("weather").alias("phrase"),
     )
-    described = observed.where(F.col("feed").isNotNull() & (strip(F.col("phrase")) != ""))
-    counts = described.groupBy(*day, "phrase").count()
-    return counts.withColumn("phrase_weight", F.col("count") / F.sum("count").over(Window.partitionBy(*day)))
+    by_name = observed.where("feed is not null and phrase != ''").groupBy("area_name", "wdate", *_PHRASE).count()
+    return codes.join(by_name, "wdate").groupBy(*_DAY, *_PHRASE).agg(F.sum("count").alias("observations"))
 
 
-def _daily_terms(daily: DataFrame) -> DataFrame:
-    terms = F.array_remove(F.array_distinct(F.transform(F.split("weather", CHANGE), strip)), "")
-    days = unique_days(daily, "weather").withColumn("terms", terms)
-    weight = F.try_divide(F.lit(1), F.size("terms"))
-    return days.select("area_name", "wdate", weight.alias("term_weight"), F.explode("terms").alias("daily_term"))
+def _daily_terms(daily: DataFrame, codes: Lookup) -> DataFrame:
+    days = codes.join(unique_days(daily, "weather"), "wdate")
+    terms = days.select(*_DAY, F.explode(F.split("weather", CHANGE)).alias("daily_term"))
+    return terms.where("daily_term != ''").distinct()

@@ -1,14 +1,18 @@
-"""Approximate nearest neighbours among the areas' series of daily maxima.
+"""Nearest neighbours among the areas' series of daily maxima.
 
 Areas that share their weather are unusually warm or cold on the same days. Each area therefore enters
 a bucket for each of its most unusual days, a locality-sensitive hash that missing days barely disturb.
 It also enters a few wide buckets, by min-hash of the days that it covers, which find it partners of a
 similar climate if none shares its weather. In each bucket, whatever its size, an area is compared with a
 fixed number of its neighbours by mean temperature, so the work is linear in the areas.
+
+``nearest_areas`` is the exact search, and ``recall`` measures the approximate one against it.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -37,6 +41,39 @@ def similar_areas(
     """
     series = checkpoint(_series(daily, min_shared_days, unusual_days, wide_buckets))
     found = _closest_in_blocks(_blocks(series, neighbours, block_rows), count, min_shared_days, neighbours)
+    return _first_places(found, count)
+
+
+def nearest_areas(
+    daily: DataFrame, wanted: DataFrame | None = None, count: int = 3, min_shared_days: int = 180, block_rows: int = 512
+) -> DataFrame:
+    """The truly nearest areas, as ``similar_areas`` reports them, for each ``area_name`` in ``wanted``, or for all.
+
+    Each block of wanted areas is compared with each block of all areas, so the work grows with both numbers.
+    """
+    series = with_row_numbers(checkpoint(_series(daily, min_shared_days, 1, 1).drop("buckets")), "rank", "area_name")
+    everyone = series.select("area_name", F.floor(F.col("rank") / block_rows).alias("block"))
+    asking = everyone if wanted is None else everyone.join(wanted, "area_name", "left_semi")
+    blocks, teams = (max(math.ceil(names.count() / block_rows), 1) for names in (everyone, asking))
+
+    def each(number: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+
+    questions = asking.select("area_name", each(blocks), F.pmod(F.hash("area_name"), F.lit(teams)), F.lit(True))
+    answers = everyone.select("area_name", "block", each(teams).alias("team"), F.lit(False).alias("own"))
+    members = answers.union(questions).groupBy("area_name", "block", "team").agg(F.max("own").alias("own"))
+    tiles = members.join(series, "area_name").withColumn("bucket", F.lit(0)).groupBy("block", "team")
+    return _first_places(_closest_in_blocks(tiles, count, min_shared_days, math.inf), count)
+
+
+def recall(found: DataFrame, nearest: DataFrame) -> float:
+    """The share of the ``nearest_areas`` that ``similar_areas`` has found; 1 if there are none."""
+    hits = found.select("area_name", "other_area", F.lit(1).alias("hit"))
+    share = F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))
+    return nearest.join(hits, ["area_name", "other_area"], "left").agg(share).first()[0]
+
+
+def _first_places(found: DataFrame, count: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("area_name").orderBy("distance", "other_area"))
     ranked = found.distinct().select("area_name", place.alias("place"), "other_area", "shared_days", "distance")
     return ranked.where(F.col("place") <= count)
@@ -84,7 +121,7 @@ def _blocks(series: DataFrame, neighbours: int, block_rows: int) -> GroupedData:
     )
 
 
-def _closest_in_blocks(blocks: GroupedData, count: int, min_shared_days: int, neighbours: int) -> DataFrame:
+def _closest_in_blocks(blocks: GroupedData, count: int, min_shared_days: int, neighbours: float) -> DataFrame:
     def closest(block: pd.DataFrame) -> pd.DataFrame:
         names = block["area_name"].to_numpy()
         rows = np.repeat(np.arange(len(names)), [len(steps) for steps in block["steps"]])

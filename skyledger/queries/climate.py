@@ -47,9 +47,9 @@ def approx_monthly_distincts(spark: SparkSession, source: Source) -> DataFrame:
     return sketches.monthly_distincts(_hourly(spark, source))
 
 
-def approx_similar_areas(spark: SparkSession, source: Source) -> DataFrame:
+def approx_similar_areas(spark: SparkSession, source: Source, exact: bool = False) -> DataFrame:
     """For each area, three whose daily maxima follow it closely and can stand in for its long gaps."""
-    return similar_areas.similar_areas(_daily(spark, source))
+    return (similar_areas.nearest_areas if exact else similar_areas.similar_areas)(_daily(spark, source))
 
 
 def seasonal_temperature_fit(spark: SparkSession, source: Source) -> DataFrame:

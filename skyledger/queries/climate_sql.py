@@ -1,6 +1,6 @@
-"""DuckDB SQL for the climate summaries. The estimates and learned models have no exact result to state."""
+"""DuckDB SQL for the climate summaries. Most estimates and learned models have no exact result to state."""
 
-from skyledger.queries.shared_sql import HISTORY_START, UNIQUE_CITIES, UNIQUE_DAYS, city_codes, month_of
+from skyledger.queries.shared_sql import HISTORY_START, UNIQUE_CITIES, UNIQUE_DAYS, UNIQUE_HOURS, city_codes, month_of
 
 _TEMPERATURES = """avg(max_temp) AS mean_max, avg(min_temp) AS mean_min, max(max_temp) AS highest,
     min(min_temp) AS lowest"""
@@ -63,3 +63,25 @@ SEASONAL_TEMPERATURE_FIT = f"""
     SELECT area_name, count(*)::INT AS days, min(base) AS base, min(cos_coef) AS cos_coef, min(sin_coef) AS sin_coef,
         sqrt(avg((y - base - cos_coef * c - sin_coef * s) ^ 2)) AS rmse
     FROM fitted GROUP BY area_name"""
+
+# Leaves out the model's own judgement, the columns margin and reliable.
+PHRASE_ASSOCIATIONS = f"""
+    WITH codes AS {city_codes("SELECT area_name FROM weather_daily UNION SELECT area FROM weather_hourly")},
+    terms AS (
+        SELECT code, wdate, list(DISTINCT term) AS terms
+        FROM {UNIQUE_DAYS} counted JOIN codes ON name = area_name, unnest(string_split_regex(weather, '[转~]')) t(term)
+        WHERE term <> '' GROUP BY ALL),
+    phrases AS (
+        SELECT if(source = '0', 'archive', 'current') AS feed, codes.code, obs_time::DATE AS wdate,
+            list(DISTINCT weather) AS phrases
+        FROM {UNIQUE_HOURS} counted JOIN codes ON name = area WHERE source IN ('0', '1') AND weather <> '' GROUP BY ALL),
+    days AS (FROM phrases JOIN terms USING (code, wdate)),
+    presence AS (
+        SELECT feed, phrase, daily_term, (phrase IN phrases)::INT AS has_phrase, (daily_term IN terms)::INT AS has_term
+        FROM (SELECT DISTINCT feed, phrase, daily_term FROM days, unnest(phrases) p(phrase), unnest(terms) t(daily_term))
+        JOIN days USING (feed))
+    SELECT feed, phrase, sum(has_phrase)::BIGINT AS phrase_days, daily_term,
+        sum(has_phrase * has_term)::BIGINT AS shared_days, shared_days / phrase_days AS share,
+        if(var_pop(has_phrase) * var_pop(has_term) > 0, corr(has_phrase, has_term), 0) AS association
+    FROM presence GROUP BY feed, phrase, daily_term
+    QUALIFY row_number() OVER (PARTITION BY feed, phrase ORDER BY round(association, 12) DESC, daily_term) = 1"""
