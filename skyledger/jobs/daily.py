@@ -1,25 +1,28 @@
-"""Fill the daily history from landed monthly pages."""
+"""Fill the daily history from landed monthly pages, and screen it."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.daily_gaps import fill_report
+from skyledger.analytics.screening import SUSPECT_DEGREES, suspect_values, without_suspects
 from skyledger.feeds.pages import daily_records, failed_pages, tracked_areas
 from skyledger.jobs.loading import LoadResult, load_records
 from skyledger.operators.frames import union_all
+from skyledger.operators.keys import keep_first
 from skyledger.operators.lookup import Lookup
 from skyledger.plans.daily import FULL, INCREMENTAL, months_examined, months_with_gaps
-from skyledger.schemas import FINISHED_AREAS, WEATHER_DAILY, WEB_PAGES
-from skyledger.session import concurrently
+from skyledger.schemas import AREAS, FINISHED_AREAS, WEATHER_DAILY, WEB_PAGES
+from skyledger.session import checkpoint_as_table, concurrently
 from skyledger.settings import RunSettings
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.warehouse import Warehouse
 
 JOB_NAMES = {FULL: "daily_full_backfill", INCREMENTAL: "daily_incremental_update"}
+DAILY_SCREENED = replace(WEATHER_DAILY, name="weather_daily_screened")
 
 
 @dataclass(frozen=True)
@@ -88,3 +91,16 @@ def note_finished_areas(result: DailyResult, warehouse: Warehouse) -> int:
     """
     outstanding = result.report.where(F.col("pages") == 0)
     return warehouse.ledger(FINISHED_AREAS).add(result.areas.join(outstanding, "area_name", "left_anti"))
+
+
+def screen_history(warehouse: Warehouse, threshold: float = SUSPECT_DEGREES) -> DataFrame:
+    """Publish the temperatures that their province contradicts by more than ``threshold`` degrees, and return them.
+
+    The first stored row of each day, with those values set to null, becomes the new edition of ``DAILY_SCREENED``.
+    The history itself is not touched, so a value that proves right on review is not lost.
+    """
+    days = checkpoint_as_table(keep_first(warehouse.table(WEATHER_DAILY).read(), WEATHER_DAILY.key, ["id"]))
+    suspects = suspect_values(days, warehouse.table(AREAS).read(), threshold)
+    suspects = warehouse.publish("reports/suspect_temperatures", suspects).rows
+    warehouse.table(DAILY_SCREENED).replace(without_suspects(days, suspects))
+    return suspects

@@ -12,7 +12,7 @@ from skyledger.feeds import pages
 from skyledger.functions.times import month_range
 from skyledger.jobs import daily, planning
 from skyledger.jobs.sync import sync_table
-from skyledger.models.similar_areas import similar_areas
+from skyledger.models.similar_areas import nearest_areas, similar_areas
 from skyledger.operators.keys import key_counts
 from skyledger.plans.daily import FULL, area_coverage, months_examined
 from skyledger.queries.trial import DEFAULTS, trial_copy
@@ -106,7 +106,7 @@ def daily_fill_report(spark: SparkSession, source: Source, settings: RunSettings
 def daily_range_extract(
     spark: SparkSession, source: Source, first: date = date(2012, 2, 1), last: date = date(2012, 4, 30)
 ) -> DataFrame:
-    """The tracked areas' rows in a range of dates, read from a copy of the history laid out by month."""
+    """The tracked areas' rows in a range of dates, read from a copy of the history laid out by month and area."""
     landed, warehouse = trial_copy(spark, source)
     table = warehouse.table(WEATHER_DAILY)
     table.compact()
@@ -120,6 +120,12 @@ def daily_page_revisions(spark: SparkSession, source: Source) -> DataFrame:
     return daily_gaps.page_revisions(landed.pages("daily"), landed.table(WEATHER_DAILY))
 
 
+def daily_neighbour_screening(spark: SparkSession, source: Source) -> DataFrame:
+    """Stored temperatures that the other areas of their province contradict, such as those that lost a digit."""
+    _, warehouse = trial_copy(spark, source)
+    return daily.screen_history(warehouse)
+
+
 def daily_gap_fill(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated temperatures for holes of up to a week, from the days on both sides."""
     return daily_gaps.interpolate_short_gaps(Dataset.of(spark, source).table(WEATHER_DAILY))
@@ -132,11 +138,14 @@ def daily_fill_from_hourly(spark: SparkSession, source: Source, settings: RunSet
     return crosswalk.days_from_observations(missing, data.table(WEATHER_HOURLY), data.table(AREAS))
 
 
-def daily_fill_from_similar(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
+def daily_fill_from_similar(
+    spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS, exact: bool = False
+) -> DataFrame:
     """Estimated temperatures for the missing days, however long the hole, from the most similar areas."""
     data = Dataset.of(spark, source)
     stored = data.table(WEATHER_DAILY)
-    return daily_gaps.borrow_days(daily_gaps.missing_days(_coverage(data, settings)), stored, similar_areas(stored))
+    similar = nearest_areas(stored) if exact else similar_areas(stored)
+    return daily_gaps.borrow_days(daily_gaps.missing_days(_coverage(data, settings)), stored, similar)
 
 
 def daily_text_decode(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,6 +7,7 @@ from skyledger.queries.shared_sql import (
     ITEMS_IN_OWN_MONTH,
     PAGE_ITEMS,
     TODAY,
+    UNIQUE_CITIES,
     UNIQUE_DAYS,
     UNIQUE_HOURS,
     city_codes,
@@ -157,3 +158,17 @@ DAILY_TEXT_DECODE = f"""
             AS wind_dir,
         forces[1] AS force_min, forces[-1] AS force_max
     FROM split"""
+
+DAILY_NEIGHBOUR_SCREENING = f"""
+    WITH placed AS (
+        SELECT area_name, wdate, pcode, max_temp, min_temp
+        FROM {UNIQUE_DAYS} counted
+        JOIN {city_codes("SELECT area_name FROM weather_daily")} codes ON codes.name = area_name
+        JOIN {UNIQUE_CITIES} cities ON cities.code = codes.code),
+    levelled AS (
+        SELECT *, median(stored_value) OVER (PARTITION BY area_name, measure, {month_of("wdate")}) AS level
+        FROM (UNPIVOT placed ON max_temp, min_temp INTO NAME measure VALUE stored_value))
+    SELECT area_name, wdate, measure, stored_value, level + median(stored_value - level) OVER same_day AS expected,
+        (count(*) OVER same_day)::INT AS compared
+    FROM levelled WINDOW same_day AS (PARTITION BY pcode, wdate, measure)
+    QUALIFY compared >= 3 AND abs(stored_value - expected) > 8"""

@@ -21,13 +21,14 @@ SQL = {
 }
 ON_STORED_TABLES = """
     daily_month_coverage daily_gap_runs daily_gap_fill daily_fill_from_hourly daily_text_decode
+    daily_neighbour_screening daily_range_extract
     hourly_repeated_keys hourly_code_backfill hourly_quality_flags hourly_outages hourly_feed_agreement
     hourly_metric_units hourly_to_daily hourly_regular_series hourly_rolling_day wind_rose
     area_ancestors area_station_totals city_code_match daily_area_code_map daily_area_code_conflicts
     area_feed_crosswalk daily_hourly_reconciliation city_lookup
     station_area_audit station_monthly_weather station_nearest_conditions station_site_clusters
     station_daily_interpolation
-    surplus_stored_rows schema_violations record_labels
+    surplus_stored_rows schema_violations record_labels database_publish
     monthly_climate province_climate_rollup daily_temperature_anomalies heat_waves daily_record_days
 """.split()
 
