@@ -13,10 +13,11 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas, settings
+from skyledger.analytics.screening import SUSPECT_DEGREES
 from skyledger.feeds.hourly_csv import data_lines
-from skyledger.jobs import areas, hourly, onboarding, planning, raw
+from skyledger.jobs import areas, daily, folders, hourly, onboarding, planning, raw, seeds
 from skyledger.jobs.refresh import LOADS, refresh
-from skyledger.jobs.sync import sync_table
+from skyledger.jobs.sync import publish_tables, sync_table
 from skyledger.operators.frames import union_all
 from skyledger.plans.daily import MODES
 from skyledger.queries.catalog import QUERIES
@@ -24,9 +25,11 @@ from skyledger.session import build_session
 from skyledger.sources import files
 from skyledger.sources.database import Database
 from skyledger.sources.dataset import Dataset
+from skyledger.sources.file_catalog import FileCatalog
 from skyledger.sources.ledger import read_name_file
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import loads, monitors
+from skyledger.streaming.delivery_log import DeliveryLog
 from skyledger.streaming.inbox import Inbox
 
 
@@ -42,7 +45,8 @@ class Run:
     def csv_lines(self) -> DataFrame | None:
         """The lines of the loose CSV files if any were given, else of the landed ones, if there are any."""
         if self.args.hourly_csv:
-            return files.read_hourly_lines(self.landed.spark, self.args.hourly_csv)
+            catalog = self.warehouse.file_catalog("hourly_csv")
+            return files.read_hourly_lines(self.landed.spark, self.args.hourly_csv, catalog)
         return data_lines(self.landed.saved_files("hourly_csv")) if self.landed.has(schemas.SAVED_FILES) else None
 
     def required_csv_lines(self) -> DataFrame:
@@ -58,6 +62,10 @@ class Run:
 
 
 JOBS: dict[str, tuple[str, Callable[[Run], object]]] = {
+    "import-seeds": (
+        "import the city catalogue and the station list from CSV, for all later plans and loads",
+        lambda run: seeds.import_seeds(run.args.catalog, run.args.station_list, run.warehouse),
+    ),
     "plan-daily": (
         "request the monthly pages with missing days",
         lambda run: planning.plan_daily_pages(run.landed, run.warehouse, run.settings, run.args.mode or MODES),
@@ -82,6 +90,10 @@ JOBS: dict[str, tuple[str, Callable[[Run], object]]] = {
         "write the slug file of the chosen provinces and plan all weather feeds for their cities",
         lambda run: onboarding.onboard_provinces(run.landed, run.warehouse, run.settings, run.args.output),
     ),
+    "sync-archive-folder": (
+        "load the new and changed files of a download folder into the hourly table",
+        lambda run: folders.sync_archive_folder(run.args.root, run.warehouse, run.settings),
+    ),
     "store-payloads": (
         "merge the landed archive files into the raw archive",
         lambda run: raw.store_payloads(run.landed, run.warehouse, run.settings),
@@ -118,6 +130,10 @@ JOBS: dict[str, tuple[str, Callable[[Run], object]]] = {
         "fill in the city codes that hourly rows lack",
         lambda run: hourly.backfill_codes(run.warehouse),
     ),
+    "screen-daily": (
+        "set aside the daily temperatures that the rest of their province contradicts",
+        lambda run: daily.screen_history(run.warehouse, run.args.threshold),
+    ),
 }
 
 TABLES = {spec.name: spec for spec in schemas.STORED_TABLES}
@@ -165,6 +181,12 @@ def _sync(run: Run) -> None:
     print(f"{spec.name}: {synced.count} rows inserted")
 
 
+def _publish(run: Run) -> None:
+    tables, database = run.warehouse.over(run.landed), Database.from_session(run.landed.spark)
+    for name, result in publish_tables(tables, database, run.warehouse, run.settings).items():
+        print(f"{name}: {result.inserted} rows inserted, {result.quarantined} quarantined")
+
+
 def _compact(run: Run) -> None:
     name = run.args.table
     table = run.warehouse.table(TABLES[name]) if name in TABLES else run.warehouse.ledger(name).lines
@@ -172,9 +194,13 @@ def _compact(run: Run) -> None:
 
 
 def _stream(run: Run) -> None:
-    progress = f"{run.warehouse.root}/progress/{run.args.name}"
-    inbox = Inbox(run.landed.spark, run.args.inbox, progress, run.args.interval, run.args.files_per_batch)
-    STREAMS[run.args.name](inbox, run).awaitTermination()
+    args, progress = run.args, f"{run.warehouse.root}/progress/{run.args.name}"
+    inbox = Inbox(run.landed.spark, args.inbox, progress, args.interval, args.files_per_batch, args.logged)
+    STREAMS[args.name](inbox, run).awaitTermination()
+
+
+def _announce(run: Run) -> None:
+    print(f"delivery {DeliveryLog(run.landed.spark, run.args.inbox).announce(*run.args.paths)}")
 
 
 def _query(run: Run) -> None:
@@ -188,10 +214,16 @@ def _query(run: Run) -> None:
 
 
 def _landed(spark: SparkSession, args: argparse.Namespace) -> Dataset:
-    """The data folder, with loose files in place of the tables and lists for which any were given."""
-    landed = Dataset(spark, args.data)
+    """The data folder, with imported seeds and loose files in place of the tables and lists that they stand for."""
+    warehouse = Warehouse(spark, args.warehouse)
+
+    def catalog(name: str) -> FileCatalog | None:
+        return None if args.command is _query else warehouse.file_catalog(name)
+
+    landed = warehouse.seeded(Dataset(spark, args.data))
     if args.archive_folders:
-        landed = landed.with_table(schemas.ARCHIVE_FILES, files.read_archive_folders(spark, args.archive_folders))
+        archive = files.read_archive_folders(spark, args.archive_folders, catalog(folders.ARCHIVE_CATALOG))
+        landed = landed.with_table(schemas.ARCHIVE_FILES, archive)
     if args.catalog_csv:
         landed = landed.with_table(schemas.CITY_CATALOG, files.read_catalog_csv(spark, args.catalog_csv))
     if args.station_list_csv:
@@ -204,18 +236,21 @@ def _landed(spark: SparkSession, args: argparse.Namespace) -> Dataset:
     if args.city_slugs:
         landed = landed.with_list("archive_cities", files.slug_entries(files.read_json_object(spark, args.city_slugs)))
     paths = {"area_tree": args.area_trees, "station_dump": args.station_dumps}
-    saved = []
-    for kind, path in paths.items():
-        if path:
-            read = files.read_saved_lines if path.endswith(".jsonl") else files.read_saved_files
-            saved.append(read(spark, path, kind))
-    if saved:
+    if saved := [_saved(spark, path, kind, catalog(kind)) for kind, path in paths.items() if path]:
         if landed.has(schemas.SAVED_FILES):
             saved.append(landed.table(schemas.SAVED_FILES))
         landed = landed.with_table(schemas.SAVED_FILES, union_all(saved))
     return landed
 
 
+def _saved(spark: SparkSession, path: str, kind: str, catalog: FileCatalog | None) -> DataFrame:
+    if path.endswith(".jsonl"):
+        return files.read_saved_lines(spark, path, kind, catalog)
+    if kind == "area_tree":
+        return files.read_tree_blocks(spark, path, catalog)
+    return files.read_saved_files(spark, path, kind, catalog)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description="Build and query weather and station tables.")
     commands, common = parser.add_subparsers(required=True, metavar="COMMAND"), _common_options()
@@ -229,6 +264,10 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--job", action="append", choices=LOADS, help="run only this load; may be repeated")
 
     jobs = {name: add(name, summary, command) for name, (summary, command) in JOBS.items()}
+    jobs["import-seeds"].add_argument("catalog", help="CSV with Location_ID and Location_Name_ZH")
+    jobs["import-seeds"].add_argument("station_list", help="CSV with station_name and city_name")
+    jobs["sync-archive-folder"].add_argument("root", help="the folder of <city>/<year>-<month>.json")
+    jobs["screen-daily"].add_argument("--threshold", type=float, default=SUSPECT_DEGREES, help="in degrees")
     jobs["plan-daily"].add_argument("--mode", action="append", choices=MODES, help="default: both")
     jobs["plan-station-polls"].add_argument("--radius-km", type=int, default=100)
     for name in ("export-csv", "export-converted-csv", "export-slugs", "onboard-provinces"):
@@ -236,6 +275,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sync = add("sync-database", "insert a table's missing rows into the database in spark.skyledger.jdbc.*", _sync)
     sync.add_argument("table", choices=TABLES)
+    add("publish-database", "create and fill all four tables there, with primary keys and lengths", _publish)
     compact = add("compact", "rewrite a table or ledger into one folder", _compact)
     compact.add_argument("table", choices=[*TABLES, *schemas.LEDGERS])
 
@@ -243,7 +283,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files land")
     stream.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
-    stream.add_argument("--files-per-batch", type=int)
+    discovery = stream.add_mutually_exclusive_group()
+    discovery.add_argument("--logged", action="store_true", help="follow the announced deliveries; list nothing else")
+    discovery.add_argument("--files-per-batch", type=int)
+    announce = add("announce", "tell the streams that follow an inbox's log about finished files", _announce)
+    announce.add_argument("--inbox", required=True)
+    announce.add_argument("paths", nargs="+", help="Parquet files or folders of them, relative to the inbox")
 
     query = add("query", "run a ready-made query; the warehouse is only read", _query)
     query.formatter_class = argparse.RawDescriptionHelpFormatter

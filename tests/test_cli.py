@@ -70,6 +70,17 @@ def test_archive_folders_become_a_quoted_export(options, tmp_path):
     assert line == '"甲","11","2013-03-01 08:00:00",10,"","","","","","","",0.0,"","0"'
 
 
+def test_a_download_folder_is_synced_and_the_tables_are_published(spark, options, tmp_path, capsys):
+    main(["refresh", "--job", "area_tree_load", *options])
+    main(["sync-archive-folder", str(tmp_path / "archive"), *options[:4]])
+    spark.conf.set("spark.skyledger.jdbc.url", f"jdbc:derby:{tmp_path}/embedded;create=true")
+    try:
+        main(["publish-database", *options[:4]])
+    finally:
+        spark.conf.unset("spark.skyledger.jdbc.url")
+    assert "weather_hourly: 1 rows inserted, 0 quarantined" in capsys.readouterr().out
+
+
 def test_provinces_in_a_text_file_are_onboarded_and_their_slug_file_feeds_a_plan(spark, land, tmp_path):
     tree = [node("1", "甲省", 1, node("11", "甲市", 2), node("12", "乙市", 2), node("13", "丙市", 2))]
     landed = land(
@@ -122,6 +133,7 @@ def test_a_table_is_synced_to_the_configured_database(spark, sample, tmp_path, c
         ("export-slugs --output {warehouse}/out", "out"),
         ("deduplicate-hourly", "weather_hourly_deduplicated"),
         ("backfill-codes", "weather_hourly"),
+        ("screen-daily --threshold 6", "weather_daily_screened"),
         ("compact rejected_stations", "ledgers/rejected_stations"),
         ("stream search-outcomes --inbox {data}/place_replies* --files-per-batch 1", "monitors/search_outcomes"),
     ],
