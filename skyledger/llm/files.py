@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import re
 import uuid
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sources.filesystem import literal
+from skyledger.sources.filesystem import literal, qualified
+from skyledger.sources.folders import resolve
 
-# Hadoop's URI schemes that pyarrow knows by another name.
-SCHEMES = {"s3a": "s3", "s3n": "s3"}
 TASKS_PER_CORE = 4
 
 
@@ -29,16 +25,21 @@ def deal_out(work: DataFrame, *keys: str) -> DataFrame:
     return work.repartition(TASKS_PER_CORE * work.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def shared_path(spark: SparkSession, path: str) -> str:
+    """Spell a path so that tasks look where Spark does. To them, one without a scheme lies on their own disk."""
+    return path if path.startswith("file:") else qualified(spark, path).removeprefix("file:")
+
+
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    system, location = _resolve(path)
+    system, location = resolve(path)
     return system.open_input_file(location)
 
 
 def create_file(folder: str, extension: str) -> tuple[str, pa.NativeFile]:
     """A new file and its path. No two attempts of a task share a name, so none can spoil another's file."""
     path = f"{folder}/part-{uuid.uuid4().hex}{extension}"
-    system, location = _resolve(path)
+    system, location = resolve(path)
     system.create_dir(location.rpartition("/")[0])
     return path, system.open_output_stream(location, compression=None, buffer_size=1 << 20)
 
@@ -56,10 +57,3 @@ def commit_manifest(written: DataFrame, folder: str) -> DataFrame:
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The files that a finished write put into ``folder``: ``path``, ``size`` and what the writer adds."""
     return spark.read.parquet(literal(f"{folder}/manifest"))
-
-
-def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    scheme, authority, location = re.fullmatch(r"(?:([a-z][a-z0-9]*):(//[^/]*)?)?(.*)", path, re.DOTALL).groups("")
-    if scheme in ("", "file"):
-        return fs.LocalFileSystem(), location
-    return fs.FileSystem.from_uri(f"{SCHEMES.get(scheme, scheme)}:{authority or '//'}{quote(location)}")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, lists_between, map_batches, text_slices
 from skyledger.llm.corpus import texts
-from skyledger.llm.files import commit_manifest, create_file, deal_out, open_file
+from skyledger.llm.files import commit_manifest, create_file, deal_out, open_file, shared_path
 from skyledger.llm.tokens import ENCODED_BYTES, TextEncoder
 from skyledger.session import checkpoint_as_table
 
@@ -50,6 +50,7 @@ def write_token_files(
     spells out are encoded as plain text. It is an error if a text still yields the separator, or an id that is too
     wide. Documents are identified by ``one_per_id``; other columns are ignored; an empty table gives no file.
     """
+    folder = shared_path(documents.sparkSession, folder)
     settings = {"folder": folder, "tokenizer": tokenizer, "layout": layout, "file_bytes": file_bytes}
     written = map_batches(texts(documents), _write, "path string, size long, doc_ids array<long>", **settings)
     return commit_manifest(written, folder)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import SLICE_BYTES, Batches, map_batches, text_slices
 from skyledger.llm.corpus import one_per_id
-from skyledger.llm.files import commit_manifest, create_file, deal_out, open_file
+from skyledger.llm.files import commit_manifest, create_file, deal_out, open_file, shared_path
 from skyledger.llm.warc_records import Record, gzip_record, salvage
 from skyledger.operators.lookup import Lookup
 from skyledger.session import checkpoint_as_table
@@ -42,6 +42,8 @@ _SCANNED = {
     "page_id": "long",
     **dict.fromkeys(HEADER_COLUMNS, "string"),
     "payload": "binary",
+    "payload_bytes": "long",
+    "payload_digest": "string",
 }
 
 
@@ -76,22 +78,21 @@ def write_archives(
     shared = groups.agg(F.min("page_id").alias("original"), F.count("*").alias("pages")).where("pages > 1")
     marked = Lookup.of(shared.drop("pages"), "digest").join(digested, "page_id", "left")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    folder = shared_path(pages.sparkSession, folder)
     settings = {"folder": folder, "date": date, "file_bytes": file_bytes, "level": compression_level}
     return commit_manifest(map_batches(marked, _write, "path string, size long, records long", **settings), folder)
 
 
-def read_archives(files: DataFrame, keep_payloads: bool = True, largest_record: int = 256 << 20) -> Archives:
+def read_archives(files: DataFrame, keep_payloads: bool = True) -> Archives:
     """Read the WARC files that the column ``path`` names, each once and as a stream, salvaging what is sound.
 
     A record has the ``HEADER_COLUMNS``, a ``page_id`` if this library wrote it, ``payload_bytes``, the SHA-256
-    ``payload_digest`` and, if wanted, the ``payload``. A record of over ``largest_record`` bytes is logged as a gap.
-    Null paths and empty files give nothing, and a file that cannot be opened is an error.
+    ``payload_digest`` and, if wanted, the ``payload``. No file or record is too large, but a payload that is kept
+    must fit in memory. Null paths and empty files give nothing, and a file that cannot be opened is an error.
     """
     paths = deal_out(files.select("path").dropna().distinct(), "path")
     schema = ", ".join(map(" ".join, _SCANNED.items()))
-    scanned = map_batches(paths, _read, schema, largest=largest_record).withColumns(
-        {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
-    )
+    scanned = map_batches(paths, _read, schema, keep_payloads=keep_payloads)
     scanned = checkpoint_as_table(scanned if keep_payloads else scanned.drop("payload"))
     gaps = scanned.where("reason is not null").select("path", "start", "end", "reason")
     return Archives(scanned.where("reason is null").drop("reason"), gaps)
@@ -147,15 +148,15 @@ def _record(page: dict, namespace: uuid.UUID, date: str) -> tuple[dict[str, obje
     return headers | revisit, http_header
 
 
-def _read(batches: Batches, largest: int) -> Batches:
+def _read(batches: Batches, keep_payloads: bool) -> Batches:
     schema = pa.schema({name: kind.replace("long", "int64") for name, kind in _SCANNED.items()})
     rows, held = [], 0
     for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
         with open_file(path) as file:
-            for start, end, found in salvage(file, largest):
+            for start, end, found in salvage(file, keep_payloads):
                 fields = _fields(found) if isinstance(found, Record) else {"reason": found}
                 rows.append({"path": path, "start": start, "end": end, **fields})
-                held += end - start + len(fields.get("payload", b""))
+                held += sum(len(value) for value in rows[-1].values() if isinstance(value, str | bytes))
                 if held >= SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, held = [], 0
@@ -168,4 +169,6 @@ def _fields(record: Record) -> dict[str, object]:
         "page_id": int(page_id[0]) if page_id and -(1 << 63) <= int(page_id[0]) < 1 << 63 else None,
         **{column: record.headers.get(header) for column, header in HEADER_COLUMNS.items()},
         "payload": record.payload,
+        "payload_bytes": record.payload_bytes,
+        "payload_digest": record.payload_digest,
     }

@@ -1,4 +1,7 @@
-"""The bytes of one WARC file (ISO 28500): how a record is written, and how records are salvaged from damage."""
+"""The bytes of one WARC file (ISO 28500): how a record is written, and how records are salvaged from damage.
+
+Files and gzip members are read as streams, and blocks are hashed as they pass, so none of them has a size limit.
+"""
 
 from __future__ import annotations
 
@@ -11,31 +14,32 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 
+from skyledger.llm.byte_sources import GZIP_WINDOW, READ_BYTES, File, Member, Source
+
 # How a gzip member begins, how a record begins, and what ends a header as well as a record.
 GZIP_MAGIC = b"\x1f\x8b\x08"
 VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 BLANK_LINE = b"\r\n\r\n"
 
-LONGEST_HEADER = 1 << 20
-READ_BYTES = 4 << 20
-INFLATE_BYTES = 16 << 10
-_GZIP_WINDOW = 16 + zlib.MAX_WBITS
-_POSSIBLE_START = re.compile(b"|".join(map(re.escape, (GZIP_MAGIC, *VERSION_LINES))))
-_HEADER_END = re.compile(BLANK_LINE)
+_MEMBER_START = re.compile(re.escape(GZIP_MAGIC))
+_RECORD_START = re.compile(b"|".join(map(re.escape, VERSION_LINES)))
+_ANY_START = re.compile(_MEMBER_START.pattern + b"|" + _RECORD_START.pattern)
+_HTTP_HEADER_END = re.compile(BLANK_LINE)
+# No header has a zero byte or a second version line, so a damaged one is not followed through all that comes after.
+_HEADER_END = re.compile(BLANK_LINE + rb"|\x00|\r\nWARC/1\.")
 
 
 @dataclass(frozen=True)
 class Record:
-    """A record that passed all checks. Header names are in lower case."""
+    """A record that passed all checks. Header names are in lower case.
 
-    headers: dict[str, str]
-    block: bytes
+    The payload is the block without its HTTP header, if it has one; encodings are not undone. It is kept on request.
+    """
 
-    @property
-    def payload(self) -> bytes:
-        """The block without its HTTP header, if it has one. Transfer and content encodings are not undone."""
-        is_http = self.headers.get("content-type", "").startswith("application/http")
-        return self.block.partition(BLANK_LINE)[2] if is_http else self.block
+    headers: dict[str, str]
+    payload_bytes: int
+    payload_digest: str
+    payload: bytes | None
 
 
 class Damage(Exception):
@@ -46,92 +50,90 @@ def gzip_record(headers: Mapping[str, object], block: bytes, level: int) -> byte
     """One record as a gzip member of its own, with its length and block digest added to the headers."""
     added = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
     lines = "\r\n".join(f"{name}: {value}" for name, value in {**headers, **added}.items())
-    return zlib.compress(VERSION_LINES[-1] + lines.encode() + BLANK_LINE + block + BLANK_LINE, level, _GZIP_WINDOW)
+    record = b"".join([VERSION_LINES[-1], lines.encode(), BLANK_LINE, block, BLANK_LINE])
+    return zlib.compress(record, level, GZIP_WINDOW)
 
 
-def salvage(file: pa.NativeFile, largest: int) -> Iterator[tuple[int, int, Record | str]]:
+def salvage(file: pa.NativeFile, keep_payloads: bool = True) -> Iterator[tuple[int, int, Record | str]]:
     """Account for every byte of a plain or gzipped archive: ``(start, end, record)`` or ``(start, end, reason)``.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all checks. The bytes
-    in between form one gap, with the first failure as its reason. Records of one member share its range. A record
-    or inflated member of more than ``largest`` bytes is a gap too.
+    in between form one gap, with the first failure as its reason. A member that is cut short or damaged still gives
+    every whole record before that place. Within a member, borders are known only to some kilobytes.
     """
-    source, position, gap = _Source(file), 0, None
-    while position < source.size:
+    return _scan(File(file), keep_payloads)
+
+
+def _scan(source: Source, keep: bool) -> Iterator[tuple[int, int, Record | str]]:
+    position, gap, in_file = 0, None, isinstance(source, File)
+    while opening := source.read(position, len(GZIP_MAGIC)):
+        source.mark(position)
+        member, salvaged = Member(source, position) if in_file and opening == GZIP_MAGIC else None, False
         try:
-            is_member = source.read(position, len(GZIP_MAGIC)) == GZIP_MAGIC
-            found, end = (_member_at if is_member else _record_at)(source, position, largest)
+            for end, item in _member_items(member, keep) if member else [_record_at(source, position, keep)]:
+                if gap:
+                    yield gap[0], position, gap[1]
+                yield position, end, item
+                position, gap, salvaged = end, None, True
         except Damage as damage:
             gap = gap or (position, str(damage))
-            position = source.find(_POSSIBLE_START, position + 1, source.size)
-            continue
-        if gap:
-            yield gap[0], position, gap[1]
-        yield from ((position, end, item) for item in found)
-        position, gap = end, None
+            # A member may hold its records uncompressed. Those that were judged with it must not be found again.
+            judged = member and (salvaged or member.is_corrupt)
+            position = source.find(_MEMBER_START, position + 1, member.consumed) if judged else position + 1
+            position = source.find(_ANY_START if in_file else _RECORD_START, position)
     if gap:
-        yield gap[0], source.size, gap[1]
-
+        yield gap[0], position, gap[1]
 
-class _Source:
-    """Reads a file at any offset through one buffer."""
 
-    def __init__(self, file: pa.NativeFile):
-        self._file, self.size, self._start, self._buffer = file, file.size(), 0, b""
+def _member_items(member: Member, keep: bool) -> Iterator[tuple[int, Record | str]]:
+    """What a member holds, each with its end in the file. The last waits for the verdict of the member's checksum."""
+    held = None
+    for _, end, item in _scan(member, keep):
+        if held:
+            yield held
+        held = member.file_offset(end), item
+    if not member.failure and held:
+        yield member.consumed, held[1]
+        return
+    if held and isinstance(held[1], Record) and not member.is_corrupt:
+        yield held
+    raise Damage(member.failure or "no_version_line")
 
-    def read(self, offset: int, length: int) -> bytes:
-        length = min(length, self.size - offset)
-        if length <= 0:
-            return b""
-        if offset < self._start or offset + length > self._start + len(self._buffer):
-            self._start, self._buffer = offset, self._file.read_at(max(length, READ_BYTES), offset)
-        return self._buffer[offset - self._start : offset - self._start + length]
 
-    def find(self, pattern: re.Pattern[bytes], start: int, stop: int) -> int:
-        """Where a pattern no longer than a version line first matches, or ``stop``."""
-        for offset in range(start, stop, INFLATE_BYTES):
-            if match := pattern.search(self.read(offset, INFLATE_BYTES + len(VERSION_LINES[0]))):
-                return min(offset + match.start(), stop)
-        return stop
-
-
-def _member_at(source: _Source, start: int, largest: int) -> tuple[list[Record | str], int]:
-    inflater, content, end = zlib.decompressobj(_GZIP_WINDOW), bytearray(), start
-    while not inflater.eof:
-        compressed = source.read(end, INFLATE_BYTES)
-        if not compressed:
-            raise Damage("truncated")
-        try:
-            content += inflater.decompress(compressed)
-        except zlib.error:
-            raise Damage("bad_gzip") from None
-        if len(content) > largest:
-            raise Damage("too_large")
-        end += len(compressed)
-    if not content.startswith(VERSION_LINES):
-        raise Damage("no_version_line")
-    return [item for _, _, item in salvage(pa.BufferReader(content), largest)], end - len(inflater.unused_data)
-
-
-def _record_at(source: _Source, start: int, largest: int) -> tuple[list[Record], int]:
+def _record_at(source: Source, start: int, keep: bool) -> tuple[int, Record]:
     if source.read(start, len(VERSION_LINES[0])) not in VERSION_LINES:
         raise Damage("no_version_line")
-    header_end = source.find(_HEADER_END, start, min(start + LONGEST_HEADER, source.size))
-    if header_end == source.size:
-        raise Damage("truncated")
+    header_end = source.find(_HEADER_END, start)
+    _expect_blank_line(source, header_end, "bad_header")
     headers = _headers(source.read(start, header_end - start))
-    block_start, length = header_end + len(BLANK_LINE), int(headers["content-length"])
-    end = block_start + length + len(BLANK_LINE)
-    if end > source.size:
-        raise Damage("truncated")
-    if length > largest:
-        raise Damage("too_large")
-    if source.read(block_start + length, len(BLANK_LINE)) != BLANK_LINE:
-        raise Damage("bad_length")
-    block = source.read(block_start, length)
-    if not _digest_holds(headers.get("warc-block-digest", ""), block):
+    block_start = payload_start = header_end + len(BLANK_LINE)
+    block_end = block_start + int(headers["content-length"])
+    _expect_blank_line(source, block_end, "bad_length")
+    if headers.get("content-type", "").startswith("application/http"):
+        payload_start = min(source.find(_HTTP_HEADER_END, block_start, block_end) + len(BLANK_LINE), block_end)
+
+    # A digest that is absent, or of an unknown algorithm, cannot be checked.
+    algorithm, _, stated = headers.get("warc-block-digest", "").lower().partition(":")
+    of_block = hashlib.new(algorithm) if algorithm in ("md5", "sha1", "sha256", "sha512") else None
+    of_payload, pieces = hashlib.sha256(), []
+    for offset in range(block_start, block_end, READ_BYTES):
+        chunk = source.read(offset, min(READ_BYTES, block_end - offset))
+        if of_block:
+            of_block.update(chunk)
+        piece = chunk[max(payload_start - offset, 0) :]
+        of_payload.update(piece)
+        if keep:
+            pieces.append(piece)
+    if of_block and stated.rstrip("=") not in _spellings(of_block.digest()):
         raise Damage("bad_digest")
-    return [Record(headers, block)], end
+    payload = b"".join(pieces) if keep else None
+    return block_end + len(BLANK_LINE), Record(headers, block_end - payload_start, of_payload.hexdigest(), payload)
+
+
+def _expect_blank_line(source: Source, offset: int, complaint: str) -> None:
+    found = source.read(offset, len(BLANK_LINE))
+    if found != BLANK_LINE:
+        raise Damage("truncated" if len(found) < len(BLANK_LINE) else complaint)
 
 
 def _headers(header: bytes) -> dict[str, str]:
@@ -146,10 +148,6 @@ def _headers(header: bytes) -> dict[str, str]:
     return headers
 
 
-def _digest_holds(labelled: str, block: bytes) -> bool:
-    """A digest in hex or base 32 must match. One that is absent or of an unknown algorithm cannot be checked."""
-    algorithm, _, stated = labelled.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    digest = hashlib.new(algorithm, block).digest()
-    return stated == digest.hex() or stated.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
+def _spellings(digest: bytes) -> Iterator[str]:
+    yield digest.hex()
+    yield base64.b32encode(digest).decode().lower().rstrip("=")

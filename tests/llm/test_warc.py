@@ -8,6 +8,8 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import tracemalloc
+import zlib
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,11 +18,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from skyledger.llm import byte_sources, queries
 from skyledger.llm.files import list_files, read_manifest
 from skyledger.llm.warc import read_archives, resolve_revisits, write_archives
 from skyledger.llm.warc_records import Record, gzip_record, salvage
 from tests.llm.corpora import per_document, prose
-from tests.support import shuffled_joins
+from tests.support import assert_rows, shuffled_joins
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -29,8 +32,8 @@ def member(number: int) -> bytes:
     return gzip_record({"WARC-Type": "resource", "WARC-Record-ID": number}, prose(number, 40).encode(), 6)
 
 
-def scan(data: bytes, largest: int = 1 << 20) -> list[tuple[int, int, str]]:
-    found = salvage(pa.BufferReader(data), largest)
+def scan(data: bytes) -> list[tuple[int, int, str]]:
+    found = salvage(pa.BufferReader(data), keep_payloads=False)
     return [(*span, item.headers["warc-record-id"] if isinstance(item, Record) else item) for *span, item in found]
 
 
@@ -92,7 +95,7 @@ def test_other_writers_forms_are_read():
     header = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n 7\r\nWARC-Block-Digest: sha1:" + digest
     record = header + b"\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     assert [item for _, _, item in scan(gzip.compress(record + b"?" + record))] == ["7", "no_version_line", "7"]
-    assert [item for _, _, item in scan(member(1) + record, largest=100)] == ["too_large", "7"]
+    assert [item for _, _, item in scan(member(1) + record)] == ["1", "7"]
     assert scan(b"") == []
 
 
@@ -104,3 +107,55 @@ def test_a_cut_record_costs_nothing_else_and_every_byte_is_accounted_for(plain,
     found = scan(b"".join(parts))
     assert [item for _, _, item in found if item.isdigit()] == [str(number) for number in range(4) if number != victim]
     assert [start for start, _, _ in found] + [sum(map(len, parts))] == [0] + [end for _, end, _ in found]
+
+
+def test_the_query_equals_plain_python_for_large_pages_and_long_urls(spark, frame, tmp_path):
+    large = "页" * (3 << 20)
+    html = {1: "a" * 100, 2: large, 3: "a" * 100, 4: None, 5: "", 6: large, 7: "b"}
+    rows = [(page_id, "http://example.org/" + "x" * 1_100_000 * (page_id == 7), text) for page_id, text in html.items()]
+    frame(PAGES, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    expected, first = [], {}
+    for page_id, text in html.items():
+        payload = (text or "").encode()
+        original = first.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    assert_rows(queries.archived_pages(spark, str(tmp_path)), expected)
+
+
+def test_a_record_of_any_size_is_read_in_little_memory():
+    deflater, megabyte, digest = zlib.compressobj(1, wbits=byte_sources.GZIP_WINDOW), b"x" * 2**20, hashlib.sha256()
+    header = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: 0\r\nContent-Length: {257 << 20}\r\n\r\n".encode()
+    content = [header, *[megabyte] * 257, b"\r\n\r\n", gzip.decompress(member(1))]
+    data = b"".join(map(deflater.compress, content)) + deflater.flush()
+    for _ in range(257):
+        digest.update(megabyte)
+    tracemalloc.start()
+    (*_, huge), (*_, following) = salvage(pa.BufferReader(data), keep_payloads=False)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (huge.payload_bytes, huge.payload_digest) == (257 << 20, digest.hexdigest())
+    assert following.headers["warc-record-id"] == "1" and peak < 48 << 20
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("lost", [0, 4, 3000, 40_000])
+@pytest.mark.parametrize("followed", [False, True])
+def test_a_cut_member_gives_every_whole_record_once(monkeypatch, level, lost, followed):
+    monkeypatch.setattr(byte_sources, "READ_BYTES", 3000)
+    records = [gzip.decompress(member(number)) for number in range(400)]
+    records[5] = records[5].replace(b"Content-Length: ", b"Content-Length: 90")
+    whole = gzip.compress(b"".join(records), level)
+    data = whole[: len(whole) - lost]
+    readable = zlib.decompressobj(byte_sources.GZIP_WINDOW).decompress(data)
+    found = scan(data + member(999) * followed)
+    expected = [str(number) for number, record in enumerate(records) if number != 5 and record in readable]
+    assert [item for _, _, item in found if item.isdigit()] == expected + ["999"] * followed
+    assert [start for start, _, _ in found[1:]] == [end for _, end, _ in found[:-1]]
+    gaps = [end - start for start, end, item in found if not item.isdigit()]
+    assert len(gaps) == 1 + bool(lost) and max(gaps) <= 2 * byte_sources.INFLATE_BYTES
+
+
+def test_a_header_that_only_the_members_checksum_exposes_is_not_trusted():
+    stored = gzip.compress(gzip.decompress(member(1)), 0)
+    assert [item for _, _, item in scan(stored.replace(b"ID: 1", b"ID: 8") + member(2))] == ["bad_gzip", "2"]
