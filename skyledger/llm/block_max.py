@@ -1,62 +1,121 @@
 """Exact nearest neighbours by cosine among sparse vectors, with a block-max inverted index.
 
-Entries are numbered so that similar ones are neighbours, and cut into blocks. For each term and block the index
-knows the greatest weight, which bounds the similarity of the whole block. A search opens blocks in the order of
-their bounds and stops when none can matter (Ding and Suel, "Faster top-k document retrieval using block-max
-indexes", 2011).
+Short posting lists are walked in full, which gives every entry a part of its score. The long lists of common terms
+are cut into blocks of entries, and the index knows each term's greatest weight in each block. That bounds what a
+block can still gain, and it is opened only if one of its entries could reach the best so far (Ding and Suel, "Faster
+top-k document retrieval using block-max indexes", 2011). Many queries take each step together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-from skyledger.llm.batches import offsets_of, ranges
+from skyledger.llm.batches import offsets_of, ranges, runs_within
 
-BLOCK_ENTRIES = 128
+BLOCK_ENTRIES = 64
+# A list is long if it has more than this share of the entries, and is among this many longest.
+LONG_LIST_SHARE, MOST_LONG_LISTS = 1 / 32, 1024
+# Queries are answered in runs that touch about this many postings and scores.
+WORK_AT_ONCE = 1 << 19
 # Similarities are rounded to this many decimals, so that ties do not depend on the order of additions.
 DECIMALS = 12
 
-# Distinct terms, and their positive weights of unit length.
-Vector = tuple[np.ndarray, np.ndarray]
+
+class Vectors(NamedTuple):
+    """``count`` sparse vectors: the row, the term and the positive weight of each component, sorted by row."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    count: int
+
+    def lengths(self) -> np.ndarray:
+        return np.sqrt(np.bincount(self.rows, self.weights**2, self.count))
+
+    def normalised(self) -> Vectors:
+        return self._replace(weights=self.weights / self.lengths()[self.rows])
+
+
+class Neighbours(NamedTuple):
+    """The query, the entry and their cosine for each neighbour found, by query and then from the nearest on."""
+
+    queries: np.ndarray
+    entries: np.ndarray
+    cosines: np.ndarray
 
 
 class BlockMaxIndex:
-    """An index of vectors over terms below ``n_terms``. Entries are numbered in the order given."""
-
-    def __init__(self, vectors: Sequence[Vector], n_terms: int):
-        terms = np.concatenate([np.zeros(0, np.int64), *(terms for terms, _ in vectors)])
-        weights = np.concatenate([np.zeros(0), *(weights for _, weights in vectors)])
-        entries = np.repeat(np.arange(len(vectors)), [len(terms) for terms, _ in vectors])
-        self._blocks = -(-len(vectors) // BLOCK_ENTRIES)
-        cells = terms * self._blocks + entries // BLOCK_ENTRIES
-        order = np.argsort(cells, kind="stable")
-        self._entries, self._weights = entries[order].astype(np.int32), weights[order]
-        self._starts = offsets_of(np.bincount(cells, minlength=n_terms * self._blocks)).astype(np.int32)
-        self._maxima = np.zeros((n_terms, self._blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, weights)
-
-    def nearest(self, query: Vector, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` most similar entries that share a term, and their cosines. The lower number wins a tie."""
-        terms, weights = query
-        bounds = weights @ self._maxima[terms]
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        best, cosines, opening = np.zeros(0, np.int64), np.zeros(0), 2
-        while len(waiting):
-            entries, scores = self._score(terms, weights, waiting[:opening])
-            best, cosines = np.append(best, entries), np.append(cosines, scores)
-            top = np.lexsort((best, -cosines))[:count]
-            best, cosines, waiting, opening = best[top], cosines[top], waiting[opening:], 4 * opening
-            if len(best) == count:
-                waiting = waiting[bounds[waiting] >= cosines[-1] - 10.0**-DECIMALS]
-        return best, cosines
-
-    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Walk the postings that the terms have in these blocks."""
-        cells = (terms[:, None] * self._blocks + blocks).reshape(-1)
-        lengths = self._starts[cells + 1] - self._starts[cells]
-        postings = ranges(self._starts[cells], lengths)
-        entries, places = np.unique(self._entries[postings], return_inverse=True)
-        products = self._weights[postings] * weights.repeat(len(blocks)).repeat(lengths)
-        return entries, np.bincount(places, products).round(DECIMALS)
+    """An index of unit vectors over terms below ``n_terms``."""
+
+    def __init__(self, vectors: Vectors, n_terms: int):
+        rows, terms, weights, count = vectors
+        lengths = np.bincount(terms, minlength=n_terms)
+        longest = np.argsort(-lengths, kind="stable")[:MOST_LONG_LISTS]
+        long_lists = longest[lengths[longest] > LONG_LIST_SHARE * count]
+        self._long_number = np.full(n_terms, -1, np.int32)
+        self._long_number[long_lists] = np.arange(len(long_lists))
+        is_long = self._long_number[terms] >= 0
+        common = np.zeros((BLOCK_ENTRIES * max(-(-count // BLOCK_ENTRIES), 1), max(len(long_lists), 1)))
+        common[rows[is_long], self._long_number[terms[is_long]]] = weights[is_long]
+
+        # Entries with the same heaviest common term share blocks, which keeps the bounds of all other blocks low.
+        self._entry_at = np.lexsort((common.max(axis=1), common.argmax(axis=1)))
+        self._blocks = common[self._entry_at].reshape(-1, BLOCK_ENTRIES, common.shape[1])
+        self._maxima = self._blocks.max(axis=1)
+
+        short = np.flatnonzero(~is_long)
+        short = short[np.argsort(terms[short], kind="stable")]
+        self._places, self._weights = np.argsort(self._entry_at)[rows[short]].astype(np.int32), weights[short]
+        self._starts = offsets_of(np.bincount(terms[short], minlength=n_terms))
+
+    def nearest(self, queries: Vectors, count: int) -> Neighbours:
+        """For each unit vector, the ``count`` most similar entries that share a term. The lower number wins a tie."""
+        borders = np.searchsorted(queries.rows, np.arange(queries.count + 1))
+        postings = np.bincount(queries.rows, np.diff(self._starts)[queries.terms], queries.count).astype(np.int64)
+        found = [Neighbours(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for run in runs_within(postings + len(self._entry_at), WORK_AT_ONCE):
+            rows, terms, weights = (values[borders[run.start] : borders[run.stop]] for values in queries[:3])
+            scores = self._scores(Vectors(rows - run.start, terms, weights, run.stop - run.start), count)
+            best = self._best(scores, count)
+            found.append(best._replace(queries=best.queries + run.start))
+        return Neighbours(*map(np.concatenate, zip(*found, strict=True)))
+
+    def _scores(self, queries: Vectors, count: int) -> np.ndarray:
+        """Per query and place: the cosine wherever it may be among the best, and something less elsewhere."""
+        rows, terms, weights, n_queries = queries
+        lengths = self._starts[terms + 1] - self._starts[terms]
+        postings = ranges(self._starts[terms], lengths)
+        cells = np.repeat(rows * len(self._entry_at), lengths) + self._places[postings]
+        products = np.repeat(weights, lengths) * self._weights[postings]
+        scores = np.bincount(cells, products, n_queries * len(self._entry_at)).astype(float, copy=False)
+        scores, in_blocks = scores.reshape(n_queries, -1), scores.reshape(n_queries, -1, BLOCK_ENTRIES)
+
+        common, is_long = np.zeros((n_queries, self._maxima.shape[1])), self._long_number[terms] >= 0
+        common[rows[is_long], self._long_number[terms[is_long]]] = weights[is_long]
+        gains = common @ self._maxima.T
+        bounds = in_blocks.max(axis=2) + gains
+
+        def open_blocks(wanted: np.ndarray) -> None:
+            for number, block in enumerate(self._blocks):
+                asking = np.flatnonzero(wanted[:, number] & (gains[:, number] > 0))
+                in_blocks[asking, number] += common[asking] @ block.T
+
+        most_promising = np.arange(len(self._blocks)) == bounds.argmax(axis=1)[:, None]
+        open_blocks(most_promising)
+        open_blocks(~most_promising & (bounds >= _to_beat(scores, count)))
+        return scores
+
+    def _best(self, scores: np.ndarray, count: int) -> Neighbours:
+        queries, places = np.nonzero((scores >= _to_beat(scores, count)) & (scores > 0))
+        entries, cosines = self._entry_at[places], scores[queries, places].round(DECIMALS)
+        order = np.lexsort((entries, -cosines, queries))
+        order = order[np.arange(len(queries)) - np.searchsorted(queries, queries) < count]
+        return Neighbours(queries[order], entries[order], cosines[order])
+
+
+def _to_beat(scores: np.ndarray, count: int) -> np.ndarray:
+    """Per row, a little less than its ``count``-th highest score."""
+    rank = max(scores.shape[1] - count, 0)
+    return np.partition(scores, rank, axis=1)[:, rank, None] - 2 * 10.0**-DECIMALS

@@ -1,112 +1,92 @@
 """Score documents for toxicity by the votes of their nearest labelled examples, which also serve as evidence.
 
-Over all words, texts are near each other by language and topic. So the vocabulary is first narrowed to the terms
-that toxic examples have significantly more often, and one term for everything else. Within it, neighbours are exact
-by TF-IDF cosine.
+A text is the vector of all its words, and of the stems that ``TermSpace`` adds, with the weights
+``(1 + ln count) * idf * emphasis``. Neighbours are exact by the cosine of these vectors. Words that no example has
+cannot change who the neighbours are, only how near: they lengthen the vector, which a join adds after the search.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from functools import cache
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, lists_between, map_batches, offsets_of, text_slices
-from skyledger.llm.block_max import BlockMaxIndex, Vector
+from skyledger.llm.block_max import BlockMaxIndex, Vectors
 from skyledger.llm.corpus import texts
+from skyledger.llm.perfect_hash import key_hashes
+from skyledger.llm.term_space import MOST_EMPHASIS, TermSpace
+from skyledger.operators.frames import union_all
+from skyledger.operators.lookup import Lookup
 from skyledger.session import checkpoint_as_table
 
-SEPARATORS = r"[^\pL\pM\pN]+"
-# A word also counts towards the terms made of its first letters, which its inflections share.
-STEM_LETTERS = (4, 5, 6, 7)
-# Every text has this term. It makes a stray telling word count for less in a long text than in a short one.
-OTHER_WORDS, OTHER_WORD_WEIGHT = "<other>", 0.5
-# A term that fewer examples have is not tested.
-FEWEST_EXAMPLES = 3
 # A neighbour at cosine distance d has the weight (1 - d) to this power.
-KERNEL_POWER = 4
-# A task searches for about this many texts at most, which bounds the work that is lost with an executor.
-SEARCHES_PER_TASK = 20_000
-
-_COUNTED = "doc_id long, terms array<int>, counts array<int>"
-_EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.float64()}))
-_SCORED = (
-    "doc_id long, score double, terms array<string>,"
-    " evidence array<struct<doc_id: long, similarity: double, toxic: double>>"
+KERNEL_POWER = 2
+# Beside each neighbour a clean one of this similarity votes, so that faint likenesses alone decide nothing.
+BACKGROUND_SIMILARITY = 0.35
+# Longer slices look fewer words up twice.
+SEARCHED_BYTES = 2 << 20
+
+_FOUND = (
+    "doc_id long, length double, terms array<string>,"
+    " evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
 )
 
 
 @dataclass(frozen=True)
-class Examples:
-    """The labelled examples. Those with equal term counts are one entry, with a smallest id and their totals."""
+class _Examples:
+    """The labelled examples, by the hash of their text, with ``idf * emphasis`` as the ``importance`` of each term."""
 
-    vocabulary: list[str]
-    idf: np.ndarray
+    space: TermSpace
+    importance: np.ndarray
     index: BlockMaxIndex
     doc_ids: np.ndarray
-    sizes: np.ndarray
     toxic: np.ndarray
-    neighbours: int
-    # Slope and intercept of the logistic curve from vote to probability.
-    calibration: tuple[float, float] = (0.0, 0.0)
-
-    def nearest(self, terms: tuple[int, ...], counts: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest entries and their cosines: enough for a vote even if one example is left out."""
-        return self.index.nearest(tf_idf(terms, counts, self.idf), self.neighbours + 1)
-
-    def seats(self, sizes: np.ndarray) -> np.ndarray:
-        """How many of the ``neighbours`` each of the nearest entries provides."""
-        return np.diff(np.minimum(offsets_of(sizes), self.neighbours))
-
-    def vote(self, cosines: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> float:
-        """The weighted share of toxic examples among the neighbours."""
-        weights = self.seats(sizes) * cosines**KERNEL_POWER
-        return float(weights @ (toxic / np.maximum(sizes, 1)) / weights.sum()) if weights.any() else 0.0
 
 
 def score_toxicity(
-    documents: DataFrame, labels: DataFrame, neighbours: int = 7, max_examples: int = 50_000, max_terms: int = 4096
+    documents: DataFrame,
+    labels: DataFrame,
+    neighbours: int = 7,
+    max_examples: int = 2048,
+    max_example_bytes: int = 12 << 20,
 ) -> DataFrame:
     """Per document: the probability ``score``, the telling ``terms`` that it has, and its neighbours as ``evidence``.
 
-    The examples are documents with ``labels`` ``(doc_id, toxic)``: at most ``max_examples``, chosen by hash, and one
-    for equal texts. They choose at most ``max_terms`` terms, and their leave-one-out votes calibrate the scores.
-    These two bounds also bound the index that is broadcast. Document frequencies come from all documents.
-
-    A score depends on the whole text, of any length, and on nothing else about its document. Null and empty texts
-    score like any text without telling terms. Labels that are null or have no document are ignored, and of several
-    for one document the highest counts. Without examples every score is 0.5. Documents are identified by
-    ``one_per_id``; other columns are ignored; an empty table gives no rows.
-    """
-    documents = texts(documents)
-    chosen = F.broadcast(checkpoint_as_table(_choose_examples(documents, labels, max_examples)))
-    vocabulary = [OTHER_WORDS, *_telling_terms(documents.join(chosen, "doc_id"), max_terms)]
-    counted = checkpoint_as_table(map_batches(documents, _count_terms, _COUNTED, vocabulary=vocabulary))
-    totals = (F.min("doc_id").alias("doc_id"), F.count("*").alias("size"), F.sum("toxic").alias("toxic"))
-    entries = checkpoint_as_table(counted.join(chosen, "doc_id").groupBy("terms", "counts").agg(*totals))
-    examples = _index_examples(entries, vocabulary, _inverse_frequencies(counted, len(vocabulary)), neighbours)
-
-    votes = _search(entries, examples, _leave_one_out, "vote double, toxic long, size long").toArrow()
-    calibrated = replace(examples, calibration=fit_logistic(*map(np.asarray, votes.columns)))
-    return _search(counted, calibrated, _score, _SCORED)
-
-
-def tf_idf(terms: tuple[int, ...], counts: tuple[int, ...], idf: np.ndarray) -> Vector:
-    """The unit vector with the weights ``(1 + ln count) * idf``.
+    The examples are documents with ``labels`` ``(doc_id, toxic)``, one for equal texts. They are drawn by the hash
+    of their text: at most ``max_examples`` of at most ``max_example_bytes`` together, half of either for each label.
+    That bounds the index which is broadcast. Their leave-one-out votes, weighted back to all labelled texts,
+    calibrate the scores. Document frequencies come from all documents, for every word.
 
-    Term 0 stands for ``count`` different words, whose weights add up to a length that grows with the square root.
+    A score depends on the whole text, of any length, and on nothing else about its document. Of equally near
+    examples, the one whose text has the lower XXH64 comes first. Null and empty texts, and others that share no term
+    with an example, have no neighbours and the score of a clean vote. Labels that are null or have no document are
+    ignored, and of several for one document the highest counts. Without examples every score is 0.5. Documents are
+    identified by ``one_per_id``; other columns are ignored; an empty table gives no rows.
     """
-    terms = np.array(terms, np.int64)
-    weights = np.where(terms == 0, OTHER_WORD_WEIGHT * np.sqrt(counts), (1 + np.log(counts)) * idf[terms])
-    return terms, weights / np.linalg.norm(weights)
+    documents, share = texts(documents), documents.sparkSession.sparkContext.broadcast
+    chosen = _choose_examples(documents, labels, max_examples // 2, max_example_bytes // 2)
+    sample, toxic = chosen["text"].combine_chunks(), chosen["toxic"].to_numpy()
+    space = TermSpace.learn(sample, toxic)
+    schema = "doc_id long, keys array<long>, counts array<long>"
+    surveyed = checkpoint_as_table(map_batches(documents, _survey, schema, pickled=share(cloudpickle.dumps(space))))
+    corpus_size = surveyed.where("doc_id is not null").count()
+
+    importance = space.emphasis * (1 + np.log((1 + corpus_size) / (1 + _document_frequencies(surveyed))))
+    vectors = _weighted(space.count(sample)[0], importance).normalised()
+    index = BlockMaxIndex(vectors, len(importance))
+    votes = _leave_one_out(index, vectors, toxic, neighbours)
+    slope, intercept = fit_logistic(votes, toxic, chosen["weight"].to_numpy())
+
+    examples = share(cloudpickle.dumps(_Examples(space, importance, index, chosen["doc_id"].to_numpy(), toxic)))
+    found = map_batches(documents, _search, _FOUND, pickled=examples, neighbours=neighbours)
+    found = _with_strangers(found, surveyed, corpus_size)
+    score = F.round(1 / (1 + F.exp(-slope * _vote(neighbours) - intercept)), 9)
+    return found.select("doc_id", score.alias("score"), F.sort_array("terms").alias("terms"), "evidence")
 
 
 def fit_logistic(votes: np.ndarray, toxic: np.ndarray, sizes: np.ndarray) -> tuple[float, float]:
@@ -124,129 +104,98 @@ def fit_logistic(votes: np.ndarray, toxic: np.ndarray, sizes: np.ndarray) -> tup
     return float(curve[0]), float(curve[1])
 
 
-def _choose_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _choose_examples(documents: DataFrame, labels: DataFrame, count: int, size: int) -> pa.Table:
+    """Up to ``count`` texts and ``size`` bytes for each label. Their ``weight`` restores the labels' true shares."""
     known = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
     known = known.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = documents.select("doc_id", F.xxhash64("text").alias("text_hash")).join(known, "doc_id")
+    measured = documents.selectExpr("doc_id", "xxhash64(text) as hash", "octet_length(text) as size")
+    labelled = measured.join(known, "doc_id")
     majority = (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
-    distinct = labelled.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"), majority)
-    return distinct.orderBy("text_hash").limit(max_examples).drop("text_hash")
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose surplus in toxic examples is so unlikely that chance would let through at most one."""
-    partial = map_batches(examples, _count_examples, "term string, examples long, toxic long")
-    counts = partial.groupBy("term").agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
-    counts, testable = checkpoint_as_table(counts), F.col("examples") >= FEWEST_EXAMPLES
-    tested, usual = counts.agg(F.count_if(testable), F.sum("toxic") / F.sum("examples")).first()
-    if not tested or usual in (0, 1):
-        return []
-
-    def log_ratio(observed: Column, share: float) -> Column:
-        return F.coalesce(observed * F.log(observed / (F.col("examples") * share)), F.lit(0.0))
-
-    surprise = log_ratio(F.col("toxic"), usual) + log_ratio(F.col("examples") - F.col("toxic"), 1 - usual)
-    telling = counts.where(testable & (F.col("toxic") > usual * F.col("examples")) & (surprise >= math.log(tested)))
-    return [row.term for row in telling.orderBy(surprise.desc(), "term").limit(max_terms).collect()]
-
-
-def _inverse_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:
-    found = dict(counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
-    frequencies = np.array([found.get(term, 0) for term in range(n_terms)])
-    return 1 + np.log((1 + frequencies[0]) / (1 + frequencies))
-
-
-def _index_examples(entries: DataFrame, vocabulary: list[str], idf: np.ndarray, neighbours: int) -> Examples:
-    """Entries are numbered by their rarest terms, which makes the blocks alike inside and their bounds tight."""
-    table = entries.toArrow()
-    counted = list(_term_counts(table))
-    order = sorted(range(len(table)), key=lambda row: (counted[row][0][::-1], counted[row][1]))
-    index = BlockMaxIndex([tf_idf(*counted[row], idf) for row in order], len(vocabulary))
-    columns = (table[name].to_numpy()[order] for name in ("doc_id", "size", "toxic"))
-    return Examples(vocabulary, idf, index, *columns, neighbours)
-
-
-def _search(counted: DataFrame, examples: Examples, step: Callable[..., Batches], schema: str) -> DataFrame:
-    """Run a step that searches the examples. Term counts are tiny beside the work, so tasks are sized by rows."""
-    context = counted.sparkSession.sparkContext
-    tasks = max(context.defaultParallelism, math.ceil(counted.count() / SEARCHES_PER_TASK))
-    dealt = counted.repartition(tasks, "doc_id")
-    return map_batches(dealt, step, schema, pickled=context.broadcast(cloudpickle.dumps(examples)))
-
-
-def _term_counts(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[tuple[int, ...], tuple[int, ...]]]:
-    return zip(map(tuple, rows["terms"].to_pylist()), map(tuple, rows["counts"].to_pylist()), strict=True)
-
-
-def _terms(text: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """For each occurrence of a word or stem, its text and its term's number; and the terms by number."""
-    pieces = pc.ascii_split_whitespace(text)
-    chunks = pieces.flatten().dictionary_encode()
-    # The pattern, which is slow, sees each distinct chunk only once.
-    split = pc.split_pattern_regex(pc.utf8_lower(chunks.dictionary), SEPARATORS)
-    words, chunk_of = split.flatten(), pc.list_parent_indices(split).to_numpy()
-    lengths = pc.utf8_length(words).to_numpy()
-    stems = (pc.utf8_replace_slice(words.filter(lengths >= size), size, 1 << 31, "*") for size in STEM_LETTERS)
-    terms = pa.concat_arrays([words.filter(lengths > 0), *stems]).dictionary_encode()
-    chunk_of = np.concatenate([chunk_of[lengths >= size] for size in (1, *STEM_LETTERS)])
-    bounds = offsets_of(np.bincount(chunk_of, minlength=len(split)))
-    occurring = lists_between(terms.indices.take(np.argsort(chunk_of, kind="stable")), bounds).take(chunks.indices)
-    owners = pc.list_parent_indices(pieces).take(pc.list_parent_indices(occurring))
-    return owners.to_numpy(), occurring.flatten().to_numpy(), terms.dictionary
-
-
-def _count_examples(batches: Batches) -> Batches:
-    for batch in text_slices(batches):
-        owners, numbers, terms = _terms(batch["text"])
-        owners, numbers = np.divmod(pc.unique(owners << 32 | numbers).to_numpy(), 1 << 32)
-        in_toxic = numbers[batch["toxic"].to_numpy()[owners] == 1]
-        counts = (np.bincount(found, minlength=len(terms)) for found in (numbers, in_toxic))
-        yield pa.record_batch([terms, *counts], ["term", "examples", "toxic"])
-
-
-def _count_terms(batches: Batches, vocabulary: list[str]) -> Batches:
-    for batch in text_slices(batches):
-        owners, numbers, terms = _terms(batch["text"])
-        is_word = ~pc.ends_with(terms, "*").to_numpy(zero_copy_only=False)[numbers]
-        numbers = pc.index_in(terms, pa.array(vocabulary)).fill_null(0).to_numpy()[numbers]
-        pairs = np.append(np.arange(len(batch)) << 32, (owners << 32 | numbers)[is_word | (numbers > 0)])
-        pairs, counts = np.unique(pairs, return_counts=True)
-        bounds = offsets_of(np.bincount(pairs >> 32))
-        # Texts without a telling term all have the same unit vector, so they are searched as one.
-        counts[bounds[:-1][np.diff(bounds) == 1]] = 1
-        lists = (lists_between(values.astype(np.int32), bounds) for values in (pairs % (1 << 32), counts))
-        yield pa.record_batch([batch["doc_id"], *lists], ["doc_id", "terms", "counts"])
-
-
-def _leave_one_out(batches: Batches, pickled: Broadcast[bytes]) -> Batches:
-    """The vote that each entry's clean and toxic examples get from all other examples."""
-    examples: Examples = cloudpickle.loads(pickled.value)
-    for batch in filter(len, batches):
-        entries, rows = batch.select(["doc_id", "size", "toxic"]).to_pylist(), []
-        for counted, entry in zip(_term_counts(batch), entries, strict=True):
-            found, cosines = examples.nearest(*counted)
-            own = examples.doc_ids[found] == entry["doc_id"]
-            for label, size in enumerate((entry["size"] - entry["toxic"], entry["toxic"])):
-                if size:
-                    vote = examples.vote(cosines, examples.sizes[found] - own, examples.toxic[found] - own * label)
-                    rows.append({"vote": vote, "toxic": label, "size": size})
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _score(batches: Batches, pickled: Broadcast[bytes]) -> Batches:
-    examples: Examples = cloudpickle.loads(pickled.value)
-
-    def judge(terms: tuple[int, ...], counts: tuple[int, ...]) -> tuple[float, list[str], list[tuple]]:
-        found, cosines = examples.nearest(terms, counts)
-        sizes, toxic = examples.sizes[found], examples.toxic[found]
-        slope, intercept = examples.calibration
-        score = 1 / (1 + math.exp(-slope * examples.vote(cosines, sizes, toxic) - intercept))
-        evidence = list(zip(examples.doc_ids[found].tolist(), cosines.tolist(), (toxic / sizes).tolist(), strict=True))
-        voters = np.count_nonzero(examples.seats(sizes))
-        return round(score, 9), [examples.vocabulary[term] for term in terms[1:]], evidence[:voters]
-
-    for batch in filter(len, batches):
-        judge_once = cache(judge)
-        scores, terms, evidence = zip(*(judge_once(*counted) for counted in _term_counts(batch)), strict=True)
-        columns = [pa.array(scores), pa.array(terms, pa.list_(pa.string())), pa.array(evidence, _EVIDENCE)]
-        yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "score", "terms", "evidence"])
+    distinct = checkpoint_as_table(labelled.groupBy("hash", "size").agg(F.min("doc_id").alias("doc_id"), majority))
+
+    fitting = distinct.where(F.col("size") <= size)
+    drawn = union_all(fitting.where(F.col("toxic") == label).orderBy("hash").limit(count) for label in (0, 1))
+    drawn = drawn.withColumn("so_far", F.sum("size").over(Window.partitionBy("toxic").orderBy("hash")))
+    chosen = documents.join(F.broadcast(drawn.where(F.col("so_far") <= size)), "doc_id").toArrow().sort_by("hash")
+
+    toxic, totals = chosen["toxic"].to_numpy(), dict(distinct.groupBy("toxic").count().collect())
+    true_shares = np.array([totals[label] / sum(totals.values()) for label in toxic.tolist()])
+    return chosen.append_column("weight", pa.array(true_shares * len(toxic) / np.bincount(toxic)[toxic]))
+
+
+def _document_frequencies(surveyed: DataFrame) -> np.ndarray:
+    """Those of the terms. Each is in an example, and so in at least one document."""
+    partial = surveyed.where("doc_id is null").select(F.inline(F.arrays_zip("keys", "counts")))
+    return partial.groupBy("keys").agg(F.sum("counts").alias("total")).toArrow().sort_by("keys")["total"].to_numpy()
+
+
+def _weighted(counted: Vectors, importance: np.ndarray) -> Vectors:
+    return counted._replace(weights=(1 + np.log(counted.weights)) * importance[counted.terms])
+
+
+def _leave_one_out(index: BlockMaxIndex, vectors: Vectors, toxic: np.ndarray, neighbours: int) -> np.ndarray:
+    """The ``_vote`` that each example gets from all others."""
+    found = index.nearest(vectors, neighbours + 1)
+    queries, entries, cosines = (values[found.queries != found.entries] for values in found)
+    weights = cosines**KERNEL_POWER * (np.arange(len(queries)) - np.searchsorted(queries, queries) < neighbours)
+    against, total = (np.bincount(queries, some, len(toxic)) for some in (weights * toxic[entries], weights))
+    return against / (total + neighbours * BACKGROUND_SIMILARITY**KERNEL_POWER)
+
+
+def _vote(neighbours: int) -> Column:
+    """The weighted share of toxic examples in the ``evidence``."""
+
+    def weight(voters: Column | str) -> Column:
+        return F.aggregate(voters, F.lit(0.0), lambda total, voter: total + voter["similarity"] ** KERNEL_POWER)
+
+    against = weight(F.filter("evidence", lambda voter: voter["toxic"] == 1))
+    return against / (weight("evidence") + neighbours * BACKGROUND_SIMILARITY**KERNEL_POWER)
+
+
+def _with_strangers(found: DataFrame, surveyed: DataFrame, corpus_size: int) -> DataFrame:
+    """Scale each document's similarities to the ``length`` that its vector has with the words of no example."""
+    uses = surveyed.where("doc_id is not null").select("doc_id", F.inline(F.arrays_zip("keys", "counts")))
+    shared = uses.groupBy("keys").agg(F.count("*").alias("documents")).where("documents > 1")
+    idf = 1 + F.log((1 + corpus_size) / (1 + F.coalesce("documents", F.lit(1))))
+    weighed = Lookup.of(shared, "keys").join(uses, "doc_id", "left")
+    squares = weighed.groupBy("doc_id").agg(F.sum(((1 + F.log("counts")) * idf) ** 2).alias("squares"))
+    scale = F.try_divide("length", F.sqrt(F.col("length") ** 2 + F.zeroifnull("squares")))
+    scaled = F.transform("evidence", lambda one: one.withField("similarity", F.round(one["similarity"] * scale, 9)))
+    return found.join(squares, "doc_id", "left").withColumn("evidence", scaled)
+
+
+def _survey(batches: Batches, pickled: Broadcast[bytes]) -> Batches:
+    """Per document, the hashes and counts of its strangers. A last row, without an id, counts each term's documents."""
+    space: TermSpace = cloudpickle.loads(pickled.value)
+    frequencies = np.zeros(len(space.emphasis), np.int64)
+    for batch in text_slices(batches, limit=SEARCHED_BYTES):
+        known, strangers = space.count(batch["text"])
+        frequencies += np.bincount(known.terms, minlength=len(frequencies))
+        hashes = key_hashes(strangers.words).view(np.int64)[strangers.numbers]
+        lists = (_by_row(values, strangers.rows, len(batch)) for values in (hashes, strangers.counts))
+        yield pa.record_batch([batch["doc_id"], *lists], ["doc_id", "keys", "counts"])
+    used = np.flatnonzero(frequencies)
+    lists = (lists_between(values, np.array([0, len(used)])) for values in (used, frequencies[used]))
+    yield pa.record_batch([pa.nulls(1, pa.int64()), *lists], ["doc_id", "keys", "counts"])
+
+
+def _search(batches: Batches, pickled: Broadcast[bytes], neighbours: int) -> Batches:
+    examples: _Examples = cloudpickle.loads(pickled.value)
+    terms, is_telling = examples.space.terms, examples.space.emphasis > MOST_EMPHASIS / 2
+    for batch in text_slices(batches, limit=SEARCHED_BYTES):
+        vectors = _weighted(examples.space.count(batch["text"])[0], examples.importance)
+        queries, entries, cosines = examples.index.nearest(vectors.normalised(), neighbours)
+        voters = {"doc_id": examples.doc_ids[entries], "similarity": cosines, "toxic": examples.toxic[entries]}
+        telling = is_telling[vectors.terms]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "length": vectors.lengths(),
+                "terms": _by_row(terms.take(vectors.terms[telling]), vectors.rows[telling], len(batch)),
+                "evidence": _by_row(pa.record_batch(voters).to_struct_array(), queries, len(batch)),
+            }
+        )
+
+
+def _by_row(values: np.ndarray | pa.Array, rows: np.ndarray, count: int) -> pa.Array:
+    return lists_between(values, offsets_of(np.bincount(rows, minlength=count)))

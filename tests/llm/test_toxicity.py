@@ -2,36 +2,100 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
-from skyledger.llm.block_max import BlockMaxIndex
-from skyledger.llm.toxicity import fit_logistic, score_toxicity, tf_idf
+from skyledger.llm import block_max, toxicity
+from skyledger.llm.block_max import BlockMaxIndex, Vectors
+from skyledger.llm.corpus import texts as one_text_per_id
+from skyledger.llm.term_space import STEM_LETTERS, TermSpace
+from skyledger.llm.toxicity import BACKGROUND_SIMILARITY, fit_logistic, score_toxicity
 from tests.llm.corpora import by_id, documents, per_document, prose, with_odd_rows
+from tests.support import shuffled_joins
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS = ["grawlix", "nittle", "quimp", "jarn"]
 
 
+def sparse(dense: np.ndarray) -> Vectors:
+    return Vectors(*np.nonzero(dense), dense[dense > 0], len(dense))
+
+
+def unit(dense: np.ndarray) -> np.ndarray:
+    return dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-300)
+
+
 @pytest.mark.parametrize("count", [1, 16, 5000])
-def test_the_index_finds_what_a_comparison_with_all_entries_finds(count):
-    draw, idf = np.random.default_rng(1), np.linspace(1, 6, 60)
-
-    def vector():
-        terms = np.unique(draw.zipf(1.4, draw.integers(1, 7)) % 60)
-        return tf_idf(terms, draw.integers(1, 3, len(terms)), idf)
-
-    vectors, dense = sorted((vector() for _ in range(2000)), key=lambda found: found[0][-1]), np.zeros((2000, 60))
-    for row, (terms, weights) in zip(dense, vectors, strict=True):
-        row[terms] = weights
-    index = BlockMaxIndex(vectors, 60)
-    for terms, weights in (vector() for _ in range(100)):
-        cosines = (dense[:, terms] @ weights).round(12)
+def test_the_index_finds_what_a_comparison_with_all_entries_finds(count, monkeypatch):
+    monkeypatch.setattr(block_max, "WORK_AT_ONCE", 30_000)
+    draw, dense = np.random.default_rng(1), np.zeros((2100, 60))
+    for row in dense:
+        terms = draw.zipf(1.4, draw.integers(0, 7)) % 60
+        row[terms] = draw.integers(1, 3, len(terms)) * np.linspace(1, 6, 60)[terms]
+    entries, queries = unit(dense[:2000]), unit(dense[2000:])
+    index = BlockMaxIndex(sparse(entries), 60)
+    found = index.nearest(sparse(queries), count)
+    for number, cosines in enumerate((queries @ entries.T).round(12)):
         expected = np.argsort(-cosines, kind="stable")[: min(count, np.count_nonzero(cosines))]
-        entries, found = index.nearest((terms, weights), count)
-        assert entries.tolist() == expected.tolist() and np.allclose(found, cosines[expected])
+        own = found.queries == number
+        assert found.entries[own].tolist() == expected.tolist() and np.allclose(found.cosines[own], cosines[expected])
+    # Most of the total similarity is in blocks that the search for one neighbour never opens.
+    assert index._scores(sparse(queries), 1).sum() < 0.7 * (queries @ entries.T).sum()
+
+
+@pytest.mark.parametrize("broadcast_limit", [1 << 20, -1])
+def test_neighbours_and_scores_equal_a_dense_comparison_of_whole_texts(spark, frame, broadcast_limit):
+    draw, vocabulary = random.Random(2), prose(2, 900).split()
+    texts = [" ".join(draw.choices(vocabulary, [1 / rank for rank in range(1, 901)], k=size)) for size in range(150)]
+    for doc_id in range(0, 150, 4):
+        texts[doc_id] += f", {draw.choice(INSULTS).title()}{draw.choice(['', 's', 'ing'])}!"
+    labels = {doc_id: int(doc_id % 4 == 0) for doc_id in range(150) if doc_id % 3}
+    examples = sorted(labels, key=lambda doc_id: xxhash.xxh64_intdigest(texts[doc_id].encode(), 42) ^ 1 << 63)
+    toxic = np.array([labels[doc_id] for doc_id in examples])
+    space = TermSpace.learn(pa.array([texts[doc_id] for doc_id in examples]), toxic)
+    emphasis = dict(zip(space.terms.to_pylist(), space.emphasis, strict=True))
+
+    counted = []
+    for words in (re.findall(r"\w+", text.lower()) for text in texts):
+        stems = (f"{word[:size]}*" for word in words for size in STEM_LETTERS if len(word) >= size)
+        counted.append(Counter([*words, *filter(emphasis.get, stems)]))
+    frequencies = Counter(term for counts in counted for term in counts)
+    importance = {term: emphasis.get(term, 1) * (1 + math.log(151 / (1 + n))) for term, n in frequencies.items()}
+    counts = np.array([[counts[term] for term in importance] for counts in counted])
+    vectors = unit((counts > 0) * (1 + np.log(np.maximum(counts, 1))) * list(importance.values()))
+
+    def vote(cosines: np.ndarray) -> tuple[list[int], float]:
+        nearest = [place for place in np.argsort(-cosines, kind="stable")[:7] if cosines[place]]
+        weights = cosines[nearest] ** 2
+        return nearest, weights @ toxic[nearest] / (weights.sum() + 7 * BACKGROUND_SIMILARITY**2)
+
+    cosines = (vectors @ vectors[examples].T).round(12)
+    left_out = [vote(row)[1] for row in cosines[examples] * (1 - np.eye(len(examples)))]
+    slope, intercept = fit_logistic(np.array(left_out), toxic, np.ones(len(examples)))
+    with shuffled_joins(spark, broadcast_limit):
+        found = per_document(score_toxicity(documents(spark, list(enumerate(texts))), frame(LABELS, labels.items())))
+    for doc_id, row in found.items():
+        nearest, share = vote(cosines[doc_id])
+        assert [one.doc_id for one in row.evidence] == [examples[place] for place in nearest]
+        assert [one.similarity for one in row.evidence] == pytest.approx(list(cosines[doc_id, nearest]), abs=1e-8)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-slope * share - intercept)), abs=1e-6)
+        assert all(one.similarity < 0.999 or one.doc_id == doc_id for one in row.evidence)
+
+
+def test_the_examples_keep_both_bounds_and_are_weighted_back(spark, frame):
+    rows = [(doc_id, f"{doc_id:010d}" * (1 + 99 * (doc_id == 0))) for doc_id in range(100)]
+    labels = frame(LABELS, [(doc_id, int(doc_id < 20)) for doc_id, _ in rows])
+    for count, size in ((6, 999), (50, 65)):
+        chosen = toxicity._choose_examples(one_text_per_id(documents(spark, rows)), labels, count, size)
+        weighted = zip(chosen["toxic"].to_pylist(), chosen["weight"].to_numpy().round(9), strict=True)
+        assert Counter(weighted) == {(0, 1.6): 6, (1, 0.4): 6}
 
 
 def test_unseen_and_odd_texts_are_scored_with_evidence(spark, frame):
@@ -46,7 +110,7 @@ def test_unseen_and_odd_texts_are_scored_with_evidence(spark, frame):
     found = per_document(score_toxicity(documents(spark, rows), frame(LABELS, labels), max_examples=250))
     assert found.keys() == by_id(rows).keys()
     assert {doc_id for doc_id, row in found.items() if row.score >= 0.7} == {*range(5, 401, 5), 401, 402, 403}
-    assert found[403].score == found[5].score and found[-1].score == found[-2].score == found[1].score < 0.1
+    assert found[403].score == found[5].score and found[-1].score == found[-2].score <= found[1].score < 0.1
     assert found[401].terms == ["graw*", "grawl*", "grawli*", "grawlix*"]
     assert all(toxic[neighbour.doc_id] and neighbour.doc_id <= 300 for neighbour in found[305].evidence)
 
