@@ -1,4 +1,4 @@
-"""Bin packing for one group of pieces: best fit, then a local search by exchanges.
+"""Bin packing: best fit on a histogram of lengths, and a local search by exchanges within a group of bins.
 
 Shifting load from an emptier bin to a fuller one raises the sum of squared fills. Each such step moves free space
 towards the emptiest bins, until they hold nothing and disappear (Loh, Golden and Wasil, "Solving the
@@ -8,22 +8,50 @@ one-dimensional bin packing problem with a weight annealing heuristic", 2008).
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Sequence
-
-
-def best_fit(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """Bins of item numbers. Each item, longest first, goes where it leaves the least room."""
-    bins: list[list[int]] = []
-    rooms: list[tuple[int, int]] = []
-    for item in sorted(range(len(lengths)), key=lambda item: -lengths[item]):
-        place = bisect_left(rooms, (lengths[item], 0))
-        room, number = rooms.pop(place) if place < len(rooms) else (capacity, len(bins))
-        if number == len(bins):
-            bins.append([])
-        bins[number].append(item)
-        if room > lengths[item]:
-            insort(rooms, (room - lengths[item], number))
-    return bins
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+
+class Run(NamedTuple):
+    """The items from rank ``first`` on go into the bins from ``bin`` on, ``per_bin`` in each, after ``offset``."""
+
+    first: int
+    bin: int
+    per_bin: int
+    offset: int
+
+
+class Row(NamedTuple):
+    """``count`` bins from ``bin`` on that are filled alike and have ``room`` left."""
+
+    room: int
+    bin: int
+    count: int
+
+
+def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> tuple[list[Run], list[Row]]:
+    """Where best fit puts each item, ranked longest first, given how many have each length; and the bins it leaves.
+
+    Each item goes where it leaves the least room. A bin that has taken one is thus the best for the next of that
+    length too, so whole rows of bins are filled at once, and the work depends on the capacity but not on the items.
+    """
+    runs: list[Run] = []
+    rows: list[Row] = []
+    ranked = opened = 0
+    for length in sorted(histogram, reverse=True):
+        waiting = histogram[length]
+        while waiting:
+            place = bisect_left(rows, (length,))
+            row = rows.pop(place) if place < len(rows) else Row(capacity, opened, -(-waiting // (capacity // length)))
+            opened = max(opened, row.bin + row.count)
+            per_bin = min(row.room // length, waiting)
+            filled = min(row.count, waiting // per_bin)
+            runs.append(Run(ranked, row.bin, per_bin, capacity - row.room))
+            insort(rows, Row(row.room - per_bin * length, row.bin, filled))
+            if filled < row.count:
+                insort(rows, Row(row.room, row.bin + filled, row.count - filled))
+            ranked, waiting = ranked + filled * per_bin, waiting - filled * per_bin
+    return runs, sorted(rows, key=lambda row: row.bin)
 
 
 def improve(bins: Sequence[Sequence[int]], lengths: Sequence[int], capacity: int) -> list[list[int]]:

@@ -1,14 +1,14 @@
 """Pack tokenised documents into as few training sequences as possible, cutting only those that cannot fit.
 
-Pieces are dealt into groups of bounded size. Each group is packed by best fit and improved by a local search that
-exchanges pieces between underfull sequences. Sequences that stay underfull are dealt out again to meet others.
+Best fit is planned for all pieces at once, on the histogram of their lengths, and each piece finds its place by its
+rank. The sequences that this leaves underfull are dealt into groups of bounded size, where a local search exchanges
+pieces between them until some are empty. Those that stay underfull are dealt out again to meet others.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, map_batches, offsets_of, ranges, text_slices
-from skyledger.llm.bin_search import best_fit, improve
+from skyledger.llm.bin_search import improve, plan_best_fit
 from skyledger.llm.corpus import texts
 from skyledger.llm.tokens import ENCODED_BYTES, TextEncoder
 from skyledger.operators.frames import union_all
+from skyledger.operators.lookup import Lookup
+from skyledger.operators.numbering import with_row_numbers
 from skyledger.session import checkpoint_as_table
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PLACEMENT = ("sequence_id", "offset", "sequence_length")
-# A pass is repeated if it emptied at least this share of its sequences or filled this share of its pieces.
-WORTHWHILE = 0.1
+_PLACED = "doc_id long, piece int, length long, sequence_id long, offset long, sequence_length long"
 
 
 def cut_pieces(documents: DataFrame, tokenizer: Broadcast[str], end_id: int, capacity: int = 4096) -> DataFrame:
@@ -39,27 +40,29 @@ def cut_pieces(documents: DataFrame, tokenizer: Broadcast[str], end_id: int, cap
     return map_batches(texts(documents), _cut, PIECES, tokenizer=tokenizer, end_id=end_id, capacity=capacity)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_pieces: int = 4096) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_pieces: int = 4096, passes: int = 3) -> DataFrame:
     """Give each of the ``cut_pieces`` a ``sequence_id``, its ``offset`` there and that ``sequence_length``.
 
-    Offsets are gapless from 0. Only ``doc_id``, ``piece`` and ``length`` are needed; other columns are carried
-    along, except those with the names of the results. Ties go by id, so the packing does not depend on the order
-    or partitioning of the rows. A task works on about ``group_pieces`` pieces at a time.
+    There are never more sequences than best fit over all pieces needs. Offsets are gapless from 0. Only ``doc_id``,
+    ``piece`` and ``length`` are needed; other columns are carried along, except those with the names of the results.
+    Ties go by id, so the packing does not depend on the order or partitioning of the rows. The search makes
+    ``passes`` over the underfull sequences, in groups of about ``group_pieces`` pieces.
     """
-    unplaced = {name: F.lit(None).cast("long") for name in PLACEMENT}
-    pending = checkpoint_as_table(pieces.drop(*PLACEMENT).withColumns(unplaced))
-    waiting, sequences, dealt_by, finished = pending.count(), None, ["doc_id", "piece"], []
-    for number in count():
-        groups = max(1, math.ceil(waiting / group_pieces))
-        grouped = pending.groupBy(F.pmod(F.xxhash64(*dealt_by, F.lit(number)), F.lit(groups)))
-        packed = checkpoint_as_table(grouped.applyInArrow(_packer(capacity, number), pending.schema))
-        pending = packed.where(F.col("sequence_length") < capacity)
-        left, underfull = pending.agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
-        stalled = sequences is not None and min(left / waiting, underfull / sequences) > 1 - WORTHWHILE
-        if groups == 1 or underfull <= 1 or stalled:
-            return union_all([*finished, packed])
+    pieces = checkpoint_as_table(pieces.drop(*PLACEMENT))
+    packed = _best_fit(pieces.selectExpr("bigint(doc_id)", "int(piece)", "bigint(length)"), capacity)
+    finished = []
+    for number in range(passes):
+        packed = checkpoint_as_table(packed)
+        underfull = packed.where(F.col("sequence_length") < capacity)
+        groups = max(1, math.ceil(underfull.count() / group_pieces))
         finished.append(packed.where(F.col("sequence_length") == capacity))
-        waiting, sequences, dealt_by = left, underfull, ["sequence_id"]
+        # Best fit numbers alike sequences in a row, so dealing them out in turn gives every group every kind of room.
+        turn = F.xxhash64("sequence_id", F.lit(number)) if number else F.col("sequence_id")
+        packed = underfull.groupBy(F.pmod(turn, F.lit(groups))).applyInArrow(_searcher(capacity), _PLACED)
+        if groups == 1:
+            break
+    places = Lookup.of(union_all([*finished, checkpoint_as_table(packed)]).drop("length"), "doc_id", "piece")
+    return places.join(pieces, None)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -93,25 +96,41 @@ def _cut(batches: Batches, tokenizer: Broadcast[str], end_id: int, capacity: int
         )
 
 
-def _packer(capacity: int, pass_number: int) -> Callable[[tuple[pa.Scalar], pa.Table], pa.Table]:
-    return lambda key, rows: _pack_group(key[0].as_py(), rows, capacity, pass_number)
+def _best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
+    """The driver sees one count for each length."""
+    length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    histogram = dict(pieces.groupBy(length).count().collect())
+    if None in histogram:
+        raise ValueError(f"every piece must have a length from 1 to {capacity}")
+    plan = tuple(np.array(part, np.int64).T for part in plan_best_fit(histogram, capacity))
+    ranked = with_row_numbers(pieces, "rank", F.desc("length"), "doc_id", "piece")
+    shared = pieces.sparkSession.sparkContext.broadcast(plan)
+    return map_batches(ranked, _place, _PLACED, plan=shared, capacity=capacity)
 
 
-def _pack_group(group: int, rows: pa.Table, capacity: int, pass_number: int) -> pa.Table:
-    rows = rows.sort_by([(name, "ascending") for name in ("sequence_id", "doc_id", "piece")])
-    lengths = rows["length"].to_numpy()
-    if not ((lengths >= 1) & (lengths <= capacity)).all():
-        raise ValueError(f"every piece must have a length from 1 to {capacity}")
-    if pass_number:
-        borders = np.flatnonzero(np.diff(rows["sequence_id"].to_numpy())) + 1
-        bins = [members.tolist() for members in np.split(np.arange(len(rows)), borders)]
-    else:
-        bins = best_fit(lengths.tolist(), capacity)
+def _place(batches: Batches, plan: Broadcast[tuple[np.ndarray, np.ndarray]], capacity: int) -> Batches:
+    for batch in filter(len, batches):
+        (runs, (rooms, first_bins, _)), ranks = plan.value, batch["rank"].to_numpy()
+        first, first_bin, per_bin, offset = runs[:, np.searchsorted(runs[0], ranks, "right") - 1]
+        further, earlier = np.divmod(ranks - first, per_bin)
+        room = rooms[np.searchsorted(first_bins, first_bin + further, "right") - 1]
+        placement = (first_bin + further, offset + earlier * batch["length"].to_numpy(), capacity - room)
+        yield pa.record_batch([*batch.columns[:3], *placement], [*batch.schema.names[:3], *PLACEMENT])
+
+
+def _searcher(capacity: int) -> Callable[[pa.Table], pa.Table]:
+    return lambda rows: _search_group(rows, capacity)
+
+
+def _search_group(rows: pa.Table, capacity: int) -> pa.Table:
+    """The sequences that are left take the group's lowest ids."""
+    rows = rows.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    lengths, (ids, starts) = rows["length"].to_numpy(), np.unique(rows["sequence_id"], return_index=True)
+    bins = [members.tolist() for members in np.split(np.arange(len(rows)), starts[1:])]
     bins = improve(bins, lengths.tolist(), capacity)
 
     order, sizes = np.concatenate(bins), np.array([len(members) for members in bins])
     number, places = np.repeat(np.arange(len(bins)), sizes), offsets_of(lengths[order])
     borders = places[offsets_of(sizes)]
-    first_id = pass_number << 54 | group << 24
-    placement = (first_id + number, places[:-1] - borders[number], np.diff(borders)[number])
+    placement = (ids[number], places[:-1] - borders[number], np.diff(borders)[number])
     return pa.table([*rows.drop_columns(PLACEMENT).take(order).columns, *placement], rows.column_names)

@@ -4,18 +4,47 @@ from __future__ import annotations
 
 import math
 import random
+from bisect import bisect_left, insort
+from collections import Counter
 from itertools import combinations, permutations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyledger.llm.bin_search import best_fit, improve
+from skyledger.llm.bin_search import improve, plan_best_fit
 from skyledger.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from skyledger.llm.tokens import share_tokenizer
 from tests.llm.corpora import by_id, documents, prose, with_odd_rows
 
 
+def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
+    """Bins of item numbers. Each item in turn, longest first, goes where it leaves the least room."""
+    bins, rooms = [], []
+    for item in sorted(range(len(lengths)), key=lambda item: -lengths[item]):
+        place = bisect_left(rooms, (lengths[item], 0))
+        room, number = rooms.pop(place) if place < len(rooms) else (capacity, len(bins))
+        if number == len(bins):
+            bins.append([])
+        bins[number].append(item)
+        insort(rooms, (room - lengths[item], number))
+    return bins
+
+
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """The optimum, from every way of putting each item into a bin."""
+    packings = {()}
+    for length in lengths:
+        packings = {
+            tuple(sorted([*fills[:place], fill + length, *fills[place + 1 :]]))
+            for fills in packings
+            for place, fill in enumerate([*fills, 0])
+            if fill + length <= capacity
+        }
+    return min(map(len, packings))
+
+
 def sequence_lengths(placed: list, capacity: int) -> dict[int, int]:
     """The length of each sequence, whose pieces must follow each other without a gap."""
     filled: dict[int, int] = {}
@@ -51,6 +80,37 @@ def test_leftovers_of_many_groups_are_packed_together_in_any_row_order(frame):
     assert sorted(pack_pieces(frame(schema, rows[::-1]).repartition(5), 1000, 150).collect()) == sorted(placed)
 
 
+@pytest.mark.parametrize(("shortest", "longest", "least_gain"), [(1, 4096, 0), (700, 1700, 100)])
+def test_many_pieces_never_need_more_sequences_than_plain_best_fit(frame, shortest, longest, least_gain):
+    draw = random.Random(2)
+    lengths = [draw.randint(shortest, longest) for _ in range(20_000)]
+    pieces = frame("doc_id bigint, piece int, length bigint", [(at, 0, length) for at, length in enumerate(lengths)])
+    placed = pack_pieces(pieces, group_pieces=1000).collect()
+    assert [row.length for row in sorted(placed)] == lengths
+    assert len(sequence_lengths(placed, 4096)) <= len(best_fit(lengths, 4096)) - least_gain
+
+
+def test_small_cases_are_packed_optimally_nearly_always():
+    draw = random.Random(3)
+    cases = [[draw.randint(4, 16) for _ in range(draw.randint(5, 9))] for _ in range(150)]
+    excess = Counter(len(improve(best_fit(case, 30), case, 30)) - fewest_bins(case, 30) for case in cases)
+    assert excess[0] >= 148 and excess.keys() <= {0, 1}
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 12), max_size=80))
+def test_the_plan_on_a_histogram_fills_the_bins_as_plain_best_fit_does(lengths):
+    _, rows = plan_best_fit(Counter(lengths), 12)
+    fills = [sum(lengths[item] for item in items) for items in best_fit(lengths, 12)]
+    assert [12 - row.room for row in rows for _ in range(row.count)] == fills
+
+
+@pytest.mark.parametrize("length", [None, 0, 11])
+def test_a_piece_that_fits_no_sequence_is_refused(frame, length):
+    with pytest.raises(ValueError, match="from 1 to 10"):
+        pack_pieces(frame("doc_id bigint, piece int, length bigint", [(1, 0, length)]), 10)
+
+
 def test_pieces_that_cannot_share_a_sequence_end_the_search(frame):
     pieces = frame("doc_id bigint, piece int, length bigint", [(doc_id, 0, 6) for doc_id in range(50)])
     assert len(sequence_lengths(pack_pieces(pieces, 10, group_pieces=5).collect(), 10)) == 50
