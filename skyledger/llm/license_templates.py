@@ -7,39 +7,73 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A block of text earns ``label`` if it holds at least the share ``containment`` of this text's distinct words.
+    """A passage earns ``label`` if it holds at least the share ``containment`` of this text's distinct words.
 
-    The words of a ``verbatim`` template must also stand there in a row.
+    The words of a ``verbatim`` template must also stand there in a row, and so must those of each ``required``
+    phrase. A few words in any order say nothing, so names are verbatim, and notices require what sets them apart.
     """
 
     label: str
     text: str
     containment: float = 1.0
     verbatim: bool = False
+    required: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not 0 < self.containment <= 1:
             raise ValueError("containment must be in (0, 1]")
 
 
+def _names(label: str, *names: str) -> list[Template]:
+    return [Template(label, name, verbatim=True) for name in names]
+
+
+def _gnu_notice(label: str, name: str, version: str) -> Template:
+    """The notice that all GNU licenses ask to be put in each file."""
+    text = (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as"
+        f" published by the Free Software Foundation, either version {version} of the License, or (at your option)"
+        " any later version."
+    )
+    return Template(label, text, 0.75, required=(name, f"version {version}"))
+
+
 # The names by which a text refers to a family of licenses.
+FAMILY_NAMES = (
+    *_names("gpl", "GNU General Public License"),
+    *_names("apache", "Apache License"),
+    *_names("cc-by", "CC BY"),
+    *_names("mit", "MIT License"),
+)
+
+# The names of single licenses. Here and below, labels are SPDX identifiers where there is one.
 LICENSE_NAMES = (
-    Template("gpl", "GNU General Public License", verbatim=True),
-    Template("apache", "Apache License", verbatim=True),
-    Template("cc-by", "CC BY", verbatim=True),
-    Template("mit", "MIT License", verbatim=True),
+    *_names("agpl", "GNU Affero General Public License"),
+    *_names("all-rights-reserved", "All rights reserved"),
+    *_names("apache-2.0", "Apache License, Version 2.0", "Apache License 2.0"),
+    *_names("cc-by-4.0", "CC BY 4.0", "Creative Commons Attribution 4.0"),
+    *_names("cc-by-nc", "CC BY-NC", "Creative Commons Attribution-NonCommercial"),
+    *_names("cc-by-nd", "CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
+    *_names("cc-by-sa", "CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    *_names("cc0-1.0", "CC0 1.0"),
+    *_names("gpl-2.0", "GNU General Public License, version 2", "GNU General Public License v2"),
+    *_names("gpl-3.0", "GNU General Public License, version 3", "GNU General Public License v3"),
+    *_names("lgpl", "GNU Lesser General Public License"),
+    *_names("mpl-2.0", "Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"),
 )
 
-# The licenses' own notices and opening clauses, labelled by SPDX identifier where there is one.
+# The licenses' standard notices and granting clauses.
 LICENSE_NOTICES = (
-    Template("agpl-3.0", "GNU Affero General Public License"),
-    Template("all-rights-reserved", "All rights reserved"),
-    Template("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    _gnu_notice("agpl-3.0", "GNU Affero General Public License", "3"),
     Template(
         "apache-2.0",
-        "Unless required by applicable law or agreed to in writing, software distributed under the License is"
-        ' distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
-        0.85,
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'
+        " compliance with the License. You may obtain a copy of the License at"
+        " http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,"
+        ' software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR'
+        " CONDITIONS OF ANY KIND, either express or implied.",
+        0.8,
+        required=("Apache",),
     ),
     Template(
         "bsd",
@@ -48,22 +82,16 @@ LICENSE_NOTICES = (
         " notice, this list of conditions and the following disclaimer.",
         0.85,
     ),
-    Template("cc-by-4.0", "Creative Commons Attribution 4.0 International License"),
-    Template("cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    Template("cc0-1.0", "CC0 1.0 Universal Public Domain Dedication", 0.85),
-    Template("gpl-2.0", "GNU General Public License, version 2"),
-    Template("gpl-3.0", "GNU General Public License, version 3"),
+    _gnu_notice("gpl-2.0", "GNU General Public License", "2"),
+    _gnu_notice("gpl-3.0", "GNU General Public License", "3"),
     Template(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
         " hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
         0.9,
     ),
-    Template("lgpl", "GNU Lesser General Public License"),
+    _gnu_notice("lgpl-2.1", "GNU Lesser General Public License", "2.1"),
+    _gnu_notice("lgpl-3.0", "GNU Lesser General Public License", "3"),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
@@ -71,8 +99,18 @@ LICENSE_NOTICES = (
         " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies",
         0.85,
     ),
-    Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", 0.9),
-    Template("unlicense", "This is free and unencumbered software released into the public domain.", 0.9),
+    Template(
+        "mpl-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        0.85,
+        required=("Mozilla Public License", "2.0"),
+    ),
+    Template(
+        "unlicense",
+        "This is free and unencumbered software released into the public domain.",
+        0.9,
+        required=("unencumbered software",),
+    ),
 )
 
-TEMPLATES = LICENSE_NAMES + LICENSE_NOTICES
+TEMPLATES = FAMILY_NAMES + LICENSE_NAMES + LICENSE_NOTICES

@@ -2,8 +2,11 @@
 
 Words are ordered by their frequency in the corpus, rarest first. A block that holds enough of a template must hold
 one of the template's first few words, so only blocks around such words are formed. A length and a positional filter
-thin these out, and the rest are counted exactly (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
-duplicate detection", 2008).
+thin these out (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008). Through the
+rest slides a window as long as the template, whose overlap is counted exactly at every place.
+
+For a template of ``n`` words, let its *stride* be the least power of two that is at least ``n``. Its blocks are two
+strides long and start at each multiple of one, so every window lies wholly in the block in whose first half it starts.
 """
 
 from __future__ import annotations
@@ -15,18 +18,18 @@ from dataclasses import astuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import (
     Batches,
-    flat_bytes,
     lists_between,
     map_batches,
     offsets_of,
     ranges,
-    strings_between,
+    split_words,
     text_slices,
+    word_alphabet,
 )
 from skyledger.llm.corpus import ALPHANUMERIC_WORD, texts, words
 from skyledger.llm.license_templates import TEMPLATES, Template
@@ -35,19 +38,18 @@ from skyledger.session import checkpoint_as_table
 # The templates and their words are broadcast, so their size has a bound. All SPDX license texts would fit.
 MOST_TEMPLATE_CHARACTERS = 8 << 20
 
-# Lower-cases A to Z and blanks all other ASCII but letters and digits, which leaves the ``ALPHANUMERIC_WORD``s.
-_SEPARATORS = bytes(range(0x21)) + string.punctuation.encode() + b"\x7f"
-_TO_WORDS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)).lower()
+# Splits texts into their ``ALPHANUMERIC_WORD``s.
+_ALPHABET = word_alphabet(string.ascii_letters + string.digits)
 _BLOCKS = "doc_id long, n_words long, stride int, start int, block array<string>"
 
 
 def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """Per document: ``n_words``, its ``matches``, their sorted ``labels``, and the best containment as ``score``.
 
-    For a template of ``n`` words, let ``s`` be the least power of two that is at least ``n``. Its blocks are the
-    ``2 s`` words from each multiple of ``s`` on, so any passage as long as the template lies wholly in one.
-    A match has the ``start`` and ``end`` of a block, in words from 0, the ``label``, the ``containment`` and the
-    flag ``verbatim``. For a verbatim template it is one occurrence instead of a block.
+    A template is tried on every window of as many consecutive words as it has, or on all of a shorter text. A match
+    has the ``start`` and ``end`` of a window, in words from 0, the ``label``, the ``containment`` and the flag
+    ``verbatim``. Every occurrence of a verbatim template is a match. Of other windows that overlap in a row, only
+    the best is, and the first on a tie.
 
     Null and empty texts have no words, no matches and the score 0. Very long ones are searched whole. A template
     without words matches nothing. Documents are identified by ``one_per_id``; other columns are ignored; an empty
@@ -65,7 +67,7 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     )
     probes = dict(prefixes.groupBy("stride").agg(F.collect_set("word")).collect())
     blocks = checkpoint_as_table(map_batches(documents, _blocks, _BLOCKS, probes=probes))
-    matches = _verify(_candidates(blocks, frequencies, prefixes), ordered)
+    matches = _best_windows(_verify(_candidates(blocks, frequencies, prefixes), ordered))
 
     listed = matches.groupBy("doc_id").agg(F.sort_array(F.collect_set("match")).alias("matches"))
     sizes = blocks.where("stride = 0").select("doc_id", "n_words")
@@ -82,13 +84,16 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     if sum(len(template.text) for template in templates) > MOST_TEMPLATE_CHARACTERS:
         raise ValueError(f"scan for at most {MOST_TEMPLATE_CHARACTERS} characters of templates at a time")
     rows = [(number, *astuple(template)) for number, template in enumerate(templates)]
-    table = spark.createDataFrame(rows, "template int, label string, text string, share double, verbatim boolean")
+    schema = "template int, label string, text string, share double, verbatim boolean, required array<string>"
+    table = spark.createDataFrame(rows, schema)
+    table = table.withColumn("required", F.transform("required", lambda text: words(text, ALPHANUMERIC_WORD)))
     table = table.coalesce(1).withColumn("phrase", words("text", ALPHANUMERIC_WORD)).where(F.size("phrase") > 0)
     return table.selectExpr(
         "template",
         "label",
         "verbatim",
         "phrase",
+        "required",
         "int(ceil(round(size(array_distinct(phrase)) * share, 9))) as needed",
         "int(pow(2, ceil(round(log2(size(phrase)), 9)))) as stride",
     )
@@ -119,35 +124,41 @@ def _candidates(blocks: DataFrame, frequencies: DataFrame, prefixes: DataFrame)
 
 
 def _verify(candidates: DataFrame, templates: DataFrame) -> DataFrame:
-    """Count each candidate's overlap, and turn those that suffice into matches."""
-    wanted = templates.select("template", "label", "verbatim", "phrase", "needed", F.col("tokens").alias("members"))
+    """The windows of the candidate blocks that meet their template, with their ``overlap``."""
+    wanted = templates.drop("stride").withColumnRenamed("tokens", "members")
     counted = candidates.join(F.broadcast(wanted), "template")
-    contained = counted.withColumn("overlap", F.size(F.array_intersect("tokens", "members"))).where("overlap >= needed")
+    contained = counted.where(F.size(F.array_intersect("tokens", "members")) >= F.col("needed"))
+    slid = contained.withColumn("skip", F.explode(F.sequence(F.lit(0), F.col("stride") - 1))).withColumns(
+        {"start": F.col("start") + F.col("skip"), "window": F.slice("block", F.col("skip") + 1, F.size("phrase"))}
+    )
+    windows = slid.withColumn("overlap", F.size(F.array_intersect("window", "members")))
 
-    def spells_phrase(skip: Column) -> Column:
-        return F.slice("block", skip + 1, F.size("phrase")) == F.col("phrase")
+    def spelled(some_words: Column | str) -> Column:
+        return F.concat_ws(" ", F.lit(""), some_words, F.lit(""))
 
-    occurrences = F.filter(F.sequence(F.lit(0), F.col("stride") - 1), spells_phrase)
-    placed = contained.withColumn("skip", F.explode(F.when(F.col("verbatim"), occurrences).otherwise(F.lit([0]))))
-    start = (F.col("start") + F.col("skip")).cast("long")
-    end = start + F.size(F.when(F.col("verbatim"), F.col("phrase")).otherwise(F.col("block")))
-    containment = F.col("overlap") / F.size("members")
-    match = F.struct(start.alias("start"), end.alias("end"), "label", containment.alias("containment"), "verbatim")
-    return placed.select("doc_id", match.alias("match"))
+    return (
+        windows.where("(skip + size(phrase) <= size(block) or start = 0) and overlap >= needed")
+        .where("not verbatim or window = phrase")
+        .where(F.forall("required", lambda phrase: spelled("window").contains(spelled(phrase))))
+    )
 
 
-def _split(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, end to end, and the number of each word's text."""
-    data, offsets = flat_bytes(text)
-    pieces = pc.ascii_split_whitespace(strings_between(data.tobytes().translate(_TO_WORDS), offsets))
-    is_word = pc.not_equal(pieces.flatten(), "")
-    return pieces.flatten().filter(is_word), pc.list_parent_indices(pieces).filter(is_word).to_numpy()
+def _best_windows(windows: DataFrame) -> DataFrame:
+    start = F.col("start").cast("long")
+    facts = ("label", (F.col("overlap") / F.size("members")).alias("containment"), "verbatim")
+    match = F.struct(start.alias("start"), (start + F.size("window")).alias("end"), *facts)
+    in_order = Window.partitionBy("doc_id", "template").orderBy("match.start")
+    overlaps = ~F.col("match.verbatim") & (F.col("match.start") < F.lag("match.end", 1, 0).over(in_order))
+    flagged = windows.select("doc_id", "template", match.alias("match")).withColumn("opens", ~overlaps)
+    rows = flagged.withColumn("row", F.count_if("opens").over(in_order)).groupBy("doc_id", "template", "row")
+    return rows.agg(F.min_by("match", F.struct(-F.col("match.containment"), "match.start")).alias("match"))
 
 
 def _count_words(batches: Batches, vocabulary: list[str]) -> Batches:
     known, counts = pa.array(vocabulary, pa.string()), np.zeros(len(vocabulary), np.int64)
     for batch in text_slices(batches):
-        counts += np.bincount(pc.index_in(_split(batch["text"])[0], known).drop_null(), minlength=len(known))
+        found, _ = split_words(batch["text"], _ALPHABET)
+        counts += np.bincount(pc.index_in(found, known).drop_null(), minlength=len(known))
     yield pa.record_batch({"word": known, "frequency": counts})
 
 
@@ -155,7 +166,7 @@ def _blocks(batches: Batches, probes: dict[int, list[str]]) -> Batches:
     """The blocks that hold one of the prefix words for their stride, and for every text an empty one of stride 0."""
     any_probe = pa.array(set().union(*probes.values()), pa.string())
     for batch in text_slices(batches):
-        found, owners = _split(batch["text"])
+        found, owners = split_words(batch["text"], _ALPHABET)
         bounds = offsets_of(np.bincount(owners, minlength=len(batch)))
         hits = np.flatnonzero(pc.is_in(found, any_probe))
         places = {0: np.arange(len(batch)) << 32}

@@ -9,6 +9,7 @@ from skyledger.llm.conversation_trie import build_trie, describe_nodes
 from skyledger.llm.decontamination import find_contamination
 from skyledger.llm.divergence import audit_sources
 from skyledger.llm.language import identify_languages, train_language_model
+from skyledger.llm.license_templates import FAMILY_NAMES
 from skyledger.llm.licenses import scan_licenses
 from skyledger.llm.packing import cut_pieces, pack_pieces
 from skyledger.llm.quality import assess_quality
@@ -60,8 +61,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages as WARC files, and report what a reader finds there for each page."""
-    files = write_archives(read_table(spark, folder, "pages"), scratch_folder(spark, "warc"))
-    records = resolve_revisits(read_archives(files, keep_payloads=False).records)
+    output = scratch_folder(spark, "warc")
+    archives = read_archives(write_archives(read_table(spark, folder, "pages"), output), keep_payloads=False)
+    archives.gaps.write.parquet(f"{output}/gaps")
+    if not archives.gaps.isEmpty():
+        raise OSError(f"some pages did not survive in the new archives; see {output}/gaps")
+    records = resolve_revisits(archives.records)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
@@ -77,7 +82,9 @@ def exported_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document names a license, and which licenses its notices point to."""
     scanned = scan_licenses(read_table(spark, folder, "documents"))
-    return scanned.withColumn("named", F.filter("matches", lambda match: match["verbatim"])).select(
+    families = [name.label for name in FAMILY_NAMES]
+    named = F.filter("matches", lambda match: match["verbatim"] & match["label"].isin(families))
+    return scanned.withColumn("named", named).select(
         "doc_id",
         "n_words",
         F.size("named").cast("long").alias("n_base"),
@@ -158,11 +165,11 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     return describe_nodes(build_trie(read_table(spark, folder, "conversations")))
 
 
-def sequence_layout(documents: DataFrame) -> DataFrame:
-    """Tokenise and pack documents. Each piece carries the CRC-32 of its ids in place of the ids."""
+def sequence_layout(documents: DataFrame, keep_ids: bool = False) -> DataFrame:
+    """Tokenise and pack documents. Each piece carries the CRC-32 of its ``ids``, and on request these too."""
     tokenizer = share_tokenizer(documents.sparkSession, TOKENIZER_FILE)
-    pieces = cut_pieces(documents, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = cut_pieces(documents, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces if keep_ids else pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def _in_fold(remainder: int, folds: int) -> Column:

@@ -1,4 +1,4 @@
-"""The filtered join finds every block that a test of all blocks finds."""
+"""The filtered join finds every passage that a test at every word finds."""
 
 from __future__ import annotations
 
@@ -13,14 +13,20 @@ from tests.llm.corpora import alphanumeric_words, by_id, documents, per_document
 def brute_force(text: str, templates=TEMPLATES) -> list[tuple]:
     words, matches = alphanumeric_words(text), set()
     for template in templates:
-        phrase = alphanumeric_words(template.text)
-        stride, members = 1 if template.verbatim else 1 << (len(phrase) - 1).bit_length(), set(phrase)
-        for start in range(0, len(words) if phrase else 0, stride):
-            block = words[start : start + (len(phrase) if template.verbatim else 2 * stride)]
-            overlap = len(members.intersection(block))
-            enough = overlap >= math.ceil(round(template.containment * len(members), 9))
-            if block == phrase if template.verbatim else enough:
-                matches.add((start, start + len(block), template.label, overlap / len(members), template.verbatim))
+        phrase, rows = alphanumeric_words(template.text), []
+        members, required = set(phrase), [f" {' '.join(alphanumeric_words(text))} " for text in template.required]
+        needed = math.ceil(round(template.containment * len(members), 9))
+        if not phrase or len(members.intersection(words)) < needed:
+            continue
+        for start in range(max(len(words) - len(phrase), 0) + 1):
+            window = words[start : start + len(phrase)]
+            overlap = len(members.intersection(window))
+            is_met = window == phrase if template.verbatim else overlap >= needed
+            if is_met and all(part in f" {' '.join(window)} " for part in required):
+                if template.verbatim or not rows or start >= rows[-1][-1][1]:
+                    rows.append([])
+                rows[-1].append((start, start + len(window), template.label, overlap / len(members), template.verbatim))
+        matches.update(max(row, key=lambda match: match[3]) for row in rows)
     return sorted(matches)
 
 
@@ -45,6 +51,24 @@ def test_names_and_reworded_notices_are_found_among_odd_rows(spark):
     assert (found[1].score, found[3].score, found[-1].score) == (1, 0, 0) and 0.85 < found[4].score < 1
 
 
+def test_labels_are_true_wherever_a_statement_stands(spark):
+    notice = (
+        "Frob is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public"
+        " License as published by the Free Software Foundation; either version {} of the License, or any later one."
+    )
+    statements = {
+        "Sent by Ann, cc Bob in Raleigh NC": [],
+        "GNU General Public License version 3, section 2": ["gpl", "gpl-3.0"],
+        notice.format("", "3"): ["gpl", "gpl-3.0"],
+        notice.format("", "2"): ["gpl", "gpl-2.0"],
+        notice.format("Lesser ", "2.1"): ["lgpl", "lgpl-2.1"],
+    }
+    cases = [(statement, offset) for statement in statements for offset in range(130)]
+    texts = (f"{prose(1, offset)} {statement} {prose(2, offset % 3 * 40)}" for statement, offset in cases)
+    found = scan(spark, list(enumerate(texts)))
+    assert [found[doc_id].labels for doc_id in range(len(cases))] == [statements[statement] for statement, _ in cases]
+
+
 def test_the_filters_lose_no_block(spark):
     draw, letters = random.Random(5), "aaaabbbccdefghijklmnop"
     rows = [(doc_id, " ".join(draw.choices(letters, k=draw.randint(0, 70)))) for doc_id in range(60)]
@@ -53,6 +77,7 @@ def test_the_filters_lose_no_block(spark):
         for size in (0, 1, 2, 3, 4, 5, 8, 13)
         for share in (0.6, 0.8, 1.0)
     ]
+    templates.append(Template("required", "a b c d e f", 0.5, required=("a b", "C")))
     assert any(row.matches for row in scan(spark, rows, templates).values())
 
 
