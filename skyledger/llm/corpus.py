@@ -8,6 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.frames import with_column_once
 from skyledger.operators.lookup import Lookup
 
 # A run of digits, small ASCII letters and characters beyond ASCII; a run of anything but ASCII white space.
@@ -63,20 +64,22 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
+    """The documents, one per id and with all their columns, whose ``doc_id`` is not in ``unwanted``."""
     whole = documents.select("doc_id", F.struct("*").alias("row"))
-    return Lookup.of(unwanted.select("doc_id"), "doc_id").join(whole, "doc_id", "left_anti").select("row.*")
+    return Lookup.of(unwanted.select("doc_id"), "doc_id").join(whole, None, "left_anti").select("row.*")
 
 
 def edited(documents: DataFrame, edits: DataFrame, apply: Callable[[Column, Column], Column]) -> DataFrame:
     """The documents with ``apply(text, edit)`` as their text wherever ``edits`` has a row ``(doc_id, edit)``.
 
-    A column ``n_chars`` follows the new text. Every other column and document stays as it is.
+    A document whose new text is null goes, so that one join both edits and drops. A column ``n_chars`` follows the
+    new text. Every other column and document stays as it is.
     """
     whole = documents.select("doc_id", F.struct("*").alias("row"))
-    joined = Lookup.of(edits.toDF("doc_id", "edit"), "doc_id").join(whole, "doc_id", "left")
+    joined = Lookup.of(edits.toDF("doc_id", "edit"), "doc_id").join(whole, None, "left")
     changes = F.col("edit").isNotNull()
-    joined = joined.withColumn("text", apply(F.when(changes, F.col("row.text").cast("string")), F.col("edit")))
+    new_text = apply(F.when(changes, F.col("row.text").cast("string")), F.col("edit"))
+    joined = with_column_once(joined, "text", new_text).where(~changes | F.col("text").isNotNull())
     row = F.col("row").withField("text", F.when(changes, F.col("text")).otherwise(F.col("row.text")))
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, byte_class, flat_bytes, lists_between, map_batches, offsets_of, text_slices
-from skyledger.llm.corpus import edited, one_per_id, texts, without
+from skyledger.llm.corpus import edited, one_per_id, texts
 from skyledger.operators.lookup import Lookup
 from skyledger.session import checkpoint_as_table
 
@@ -37,7 +37,7 @@ class QualityRules:
     # A line goes if it is in more than this many of a host's documents, and in more than this share of them.
     max_line_documents: int = 5
     max_line_share: float = 0.001
-    # A document is depleted if less than this share of its words is left.
+    # A document is depleted if its lost lines leave it less than this share of its words, or less than ``min_words``.
     min_kept_share: float = 0.3
 
 
@@ -52,10 +52,12 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules(), h
     numbers, from 0, those above the limits of their ``host``; ``n_removed_words`` and ``depleted`` follow from
     them. Equal texts count as one document there, so that copies do not wipe each other out.
 
-    Null and empty texts have no words and fail. Very long ones count whole. The null host is a host like any other.
-    Documents are identified by ``one_per_id``; other columns are ignored; an empty table gives no rows.
+    Null and empty texts have no words and fail. Very long ones count whole. The null host is a host like any other,
+    and that of all documents if the column is absent. Documents are identified by ``one_per_id``; other columns are
+    ignored; an empty table gives no rows.
     """
-    keyed = texts(documents, F.xxhash64(F.col(host).cast("string")).alias("host"))
+    hosts = F.col(host) if host in documents.columns else F.lit(None)
+    keyed = texts(documents, F.xxhash64(hosts.cast("string")).alias("host"))
     measured = checkpoint_as_table(map_batches(keyed.withColumn("text_hash", F.xxhash64("text")), _measure, _MEASURED))
     numbered = F.posexplode(F.arrays_zip("line_hashes", "line_words")).alias("number", "entry")
     lines = (
@@ -72,7 +74,7 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules(), h
     )
     n_words, lost = F.col("n_words"), F.coalesce("lost", F.lit(0))
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    depleted = n_words - lost < rules.min_kept_share * n_words
+    depleted = (lost > 0) & (n_words - lost < F.greatest(rules.min_kept_share * n_words, F.lit(rules.min_words)))
     return measured.join(removals, "doc_id", "left").select(
         "doc_id",
         *MEASURES,
@@ -88,8 +90,8 @@ def filter_quality(documents: DataFrame, rules: QualityRules = QualityRules(), h
     """The documents that ``assess_quality`` keeps, with all their columns and without their removed lines."""
     documents = one_per_id(documents)
     verdicts = checkpoint_as_table(assess_quality(documents, rules, host).select("doc_id", "kept", "removed_lines"))
-    edits = verdicts.where("kept and size(removed_lines) > 0").drop("kept")
-    return edited(without(documents, verdicts.where("not kept")), edits, _without_lines)
+    edits = verdicts.where("not kept or size(removed_lines) > 0").select("doc_id", F.struct("kept", "removed_lines"))
+    return edited(documents, edits, lambda text, edit: F.when(edit.kept, _without_lines(text, edit.removed_lines)))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

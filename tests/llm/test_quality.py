@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -47,6 +48,38 @@ def test_lines_that_a_host_repeats_go_and_can_deplete_a_document(spark, broadcas
     assert all(row.n_chars == len(row.text) for row in kept.values())
 
 
+def test_removed_lines_and_verdicts_equal_a_plain_count(spark):
+    draw, rules = random.Random(3), QualityRules(min_words=12, max_line_documents=3, max_line_share=0.1)
+    shared = [prose(seed, seed % 9) + spelling for seed in range(25) for spelling in ("", " 7", "\t 12", " 34 ")]
+    texts = ["\n".join([*draw.sample(shared, 8), prose(seed, seed % 20)]) for seed in range(100, 190)]
+    texts += [*texts[:9], *map(str.title, texts[9:30])]
+    hosts = {doc_id: draw.choice(["large", "large", "small", None]) for doc_id in range(len(texts))}
+
+    def normalised(line: str) -> str:
+        return re.sub("[0-9]", "0", " ".join(spaced_words(line.lower())))
+
+    having = defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        for line in (None, *map(normalised, text.split("\n"))):
+            having[hosts[doc_id], line].add(text)
+    found, outcomes = per_document(assess_quality(documents(spark, list(enumerate(texts)), hosts), rules)), set()
+    for doc_id, text in enumerate(texts):
+        host, lines = hosts[doc_id], list(map(normalised, text.split("\n")))
+        limit = max(3, 0.1 * len(having[host, None]))
+        removed = [number for number, line in enumerate(lines) if line and len(having[host, line]) > limit]
+        n_words, *_, repeats, _ = measures(text)
+        left = n_words - sum(len(lines[number].split()) for number in removed)
+        kept = left >= max(12, 0.3 * n_words) and 2 * repeats <= n_words
+        assert (found[doc_id].removed_lines, found[doc_id].kept) == (removed, kept)
+        outcomes.add((found[doc_id].base_failed, kept))
+    assert outcomes >= {(False, False), (False, True)}
+
+
+def test_too_few_remaining_words_deplete_a_document_and_the_host_may_be_absent(spark):
+    rows = [(doc_id, f"{prose(doc_id, 46 + doc_id)}\nshare this page with friends") for doc_id in range(7)]
+    assert per_document(filter_quality(documents(spark, rows).drop("source"))).keys() == {4, 5, 6}
+
+
 def test_a_line_must_also_exceed_the_share_of_its_host(spark):
     rows = [(doc_id, f"{prose(doc_id, 60)}\n{'rare' if doc_id < 4 else 'common'}") for doc_id in range(1, 11)]
     found = per_document(assess_quality(documents(spark, rows), QualityRules(max_line_documents=2, max_line_share=0.3)))
