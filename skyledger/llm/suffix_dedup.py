@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import edited, merge_spans, one_per_id, texts, without
+from skyledger.llm.corpus import edited, merge_spans, one_per_id, texts
 from skyledger.llm.suffix_index import HEAD_ROWS, SuffixIndex
 from skyledger.llm.suffix_sampling import sample_suffixes
 from skyledger.operators.lookup import Lookup
-from skyledger.session import checkpoint_as_table, scratch_folder
+from skyledger.session import scratch_folder
 
 
 def repeated_spans(
@@ -47,7 +47,7 @@ def remove_repeats(documents: DataFrame, **settings) -> DataFrame:
 
     The kept bytes may hold parts of characters. An empty table gives no rows.
     """
-    found = Lookup.of(repeated_spans(documents, **settings), "doc_id").join(texts(documents), "doc_id", "left")
+    found = Lookup.of(repeated_spans(documents, **settings), "doc_id").join(texts(documents), None, "left")
     cut = F.arrow_udf(_kept_bytes, "binary")(F.when(F.col("spans").isNotNull(), F.col("text")), "spans")
     return found.select(
         "doc_id",
@@ -58,25 +58,26 @@ def remove_repeats(documents: DataFrame, **settings) -> DataFrame:
     )
 
 
-def cut_repeats(documents: DataFrame, **settings) -> DataFrame:
+def cut_repeats(documents: DataFrame, min_words: int = 1, **settings) -> DataFrame:
     """The documents, with all their columns, after their ``repeated_spans`` are cut from the text.
 
-    A character that loses any byte goes whole. A document that loses all its bytes goes too.
+    A character that loses any byte goes whole. A document goes too if the cuts leave it fewer than ``min_words``.
     """
     documents = one_per_id(documents)
-    found = checkpoint_as_table(repeated_spans(documents, **settings))
-    sizes = documents.select("doc_id", F.octet_length(F.col("text").cast("string")).alias("covered"))
-    remaining = without(documents, found.join(sizes, ["doc_id", "covered"]))
-    return edited(remaining, found.select("doc_id", "spans"), F.arrow_udf(_kept_text, "string"))
+
+    def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([pieces and _kept_text(pieces, min_words) for pieces in _between(text, spans)], pa.string())
+
+    return edited(documents, repeated_spans(documents, **settings).drop("covered"), F.arrow_udf(cut, "string"))
 
 
 def _kept_bytes(text: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array([pieces and b"".join(pieces) for pieces in _between(text, spans)], pa.binary())
 
 
-def _kept_text(text: pa.Array, spans: pa.Array) -> pa.Array:
-    kept = (pieces and "".join(piece.decode(errors="ignore") for piece in pieces) for pieces in _between(text, spans))
-    return pa.array(kept, pa.string())
+def _kept_text(pieces: list[bytes], min_words: int) -> str | None:
+    kept = "".join(piece.decode(errors="ignore") for piece in pieces)
+    return kept if len(kept.encode().split(maxsplit=min_words)) >= min_words else None
 
 
 def _between(text: pa.Array, spans: pa.Array) -> Iterator[list[bytes] | None]:

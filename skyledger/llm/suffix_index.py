@@ -4,10 +4,15 @@ A batch gets a suffix array of its own, which is merged in suffix order with the
 levels and scanned for long common prefixes. Then levels of equally many batches merge, like the carries of a binary
 counter, so ``n`` batches leave at most ``log2(n) + 1`` levels and a suffix is rewritten as many times (Bentley and
 Saxe, "Decomposable searching problems", 1980). A level holds the bytes that it compares, and needs no old text.
+
+A stored level stays where it is: a Bloom filter of the batch's heads goes to its scan, and only the entries that pass
+are merged. Where too many entries share a head for one task, they are cut into entries of fewer windows each. Those
+have longer heads, by which they spread over many tasks, and take the same scan.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from dataclasses import dataclass
@@ -15,22 +20,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, flat_bytes, map_batches, offsets_of, whole_groups
-from skyledger.llm.corpus import window_starts
 from skyledger.llm.suffix_sampling import head_length
 from skyledger.operators.frames import no_rows, union_all
 from skyledger.operators.lookup import Lookup
+from skyledger.operators.sieves import BloomSieve
+from skyledger.session import checkpoint_as_table
 from skyledger.sources.filesystem import find, literal, touch
 
 # Equal entries are stored once. Their place is null then, because all their places have been reported as repeats.
 LEVEL = "suffix binary, before binary, doc_id long, start int"
 _ORDER = ("suffix", "before")
 SPANS = "doc_id long, start int, end int"
-# Entries with one head are scanned by one task up to this number, some megabytes.
-HEAD_ROWS = 8192
+# At most this many entries with one head meet in a task. More are each cut into up to this many narrower ones.
+HEAD_ROWS = 256
+BANDS = 12
 
 
 @dataclass(frozen=True)
@@ -55,8 +62,8 @@ class SuffixIndex:
         distinct = _with_only_place(suffixes.where(F.col("suffix").isNotNull()), *_ORDER)
         new = self._write_level(distinct.orderBy(*_ORDER), folder, 1)
 
-        whole = suffixes.join(new, ["doc_id", "start"], "left_anti").select("doc_id", "start", "end")
-        whole.union(self._merge_scan(new, list(levels.values()))).hint("rebalance").write.parquet(f"{folder}/repeats")
+        repeats = _collapsed(suffixes, new).union(self._merge_scan(new, list(levels.values())))
+        repeats.hint("rebalance").write.parquet(f"{folder}/repeats")
 
         size = number & -number
         if size > 1:
@@ -95,17 +102,28 @@ class SuffixIndex:
 
     def _merge_scan(self, new: DataFrame, levels: list[DataFrame]) -> DataFrame:
         """The repeats among the new entries and the stored ones that share a head with them."""
-        head = F.xxhash64(F.substring("suffix", 1, head_length(self.min_length)))
-        tagged = union_all([new.withColumn("is_new", F.lit(True)), *levels]).withColumn("head", head)
-        sizes = tagged.groupBy("head").agg(F.count("*").alias("entries"), F.count("is_new").alias("new"))
-        shared = sizes.where("entries > 1 and new > 0")
-        heads = Lookup.of(shared.select("head", (F.col("entries") > self.head_rows).alias("crowded")), "head")
-        entries = heads.join(tagged.withColumn("spread", F.xxhash64("suffix", "before")), "spread")
-        merged = entries.where("not crowded").select("head", *new.columns).repartition("head")
-        found = map_batches(merged.sortWithinPartitions("head", "suffix"), _scan, SPANS, min_length=self.min_length)
-        if heads.rows.where("crowded").isEmpty():
-            return found
-        return found.union(_compare_windows(entries.where("crowded"), self.min_length))
+        head, entries, found = head_length(self.min_length), new, []
+        if levels:
+            stored = union_all(levels).withColumn("head", _head_hash(head))
+            sieve = BloomSieve.of(new.select(_head_hash(head).alias("head")), new.count())
+            entries = new.union(checkpoint_as_table(sieve.sift(stored).drop("head")) if sieve else stored.drop("head"))
+        while True:
+            headed = entries.withColumns({"head": _head_hash(head), "spread": F.xxhash64(*_ORDER)})
+            sizes = headed.groupBy("head").count()
+            crowded = Lookup.of(sizes.where(F.col("count") > self.head_rows).select("head"), "head")
+            merged = crowded.join(headed, "spread", "left_anti").drop("spread").repartition("head")
+            in_order = merged.sortWithinPartitions("head", "suffix")
+            found.append(map_batches(in_order, _scan, SPANS, min_length=self.min_length, head=head))
+            if crowded.rows.isEmpty():
+                return union_all(found)
+            band = math.ceil((self.min_length - head + 1) / BANDS)
+            narrower = _narrow(crowded.join(headed, "spread", "left_semi"), self.min_length, band)
+            head, entries = self.min_length - band + 1, checkpoint_as_table(_with_only_place(narrower, *_ORDER))
+            found.append(_collapsed(narrower.where("doc_id is not null"), entries))
+
+
+def _head_hash(head: int) -> Column:
+    return F.xxhash64(F.substring("suffix", 1, head))
 
 
 def _with_only_place(rows: DataFrame, *keys: str) -> DataFrame:
@@ -114,29 +132,41 @@ def _with_only_place(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*place)
 
 
-def _compare_windows(entries: DataFrame, min_length: int) -> DataFrame:
-    """The repeats among entries whose head is too common for one task, by grouping their single windows.
+def _collapsed(entries: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The spans of those entries that ``_with_only_place`` has found to equal another."""
+    return entries.join(distinct, ["doc_id", "start"], "left_anti").select("doc_id", "start", "end")
+
+
+def _narrow(entries: DataFrame, min_length: int, band: int) -> DataFrame:
+    """Cut each entry into one for every ``band`` of *leads*, the distances at which windows start before the anchor.
 
-    The places of a common window never meet: they are what is left when the unique windows are taken away.
+    The anchor moves back by the band's least lead. All windows of a band then share all but ``band - 1`` of their
+    bytes, and equal windows still have the same lead and head.
     """
-    joined = entries.select("doc_id", "start", F.concat("before", "suffix").alias("bytes"))
-    windows = joined.withColumn("skip", window_starts(F.length("bytes"), min_length)).select(
+    bands = entries.selectExpr(
+        "doc_id",
+        "start",
+        "concat(before, suffix) as bytes",
+        "length(before) as anchor",
+        f"explode(sequence(int(({min_length} - length(suffix)) div {band} * {band}), length(before), {band})) as lead",
+    )
+    skip, moved = f"greatest(anchor - lead - {band - 1}, 0)", "(anchor - lead)"
+    stop = f"least({moved} + {min_length}, length(bytes))"
+    return bands.selectExpr(
+        f"substring(bytes, {moved} + 1, {stop} - {moved}) as suffix",
+        f"substring(bytes, {skip} + 1, {moved} - {skip}) as before",
         "doc_id",
-        (F.col("start") + F.col("skip")).alias("start"),
-        F.unhex(F.sha2(F.substring("bytes", F.col("skip") + 1, min_length), 256)).alias("digest"),
+        f"start + {skip} as start",
+        f"start + {stop} as end",
     )
-    unique = _with_only_place(windows, "digest")
-    repeated = windows.where(F.col("doc_id").isNotNull()).join(unique, ["doc_id", "start"], "left_anti")
-    return repeated.select("doc_id", "start", (F.col("start") + min_length).alias("end"))
 
 
-def _scan(batches: Batches, min_length: int) -> Batches:
+def _scan(batches: Batches, min_length: int, head: int) -> Batches:
     """Find the repeated windows of entries that arrive in suffix order.
 
     Two entries share the window that starts ``lead`` bytes before their anchors if they agree on that many bytes
     backwards and on the rest forwards. Either holds within runs of neighbours, in the order of that direction.
     """
-    head = head_length(min_length)
     for batch in whole_groups(batches, "head"):
         forwards = _common_prefixes(batch["suffix"], min_length)
         mirrored = pa.record_batch({"head": batch["head"], "bytes": pc.binary_reverse(batch["before"])})

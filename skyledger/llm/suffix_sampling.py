@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, flat_bytes, map_batches, offsets_of
-from skyledger.operators.lookup import Lookup
+from skyledger.operators.sieves import BloomSieve
 from skyledger.session import checkpoint_as_table
 
 ANCHORS = "doc_id long, start int, anchor int, end int, head_hash long, repeated boolean"
@@ -50,7 +50,8 @@ def sample_suffixes(documents: DataFrame, min_length: int, whole_corpus: bool =
         anchors = anchors.withColumn("sharing", sharing).where("anchor is null or repeated or sharing > 1")
     places = anchors.groupBy("doc_id").agg(F.collect_list(F.struct("start", "anchor", "end")).alias("places"))
     places = checkpoint_as_table(places)
-    needed = Lookup.of(places.select("doc_id"), "doc_id").join(documents, "doc_id", "left_semi")
+    sieve = BloomSieve.of(places.select("doc_id"), places.count())
+    needed = sieve.sift(documents) if sieve else documents
     placed = needed.select("doc_id", F.col("text").cast("binary").alias("bytes")).join(places, "doc_id")
     return placed.select("doc_id", "bytes", F.inline(F.sort_array("places"))).selectExpr(
         "doc_id",

@@ -6,7 +6,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
 
+from skyledger.llm import suffix_index
 from skyledger.llm.corpus import merge_spans, texts
 from skyledger.llm.suffix_dedup import cut_repeats, remove_repeats, repeated_spans
 from skyledger.llm.suffix_index import SuffixIndex
@@ -68,7 +70,9 @@ def test_repeats_are_removed_among_odd_rows(spark):
         assert (row.n_bytes, row.n_removed, bytes(row.kept)) == (len(data), len(data) - len(kept), kept)
 
 
-@pytest.mark.parametrize(("length", "batches", "head_rows"), [(14, 4, 8192), (30, 1, 8192), (14, 2, 3), (1, 1, 8192)])
+@pytest.mark.parametrize(
+    ("length", "batches", "head_rows"), [(14, 4, 8192), (30, 1, 8192), (14, 2, 3), (40, 1, 1), (1, 1, 8192)]
+)
 def test_batches_and_crowded_heads_change_nothing(spark, length, batches, head_rows):
     rows = tangled(length, 40)
     with shuffled_joins(spark, -1 if head_rows == 3 else 1 << 20):
@@ -89,6 +93,36 @@ def test_a_kept_index_matches_later_batches_and_merges_equal_levels(spark, tmp_p
     assert suffixes == sorted(suffixes)
 
 
+@pytest.fixture
+def scanned_heads(monkeypatch) -> list[Counter]:
+    """For each scan, how many entries it was given with each head."""
+    scan, seen = suffix_index.map_batches, []
+
+    def watched(entries: DataFrame, *arguments, **settings) -> DataFrame:
+        seen.append(Counter(row.head for row in entries.select("head").collect()))
+        return scan(entries, *arguments, **settings)
+
+    monkeypatch.setattr(suffix_index, "map_batches", watched)
+    return seen
+
+
+def test_a_passage_in_every_text_is_scanned_in_small_groups(spark, scanned_heads):
+    draw, passage = random.Random(6), prose(6, 50)
+    cuts = [passage[draw.randrange(60) : -draw.randrange(1, 90)] for _ in range(300)]
+    rows = [(seed, f"{prose(seed, 25)}{cut}{prose(-seed, 25)[::-1]}") for seed, cut in enumerate(cuts, 100)]
+    assert spans_of(repeated_spans(documents(spark, rows), batches=1, head_rows=8)) == brute_force(rows)
+    assert len(scanned_heads) == 3 and max(max(heads.values()) for heads in scanned_heads) <= 8
+
+
+def test_a_small_batch_moves_only_the_stored_entries_that_it_may_match(spark, tmp_path, scanned_heads):
+    index, rows = SuffixIndex(spark, str(tmp_path)), [(seed, prose(seed, 400)) for seed in range(100)]
+    rows.append((100, f"{prose(100, 50)} {rows[7][1][500:900]}"))
+    for batch in (rows[:50], rows[50:100], rows[100:]):
+        added = index.add(sample_suffixes(texts(documents(spark, batch)), 200))
+    assert spans_of(merge_spans(added)) == brute_force(rows)
+    assert scanned_heads[-1].total() < 0.03 * index.levels()[2].count()
+
+
 def test_periodic_text_needs_few_suffixes(spark):
     assert sample_suffixes(texts(documents(spark, [(1, "-" * 500_000)])), 200).count() < 100
 
