@@ -3,18 +3,24 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and all but the last return the
 columns of ``docs``, whatever these are. Each stage leaves out rows without a ``doc_id``, keeps one of the rows that
 share one, treats a null text as empty and works on whole texts. An empty table stays empty.
+
+As a script: ``python corpus_pipeline.py --data <folder of the tables> --output <new folder>``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.decontamination import drop_contaminated
-from skyledger.llm.quality import filter_quality
+from skyledger.llm.packing import assemble_sequences
+from skyledger.llm.quality import QualityRules, filter_quality
 from skyledger.llm.queries import read_table, sequence_layout
 from skyledger.llm.simhash import drop_near_duplicates
 from skyledger.llm.suffix_dedup import cut_repeats
-from skyledger.session import checkpoint_as_table
+from skyledger.session import build_session, scratch_folder
+from skyledger.sources.filesystem import literal
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +34,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 200 bytes that occurs twice, and drop the documents that consist of nothing else."""
-    return cut_repeats(docs, min_length=200)
+    """Cut out every string of 200 bytes that occurs twice, and drop the documents that this leaves too short."""
+    return cut_repeats(docs, min_words=QualityRules.min_words, min_length=200)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +44,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and lay their pieces out in training sequences."""
-    return sequence_layout(docs)
+    """Tokenise the documents and lay their pieces, each with its token ids, out in training sequences."""
+    return sequence_layout(docs, keep_ids=True)
 
 
 STAGES = [
@@ -51,9 +57,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in order. Each result is written as Parquet to the shared folder, and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages in order, and return the packed pieces with their token ids.
+
+    Each result is written as Parquet to ``<output>/<stage>``, and read by the next stage, so the cleaned texts that
+    the ids stand for are those of ``benchmark_decontamination``. ``output`` defaults to a new shared scratch folder.
+    """
+    output = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpoint_as_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{output}/{name}")
+        docs = spark.read.schema(result.schema).parquet(literal(f"{output}/{name}"))
     return docs
+
+
+def export(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """``run`` into ``output``, and join the pieces into ``<output>/sequences``, a row for each training sequence."""
+    assemble_sequences(run(spark, sf_dir, output)).write.parquet(f"{output}/sequences")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of the tables documents and benchmark; only read")
+    parser.add_argument("--output", required=True, help="a new folder for each stage's result and the sequences")
+    arguments = parser.parse_args()
+    export(build_session(), arguments.data, arguments.output)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -49,6 +50,22 @@ def test_later_stages_take_odd_rows_too(spark, folder, stage, dropped):
     assert {row.doc_id for row in kept.select("doc_id").collect()} == {*range(-6, 0), LONG} - dropped
 
 
+def test_the_written_sequences_hold_the_ids_of_the_cleaned_texts(spark, folder, tokenizer):
+    passage = prose(60, 70)
+    texts = [prose(1, 3000), f"{prose(2, 50)}[{passage}]", f"{prose(3, 49)}({passage})", "too short", prose(5, 60)]
+    documents(spark, list(enumerate(texts, 1))).select("doc_id", "text").write.parquet(f"{folder}/documents.parquet")
+    corpus_pipeline.export(spark, folder, f"{folder}/out")
+    cleaned = dict(spark.read.parquet(f"{folder}/out/benchmark_decontamination").collect())
+    assert cleaned == {1: texts[0], 2: f"{prose(2, 50)}[]", 5: texts[4]}
+    sequences = {row.sequence_id: row.ids for row in spark.read.parquet(f"{folder}/out/sequences").collect()}
+    found = {doc_id: [] for doc_id in cleaned}
+    for piece in sorted(spark.read.parquet(f"{folder}/out/best_fit_packing").collect()):
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")
+        found[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
+    encoded = {doc_id: tokenizer.encode(text, add_special_tokens=False) for doc_id, text in cleaned.items()}
+    assert found == {doc_id: [*encoding.ids, 1] for doc_id, encoding in encoded.items()}
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()

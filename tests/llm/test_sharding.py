@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -48,6 +49,23 @@ def test_a_map_is_reused_and_then_edited_for_one_more_shard(spark, maps, tmp_pat
         assign_shards(corpus, maps, 9, slots=1024)
 
 
+def test_slots_shards_and_positions_equal_a_plain_deal(spark, maps):
+    sizes = {doc_id: 16 + doc_id**2 % 311 for doc_id in range(-200, 200)}
+    slots = [[] for _ in range(32)]
+    for doc_id in sizes:
+        slots[xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42) % 32].append(doc_id)
+    loads, shards = [sum(map(sizes.get, members)) for members in slots], [[] for _ in range(5)]
+    for slot in sorted(range(32), key=lambda slot: -loads[slot]):
+        min(shards, key=lambda held: sum(loads[other] for other in held)).append(slot)
+    expected = {}
+    for shard, held in enumerate(shards):
+        in_order = [(slot, doc_id) for slot in sorted(held) for doc_id in slots[slot]]
+        expected |= {doc_id: (slot, shard, position) for position, (slot, doc_id) in enumerate(in_order)}
+    corpus = documents(spark, [(doc_id, "x" * (size - 16)) for doc_id, size in sizes.items()])
+    placed = per_document(assign_shards(corpus, maps, 5, slots=32, tolerance=1))
+    assert {doc_id: (row.virtual_slot, row.shard, row.position) for doc_id, row in placed.items()} == expected
+
+
 def test_an_empty_table_gets_an_even_map(spark, maps):
     assert assign_shards(documents(spark, []), maps, 4, slots=16).isEmpty()
     assert Counter(maps.owners(1)) == dict.fromkeys(range(4), 4)
