@@ -74,11 +74,13 @@ PHRASE_ASSOCIATIONS = f"""
     phrases AS (
         SELECT if(source = '0', 'archive', 'current') AS feed, codes.code, obs_time::DATE AS wdate,
             list(DISTINCT weather) AS phrases
-        FROM {UNIQUE_HOURS} counted JOIN codes ON name = area WHERE source IN ('0', '1') AND weather <> '' GROUP BY ALL),
+        FROM {UNIQUE_HOURS} counted JOIN codes ON name = area
+        WHERE source IN ('0', '1') AND weather <> '' GROUP BY ALL),
     days AS (FROM phrases JOIN terms USING (code, wdate)),
     presence AS (
         SELECT feed, phrase, daily_term, (phrase IN phrases)::INT AS has_phrase, (daily_term IN terms)::INT AS has_term
-        FROM (SELECT DISTINCT feed, phrase, daily_term FROM days, unnest(phrases) p(phrase), unnest(terms) t(daily_term))
+        FROM (SELECT DISTINCT feed, phrase, daily_term
+            FROM days, unnest(phrases) p(phrase), unnest(terms) t(daily_term))
         JOIN days USING (feed))
     SELECT feed, phrase, sum(has_phrase)::BIGINT AS phrase_days, daily_term,
         sum(has_phrase * has_term)::BIGINT AS shared_days, shared_days / phrase_days AS share,

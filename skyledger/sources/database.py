@@ -99,8 +99,9 @@ class Database:
             for name in spec.columns
         )
         body = ", ".join([*columns, f"PRIMARY KEY ({', '.join(map(self._quoted, spec.key))})"])
+        statement = f"CREATE TABLE {self._name(spec)} ({body}) {self.options.get('createTableOptions', '')}"
         try:
-            self._execute(spec, f"CREATE TABLE {self._name(spec)} ({body}) {self.options.get('createTableOptions', '')}")
+            self._execute(spec, statement)
         except Py4JJavaError:
             if not self._exists(spec):
                 raise

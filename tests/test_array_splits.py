@@ -50,7 +50,8 @@ def test_a_summary_equals_a_walk_byte_by_byte(value, data):
             state = IN_STRING
     start, end = sorted(data.draw(st.tuples(*[st.integers(0, len(text))] * 2)))
     (entering, base), (leaving, reached) = trail[start], trail[end]
-    commas = [(trail[at][1] - base, at - start) for at in range(start, end) if (text[at], trail[at][0]) == (44, OUTSIDE)]
+    outside = [at for at in range(start, end) if trail[at][0] == OUTSIDE]
+    commas = [(trail[at][1] - base, at - start) for at in outside if text[at] == ord(",")]
     assert summarise_block(text[start:end], entering) == (leaving, reached - base, *min(commas, default=(None, None)))
 
 
@@ -58,7 +59,8 @@ def test_a_summary_equals_a_walk_byte_by_byte(value, data):
 def test_split_files_give_the_same_nodes_and_the_same_verdicts(frame, block_bytes):
     sound = tree(12, ensure_ascii=False)
     deep = "[{}," + '{"children":[' * 50 * block_bytes + "]}" * 50 * block_bytes + ",{}]"
-    damaged = [sound[:-1], sound[:-1] + ",]", "[," + sound[1:], sound + ",{}]", "[{},,{}]", '{"a":{},"b":{}}', "[{},NaN]"]
+    damaged = [sound[:-1], sound[:-1] + ",]", "[," + sound[1:], sound + ",{}]"]
+    damaged += ["[{},,{}]", '{"a":{},"b":{}}', "[{},NaN]"]
     files = frame(FILES, enumerate([sound, f" {tree(9, indent=1)}\n", deep, "[]", "", None, "[{},{]},{}]", *damaged]))
     whole = nodes_and_failures(files).drop("failed_body").collect()
     assert {row.file_id for row in whole if not row.depth} == set(range(4, 14))

@@ -28,7 +28,8 @@ def test_of_simultaneous_commits_exactly_one_wins(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(filesystem, "_publish_by_link", in_step)
     for version in range(15):
         path = tmp_path / "版本 [x]" / f"{version}.json"
-        won = concurrently(spark, *(partial(filesystem.publish_text, spark, str(path), str(n) * 9000) for n in range(8)))
+        commits = (partial(filesystem.publish_text, spark, str(path), str(writer) * 9000) for writer in range(8))
+        won = concurrently(spark, *commits)
         assert sum(won) == 1 and path.read_text() == str(won.index(True)) * 9000
     assert len(list(path.parent.iterdir())) == 15
 

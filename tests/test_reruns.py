@@ -161,7 +161,8 @@ def test_a_row_appended_during_the_code_backfill_survives(
     land, copy_of, between_read_and_rewrite, compacts, attempts, late_code
 ):
     warehouse = copy_of(land(weather_hourly=[{"area": "甲", "obs_time": NOON}], areas=[city("1", "甲市")]))
-    table, late = warehouse.table(WEATHER_HOURLY), land(weather_hourly=[{"area": "甲", "obs_time": NOON.replace(day=11)}])
+    table = warehouse.table(WEATHER_HOURLY)
+    late = land(weather_hourly=[{"area": "甲", "obs_time": NOON.replace(day=11)}])
 
     def other_job() -> None:
         table.append(late.table(WEATHER_HOURLY))
