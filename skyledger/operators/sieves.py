@@ -34,9 +34,13 @@ def within_bounds(wanted: DataFrame, column: str) -> Column:
     values = wanted.select(column).dropna().distinct()
     if len(few := values.take(MOST_VALUES + 1)) <= MOST_VALUES:
         return F.col(column).isin(sorted(value for (value,) in few))
-    ranges = values.repartitionByRange(MOST_RANGES, column).withColumn("_range", F.spark_partition_id())
-    bounds = sorted(ranges.groupBy("_range").agg(F.min(column), F.max(column)).collect())
-    return reduce(operator.or_, (F.col(column).between(least, greatest) for _, least, greatest in bounds))
+    return reduce(operator.or_, (F.col(column).between(*bounds) for bounds in even_ranges(values, column, MOST_RANGES)))
+
+
+def even_ranges(rows: DataFrame, column: str, count: int) -> list[tuple]:
+    """The least and greatest value of up to ``count`` ranges, in order, that hold about equally many rows each."""
+    ranged = rows.select(column).dropna().repartitionByRange(count, column).withColumn("_range", F.spark_partition_id())
+    return sorted(row[1:] for row in ranged.groupBy("_range").agg(F.min(column), F.max(column)).collect())
 
 
 @dataclass(frozen=True)

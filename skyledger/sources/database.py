@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.frames import union_all
 from skyledger.operators.keys import absent_from
+from skyledger.operators.sieves import even_ranges
 from skyledger.schemas import TableSpec
 from skyledger.session import checkpoint_and_measure, scratch_folder
 
@@ -78,9 +79,19 @@ class Database:
         }
         return cls(spark, embedded, key_text_type="VARCHAR(32672)", times_as_text=True)
 
-    def read(self, spec: TableSpec, span: Span | None = None) -> DataFrame:
-        """The whole table with its declared types. With a ``span``, several connections read a stretch each."""
-        return self._read_between(spec, [None, *(self._borders(span)[1:-1] if span else ()), None])
+    def read(self, spec: TableSpec, span: Span | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The whole table with its declared types.
+
+        Several connections read a stretch each: of the ``span``, or else of the keys of some rows ``like`` its own.
+        """
+        if span:
+            return self._read_between(spec, [None, *self._borders(span)[1:-1], None])
+        key, rest, stretches = F.col(spec.key[0]), self._load(spec), []
+        # Each stretch takes from what the earlier ones left, so the database may order its keys as it likes.
+        for border, _ in [] if like is None else even_ranges(like, spec.key[0], self._connections)[1:]:
+            stretches.append(rest.where(key < border))
+            rest = rest.where((key >= border) | key.isNull())
+        return _typed(union_all([*stretches, rest]), spec)
 
     def insert_absent(self, spec: TableSpec, rows: DataFrame, span: Span | None = None) -> int:
         """Create the table if need be, insert the rows whose key it lacks, and count them.
@@ -89,7 +100,7 @@ class Database:
         Each connection inserts in one transaction, so a stopped run can simply be repeated.
         """
         self._create_if_absent(spec, rows)
-        stored = self._read_between(spec, self._borders(span) if span else [None, None])
+        stored = self._read_between(spec, self._borders(span)) if span else self.read(spec, like=rows)
         return self._insert_new(spec, rows, stored)
 
     def create_with_constraints(self, spec: TableSpec) -> None:
@@ -129,7 +140,7 @@ class Database:
     def _borders(self, span: Span) -> list[date]:
         """Days that cut the span into a stretch for each connection; the last one follows the span."""
         first, last = span
-        connections, days = int({**_DEFAULTS, **self.options}["numPartitions"]), (last - first).days + 1
+        connections, days = self._connections, (last - first).days + 1
         return sorted({first + timedelta(days * step // connections) for step in range(connections + 1)})
 
     def _read_between(self, spec: TableSpec, borders: list[date | None]) -> DataFrame:
@@ -186,6 +197,10 @@ class Database:
     def _quoted(self, name: str) -> str:
         return self._dialect.quoteIdentifier(name)
 
+    @property
+    def _connections(self) -> int:
+        return int({**_DEFAULTS, **self.options}["numPartitions"])
+
     @property
     def _dialect(self):
         return self.spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])

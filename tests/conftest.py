@@ -19,7 +19,7 @@ from tests.support import shuffled_joins
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    scratch = tmp_path_factory.mktemp("spark")
+    scratch = tmp_path_factory.getbasetemp()
     session = build_session(
         "local[*]",
         {

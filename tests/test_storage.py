@@ -176,7 +176,7 @@ def test_the_database_gets_each_day_once_and_unchanged(spark, land):
 def test_the_other_tables_survive_the_database(spark, sample, spec):
     rows, database = Dataset(spark, sample).table(spec), replace(Database.for_trial(spark), times_as_text=False)
     first, again = (sync_table(spec, rows, database) for _ in range(2))
-    assert first.count > 0 == again.count
+    assert first.count > 0 == again.count and min(again.rows.rdd.glom().map(len).collect()) < 0.6 * first.count
     unique = first_rows(spec.name, ", ".join(spec.key))
     assert_matches_sql(again.rows, f"SELECT {', '.join(again.rows.columns)} FROM {unique}", sample)
 
