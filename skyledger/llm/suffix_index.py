@@ -5,38 +5,44 @@ levels and scanned for long common prefixes. Then levels of equally many batches
 counter, so ``n`` batches leave at most ``log2(n) + 1`` levels and a suffix is rewritten as many times (Bentley and
 Saxe, "Decomposable searching problems", 1980). A level holds the bytes that it compares, and needs no old text.
 
-A stored level stays where it is: a Bloom filter of the batch's heads goes to its scan, and only the entries that pass
-are merged. Where too many entries share a head for one task, they are cut into entries of fewer windows each. Those
-have longer heads, by which they spread over many tasks, and take the same scan.
+Stored levels stay where they are. The new array is cut into even stretches, and a task merges its stretch with just
+those row groups of the levels that hold one of its heads. A head that runs across a border is completed from the
+neighbouring stretch. Where too many entries share a head for one task, they are cut into entries of fewer windows
+each. Those have longer heads, form an array of their own, and are scanned in the same way.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 import re
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import Batches, flat_bytes, map_batches, offsets_of, whole_groups
+from skyledger.llm.batches import Batches, flat_bytes, map_batches, offsets_of
+from skyledger.llm.sorted_tables import Merger, SortedTable, beyond
 from skyledger.llm.suffix_sampling import head_length
 from skyledger.operators.frames import no_rows, union_all
 from skyledger.operators.lookup import Lookup
-from skyledger.operators.sieves import BloomSieve
-from skyledger.session import checkpoint_as_table
+from skyledger.operators.sieves import MOST_RANGES, even_ranges
+from skyledger.session import checkpoint_and_measure, checkpoint_as_table, scratch_folder
 from skyledger.sources.filesystem import find, literal, touch
 
 # Equal entries are stored once. Their place is null then, because all their places have been reported as repeats.
 LEVEL = "suffix binary, before binary, doc_id long, start int"
 _ORDER = ("suffix", "before")
 SPANS = "doc_id long, start int, end int"
+_SCANNED = f"{SPANS}, crowded binary"
 # At most this many entries with one head meet in a task. More are each cut into up to this many narrower ones.
-HEAD_ROWS = 256
+HEAD_ROWS = 512
 BANDS = 12
 
 
@@ -58,31 +64,24 @@ class SuffixIndex:
         earlier = self._batches()
         number = len(earlier) + 1
         folder = f"{self.folder}/length-{self.min_length}/batch-{number}-{uuid.uuid4().hex}"
-        levels = self.levels()
-        distinct = _with_only_place(suffixes.where(F.col("suffix").isNotNull()), *_ORDER)
-        new = self._write_level(distinct.orderBy(*_ORDER), folder, 1)
+        levels = self._levels()
+        new = self._array(f"{folder}/level-1").write(_in_order(suffixes.where(F.col("suffix").isNotNull())))
 
-        repeats = _collapsed(suffixes, new).union(self._merge_scan(new, list(levels.values())))
+        repeats = _collapsed(suffixes, new.read()).union(self._merge_scan([new, *levels.values()]))
         repeats.hint("rebalance").write.parquet(f"{folder}/repeats")
 
         size = number & -number
         if size > 1:
             # Each level has an entry at most once, so none is hot, and one shuffle both sorts and collapses them.
-            entries = union_all([new, *(level for held, level in levels.items() if held < size)])
-            merged = _with_only_place(entries.repartitionByRange(*_ORDER), *_ORDER)
-            self._write_level(merged.sortWithinPartitions(*_ORDER), folder, size)
+            entries = union_all([new.read(), *(level.read() for held, level in levels.items() if held < size)])
+            merged = _with_only_place(entries.repartitionByRange(*_ORDER))
+            self._array(f"{folder}/level-{size}").write(merged.sortWithinPartitions(*_ORDER))
         touch(self.spark, f"{folder}/_ADDED")
         return self._read(SPANS, f"{folder}/repeats")
 
     def levels(self) -> dict[int, DataFrame]:
         """The live suffix arrays, by the number of batches in each."""
-        batches, levels = self._batches(), {}
-        number = len(batches)
-        while number:
-            size = number & -number
-            levels[size] = self._read(LEVEL, f"{batches[number]}/level-{size}")
-            number -= size
-        return levels
+        return {size: level.read() for size, level in self._levels().items()}
 
     def repeats(self) -> DataFrame:
         """Byte spans ``[start, end)`` that together cover every repeated window so far. They may overlap."""
@@ -96,40 +95,52 @@ class SuffixIndex:
     def _read(self, schema: str, *paths: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(literal, paths))
 
-    def _write_level(self, level: DataFrame, folder: str, size: int) -> DataFrame:
-        level.write.parquet(f"{folder}/level-{size}", compression="zstd")
-        return self._read(LEVEL, f"{folder}/level-{size}")
-
-    def _merge_scan(self, new: DataFrame, levels: list[DataFrame]) -> DataFrame:
-        """The repeats among the new entries and the stored ones that share a head with them."""
-        head, entries, found = head_length(self.min_length), new, []
-        if levels:
-            stored = union_all(levels).withColumn("head", _head_hash(head))
-            sieve = BloomSieve.of(new.select(_head_hash(head).alias("head")), new.count())
-            entries = new.union(checkpoint_as_table(sieve.sift(stored).drop("head")) if sieve else stored.drop("head"))
+    def _array(self, folder: str) -> SortedTable:
+        return SortedTable(self.spark, folder, LEVEL)
+
+    def _levels(self) -> dict[int, SortedTable]:
+        batches, levels = self._batches(), {}
+        number = len(batches)
+        while number:
+            size = number & -number
+            levels[size] = self._array(f"{batches[number]}/level-{size}")
+            number -= size
+        return levels
+
+    def _merge_scan(self, arrays: list[SortedTable]) -> DataFrame:
+        """The repeats among the entries of the first array and those of the others that share a head with them."""
+        head, found = head_length(self.min_length), []
         while True:
-            headed = entries.withColumns({"head": _head_hash(head), "spread": F.xxhash64(*_ORDER)})
-            sizes = headed.groupBy("head").count()
-            crowded = Lookup.of(sizes.where(F.col("count") > self.head_rows).select("head"), "head")
-            merged = crowded.join(headed, "spread", "left_anti").drop("spread").repartition("head")
-            in_order = merged.sortWithinPartitions("head", "suffix")
-            found.append(map_batches(in_order, _scan, SPANS, min_length=self.min_length, head=head))
-            if crowded.rows.isEmpty():
+            settings = {"folders": [array.task_path for array in arrays], "head": head, "head_rows": self.head_rows}
+            scanned = map_batches(arrays[0].stretches(), _scan, _SCANNED, min_length=self.min_length, **settings)
+            scanned, measured = checkpoint_and_measure(scanned, checkpoint_as_table, crowded=F.count("crowded"))
+            found.append(scanned.where("crowded is null").drop("crowded"))
+            if not measured["crowded"]:
                 return union_all(found)
             band = math.ceil((self.min_length - head + 1) / BANDS)
-            narrower = _narrow(crowded.join(headed, "spread", "left_semi"), self.min_length, band)
-            head, entries = self.min_length - band + 1, checkpoint_as_table(_with_only_place(narrower, *_ORDER))
-            found.append(_collapsed(narrower.where("doc_id is not null"), entries))
+            narrower = _narrow(_under_heads(arrays, scanned.select("crowded").dropna(), head), self.min_length, band)
+            narrowed = self._array(scratch_folder(self.spark, "suffixes")).write(_in_order(narrower))
+            found.append(_collapsed(narrower.where("doc_id is not null"), narrowed.read()))
+            head, arrays = self.min_length - band + 1, [narrowed]
+
 
+def _with_only_place(entries: DataFrame) -> DataFrame:
+    """Each distinct entry, with its ``doc_id`` and ``start`` if it has just one place."""
+    place = (F.when(F.count("*") == 1, F.min(name)).alias(name) for name in ("doc_id", "start"))
+    return entries.groupBy(*_ORDER).agg(*place)
 
-def _head_hash(head: int) -> Column:
-    return F.xxhash64(F.substring("suffix", 1, head))
 
+def _in_order(entries: DataFrame) -> DataFrame:
+    return _with_only_place(entries).orderBy(*_ORDER)
 
-def _with_only_place(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per key, with its ``doc_id`` and ``start`` if it has just one place."""
-    place = (F.when(F.count("*") == 1, F.min(name)).alias(name) for name in ("doc_id", "start"))
-    return rows.groupBy(*keys).agg(*place)
+
+def _under_heads(arrays: list[SortedTable], heads: DataFrame, length: int) -> DataFrame:
+    """The entries that begin with one of the ``crowded`` heads, whose bounds let the scan skip row groups."""
+    wanted, suffix = Lookup.of(heads.distinct(), "crowded"), F.col("suffix")
+    bounds = (suffix.between(least, beyond(last)) for least, last in even_ranges(wanted.rows, "crowded", MOST_RANGES))
+    entries = union_all(array.read() for array in arrays).where(reduce(operator.or_, bounds))
+    headed = entries.withColumns({"crowded": F.substring(suffix, 1, length), "spread": F.xxhash64(*_ORDER)})
+    return wanted.join(headed, "spread", "left_semi")
 
 
 def _collapsed(entries: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -161,33 +172,47 @@ def _narrow(entries: DataFrame, min_length: int, band: int) -> DataFrame:
     )
 
 
-def _scan(batches: Batches, min_length: int, head: int) -> Batches:
-    """Find the repeated windows of entries that arrive in suffix order.
+def _scan(stretches: Batches, folders: list[str], min_length: int, head: int, head_rows: int) -> Batches:
+    """Merge and scan each stretch of the first array. A row is either a repeated span or a ``crowded`` head."""
+    merger = Merger(folders)
+    for stretch in chain.from_iterable(batch.to_pylist() for batch in stretches):
+        heads, sizes = pc.value_counts(pc.binary_slice(merger.row_group(**stretch)["suffix"], 0, head)).flatten()
+        is_crowded = sizes.to_numpy() > head_rows
+        if not is_crowded.all():
+            merged, is_crowded[~is_crowded] = merger.merge(heads.filter(~is_crowded), head_rows)
+            for entries in filter(len, merged.combine_chunks().to_batches()):
+                spans = _repeated_spans(entries, min_length, head)
+                yield spans.append_column("crowded", pa.nulls(len(spans), pa.binary()))
+        no_spans = (pa.nulls(is_crowded.sum(), kind) for kind in (pa.int64(), pa.int32(), pa.int32()))
+        yield pa.record_batch([*no_spans, heads.filter(is_crowded)], ["doc_id", "start", "end", "crowded"])
+
+
+def _repeated_spans(entries: pa.RecordBatch, min_length: int, head: int) -> pa.RecordBatch:
+    """Find the repeated windows of entries that are in suffix order and have the number of their head as ``prefix``.
 
     Two entries share the window that starts ``lead`` bytes before their anchors if they agree on that many bytes
     backwards and on the rest forwards. Either holds within runs of neighbours, in the order of that direction.
     """
-    for batch in whole_groups(batches, "head"):
-        forwards = _common_prefixes(batch["suffix"], min_length)
-        mirrored = pa.record_batch({"head": batch["head"], "bytes": pc.binary_reverse(batch["before"])})
-        order = pc.sort_indices(mirrored, [("head", "ascending"), ("bytes", "ascending")]).to_numpy()
-        backwards, rank = _common_prefixes(mirrored["bytes"].take(order), min_length - head), np.argsort(order)
-
-        shortest, longest = np.full(len(batch), min_length), np.full(len(batch), -1)
-        for lead in range(min_length - head + 1):
-            agrees = forwards >= min_length - lead
-            paired = np.flatnonzero(np.append(agrees, False) | np.append(False, agrees))
-            windows = offsets_of(~agrees)[paired] * len(batch) + offsets_of(backwards < lead)[rank[paired]]
-            _, number, counts = np.unique(windows, return_inverse=True, return_counts=True)
-            repeated = paired[counts[number] > 1]
-            shortest[repeated], longest[repeated] = np.minimum(shortest[repeated], lead), lead
-
-        # All windows of an entry overlap in its head, so the repeated ones cover a single span.
-        wanted = (longest >= 0) & batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-        found = batch.filter(wanted)
-        anchor = found["start"].to_numpy() + pc.binary_length(found["before"]).to_numpy()
-        span = (anchor - longest[wanted], anchor - shortest[wanted] + min_length)
-        yield pa.record_batch([found["doc_id"], *(end.astype(np.int32) for end in span)], ["doc_id", "start", "end"])
+    forwards = _common_prefixes(entries["suffix"], min_length)
+    mirrored = pa.record_batch({"head": entries["prefix"], "bytes": pc.binary_reverse(entries["before"])})
+    order = pc.sort_indices(mirrored, [("head", "ascending"), ("bytes", "ascending")]).to_numpy()
+    backwards, rank = _common_prefixes(mirrored["bytes"].take(order), min_length - head), np.argsort(order)
+
+    shortest, longest = np.full(len(entries), min_length), np.full(len(entries), -1)
+    for lead in range(min_length - head + 1):
+        agrees = forwards >= min_length - lead
+        paired = np.flatnonzero(np.append(agrees, False) | np.append(False, agrees))
+        windows = offsets_of(~agrees)[paired] * len(entries) + offsets_of(backwards < lead)[rank[paired]]
+        _, number, counts = np.unique(windows, return_inverse=True, return_counts=True)
+        repeated = paired[counts[number] > 1]
+        shortest[repeated], longest[repeated] = np.minimum(shortest[repeated], lead), lead
+
+    # All windows of an entry overlap in its head, so the repeated ones cover a single span.
+    wanted = (longest >= 0) & entries["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+    found = entries.filter(wanted)
+    anchor = found["start"].to_numpy() + pc.binary_length(found["before"]).to_numpy()
+    span = (anchor - longest[wanted], anchor - shortest[wanted] + min_length)
+    return pa.record_batch([found["doc_id"], *(end.astype(np.int32) for end in span)], ["doc_id", "start", "end"])
 
 
 def _common_prefixes(values: pa.Array, longest: int) -> np.ndarray:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
 
-from skyledger.llm import suffix_index
+from skyledger.llm import sorted_tables, suffix_index
 from skyledger.llm.corpus import merge_spans, texts
 from skyledger.llm.suffix_dedup import cut_repeats, remove_repeats, repeated_spans
 from skyledger.llm.suffix_index import SuffixIndex
@@ -93,34 +94,39 @@ def test_a_kept_index_matches_later_batches_and_merges_equal_levels(spark, tmp_p
     assert suffixes == sorted(suffixes)
 
 
-@pytest.fixture
-def scanned_heads(monkeypatch) -> list[Counter]:
-    """For each scan, how many entries it was given with each head."""
-    scan, seen = suffix_index.map_batches, []
-
-    def watched(entries: DataFrame, *arguments, **settings) -> DataFrame:
-        seen.append(Counter(row.head for row in entries.select("head").collect()))
-        return scan(entries, *arguments, **settings)
-
-    monkeypatch.setattr(suffix_index, "map_batches", watched)
-    return seen
-
-
-def test_a_passage_in_every_text_is_scanned_in_small_groups(spark, scanned_heads):
+def test_a_passage_in_every_text_is_narrowed_until_no_head_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(suffix_index, "_narrow", Mock(wraps=suffix_index._narrow))
     draw, passage = random.Random(6), prose(6, 50)
     cuts = [passage[draw.randrange(60) : -draw.randrange(1, 90)] for _ in range(300)]
     rows = [(seed, f"{prose(seed, 25)}{cut}{prose(-seed, 25)[::-1]}") for seed, cut in enumerate(cuts, 100)]
     assert spans_of(repeated_spans(documents(spark, rows), batches=1, head_rows=8)) == brute_force(rows)
-    assert len(scanned_heads) == 3 and max(max(heads.values()) for heads in scanned_heads) <= 8
+    assert [call.args[-1] for call in suffix_index._narrow.call_args_list] == [12, 1]
+
+
+def test_heads_may_run_across_the_borders_of_stretches(spark, monkeypatch):
+    monkeypatch.setattr(sorted_tables, "ROW_GROUP_ROWS", 7)
+    rows = tangled(9, 40)
+    assert spans_of(repeated_spans(documents(spark, rows), 14, batches=2, head_rows=30)) == brute_force(rows, 14)
 
 
-def test_a_small_batch_moves_only_the_stored_entries_that_it_may_match(spark, tmp_path, scanned_heads):
+def test_a_small_batch_reads_only_the_row_groups_of_a_level_that_it_may_match(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sorted_tables, "ROW_GROUP_ROWS", 20)
     index, rows = SuffixIndex(spark, str(tmp_path)), [(seed, prose(seed, 400)) for seed in range(100)]
     rows.append((100, f"{prose(100, 50)} {rows[7][1][500:900]}"))
-    for batch in (rows[:50], rows[50:100], rows[100:]):
-        added = index.add(sample_suffixes(texts(documents(spark, batch)), 200))
-    assert spans_of(merge_spans(added)) == brute_force(rows)
-    assert scanned_heads[-1].total() < 0.03 * index.levels()[2].count()
+    *earlier, late = (sample_suffixes(texts(documents(spark, rows[at : at + 50])), 200) for at in (0, 50, 100))
+    for batch in earlier:
+        index.add(batch)
+
+    # Every other row group is overwritten with made-up damage, which any reader would notice.
+    heads, intact = [bytes(row.suffix[:66]) for row in late.collect()], []
+    for path in tmp_path.glob("*/batch-2-*/level-2/rows/*.parquet"):
+        footer, data = pq.read_metadata(path), bytearray(path.read_bytes())
+        for chunk in (footer.row_group(number).column(0) for number in range(footer.num_row_groups)):
+            intact.append(any(chunk.statistics.min[:66] <= head <= chunk.statistics.max for head in heads))
+            if not intact[-1]:
+                data[chunk.data_page_offset : chunk.data_page_offset + 40] = b"\xff" * 40
+        path.write_bytes(data)
+    assert spans_of(merge_spans(index.add(late))) == brute_force(rows) and sum(intact) < 0.1 * len(intact)
 
 
 def test_periodic_text_needs_few_suffixes(spark):
