@@ -27,7 +27,7 @@ from skyledger.session import checkpoint_as_table
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PLACEMENT = ("sequence_id", "offset", "sequence_length")
-_PLACED = "doc_id long, piece int, length long, sequence_id long, offset long, sequence_length long"
+_PLACED = "_number long, length long, sequence_id long, offset long, sequence_length long"
 
 
 def cut_pieces(documents: DataFrame, tokenizer: Broadcast[str], end_id: int, capacity: int = 4096) -> DataFrame:
@@ -45,11 +45,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_pieces: int = 409
 
     There are never more sequences than best fit over all pieces needs. Offsets are gapless from 0. Only ``doc_id``,
     ``piece`` and ``length`` are needed; other columns are carried along, except those with the names of the results.
-    Ties go by id, so the packing does not depend on the order or partitioning of the rows. The search makes
-    ``passes`` over the underfull sequences, in groups of about ``group_pieces`` pieces.
+    Ties go by id, so the packing does not depend on the order or partitioning of the rows. A repeated row is a
+    further piece. The search makes ``passes`` over the underfull sequences, in groups of about ``group_pieces``.
     """
-    pieces = checkpoint_as_table(pieces.drop(*PLACEMENT))
-    packed = _best_fit(pieces.selectExpr("bigint(doc_id)", "int(piece)", "bigint(length)"), capacity)
+    pieces = checkpoint_as_table(pieces.drop(*PLACEMENT).withColumn("_number", F.monotonically_increasing_id()))
+    packed = _best_fit(pieces.selectExpr("_number", "bigint(length)", "doc_id", "piece"), capacity)
     finished = []
     for number in range(passes):
         packed = checkpoint_as_table(packed)
@@ -61,8 +61,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_pieces: int = 409
         packed = underfull.groupBy(F.pmod(turn, F.lit(groups))).applyInArrow(_searcher(capacity), _PLACED)
         if groups == 1:
             break
-    places = Lookup.of(union_all([*finished, checkpoint_as_table(packed)]).drop("length"), "doc_id", "piece")
-    return places.join(pieces, None)
+    places = Lookup.of(union_all([*finished, checkpoint_as_table(packed)]).drop("length"), "_number")
+    return places.join(pieces, None).drop("_number")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def _best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     plan = tuple(np.array(part, np.int64).T for part in plan_best_fit(histogram, capacity))
     ranked = with_row_numbers(pieces, "rank", F.desc("length"), "doc_id", "piece")
     shared = pieces.sparkSession.sparkContext.broadcast(plan)
-    return map_batches(ranked, _place, _PLACED, plan=shared, capacity=capacity)
+    return map_batches(ranked.drop("doc_id", "piece"), _place, _PLACED, plan=shared, capacity=capacity)
 
 
 def _place(batches: Batches, plan: Broadcast[tuple[np.ndarray, np.ndarray]], capacity: int) -> Batches:
@@ -115,7 +115,7 @@ def _place(batches: Batches, plan: Broadcast[tuple[np.ndarray, np.ndarray]], cap
         further, earlier = np.divmod(ranks - first, per_bin)
         room = rooms[np.searchsorted(first_bins, first_bin + further, "right") - 1]
         placement = (first_bin + further, offset + earlier * batch["length"].to_numpy(), capacity - room)
-        yield pa.record_batch([*batch.columns[:3], *placement], [*batch.schema.names[:3], *PLACEMENT])
+        yield pa.record_batch([batch["_number"], batch["length"], *placement], ["_number", "length", *PLACEMENT])
 
 
 def _searcher(capacity: int) -> Callable[[pa.Table], pa.Table]:

@@ -111,6 +111,11 @@ def test_a_piece_that_fits_no_sequence_is_refused(frame, length):
         pack_pieces(frame("doc_id bigint, piece int, length bigint", [(1, 0, length)]), 10)
 
 
+def test_repeated_pieces_and_those_without_an_id_each_get_a_place(frame):
+    pieces = frame("doc_id bigint, piece int, length bigint", [(1, 0, 3), (1, 0, 3), (None, None, 4)])
+    assert list(sequence_lengths(pack_pieces(pieces, 10).collect(), 10).values()) == [10]
+
+
 def test_pieces_that_cannot_share_a_sequence_end_the_search(frame):
     pieces = frame("doc_id bigint, piece int, length bigint", [(doc_id, 0, 6) for doc_id in range(50)])
     assert len(sequence_lengths(pack_pieces(pieces, 10, group_pieces=5).collect(), 10)) == 50
