@@ -10,6 +10,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.llm.files import TASKS_PER_CORE, list_files, open_file, shared_path
+from skyledger.llm.batches import Batches, map_batches
+from skyledger.llm.files import TASKS_PER_CORE, deal_out, list_files, open_file, shared_path
 from skyledger.sources.filesystem import literal
 from skyledger.sources.folders import expand_rows, resolve
 
@@ -62,6 +64,13 @@ class SortedTable:
         return shared_path(self.spark, self.folder)
 
 
+def rows_under(tables: Sequence[SortedTable], prefixes: DataFrame) -> DataFrame:
+    """The rows that begin with a value of the one column of ``prefixes``. Their row groups are dealt to all tasks."""
+    in_order, folders = prefixes.toDF("prefix").distinct().orderBy("prefix"), [table.task_path for table in tables]
+    work = map_batches(in_order, _locate, "path string, number long, prefixes array<binary>", folders=folders)
+    return map_batches(deal_out(work, "path", "number").sortWithinPartitions("path"), _fetch, tables[0].schema)
+
+
 class Merger:
     """Reads sorted tables within a task, given their ``task_path``."""
 
@@ -80,7 +89,7 @@ class Merger:
         are left out, and flagged in the second result.
         """
         wanted, counts, runs = prefixes.to_pylist(), np.zeros(len(prefixes), np.int64), []
-        for fence, possible in self._overlapping(wanted):
+        for fence, possible in self.overlapping(wanted):
             if (counts[possible] <= most).any():
                 rows = self.row_group(fence["path"], fence["number"])
                 numbers = pc.index_in(pc.binary_slice(rows[0], 0, len(wanted[0])), prefixes[possible])
@@ -90,20 +99,32 @@ class Merger:
         merged = pa.concat_tables(runs, promote_options="default")
         return merged.filter(counts[merged["prefix"].to_numpy()] <= most).sort_by(merged.schema[0].name), counts > most
 
-    def _overlapping(self, wanted: list[bytes]) -> Iterator[tuple[dict, slice]]:
-        """The row groups between the first and the last prefix, each with the prefixes that it may hold."""
+    def overlapping(self, wanted: list[bytes]) -> Iterator[tuple[dict, slice]]:
+        """The row groups that may hold any of some ascending prefixes of one length, each with those that it may."""
         length = len(wanted[0])
-        between = (pc.field("last") >= wanted[0]) & (pc.field("first") <= beyond(wanted[-1]))
+        # No text has the byte 0xFF, so all values with a prefix lie before that prefix and this byte.
+        between = (pc.field("last") >= wanted[0]) & (pc.field("first") < wanted[-1] + b"\xff")
         for fences in self._fences:
             for batch in fences.to_batches(filter=between, use_threads=False):
                 for fence in batch.to_pylist():
                     first, last = fence["first"][:length], fence["last"][:length]
-                    yield fence, slice(bisect_left(wanted, first), bisect_right(wanted, last))
+                    possible = slice(bisect_left(wanted, first), bisect_right(wanted, last))
+                    if possible.start < possible.stop:
+                        yield fence, possible
+
+
+def _locate(batches: Batches, folders: list[str]) -> Batches:
+    for wanted in (batch["prefix"].to_pylist() for batch in filter(len, batches)):
+        for fence, possible in Merger(folders).overlapping(wanted):
+            found = {"path": fence["path"], "number": fence["number"], "prefixes": wanted[possible]}
+            yield pa.RecordBatch.from_pylist([found])
 
 
-def beyond(prefix: bytes) -> bytes:
-    """A value after all stretches of UTF-8 that begin with this prefix, and before all greater ones."""
-    return bytes(prefix) + b"\xff"
+def _fetch(batches: Batches) -> Batches:
+    reader = Merger([])
+    for work in chain.from_iterable(batch.to_pylist() for batch in batches):
+        rows, prefixes = reader.row_group(work["path"], work["number"]), work["prefixes"]
+        yield from rows.filter(pc.is_in(pc.binary_slice(rows[0], 0, len(prefixes[0])), pa.array(prefixes))).to_batches()
 
 
 def _fences(file: dict) -> Iterator[dict]:

@@ -14,11 +14,9 @@ each. Those have longer heads, form an array of their own, and are scanned in th
 from __future__ import annotations
 
 import math
-import operator
 import re
 import uuid
 from dataclasses import dataclass
-from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -28,11 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, flat_bytes, map_batches, offsets_of
-from skyledger.llm.sorted_tables import Merger, SortedTable, beyond
+from skyledger.llm.sorted_tables import Merger, SortedTable, rows_under
 from skyledger.llm.suffix_sampling import head_length
 from skyledger.operators.frames import no_rows, union_all
-from skyledger.operators.lookup import Lookup
-from skyledger.operators.sieves import MOST_RANGES, even_ranges
 from skyledger.session import checkpoint_and_measure, checkpoint_as_table, scratch_folder
 from skyledger.sources.filesystem import find, literal, touch
 
@@ -118,7 +114,8 @@ class SuffixIndex:
             if not measured["crowded"]:
                 return union_all(found)
             band = math.ceil((self.min_length - head + 1) / BANDS)
-            narrower = _narrow(_under_heads(arrays, scanned.select("crowded").dropna(), head), self.min_length, band)
+            crowded = checkpoint_as_table(rows_under(arrays, scanned.select("crowded").dropna()))
+            narrower = _narrow(crowded, self.min_length, band)
             narrowed = self._array(scratch_folder(self.spark, "suffixes")).write(_in_order(narrower))
             found.append(_collapsed(narrower.where("doc_id is not null"), narrowed.read()))
             head, arrays = self.min_length - band + 1, [narrowed]
@@ -134,15 +131,6 @@ def _in_order(entries: DataFrame) -> DataFrame:
     return _with_only_place(entries).orderBy(*_ORDER)
 
 
-def _under_heads(arrays: list[SortedTable], heads: DataFrame, length: int) -> DataFrame:
-    """The entries that begin with one of the ``crowded`` heads, whose bounds let the scan skip row groups."""
-    wanted, suffix = Lookup.of(heads.distinct(), "crowded"), F.col("suffix")
-    bounds = (suffix.between(least, beyond(last)) for least, last in even_ranges(wanted.rows, "crowded", MOST_RANGES))
-    entries = union_all(array.read() for array in arrays).where(reduce(operator.or_, bounds))
-    headed = entries.withColumns({"crowded": F.substring(suffix, 1, length), "spread": F.xxhash64(*_ORDER)})
-    return wanted.join(headed, "spread", "left_semi")
-
-
 def _collapsed(entries: DataFrame, distinct: DataFrame) -> DataFrame:
     """The spans of those entries that ``_with_only_place`` has found to equal another."""
     return entries.join(distinct, ["doc_id", "start"], "left_anti").select("doc_id", "start", "end")
