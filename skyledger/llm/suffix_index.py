@@ -114,8 +114,8 @@ class SuffixIndex:
             if not measured["crowded"]:
                 return union_all(found)
             band = math.ceil((self.min_length - head + 1) / BANDS)
-            crowded = checkpoint_as_table(rows_under(arrays, scanned.select("crowded").dropna()))
-            narrower = _narrow(crowded, self.min_length, band)
+            crowded = rows_under(arrays, scanned.select("crowded").dropna())
+            narrower = checkpoint_as_table(_narrow(crowded, self.min_length, band))
             narrowed = self._array(scratch_folder(self.spark, "suffixes")).write(_in_order(narrower))
             found.append(_collapsed(narrower.where("doc_id is not null"), narrowed.read()))
             head, arrays = self.min_length - band + 1, [narrowed]
