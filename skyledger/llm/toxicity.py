@@ -21,7 +21,7 @@ from skyledger.llm.corpus import texts
 from skyledger.llm.perfect_hash import key_hashes
 from skyledger.llm.term_space import MOST_EMPHASIS, TermSpace
 from skyledger.operators.frames import union_all
-from skyledger.operators.lookup import Lookup
+from skyledger.operators.lookup import salted_join
 from skyledger.session import checkpoint_as_table
 
 # A neighbour at cosine distance d has the weight (1 - d) to this power.
@@ -157,7 +157,8 @@ def _with_strangers(found: DataFrame, surveyed: DataFrame, corpus_size: int) ->
     uses = surveyed.where("doc_id is not null").select("doc_id", F.inline(F.arrays_zip("keys", "counts")))
     shared = uses.groupBy("keys").agg(F.count("*").alias("documents")).where("documents > 1")
     idf = 1 + F.log((1 + corpus_size) / (1 + F.coalesce("documents", F.lit(1))))
-    weighed = Lookup.of(shared, "keys").join(uses, "doc_id", "left")
+    # The strangers grow with the corpus, so they are never broadcast.
+    weighed = salted_join(uses, checkpoint_as_table(shared), ["keys"], "doc_id", "left")
     squares = weighed.groupBy("doc_id").agg(F.sum(((1 + F.log("counts")) * idf) ** 2).alias("squares"))
     scale = F.try_divide("length", F.sqrt(F.col("length") ** 2 + F.zeroifnull("squares")))
     scaled = F.transform("evidence", lambda one: one.withField("similarity", F.round(one["similarity"] * scale, 9)))
