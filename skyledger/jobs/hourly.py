@@ -37,16 +37,15 @@ def load_archive(landed: Dataset, warehouse: Warehouse, settings: RunSettings) -
     Which files are due is decided without their bodies, by their id, their fetch time and the size and time of the
     file that they are stored in. A body is read again only if one of these changes, or when its city gets a code.
     """
-    job = "archive_load_hourly"
-    receipts = warehouse.receipts(job, "file_id", "city", "fetched_at", "stamp", "has_code")
-    stamped = landed.stamped(ARCHIVE_FILES)
-    due = with_city_codes(stamped.drop("body"), warehouse.table(AREAS).read())
+    job, described = "archive_load_hourly", ("version", "file_id", "city", "stored_in")
+    receipts = warehouse.receipts(job, "version", "has_code")
+    stamped = landed.stamped(ARCHIVE_FILES).withColumn("version", F.xxhash64("file_id", "city", "fetched_at", "stamp"))
+    due = with_city_codes(stamped.select(*described), warehouse.table(AREAS).read())
     # A receipt for a file with a code holds for good, and one for a file without holds until it has one.
     for has_code in (F.lit(True), F.col("code").isNotNull()):
         due = receipts.with_seen(due.withColumn("has_code", has_code)).where("not seen").drop("seen")
-    due = Lookup.of(due, "file_id")
-    bodies = stamped.where(within_bounds(due.rows, "stored_in")).select("file_id", "body")
-    files = due.join(spread(bodies, "file_id"), None)
+    due = Lookup.of(due.distinct(), *described)
+    files = due.join(spread(stamped.where(within_bounds(due.rows, "stored_in")), "file_id"), None)
     result = load_records(job, archive_records(files, settings.time_zone), WEATHER_HOURLY, warehouse, settings)
     receipts.add(due.rows)
     return result

@@ -37,8 +37,8 @@ class Ledger:
         """Append those values of a one-column DataFrame that are new, and count them."""
         names, measured = checkpoint_and_measure(names.toDF("name").distinct(), broken=F.count_if(_has_line_break()))
         whole, broken = _split(names)
-        set_aside = self.set_aside.insert_absent(broken).count if measured["broken"] else 0
-        return self.lines.insert_absent(whole).count + set_aside
+        aside = self.set_aside.changing(lambda table: table.insert_absent(broken)).count if measured["broken"] else 0
+        return self.lines.changing(lambda table: table.insert_absent(whole)).count + aside
 
 
 @dataclass(frozen=True)
