@@ -57,7 +57,8 @@ class Inbox:
             session.conf.set(_RUN_UNTIL_DONE, True)
             session.dataSource.register(DeliverySource)
             return session.readStream.load(filesystem.qualified(session, self.folder), DeliverySource.name(), spec.ddl)
-        reader = session.readStream.schema(spec.ddl).option("recursiveFileLookup", True)
+        # By default Spark would pass over a file that lands with a time more than a week before the newest one's.
+        reader = session.readStream.schema(spec.ddl).options(recursiveFileLookup=True, maxFileAge="100000d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)

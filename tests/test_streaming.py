@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
@@ -31,12 +32,17 @@ from tests.support import assert_rows
 
 @pytest.fixture(params=[False, True], ids=["listed", "logged"])
 def feed(request, spark, tmp_path):
-    """Land each delivery and run the stream on it. The last batch then runs again, as after a crash."""
+    """Land each delivery, all but the first as an old file, and run the stream on it.
+
+    The last batch then runs again, as after a crash.
+    """
     inbox, numbers = Inbox(spark, str(tmp_path / "inbox"), str(tmp_path / "progress"), logged=request.param), count()
 
     def run(start, spec, *batches: list[dict]) -> None:
         for rows in batches:
             write_table(path := Path(inbox.folder, f"{next(numbers)}.parquet"), spec, rows)
+            if path.stem != "0":
+                os.utime(path, (1, 1))
             if inbox.logged:
                 DeliveryLog(spark, inbox.folder).announce(path.name)
             start(inbox).awaitTermination()
