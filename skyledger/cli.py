@@ -27,6 +27,7 @@ from skyledger.sources.database import Database
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.file_catalog import FileCatalog
 from skyledger.sources.ledger import read_name_file
+from skyledger.sources.table import Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import loads, monitors
 from skyledger.streaming.delivery_log import DeliveryLog
@@ -130,6 +131,12 @@ JOBS: dict[str, tuple[str, Callable[[Run], object]]] = {
         "fill in the city codes that hourly rows lack",
         lambda run: hourly.backfill_codes(run.warehouse),
     ),
+    "extract-daily": (
+        "write the history of the tracked areas, or of --daily-areas, between two dates as Parquet",
+        lambda run: daily.extract_days(
+            run.warehouse, run.landed.names("daily_areas", "area_name"), run.args.first, run.args.last
+        ).write.parquet(run.args.output),
+    ),
     "screen-daily": (
         "set aside the daily temperatures that the rest of their province contradicts",
         lambda run: daily.screen_history(run.warehouse, run.args.threshold),
@@ -190,7 +197,8 @@ def _publish(run: Run) -> None:
 def _compact(run: Run) -> None:
     name = run.args.table
     table = run.warehouse.table(TABLES[name]) if name in TABLES else run.warehouse.ledger(name).lines
-    print(f"{table.compact().count} rows are now in {table.live_folders()[0]}; other write= folders can go")
+    written = table.changing(Table.compact)
+    print(f"{written.count} rows are now in {table.live_folders()[0]}; other write= folders can go")
 
 
 def _stream(run: Run) -> None:
@@ -270,7 +278,9 @@ def _parser() -> argparse.ArgumentParser:
     jobs["screen-daily"].add_argument("--threshold", type=float, default=SUSPECT_DEGREES, help="in degrees")
     jobs["plan-daily"].add_argument("--mode", action="append", choices=MODES, help="default: both")
     jobs["plan-station-polls"].add_argument("--radius-km", type=int, default=100)
-    for name in ("export-csv", "export-converted-csv", "export-slugs", "onboard-provinces"):
+    for end in ("first", "last"):
+        jobs["extract-daily"].add_argument(end, type=date.fromisoformat, help="a date, itself included")
+    for name in ("export-csv", "export-converted-csv", "export-slugs", "extract-daily", "onboard-provinces"):
         jobs[name].add_argument("--output", required=True, help="a folder that does not exist yet")
 
     sync = add("sync-database", "insert a table's missing rows into the database in spark.skyledger.jdbc.*", _sync)

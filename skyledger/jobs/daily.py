@@ -1,19 +1,22 @@
-"""Fill the daily history from landed monthly pages, and screen it."""
+"""Fill the daily history from landed monthly pages, screen it, and extract from it."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.analytics.daily_gaps import fill_report
+from skyledger.analytics.daily_gaps import days_between, fill_report
 from skyledger.analytics.screening import SUSPECT_DEGREES, suspect_values, without_suspects
 from skyledger.feeds.pages import daily_records, failed_pages, tracked_areas
+from skyledger.functions.times import month_range
 from skyledger.jobs.loading import LoadResult, load_records
 from skyledger.operators.frames import union_all
 from skyledger.operators.keys import keep_first
 from skyledger.operators.lookup import Lookup
+from skyledger.operators.sieves import within_bounds
 from skyledger.plans.daily import FULL, INCREMENTAL, months_examined, months_with_gaps
 from skyledger.schemas import AREAS, FINISHED_AREAS, WEATHER_DAILY, WEB_PAGES
 from skyledger.session import checkpoint_as_table, concurrently
@@ -64,7 +67,7 @@ def store_missing_days(landed: Dataset, warehouse: Warehouse, settings: RunSetti
     if mode == FULL:
         names = names.join(warehouse.ledger(FINISHED_AREAS).names("area_name"), "area_name", "left_anti")
     areas = Lookup.of(names, "area_name")
-    stored = warehouse.table(WEATHER_DAILY).read(months)
+    stored = warehouse.table(WEATHER_DAILY).read(months).where(within_bounds(areas.rows, "area_name"))
     gaps = Lookup.of(months_with_gaps(areas.rows, stored, months, settings.today), "area_name", "month_start")
 
     job = JOB_NAMES[mode]
@@ -93,6 +96,11 @@ def note_finished_areas(result: DailyResult, warehouse: Warehouse) -> int:
     return warehouse.ledger(FINISHED_AREAS).add(result.areas.join(outstanding, "area_name", "left_anti"))
 
 
+def extract_days(warehouse: Warehouse, areas: DataFrame, first: date, last: date) -> DataFrame:
+    """The stored rows of each ``area_name`` from ``first`` to ``last``. Other months and areas are mostly not read."""
+    return days_between(warehouse.table(WEATHER_DAILY).read(month_range(first, last)), areas, first, last)
+
+
 def screen_history(warehouse: Warehouse, threshold: float = SUSPECT_DEGREES) -> DataFrame:
     """Publish the temperatures that their province contradicts by more than ``threshold`` degrees, and return them.
 

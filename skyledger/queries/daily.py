@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics import crosswalk, daily_gaps, daily_text
 from skyledger.feeds import pages
-from skyledger.functions.times import month_range
 from skyledger.jobs import daily, planning
 from skyledger.jobs.sync import sync_table
 from skyledger.models.similar_areas import nearest_areas, similar_areas
@@ -108,10 +107,8 @@ def daily_range_extract(
 ) -> DataFrame:
     """The tracked areas' rows in a range of dates, read from a copy of the history laid out by month and area."""
     landed, warehouse = trial_copy(spark, source)
-    table = warehouse.table(WEATHER_DAILY)
-    table.compact()
-    rows = table.read(month_range(first, last))
-    return daily_gaps.days_between(rows, landed.names("daily_areas", "area_name"), first, last).drop("flags")
+    warehouse.table(WEATHER_DAILY).compact()
+    return daily.extract_days(warehouse, landed.names("daily_areas", "area_name"), first, last).drop("flags")
 
 
 def daily_page_revisions(spark: SparkSession, source: Source) -> DataFrame:

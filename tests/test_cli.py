@@ -133,6 +133,7 @@ def test_a_table_is_synced_to_the_configured_database(spark, sample, tmp_path, c
         ("export-slugs --output {warehouse}/out", "out"),
         ("deduplicate-hourly", "weather_hourly_deduplicated"),
         ("backfill-codes", "weather_hourly"),
+        ("extract-daily 2012-02-01 2012-02-29 --output {warehouse}/out", "out"),
         ("screen-daily --threshold 6", "weather_daily_screened"),
         ("compact rejected_stations", "ledgers/rejected_stations"),
         ("stream search-outcomes --inbox {data}/place_replies* --files-per-batch 1", "monitors/search_outcomes"),
