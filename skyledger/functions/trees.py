@@ -123,6 +123,7 @@ def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _decode_quickly(text: str) -> object:
+    """The same as ``decode``, which is left to refuse ``NaN`` and to take over where the nesting is too deep."""
     try:
         return json.loads(text, parse_constant=decode)
     except RecursionError:

@@ -76,6 +76,7 @@ class FileCatalog:
 
         A file is opened only if it is unknown, unfinished, or of another size or time than before; if its content
         then proves the same, so is its version. ``again`` makes further files due, by their columns and ``outcome``.
+        Of two scans at once that both open files, the slower fails, so no version number is given twice.
         """
         versions = self._table(_VERSIONS).pinned()
         known = versions.read().withColumnsRenamed({name: f"known_{name}" for name in ("size", "modified", "sha256")})

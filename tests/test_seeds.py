@@ -33,7 +33,7 @@ def folder(tmp_path):
 def test_values_survive_whatever_the_layout_of_each_file(folder, warehouse):
     catalog = folder(
         "catalog",
-        '﻿"Latitude",Other,Location_Name_ZH,Location_ID,Longitude\r\n28.5,x," 甲,""乙""\r\n丙",0071,-1e-3\r\n',
+        '\ufeff"Latitude",Other,Location_Name_ZH,Location_ID,Longitude\r\n28.5,x," 甲,""乙""\r\n丙",0071,-1e-3\r\n',
         '\n\nlocation_id,LOCATION_NAME_ZH\n02,𠮷\n\n03,""\n04\n05,𠮷\n06,NA',
         "Location_ID,Location_Name_ZH,Latitude\n07,𠮷 ,north\n",
     )
@@ -55,7 +55,7 @@ def test_blocks_may_begin_anywhere_within_quotes(spark, folder, block_bytes):
     text = "\n\r\n\n\nb,a\n" + "".join(lines)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
-    records = read_by_header(session, folder("blocks", "﻿" + text), ["a", "b"])
+    records = read_by_header(session, folder("blocks", "\ufeff" + text), ["a", "b"])
     expected = [(a or None, b or None) for b, a in filter(None, csv.reader(io.StringIO(text, newline="")))][1:]
     assert [tuple(row)[1:] for row in sorted(records.collect())] == expected and records.rdd.getNumPartitions() > 1
 
