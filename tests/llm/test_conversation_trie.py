@@ -42,7 +42,7 @@ def brute_force(conversations: dict[int, tuple]) -> list[tuple]:
 
 
 def branching_rows() -> list[tuple]:
-    draw, replies = random.Random(3), ["hi", "hi  there\tyou", "", None, "é　ü\n"]
+    draw, replies = random.Random(3), ["hi", "hi  there\tyou", "", None, "é\u3000ü\n"]
     rows = [
         (conv_id, 10 * turn, draw.choice(["user", "user", None]), draw.choice(replies[: 2 + turn]))
         for conv_id in range(-20, 60)
