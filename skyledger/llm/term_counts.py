@@ -47,8 +47,8 @@ MERGED_TASKS = 256
 COUNTED_BYTES = 2 << 20
 
 _SHARDS = (
-    "lang string, shard int, is_common boolean, seed long, levels array<long>, words array<long>,"
-    " terms array<string>, counts array<long>"
+    "lang string, shard int, is_common boolean, common_shards long,"
+    " seed long, levels array<long>, words array<long>, terms array<string>, counts array<long>"
 )
 _COUNTS = "lang string, source string, shard int, slots array<int>, counts array<long>"
 
@@ -115,7 +115,7 @@ def _broadcast_tier(vocabulary: DataFrame) -> tuple[Column, bool]:
 
 
 def _build_shards(vocabulary: DataFrame, shard_terms: int) -> DataFrame:
-    """A language's shards are numbered from 0, first those of its common terms."""
+    """A language's shards are numbered from 0, first those of its common terms. An empty one has no row."""
     is_common = F.col("is_common")
     sizes = vocabulary.groupBy("lang").agg(
         F.ceil(F.count_if(is_common) / shard_terms).alias("common_shards"),
@@ -124,9 +124,7 @@ def _build_shards(vocabulary: DataFrame, shard_terms: int) -> DataFrame:
     rare_shard = F.col("common_shards") + F.pmod(F.xxhash64("term"), "rare_shards")
     shard = F.when(is_common, F.pmod(F.xxhash64("term"), "common_shards")).otherwise(rare_shard)
     dealt = Lookup.of(sizes, "lang").join(vocabulary, "term").withColumn("shard", shard.cast("int"))
-    return dealt.select("lang", "shard", "is_common", "term", "count").groupBy("lang", "shard").applyInArrow(
-        _build_shard, _SHARDS
-    )
+    return dealt.drop("rare_shards").groupBy("lang", "shard").applyInArrow(_build_shard, _SHARDS)
 
 
 def _slots(shards: DataFrame) -> DataFrame:
@@ -153,18 +151,17 @@ class _Language:
     """The broadcast shards of one language, with their slots laid end to end."""
 
     def __init__(self, common: pa.Table, lang: str):
-        rows = common.filter(pc.field("lang") == lang).sort_by("shard")
-        self.shards = [
-            PerfectHash(seed.as_py(), np.asarray(levels.values), np.asarray(words.values).view("<u8"), terms.values)
-            for seed, levels, words, terms in zip(*rows.select(["seed", "levels", "words", "terms"]), strict=True)
-        ]
-        self.borders = offsets_of(np.array([len(shard.keys) for shard in self.shards] or [0]))
+        rows = common.filter(pc.field("lang") == lang)
+        self.shards = [PerfectHash.of(pa.array([], pa.string()))] * (pc.max(rows["common_shards"]).as_py() or 1)
+        for row in rows.to_struct_array():
+            levels, words = (row[name].values.to_numpy() for name in ("levels", "words"))
+            built = PerfectHash(row["seed"].as_py(), levels, words.view("<u8"), row["terms"].values)
+            self.shards[row["shard"].as_py()] = built
+        self.borders = offsets_of(np.array([len(shard.keys) for shard in self.shards]))
 
     def find(self, terms: pa.Array) -> np.ndarray:
         """The slot of each term among all shards, or -1."""
         slots = np.full(len(terms), -1)
-        if not self.shards:
-            return slots
         hashes = key_hashes(terms)
         homes = hashes.view(np.int64) % len(self.shards)
         for number in np.flatnonzero(np.bincount(homes)):
@@ -196,7 +193,7 @@ def _build_shard(rows: pa.Table) -> pa.Table:
     counts = rows["count"].to_numpy()[np.argsort(built.find(terms))]
     lists = {"levels": built.levels, "words": built.words.view(np.int64), "terms": built.keys, "counts": counts}
     return pa.table(
-        {name: rows[name][:1] for name in ("lang", "shard", "is_common")}
+        {name: rows[name][:1] for name in ("lang", "shard", "is_common", "common_shards")}
         | {"seed": [built.seed]}
         | {name: lists_between(values, np.array([0, len(values)])) for name, values in lists.items()}
     )

@@ -27,7 +27,7 @@ def corpus() -> list[tuple]:
     draw, words = random.Random(11), prose(1, 150).split()
     rows, weights = [], [1 / rank for rank in range(1, 151)]
     for doc_id in range(120):
-        source = "big" if doc_id % 3 == 0 else draw.choice(["a", "b", "é", "𝒳", "￿", "", None])
+        source = "big" if doc_id % 3 == 0 else draw.choice(["a", "b", "é", "𝒳", "\uffff", "", None])
         text = " ".join(draw.choices(words, weights, k=draw.randint(1, 60)))
         rows.append((doc_id, text.title() if doc_id % 5 == 0 else text, draw.choice(["en", "de", None]), source))
     rows += [(200, None, "en", "silent"), (201, "", "en", "silent"), (202, "12 34_5", "fr", "x"), (203, "a", "fr", "y")]
@@ -116,7 +116,7 @@ def test_the_commonest_terms_are_broadcast_and_all_are_counted(spark, frame):
     rows = corpus()
     kept, counts = kept_counts(rows, 3)
     with shuffled_joins(spark, 1000):
-        counted = count_terms(frame(SCHEMA, rows), shard_terms=20)
+        counted = count_terms(frame(SCHEMA, rows), shard_terms=1)
     tiers = defaultdict(list)
     for shard in counted.shards.collect():
         tiers[shard.is_common] += shard.counts
