@@ -41,8 +41,8 @@ from skyledger.session import checkpoint_as_table
 GROUP = ("lang", "source")
 LETTERS = word_alphabet(string.ascii_letters)
 SHARD_TERMS = 16_384
-# The counts of this many tasks are added up first, so that a group in every task does not meet in one.
-MERGED_TASKS = 256
+# The counts of this many tasks are added up first, and those of a large group in stripes of this many slots.
+MERGED_TASKS, STRIPE_SLOTS = 256, 2048
 # Longer slices repeat fewer terms.
 COUNTED_BYTES = 2 << 20
 
@@ -51,6 +51,7 @@ _SHARDS = (
     " seed long, levels array<long>, words array<long>, terms array<string>, counts array<long>"
 )
 _COUNTS = "lang string, source string, shard int, slots array<int>, counts array<long>"
+_FOUND = f"{_COUNTS}, stripe long, terms array<string>"
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class TermCounts:
     Attributes:
         shards: per ``lang`` and ``shard``, the ``terms`` by slot and their ``counts`` in the whole language.
         groups: per ``lang``, ``source`` and ``shard``, the ``slots`` that occur and their ``counts``. Every group
-            that has a document has a row for shard 0, if only an empty one.
+            that has a document has a row, if only an empty one.
     """
 
     shards: DataFrame
@@ -87,13 +88,13 @@ def count_terms(documents: DataFrame, min_documents: int = 3, shard_terms: int =
 
     common = documents.sparkSession.sparkContext.broadcast(shards.where("is_common").drop("counts").toArrow())
     in_groups = documents.select(*GROUP, "text").sortWithinPartitions(*GROUP)
-    found = map_batches(in_groups, _recount, f"{_COUNTS}, terms array<string>", common=common, keep_misses=has_rare)
+    found = map_batches(in_groups, _recount, _FOUND, common=common, keep_misses=has_rare)
     found = found.withColumn("team", (F.spark_partition_id() / MERGED_TASKS).cast("int"))
     if not has_rare:
-        return TermCounts(shards, checkpoint_as_table(_add_up(_add_up(found, "team"))))
+        return TermCounts(shards, checkpoint_as_table(_add_up(_add_up(found, "stripe", "team"))))
     found = checkpoint_as_table(found)
     hits, misses = found.where("shard is not null"), found.where("shard is null")
-    both = _add_up(hits, "team").union(_join_slots(misses, shards.where("not is_common")))
+    both = _add_up(hits, "stripe", "team").union(_join_slots(misses, shards.where("not is_common")))
     return TermCounts(shards, checkpoint_as_table(_add_up(both)))
 
 
@@ -210,8 +211,7 @@ def _recount(batches: Batches, common: Broadcast[pa.Table], keep_misses: bool) -
             dense[slots[slots >= 0]] += counts[slots >= 0]
             if keep_misses:
                 yield _missed_row(group, terms.filter(slots < 0), counts[slots < 0])
-        counted = _shard_rows(group, 0, dense, language.borders)
-        yield counted.append_column("terms", pa.nulls(len(counted), pa.list_(pa.string())))
+        yield _striped_rows(group, dense, language.borders)
 
 
 def _merge(batches: Batches, keys: tuple[str, ...]) -> Batches:
@@ -221,19 +221,31 @@ def _merge(batches: Batches, keys: tuple[str, ...]) -> Batches:
             slots = batch["slots"].flatten().to_numpy()
             dense = np.pad(dense, (0, max(0, slots.max(initial=-1) + 1 - len(dense))))
             np.add.at(dense, slots, batch["counts"].flatten().to_numpy())
-        yield _shard_rows((lang, source), shard, dense, np.array([0, len(dense)]))
+        used = np.flatnonzero(dense)
+        yield _count_rows((lang, source), np.array([shard]), used, dense[used], np.array([0, len(used)]))
 
 
-def _shard_rows(group: tuple[str, str], first_shard: int, dense: np.ndarray, borders: np.ndarray) -> pa.RecordBatch:
-    """The slots that are not zero, as a row for each of the shards that lie between the borders."""
-    used, n_shards = np.flatnonzero(dense), len(borders) - 1
-    cuts = np.searchsorted(used, borders)
+def _striped_rows(group: tuple[str, str], dense: np.ndarray, borders: np.ndarray) -> pa.RecordBatch:
+    """The slots that are not zero: a row for each shard between the borders, or for each stripe of a well-used one."""
+    used = np.flatnonzero(dense)
+    shards = np.searchsorted(borders, used, "right") - 1
+    slots = used - borders[shards]
+    stripes = np.where(np.bincount(shards)[shards] > STRIPE_SLOTS, slots // STRIPE_SLOTS, -1)
+    starts = np.append(0, np.flatnonzero(np.diff(shards) | np.diff(stripes)) + 1)
+    shard, stripe = (np.append(values, 0)[starts] for values in (shards, stripes))
+    rows = _count_rows(group, shard, slots, dense[used], np.append(starts, len(used)))
+    return rows.append_column("stripe", stripe).append_column("terms", pa.nulls(len(rows), pa.list_(pa.string())))
+
+
+def _count_rows(
+    group: tuple[str, str], shards: np.ndarray, slots: np.ndarray, counts: np.ndarray, cuts: np.ndarray
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
-            **{name: pa.repeat(value, n_shards) for name, value in zip(GROUP, group, strict=True)},
-            "shard": np.arange(first_shard, first_shard + n_shards, dtype=np.int32),
-            "slots": lists_between((used - np.repeat(borders[:-1], np.diff(cuts))).astype(np.int32), cuts),
-            "counts": lists_between(dense[used], cuts),
+            **{name: pa.repeat(value, len(shards)) for name, value in zip(GROUP, group, strict=True)},
+            "shard": shards.astype(np.int32),
+            "slots": lists_between(slots.astype(np.int32), cuts),
+            "counts": lists_between(counts, cuts),
         }
     )
 
@@ -246,6 +258,7 @@ def _missed_row(group: tuple[str, str], terms: pa.Array, counts: np.ndarray) ->
             "shard": pa.nulls(1, pa.int32()),
             "slots": pa.nulls(1, pa.list_(pa.int32())),
             "counts": lists_between(counts, whole),
+            "stripe": [0],
             "terms": lists_between(terms, whole),
         }
     )

@@ -106,6 +106,7 @@ def test_the_audit_equals_brute_force_despite_odd_rows_and_columns(frame):
 @pytest.mark.parametrize("broadcast_limit", [-1, 1000])
 def test_small_shards_blocks_and_broadcasts_change_nothing(spark, frame, monkeypatch, broadcast_limit):
     monkeypatch.setattr(term_counts, "MERGED_TASKS", 2)
+    monkeypatch.setattr(term_counts, "STRIPE_SLOTS", 3)
     rows = corpus()
     with shuffled_joins(spark, broadcast_limit):
         found = audit_sources(frame(SCHEMA, rows).repartition(5), 2, top_terms=7, shard_terms=16, block_sources=2)
