@@ -106,8 +106,9 @@ def _has_letter() -> Column:
 
 def _choose_examples(labelled: DataFrame, max_examples: int) -> DataFrame:
     """A text's ``turn`` is about its place among those of its language in hash order. The earliest turns are taken."""
-    rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).where("lang is not null")
-    sized = Lookup.of(rows.groupBy("lang").count(), "lang").join(rows.withColumn("key", F.xxhash64("text")), "key")
+    rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    rows = rows.where(F.col("lang").isNotNull() & _has_letter()).withColumn("key", F.xxhash64("text"))
+    sized = Lookup.of(rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("count")), "lang").join(rows, "key")
     turn = F.floor((F.col("key") / 2.0**64 + 0.5) * F.col("count"))
     skip = F.pmod("key", F.greatest(F.octet_length("text") - EXCERPT_BYTES, F.lit(0)) + 1).cast("int")
     excerpt = F.substring(F.col("text").cast("binary"), skip + 1, EXCERPT_BYTES)
