@@ -15,6 +15,7 @@ from skyledger.llm.batches import Batches, byte_class, flat_bytes, map_batches,
 from skyledger.llm.byte_network import ByteNetwork, NetworkShape
 from skyledger.llm.corpus import texts
 from skyledger.operators.lookup import Lookup
+from skyledger.session import checkpoint_as_table
 
 # The ISO 639 code for an undetermined language.
 UNDETERMINED = "und"
@@ -112,9 +113,10 @@ def _choose_examples(labelled: DataFrame, max_examples: int) -> DataFrame:
     turn = F.floor((F.col("key") / 2.0**64 + 0.5) * F.col("count"))
     skip = F.pmod("key", F.greatest(F.octet_length("text") - EXCERPT_BYTES, F.lit(0)) + 1).cast("int")
     excerpt = F.substring(F.col("text").cast("binary"), skip + 1, EXCERPT_BYTES)
-    early = sized.where((turn < max_examples) & _has_letter())
-    distinct = early.select("lang", "key", turn.alias("turn"), excerpt.alias("excerpt")).distinct()
-    return distinct.orderBy("turn", "key", "lang").limit(max_examples)
+    early = sized.where(turn < max_examples)
+    offered = checkpoint_as_table(early.select("lang", "key", turn.alias("turn"), excerpt.alias("excerpt")).distinct())
+    earliest = offered.select("turn", "key", "lang").orderBy("turn", "key", "lang").limit(max_examples)
+    return offered.join(F.broadcast(earliest), ["lang", "key"], "left_semi")
 
 
 class _WindowCutter:

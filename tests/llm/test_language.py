@@ -105,7 +105,7 @@ def test_the_sample_is_bounded_balanced_and_free_of_copies(frame):
     rows = frame("text string, lang string", labelled_rows())
     chosen = language._choose_examples(rows, 60).collect()
     assert len({row.key for row in chosen}) == 60 and min(Counter(row.lang for row in chosen).values()) >= 10
-    assert chosen == language._choose_examples(rows.repartition(7), 60).collect()
+    assert sorted(chosen) == sorted(language._choose_examples(rows.repartition(7), 60).collect())
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0)), ([("ka", None)], ("und", 0)), ([("a", "")], ("", 1))])
