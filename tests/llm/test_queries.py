@@ -47,8 +47,9 @@ def test_document_licenses(spark, sample, corpus):
     found = per_document(queries.document_licenses(spark, sample))
     for doc_id, text in corpus.items():
         matches = test_licenses.brute_force(text)
-        starts = [match[0] for match in matches if match[4]]
-        labels = (",".join(sorted({match[2] for match in matches if match[4] or every})) for every in (False, True))
+        base = [match for match in matches if match[4] and match[2] in ("gpl", "apache", "cc-by", "mit")]
+        starts = [match[0] for match in base]
+        labels = (",".join(sorted({match[2] for match in some})) for some in (base, matches))
         score = max((match[3] for match in matches), default=0)
         places = (len(starts), min(starts, default=None), max(starts, default=None))
         assert tuple(found[doc_id])[2:] == (*places, *labels, score)
