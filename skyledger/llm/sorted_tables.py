@@ -20,7 +20,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.batches import Batches, map_batches
-from skyledger.llm.files import TASKS_PER_CORE, deal_out, list_files, open_file, shared_path
+from skyledger.llm.files import TASKS_PER_CORE, list_files, open_file, shared_path
 from skyledger.sources.filesystem import literal
 from skyledger.sources.folders import expand_rows, resolve
 
@@ -66,9 +66,10 @@ class SortedTable:
 
 def rows_under(tables: Sequence[SortedTable], prefixes: DataFrame) -> DataFrame:
     """The rows that begin with a value of the one column of ``prefixes``. Their row groups are dealt to all tasks."""
-    in_order, folders = prefixes.toDF("prefix").distinct().orderBy("prefix"), [table.task_path for table in tables]
-    work = map_batches(in_order, _locate, "path string, number long, prefixes array<binary>", folders=folders)
-    return map_batches(deal_out(work, "path", "number").sortWithinPartitions("path"), _fetch, tables[0].schema)
+    cores, folders = prefixes.sparkSession.sparkContext.defaultParallelism, [table.task_path for table in tables]
+    dealt = prefixes.toDF("prefix").distinct().repartition(cores).sortWithinPartitions("prefix")
+    work = map_batches(dealt, _locate, "path string, number long, prefixes array<binary>", folders=folders)
+    return map_batches(work.repartition(cores).sortWithinPartitions("path"), _fetch, tables[0].schema)
 
 
 class Merger:
