@@ -114,7 +114,7 @@ def quarantine(job: str, records: DataFrame, warehouse: Warehouse, among: Column
 
 
 def append_new(batch: Batch, table: Table, order: Sequence[str], settings: RunSettings) -> Written:
-    """The second half of ``load_records``. If another job appends first, the batch is compared again."""
+    """The second half of ``load_records``. It begins anew only if another job replaces rows in the meantime."""
     spec = table.spec
     id_order = () if spec.time_column else order
     values = [name for name in spec.data_columns if name not in spec.key]
@@ -122,7 +122,7 @@ def append_new(batch: Batch, table: Table, order: Sequence[str], settings: RunSe
 
     def append(current: Table) -> Written:
         new = absent_from(offered, possible_matches(current.read(batch.months), batch, spec), spec.key)
-        return current.append(conform(new, spec, settings.now()), id_order)
+        return current.append_new_keys(conform(new, spec, settings.now()), id_order)
 
     return table.changing(append)
 

@@ -76,28 +76,9 @@ class FileCatalog:
 
         A file is opened only if it is unknown, unfinished, or of another size or time than before; if its content
         then proves the same, so is its version. ``again`` makes further files due, by their columns and ``outcome``.
-        Of two scans at once that both open files, the slower fails, so no version number is given twice.
+        Of two scans at once that both open files, the slower compares again, so no version number is given twice.
         """
-        versions = self._table(_VERSIONS).pinned()
-        known = versions.read().withColumnsRenamed({name: f"known_{name}" for name in ("size", "modified", "sha256")})
-        is_due = F.col("outcome").isNull() | (F.lit(False) if again is None else again.eqNullSafe(True))
-        to_open = is_due | F.expr("not (size <=> known_size and modified <=> known_modified)")
-        compared = checkpoint_as_table(files.join(known, "file_id", "left"))
-
-        hashed = folders.read_contents(compared.where(to_open)).withColumn("sha256", F.sha2("content", 256))
-        is_same = F.col("sha256") == F.col("known_sha256")
-        found = {
-            "version": F.when(is_same, F.col("version")).otherwise(F.zeroifnull("version") + 1),
-            "outcome": F.when(is_same, F.col("outcome")),
-            "body": F.make_valid_utf8(F.col("content").cast("string")),
-        }
-        opened = checkpoint_as_table(hashed.withColumns(found).drop("content"))
-        versions.append(opened.select(*_VERSIONS.columns).hint("rebalance"))
-
-        change = F.expr("case when outcome is not null then 'unchanged' when version = 1 then 'new' else 'changed' end")
-        present = union_all([compared.where(~to_open), opened])
-        described = [*files.columns, "version", "outcome"]
-        return Scan(present.select(*described, change.alias("change")), opened.where(is_due).select(*described, "body"))
+        return self._table(_VERSIONS).changing(lambda versions: _compare(files, versions, again))
 
     def settle(self, outcomes: DataFrame) -> None:
         """Note the ``outcome`` of each ``file_id`` and ``version``. Do so only after all that they yield is stored."""
@@ -110,3 +91,25 @@ class FileCatalog:
 
     def _table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.folder}/{spec.name}", spec)
+
+
+def _compare(files: DataFrame, versions: Table, again: Column | None) -> Scan:
+    known = versions.read().withColumnsRenamed({name: f"known_{name}" for name in ("size", "modified", "sha256")})
+    is_due = F.col("outcome").isNull() | (F.lit(False) if again is None else again.eqNullSafe(True))
+    to_open = is_due | F.expr("not (size <=> known_size and modified <=> known_modified)")
+    compared = checkpoint_as_table(files.join(known, "file_id", "left"))
+
+    hashed = folders.read_contents(compared.where(to_open)).withColumn("sha256", F.sha2("content", 256))
+    is_same = F.col("sha256") == F.col("known_sha256")
+    found = {
+        "version": F.when(is_same, F.col("version")).otherwise(F.zeroifnull("version") + 1),
+        "outcome": F.when(is_same, F.col("outcome")),
+        "body": F.make_valid_utf8(F.col("content").cast("string")),
+    }
+    opened = checkpoint_as_table(hashed.withColumns(found).drop("content"))
+    versions.append(opened.select(*_VERSIONS.columns).hint("rebalance"))
+
+    change = F.expr("case when outcome is not null then 'unchanged' when version = 1 then 'new' else 'changed' end")
+    present = union_all([compared.where(~to_open), opened])
+    described = [*files.columns, "version", "outcome"]
+    return Scan(present.select(*described, change.alias("change")), opened.where(is_due).select(*described, "body"))

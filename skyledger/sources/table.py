@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.frames import no_rows, union_all
 from skyledger.operators.keys import absent_from, keep_first
+from skyledger.operators.lookup import Lookup
 from skyledger.schemas import TableSpec
 from skyledger.sources import filesystem
 from skyledger.sources.manifest import ConcurrentWriteError, Manifest, Part
@@ -57,11 +58,10 @@ class Table:
 
     def changing[T](self, change: Callable[[Table], T]) -> T:
         """Call ``change``, which reads and then writes, with the ``pinned`` table, and again if it is overtaken."""
-        unpinned = replace(self, manifest=None)
         for _ in range(RETRIES):
             with suppress(ConcurrentWriteError):
-                return change(unpinned.pinned())
-        return change(unpinned.pinned())
+                return change(self._newest())
+        return change(self._newest())
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The rows as of now, unaffected by later writes; with ``months``, only those months are scanned."""
@@ -69,7 +69,7 @@ class Table:
         if months is None or not self.spec.time_column:
             return self._visible(self._with_origin(self._scan(manifest.parts), manifest))
         wanted = set(map(_month_number, months))
-        parts = [replace(part, months=sorted(wanted.intersection(part.months))) for part in manifest.parts]
+        parts = [part.within(wanted) for part in manifest.parts]
         return self._visible(self._with_origin(self._scan(parts), manifest).where(self._within(months)))
 
     def read_at(self, times: Collection[date]) -> DataFrame:
@@ -99,10 +99,8 @@ class Table:
         An append with the same ``once`` label as the one before it, such as a replayed batch, does not count.
         """
         table = self.pinned()
-        manifest, rows = table.manifest, self._arranged(rows, order)
-        if self.spec.id_column:
-            rows = rows.withColumn(self.spec.id_column, F.monotonically_increasing_id() + (table._last_id() + 1))
-        part, last_id = table._write(rows)
+        manifest = table.manifest
+        part, last_id = table._write(table._numbered(rows, order))
         if not part.rows or (once and once == manifest.last_label):
             return self._written([])
         part = replace(part, appended=True, indexed=bool(self.spec.indexed_column))
@@ -114,6 +112,25 @@ class Table:
             table._merge_small_parts()
         return self._written([part])
 
+    def append_new_keys(self, rows: DataFrame, order: Sequence[str] = ()) -> Written:
+        """Append rows, one per key, whose keys this ``pinned`` table lacks, even if other appends come in between.
+
+        A load that began anew whenever it is overtaken would never end beside a stream. So what it has written is
+        kept and compared only with the rows that have arrived since, which win the keys that both have.
+        """
+        if self.manifest is None or self.spec.indexed_column:
+            raise ValueError("look the keys up in a pinned table without an index, and append through the same one")
+        part, last_id = self._write(self._numbered(rows, order))
+        if not part.rows:
+            return self._written([])
+        parts = [replace(part, appended=True)]
+        try:
+            table = self._commit(parts=[*self.manifest.parts, *parts], last_id=last_id)
+        except ConcurrentWriteError:
+            table, parts = self._catch_up(self._with_reserved_ids(parts[0], last_id))
+        table._merge_small_parts()
+        return self._written(parts)
+
     def insert_absent(self, rows: DataFrame, among: Column | None = None) -> Written:
         """Append those of ``rows``, which are one per key, whose key is not stored.
 
@@ -188,6 +205,10 @@ class Table:
             return rows.repartitionByRange(*self._folders, *self.spec.key, *filter(None, [self.spec.id_column]))
         return rows.hint("rebalance", *self._folders) if self._folders else rows
 
+    def _numbered(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        rows, ids = self._arranged(rows, order), self.spec.id_column
+        return rows.withColumn(ids, F.monotonically_increasing_id() + (self._last_id() + 1)) if ids else rows
+
     def _write(self, rows: DataFrame) -> tuple[Part, int | None]:
         """Write a part, which does not count yet, and find its highest id. Names sort as versions do."""
         name, observation = f"{self.manifest.version + 1:010d}-{uuid.uuid4().hex[:12]}", Observation()
@@ -207,9 +228,51 @@ class Table:
         span = [(found.get(extreme) or "").replace(" ", "T") for extreme in ("min", "max")]
         return Part(name, found["rows"], sorted(found.get("months", ())), span), found.get("last_id")
 
+    def _newest(self) -> Table:
+        return replace(self, manifest=None).pinned()
+
     def _commit(self, **changes) -> Table:
         return replace(self, manifest=self.manifest.commit(self.spark, self.path, **changes))
 
+    def _with_reserved_ids(self, part: Part, last_id: int | None) -> Part:
+        """The other append has taken the same ids. Copy the part, without a shuffle, to ids that no later one takes."""
+        if not (ids := self.spec.id_column):
+            return part
+        reserved = self._reserve_ids(last_id - self._last_id())
+        shift = reserved.manifest.last_id - last_id
+        copy, _ = reserved._write(self._scan([part]).withColumn(ids, F.col(ids) + shift))
+        return replace(copy, appended=True)
+
+    def _reserve_ids(self, count: int) -> Table:
+        while True:
+            with suppress(ConcurrentWriteError):
+                table = self._newest()
+                return table._commit(last_id=table._last_id() + count)
+
+    def _catch_up(self, part: Part) -> tuple[Table, list[Part]]:
+        """Commit after the appends since this version. Each try looks only at those that the one before has missed."""
+        table, parts = self, [part]
+        while True:
+            seen, table = table.manifest, table._newest()
+            arrived = table.manifest.appended_since(seen)
+            parts = [rest for own in parts for rest in table._without_keys_of(own, arrived) if rest.rows]
+            with suppress(ConcurrentWriteError):
+                return (table._commit(parts=[*table.manifest.parts, *parts]) if parts else table), parts
+
+    def _without_keys_of(self, part: Part, others: Sequence[Part]) -> list[Part]:
+        """Only the months that both have are read, and they are written again only if they share a key."""
+        others = [other.within(part.months) for other in others]
+        shared = {month for other in others for month in other.months}
+        if not (shared if self._folders else others):
+            return [part]
+        taken = Lookup.of(self._scan(others).select(*self.spec.key).distinct(), *self.spec.key)
+        contested = self._scan([part.within(shared)])
+        if not (lost := taken.join(contested, None, "left_semi").count()):
+            return [part]
+        rest, _ = self._write(taken.join(contested, None, "left_anti"))
+        untouched = replace(part.within(set(part.months) - shared), rows=part.rows - lost - rest.rows)
+        return [untouched, replace(rest, appended=True)]
+
     def _merge_small_parts(self) -> None:
         """A merge changes no row, so one that loses to another writer is left to the next append."""
         if small := self.manifest.parts_to_merge():

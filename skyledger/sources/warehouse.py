@@ -82,8 +82,9 @@ class Warehouse:
         return landed
 
     def publish(self, name: str, rows: DataFrame) -> Written:
-        """Write a new edition of a request table or report."""
-        return Table(self.spark, f"{self.root}/{name}", TableSpec(name, dict(rows.dtypes))).replace(rows)
+        """Write a new edition of a request table or report. Of two at once, the slower becomes the newer."""
+        editions = Table(self.spark, f"{self.root}/{name}", TableSpec(name, dict(rows.dtypes)))
+        return editions.changing(lambda table: table.replace(rows))
 
     def published(self, name: str) -> DataFrame:
         """The newest edition of a request table or report."""

@@ -130,9 +130,9 @@ def test_a_load_that_is_overtaken_doubles_no_key(land, warehouse, monkeypatch):
     def append_after_another(table: Table, *arguments):
         monkeypatch.undo()
         warehouse.table(WEATHER_HOURLY).append(landed.table(WEATHER_HOURLY))
-        return table.append(*arguments)
+        return table.append_new_keys(*arguments)
 
-    monkeypatch.setattr(Table, "append", append_after_another)
+    monkeypatch.setattr(Table, "append_new_keys", append_after_another)
     assert hourly.ingest_current(landed, warehouse, SETTINGS).inserted == 1
     assert_rows(warehouse.table(WEATHER_HOURLY).read().selectExpr("hour(obs_time)", "source"), [(12, "0"), (13, "1")])
 
