@@ -1,7 +1,9 @@
 """Merge conversations that begin alike into a trie, and count the tokens that sharing each prefix saves.
 
-No text is shuffled. A turn is reduced to a digest where it is read, and a prefix is known by the sums of 128 bits
-of SHA-256 over its turns and their places, which a parallel prefix sum finds for conversations of any length.
+Building it shuffles no text. A turn is reduced to a digest where it is read, and a prefix is known by the sums of 128
+bits of SHA-256 over its turns and their places, which a parallel prefix sum finds for conversations of any length.
+
+``distinct_turns`` and ``forks`` make the saving real: together they hold all conversations, and each prefix once.
 """
 
 from __future__ import annotations
@@ -87,6 +89,35 @@ def describe_nodes(trie: PrefixTrie) -> DataFrame:
     return described.fillna(hashlib.sha256().hexdigest(), "ends_sha256")
 
 
+def distinct_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """Each node but the root, with the ``role`` and ``text`` of its last turn, from the ``turns`` of ``build_trie``.
+
+    Training on just these counts an opening once, however many conversations share it; ``n_convs`` is the weight
+    that restores the repeats. Odd rows are read as ``build_trie`` reads them.
+    """
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    filled = turns.select(F.col("conv_id").cast("long"), "turn", role, text).where("conv_id is not null")
+    numbered = number_turns(filled.withColumn("content", F.sha2("text", 256)), "role", "content")
+    return trie.nodes.join(numbered.select("conv_id", "depth", "role", "text"), ["conv_id", "depth"])
+
+
+def forks(trie: PrefixTrie) -> DataFrame:
+    """Where each conversation leaves all those with smaller ids.
+
+    Of its ``n_turns``, the first ``shared_turns`` are those of ``base_conv_id``, which is null if there are none.
+    The others are its ``distinct_turns``. So a copy, or the mere beginning of an earlier conversation, has no own turn.
+    """
+    first_own = trie.nodes.where("depth > 0").groupBy("conv_id").agg(
+        (F.min("depth") - 1).alias("shared"), F.min_by("parent_conv_id", "depth").alias("base")
+    )
+    ends = trie.ends.selectExpr("member as conv_id", "depth as n_turns", "conv_id as last_owner")
+    shared = F.coalesce("shared", "n_turns")
+    base = F.when(shared > 0, F.coalesce("base", "last_owner"))
+    return ends.join(first_own, "conv_id", "left").select(
+        "conv_id", "n_turns", shared.alias("shared_turns"), base.alias("base_conv_id")
+    )
+
+
 def number_turns(turns: DataFrame, *ties: str) -> DataFrame:
     """Add each turn's ``depth``, from 1 within its ``conv_id``, by ``turn`` with nulls first and then by ``ties``.
 

@@ -7,7 +7,7 @@ import random
 from collections import defaultdict
 
 from skyledger.llm import conversation_trie
-from skyledger.llm.conversation_trie import build_trie, describe_nodes
+from skyledger.llm.conversation_trie import build_trie, describe_nodes, distinct_turns, forks
 from skyledger.llm.tree_contraction import contract, subtree_totals
 from tests.llm.corpora import CLASHING, prose, spaced_words
 from tests.support import assert_rows
@@ -104,3 +104,20 @@ def test_a_chain_is_halved_in_every_round(frame):
     rounds, roots = contract(frame(FOREST, forest([None, *range(1000)], [1] * 1001)), ["weight"])
     assert len(rounds) <= 12
     assert_rows(roots, [(0, 0, 1001)])
+
+
+def test_forks_and_distinct_turns_restore_every_conversation(frame):
+    rows = branching_rows()
+    turns = frame(SCHEMA, rows).selectExpr("*", "'x' as depth", "'y' as content", "0 as place")
+    trie = build_trie(turns, frame("conv_id long", [(-50,), (70,)]))
+    expected = conversations_of(rows) | {-50: (), 70: ()}
+    own, restored = defaultdict(list), {None: ()}
+    stored = sorted(distinct_turns(trie, turns).collect())
+    for node in stored:
+        own[node.conv_id].append((node.role, node.text))
+    for conv_id, n_turns, shared_turns, base_conv_id in sorted(forks(trie).collect()):
+        restored[conv_id] = (*restored[base_conv_id][:shared_turns], *own[conv_id])
+        assert len(restored[conv_id]) == n_turns and (base_conv_id is None) == (shared_turns == 0)
+    assert restored == {None: (), **expected}
+    assert len(stored) == len({path[: depth + 1] for path in expected.values() for depth in range(len(path))})
+    assert sum(node.n_convs for node in stored) == sum(map(len, expected.values()))
