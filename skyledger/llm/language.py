@@ -7,21 +7,33 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import Batches, byte_class, flat_bytes, map_batches, offsets_of, ranges
+from skyledger.llm.batches import (
+    Batches,
+    byte_class,
+    flat_bytes,
+    lists_between,
+    map_batches,
+    offsets_of,
+    ranges,
+    text_slices,
+)
 from skyledger.llm.byte_network import ByteNetwork, NetworkShape
 from skyledger.llm.corpus import texts
 from skyledger.operators.lookup import Lookup
 from skyledger.session import checkpoint_as_table
+from skyledger.sources.filesystem import literal
 
 # The ISO 639 code for an undetermined language.
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
 # Fills a window beyond the end of its text. UTF-8 never uses this byte.
 PADDING = 0xFF
+LETTER = r"\p{L}"
 LETTER_BYTES = byte_class(string.ascii_letters.encode() + bytes(range(0x80, PADDING)))
 # An example is this much of a text. Every training step cuts new windows from the examples.
 EXCERPT_BYTES = 1024
@@ -30,6 +42,9 @@ WINDOWS_PER_STEP = 128
 SHORT_WINDOWS = 0.5
 CLASSIFIED_AT_ONCE = 2048
 
+_STORED_MODEL = "languages array<string>, weights array<struct<shape array<int>, values array<float>>>"
+_PASSAGES = "doc_id long, first_line long, lang_pred string, score double, text string"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -38,6 +53,22 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: ByteNetwork | None
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that ``save`` wrote to ``path``. It predicts exactly what that one did."""
+        (stored,) = spark.read.schema(_STORED_MODEL).parquet(literal(path)).take(2)
+        if not stored.languages:
+            return cls((), None)
+        arrays = (np.array(values, np.float32).reshape(shape) for shape, values in stored.weights)
+        embedding, *banks, bias, output, output_bias = arrays
+        return cls(tuple(stored.languages), ByteNetwork(embedding, tuple(banks), bias, output, output_bias))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder as one Parquet row, so that corpora without labels can use it later."""
+        arrays = self.network.weights if self.network else []
+        row = (list(self.languages), [(list(array.shape), array.ravel().tolist()) for array in arrays])
+        spark.createDataFrame([row], _STORED_MODEL).repartition(1).write.parquet(path)
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, the mean probability over all its windows, each weighted by its letters."""
         data, offsets = flat_bytes(texts)
@@ -101,8 +132,25 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(marked, _classify, "doc_id long, lang_pred string, score double", pickled=shared)
 
 
+def split_by_language(
+    documents: DataFrame, model: LanguageModel, min_bytes: int = 40, min_score: float = 0.9
+) -> DataFrame:
+    """Cut each text between lines where its language changes, so that a mixed one need not be kept or dropped whole.
+
+    A row is a passage with its ``first_line``, from 0, its ``lang_pred`` and its ``text``. Joined by line breaks, the
+    passages give the text again. A line decides its language if it has ``min_bytes`` and reaches ``min_score``. Any
+    other, such as a heading or a row of numbers, goes with the deciding line before it, or else the one after it. A
+    text without such a line is one passage, of the language that its lines make likeliest. ``score`` is the language's
+    mean probability over the passage's lines with a letter, each weighted by its bytes.
+
+    Odd rows, ties and a model without languages are treated as in ``identify_languages``.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
+    return map_batches(texts(documents), _split, _PASSAGES, pickled=shared, min_bytes=min_bytes, min_score=min_score)
+
+
 def _has_letter() -> Column:
-    return F.col("text").rlike(r"\p{L}")
+    return F.col("text").rlike(LETTER)
 
 
 def _choose_examples(labelled: DataFrame, max_examples: int) -> DataFrame:
@@ -138,3 +186,36 @@ def _classify(batches: Batches, pickled: Broadcast[bytes]) -> Batches:
         likeliest = np.where(has_letter, probabilities.argmax(axis=1), len(model.languages))
         scores = probabilities.max(axis=1) * has_letter
         yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names.take(likeliest), "score": scores})
+
+
+def _split(batches: Batches, pickled: Broadcast[bytes], min_bytes: int, min_score: float) -> Batches:
+    model: LanguageModel = cloudpickle.loads(pickled.value)
+    # The undetermined language comes first and has no probability, so it wins only where no other has any.
+    names = pa.array([UNDETERMINED, *model.languages])
+    for batch in text_slices(batches):
+        split = pc.split_pattern(batch["text"].cast(pa.string()), "\n")
+        lines, owners = split.flatten(), pc.list_parent_indices(split).to_numpy()
+        weights = pc.binary_length(lines).to_numpy() * np.asarray(pc.match_substring_regex(lines, LETTER))
+        probabilities = np.zeros((len(lines), len(names)))
+        if model.languages:
+            probabilities[weights > 0, 1:] = model.probabilities(lines.filter(weights > 0))
+
+        deciding = np.flatnonzero((weights >= max(min_bytes, 1)) & (probabilities.max(axis=1) >= min_score))
+        decided = probabilities[deciding].argmax(axis=1)
+        changes = deciding[1:][(np.diff(owners[deciding]) == 0) & (np.diff(decided) != 0)]
+        first_lines = np.searchsorted(owners, np.arange(len(batch)))
+        starts = np.union1d(first_lines, changes)
+
+        totals = np.add.reduceat(probabilities * weights[:, None], starts)
+        languages = totals.argmax(axis=1)
+        languages[np.searchsorted(starts, deciding, "right") - 1] = decided
+        scores = totals[np.arange(len(starts)), languages] / np.maximum(totals.sum(axis=1), np.finfo(float).tiny)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owners[starts]),
+                "first_line": starts - first_lines[owners[starts]],
+                "lang_pred": names.take(languages),
+                "score": scores.round(9),
+                "text": pc.binary_join(lists_between(lines, np.append(starts, len(lines))), "\n"),
+            }
+        )

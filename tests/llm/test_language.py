@@ -12,7 +12,7 @@ import pytest
 
 from skyledger.llm import language
 from skyledger.llm.byte_network import ByteNetwork, NetworkShape
-from skyledger.llm.language import LanguageModel, identify_languages, train_language_model
+from skyledger.llm.language import LanguageModel, identify_languages, split_by_language, train_language_model
 from tests.llm.corpora import by_id, documents, per_document, with_odd_rows
 
 # Made-up languages. The first two use the same letters equally often, and differ only in their order.
@@ -112,3 +112,53 @@ def test_the_sample_is_bounded_balanced_and_free_of_copies(frame):
 def test_models_of_no_language_and_of_one(spark, frame, rows, expected):
     model = train_language_model(frame("text string, lang string", rows), shape=NetworkShape(steps=2))
     assert tuple(identify_languages(documents(spark, [(1, "word")]), model).first())[1:] == expected
+
+
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    for number, saved in enumerate((LanguageModel((), None), model)):
+        saved.save(spark, str(tmp_path / f"model [{number}]"))
+        loaded = LanguageModel.load(spark, str(tmp_path / f"model [{number}]"))
+        assert loaded.languages == saved.languages
+    unseen = pa.array([text_in(lang, 5000, 4) for lang in SYLLABLES])
+    assert np.array_equal(loaded.probabilities(unseen), model.probabilities(unseen))
+
+
+def passages_line_by_line(text: str, model: LanguageModel) -> list[tuple]:
+    passages = [{"first": 0, "lang": None, "lines": [], "total": np.zeros(len(model.languages))}]
+    for number, line in enumerate(text.split("\n")):
+        size = len(line.encode()) * any(map(str.isalpha, line))
+        (chances,) = model.probabilities(pa.array([line]))
+        if size >= 40 and chances.max() >= 0.9:
+            if passages[-1]["lang"] not in (None, chances.argmax()):
+                passages.append({"first": number, "lines": [], "total": np.zeros(len(chances))})
+            passages[-1]["lang"] = chances.argmax()
+        passages[-1]["lines"].append(line)
+        passages[-1]["total"] += size * chances
+    found = []
+    for passage in passages:
+        total = passage["total"]
+        lang = total.argmax() if passage["lang"] is None else passage["lang"]
+        name, score = (model.languages[lang], total[lang] / total.sum()) if total.any() else ("und", 0)
+        found.append((passage["first"], name, pytest.approx(score, abs=1e-6), "\n".join(passage["lines"])))
+    return found
+
+
+def test_mixed_texts_are_cut_where_their_language_changes(spark, model):
+    draw, heading = random.Random(8), text_in("ak", 1, 1)
+    mixed = [heading, text_in("ka", 2000, 30), "", "12 34", text_in("жу", 2000, 30), heading, text_in("ak", 2000, 30)]
+    lines = ["", "—— 7 ——", *(text_in(lang, 3000, size) for lang in SYLLABLES for size in (1, 8, 200))]
+    shuffled = ["\n".join(draw.choices(lines, k=count)) for count in (*range(1, 25), 600)]
+    rows = with_odd_rows(["\n".join(mixed), "\n\n", *shuffled])
+    found: dict[int, list[tuple]] = {}
+    for doc_id, *passage in sorted(split_by_language(documents(spark, rows), model).collect()):
+        found.setdefault(doc_id, []).append(tuple(passage))
+    assert [passage[:2] for passage in found[1]] == [(0, "ka"), (4, "жу"), (6, "ak")]
+    assert {doc_id: "\n".join(passage[3] for passage in found[doc_id]) for doc_id in found} == by_id(rows)
+    assert found == {doc_id: passages_line_by_line(text, model) for doc_id, text in by_id(rows).items()}
+
+
+def test_without_languages_letters_or_rows_nothing_is_cut(spark, model):
+    for text, used in (("ka\nжу", LanguageModel((), None)), ("1\n2", model)):
+        rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        assert [tuple(row) for row in split_by_language(rows, used).collect()] == [(1, 0, "und", 0.0, text)]
+    assert split_by_language(documents(spark, []), model).isEmpty()
