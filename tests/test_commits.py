@@ -71,12 +71,21 @@ def test_a_rewrite_conflicts_only_with_writes_to_its_own_months(spark, frame, tm
     assert_rows(table.read(), [(JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)])
 
 
-def test_a_rewrite_notices_that_its_rows_were_merged_with_newer_ones(spark, frame, tmp_path):
-    table, rows = Table(spark, str(tmp_path), DAYS), frame(DAYS.ddl, [(JANUARY, 1)])
-    table.append(rows)
+def test_a_correction_gets_through_although_its_rows_were_merged_with_newer_ones(spark, frame, tmp_path):
+    table, newer = Table(spark, str(tmp_path), DAYS), [(JANUARY, number) for number in range(1, MERGED_AT_ONCE)]
+    table.append(frame(DAYS.ddl, [(JANUARY, 0), (FEBRUARY, 0), (MARCH, 0)]))
     stale = table.pinned()
-    for _ in range(MERGED_AT_ONCE - 1):
-        table.append(rows)
+    for row in newer:
+        table.append(frame(DAYS.ddl, [row]))
+    assert len(table.live_folders()) == 1
+    table.pinned().replace_months(frame(DAYS.ddl, [(MARCH, -3)]))
+
+    corrected = frame(DAYS.ddl, [(JANUARY, -1)])
+    with pytest.raises(ConcurrentWriteError):
+        stale.replace_months(corrected)
+    stale.replace_months(corrected, beside_appends=True)
     with pytest.raises(ConcurrentWriteError):
-        stale.replace_months(stale.read(), beside_appends=True)
-    assert table.read().count() == MERGED_AT_ONCE
+        stale.replace_months(corrected, beside_appends=True)
+    table.append(frame(DAYS.ddl, [(JANUARY, 99)]))
+    assert_rows(table.read(), [(JANUARY, -1), (FEBRUARY, 0), (MARCH, -3), *newer, (JANUARY, 99)])
+    assert len(table.live_folders()) == 4
