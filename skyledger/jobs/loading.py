@@ -102,13 +102,14 @@ def admit(job: str, records: DataFrame, spec: TableSpec, warehouse: Warehouse, s
 
 def refuse_if_strict(job: str, records: DataFrame, settings: RunSettings) -> None:
     """In a strict run, raise ``BadInputError`` if any record is bad."""
-    if settings.strict and (bad := rejected(records).select(*QUARANTINE.key).first()):
+    if settings.strict and (bad := rejected(records).select("feed", *LANDING_ORDER, "reason").first()):
         raise BadInputError(f"{job}: {bad.reason} in {bad.feed} {bad.record_id} at position {bad.position}")
 
 
 def quarantine(job: str, records: DataFrame, warehouse: Warehouse, among: Column | None = None) -> Written:
-    """Keep each bad record once, however often it is delivered or the job is run."""
-    bad = union_all([no_rows(warehouse.spark, QUARANTINE.columns), rejected(records).withColumn("job", F.lit(job))])
+    """Keep each bad record once, however often it is delivered or the job is run, and again if its text changes."""
+    described = rejected(records).withColumns({"job": F.lit(job), "digest": F.xxhash64("detail")})
+    bad = union_all([no_rows(warehouse.spark, QUARANTINE.columns), described])
     distinct = bad.select(*QUARANTINE.columns).dropDuplicates(list(QUARANTINE.key))
     return warehouse.quarantine(job).changing(lambda table: table.insert_absent(distinct, among))
 

@@ -175,6 +175,7 @@ STATIONS = TableSpec(
 
 STORED_TABLES = (AREAS, WEATHER_DAILY, WEATHER_HOURLY, STATIONS)
 
+# ``digest`` is a hash of ``detail``. It tells apart the faults that successive versions of a file have in one place.
 QUARANTINE = TableSpec(
     "quarantine",
     {
@@ -185,8 +186,9 @@ QUARANTINE = TableSpec(
         "reason": "string",
         "detail": "string",
         "path": "string",
+        "digest": "bigint",
     },
-    key=("feed", "record_id", "position", "reason"),
+    key=("feed", "record_id", "position", "reason", "digest"),
 )
 
 # Landed data: responses as fetched, whole files, and the lists that steer the jobs.

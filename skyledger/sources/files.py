@@ -12,7 +12,7 @@ import re
 from collections.abc import Sequence
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.array_splits import BLOCK_BYTES
@@ -21,6 +21,7 @@ from skyledger.functions.times import parse_date
 from skyledger.operators.lookup import Lookup
 from skyledger.operators.numbering import with_row_numbers
 from skyledger.schemas import CITY_CATALOG, HOURLY_FIELDS, TableSpec
+from skyledger.session import checkpoint_as_table
 from skyledger.sources import filesystem, folders
 from skyledger.sources.dataset import storage_stamp
 from skyledger.sources.file_catalog import FileCatalog
@@ -94,19 +95,19 @@ def read_saved_lines(spark: SparkSession, path: str, kind: str, catalog: FileCat
     """Like ``read_saved_files`` for files too large for one task, with one JSON object on each line.
 
     A line of an area tree is one root, and a line of a station dump holds some of its entries. Each
-    line counts as a file, with ids that rise through the real one.
+    line counts as a file, whose id is that of the real one plus its line number.
     """
     body = F.concat(F.lit("["), "value", F.lit("]")) if kind == "area_tree" else F.col("value")
     lines = _read_text(spark, path, catalog).where(F.trim("value") != "")
-    return lines.select(F.expr("file_id + place as file_id"), F.lit(kind).alias("kind"), body.alias("body"))
+    return lines.select(F.expr("file_id + line_no as file_id"), F.lit(kind).alias("kind"), body.alias("body"))
 
 
 def read_hourly_lines(spark: SparkSession, path: str, catalog: FileCatalog | None = None) -> DataFrame:
     """The data lines of unquoted hourly CSV files of any size, in the shape of ``hourly_csv.data_lines``.
 
-    ``line_no`` rises through a file but is not dense, since large files are read in parallel.
+    ``line_no`` is the one that an editor shows, so a line keeps it while its file and its folder grow.
     """
-    lines = _read_text(spark, path, catalog).selectExpr("file_id", "place as line_no", "value as line")
+    lines = _read_text(spark, path, catalog).selectExpr("file_id", "line_no", "value as line")
     return lines.where((F.col("line") != "") & ~F.col("line").rlike(_HOURLY_HEADER))
 
 
@@ -187,11 +188,26 @@ def _field(value: Column, kind: str) -> Column:
 def _read_text(
     spark: SparkSession, path: str, catalog: FileCatalog | None, whole: bool = False, first_by: Sequence[Column] = ()
 ) -> DataFrame:
-    """Each line or whole file as ``value``, with its file's id, path and stamp. A line has its ``place`` there."""
+    """Each line or whole file as ``value``, with its file's id, path and stamp. A line has its ``line_no``."""
     ids = _numbered_files(spark, path, catalog, first_by).select("stored_in", "path", "file_id")
     texts = spark.read.text(path, wholetext=whole)
-    texts = texts.select("value", *storage_stamp(), (F.lit(0) if whole else _place_in_file()).alias("place"))
-    return Lookup.of(ids, "stored_in").join(texts, None if whole else "place")
+    if whole:
+        return Lookup.of(ids, "stored_in").join(texts.select("value", *storage_stamp()), None)
+    return _numbered_lines(texts, ids)
+
+
+def _numbered_lines(scan: DataFrame, ids: DataFrame) -> DataFrame:
+    """Number each file's lines from 1: tasks count their own, and a prefix sum over its splits adds those before.
+
+    The numbers identify lines in the quarantine, so they must not depend on how files are split or share a task.
+    """
+    split, row = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")
+    lines = checkpoint_as_table(scan.select("value", *storage_stamp(), split, row))
+    splits = lines.groupBy("stored_in", "split").agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+    last_line = F.sum("lines").over(Window.partitionBy("stored_in").orderBy("split"))
+    shifts = splits.select("stored_in", "split", (last_line - F.col("last_row")).alias("shift"))
+    placed = Lookup.of(shifts.join(ids, "stored_in"), "stored_in", "split").join(lines, None)
+    return placed.withColumn("line_no", F.col("row") + F.col("shift")).drop("split", "row", "shift")
 
 
 def _numbered_files(
