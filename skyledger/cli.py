@@ -96,12 +96,12 @@ JOBS: dict[str, tuple[str, Callable[[Run], object]]] = {
         lambda run: folders.sync_archive_folder(run.args.root, run.warehouse, run.settings),
     ),
     "store-payloads": (
-        "merge the landed archive files into the raw archive",
-        lambda run: raw.store_payloads(run.landed, run.warehouse, run.settings),
+        "merge the newly landed archive files into the raw archive",
+        lambda run: raw.store_new_payloads(run.landed, run.warehouse, run.settings),
     ),
     "quarantine-failures": (
         "keep every failed response with its reason",
-        lambda run: raw.quarantine_failures(run.landed, run.warehouse),
+        lambda run: raw.quarantine_new_failures(run.landed, run.warehouse),
     ),
     "merge-csv": (
         "load the hourly CSV into the hourly table",

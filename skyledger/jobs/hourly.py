@@ -13,6 +13,7 @@ from skyledger.feeds.city_codes import match_cities
 from skyledger.feeds.current import current_records
 from skyledger.feeds.records import LANDING_ORDER
 from skyledger.functions.times import month_of
+from skyledger.jobs.arrivals import new_arrivals
 from skyledger.jobs.loading import LoadResult, admit, load_records
 from skyledger.operators.coverage import months_in
 from skyledger.operators.frames import spread
@@ -53,9 +54,14 @@ def load_archive(landed: Dataset, warehouse: Warehouse, settings: RunSettings) -
 
 def ingest_current(landed: Dataset, warehouse: Warehouse, settings: RunSettings) -> LoadResult:
     """Append the polled observations of the tracked cities that are not stored yet, however late they come."""
-    locations = poll_requests(check_allowlist(landed.names("current_areas"), landed.table(CITY_CATALOG)))
-    records = current_records(landed.bodies(CURRENT_REPLIES), locations)
-    return load_records("current_ingest", records, WEATHER_HOURLY, warehouse, settings)
+    return _load_polls(landed, _tracked_locations(landed), warehouse, settings)
+
+
+def ingest_new_polls(landed: Dataset, warehouse: Warehouse, settings: RunSettings) -> LoadResult:
+    """``ingest_current`` on the ``new_arrivals``. All files are read once more when the tracked cities change."""
+    locations = checkpoint(_tracked_locations(landed))
+    with new_arrivals("current_ingest", landed, warehouse, CURRENT_REPLIES, steered_by=locations) as arrived:
+        return _load_polls(arrived, locations, warehouse, settings)
 
 
 def merge_csv(lines: DataFrame, warehouse: Warehouse, settings: RunSettings) -> LoadResult:
@@ -116,3 +122,12 @@ def backfill_codes(warehouse: Warehouse) -> DataFrame:
         return cities.rows.where(F.col("city_code").isNull()).drop("city_code")
 
     return warehouse.publish("reports/uncoded_hourly_areas", warehouse.table(WEATHER_HOURLY).changing(fill)).rows
+
+
+def _tracked_locations(landed: Dataset) -> DataFrame:
+    return poll_requests(check_allowlist(landed.names("current_areas"), landed.table(CITY_CATALOG)))
+
+
+def _load_polls(landed: Dataset, locations: DataFrame, warehouse: Warehouse, settings: RunSettings) -> LoadResult:
+    records = current_records(landed.bodies(CURRENT_REPLIES), locations)
+    return load_records("current_ingest", records, WEATHER_HOURLY, warehouse, settings)

@@ -12,6 +12,7 @@ from skyledger.feeds.pages import failed_pages
 from skyledger.feeds.places import with_candidates
 from skyledger.feeds.records import as_records, failed_responses
 from skyledger.functions.times import month_of
+from skyledger.jobs.arrivals import new_arrivals
 from skyledger.jobs.loading import admit, quarantine
 from skyledger.operators.coverage import months_in
 from skyledger.operators.frames import union_all
@@ -68,6 +69,12 @@ def store_payloads(landed: Dataset, warehouse: Warehouse, settings: RunSettings)
     return warehouse.table(RAW_ARCHIVE).changing(merge)
 
 
+def store_new_payloads(landed: Dataset, warehouse: Warehouse, settings: RunSettings) -> list[date]:
+    """``store_payloads`` on the ``new_arrivals``."""
+    with new_arrivals("archive_store_payloads", landed, warehouse, ARCHIVE_FILES) as arrived:
+        return store_payloads(arrived, warehouse, settings)
+
+
 def quarantine_failures(landed: Dataset, warehouse: Warehouse) -> Written:
     """Keep every failed response of the four feeds, with its body and a reason."""
     failures = [
@@ -77,3 +84,10 @@ def quarantine_failures(landed: Dataset, warehouse: Warehouse) -> Written:
         failed_responses(with_candidates(landed.bodies(PLACE_REPLIES)), PLACE_REPLIES),
     ]
     return quarantine("response_quarantine", union_all(failures), warehouse)
+
+
+def quarantine_new_failures(landed: Dataset, warehouse: Warehouse) -> Written:
+    """``quarantine_failures`` on the ``new_arrivals``."""
+    feeds = (WEB_PAGES, ARCHIVE_FILES, CURRENT_REPLIES, PLACE_REPLIES)
+    with new_arrivals("response_quarantine", landed, warehouse, *feeds) as arrived:
+        return quarantine_failures(arrived, warehouse)

@@ -8,8 +8,9 @@ from functools import partial
 from typing import NamedTuple
 
 from skyledger.jobs import areas, daily, hourly, stations
+from skyledger.jobs.arrivals import new_arrivals
 from skyledger.jobs.loading import LoadResult
-from skyledger.schemas import AREAS, STATIONS, WEATHER_DAILY, WEATHER_HOURLY, TableSpec
+from skyledger.schemas import AREAS, SAVED_FILES, STATIONS, WEATHER_DAILY, WEATHER_HOURLY, TableSpec
 from skyledger.session import concurrently
 from skyledger.settings import RunSettings
 from skyledger.sources.dataset import Dataset
@@ -17,21 +18,25 @@ from skyledger.sources.warehouse import Warehouse
 
 
 class Load(NamedTuple):
-    """A job, the table that it appends to, and its lane: jobs in different lanes touch nothing in common."""
+    """A job, the table that it appends to, and its lane: jobs in different lanes touch nothing in common.
+
+    Of the landed tables in ``read_once``, the job is given only the ``new_arrivals``.
+    """
 
     run: Callable[[Dataset, Warehouse, RunSettings], LoadResult]
     target: TableSpec
     lane: str
+    read_once: tuple[TableSpec, ...] = ()
 
 
 # Areas come first because the archive needs their codes. Within a table, the earlier job wins a key.
 LOADS = {
-    "area_tree_load": Load(areas.load_area_trees, AREAS, "hourly"),
+    "area_tree_load": Load(areas.load_area_trees, AREAS, "hourly", (SAVED_FILES,)),
     "daily_full_backfill": Load(daily.backfill_history, WEATHER_DAILY, "daily"),
     "daily_incremental_update": Load(daily.update_recent_months, WEATHER_DAILY, "daily"),
     "archive_load_hourly": Load(hourly.load_archive, WEATHER_HOURLY, "hourly"),
-    "current_ingest": Load(hourly.ingest_current, WEATHER_HOURLY, "hourly"),
-    "station_dump_load": Load(stations.load_dumps, STATIONS, "stations"),
+    "current_ingest": Load(hourly.ingest_new_polls, WEATHER_HOURLY, "hourly"),
+    "station_dump_load": Load(stations.load_dumps, STATIONS, "stations", (SAVED_FILES,)),
     "station_geocode": Load(stations.geocode_stations, STATIONS, "stations"),
 }
 
@@ -67,10 +72,11 @@ def refresh(
 def _in_turn(jobs: list[str], landed: Dataset, warehouse: Warehouse, settings: RunSettings) -> list[LoadSummary]:
     summaries, sizes = [], {}
     for job in jobs:
-        run, target, _ = LOADS[job]
+        run, target, _, read_once = LOADS[job]
         table = warehouse.table(target)
         before = sizes[target.name] if target.name in sizes else table.read().count()
-        run(landed, warehouse, settings)
+        with new_arrivals(job, landed, warehouse, *read_once) as arrived:
+            run(arrived, warehouse, settings)
         after = sizes[target.name] = table.read().count()
         summaries.append(LoadSummary(job, target.name, before, after, after - before))
     return summaries

@@ -53,6 +53,10 @@ class Dataset:
         by_body = {"stored_in": F.lit(""), "stamp": F.xxhash64("body")}
         return rows if "stamp" in rows.columns else rows.withColumns(by_body)
 
+    def stored_files(self, spec: TableSpec) -> DataFrame:
+        """The ``storage_stamp`` of each file of a table. None is opened."""
+        return self.spark.read.load(self.path(spec), "binaryFile").select(*storage_stamp())
+
     def pages(self, kind: str) -> DataFrame:
         """The landed HTML pages of kind ``index``, ``daily`` or ``location``."""
         return self.bodies(WEB_PAGES, kind)
