@@ -28,6 +28,8 @@ from skyledger.session import checkpoint_as_table
 LANES = tuple(f"lane{number}" for number in range(4))
 # A window function sees at most two to this power of a conversation's turns, and a list holds as many of a node's ids.
 STRETCH_BITS = 16
+# A conversation of up to this many turns is sorted within one task, and a longer one by all. The result is the same.
+SHORT_TURNS = 256
 DIGESTS_AT_ONCE = 10_000
 
 
@@ -119,14 +121,26 @@ def forks(trie: PrefixTrie) -> DataFrame:
 
 
 def number_turns(turns: DataFrame, *ties: str) -> DataFrame:
-    """Add each turn's ``depth``, from 1 within its ``conv_id``, by ``turn`` with nulls first and then by ``ties``.
+    """Add each turn's ``depth``, from 1 within its ``conv_id``, by ``turn`` with nulls first and then by ``ties``."""
+    short, long = _numbered_by_length(turns, *ties)
+    return short if long is None else short.unionByName(long.drop("place"))
 
-    The column ``place`` is added too; it rises in that order.
+
+def _numbered_by_length(turns: DataFrame, *ties: str) -> tuple[DataFrame, DataFrame | None]:
+    """``number_turns`` for the short conversations, in one shuffle, and for the long ones if there are any.
+
+    Only the ids are read to tell them apart. The long ones also get a ``place``, which rises with the depth.
     """
+    sizes = turns.groupBy("conv_id").count()
+    long_ids = Lookup.of(sizes.where(F.col("count") > SHORT_TURNS).select("conv_id"), "conv_id")
+    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", *ties)).cast("long")
+    if long_ids.rows.isEmpty():
+        return turns.withColumn("depth", depth), None
+    short, long = (long_ids.join(turns, "turn", how) for how in ("left_anti", "left_semi"))
     order = ("conv_id", "turn", *ties)
-    in_order = turns.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = checkpoint_as_table(long).repartitionByRange(*order).sortWithinPartitions(*order)
     placed = checkpoint_as_table(in_order.withColumn("place", F.monotonically_increasing_id()))
-    return _running_sums(placed, {"depth": F.lit(1)})
+    return short.withColumn("depth", depth), _running_sums(placed, {"depth": F.lit(1)})
 
 
 def _running_sums(turns: DataFrame, values: dict[str, Column]) -> DataFrame:
@@ -151,11 +165,13 @@ def _prefixes(turns: DataFrame) -> DataFrame:
         F.unhex(F.sha2(text, 256)).alias("content"),
         F.regexp_count(text, F.lit(SPACED_WORD)).cast("long").alias("n_words"),
     )
-    numbered = number_turns(checkpoint_as_table(reduced.where("conv_id is not null")), "role", "content")
-    hashed = numbered.withColumn("hash", F.sha2(F.concat_ws(" ", "depth", F.hex("content"), "role"), 256))
-    bits = {lane: F.conv(F.substring("hash", 8 * at + 1, 8), 16, 10).cast("long") for at, lane in enumerate(LANES)}
-    own = checkpoint_as_table(hashed.withColumns(bits).select("conv_id", "place", "depth", "n_words", *LANES))
-    return _running_sums(own, {f"sum_{lane}": F.col(lane) for lane in LANES}).select(
+    short, long = _numbered_by_length(reduced.where("conv_id is not null"), "role", "content")
+    lanes = {f"sum_{lane}": F.col(lane) for lane in LANES}
+    so_far = Window.partitionBy("conv_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    summed = [_with_lanes(short).withColumns({name: F.sum(lane).over(so_far) for name, lane in lanes.items()})]
+    if long is not None:
+        summed.append(_running_sums(checkpoint_as_table(_with_lanes(long)), lanes))
+    return union_all(summed).select(
         "conv_id",
         "depth",
         "n_words",
@@ -164,6 +180,13 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     )
 
 
+def _with_lanes(turns: DataFrame) -> DataFrame:
+    """Replace each turn's role and content by the ``LANES`` of a hash of them and its depth."""
+    hashed = turns.withColumn("hash", F.sha2(F.concat_ws(" ", "depth", F.hex("content"), "role"), 256))
+    bits = {lane: F.conv(F.substring("hash", 8 * at + 1, 8), 16, 10).cast("long") for at, lane in enumerate(LANES)}
+    return hashed.withColumns(bits).drop("turn", "role", "content", "hash")
+
+
 def _digest(*sums: Column) -> Column:
     return F.unhex(F.md5(F.concat_ws(" ", *sums)))
 

@@ -78,6 +78,8 @@ def test_long_conversations_span_stretches_and_turnless_ones_end_at_the_root(
     frame, monkeypatch, nothing_fits_broadcast
 ):
     monkeypatch.setattr(conversation_trie, "STRETCH_BITS", 2)
+    # Conversations on either side of this length share prefixes, and the one with tied turns is above it.
+    monkeypatch.setattr(conversation_trie, "SHORT_TURNS", 2)
     long = [(300 + copy, turn, "u", f"w {min(turn, 9 * copy + 9)}") for copy in range(3) for turn in range(30)]
     rows = [*branching_rows(), *long]
     trie = build_trie(frame(SCHEMA, rows), frame("conv_id long", [(-99,), (7,), (400,), (400,), (None,)]))
