@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schemas, settings
 from skyledger.analytics.screening import SUSPECT_DEGREES
 from skyledger.feeds.hourly_csv import data_lines
-from skyledger.jobs import areas, daily, folders, hourly, onboarding, planning, raw, seeds
+from skyledger.jobs import areas, daily, folders, hourly, onboarding, planning, raw, review, seeds
 from skyledger.jobs.refresh import LOADS, refresh
 from skyledger.jobs.sync import publish_tables, sync_table
 from skyledger.operators.frames import union_all
@@ -75,6 +75,10 @@ JOBS: dict[str, tuple[str, Callable[[Run], object]]] = {
         "request the archive months and location pages that have not landed",
         lambda run: planning.plan_archive_months(run.landed, run.warehouse, run.settings),
     ),
+    "plan-refetch": (
+        "request the months that the raw archive or a download folder lacks, without reading any payload",
+        lambda run: planning.plan_archive_refetch(run.landed, run.warehouse, run.settings, run.args.folder),
+    ),
     "plan-current": (
         "request the current conditions of the tracked cities",
         lambda run: planning.plan_current_polls(run.landed, run.warehouse, run.settings),
@@ -103,6 +107,10 @@ JOBS: dict[str, tuple[str, Callable[[Run], object]]] = {
         "keep every failed response with its reason",
         lambda run: raw.quarantine_new_failures(run.landed, run.warehouse),
     ),
+    "review-quarantine": (
+        "trace each quarantined record to its file and line, and tell which downloads are still faulty",
+        lambda run: review.review_quarantine(run.warehouse),
+    ),
     "merge-csv": (
         "load the hourly CSV into the hourly table",
         lambda run: hourly.merge_csv(run.required_csv_lines(), run.warehouse, run.settings),
@@ -275,6 +283,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs["import-seeds"].add_argument("catalog", help="CSV with Location_ID and Location_Name_ZH")
     jobs["import-seeds"].add_argument("station_list", help="CSV with station_name and city_name")
     jobs["sync-archive-folder"].add_argument("root", help="the folder of <city>/<year>-<month>.json")
+    jobs["plan-refetch"].add_argument("--folder", help="the root of sync-archive-folder; default: the raw archive")
     jobs["screen-daily"].add_argument("--threshold", type=float, default=SUSPECT_DEGREES, help="in degrees")
     jobs["plan-daily"].add_argument("--mode", action="append", choices=MODES, help="default: both")
     jobs["plan-station-polls"].add_argument("--radius-km", type=int, default=100)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.feeds.archive import archive_records, with_city_codes
+from skyledger.feeds.archive import archive_records, is_complete, with_city_codes
 from skyledger.feeds.records import LANDING_ORDER
+from skyledger.functions.times import from_epoch_seconds
 from skyledger.jobs.loading import Batch, LoadResult, admit, append_new
 from skyledger.operators.frames import spread
 from skyledger.operators.keys import keep_first
@@ -48,8 +49,7 @@ def sync_archive_folder(root: str, warehouse: Warehouse, settings: RunSettings)
     is quarantined once, with its path. A run may stop anywhere and be repeated.
     """
     catalog, place = warehouse.file_catalog(ARCHIVE_CATALOG), archive_place()
-    listing = list_subfolders(warehouse.spark, root).where(F.col("path").rlike(r"/[^./][^/]*\.json\z"))
-    identified = catalog.with_ids(listing, place["month_start"]).withColumns(place)
+    identified = catalog.with_ids(_listing(warehouse.spark, root), place["month_start"]).withColumns(place)
     coded = with_city_codes(identified, warehouse.table(AREAS).read())
     scan = catalog.scan(coded, again=(F.col("outcome") == "uncoded") & F.col("code").isNotNull())
 
@@ -61,6 +61,23 @@ def sync_archive_folder(root: str, warehouse: Warehouse, settings: RunSettings)
     return FolderResult(written.count, batch.quarantined, written.rows.select(*WEATHER_HOURLY.data_columns), report)
 
 
+def folder_holdings(root: str, warehouse: Warehouse, settings: RunSettings) -> DataFrame:
+    """What ``refetch_requests`` needs to know of the folder's files, from its listing and the catalogue alone.
+
+    A file is taken to have been fetched when it was last modified. One that no sync has judged in its present form
+    is trusted, so that it is not asked for again straight after its download.
+    """
+    files = warehouse.file_catalog(ARCHIVE_CATALOG).with_outcomes(_listing(warehouse.spark, root))
+    fetched_at = from_epoch_seconds(F.expr("modified div 1000000000"), settings.time_zone)
+    failure = F.when(F.col("outcome").isin("unreadable", "no_observations"), F.col("outcome"))
+    placed = files.withColumns({**archive_place(), "fetched_at": fetched_at})
+    return placed.select("city", "month_start", is_complete().alias("complete"), failure.alias("failure"))
+
+
+def _listing(spark: SparkSession, root: str) -> DataFrame:
+    return list_subfolders(spark, root).where(F.col("path").rlike(r"/[^./][^/]*\.json\z"))
+
+
 def _records(due: DataFrame, settings: RunSettings) -> DataFrame:
     """Each version of a file counts as a landed row of its own. A file whose name is no month comes last."""
     versions = due.withColumns({"file_id": version_id(), "file_month": F.coalesce("month_start", F.lit(date.max))})

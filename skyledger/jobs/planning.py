@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from skyledger.feeds.pages import location_ids
 from skyledger.jobs.daily import failed_index_pages, listed_areas
+from skyledger.jobs.folders import folder_holdings
 from skyledger.jobs.loading import BadInputError, quarantine, refuse_if_strict
+from skyledger.jobs.raw import RAW_ARCHIVE
 from skyledger.jobs.stations import open_searches
-from skyledger.plans.archive import location_requests, month_requests
+from skyledger.plans.archive import location_requests, month_requests, refetch_requests
 from skyledger.plans.current import check_allowlist, poll_requests
 from skyledger.plans.daily import MODES, months_examined, page_requests
 from skyledger.schemas import ARCHIVE_FILES, CITY_CATALOG, FINISHED_AREAS, WEATHER_DAILY, WEB_PAGES
@@ -57,6 +59,21 @@ def plan_archive_months(
     return warehouse.publish("requests/archive_months", requests).rows
 
 
+def plan_archive_refetch(
+    landed: Dataset, warehouse: Warehouse, settings: RunSettings, folder: str | None = None
+) -> DataFrame:
+    """Ask for the months that a download ``folder``, or else the raw archive, does not hold complete, and say why.
+
+    Unlike ``plan_archive_months`` this reads no payload, so it costs as much as the list of files, not the archive.
+    """
+    if folder is None:
+        held = warehouse.table(RAW_ARCHIVE).read().withColumn("failure", F.lit(None).cast("string"))
+    else:
+        held = folder_holdings(folder, warehouse, settings)
+    requests = refetch_requests(resolve_locations(landed, warehouse), held, settings)
+    return warehouse.publish("requests/archive_months", requests).rows
+
+
 def plan_current_polls(landed: Dataset, warehouse: Warehouse, settings: RunSettings) -> DataFrame:
     """Ask for each tracked city's current conditions, and report the names without a single catalogue entry."""
     checked = checkpoint(check_allowlist(landed.names("current_areas"), landed.table(CITY_CATALOG)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.feeds.archive import is_complete, with_observations
@@ -26,12 +26,34 @@ def month_requests(locations: DataFrame, files: DataFrame, settings: RunSettings
 
     An error payload or a file fetched before its month ended does not count as landed.
     """
+    landed = with_observations(files.where(is_complete())).where(F.col("failure").isNull())
+    return _as_requests(absent_from(_wanted_months(locations, settings), landed, ["city", "month_start"]))
+
+
+def refetch_requests(locations: DataFrame, held: DataFrame, settings: RunSettings) -> DataFrame:
+    """``month_requests`` from what is on record about the files, so without their bodies, each with a ``reason``.
+
+    ``held`` has a file's ``city`` and ``month_start``, whether it is ``complete``, and its ``failure`` if it has one.
+    The reason is ``fetched_early`` if the month has a usable file, else the failure, else ``absent``.
+    """
+    usable = F.col("failure").isNull()
+    months = held.groupBy("city", "month_start").agg(
+        F.bool_or(usable & F.col("complete")).alias("landed"),
+        F.when(F.bool_or(usable), "fetched_early").otherwise(F.min("failure")).alias("reason"),
+    )
+    owed = _wanted_months(locations, settings).join(months, ["city", "month_start"], "left").where("landed is not true")
+    return _as_requests(owed, F.coalesce("reason", F.lit("absent")).alias("reason"))
+
+
+def _wanted_months(locations: DataFrame, settings: RunSettings) -> DataFrame:
     last = min(date(settings.last_archive_year, 12, 1), settings.today - timedelta(days=1))
     months = month_range(date(settings.first_archive_year, 1, 1), last)
-    wanted = month_grid(locations.where(F.col("location_id").isNotNull()), months)
-    landed = with_observations(files.where(is_complete())).where(F.col("failure").isNull())
+    return month_grid(locations.where(F.col("location_id").isNotNull()), months)
+
+
+def _as_requests(months: DataFrame, *more: Column) -> DataFrame:
     month = F.col("month_start")
-    return absent_from(wanted, landed, ["city", "month_start"]).select(
+    return months.select(
         "city",
         "month_start",
         "location_id",
@@ -39,4 +61,5 @@ def month_requests(locations: DataFrame, files: DataFrame, settings: RunSettings
         F.date_format(month, "yyyyMMdd").alias("start_date"),
         F.date_format(F.last_day(month), "yyyyMMdd").alias("end_date"),
         F.format_string("%d-%d.json", F.year(month), F.month(month)).alias("file_name"),
+        *more,
     )

@@ -26,6 +26,13 @@ def archive_request_plan(spark: SparkSession, source: Source, settings: RunSetti
     return planning.plan_archive_months(*trial_copy(spark, source), settings)
 
 
+def archive_refetch_plan(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
+    """The months that the raw archive lacks or holds only from an early fetch, planned without reading its payloads."""
+    landed, warehouse = trial_copy(spark, source)
+    raw.store_new_payloads(landed, warehouse, settings)
+    return planning.plan_archive_refetch(landed, warehouse, settings)
+
+
 def archive_store_payloads(spark: SparkSession, source: Source, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The raw archive after the landed files were merged into it in two deliveries."""
     landed, warehouse = trial_copy(spark, source)

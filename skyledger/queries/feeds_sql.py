@@ -75,6 +75,13 @@ ARCHIVE_REQUEST_PLAN = f"""
         WHERE state = 'found') wanted
     ANTI JOIN (FROM {_USABLE_FILES} WHERE complete) landed USING (city, month_start)"""
 
+ARCHIVE_REFETCH_PLAN = f"""
+    SELECT requests.*, if(held.city IS NULL, 'absent', 'fetched_early') AS reason
+    FROM ({ARCHIVE_REQUEST_PLAN}) requests
+    LEFT JOIN (SELECT city, {month_of("month_start")} AS first_day, bool_or(complete) AS landed
+        FROM {_USABLE_FILES} GROUP BY ALL) held ON held.city = requests.city AND first_day = month_start
+    WHERE landed IS NOT TRUE"""
+
 ARCHIVE_STORE_PAYLOADS = f"""
     SELECT city, year(month_start)::INT AS year, month(month_start)::INT AS month, file_id, complete,
         json_array_length(doc, '$.observations')::INT AS observations, sha256(body) AS body_sha256

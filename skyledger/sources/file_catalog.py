@@ -47,6 +47,11 @@ def version_id() -> Column:
     return F.shiftleft("file_id", _VERSION_BITS) + F.col("version")
 
 
+def version_parts(number: Column) -> tuple[Column, Column]:
+    """The ``file_id`` and the ``version`` of a ``version_id``."""
+    return F.shiftright(number, _VERSION_BITS), number % (1 << _VERSION_BITS)
+
+
 @dataclass(frozen=True)
 class FileCatalog:
     """The catalogue that is kept in ``folder``. Files are known by a relative ``path``, so their folder may move."""
@@ -71,6 +76,11 @@ class FileCatalog:
         self._table(_IDS).changing(register)
         return files.join(self._table(_IDS).read().hint("merge"), "path")
 
+    def with_outcomes(self, files: DataFrame) -> DataFrame:
+        """Add the ``outcome`` to each listed file that still has its recorded size and time. Nothing is written."""
+        listed = ["path", "size", "modified"]
+        return files.join(self.read().select(*listed, "outcome").hint("merge"), listed, "left")
+
     def scan(self, files: DataFrame, again: Column | None = None) -> Scan:
         """Compare a listing that has been through ``with_ids`` with the record, and note the new versions.
 

@@ -57,6 +57,12 @@ def archive_place() -> dict[str, Column]:
     return {"city": F.try_element_at(F.split("path", "/"), F.lit(-2)), "month_start": month}
 
 
+def loose_id_parts(file_id: Column) -> tuple[Column, Column]:
+    """For a ``file_id`` from these readers, the catalogue's id and the line that it stands for, if any; else nulls."""
+    offset = F.when(file_id >= _FIRST_FILE_ID, file_id - _FIRST_FILE_ID)
+    return F.call_function("div", offset, F.lit(_FILE_ID_STEP)), F.nullifzero(offset % _FILE_ID_STEP)
+
+
 def read_archive_folders(spark: SparkSession, root: str, catalog: FileCatalog | None = None) -> DataFrame:
     """Read ``<root>/<city>/<year>-<month>.json`` in the shape of ``archive_files``, with their ``storage_stamp``.
 

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import json
 import os
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
+from skyledger.cli import main
 from skyledger.jobs.folders import ARCHIVE_CATALOG, FolderResult, sync_archive_folder
 from skyledger.jobs.hourly import load_archive
 from skyledger.jobs.loading import BadInputError
+from skyledger.jobs.review import review_quarantine
 from skyledger.schemas import ARCHIVE_FILES, AREAS, WEATHER_HOURLY
 from skyledger.sources import files
 from skyledger.sources.warehouse import Warehouse
-from tests.inputs import SETTINGS, STRICT, city, observation
+from tests.inputs import SETTINGS, STRICT, city, listed, observation
 from tests.support import assert_rows
 
 
@@ -148,3 +150,43 @@ def test_other_loose_files_keep_their_ids_when_their_folder_grows_and_moves(spar
         rows = files.read_saved_files(spark, f"{tmp_path}/{folder}/*.json", "station_dump", warehouse.file_catalog("x"))
         numbered.append({row.body: row.file_id for row in sorted(rows.collect())})
     assert numbered[0].items() < numbered[1].items() and list(numbered[1]) == list("bdac")
+
+
+def test_downloads_are_planned_from_the_listing_and_the_catalogue(root, coded, land):
+    def download(month: int, body: str, at: datetime = datetime(2013, 1, 1, tzinfo=UTC)) -> None:
+        os.utime(put(root, f"乙/2012-{month}.json", body), (at.timestamp(),) * 2)
+
+    for month, body in enumerate([days(1), "{", "{}", "{"], 1):
+        download(month, body)
+    # Midnight in Shanghai is at 16:00 UTC.
+    download(5, days(), datetime(2012, 5, 31, 15, 59, 59, tzinfo=UTC))
+    download(6, days(), datetime(2012, 6, 30, 16, tzinfo=UTC))
+    download(7, days())
+    sync_archive_folder(str(root), coded, SETTINGS)
+    download(1, "?" * len(days(1)))
+    download(4, days())
+    (root / "乙/2012-7.json").unlink()
+
+    page = {"kind": "location", "area_name": "乙", "body": '<b class="station-id">(Y)</b>'}
+    lists = land(web_pages=[page], name_lists=listed("archive_cities", "乙"))
+    places = ["--data", lists.root, "--warehouse", coded.root, "--folder", str(root)]
+    main(["plan-refetch", "--today", "2012-08-15", *places])
+    owed = {2: "unreadable", 3: "no_observations", 5: "fetched_early", 7: "absent", 8: "absent"}
+    assert_rows(coded.published("requests/archive_months").selectExpr("month(month_start)", "reason"), owed.items())
+
+
+def test_the_review_tells_which_faults_are_still_there(root, coded, land):
+    for path, body in {"甲/2012-1.json": "{", "甲/2012-2.json": "{", "乙/2012-1.json": '{"observations": [{}]}'}.items():
+        put(root, path, body)
+    sync_archive_folder(str(root), coded, SETTINGS)
+    put(root, "甲/2012-1.json", "{}")
+    coded.table(AREAS).append(land(areas=[city("2", "乙市")]).table(AREAS))
+    sync_archive_folder(str(root), coded, SETTINGS)
+    expected = [
+        ("甲/2012-1.json", "bad_json", "superseded"),
+        ("甲/2012-1.json", "no_observations", "open"),
+        ("甲/2012-2.json", "bad_json", "open"),
+        ("乙/2012-1.json", "unmatched_city", "loaded_since"),
+        ("乙/2012-1.json", "no_time", "open"),
+    ]
+    assert_rows(review_quarantine(coded).select("path", "reason", "standing"), expected)

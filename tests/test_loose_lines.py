@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from skyledger.feeds.hourly_csv import data_lines
 from skyledger.jobs.hourly import merge_csv
+from skyledger.jobs.review import review_quarantine
 from skyledger.jobs.stations import load_dumps
 from skyledger.schemas import SAVED_FILES
 from skyledger.sources import files
@@ -66,3 +67,14 @@ def test_a_file_that_is_rewritten_with_other_damage_is_quarantined_again(spark,
         counts.append(load_dumps(landed, warehouse, SETTINGS).quarantined)
     assert counts == [1, 0, 1]
     assert_rows(warehouse.quarantined().select("detail"), [("{cut",), ("{cut elsewhere",)])
+
+
+def test_the_review_names_the_file_and_line_of_each_record(spark, folder, warehouse, frame):
+    (folder / "hours.csv").write_text(f"{HEADER}\n\nshort\n")
+    (folder / "dump.jsonl").write_text("{}\n\n{cut\n")
+    lines = files.read_hourly_lines(spark, f"{folder}/*.csv", warehouse.file_catalog("hourly_csv"))
+    merge_csv(lines.union(frame("file_id bigint, line_no bigint, line string", [(1, 9, "x")])), warehouse, SETTINGS)
+    dumps = files.read_saved_lines(spark, f"{folder}/*.jsonl", "station_dump", warehouse.file_catalog("station_dump"))
+    load_dumps(Dataset(spark, str(folder)).with_table(SAVED_FILES, dumps), warehouse, SETTINGS)
+    expected = [("hours.csv", 4, None), ("dump.jsonl", 3, None), (None, None, None)]
+    assert_rows(review_quarantine(warehouse).select("path", "line", "standing"), expected)
