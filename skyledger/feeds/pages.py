@@ -12,6 +12,7 @@ from skyledger.functions.markup import day_cells, link_parts
 from skyledger.functions.text import drop_last_character, parse_integer, strip
 from skyledger.functions.times import month_of, parse_date
 from skyledger.schemas import WEATHER_DAILY, WEB_PAGES
+from skyledger.session import limit_arrow_batches
 
 # How a location page names its weather station, and what the archive provider appends to that id.
 STATION_ID = r'(?d)class="station-id">\((.+?)\)'
@@ -25,6 +26,7 @@ def failed_pages(pages: DataFrame) -> DataFrame:
 
 def index_links(pages: DataFrame) -> DataFrame:
     """Every area link on the answered index pages, repeats included, numbered in document order."""
+    limit_arrow_batches(pages.sparkSession)
     links = pages.where(answered()).select("page_id", F.posexplode(link_parts(F.col("body"))).alias("index", "parts"))
     return links.select(
         "page_id",
@@ -87,6 +89,7 @@ def location_ids(cities: DataFrame, pages: DataFrame) -> DataFrame:
 
 def _items_or_page(pages: DataFrame) -> DataFrame:
     """The items of each page, or a single row without ``item_no`` if the page failed or has none."""
+    limit_arrow_batches(pages.sparkSession)
     failure = transport_failure()
     cells = pages.select(
         "page_id",

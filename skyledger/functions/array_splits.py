@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.frames import with_column_once
 from skyledger.operators.lookup import Lookup
-from skyledger.session import checkpoint_and_measure
+from skyledger.session import checkpoint_and_measure, limit_arrow_batches
 
 BLOCK_BYTES = 1 << 20
 BLOCKS_PER_TASK = 32
@@ -51,6 +51,7 @@ def split_arrays(blocks: DataFrame) -> DataFrame:
 
     A segment has about the size of a block, or of the one element that is larger.
     """
+    limit_arrow_batches(blocks.sparkSession)
     blocks, measured = checkpoint_and_measure(blocks.withColumn("block", F.col("block").cast("bigint")), n=F.count("*"))
     plan = blocks.mapInArrow(_summarise, _SUMMARIES).groupBy("file_id").applyInArrow(_plan_pieces, _PIECES)
     text = F.substring("bytes", (F.col("skip") + 1).cast("int"), F.col("length").cast("int")).cast("string")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.array_splits import BLOCK_BYTES, cut_blocks, split_arrays
 from skyledger.operators.frames import union_all
 from skyledger.operators.lookup import Lookup
-from skyledger.session import checkpoint
+from skyledger.session import checkpoint, limit_arrow_batches
 
 _COLUMNS = {
     "file_id": ("bigint", pa.int64()),
@@ -99,6 +99,7 @@ def _scalar(token: str) -> object:
 
 def _flatten_arrays(arrays: DataFrame) -> DataFrame:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    limit_arrow_batches(arrays.sparkSession)
     schema = ", ".join(f"{name} {kind}" for name, (kind, _) in _COLUMNS.items())
     return arrays.select("file_id", "segment", F.make_valid_utf8("body").alias("body")).mapInArrow(_flatten, schema)
 

@@ -12,10 +12,10 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from skyledger.session import limit_arrow_batches
+
 # The text that one vectorised step works on. Its temporary arrays are some tens of times as large.
 SLICE_BYTES = 512 << 10
-# Spark's own limit is far higher, and both the JVM and Python hold a batch more than once.
-BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -24,12 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def map_batches(rows: DataFrame, step: Callable[..., Batches], schema: str, **settings) -> DataFrame:
-    """Run ``step(batches, **settings)`` on each partition.
-
-    Unless the session has a limit of its own for the bytes of an Arrow batch, it gets ``BATCH_BYTES``.
-    """
-    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
-        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    """Run ``step(batches, **settings)`` on each partition, in batches of bounded size."""
+    limit_arrow_batches(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
         yield from step(batches, **settings)
