@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.markup import day_cells
 from skyledger.jobs.refresh import refresh
+from skyledger.queries import daily
 from skyledger.sources.dataset import Dataset
 from tests.inputs import MARCH, SETTINGS, daily_page, index_page, listed
+from tests.support import assert_rows
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 DAY = ("2013-03-01 星期五", "12℃", "3℃", "晴", "东风 2级")
@@ -62,3 +64,7 @@ def test_a_batch_of_pages_is_not_held_as_python_objects(spark, monkeypatch):
 def test_a_refresh_parses_pages_in_small_batches(bulky, warehouse):
     summaries = refresh(bulky, warehouse, SETTINGS, ["daily_full_backfill", "daily_incremental_update"])
     assert [summary.appended for summary in summaries] == [1, 0]
+
+
+def test_a_resumed_backfill_parses_pages_in_small_batches(spark, bulky):
+    assert_rows(daily.daily_backfill_resume(spark, bulky, SETTINGS), [("甲", 0, 1, "open")])
