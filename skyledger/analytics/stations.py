@@ -22,6 +22,8 @@ from skyledger.session import checkpoint
 # How far a search has come, furthest first.
 SEARCH_STAGES = ("stored", "rejected", "answered", "failed", "unrequested")
 CITY_PREFIX_LENGTH, CITY_PADDING = 4, "00000000"
+TEMPERATURES = ("max_temp", "min_temp")
+LONGEST_MONTH = 31
 
 
 def geocode_progress(entries: DataFrame, stations: DataFrame, rejected: DataFrame, replies: DataFrame) -> DataFrame:
@@ -133,15 +135,13 @@ def interpolate_days(
     sites = _points(located, F.struct("location_id", "location_name_zh"))
     nearest = nearest_sites(probes, sites, radius_km, neighbours)
     nearest = nearest.selectExpr("probe as station_name", "site.location_name_zh as area_name", "distance_km")
-    days = Lookup.of(unique_days(daily, "max_temp", "min_temp").where("max_temp >= min_temp"), "area_name")
-    # Stations are dealt out before they multiply by days. Where the days are broadcast, no shuffle follows.
+    months = Lookup.of(_packed_months(unique_days(daily, *TEMPERATURES).where("max_temp >= min_temp")), "area_name")
+    # Stations are dealt out before they multiply by months, and multiply by days only after the last shuffle.
     dealt = checkpoint(nearest).repartition(stations.sparkSession.sparkContext.defaultParallelism, "station_name")
-    weight = F.greatest("distance_km", F.lit(1)) ** -2
-    return days.join(dealt, "station_name").groupBy("station_name", "wdate").agg(
-        F.count("*").cast("int").alias("contributors"),
-        F.min("distance_km").alias("nearest_km"),
-        *((F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in ("max_temp", "min_temp")),
-    )
+    offered = months.join(dealt, "station_name").repartition("station_name")
+    neighbour = F.struct("distance_km", (F.greatest("distance_km", F.lit(1)) ** -2).alias("weight"), *TEMPERATURES)
+    around = F.sort_array(F.collect_list(neighbour)).alias("around")
+    return _weighted_days(offered.groupBy("station_name", "month_start").agg(around), neighbours)
 
 
 def site_clusters(stations: DataFrame, radius_km: float = 0.5) -> DataFrame:
@@ -155,6 +155,44 @@ def site_clusters(stations: DataFrame, radius_km: float = 0.5) -> DataFrame:
     )
 
 
+def _packed_months(days: DataFrame) -> DataFrame:
+    """One row per area and month, with each temperature as an array by day that is null where a day is missing."""
+    entry = F.struct(F.zeroifnull(F.day("wdate") - 1), F.struct(*TEMPERATURES))
+    months = (
+        days.withColumn("month_start", month_of(F.col("wdate")))
+        .repartition("area_name", "month_start")
+        .groupBy("area_name", "month_start")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_day"))
+        .withColumn("days", F.transform(_day_offsets(), lambda day: F.try_element_at("by_day", day)))
+    )
+    return months.select("area_name", "month_start", *(F.col(f"days.{name}").alias(name) for name in TEMPERATURES))
+
+
+def _weighted_days(months: DataFrame, neighbours: int) -> DataFrame:
+    """Turn the packed months of the areas ``around`` a station, nearest first, into its days with a contributor."""
+    day, around = F.col("day"), [F.get("around", place) for place in range(max(neighbours, 1))]
+
+    def contributed(field: str) -> list[Column]:
+        return [F.when(F.get(area["max_temp"], day).isNotNull(), area[field]) for area in around]
+
+    def mean(name: str) -> Column:
+        total = sum(F.zeroifnull(area["weight"] * F.get(area[name], day)) for area in around)
+        return F.try_divide(total, sum(map(F.zeroifnull, contributed("weight")))).alias(name)
+
+    days = months.withColumn("day", F.explode(_day_offsets())).select(
+        "station_name",
+        F.date_add("month_start", day).alias("wdate"),
+        sum(weight.isNotNull().cast("int") for weight in contributed("weight")).alias("contributors"),
+        F.coalesce(*contributed("distance_km")).alias("nearest_km"),
+        *map(mean, TEMPERATURES),
+    )
+    return days.where(F.col("contributors") > 0)
+
+
+def _day_offsets() -> Column:
+    return F.sequence(F.lit(0), F.lit(LONGEST_MONTH - 1))
+
+
 def _uniquely_named(catalog: DataFrame) -> DataFrame:
     named = catalog.where(F.col("location_name_zh").isNotNull()).groupBy("location_name_zh")
     values = (F.min(name).alias(name) for name in ("location_id", "latitude", "longitude"))
