@@ -68,3 +68,8 @@ def test_a_refresh_parses_pages_in_small_batches(bulky, warehouse):
 
 def test_a_resumed_backfill_parses_pages_in_small_batches(spark, bulky):
     assert_rows(daily.daily_backfill_resume(spark, bulky, SETTINGS), [("甲", 0, 1, "open")])
+
+
+def test_page_items_are_parsed_in_small_batches(spark, bulky):
+    ids = range(1, PAGES_PER_CORE * spark.sparkContext.defaultParallelism + 1)
+    assert_rows(daily.daily_page_items(spark, bulky), [(page, 1, "甲", MARCH, 12, 3, *DAY[3:]) for page in ids])
