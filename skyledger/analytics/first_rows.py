@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skyledger.operators.keys import keep_first
+from skyledger.operators.keys import keep_first, keep_first_of_many
 from skyledger.schemas import AREAS, STATIONS, WEATHER_DAILY, WEATHER_HOURLY
 
 
@@ -16,11 +16,11 @@ def unique_areas(areas: DataFrame, *columns: str) -> DataFrame:
 
 
 def unique_days(daily: DataFrame, *columns: str) -> DataFrame:
-    return keep_first(daily, WEATHER_DAILY.key, ["id"], columns)
+    return keep_first_of_many(daily, WEATHER_DAILY.key, ["id"], columns)
 
 
 def unique_observations(hourly: DataFrame, *columns: str) -> DataFrame:
-    return keep_first(hourly, WEATHER_HOURLY.key, ["id"], columns)
+    return keep_first_of_many(hourly, WEATHER_HOURLY.key, ["id"], columns)
 
 
 def unique_stations(stations: DataFrame, *columns: str) -> DataFrame:

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from skyledger.session import checkpoint_and_measure
+
+TASK_ROWS_SETTING = "spark.skyledger.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
+# So many of a task's worth of rows are sampled to find the keys that would crowd it.
+_SAMPLED_PER_TASK = 200
+
 
 def keep_first(
     rows: DataFrame,
@@ -32,6 +40,22 @@ def keep_first(
     return groups.agg(F.min_by(F.struct(*columns), rank).alias("_first")).select(*key, "_first.*")
 
 
+def keep_first_of_many(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """``keep_first`` for a stored table with nearly as many keys as rows, in tasks whose size does not grow with it.
+
+    A split of such a table unpacks to millions of rows, all of which a partial aggregation would hold without
+    merging any. So the rows are counted now, and dealt out by key to as many tasks as they call for.
+    """
+    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    if (tasks := math.ceil(rows.count() / task_rows)) > 1:
+        needed = rows if columns is None else rows.select(*dict.fromkeys([*key, *order, *columns]))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = _without_crowds(needed, list(key), order, task_rows).repartition(max(tasks, cores), *key)
+    return keep_first(rows, key, order, columns)
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks. Repeats of a stored key collapse before they are shuffled."""
     # Keys compress so well that a size estimated from their files would get millions of them broadcast.
@@ -41,3 +65,15 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every distinct key with its number of rows, as ``copies``."""
     return rows.groupBy(*key).agg(F.count("*").alias("copies"))
+
+
+def _without_crowds(rows: DataFrame, key: list[str], order: Sequence[str], task_rows: int) -> DataFrame:
+    """Collapse, where they lie, the copies of any key that would fill half a task. Other rows stay as they are."""
+    share = min(1.0, _SAMPLED_PER_TASK / task_rows)
+    sampled = key_counts(rows.select(key).sample(share, seed=0), key)
+    crowded = sampled.where(F.col("copies") > share * task_rows / 2).select(key)
+    crowded, measured = checkpoint_and_measure(crowded, keys=F.count("*"))
+    if not measured["keys"]:
+        return rows
+    copies, others = (rows.join(F.broadcast(crowded), key, how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(keep_first(copies, key, order))
