@@ -26,11 +26,14 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.schemas import SMALL_ROW_GROUPS
 from skyledger.sources import filesystem
-from skyledger.sources.folders import BYTES_PER_BATCH, BYTES_PER_TASK, ROWS_PER_BATCH, resolve
+from skyledger.sources.folders import BYTES_PER_BATCH, ROWS_PER_BATCH, resolve
 
-# Opening a file costs about as much as reading this much of one.
-OPENING_BYTES = 4 << 20
+# Parquet unpacks to ten times its size and more, and a task that feeds a stream's state may have to sort all of it.
+BYTES_PER_TASK = 8 << 20
+# What opening a file counts for, so that a task opens a few dozen at most.
+OPENING_BYTES = BYTES_PER_TASK // 32
 
 # A file's URI, and the range of its bytes in which the row groups begin that one task reads.
 Split = tuple[str, int, int]
@@ -46,9 +49,12 @@ class DeliveryLog:
     folder: str
 
     def deliver(self, rows: DataFrame) -> int:
-        """Land rows as Parquet in a new folder under today's date, and announce it."""
+        """Land rows as Parquet in a new folder under today's date, and announce it.
+
+        Its row groups are small, since tasks can share a file only between them.
+        """
         path = f"{datetime.now(UTC):%Y-%m-%d}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{path}")
+        rows.write.options(**SMALL_ROW_GROUPS).parquet(f"{self.folder}/{path}")
         return self.announce(path)
 
     def announce(self, *paths: str) -> int:
@@ -106,7 +112,7 @@ class DeliveryReader(DataSourceStreamReader):
         tasks, load = [[]], 0
         for number in range(start["delivery"] + 1, end["delivery"] + 1):
             for uri, first, last in self._splits(number):
-                if load >= BYTES_PER_TASK:
+                if load + last - first > BYTES_PER_TASK:
                     tasks.append([])
                     load = 0
                 tasks[-1].append((uri, first, last))

@@ -70,6 +70,15 @@ def test_a_large_file_is_shared_by_tasks_row_group_by_row_group(spark, tmp_path,
     assert len(tasks) > 3 and rows["number"].to_pylist() == list(range(5000))
 
 
+def test_a_large_delivery_reaches_the_stream_in_tasks_of_bounded_size(spark, tmp_path):
+    rows = spark.range(3_000_000, numPartitions=1).selectExpr("xxhash64(id) as number")
+    DeliveryLog(spark, str(tmp_path)).deliver(rows)
+    reader = DeliveryReader(str(tmp_path), SCHEMA)
+    tasks = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    sizes = [sum(map(len, reader.read(task))) for task in tasks]
+    assert sum(sizes) == 3_000_000 and max(sizes) <= 1_200_000
+
+
 def test_simultaneous_announcements_get_a_number_each(spark, tmp_path):
     (tmp_path / "inbox" / "files").mkdir(parents=True)
     log = DeliveryLog(spark, str(tmp_path / "inbox"))
