@@ -73,3 +73,8 @@ def test_a_resumed_backfill_parses_pages_in_small_batches(spark, bulky):
 def test_page_items_are_parsed_in_small_batches(spark, bulky):
     ids = range(1, PAGES_PER_CORE * spark.sparkContext.defaultParallelism + 1)
     assert_rows(daily.daily_page_items(spark, bulky), [(page, 1, "甲", MARCH, 12, 3, *DAY[3:]) for page in ids])
+
+
+def test_the_fill_report_parses_pages_in_small_batches(spark, bulky):
+    march = daily.daily_fill_report(spark, bulky, SETTINGS).where(F.col("month_start") == MARCH)
+    assert_rows(march, [("甲", MARCH, 15, PAGES_PER_CORE * spark.sparkContext.defaultParallelism, 1, 14)])
