@@ -17,7 +17,7 @@ from skyledger.jobs.arrivals import new_arrivals
 from skyledger.jobs.loading import LoadResult, admit, load_records
 from skyledger.operators.coverage import months_in
 from skyledger.operators.frames import spread
-from skyledger.operators.keys import keep_first
+from skyledger.operators.keys import keep_first, keep_first_of_many
 from skyledger.operators.lookup import Lookup
 from skyledger.operators.sieves import within_bounds
 from skyledger.plans.current import check_allowlist, poll_requests
@@ -99,7 +99,7 @@ def export_quoted_csv(lines: DataFrame, path: str, warehouse: Warehouse, setting
 
 def deduplicate(warehouse: Warehouse) -> Written:
     """Write the first stored row of each area and time to a table of its own, replacing its last edition."""
-    rows = keep_first(warehouse.table(WEATHER_HOURLY).read(), WEATHER_HOURLY.key, ["id"])
+    rows = keep_first_of_many(warehouse.table(WEATHER_HOURLY).read(), WEATHER_HOURLY.key, ["id"])
     return warehouse.table(HOURLY_DEDUPLICATED).replace(rows)
 
 

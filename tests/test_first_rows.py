@@ -51,6 +51,12 @@ def assert_bounded(loads: list[tuple[int, int]]) -> None:
     assert loads[-1][0] <= 2 * TASK_ROWS
 
 
+def test_the_table_is_deduplicated_in_bounded_tasks(spark, observed, task_loads):
+    kept = hourly.hourly_keep_first(spark, observed).select("id", "obs_time", "humidity")
+    assert_rows(kept, [(hour + 1, START + timedelta(hours=hour), None) for hour in range(HOURS)])
+    assert_bounded(task_loads)
+
+
 def test_readings_are_flagged_in_bounded_tasks(spark, observed, task_loads):
     flags = hourly.hourly_quality_flags(spark, observed)
     assert_rows(flags, [(8, "temperature_spike", "甲", START + timedelta(hours=7))])
