@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tracemalloc
 from collections.abc import Iterator
 
@@ -13,6 +14,7 @@ from skyledger.functions.markup import day_cells
 from skyledger.jobs.refresh import refresh
 from skyledger.queries import daily
 from skyledger.sources.dataset import Dataset
+from skyledger.sources.folders import expand_rows
 from tests.inputs import MARCH, SETTINGS, daily_page, index_page, listed
 from tests.support import assert_rows
 
@@ -78,3 +80,13 @@ def test_page_items_are_parsed_in_small_batches(spark, bulky):
 def test_the_fill_report_parses_pages_in_small_batches(spark, bulky):
     march = daily.daily_fill_report(spark, bulky, SETTINGS).where(F.col("month_start") == MARCH)
     assert_rows(march, [("甲", MARCH, 15, PAGES_PER_CORE * spark.sparkContext.defaultParallelism, 1, 14)])
+
+
+def test_work_on_files_reaches_python_in_small_batches(spark):
+    def held(_: dict) -> Iterator[dict]:
+        alive = (found for found in gc.get_objects() if type(found) is list and found and type(found[0]) is dict)
+        yield {"files": max(len(rows) for rows in alive if "padded_body" in rows[0])}
+
+    files = spark.range(40, numPartitions=1).selectExpr(f"lpad(string(id), {1 << 20}) as padded_body")
+    counts = [row.files for row in expand_rows(files, held, "files int").collect()]
+    assert len(counts) == 40 and max(counts) <= 5
